@@ -30,8 +30,12 @@ def latest_signals(signals: DataFrame, windows: Sequence[int]) -> DataFrame:
     for window in windows:
         require_one_of("window", window, COMPANY_WINDOWS)
     wanted = signals.where(F.col("window_days").isin(*windows))
-    latest = top_per_group(wanted, COMPANY_WINDOW, [F.desc("period")], 1).drop("rank")
-    return latest.withColumns({name: F.coalesce(name, F.array()) for name in TOP_LISTS})
+    latest = top_per_group(wanted, COMPANY_WINDOW, [F.desc("period")], 1)
+    return _with_empty_lists(latest.drop("rank"))
+
+
+def _with_empty_lists(signals: DataFrame) -> DataFrame:
+    return signals.withColumns({name: F.coalesce(name, F.array()) for name in TOP_LISTS})
 
 
 def company_directory(
@@ -63,7 +67,8 @@ def company_directory(
     page = page_of(matches, [F.desc("active_jobs"), "company_name", "company_id"], page_size)
     page = checkpoint(page.withColumn("total_count", matches.agg(F.count("*")).scalar()))
     page_signals = prune_to_keys(signals, page, ["company_id"], page_size)
-    return page.join(latest_signals(page_signals, [HEADLINE_WINDOW]), "company_id", "left").select(
+    shown = page.join(latest_signals(page_signals, [HEADLINE_WINDOW]), "company_id", "left")
+    return _with_empty_lists(shown).select(
         "rank", *matches.columns, "hiring_velocity_score", *TOP_LISTS, "total_count"
     )
 

@@ -10,7 +10,7 @@ import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).with_name("sql")
-_INNERMOST_INCLUDE = re.compile(r"\{\{(\w+)(?:: ((?:(?!\{\{).)*?))?\}\}", re.DOTALL)
+_INNERMOST_INCLUDE = re.compile(r"\{\{(\w+)(?::\s+((?:(?!\{\{).)*?))?\}\}", re.DOTALL)
 
 
 def defined_queries() -> list[str]:
