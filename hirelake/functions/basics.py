@@ -14,12 +14,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def evaluated_once(value: Column) -> Column:
+    """Select a costly ``value`` such that a filter on it does not compute it a second time.
+
+    The optimizer copies an ordinary column's expression into a later filter, but not a generator's.
+    """
+    return F.explode(F.array(value))
+
+
 def constant(value: object, schema: str) -> Column:
     """Turn nested Python lists and dicts into one literal of the given SQL type."""
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def look_up(key: Column, table: Mapping[str, str], default: str) -> Column:
+def look_up(key: Column, table: Mapping[str, str], default: str | None = None) -> Column:
     """Translate ``key`` through a small fixed table."""
     found = F.try_element_at(constant(dict(table), "map<string,string>"), key)
     return F.coalesce(found, F.lit(default))

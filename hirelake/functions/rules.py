@@ -26,14 +26,18 @@ def rule_list(pairs: Iterable[tuple[str, str]]) -> Column:
     return constant(rules, "array<struct<keyword:string,value:string>>")
 
 
-def first_rule_inside(text: Column, rules: Column) -> Column:
-    """The first rule whose keyword occurs anywhere in the lowercased text, or null."""
+def rules_inside(text: Column, rules: Column) -> Column:
+    """The rules whose keyword occurs anywhere in the lowercased text, in their order."""
     return let(
-        F.lower(text),
-        lambda lowered: F.get(F.filter(rules, lambda rule: lowered.contains(rule["keyword"])), 0),
+        F.lower(text), lambda lowered: F.filter(rules, lambda rule: lowered.contains(rule["keyword"]))
     )
 
 
+def first_rule_inside(text: Column, rules: Column) -> Column:
+    """The first rule whose keyword occurs anywhere in the lowercased text, or null."""
+    return F.get(rules_inside(text, rules), 0)
+
+
 def first_rule_equal_to(text: Column, rules: Column) -> Column:
     """The first rule whose keyword is the whole lowercased text, or null."""
     return let(

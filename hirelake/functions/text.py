@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space other than the plain space, with the four ASCII separator controls.
-_OTHER_SPACES = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0\u1680"
-    + "".join(map(chr, range(0x2000, 0x200B)))
-    + "\u2028\u2029\u202f\u205f\u3000"
-)
+# Unicode white space, with the four ASCII separator controls.
+_SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# The look-aheads pass quickly over printable ASCII and over a lone space, which is most of a text.
+_SPACE_RUN = r"(?=[^!-~])(?! [!-~])[\p{IsWhite_Space}\x1c-\x1f]+"
 
 # Entities in decoding order. The ampersand comes first, so "&amp;lt;" ends up as "<".
 BASIC_ENTITIES = (("&amp;", "&"), ("&lt;", "<"), ("&gt;", ">"), ("&nbsp;", " "))
@@ -23,12 +21,12 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def trim_space(text: Column | str) -> Column:
     """Strip Unicode white space from both ends."""
-    return F.btrim(text, F.lit(" " + _OTHER_SPACES))
+    return F.btrim(text, F.lit(_SPACES))
 
 
 def collapse_space(text: Column | str) -> Column:
     """Reduce each run of Unicode white space to one space, and trim."""
-    return F.trim(F.regexp_replace(text, f"[ {_OTHER_SPACES}]{{2,}}|[{_OTHER_SPACES}]", " "))
+    return F.trim(F.regexp_replace(text, _SPACE_RUN, " "))
 
 
 def first_filled(*choices: Column | str | None) -> Column:

@@ -101,4 +101,4 @@ def relative_errors(predictions: DataFrame) -> DataFrame:
         (F.abs(F.col("inferred_salary_min") - posted) / posted).alias("error")
     )
     wanted = {"median_error": ("error", 50), "p90_error": ("error", 90)}
-    return exact_percentiles(errors, [], wanted, {"postings": "error"})
+    return exact_percentiles(errors, [], wanted, [F.count("*").alias("postings")])

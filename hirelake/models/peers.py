@@ -75,8 +75,6 @@ def company_peers(
             _blocks(placed, peers, block_companies)
             .groupBy("cell", "resident_part", "visitor_part")
             .applyInArrow(lambda block: _closest_in_block(block, peers), _CANDIDATES)
-            .groupBy("company_id", "peer_id")
-            .agg(F.max("similarity").alias("similarity"))
         )
     ranked = top_per_group(candidates, ["company_id"], [F.desc("similarity"), "peer_id"], peers)
     return ranked.select("company_id", "rank", "peer_id", "similarity")
@@ -126,8 +124,10 @@ def _blocks(placed: DataFrame, peers: int, block_companies: int) -> DataFrame:
     """Lay out residents and visitors so that each visitor meets each resident of a cell once."""
     # Among companies with one and the same profile, a few serve as peers as well as all would.
     distinct_enough = top_per_group(placed, ["skills", "counts"], ["company_id"], peers + 1)
-    common = placed.orderBy("company_id").limit(peers + 1).withColumn("cell", F.lit(_COMMON_CELL))
-    residents = distinct_enough.drop("rank").withColumn("cell", F.get("cells", 0)).unionByName(common)
+    first_few = placed.select("company_id").orderBy("company_id").take(peers + 1)
+    is_common = F.col("company_id").isin([row.company_id for row in first_few])
+    home = F.when(is_common, _COMMON_CELL).otherwise(F.get("cells", 0))
+    residents = distinct_enough.drop("rank").withColumn("cell", home)
     visitors = placed.withColumn("cell", F.explode(F.array_append("cells", _COMMON_CELL)))
     present = (
         residents.withColumn("is_resident", F.lit(True))
@@ -159,7 +159,8 @@ def _closest_in_block(block: pa.Table, peers: int) -> pa.Table:
 
     similarity = matrix[visitors] @ matrix[residents].T
     similarity /= np.sqrt(np.outer(squared_lengths[visitors], squared_lengths[residents]))
-    best = np.argsort(-similarity, axis=1)[:, : peers + 1]
+    kept = min(peers + 1, len(residents))
+    best = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept]
     found = pa.table(
         {
             "company_id": block["company_id"].take(np.repeat(visitors, best.shape[1])),

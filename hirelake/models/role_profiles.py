@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.models.features import commonest_terms
-from hirelake.scale.joins import join_groups
+from hirelake.scale.joins import broadcast_if_small, join_groups
 from hirelake.scale.ranking import top_per_group
 from hirelake.session import checkpoint
 from hirelake.vocabulary import require_between
@@ -40,14 +40,14 @@ def assign_profiles(lists: DataFrame, profiles: int = 12) -> DataFrame:
     return model.transform(vectorizer.transform(lists)).drop("features")
 
 
-def _skill_counts(assigned: DataFrame) -> DataFrame:
+def skill_counts(assigned: DataFrame) -> DataFrame:
     """Per cluster and skill: the postings with the skill, and the ``postings`` of the cluster."""
     sizes = assigned.groupBy("cluster_id").agg(F.count("*").alias("postings"))
     mentions = assigned.select("cluster_id", F.explode("skills").alias("skill"))
     return mentions.groupBy("cluster_id", "skill").count().join(sizes, "cluster_id")
 
 
-def distances_to_profile(assigned: DataFrame) -> DataFrame:
+def distances_to_profile(assigned: DataFrame, counts: DataFrame) -> DataFrame:
     """Each posting's ``skill_count`` and ``squared_distance`` from the mean of its cluster.
 
     For a vector of ones and zeros that distance is the mean's squared length, plus ``1 - 2 * mean``
@@ -55,12 +55,12 @@ def distances_to_profile(assigned: DataFrame) -> DataFrame:
     """
     mean = F.col("count") / F.col("postings")
     squared_length = F.sum(mean * mean).over(Window.partitionBy("cluster_id"))
-    terms = _skill_counts(assigned).select(
+    terms = counts.select(
         "cluster_id", "skill", (1 - 2 * mean).alias("own"), squared_length.alias("shared")
     )
     mentions = assigned.select("job_id", "cluster_id", F.explode("skills").alias("skill"))
     return (
-        join_groups(mentions, terms, ["cluster_id", "skill"])
+        join_groups(mentions, broadcast_if_small(terms, counts.count()), ["cluster_id", "skill"])
         .groupBy("job_id", "cluster_id")
         .agg(
             F.count("*").alias("skill_count"),
@@ -69,10 +69,10 @@ def distances_to_profile(assigned: DataFrame) -> DataFrame:
     )
 
 
-def describe_profiles(assigned: DataFrame) -> DataFrame:
+def describe_profiles(counts: DataFrame) -> DataFrame:
     """Each cluster's number of ``postings`` and its commonest skills."""
     order = [F.desc("count"), "skill"]
-    leaders = top_per_group(_skill_counts(assigned), ["cluster_id"], order, PROFILE_SKILLS)
+    leaders = top_per_group(counts, ["cluster_id"], order, PROFILE_SKILLS)
     return leaders.groupBy("cluster_id", "postings").agg(
         F.sort_array(F.collect_list(F.struct("rank", "skill")))["skill"].alias("top_skills")
     )

@@ -6,7 +6,6 @@ import math
 from datetime import date, timedelta
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +15,9 @@ from hirelake.functions.ratios import ratio_half_even
 from hirelake.operators.duplicates import SOURCE_KEY
 from hirelake.operators.skills import skill_lists, skill_mentions
 from hirelake.operators.titles import normalize_titles
-from hirelake.scale.joins import join_groups
+from hirelake.scale.joins import broadcast_if_small, join_groups, union_all
 from hirelake.scale.ranking import top_per_group
 from hirelake.session import checkpoint
-from hirelake.sources.tables import no_rows
 from hirelake.vocabulary import require_between
 
 
@@ -123,24 +121,40 @@ def frequent_skill_sets(
 ) -> DataFrame:
     """Find every set of two or more skills that enough open postings ask for together.
 
-    Parallel FP-growth extends only sets that are frequent already, so a posting with many skills
-    is never expanded into all of its subsets.
+    Sets grow one skill at a time, and only a set that is frequent is extended, so a posting is never
+    expanded into all of its subsets. Each pass streams over the distinct skill lists and shuffles
+    nothing but partial counts; no task holds the lists of any one skill.
     """
-    lists = checkpoint(open_skill_lists(postings, skills).select("skills"))
-    total = lists.count()
-    least = max(min_postings, math.ceil(total * Fraction(str(min_support))), 1)
-    if least > total:
-        return no_rows(
-            postings.sparkSession, "skills array<string>, size int, postings bigint, support double"
+    lists = checkpoint(open_skill_lists(postings, skills).groupBy("skills").count())
+    total = lists.agg(F.sum("count")).first()[0] or 0
+    least = max(min_postings, math.ceil(total * Fraction(str(min_support))))
+
+    # A row is a set that a list holds, and the list's skills that may still be added to it.
+    held = lists.select(F.lit([]).alias("skills"), F.col("skills").alias("rest"), "count")
+    levels = []
+    while True:
+        held = held.select("*", F.posexplode("rest").alias("place", "skill")).select(
+            F.concat("skills", F.array("skill")).alias("skills"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+            "count",
         )
-    # Half a posting below the threshold, so that floating-point error cannot move it.
-    model = FPGrowth(itemsCol="skills", minSupport=(least - 0.5) / total).fit(lists)
-    return model.freqItemsets.select(
-        F.sort_array("items").alias("skills"),
-        F.size("items").alias("size"),
-        F.col("freq").alias("postings"),
-        (F.col("freq") / total).alias("support"),
-    ).where("size >= 2")
+        counts = held.groupBy("skills").agg(F.sum("count").alias("postings"))
+        levels.append(checkpoint(counts.where(F.col("postings") >= least)))
+        found = levels[-1].count()
+        # A set of n + 1 skills has n + 1 subsets of n skills, which must all be frequent.
+        if found <= len(levels):
+            break
+        held = held.join(broadcast_if_small(levels[-1], found), "skills", "left_semi")
+    return (
+        union_all(levels)
+        .select(
+            "skills",
+            F.size("skills").alias("size"),
+            "postings",
+            F.try_divide("postings", F.lit(total)).alias("support"),
+        )
+        .where("size >= 2")
+    )
 
 
 def forecast_skill_demand(

@@ -25,9 +25,8 @@ TALLY_COLUMNS = ("processed", *OUTCOMES, "skills", "new_companies")
 def inserted_records(validated: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The whole records that a load stores, once each, with ``company_id`` and ``content_hash``."""
     inserted = outcomes.where(F.col("outcome") == INSERTED)
-    return validated.dropDuplicates(["arrival"]).join(
-        inserted.select("arrival", "company_id", "content_hash"), "arrival"
-    )
+    one_copy_each = top_per_group(validated, ["arrival"], ["arrival"], 1).drop("rank")
+    return one_copy_each.join(inserted.select("arrival", "company_id", "content_hash"), "arrival")
 
 
 def as_postings(

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import month_start, utc_date
 from hirelake.functions.postings import is_classified, is_real
+from hirelake.functions.rules import collect_rules
 from hirelake.functions.text import or_empty
 from hirelake.operators.duplicates import opening_key
+from hirelake.operators.validation import validate_postings
+from hirelake.scale.joins import union_all
 from hirelake.scale.percentiles import exact_percentiles
 from hirelake.session import checkpoint
-from hirelake.sources.feeds import response_items
+from hirelake.sources.boards import BOARDS
+from hirelake.sources.feeds import counted_items, feed_records, response_items
+from hirelake.vocabulary import DEFAULT_COUNTRY
 
 _MICROS_PER_HOUR = 3_600_000_000
 _HOURS_PER_WEEK = 168
@@ -37,6 +42,50 @@ def board_fetch_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def feed_attrition(responses: DataFrame, country_hints: DataFrame) -> DataFrame:
+    """Per board, where delivered items are lost on their way to becoming valid records.
+
+    ``repeated`` also counts items without an id on boards that need one to tell repeats.
+    """
+    delivered = responses.groupBy("board").agg(F.sum(F.array_size(response_items())).alias("items"))
+    counted = counted_items(responses).groupBy("board").agg(F.count("*").alias("counted"))
+    checked = (
+        validate_postings(feed_records(responses, country_hints))
+        .groupBy("board")
+        .agg(F.count("*").alias("records"), F.count_if("accepted").alias("valid"))
+    )
+    stages = union_all([delivered, counted, checked]).fillna(0)
+    return (
+        stages.groupBy("board")
+        .agg(*(F.sum(name).alias(name) for name in stages.columns[1:]))
+        .selectExpr(
+            "board",
+            "items",
+            "items - counted AS repeated",
+            "counted - records AS incomplete",
+            "records - valid AS rejected",
+            "valid",
+        )
+    )
+
+
+def unmatched_locations(responses: DataFrame, country_hints: DataFrame) -> DataFrame:
+    """Count, per board and place, the records that no hint matched and so got the default country.
+
+    The commonest places are the hints worth adding. Boards without any hints are left out.
+    """
+    hinted = {hint.board for hint in collect_rules(country_hints, "hint_rank")}
+    boards = [board for board in BOARDS if board.name in hinted] or BOARDS
+    # With every hint leading to a marker, only an unmatched place still gives the default.
+    marking_hints = country_hints.withColumn("country", F.lit("matched"))
+    return (
+        feed_records(responses.where(F.col("board").isin(hinted)), marking_hints, boards)
+        .where(F.col("location_country") == DEFAULT_COUNTRY)
+        .groupBy("board", "location_raw", "location_city")
+        .agg(F.count("*").alias("records"))
+    )
+
+
 def posting_quality(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """Count each platform's stored postings with missing, contradictory or repeated data."""
     low, high = F.col("salary_min"), F.col("salary_max")
@@ -87,12 +136,15 @@ def ingest_lag(postings: DataFrame) -> DataFrame:
             (utc_date("ingested_at") > utc_date("posted_at")).alias("is_later_day"),
         )
     )
-    counts = lags.groupBy(keys).agg(
+    counts = [
+        F.count("*").alias("postings"),
         F.count_if("is_later_day").alias("later_day"),
         F.count_if(F.col("hours") > _HOURS_PER_WEEK).alias("over_a_week"),
-    )
+    ]
     wanted = {"median_lag_hours": ("hours", 50), "p95_lag_hours": ("hours", 95)}
-    return exact_percentiles(lags, keys, wanted, {"postings": "hours"}).join(counts, keys)
+    return exact_percentiles(lags, keys, wanted, counts).select(
+        *keys, "postings", *wanted, "later_day", "over_a_week"
+    )
 
 
 def cross_board_overlap(raw: DataFrame) -> DataFrame:

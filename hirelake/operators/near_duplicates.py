@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.basics import let
+from hirelake.functions.basics import evaluated_once, let
 from hirelake.functions.postings import is_real
 from hirelake.functions.text import collapse_space
 from hirelake.scale.joins import join_groups
@@ -130,7 +130,7 @@ def _best_matches(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataF
         .hint("shuffle_hash")
         .join(texts, "text")
         .join(earlier_texts.hint("merge"), ["earlier", "company_id"])
-        .select("*", F.explode(F.array(F.size(F.array_intersect("shingles", "earlier_shingles")))).alias("common"))
+        .withColumn("common", evaluated_once(F.size(F.array_intersect("shingles", "earlier_shingles"))))
         .withColumn("similarity", similarity)
         .where(F.col("similarity") >= threshold)
         .groupBy("text", "job_id", "company_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
@@ -82,7 +82,7 @@ def salary_benchmarks(
 
     keys = ["window_days", "title_family", "seniority_level", "country", "company_stage"]
     return (
-        exact_percentiles(rows, keys, PAY_BAND, {"sample_size": "salary_min"})
+        exact_percentiles(rows, keys, PAY_BAND, [F.count("*").alias("sample_size")])
         .where(F.col("sample_size") >= min_sample)
         .withColumns({name: F.rint(name) for name in PAY_BAND})
         .withColumn("currency", F.lit(DEFAULT_CURRENCY))
@@ -107,7 +107,7 @@ def salary_ladder(
     )
     shown = ("p25", "p50", "p75")
     wanted = {"lowest": ("salary_min", 0), **{name: PAY_BAND[name] for name in shown}}
-    rungs = exact_percentiles(rows, [*ladder, "seniority"], wanted, {"sample_size": "salary_min"})
+    rungs = exact_percentiles(rows, [*ladder, "seniority"], wanted, [F.count("*").alias("sample_size")])
     return rungs.where(F.col("sample_size") >= min_sample).select(
         *ladder,
         "seniority",
@@ -118,12 +118,17 @@ def salary_ladder(
     )
 
 
+def _peer_pay(paid: DataFrame, percents: Mapping[str, int], min_peers: int) -> DataFrame:
+    """Percentiles of the minimum salary, and the number of ``peers``, of large enough groups."""
+    wanted = {name: ("salary_min", percent) for name, percent in percents.items()}
+    groups = exact_percentiles(paid, PEER_GROUP, wanted, [F.count("*").alias("peers")])
+    return groups.where(F.col("peers") >= min_peers)
+
+
 def salary_outliers(postings: DataFrame, min_peers: int = 5, fence: float = 1.5) -> DataFrame:
     """Flag minimum salaries more than ``fence`` interquartile ranges outside their peers' middle."""
     paid = postings.where(is_real() & F.isnotnull("salary_min"))
-    quartiles = exact_percentiles(
-        paid, PEER_GROUP, {"q1": ("salary_min", 25), "q3": ("salary_min", 75)}, {"peers": "salary_min"}
-    ).where(F.col("peers") >= min_peers)
+    quartiles = _peer_pay(paid, {"q1": 25, "q3": 75}, min_peers)
     salary, q1, q3 = F.col("salary_min"), F.col("q1"), F.col("q3")
     margin = (q3 - q1) * fence
     direction = F.when(salary < q1 - margin, "low").when(salary > q3 + margin, "high")
@@ -147,20 +152,16 @@ def skill_salary_premium(
     A ratio of 1.1 means a tenth more than the same role, level and market usually gets.
     """
     paid = postings.where(is_real() & (F.col("salary_min") > 0) & posted_within(window_days, as_of))
-    medians = exact_percentiles(
-        paid, PEER_GROUP, {"usual": ("salary_min", 50)}, {"peers": "salary_min"}
-    ).where(F.col("peers") >= min_peers)
+    medians = _peer_pay(paid, {"usual": 50}, min_peers)
     ratios = checkpoint(
         join_groups(paid, medians, PEER_GROUP)
         .select("job_id", (F.col("salary_min") / F.col("usual")).alias("ratio"))
         .join(skills, "job_id")
         .select("skill_name", "ratio")
     )
-    means = ratios.groupBy("skill_name").agg(
-        F.count("*").alias("sample_size"), F.avg("ratio").alias("mean_ratio")
-    )
+    size_and_mean = [F.count("*").alias("sample_size"), F.avg("ratio").alias("mean_ratio")]
     return (
-        exact_percentiles(ratios, ["skill_name"], {"median_ratio": ("ratio", 50)})
-        .join(means.where(F.col("sample_size") >= min_sample), "skill_name")
+        exact_percentiles(ratios, ["skill_name"], {"median_ratio": ("ratio", 50)}, size_and_mean)
+        .where(F.col("sample_size") >= min_sample)
         .select("skill_name", "sample_size", "median_ratio", "mean_ratio")
     )

@@ -35,31 +35,39 @@ def _recent_company_postings(postings: DataFrame, as_of: date, windows: Sequence
     ).withColumn("age", F.datediff(F.lit(as_of), utc_date("posted_at")))
 
 
-def _per_window(rows: DataFrame, windows: Sequence[int]) -> DataFrame:
-    return rows.withColumn("window_days", F.explode(windows_reaching(F.col("age"), windows)))
-
-
 def company_top_lists(
     postings: DataFrame, skills: DataFrame, as_of: date, windows: Sequence[int] = COMPANY_WINDOWS
 ) -> DataFrame:
-    """Each company's commonest skills and role families per window, ties going by name."""
+    """Each company's commonest skills and role families per window, ties going by name.
+
+    What is gathered per company is one count for each skill and family, however much it posts.
+    """
+    windows = sorted(set(windows))
     recent = _recent_company_postings(postings, as_of, windows)
 
     def entries(rows: DataFrame, top_list: str, column: str) -> DataFrame:
-        return rows.select("company_id", "age", F.lit(top_list).alias("list"), F.col(column).alias("name"))
+        named = rows.where(F.isnotnull(column)).withColumnRenamed(column, "name")
+        return named.select("company_id", "age", F.lit(top_list).alias("list"), "name")
 
-    skill_entries = entries(recent.join(skills, "job_id"), "top_skills", "skill_name")
-    role_entries = entries(recent.where(F.isnotnull("title_family")), "top_roles", "title_family")
-    one_list = [*COMPANY_WINDOW, "list"]
-    counts = _per_window(skill_entries.union(role_entries), windows).groupBy(*one_list, "name").count()
-    leaders = top_per_group(counts, one_list, [F.desc("count"), "name"], max(TOP_LISTS.values()))
+    def tally(top_list: str) -> Column:
+        return F.collect_list(F.when(F.col("list") == top_list, F.struct("name", "counts")))
 
-    def in_rank_order(top_list: str, length: int) -> Column:
-        belongs = (F.col("list") == top_list) & (F.col("rank") <= length)
-        return F.sort_array(F.collect_list(F.when(belongs, F.struct("rank", "name"))))["name"]
+    def commonest(top_list: str, length: int) -> Column:
+        def sortable(entry: Column) -> Column:
+            count = entry["counts"][F.col("place")]
+            return F.when(count > 0, F.struct(-count, entry["name"].alias("name")))
 
-    return leaders.groupBy(COMPANY_WINDOW).agg(
-        *(in_rank_order(top_list, length).alias(top_list) for top_list, length in TOP_LISTS.items())
+        return F.slice(F.sort_array(F.array_compact(F.transform(top_list, sortable))), 1, length)["name"]
+
+    return (
+        entries(recent.join(skills, "job_id"), "top_skills", "skill_name")
+        .union(entries(recent, "top_roles", "title_family"))
+        .groupBy("company_id", "list", "name")
+        .agg(F.array(*(F.count_if(F.col("age") <= days) for days in windows)).alias("counts"))
+        .groupBy("company_id")
+        .agg(*(tally(top_list).alias(top_list) for top_list in TOP_LISTS))
+        .select("*", F.posexplode(F.lit(windows)).alias("place", "window_days"))
+        .select(*COMPANY_WINDOW, *(commonest(*shown).alias(shown[0]) for shown in TOP_LISTS.items()))
     )
 
 
@@ -75,16 +83,16 @@ def company_signals(
     Real postings count whether active or not, and medians pool all currencies. A company has no
     row for a window in which it posted nothing.
     """
-    rows = _per_window(_recent_company_postings(postings, as_of, windows), windows)
-    volumes = rows.groupBy(COMPANY_WINDOW).agg(
-        F.count("*").alias("total_postings"), F.count_if("is_active").alias("active_postings")
+    rows = _recent_company_postings(postings, as_of, windows).withColumn(
+        "window_days", F.explode(windows_reaching(F.col("age"), windows))
     )
-    wanted_medians = {f"median_{bound}": (bound, 50) for bound in ("salary_min", "salary_max")}
+    medians = {f"median_{bound}": (bound, 50) for bound in ("salary_min", "salary_max")}
+    volumes = [F.count("*").alias("total_postings"), F.count_if("is_active").alias("active_postings")]
     velocity = ratio_half_even(
         F.col("total_postings") * VELOCITY_PER_DAILY_POSTING, F.col("window_days"), 1
     )
     return (
-        volumes.join(exact_percentiles(rows, COMPANY_WINDOW, wanted_medians), COMPANY_WINDOW, "left")
+        exact_percentiles(rows, COMPANY_WINDOW, medians, volumes)
         .join(company_top_lists(postings, skills, as_of, windows), COMPANY_WINDOW, "left")
         .join(companies.select("company_id"), "company_id")
         .select(
@@ -95,7 +103,7 @@ def company_signals(
             "active_postings",
             F.least(velocity, F.lit(float(TOP_VELOCITY))).alias("hiring_velocity_score"),
             *(F.coalesce(name, F.array()).alias(name) for name in TOP_LISTS),
-            *(F.nullifzero(F.col(name).cast("int")).alias(name) for name in wanted_medians),
+            *(F.nullifzero(F.col(name).cast("int")).alias(name) for name in medians),
         )
     )
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.basics import constant
+from hirelake.functions.basics import constant, evaluated_once
 from hirelake.functions.rules import collect_rules
 from hirelake.sources.tables import JOB_SKILLS
 
@@ -20,7 +20,9 @@ REQUIRED_CUES = (
     "required",
     "must have",
     "must-have",
-    "you (?:will|should|must) (?:have|know|be)",
+    "you will (?:have|know|be)",
+    "you should (?:have|know|be)",
+    "you must (?:have|know|be)",
     "strong (?:background|experience|knowledge|understanding|proficiency) in",
     "expertise in",
     "proven experience with",
@@ -48,8 +50,12 @@ _MATCHER_SCHEMA = """array<struct<anchor:string, skill_name:string, skill_catego
 
 
 def _standing_alone(alias: str) -> str:
-    """A pattern for the alias with no letter a-z directly before or after it."""
-    return f"(?<![a-z]){re.escape(alias)}(?![a-z])"
+    """A pattern for the alias with no letter a-z directly before or after it.
+
+    It starts with the literal text and looks back afterwards, which is several times faster.
+    """
+    literal = re.escape(alias)
+    return f"{literal}(?<![a-z]{literal})(?![a-z])"
 
 
 def _matchers(skill_aliases: DataFrame) -> DataFrame:
@@ -98,8 +104,7 @@ def skill_mentions(records: DataFrame, skill_aliases: DataFrame, keep: Sequence[
         .select("*", F.explode(own_words).alias("anchor"))
         .join(F.broadcast(_matchers(skill_aliases)), "anchor")
         .where(text.contains(F.col("skill_raw")) & is_best_alias)
-        # As a generator, the split runs once instead of being copied into the filter after it.
-        .select("*", F.explode(F.array(F.split(text, F.col("pattern"), 2))).alias("_pieces"))
+        .withColumn("_pieces", evaluated_once(F.split(text, F.col("pattern"), 2)))
         .where(F.size(pieces) == 2)
         .select(
             *keep,
@@ -112,31 +117,41 @@ def skill_mentions(records: DataFrame, skill_aliases: DataFrame, keep: Sequence[
     )
 
 
+def _with_first_cue_end(mentions: DataFrame, name: str, cues: Sequence[str]) -> DataFrame:
+    """Add where in ``lead_in`` the first of the cues ends, or 0 if there is none.
+
+    Plain searches for the cues' opening words are far cheaper than the pattern, so the pattern
+    runs only from the first such opening on.
+    """
+    lead_in, start, length = F.col("lead_in"), F.col("_start"), F.col("_length")
+    openings = (re.match("[a-z -]+", cue)[0] for cue in cues)
+    starts = (F.when(lead_in.contains(words), F.instr(lead_in, words)) for words in openings)
+    through_cue = F.regexp_extract(F.substr(lead_in, start), f"(?s)^.*?(?:{'|'.join(cues)})", 0)
+    return (
+        mentions.withColumn("_start", F.least(*starts))
+        .withColumn("_length", F.length(through_cue))
+        .withColumn(name, F.when(length > 0, start + length).otherwise(0))
+        .drop("_start", "_length")
+    )
+
+
 def label_requirements(mentions: DataFrame) -> DataFrame:
     """Add ``is_required`` and ``confidence_score`` from the cues in each mention's ``lead_in``.
 
     The first required cue competes with the first preferred cue, and the one that ends later wins.
     A skill without any cue is taken to be required.
     """
-
-    def first_cue_end(cues: Sequence[str]) -> Column:
-        return F.length(F.regexp_extract("lead_in", f"(?s)^.*?(?:{'|'.join(cues)})", 0))
-
-    lead = F.col("_required_lead")
-    return (
-        mentions.withColumn(
-            "_required_lead", first_cue_end(REQUIRED_CUES) - first_cue_end(PREFERRED_CUES)
-        )
-        .withColumns(
-            {
-                "is_required": lead >= 0,
-                "confidence_score": F.when(lead > 0, REQUIRED_CONFIDENCE)
-                .when(lead < 0, PREFERRED_CONFIDENCE)
-                .otherwise(UNCUED_CONFIDENCE),
-            }
-        )
-        .drop("_required_lead")
-    )
+    mentions = _with_first_cue_end(mentions, "_required", REQUIRED_CUES)
+    mentions = _with_first_cue_end(mentions, "_preferred", PREFERRED_CUES)
+    required, preferred = F.col("_required"), F.col("_preferred")
+    return mentions.withColumns(
+        {
+            "is_required": required >= preferred,
+            "confidence_score": F.when(required > preferred, REQUIRED_CONFIDENCE)
+            .when(required < preferred, PREFERRED_CONFIDENCE)
+            .otherwise(UNCUED_CONFIDENCE),
+        }
+    ).drop("_required", "_preferred")
 
 
 def tag_postings(postings: DataFrame, skill_aliases: DataFrame) -> DataFrame:

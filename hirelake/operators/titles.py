@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.basics import let
 from hirelake.functions.postings import best_title, is_classified, is_real
-from hirelake.functions.rules import collect_rules, first_rule_inside, rule_list
+from hirelake.functions.rules import collect_rules, first_rule_inside, rule_list, rules_inside
 from hirelake.functions.text import first_filled, words
 from hirelake.functions.titles import clean_title, seniority_in
 from hirelake.scale.ranking import page_of
@@ -35,19 +35,51 @@ def normalize_titles(records: DataFrame, title_rules: DataFrame) -> DataFrame:
     )
 
 
-def family_corrections(postings: DataFrame, title_rules: DataFrame) -> DataFrame:
-    """List the postings to which the rules give another family than the stored one.
+def with_rule_families(postings: DataFrame, rules: Column) -> DataFrame:
+    """Set ``title_family`` by the ``family_rules``, adding ``old_family`` and the rule's ``keyword``.
 
-    A posting that no rule matches is left alone, so a label from a classifier survives there.
+    A posting that no rule matches keeps its family, so a label from a classifier survives there.
     """
-    rule = first_rule_inside(best_title(), family_rules(title_rules))
+    ruled = postings.select("*", F.inline(F.array(first_rule_inside(best_title(), rules))))
+    return ruled.withColumns(
+        {"old_family": F.col("title_family"), "title_family": F.coalesce("value", "title_family")}
+    ).drop("value")
+
+
+def title_rule_usage(postings: DataFrame, title_rules: DataFrame) -> DataFrame:
+    """Per rule, the real postings that it ``matches`` and those that it ``decides`` as the first.
+
+    ``overruled`` counts the latter whose stored family is another one besides Other. A rule that
+    never decides is dead or shadowed, and one that is often overruled probably misfires.
+    """
+    rules = collect_rules(title_rules, "rule_rank")
+    ranks = rule_list((rule.keyword, str(rule.rule_rank)) for rule in rules)
+    matching = rules_inside(F.col("title"), ranks)["value"].cast("array<bigint>")
+    hits = (
+        _titles_by_family(postings)
+        .select("family", "count", F.posexplode(matching).alias("place", "rule_rank"))
+        .groupBy("rule_rank", "family", (F.col("place") == 0).alias("is_first"))
+        .agg(F.sum("count").alias("count"))
+    )
+    is_first, count = F.col("is_first"), F.col("count")
+    counted = {
+        "matches": count,
+        "decides": F.when(is_first, count),
+        "overruled": F.when(is_first & (F.col("family") != F.col("title_family")), count),
+    }
     return (
-        postings.select("job_id", F.col("title_family").alias("old_family"), F.inline(F.array(rule)))
-        .where(F.isnotnull("value") & ~F.equal_null("value", "old_family"))
-        .select("job_id", "old_family", F.col("value").alias("title_family"), "keyword")
+        title_rules.join(hits, "rule_rank", "left")
+        .groupBy("rule_rank", "title_family", "keyword")
+        .agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in counted.items()))
     )
 
 
+def _titles_by_family(postings: DataFrame) -> DataFrame:
+    """Count real postings per ``title`` and ``family``, which is null for unclassified ones."""
+    family = F.when(is_classified(), F.col("title_family"))
+    return postings.where(is_real()).groupBy(best_title().alias("title"), family.alias("family")).count()
+
+
 def phrases(text: Column | str) -> Column:
     """List the text's distinct words and pairs of neighbouring words."""
 
@@ -64,15 +96,9 @@ def unclassified_phrases(postings: DataFrame, limit: int = 100) -> DataFrame:
     They are candidates for new title rules; ``top_family`` suggests where a rule might point.
     """
     family, count = F.col("family"), F.col("count")
-    titles = (
-        postings.where(is_real())
-        .groupBy(
-            best_title().alias("title"), F.when(is_classified(), F.col("title_family")).alias("family")
-        )
-        .count()
-    )
     per_phrase = (
-        titles.select(F.explode(phrases("title")).alias("phrase"), family, count)
+        _titles_by_family(postings)
+        .select(F.explode(phrases("title")).alias("phrase"), family, count)
         .groupBy("phrase", "family")
         .agg(F.sum(count).alias("count"))
         .groupBy("phrase")

@@ -25,7 +25,7 @@ from hirelake.sources import tables
 from hirelake.sources.boards import BOARDS, BOARDS_BY_NAME
 from hirelake.sources.feeds import feed_records
 from hirelake.sources.landing import read_responses
-from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS
+from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS, spread
 from hirelake.sources.warehouse import Append, Change, Warehouse
 from hirelake.vocabulary import require_between, require_one_of
 
@@ -70,7 +70,7 @@ def ingest_records(
     warehouse.publish(
         append_new_rows(warehouse, COMPANIES, companies, ["company_id"]),
         Append(JOB_POSTINGS, postings),
-        Append(JOB_SKILLS, tag_postings(postings, warehouse.read(tables.SKILL_ALIASES))),
+        Append(JOB_SKILLS, tag_postings(spread(postings), warehouse.read(tables.SKILL_ALIASES))),
         quarantine_records(warehouse, validated),
         *along_with,
     )
@@ -95,7 +95,7 @@ def ingest_responses(
     boards = BOARDS
     if board:
         require_one_of("board", board, BOARDS_BY_NAME)
-        boards, responses = [BOARDS_BY_NAME[board]], responses.where(F.col("board") == board)
+        boards, responses = (BOARDS_BY_NAME[board],), responses.where(F.col("board") == board)
 
     records = feed_records(responses, warehouse.read(tables.COUNTRY_HINTS), boards, min_tags)
     unreadable = quarantine_responses(warehouse, responses, boards)

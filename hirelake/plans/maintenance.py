@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from hirelake.operators.lifecycle import freshness_changes
 from hirelake.operators.near_duplicates import near_duplicates
 from hirelake.operators.skills import tag_changes
-from hirelake.operators.titles import family_corrections
-from hirelake.plans.writes import update_postings
+from hirelake.operators.titles import family_rules, with_rule_families
+from hirelake.plans.writes import rewrite_postings, update_postings
 from hirelake.session import checkpoint
 from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, SKILL_ALIASES, TITLE_RULES, spread
 from hirelake.sources.warehouse import Append, Replace, Warehouse
@@ -37,9 +38,15 @@ def retag_postings(warehouse: Warehouse) -> DataFrame:
 
 
 def reapply_title_rules(warehouse: Warehouse) -> DataFrame:
-    """Give stored postings the family that the current title rules assign to them."""
-    corrections = family_corrections(warehouse.read(JOB_POSTINGS), warehouse.read(TITLE_RULES))
-    return update_postings(warehouse, corrections, ["title_family"])
+    """Give stored postings the family that the current title rules assign, with no shuffle."""
+    apply_rules = partial(with_rule_families, rules=family_rules(warehouse.read(TITLE_RULES)))
+    changes = checkpoint(
+        apply_rules(warehouse.read(JOB_POSTINGS))
+        .where(~F.equal_null("title_family", "old_family"))
+        .select("job_id", "old_family", "title_family", "keyword", "posted_at")
+    )
+    rewrite_postings(warehouse, changes, apply_rules)
+    return changes.drop("posted_at")
 
 
 def expire_stale_postings(

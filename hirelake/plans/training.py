@@ -77,8 +77,9 @@ def cluster_role_profiles(warehouse: Warehouse, profiles: int = 12) -> DataFrame
     """Assign each open posting with skills to a role profile, described in ``role_profiles``."""
     lists = checkpoint(open_skill_lists(warehouse.read(JOB_POSTINGS), warehouse.read(JOB_SKILLS)))
     assigned = checkpoint(role_profiles.assign_profiles(lists, profiles))
-    warehouse.publish(Replace(ROLE_PROFILES, role_profiles.describe_profiles(assigned)))
-    return role_profiles.distances_to_profile(assigned)
+    counts = checkpoint(role_profiles.skill_counts(assigned))
+    warehouse.publish(Replace(ROLE_PROFILES, role_profiles.describe_profiles(counts)))
+    return role_profiles.distances_to_profile(assigned, counts)
 
 
 def _split(examples: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,43 +1,56 @@
-"""Inserts and updates, expressed as changes that a warehouse can publish."""
+"""Inserts and updates on warehouse tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.scale.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from hirelake.session import checkpoint
 from hirelake.sources.tables import JOB_POSTINGS, Table
 from hirelake.sources.warehouse import Append, Replace, Warehouse
 
-# Updates carry an id and a few short values, so this many make a few tens of megabytes.
-MAX_BROADCAST_UPDATES = 250_000
-
 
 def append_new_rows(
     warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str]
 ) -> Append:
-    """Insert those rows whose key the table does not hold yet."""
+    """The change that inserts those rows whose key the table does not hold yet."""
     return Append(table, rows.join(warehouse.read(table), list(keys), "left_anti"))
 
 
+def rewrite_postings(
+    warehouse: Warehouse,
+    touched: DataFrame,
+    edit: Callable[[DataFrame], DataFrame],
+    rebalance: bool = False,
+) -> None:
+    """Pass the months that hold a ``touched`` posting through ``edit``, leaving all others alone.
+
+    An edit that shuffles the rows should ask to ``rebalance`` them.
+    """
+    months = touched.agg(F.collect_set(JOB_POSTINGS.partition_value())).first()[0]
+    if months:
+        edited = edit(warehouse.read_partitions(JOB_POSTINGS, months))
+        warehouse.publish(Replace(JOB_POSTINGS, edited, months, rebalance=rebalance))
+
+
 def update_postings(warehouse: Warehouse, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Set ``columns`` of stored postings from ``updates``, which has one row per ``job_id``.
 
-    Only the months that hold an updated posting are rewritten. Returns the updates, computed once.
+    Returns the updates, computed once.
     """
     updates = checkpoint(updates)
     count = updates.count()
-    new_values = updates.select("job_id", F.struct(*columns).alias("_new"))
-    if count <= MAX_BROADCAST_UPDATES:
-        new_values = F.broadcast(new_values)
+    new_values = broadcast_if_small(updates.select("job_id", F.struct(*columns).alias("_new")), count)
 
-    touched = warehouse.read(JOB_POSTINGS).join(new_values, "job_id", "left_semi")
-    months = touched.agg(F.collect_set(JOB_POSTINGS.partition_value())).first()[0] if count else []
-    if months:
+    def merge(postings: DataFrame) -> DataFrame:
         new = F.col("_new")
-        merged = {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in columns}
-        rows = warehouse.read_partitions(JOB_POSTINGS, months).join(new_values, "job_id", "left")
-        warehouse.publish(Replace(JOB_POSTINGS, rows.withColumns(merged), months))
+        return postings.join(new_values, "job_id", "left").withColumns(
+            {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in columns}
+        )
+
+    touched = warehouse.read(JOB_POSTINGS).join(new_values, "job_id", "left_semi")
+    rewrite_postings(warehouse, touched, merge, rebalance=count > MAX_BROADCAST_ROWS)
     return updates

@@ -1,7 +1,7 @@
-"""Ready-made reports and trial runs over a folder of exported tables.
+"""Ready-made reports and trial runs.
 
-Every function in this package takes ``(spark, data_dir)``, where the folder holds a
-``<table>.parquet`` for each table, and returns a DataFrame. Those that depend on the time also take
-``as_of`` or ``now``. The folder is never changed: a job that writes works on a copy of the
-warehouse in the session's shared folder, and returns what it finds there afterwards.
+Every query in this package takes ``(spark, data_dir)`` and returns a DataFrame. The folder is a
+warehouse, or holds a plain ``<table>.parquet`` export of each table. Queries that depend on the
+time also take ``as_of`` or ``now``. The folder is never changed: a job that writes works on a copy
+in the session's shared folder, and returns what it finds there afterwards.
 """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hirelake.models import peers
 from hirelake.operators import directory, employers, signals
-from hirelake.queries.inputs import AS_OF, NOW, read
+from hirelake.queries.inputs import AS_OF, NOW, read, read_all
 from hirelake.scale.joins import union_all
 from hirelake.sources.tables import (
     COMPANIES,
@@ -28,7 +28,7 @@ def company_directory(
     spark: SparkSession, data_dir: str, listings: Sequence[Mapping[str, str]] = SAVED_LISTINGS
 ) -> DataFrame:
     """For each set of filters, the companies with the most open postings and their signals."""
-    sources = read(spark, data_dir, COMPANIES, JOB_POSTINGS, COMPANY_SIGNALS)
+    sources = read_all(spark, data_dir, COMPANIES, JOB_POSTINGS, COMPANY_SIGNALS)
     return union_all(
         directory.company_directory(*sources, **filters).select(F.lit(number).alias("request"), "*")
         for number, filters in enumerate(listings, 1)
@@ -37,18 +37,18 @@ def company_directory(
 
 def company_profiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Every company's latest hiring signals per window, or a plain count where it has none."""
-    sources = read(spark, data_dir, COMPANIES, COMPANY_SIGNALS, JOB_POSTINGS)
+    sources = read_all(spark, data_dir, COMPANIES, COMPANY_SIGNALS, JOB_POSTINGS)
     return directory.company_profiles(*sources, as_of, windows=COMPANY_WINDOWS)
 
 
 def company_monthly_trend(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Every company's postings per month over the last six months."""
-    return directory.company_monthly_trend(JOB_POSTINGS.read(spark, data_dir), now)
+    return directory.company_monthly_trend(read(spark, data_dir, JOB_POSTINGS), now)
 
 
 def company_lookup(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The stored company and the current hiring signals behind each curated employer name."""
-    curated, *sources = read(
+    curated, *sources = read_all(
         spark, data_dir, CURATED_COMPANIES, COMPANIES, COMPANY_SIGNALS, JOB_POSTINGS
     )
     searches = curated.select("list_rank", F.col("company_name").alias("search_text"))
@@ -57,16 +57,16 @@ def company_lookup(spark: SparkSession, data_dir: str, now: datetime = NOW) -> D
 
 def company_hiring_changes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each company's 30-day hiring against a month ago, ranked within its industry."""
-    sources = read(spark, data_dir, COMPANIES, JOB_POSTINGS, COMPANY_SIGNALS)
+    sources = read_all(spark, data_dir, COMPANIES, JOB_POSTINGS, COMPANY_SIGNALS)
     return signals.hiring_changes(*sources, as_of)
 
 
 def company_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of company rows that are one employer, with their combined open postings."""
-    return employers.duplicate_groups(*read(spark, data_dir, COMPANIES, JOB_POSTINGS))
+    return employers.duplicate_groups(*read_all(spark, data_dir, COMPANIES, JOB_POSTINGS))
 
 
 def company_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each company with enough postings, the five that hire for the most similar skills."""
-    profiles = peers.hiring_profiles(*read(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
+    profiles = peers.hiring_profiles(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
     return peers.company_peers(profiles)

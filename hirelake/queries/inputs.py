@@ -15,11 +15,19 @@ NOW = datetime(2026, 3, 31, 12, tzinfo=UTC)
 AS_OF = NOW.date()
 
 
-def read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Read several exported tables."""
+def read_all(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Read tables from one version of a warehouse, or from a folder of plain exports."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.version:
+        return [warehouse.read(table) for table in tables]
     return [table.read(spark, data_dir) for table in tables]
 
 
+def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read a single table."""
+    return read_all(spark, data_dir, table)[0]
+
+
 def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A warehouse that starts out with the exported tables and may be changed freely."""
+    """A warehouse that starts out with the folder's tables and may be changed freely."""
     return Warehouse.copy_of(spark, data_dir, scratch_folder(spark, "warehouse"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.postings import is_open
 from hirelake.operators import lifecycle, search
 from hirelake.operators.search import Cursor, Search
-from hirelake.queries.inputs import read
+from hirelake.queries.inputs import read, read_all
 from hirelake.scale.joins import union_all
 from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS
 
@@ -28,7 +28,7 @@ def search_postings(
     spark: SparkSession, data_dir: str, searches: Sequence[Search] = SAVED_SEARCHES
 ) -> DataFrame:
     """The first page and the number of matches of each search."""
-    sources = read(spark, data_dir, JOB_POSTINGS, JOB_SKILLS, COMPANIES)
+    sources = read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS, COMPANIES)
     return search.search_postings(*sources, searches).select(
         "request", "rank", "job_id", "title_raw", "company.company_name", "skills", "posted_at", "total_count"
     )
@@ -36,7 +36,7 @@ def search_postings(
 
 def page_postings(spark: SparkSession, data_dir: str, offset: int = 20) -> DataFrame:
     """A later page of the open remote postings, under each sort order."""
-    remote = JOB_POSTINGS.read(spark, data_dir).where(Search(modality="remote").condition())
+    remote = read(spark, data_dir, JOB_POSTINGS).where(Search(modality="remote").condition())
     listing = remote.select("job_id", "posted_at", "salary_min")
     return union_all(
         search.page_postings(listing, order, offset=offset).select(
@@ -50,7 +50,7 @@ def page_after_cursor(
     spark: SparkSession, data_dir: str, cursor: Cursor = MID_MARCH, pages: int = 3
 ) -> DataFrame:
     """The next pages of the newest-first listing of open postings after a cursor."""
-    listing = JOB_POSTINGS.read(spark, data_dir).where(is_open()).select("job_id", "posted_at")
+    listing = read(spark, data_dir, JOB_POSTINGS).where(is_open()).select("job_id", "posted_at")
     return search.pages_after(listing, cursor, pages=pages).select(
         "page", "rank", *listing.columns, "is_cursor"
     )
@@ -60,7 +60,7 @@ def postings_with_all_skills(
     spark: SparkSession, data_dir: str, skill_lists: Sequence[str] = SAVED_SKILL_LISTS
 ) -> DataFrame:
     """Every open posting that asks for all skills of a list, with its total number of skills."""
-    postings, skills = read(spark, data_dir, JOB_POSTINGS, JOB_SKILLS)
+    postings, skills = read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS)
     matches = search.matching_postings(postings, skills, [Search(skills=names) for names in skill_lists])
     return (
         matches.join(skills, "job_id")
@@ -71,9 +71,9 @@ def postings_with_all_skills(
 
 def posting_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested detail record of every posting, with company, location, salary and skills."""
-    return search.posting_documents(*read(spark, data_dir, JOB_POSTINGS, COMPANIES, JOB_SKILLS))
+    return search.posting_documents(*read_all(spark, data_dir, JOB_POSTINGS, COMPANIES, JOB_SKILLS))
 
 
 def repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roles that a company keeps advertising again."""
-    return lifecycle.repost_chains(JOB_POSTINGS.read(spark, data_dir))
+    return lifecycle.repost_chains(read(spark, data_dir, JOB_POSTINGS))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.plans import ingest
-from hirelake.queries.inputs import NOW, working_copy
+from hirelake.queries.inputs import NOW, read, working_copy
 from hirelake.session import scratch_folder
 from hirelake.sources.landing import land_responses
 from hirelake.sources.tables import COMPANIES, FEED_RESPONSES, JOB_POSTINGS, JOB_SKILLS, RAW_POSTINGS
@@ -61,7 +61,7 @@ def ingest_postings(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     """Load the backlog of raw records, and return the postings that were added."""
     warehouse = working_copy(spark, data_dir)
     before = warehouse.version
-    ingest.ingest_records(warehouse, RAW_POSTINGS.read(spark, data_dir), now)
+    ingest.ingest_records(warehouse, read(spark, data_dir, RAW_POSTINGS), now)
     return _added_postings(warehouse, before).select(
         "source_platform",
         "source_id",
@@ -84,7 +84,7 @@ def ingest_postings(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 def ingest_all_sources(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Land all boards' responses, load them, refresh both rollups, and report per board."""
     landing = scratch_folder(spark, "landing")
-    land_responses(FEED_RESPONSES.read(spark, data_dir), landing)
+    land_responses(read(spark, data_dir, FEED_RESPONSES), landing)
     return ingest.ingest_landing(spark, landing, working_copy(spark, data_dir).root, now)
 
 
@@ -113,7 +113,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str, now: datetime = NOW)
     """Catch up on all earlier runs, stop, and resume for the latest; return the added postings."""
     warehouse = working_copy(spark, data_dir)
     landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
-    responses = FEED_RESPONSES.read(spark, data_dir)
+    responses = read(spark, data_dir, FEED_RESPONSES)
     is_latest = F.col("run_id") == responses.agg(F.max("run_id")).first()[0]
     for delivery in (responses.where(~is_latest), responses.where(is_latest)):
         land_responses(delivery, landing)

@@ -7,40 +7,40 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import market, sketches
-from hirelake.queries.inputs import NOW, read
+from hirelake.queries.inputs import NOW, read, read_all
 from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS
 
 
 def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures, globally and per country."""
-    return market.market_kpis(*read(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
+    return market.market_kpis(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
 
 
 def market_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings by source and modality, and the leading role family, globally and per country."""
-    return market.market_breakdowns(JOB_POSTINGS.read(spark, data_dir))
+    return market.market_breakdowns(read(spark, data_dir, JOB_POSTINGS))
 
 
 def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary record for the world and for each country, with its data sources."""
-    return market.market_overview(*read(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
+    return market.market_overview(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
 
 
 def job_summary(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The last 30 days' open postings by modality, seniority, family and employer."""
-    return market.job_summary(*read(spark, data_dir, JOB_POSTINGS, COMPANIES), now)
+    return market.job_summary(*read_all(spark, data_dir, JOB_POSTINGS, COMPANIES), now)
 
 
 def weekly_history(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Postings per week over the last 90 days, globally and per country."""
-    return market.weekly_history(JOB_POSTINGS.read(spark, data_dir), now)
+    return market.weekly_history(read(spark, data_dir, JOB_POSTINGS), now)
 
 
 def remote_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly shares of remote and hybrid work per role family and country."""
-    return market.remote_share_by_month(JOB_POSTINGS.read(spark, data_dir))
+    return market.remote_share_by_month(read(spark, data_dir, JOB_POSTINGS))
 
 
 def approx_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job titles on at least one in two hundred postings, with estimated counts."""
-    return sketches.approx_top_titles(JOB_POSTINGS.read(spark, data_dir))
+    return sketches.approx_top_titles(read(spark, data_dir, JOB_POSTINGS))

@@ -5,25 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import monitoring
-from hirelake.queries.inputs import read
-from hirelake.sources.tables import FEED_RESPONSES, JOB_POSTINGS, JOB_SKILLS, RAW_POSTINGS
+from hirelake.queries.inputs import read, read_all
+from hirelake.sources.tables import (
+    COUNTRY_HINTS,
+    FEED_RESPONSES,
+    JOB_POSTINGS,
+    JOB_SKILLS,
+    RAW_POSTINGS,
+)
 
 
 def board_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed, unreadable and empty responses, and items delivered, per board and day."""
-    return monitoring.board_fetch_health(FEED_RESPONSES.read(spark, data_dir))
+    return monitoring.board_fetch_health(read(spark, data_dir, FEED_RESPONSES))
+
+
+def feed_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each board's items are repeats, incomplete or invalid, and how many remain."""
+    return monitoring.feed_attrition(*read_all(spark, data_dir, FEED_RESPONSES, COUNTRY_HINTS))
+
+
+def unmatched_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places that fall back to the default country because no hint of their board matches."""
+    return monitoring.unmatched_locations(*read_all(spark, data_dir, FEED_RESPONSES, COUNTRY_HINTS))
 
 
 def posting_quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored postings with missing, contradictory or repeated data, per platform."""
-    return monitoring.posting_quality(*read(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
+    return monitoring.posting_quality(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
 
 
 def ingest_lag_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each platform's postings reach the warehouse, per month."""
-    return monitoring.ingest_lag(JOB_POSTINGS.read(spark, data_dir))
+    return monitoring.ingest_lag(read(spark, data_dir, JOB_POSTINGS))
 
 
 def cross_board_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The openings that each two platforms share, and which of them delivers first."""
-    return monitoring.cross_board_overlap(RAW_POSTINGS.read(spark, data_dir))
+    return monitoring.cross_board_overlap(read(spark, data_dir, RAW_POSTINGS))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hirelake.operators import demand, duplicates, loading, skills, titles, validation
 from hirelake.operators.employers import match_companies, missing_curated_companies
 from hirelake.plans import staging
-from hirelake.queries.inputs import AS_OF, NOW, read, working_copy
+from hirelake.queries.inputs import AS_OF, NOW, read, read_all, working_copy
 from hirelake.session import checkpoint
 from hirelake.sources.tables import (
     COMPANIES,
@@ -25,7 +25,7 @@ from hirelake.sources.tables import (
 
 def validate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort records into accepted and quarantined, and show each one's verdict and corrections."""
-    raw = RAW_POSTINGS.read(spark, data_dir)
+    raw = read(spark, data_dir, RAW_POSTINGS)
     verdicts = staging.screen_records(working_copy(spark, data_dir), raw).select(
         "arrival",
         "accepted",
@@ -42,7 +42,7 @@ def validate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's cleaned title, role family and seniority."""
-    raw, rules = read(spark, data_dir, RAW_POSTINGS, TITLE_RULES)
+    raw, rules = read_all(spark, data_dir, RAW_POSTINGS, TITLE_RULES)
     titled = raw.where(F.isnotnull("title_raw")).select("arrival", "title_raw", "seniority_level")
     return titles.normalize_titles(titled.distinct(), rules).select(
         "arrival", "title_normalized", "title_family", "seniority_level"
@@ -51,7 +51,7 @@ def normalize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions of all records. Copies are dropped after tagging, so that no text is shuffled."""
-    raw, aliases = read(spark, data_dir, RAW_POSTINGS, SKILL_ALIASES)
+    raw, aliases = read_all(spark, data_dir, RAW_POSTINGS, SKILL_ALIASES)
     return skills.skill_mentions(spread(raw), aliases, ["arrival"])
 
 
@@ -68,7 +68,7 @@ def label_skill_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_companies(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Link each record to a stored company by domain or name, or to one created for it."""
-    raw = RAW_POSTINGS.read(spark, data_dir)
+    raw = read(spark, data_dir, RAW_POSTINGS)
     return staging.register_companies(working_copy(spark, data_dir), raw, now).select(
         "arrival",
         "matched_by",
@@ -78,7 +78,7 @@ def resolve_companies(spark: SparkSession, data_dir: str, now: datetime = NOW) -
 
 
 def _fingerprinted(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    raw, companies = read(spark, data_dir, RAW_POSTINGS, COMPANIES)
+    raw, companies = read_all(spark, data_dir, RAW_POSTINGS, COMPANIES)
     content = ("company_name", "company_domain", "title_raw", "location_city", "posted_at")
     records = raw.select("arrival", *content, *keep).distinct()
     return duplicates.fingerprint_postings(match_companies(records, companies))
@@ -97,7 +97,7 @@ def flag_known_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which records the warehouse holds already, by source id or by content, and as which posting."""
     key = duplicates.SOURCE_KEY
     records = _fingerprinted(spark, data_dir, *key).select("arrival", *key, "content_hash")
-    return duplicates.flag_known(records, JOB_POSTINGS.read(spark, data_dir)).select(
+    return duplicates.flag_known(records, read(spark, data_dir, JOB_POSTINGS)).select(
         "arrival",
         F.when(F.isnotnull("job_with_id"), "known_id")
         .when(F.isnotnull("job_with_content"), "known_content")
@@ -109,12 +109,12 @@ def flag_known_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which records repeat an earlier kept one of the same backlog, by source id or by content."""
-    return duplicates.dedupe_batch(RAW_POSTINGS.read(spark, data_dir))
+    return duplicates.dedupe_batch(read(spark, data_dir, RAW_POSTINGS))
 
 
 def ingest_stats(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """What loading the backlog would do, per platform and overall. Nothing is loaded."""
-    raw, companies, curated, postings, aliases = read(
+    raw, companies, curated, postings, aliases = read_all(
         spark, data_dir, RAW_POSTINGS, COMPANIES, CURATED_COMPANIES, JOB_POSTINGS, SKILL_ALIASES
     )
     companies = companies.unionByName(missing_curated_companies(curated, companies, now))
@@ -127,5 +127,5 @@ def ingest_stats(spark: SparkSession, data_dir: str, now: datetime = NOW) -> Dat
 
 def skill_demand_from_raw(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The ten most wanted skills per role family in the last 30 days, from raw records."""
-    sources = read(spark, data_dir, RAW_POSTINGS, TITLE_RULES, SKILL_ALIASES)
+    sources = read_all(spark, data_dir, RAW_POSTINGS, TITLE_RULES, SKILL_ALIASES)
     return demand.skill_demand_from_raw(*sources, as_of)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import salaries, sketches
 from hirelake.plans.rollups import refresh_salary_summaries
-from hirelake.queries.inputs import AS_OF, NOW, read, working_copy
+from hirelake.queries.inputs import AS_OF, NOW, read, read_all, working_copy
 from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS
 from hirelake.vocabulary import COMPANY_WINDOWS
 
 
 def salary_benchmarks(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Exact pay bands of every family, seniority, country, stage and window with enough data."""
-    sources = read(spark, data_dir, JOB_POSTINGS, COMPANIES)
+    sources = read_all(spark, data_dir, JOB_POSTINGS, COMPANIES)
     return salaries.salary_benchmarks(*sources, as_of, windows=COMPANY_WINDOWS)
 
 
@@ -27,14 +27,14 @@ def approx_salary_benchmarks(spark: SparkSession, data_dir: str, as_of: date = A
 
 def salary_ladder(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """How pay rises with seniority in each family and country."""
-    return salaries.salary_ladder(JOB_POSTINGS.read(spark, data_dir), now)
+    return salaries.salary_ladder(read(spark, data_dir, JOB_POSTINGS), now)
 
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posted salaries that lie far outside those of comparable postings."""
-    return salaries.salary_outliers(JOB_POSTINGS.read(spark, data_dir))
+    return salaries.salary_outliers(read(spark, data_dir, JOB_POSTINGS))
 
 
 def skill_salary_premium(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How much more, or less, postings with each skill pay than comparable postings."""
-    return salaries.skill_salary_premium(*read(spark, data_dir, JOB_POSTINGS, JOB_SKILLS), as_of)
+    return salaries.skill_salary_premium(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS), as_of)

@@ -9,43 +9,43 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import demand, rankings, sketches, skills
 from hirelake.plans.rollups import refresh_employer_summaries
-from hirelake.queries.inputs import AS_OF, read, working_copy
+from hirelake.queries.inputs import AS_OF, read, read_all, working_copy
 from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, SKILL_ALIASES, SKILL_TRENDS
 from hirelake.vocabulary import GLOBAL, SKILL_WINDOWS
 
 
 def skill_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skill with its category and its aliases in matching order."""
-    return skills.skill_taxonomy(SKILL_ALIASES.read(spark, data_dir))
+    return skills.skill_taxonomy(read(spark, data_dir, SKILL_ALIASES))
 
 
 def family_skill_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each role family's leading skills by count, by share and by monthly change."""
-    sources = read(spark, data_dir, SKILL_TRENDS, SKILL_ALIASES)
+    sources = read_all(spark, data_dir, SKILL_TRENDS, SKILL_ALIASES)
     return rankings.family_skill_ranking(*sources, order_by=rankings.ORDERINGS)
 
 
 def family_skill_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each role family's fifteen leading skills, with share and monthly change as percentages."""
-    return rankings.family_skill_briefing(*read(spark, data_dir, SKILL_TRENDS, SKILL_ALIASES))
+    return rankings.family_skill_briefing(*read_all(spark, data_dir, SKILL_TRENDS, SKILL_ALIASES))
 
 
 def global_skill_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading skills across all families and countries, for each window."""
-    sources = read(spark, data_dir, SKILL_TRENDS, JOB_POSTINGS, SKILL_ALIASES)
+    sources = read_all(spark, data_dir, SKILL_TRENDS, JOB_POSTINGS, SKILL_ALIASES)
     return rankings.global_skill_ranking(*sources, window=None)
 
 
 def country_skill_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's leading skills, as a percentage of its open postings."""
-    sources = read(spark, data_dir, SKILL_TRENDS, JOB_POSTINGS, SKILL_ALIASES)
+    sources = read_all(spark, data_dir, SKILL_TRENDS, JOB_POSTINGS, SKILL_ALIASES)
     countries = rankings.country_skill_ranking(*sources).where(F.col("scope") != GLOBAL)
     return countries.withColumnRenamed("scope", "location_country")
 
 
 def skill_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skill's posting rate over 7 days against that over 30, globally and per country."""
-    return rankings.skill_momentum(SKILL_TRENDS.read(spark, data_dir))
+    return rankings.skill_momentum(read(spark, data_dir, SKILL_TRENDS))
 
 
 def skill_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,22 +55,22 @@ def skill_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills that are asked for together, and how much more often than by chance."""
-    return demand.skill_cooccurrence(*read(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
+    return demand.skill_cooccurrence(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
 
 
 def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skill stacks, of any size, that at least one in a hundred open postings asks for."""
-    return demand.frequent_skill_sets(*read(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
+    return demand.frequent_skill_sets(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
 
 
 def skill_requirement_mix(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Per role family, how widespread each skill is and how often it is required."""
-    return demand.skill_requirement_mix(*read(spark, data_dir, JOB_POSTINGS, JOB_SKILLS), as_of)
+    return demand.skill_requirement_mix(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS), as_of)
 
 
 def forecast_skill_demand(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each skill's weekly postings per country, projected four weeks from the last twelve."""
-    return demand.forecast_skill_demand(*read(spark, data_dir, JOB_POSTINGS, JOB_SKILLS), as_of)
+    return demand.forecast_skill_demand(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS), as_of)
 
 
 def approx_companies_hiring(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

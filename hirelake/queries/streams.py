@@ -11,11 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.queries.inputs import AS_OF, working_copy
 from hirelake.session import scratch_folder
+from hirelake.sources.folders import Folder
 from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, RAW_POSTINGS, Table
 from hirelake.streaming import trackers
 from hirelake.streaming.increments import stream_table
 
 
+def _follow_export(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    if not Folder(spark, table.path_in(data_dir)).exists():
+        raise FileNotFoundError(table.path_in(data_dir))
+    # A stream cannot follow a single file, but it can follow a glob that matches only that file.
+    return stream_table(spark, table, f"{data_dir}/{{{table.name}}}.parquet")
+
+
 def _caught_up(
     spark: SparkSession,
     data_dir: str,
@@ -24,10 +32,7 @@ def _caught_up(
     *sources: Table,
 ) -> DataFrame:
     warehouse = working_copy(spark, data_dir)
-    # A stream cannot follow a single file, but it can follow a glob that matches only that file.
-    streams = (
-        stream_table(spark, table, f"{data_dir}/{{{table.name}}}.parquet") for table in sources
-    )
+    streams = [_follow_export(spark, data_dir, table) for table in sources]
     tracker(*streams, warehouse, scratch_folder(spark, "stream")).awaitTermination()
     return warehouse.read(result)
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import classification, titles
 from hirelake.plans import maintenance, reclassify
-from hirelake.queries.inputs import NOW, read, working_copy
-from hirelake.sources.tables import CLASSIFIER_REPLIES, JOB_POSTINGS, RAW_POSTINGS
+from hirelake.queries.inputs import NOW, read, read_all, working_copy
+from hirelake.sources.tables import CLASSIFIER_REPLIES, JOB_POSTINGS, RAW_POSTINGS, TITLE_RULES
 
 
 def select_unclassified(spark: SparkSession, data_dir: str) -> DataFrame:
     """All postings that still need a role family, latest first, in batches for the classifier."""
-    return classification.select_unclassified(JOB_POSTINGS.read(spark, data_dir))
+    return classification.select_unclassified(read(spark, data_dir, JOB_POSTINGS))
 
 
 def classify_titles(
@@ -29,7 +29,7 @@ def classify_titles(
 
 def reclassify_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many unclassified postings the stored replies would give to each family."""
-    labels = classification.relabel(*read(spark, data_dir, JOB_POSTINGS, CLASSIFIER_REPLIES))
+    labels = classification.relabel(*read_all(spark, data_dir, JOB_POSTINGS, CLASSIFIER_REPLIES))
     return classification.classification_tally(labels)
 
 
@@ -47,9 +47,14 @@ def reapply_title_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.reapply_title_rules(working_copy(spark, data_dir))
 
 
+def title_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each title rule matches, decides, and is at odds with the stored family."""
+    return titles.title_rule_usage(*read_all(spark, data_dir, JOB_POSTINGS, TITLE_RULES))
+
+
 def unclassified_title_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred words and word pairs most typical of unclassified titles."""
-    return titles.unclassified_phrases(JOB_POSTINGS.read(spark, data_dir))
+    return titles.unclassified_phrases(read(spark, data_dir, JOB_POSTINGS))
 
 
 def retag_stored_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +65,7 @@ def retag_stored_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_stale_postings(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Record the backlog as sightings, switch off unseen postings, and return those that change."""
-    fetched = RAW_POSTINGS.read(spark, data_dir)
+    fetched = read(spark, data_dir, RAW_POSTINGS)
     return maintenance.expire_stale_postings(working_copy(spark, data_dir), fetched, now)
 
 

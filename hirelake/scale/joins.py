@@ -8,10 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# At eight bytes a key, this many make a broadcast of a few tens of megabytes.
+# This many narrow rows, or eight-byte key hashes, make a broadcast of a few tens of megabytes.
+MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_KEYS = 1_000_000
 
 
+def broadcast_if_small(narrow: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a counted side of a few short columns, or leave it to a shuffle join."""
+    return F.broadcast(narrow) if rows <= MAX_BROADCAST_ROWS else narrow
+
+
 def join_groups(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Exact percentiles of groups that are too large for one task."""
+"""Exact percentiles of groups of any size."""
 
 from __future__ import annotations
 
@@ -7,8 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.scale.joins import join_groups
+from hirelake.scale.joins import broadcast_if_small, join_groups
+from hirelake.session import checkpoint
 
+# Result name to numeric column and whole percent.
+Percentiles = Mapping[str, tuple[str, int]]
+
+# The largest group whose values are simply gathered and sorted: under a megabyte per column.
+GATHERED_ROWS = 100_000
 # Bands per factor of e. A band spans about 0.1% of its values, and 64-bit values fill at most
 # 90,000 bands.
 _BAND_RESOLUTION = 1024
@@ -17,23 +23,84 @@ _BAND_RESOLUTION = 1024
 def exact_percentiles(
     df: DataFrame,
     keys: Sequence[str],
-    wanted: Mapping[str, tuple[str, int]],
-    counts: Mapping[str, str] | None = None,
+    wanted: Percentiles,
+    also: Sequence[Column],
+    gathered_rows: int = GATHERED_ROWS,
 ) -> DataFrame:
-    """Compute linearly interpolated percentiles per group, ignoring nulls.
-
-    ``wanted`` maps each result name to a numeric column and a whole percent, and ``counts`` maps
-    result names to those columns whose number of values is also needed. A group without any value
-    has no row.
+    """Per group, compute one or more aggregates ``also`` and linearly interpolated percentiles.
 
-    The built-in ``percentile`` gathers all distinct values of a group in one task's memory. Here
-    values are counted in narrow bands first. The band totals show which bands hold the wanted
+    Nulls are ignored. The built-in ``percentile`` holds all distinct values of a group in one
+    task's memory, so groups are counted first and only the small ones are gathered. The values of
+    a larger group are counted in narrow bands. The band totals show which bands hold the wanted
     ranks, and only those bands are sorted, each on its own.
     """
+    if not keys:
+        as_one_group = df.withColumn("_all", F.lit(True))
+        return exact_percentiles(as_one_group, ["_all"], wanted, also, gathered_rows).drop("_all")
+
+    large = checkpoint(df.groupBy(*keys).count().where(F.col("count") > gathered_rows).drop("count"))
+    if large.isEmpty():
+        return _by_gathering(df, keys, wanted, also)
+    large = broadcast_if_small(large, large.count())
+    large_rows = join_groups(df, large, keys, "left_semi")
+    large_groups = large_rows.groupBy(*keys).agg(*also)
+    results = join_groups(large_groups, _by_bands(large_rows, keys, wanted), keys, "left")
+    small_rows = join_groups(df, large, keys, "left_anti")
+    return _by_gathering(small_rows, keys, wanted, also).unionByName(results)
+
+
+def _neighbours(count: Column, percent: int) -> tuple[Column, Column, Column]:
+    """The zero-based ranks around a percentile, and its hundredths of the way between them.
+
+    Whole numbers make a percentile that is exactly halfway between two values come out exactly.
+    """
+    hundredths, hundred = (count - 1) * percent, F.lit(100)
+    lower = F.call_function("div", hundredths, hundred)
+    upper = F.call_function("div", hundredths + 99, hundred)
+    return lower, upper, hundredths % hundred
+
+
+def _between(low: Column, high: Column, hundredths: Column) -> Column:
+    return low + (high - low) * hundredths / 100
+
+
+def _by_gathering(
+    df: DataFrame, keys: Sequence[str], wanted: Percentiles, also: Sequence[Column]
+) -> DataFrame:
+    def percentile(column: str, percent: int) -> Column:
+        values = F.col(f"_sorted_{column}")
+        lower, upper, hundredths = _neighbours(F.size(values), percent)
+        return _between(F.get(values, lower), F.get(values, upper), hundredths)
+
+    lists = {
+        f"_sorted_{column}": F.sort_array(F.collect_list(F.col(column).cast("double")))
+        for column, _ in wanted.values()
+    }
+    return (
+        df.groupBy(*keys)
+        .agg(*also, *(values.alias(name) for name, values in lists.items()))
+        .withColumns({name: percentile(*spot) for name, spot in wanted.items()})
+        .drop(*lists)
+    )
+
+
+def _by_bands(df: DataFrame, keys: Sequence[str], wanted: Percentiles) -> DataFrame:
     columns = list(dict.fromkeys(column for column, _ in wanted.values()))
     series = [*keys, "_column"]
     band = [*series, "_band"]
-    value = F.col("_value")
+    value, rows, end = F.col("_value"), F.col("_rows"), F.col("_end")
+
+    # A band, and later a single value, stands for the `_rows` ranks just below `_end`.
+    is_needed, results = F.lit(False), []
+    for name, (column, percent) in wanted.items():
+        *ranks, hundredths = _neighbours(F.col("_total"), percent)
+        has_lower, has_upper = (
+            (F.col("_column") == columns.index(column)) & rank.between(end - rows, end - 1)
+            for rank in ranks
+        )
+        is_needed = is_needed | has_lower | has_upper
+        low, high = F.max(F.when(has_lower, value)), F.max(F.when(has_upper, value))
+        results.append(_between(low, high, F.max(F.when(has_lower, hundredths))).alias(name))
 
     values = F.array(*(F.col(column).cast("double") for column in columns))
     histogram = (
@@ -43,59 +110,19 @@ def exact_percentiles(
         .agg(F.count("*").alias("_rows"))
         .withColumn("_band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_RESOLUTION))
     )
-
     whole_series = Window.partitionBy(series)
-    spots = {percent: _Spot(percent) for _, percent in wanted.values()}
-    needed = F.lit(False)
-    for spot in spots.values():
-        needed = needed | spot.holds_lower | spot.holds_upper
     needed_bands = (
         histogram.groupBy(band)
-        .agg(F.sum("_rows").alias("_rows"))
-        .withColumns(
-            {
-                "_end": F.sum("_rows").over(whole_series.orderBy("_band")),
-                "_total": F.sum("_rows").over(whole_series),
-            }
-        )
-        .where(needed)
-        .select(*band, "_total", (F.col("_end") - F.col("_rows")).alias("_before_band"))
-    )
-
-    within_band = F.sum("_rows").over(Window.partitionBy(band).orderBy("_value"))
-    placed = join_groups(histogram, needed_bands, band).withColumn(
-        "_end", F.col("_before_band") + within_band
+        .agg(F.sum(rows).alias("_rows"))
+        .withColumn("_end", F.sum(rows).over(whole_series.orderBy("_band")))
+        .withColumn("_total", F.sum(rows).over(whole_series))
+        .where(is_needed)
+        .select(*band, "_total", (end - rows).alias("_before_band"))
     )
-    is_column = {column: F.col("_column") == index for index, column in enumerate(columns)}
-    return placed.groupBy(*keys).agg(
-        *(
-            F.max(F.when(is_column[column], F.col("_total")).otherwise(0)).alias(name)
-            for name, column in (counts or {}).items()
-        ),
-        *(
-            spots[percent].interpolate(is_column[column], value).alias(name)
-            for name, (column, percent) in wanted.items()
-        ),
+    within_band = F.sum(rows).over(Window.partitionBy(band).orderBy(value))
+    return (
+        join_groups(histogram, needed_bands, band)
+        .withColumn("_end", F.col("_before_band") + within_band)
+        .groupBy(*keys)
+        .agg(*results)
     )
-
-
-class _Spot:
-    """Where a percentile lies among ``_total`` sorted values.
-
-    A row stands for the ``_rows`` zero-based ranks below ``_end``. Ranks are kept in whole
-    hundredths, so a percentile that is exactly halfway between two values comes out exactly.
-    """
-
-    def __init__(self, percent: int):
-        hundredths = (F.col("_total") - 1) * percent
-        lower = F.call_function("div", hundredths, F.lit(100))
-        upper = F.call_function("div", hundredths + 99, F.lit(100))
-        first, last = F.col("_end") - F.col("_rows"), F.col("_end") - 1
-        self.holds_lower = lower.between(first, last)
-        self.holds_upper = upper.between(first, last)
-        self.hundredths_above_lower = hundredths % 100
-
-    def interpolate(self, in_series: Column, value: Column) -> Column:
-        low = F.max(F.when(in_series & self.holds_lower, value))
-        high = F.max(F.when(in_series & self.holds_upper, value))
-        return low + (high - low) * F.max(F.when(in_series, self.hundredths_above_lower)) / 100

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.basics import let
+from hirelake.functions.basics import let, look_up
 from hirelake.functions.dates import parse_iso_8601
 from hirelake.functions.rules import collect_rules, first_rule_inside, rule_list
 from hirelake.functions.text import is_json, or_empty
@@ -135,6 +135,16 @@ def first_item_per_id(items: DataFrame, boards: Sequence[Board] = BOARDS) -> Dat
     return first.select(items.columns)
 
 
+def counted_items(responses: DataFrame, boards: Sequence[Board] = BOARDS) -> DataFrame:
+    """The items that count. Only those of boards that repeat ids have to be shuffled for it."""
+    repeating = [board for board in boards if board.repeats_ids]
+    plain = [board for board in boards if not board.repeats_ids]
+    parts = [feed_items(responses, plain)] if plain else []
+    if repeating:
+        parts.append(first_item_per_id(feed_items(responses, repeating), repeating))
+    return union_all(parts)
+
+
 def filter_by_tags(
     items: DataFrame, min_tags: int, keywords: Sequence[str] = TECHNOLOGY_TAGS
 ) -> DataFrame:
@@ -147,7 +157,7 @@ def filter_by_tags(
 
 def feed_records(
     responses: DataFrame,
-    country_hints: DataFrame | None,
+    country_hints: DataFrame,
     boards: Sequence[Board] = BOARDS,
     min_tags: int = 0,
 ) -> DataFrame:
@@ -157,22 +167,11 @@ def feed_records(
     ``arrival``. With ``min_tags``, only items with that many technology tags are read. Unreadable
     responses give no records.
     """
-    repeating = [board for board in boards if board.repeats_ids]
-    plain = [board for board in boards if not board.repeats_ids]
-    parts = [feed_items(responses, plain)] if plain else []
-    if repeating:
-        parts.append(first_item_per_id(feed_items(responses, repeating), repeating))
-    items = union_all(parts)
+    items = counted_items(responses, boards)
     if min_tags:
         items = filter_by_tags(items, min_tags)
 
-    hints = [] if country_hints is None else collect_rules(country_hints, "hint_rank")
-    defaults = {name: F.lit(value).cast(kind) for name, (kind, value) in _BOARD_FIELDS.items()}
-
-    def record_or_none(board: Board) -> Column:
-        own_hints = rule_list((row.hint, row.country) for row in hints if row.board == board.name)
-        return _mapped_item(board, own_hints, defaults)
-
+    hints = tuple(collect_rules(country_hints, "hint_rank"))
     mapped = items.select(
         "run_id",
         _source_rank(boards).alias("source_rank"),
@@ -180,8 +179,8 @@ def feed_records(
         "response_id",
         "item_no",
         "fetched_at",
-        _per_board(boards, lambda board: F.lit(board.platform)).alias("source_platform"),
-        F.inline(_per_board(boards, record_or_none)),
+        look_up(F.col("board"), {board.name: board.platform for board in boards}).alias("source_platform"),
+        F.inline(_mapped_items(tuple(boards), hints)),
     )
     salary_min = F.get("salary_range", 0)
     return mapped.withColumns(
@@ -218,6 +217,18 @@ def _comes_from(boards: Sequence[Board]) -> Column:
     return F.col("board").isin([board.name for board in boards])
 
 
+# This expression takes seconds to build, and a stream needs it anew for every increment.
+@lru_cache(maxsize=16)
+def _mapped_items(boards: tuple[Board, ...], hints: tuple[Row, ...]) -> Column:
+    defaults = {name: F.lit(value).cast(kind) for name, (kind, value) in _BOARD_FIELDS.items()}
+
+    def mapped(board: Board) -> Column:
+        own_hints = rule_list((row.hint, row.country) for row in hints if row.board == board.name)
+        return _mapped_item(board, own_hints, defaults)
+
+    return _per_board(boards, mapped)
+
+
 def _mapped_item(board: Board, hints: Column, defaults: dict[str, Column]) -> Column:
     """A list of the item's record, or an empty list if the item is dropped."""
 

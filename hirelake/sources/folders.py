@@ -20,9 +20,12 @@ class Folder:
         """The folder's full address, with its scheme."""
         return self._files.makeQualified(self._root).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._root)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if the folder does not exist."""
-        if not self._files.exists(self._root):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 

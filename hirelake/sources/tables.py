@@ -139,3 +139,14 @@ TITLE_RULES = Table("title_rules", "rule_rank bigint, title_family string, keywo
 COUNTRY_HINTS = Table("country_hints", "hint_rank bigint, board string, hint string, country string")
 
 HAND_KEPT_TABLES = (CURATED_COMPANIES, SKILL_ALIASES, TITLE_RULES, COUNTRY_HINTS)
+CORE_TABLES = (
+    FEED_RESPONSES,
+    RAW_POSTINGS,
+    JOB_POSTINGS,
+    JOB_SKILLS,
+    COMPANIES,
+    SKILL_TRENDS,
+    COMPANY_SIGNALS,
+    CLASSIFIER_REPLIES,
+    *HAND_KEPT_TABLES,
+)

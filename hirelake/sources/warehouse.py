@@ -17,36 +17,42 @@ import json
 import uuid
 from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.scale.joins import union_all
 from hirelake.scale.ranking import top_per_group
 from hirelake.sources.folders import Folder
-from hirelake.sources.tables import Table
+from hirelake.sources.tables import CORE_TABLES, Table
 
 
 @dataclass(frozen=True)
-class Append:
-    """Add rows to a table. In a table with a key, they take the place of rows with their key."""
+class Change:
+    """Rows to be written to a table.
+
+    Rebalancing gives a small partition one file and splits a large one over many tasks. Rows that
+    were read partition by partition and not shuffled since can do without.
+    """
 
     table: Table
     rows: DataFrame
+    rebalance: bool = field(default=True, kw_only=True)
 
 
 @dataclass(frozen=True)
-class Replace:
-    """Make ``rows`` the whole content of the named partitions, or of the table if none is named."""
+class Append(Change):
+    """Add rows to a table. In a table with a key, they take the place of rows with their key."""
 
-    table: Table
-    rows: DataFrame
-    partitions: Collection[date] | None = None
 
+@dataclass(frozen=True)
+class Replace(Change):
+    """Make ``rows`` the whole content of the named partitions, or of the table if none is named."""
 
-Change = Append | Replace
+    partitions: Collection[date] | None = None
 
 
 class Warehouse:
@@ -56,30 +62,33 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._versions = Folder(spark, f"{self.root}/_versions")
-        self._state = {"version": 0, "exports": {}, "folders": {}, "marks": {}}
+        self._state = {"version": 0, "borrowed": {}, "folders": {}, "marks": {}}
         published = [name for name in self._versions.names() if name.endswith(".json")]
         if published:
             self._state = json.loads(self._versions.read_text(published[-1]))
 
     @classmethod
-    def copy_of(cls, spark: SparkSession, exports: str, root: str) -> Warehouse:
-        """Start a warehouse as a copy of the ``<table>.parquet`` exports in a folder.
+    def copy_of(cls, spark: SparkSession, source: str, root: str) -> Warehouse:
+        """Start a warehouse with the core tables of another, or of a folder of plain exports.
 
-        No data is moved. The exports are read where they lie and are never changed.
+        No data is moved. The source's files are borrowed: read where they lie, and never changed.
         """
         warehouse = cls(spark, root)
         if warehouse.version:
             raise FileExistsError(f"{root} already holds a warehouse")
-        source = Folder(spark, exports)
-        address = source.absolute()
-        tables = {
-            name.removesuffix(".parquet"): {"path": f"{address}/{name}", "replaced": []}
-            for name in source.names()
-            if name.endswith(".parquet")
-        }
-        if not tables:
-            raise FileNotFoundError(f"{exports} holds no Parquet tables")
-        warehouse._save({**warehouse._state, "exports": tables})
+        folder = Folder(spark, source)
+        original, names = cls(spark, folder.absolute()), folder.names()
+        borrowed = original._state["borrowed"]
+        for table in CORE_TABLES:
+            if original._folders(table):
+                home = original._home(table)
+                paths = [f"{home}/{name}" for name in original._folders(table)]
+                borrowed.setdefault(table.name, []).append(_loan(paths, basePath=home))
+            elif f"{table.name}.parquet" in names and not original.version:
+                borrowed[table.name] = [_loan([table.path_in(original.root)])]
+        if not borrowed:
+            raise FileNotFoundError(f"{source} holds no tables")
+        warehouse._save({**warehouse._state, "borrowed": borrowed})
         return warehouse
 
     @property
@@ -132,7 +141,7 @@ class Warehouse:
     def unused_folders(self, table: Table) -> list[str]:
         """List past writes that the current version no longer reads, for a retention policy."""
         used = {folder.partition("/")[0] for folder in self._folders(table)}
-        home = Folder(self.spark, f"{self.root}/{table.name}")
+        home = Folder(self.spark, self._home(table))
         return [
             f"{home.path}/{name}"
             for name in home.names()
@@ -142,38 +151,44 @@ class Warehouse:
     def _folders(self, table: Table) -> list[str]:
         return self._state["folders"].get(table.name, [])
 
+    def _home(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
+
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
-        export = self._state["exports"].get(table.name)
-        if export is None:
-            return self._read_folders(table, folders)
-        rows = self.spark.read.schema(table.ddl).parquet(export["path"])
-        if export["replaced"]:
-            replaced = map(date.fromisoformat, export["replaced"])
-            rows = rows.where(~table.partition_value().isin(*replaced))
-        return rows.unionByName(self._read_folders(table, folders)) if folders else rows
+        parts = [self._read_loan(table, loan) for loan in self._state["borrowed"].get(table.name, [])]
+        if folders or not parts:
+            parts.append(self._read_folders(table, folders))
+        return union_all(parts)
+
+    def _read_loan(self, table: Table, loan: dict) -> DataFrame:
+        rows = self.spark.read.schema(table.ddl).options(**loan["options"]).parquet(*loan["paths"])
+        if replaced := list(map(date.fromisoformat, loan["replaced"])):
+            rows = rows.where(~table.partition_value().isin(replaced))
+        return rows.selectExpr(*table.columns)
 
     def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        home = f"{self.root}/{table.name}"
+        home = self._home(table)
         reader = self.spark.read.schema(f"{table.ddl}, write string").option("basePath", home)
         rows = reader.parquet(*(f"{home}/{folder}" for folder in folders))
         if table.key and len(folders) > 1:
             rows = top_per_group(rows, table.key, [F.desc("write")], 1)
-        return rows.select(table.columns)
+        return rows.selectExpr(*table.columns)
 
     def _write(self, change: Change) -> list[str]:
         """Write a change's rows to a new folder and return the folders that hold them."""
         table = change.table
         write = f"write={self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{table.name}/{write}"
-        rows = change.rows.to(table.schema)
+        path = f"{self._home(table)}/{write}"
+        rows = change.rows.selectExpr(*table.columns).to(table.schema)
         if not table.partition:
             rows.write.parquet(path)
             return [write]
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
         rows = rows.withColumn(table.partition, table.partition_value())
-        rows.hint("rebalance", table.partition).write.partitionBy(table.partition).parquet(path)
+        if change.rebalance:
+            rows = rows.hint("rebalance", table.partition)
+        rows.write.partitionBy(table.partition).parquet(path)
         return [f"{write}/{name}" for name in Folder(self.spark, path).names() if "=" in name]
 
     def _save(self, state: dict) -> None:
@@ -185,18 +200,23 @@ class Warehouse:
         self._state = state
 
 
+def _loan(paths: list[str], **options: str) -> dict:
+    """Borrowed files, with the partitions of theirs that have been replaced since."""
+    return {"paths": paths, "options": options, "replaced": []}
+
+
 def _retire(state: dict, change: Replace) -> None:
     """Take what a change replaces out of a version."""
     name = change.table.name
     if change.partitions is None:
-        state["exports"].pop(name, None)
+        state["borrowed"].pop(name, None)
         state["folders"][name] = []
         return
     replaced = set(map(str, change.partitions))
     folders = state["folders"].get(name, [])
     state["folders"][name] = [folder for folder in folders if _partition_of(folder) not in replaced]
-    if export := state["exports"].get(name):
-        export["replaced"] = sorted(replaced.union(export["replaced"]))
+    for loan in state["borrowed"].get(name, []):
+        loan["replaced"] = sorted(replaced.union(loan["replaced"]))
 
 
 def _partition_of(folder: str) -> str:

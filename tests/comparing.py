@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -22,10 +24,15 @@ def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def dicts(df: DataFrame) -> list[dict]:
+    """The rows in their order, with times in UTC."""
+    return df.toArrow().to_pylist()
+
+
 def tuples(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
-    rows = (df.select(*columns) if columns else df).collect()
-    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+    rows = [tuple(row.values()) for row in dicts(df.select(*columns) if columns else df)]
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
 def values(df: DataFrame, column: str) -> list:
@@ -34,11 +41,17 @@ def values(df: DataFrame, column: str) -> list:
 
 def mapping(df: DataFrame, key: str, value: str) -> dict:
     """One column by another, which must be unique."""
-    pairs = df.select(key, value).collect()
+    pairs = tuples(df, key, value)
     assert len(pairs) == len(dict(pairs))
     return dict(pairs)
 
 
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _hashable(value):
     if isinstance(value, dict):
         return tuple((name, _hashable(field)) for name, field in value.items())

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from hirelake.session import get_spark
+from hirelake.sources.tables import Table
+from hirelake.sources.warehouse import Warehouse
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark():
     session = get_spark(
         "local[*]",
@@ -30,3 +33,39 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def session_settings(spark):
+    """Change session settings for the length of one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def stopped_after_writing(monkeypatch):
+    """Within this context, a job dies right after it has written the files of the given table."""
+
+    @contextmanager
+    def stop(table: Table):
+        write = Warehouse._write
+
+        def write_and_die(warehouse, change):
+            folders = write(warehouse, change)
+            if change.table is table:
+                raise InterruptedError("stopped on purpose")
+            return folders
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Warehouse, "_write", write_and_die)
+            yield
+
+    return stop
