@@ -76,9 +76,14 @@ def whole_words(alternatives: Sequence[str]) -> str:
     return rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(alternatives)})(?![\p{{L}}\p{{N}}_])"
 
 
+def search_pattern(search: str) -> str:
+    """The LIKE pattern for ``search``, in which ``_`` is any one character and ``%`` any run."""
+    return "%" + search.replace("\\", "\\\\") + "%"
+
+
 def mentions(text: Column | str, search: str) -> Column:
-    """Test for ``search`` in any case; ``_`` stands for one character and ``%`` for any run."""
-    return F.ilike(text, F.lit("%" + search.replace("\\", "\\\\") + "%"))
+    """Test for a ``search_pattern`` in any case."""
+    return F.ilike(text, F.lit(search_pattern(search)))
 
 
 def is_json(text: Column) -> Column:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from hirelake.functions.basics import constant, let
 from hirelake.functions.dates import month_start, months_before
 from hirelake.functions.postings import is_open, posted_within
 from hirelake.functions.rules import collect_rules
-from hirelake.functions.text import mentions
+from hirelake.functions.text import mentions, search_pattern
 from hirelake.operators.scopes import in_country, where_equal
 from hirelake.operators.signals import COMPANY_WINDOW, TOP_LISTS
 from hirelake.scale.joins import prune_to_keys
@@ -131,6 +133,31 @@ def company_monthly_trend(
     )
 
 
+def _searches_matching(name: str, searches: Sequence[Row]) -> Column:
+    """The ranks of the searches that a name matches.
+
+    A pattern is tried only on a name that contains its longest piece between wildcards.
+    """
+    prepared = constant(
+        [
+            {
+                "rank": search.list_rank,
+                "piece": max(re.split("[%_]", search.search_text.lower()), key=len),
+                "pattern": search_pattern(search.search_text.lower()),
+            }
+            for search in searches
+        ],
+        "array<struct<rank:bigint,piece:string,pattern:string>>",
+    )
+
+    def matching(lowered: Column) -> Column:
+        return F.filter(
+            prepared, lambda one: lowered.contains(one["piece"]) & F.like(lowered, one["pattern"])
+        )
+
+    return let(F.lower(name), matching)["rank"]
+
+
 def company_lookup(
     searches: DataFrame,
     companies: DataFrame,
@@ -146,12 +173,8 @@ def company_lookup(
     searches are tried during a single scan of the companies.
     """
     listed = collect_rules(searches, "list_rank")
-    hits = F.array(
-        *(F.when(mentions("company_name", row.search_text), row.list_rank) for row in listed)
-    )
     found = checkpoint(
-        companies.select(F.explode(hits.cast("array<bigint>")).alias("list_rank"), "*")
-        .where(F.isnotnull("list_rank"))
+        companies.withColumn("list_rank", F.explode(_searches_matching("company_name", listed)))
         .groupBy("list_rank")
         .agg(F.min(F.struct("company_name", "company_id")).alias("company"))
         .select("list_rank", "company.*")

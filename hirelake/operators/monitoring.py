@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import month_start, utc_date
 from hirelake.functions.postings import is_classified, is_real
 from hirelake.functions.rules import collect_rules
-from hirelake.functions.text import or_empty
+from hirelake.functions.text import is_json, or_empty
 from hirelake.operators.duplicates import opening_key
 from hirelake.operators.validation import validate_postings
 from hirelake.scale.joins import union_all
 from hirelake.scale.percentiles import exact_percentiles
 from hirelake.session import checkpoint
-from hirelake.sources.boards import BOARDS
+from hirelake.sources.boards import BOARDS, BOARDS_BY_NAME
 from hirelake.sources.feeds import counted_items, feed_records, response_items
 from hirelake.vocabulary import DEFAULT_COUNTRY
 
@@ -25,12 +25,16 @@ _HOURS_PER_WEEK = 168
 def board_fetch_health(responses: DataFrame) -> DataFrame:
     """Per board and day: responses that failed, were unreadable or empty, and items delivered."""
     failed, items = F.col("failed"), F.col("items")
+    is_known = F.col("board").isin(*BOARDS_BY_NAME)
     opened = responses.select(
         "board",
         utc_date("fetched_at").alias("fetch_day"),
         "run_id",
         (or_empty("body") == "").alias("failed"),
-        F.array_size(response_items()).alias("items"),
+        # Well-formed JSON from a board that is not known has no items, but is not unreadable.
+        F.coalesce(F.array_size(response_items()), F.when(~is_known & is_json(F.col("body")), 0)).alias(
+            "items"
+        ),
     )
     return opened.groupBy("board", "fetch_day").agg(
         F.count("*").alias("responses"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -45,8 +46,33 @@ YEAR_AGO = Baseline(335, 365, 395)
 CHANGES = {"mom_change": MONTH_AGO, "yoy_change": YEAR_AGO}
 
 
-def _each_period(periods: Sequence[date]) -> Column:
-    return F.explode(constant(sorted(set(map(str, periods))), "array<date>"))
+def _stretches(
+    periods: Sequence[date], windows: Sequence[int], in_hindsight: bool
+) -> tuple[Column, Column]:
+    """Cut the calendar wherever a window starts or ends.
+
+    All days of such a stretch count in the same snapshots. Returns the expression for a posting's
+    ``stretch``, and the one that lists the periods and windows of a ``stretch``.
+    """
+    spans = {
+        (period, days): (period - timedelta(days), period + timedelta(1) if in_hindsight else date.max)
+        for period in periods
+        for days in windows
+    }
+    cuts = sorted({day for span in spans.values() for day in span} - {date.max})
+    last_offset = (cuts[-1] - cuts[0]).days
+    stretch_by_offset = [bisect(cuts, cuts[0] + timedelta(n)) - 1 for n in range(last_offset + 1)]
+    snapshots_by_stretch = [
+        [
+            {"period": str(period), "window_days": days}
+            for (period, days), (start, end) in spans.items()
+            if start <= cut < end
+        ]
+        for cut in cuts
+    ]
+    offset = F.least(F.datediff(utc_date("posted_at"), F.lit(cuts[0])), F.lit(last_offset))
+    snapshots = constant(snapshots_by_stretch, "array<array<struct<period:date,window_days:int>>>")
+    return F.get(constant(stretch_by_offset, "array<int>"), offset), F.get(snapshots, "stretch")
 
 
 def skill_demand(
@@ -62,23 +88,18 @@ def skill_demand(
     and with or without skills. A window has no end, so a posting dated ahead counts. To rebuild a
     past day, pass ``in_hindsight``: postings dated after the period are then left out.
 
-    Postings are joined and counted once, per day. Periods and windows only add up those counts.
+    Postings are joined and counted once. Periods and windows only add up those counts.
     """
-    recent = postings.where(is_open() & posted_within(max(windows), min(periods)))
-    if in_hindsight:
-        recent = recent.where(F.col("posted_at") < F.lit(instant(max(periods) + timedelta(1))))
-    recent = recent.select(
-        "job_id", "title_family", "location_country", utc_date("posted_at").alias("day")
+    stretch, snapshots = _stretches(periods, windows, in_hindsight)
+    recent = postings.where(is_open() & posted_within(max(windows), min(periods))).select(
+        "job_id", "title_family", "location_country", stretch.alias("stretch")
     )
-    age = F.datediff("period", "day")
-    reaching = windows_reaching(F.when(age >= 0, age) if in_hindsight else age, windows)
 
     def per_snapshot(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         return (
-            rows.groupBy(*keys, "day")
+            rows.groupBy(*keys, "stretch")
             .count()
-            .withColumn("period", _each_period(periods))
-            .withColumn("window_days", F.explode(reaching))
+            .select("*", F.inline(snapshots))
             .groupBy(*keys, *SNAPSHOT)
             .agg(F.sum("count").alias(name))
         )
@@ -109,7 +130,7 @@ def with_changes(demand: DataFrame, history: DataFrame, periods: Sequence[date])
     baselines = (
         history.withColumnRenamed("period", "taken")
         .where(taken.between(*MONTH_AGO.span(periods)) | taken.between(*YEAR_AGO.span(periods)))
-        .withColumn("period", _each_period(periods))
+        .withColumn("period", F.explode(constant(list(map(str, periods)), "array<date>")))
         .where(MONTH_AGO.admits(age) | YEAR_AGO.admits(age))
         .groupBy(*SEGMENT, *SNAPSHOT)
         .agg(*(baseline_share(baseline).alias(name) for name, baseline in CHANGES.items()))
