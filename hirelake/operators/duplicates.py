@@ -13,7 +13,7 @@ from hirelake.functions.text import or_empty
 from hirelake.functions.titles import clean_title
 from hirelake.operators.employers import match_companies, name_key
 from hirelake.scale.claims import first_claims
-from hirelake.scale.joins import join_groups, prune_to_keys
+from hirelake.scale.joins import broadcast_if_small, join_groups, prune_to_keys
 from hirelake.session import checkpoint
 
 SOURCE_KEY = ("source_platform", "source_id")
@@ -68,9 +68,9 @@ def flag_known(fingerprinted: DataFrame, postings: DataFrame) -> DataFrame:
         .groupBy("content_hash")
         .agg(F.min("job_id").alias("job_with_content"))
     )
-    return join_groups(
-        batch.join(same_id, list(SOURCE_KEY), "left"), same_content, ["content_hash"], "left"
-    )
+    # Once pruned, neither side has more rows than the batch.
+    with_id = batch.join(broadcast_if_small(same_id, size), list(SOURCE_KEY), "left")
+    return join_groups(with_id, broadcast_if_small(same_content, size), ["content_hash"], "left")
 
 
 def _with_kept_arrival(rows: DataFrame, kept: DataFrame, key: str, name: str) -> DataFrame:
