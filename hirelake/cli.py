@@ -121,7 +121,9 @@ def _retag(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count fetched records as sightings and switch off postings unseen for 30 days."""
-    changes = maintenance.expire_stale_postings(_open(spark, args), _records(spark, args), _now(args))
+    changes = maintenance.expire_stale_postings(
+        _open(spark, args), _records(spark, args), _now(args)
+    )
     return changes.groupBy("was_active", "is_active").count()
 
 

@@ -91,9 +91,8 @@ def parse_rfc_2822(text: Column) -> Column:
         century = F.when(F.length(year) == 4, "").when(year < "50", "20").otherwise("19")
         month = F.array_position(F.split(F.lit(_MONTHS), " "), month_name)
         zone = first_filled(offset, look_up(zone_name, _NAMED_ZONES, "Z"))
-        return F.format_string(
-            "%s%s-%s-%sT%s:%s%s", century, year, month, day, clock, first_filled(seconds, "00"), zone
-        )
+        time_of_day = F.format_string("%s:%s%s", clock, first_filled(seconds, "00"), zone)
+        return F.format_string("%s%s-%s-%sT%s", century, year, month, day, time_of_day)
 
     return F.try_to_timestamp(let(_captures(F.lower(text), _RFC_2822, 7), assemble))
 

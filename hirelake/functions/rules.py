@@ -29,7 +29,8 @@ def rule_list(pairs: Iterable[tuple[str, str]]) -> Column:
 def rules_inside(text: Column, rules: Column) -> Column:
     """The rules whose keyword occurs anywhere in the lowercased text, in their order."""
     return let(
-        F.lower(text), lambda lowered: F.filter(rules, lambda rule: lowered.contains(rule["keyword"]))
+        F.lower(text),
+        lambda lowered: F.filter(rules, lambda rule: lowered.contains(rule["keyword"])),
     )
 
 

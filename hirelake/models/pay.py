@@ -83,7 +83,8 @@ def fit(training: DataFrame) -> PipelineModel:
     first_fit = regression.fit(rows)
     miss = F.abs(F.col("label") - F.col("prediction"))
     plausible = first_fit.transform(rows).where(miss <= math.log(OUTLIER_FACTOR)).drop("prediction")
-    return PipelineModel([vectorizer, first_fit if plausible.isEmpty() else regression.fit(plausible)])
+    final_fit = first_fit if plausible.isEmpty() else regression.fit(plausible)
+    return PipelineModel([vectorizer, final_fit])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

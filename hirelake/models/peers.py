@@ -42,17 +42,18 @@ _CANDIDATES = "company_id string, peer_id string, similarity double"
 
 
 def hiring_profiles(postings: DataFrame, skills: DataFrame, min_postings: int = 5) -> DataFrame:
-    """Per company with enough tagged postings: its sorted ``skills`` and their posting ``counts``."""
-    tagged = postings.where(is_real() & F.isnotnull("company_id")).join(skill_lists(skills), "job_id")
+    """Per company with enough tagged postings: its sorted ``skills`` and their ``counts``."""
     entries = F.sort_array(F.collect_list(F.struct("skill", "count")))
     return (
-        tagged.select("company_id", F.posexplode("skills").alias("place", "skill"))
+        postings.where(is_real() & F.isnotnull("company_id"))
+        .join(skill_lists(skills), "job_id")
+        .select("company_id", F.posexplode("skills").alias("place", "skill"))
         .groupBy("company_id", "skill")
         .agg(F.count("*").alias("count"), F.count_if(F.col("place") == 0).alias("postings"))
         .groupBy("company_id")
         .agg(entries.alias("entries"), F.sum("postings").alias("postings"))
         .where(F.col("postings") >= min_postings)
-        .select("company_id", F.col("entries.skill").alias("skills"), F.col("entries.count").alias("counts"))
+        .selectExpr("company_id", "entries.skill AS skills", "entries.count AS counts")
     )
 
 
@@ -110,7 +111,8 @@ def _nearest_cells(profiles: DataFrame, companies: int, visited_cells: int | Non
     fitted_to = profiles.sample(min(1.0, cells * _FITTED_PER_CELL / companies), seed=_SEED)
     features = array_to_vector(F.arrow_udf(embed, "array<double>")("skills", "counts"))
     k_means = KMeans(k=cells, seed=_SEED, initMode="random", maxIter=5)
-    centres = np.array(k_means.fit(checkpoint(fitted_to.select(features.alias("features")))).clusterCenters())
+    model = k_means.fit(checkpoint(fitted_to.select(features.alias("features"))))
+    centres = np.array(model.clusterCenters())
     centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1e-12)
 
     def nearest(skills: pa.Array, counts: pa.Array) -> pa.Array:

@@ -55,10 +55,11 @@ def fit(training: DataFrame) -> PipelineModel:
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Give examples a ``predicted_family`` and the model's probability of it as ``confidence``."""
     indexer, hasher, classifier = model.stages
+    families = F.lit(list(indexer.labels))
     return classifier.transform(hasher.transform(rows)).select(
         "job_id",
         "stored_family",
-        F.get(F.lit(list(indexer.labels)), F.col("prediction").cast("int")).alias("predicted_family"),
+        F.get(families, F.col("prediction").cast("int")).alias("predicted_family"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
 

@@ -44,7 +44,10 @@ def select_unclassified(
     queue = page_of(titles, order, limit) if limit else with_position(titles, "rank", order)
     position = F.col("rank").cast("bigint")
     return queue.select(
-        "job_id", "title", position.alias("position"), F.ceil(position / batch_size).alias("batch_no")
+        "job_id",
+        "title",
+        position.alias("position"),
+        F.ceil(position / batch_size).alias("batch_no"),
     )
 
 

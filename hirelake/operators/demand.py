@@ -48,7 +48,9 @@ def skill_demand_from_raw(
         .groupBy("title_family", "skill_name")
         .agg(F.count("*").alias("posting_count"))
     )
-    leaders = top_per_group(counts, ["title_family"], [F.desc("posting_count"), "skill_name"], limit)
+    leaders = top_per_group(
+        counts, ["title_family"], [F.desc("posting_count"), "skill_name"], limit
+    )
     return leaders.withColumn("total", recent.agg(F.count("*")).scalar()).select(
         "title_family",
         "rank",
@@ -104,7 +106,9 @@ def skill_cooccurrence(postings: DataFrame, skills: DataFrame, min_together: int
     pairs = counts.where(F.expr("skill_a < skill_b") & (F.col("together") >= min_together))
     for skill, name in (("skill_a", "postings_a"), ("skill_b", "postings_b")):
         pairs = pairs.join(singles.select(skill, F.col("together").alias(name)), skill)
-    both, with_a, with_b = (F.col(name).cast("double") for name in ("together", "postings_a", "postings_b"))
+    both, with_a, with_b = (
+        F.col(name).cast("double") for name in ("together", "postings_a", "postings_b")
+    )
     return pairs.select(
         "skill_a",
         "skill_b",
@@ -121,7 +125,7 @@ def frequent_skill_sets(
 ) -> DataFrame:
     """Find every set of two or more skills that enough open postings ask for together.
 
-    Sets grow one skill at a time, and only a set that is frequent is extended, so a posting is never
+    Sets grow one skill at a time, and only a frequent set is extended, so a posting is never
     expanded into all of its subsets. Each pass streams over the distinct skill lists and shuffles
     nothing but partial counts; no task holds the lists of any one skill.
     """

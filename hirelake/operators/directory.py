@@ -98,6 +98,7 @@ def company_profiles(
         .groupBy("company_id")
         .agg(F.array(*(F.count_if(posted_within(days, as_of)) for days in windows)).alias("counts"))
     )
+    plain_count = F.get("counts", "place")
 
     def signal(name: str, fallback: Column | float) -> Column:
         return F.when(F.isnotnull("period"), F.col(name)).otherwise(fallback)
@@ -111,7 +112,7 @@ def company_profiles(
             *COMPANY_WINDOW,
             "company_name",
             "period",
-            F.zeroifnull(signal("total_postings", F.get("counts", "place"))).alias("total_postings"),
+            F.zeroifnull(signal("total_postings", plain_count)).alias("total_postings"),
             F.zeroifnull("active_postings").cast("bigint").alias("active_postings"),
             signal("hiring_velocity_score", 0.0).alias("hiring_velocity_score"),
             *(F.coalesce(name, F.array()).alias(name) for name in TOP_LISTS),

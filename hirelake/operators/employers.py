@@ -57,7 +57,8 @@ def match_companies(records: DataFrame, companies: DataFrame) -> DataFrame:
     )
     names_employer = ~F.lower(or_empty("company_name")).isin("", "unknown")
     keyed = records.withColumn("_name_key", F.when(names_employer, name_key("company_name")))
-    joined = join_groups(keyed.join(by_domain, "company_domain", "left"), by_name, ["_name_key"], "left")
+    joined = keyed.join(by_domain, "company_domain", "left")
+    joined = join_groups(joined, by_name, ["_name_key"], "left")
 
     stored = F.coalesce("_by_domain", "_by_name")
     new_id = F.when(names_employer, derived_uuid("company name", "_name_key"))

@@ -119,7 +119,9 @@ def market_breakdowns(postings: DataFrame, country: str | None = None) -> DataFr
     )
 
 
-def market_overview(postings: DataFrame, skills: DataFrame, country: str | None = None) -> DataFrame:
+def market_overview(
+    postings: DataFrame, skills: DataFrame, country: str | None = None
+) -> DataFrame:
     """One self-contained record per scope: headline figures, leading family and data sources."""
     dimension, count = F.col("dimension"), F.col("postings")
     source = F.struct(F.col("value").alias("source_platform"), count).alias("source")
@@ -190,7 +192,7 @@ def job_summary(
 def weekly_history(
     postings: DataFrame, now: datetime, country: str | None = None, days: int = 90
 ) -> DataFrame:
-    """Count real postings per Monday-to-Sunday week of the last ``days``. Empty weeks are absent."""
+    """Count real postings of the last ``days`` per week from Monday. Empty weeks are absent."""
     require_between("days", days, *HISTORY_DAYS)
     recent = with_scope(postings.where(is_real() & posted_within(days, now)), country)
     return recent.groupBy("scope", week_start("posted_at").alias("week_start")).agg(
@@ -214,7 +216,9 @@ def remote_share_by_month(postings: DataFrame) -> DataFrame:
             F.count_if(modality == "hybrid").alias("hybrid"),
         )
     )
-    quarter = Window.partitionBy(market).orderBy(F.year(month) * 12 + F.month(month)).rangeBetween(-2, 0)
+    quarter = (
+        Window.partitionBy(market).orderBy(F.year(month) * 12 + F.month(month)).rangeBetween(-2, 0)
+    )
     return monthly.select(
         *market,
         month,

@@ -25,16 +25,14 @@ _HOURS_PER_WEEK = 168
 def board_fetch_health(responses: DataFrame) -> DataFrame:
     """Per board and day: responses that failed, were unreadable or empty, and items delivered."""
     failed, items = F.col("failed"), F.col("items")
-    is_known = F.col("board").isin(*BOARDS_BY_NAME)
+    # Well-formed JSON from an unknown board has no items, but is not unreadable.
+    is_stray_json = ~F.col("board").isin(*BOARDS_BY_NAME) & is_json(F.col("body"))
     opened = responses.select(
         "board",
         utc_date("fetched_at").alias("fetch_day"),
         "run_id",
         (or_empty("body") == "").alias("failed"),
-        # Well-formed JSON from a board that is not known has no items, but is not unreadable.
-        F.coalesce(F.array_size(response_items()), F.when(~is_known & is_json(F.col("body")), 0)).alias(
-            "items"
-        ),
+        F.when(is_stray_json, 0).otherwise(F.array_size(response_items())).alias("items"),
     )
     return opened.groupBy("board", "fetch_day").agg(
         F.count("*").alias("responses"),
@@ -112,10 +110,12 @@ def posting_quality(postings: DataFrame, skills: DataFrame) -> DataFrame:
         )
     )
 
-    holders = postings.where(F.isnotnull("content_hash")).groupBy("content_hash", "source_platform").count()
     all_holders = F.sum("count").over(Window.partitionBy("content_hash"))
     sharing = (
-        holders.withColumn("all_holders", all_holders)
+        postings.where(F.isnotnull("content_hash"))
+        .groupBy("content_hash", "source_platform")
+        .count()
+        .withColumn("all_holders", all_holders)
         .where("all_holders > 1")
         .groupBy("source_platform")
         .agg(F.sum("count").alias("shared_hash"))
@@ -179,7 +179,7 @@ def cross_board_overlap(raw: DataFrame) -> DataFrame:
         )
         .agg(
             F.sum("count").alias("shared"),
-            F.sum(F.when(F.expr("platform < follower"), F.col("count")).otherwise(0)).alias("a_first"),
+            F.expr("sum(if(platform < follower, count, 0))").alias("a_first"),
         )
     )
     listed = line_ups.groupBy("platform").agg(F.sum("count"))

@@ -9,6 +9,7 @@ earlier match, so a bucket is never expanded into all of its pairs:
 2. A posting that is still unmatched is compared with those other earlier members of its buckets
    that share one of its rarest word triples. This is the prefix filter of Xiao et al., "Efficient
    Similarity Joins for Near Duplicate Detection" (2008), which loses no pair above the threshold.
+   Where there are many such members, they are tried in growing waves until one of them matches.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.basics import evaluated_once, let
 from hirelake.functions.postings import is_real
 from hirelake.functions.text import collapse_space
-from hirelake.scale.joins import join_groups
+from hirelake.scale.joins import join_groups, union_all
 from hirelake.session import checkpoint, ship_with_tasks
 from hirelake.vocabulary import require_between
 
@@ -33,6 +34,8 @@ SHINGLE_WORDS = 3
 HASHES_PER_BAND = 6
 # The chance that two texts right at the threshold have no bucket in common.
 MISS_RATE = 0.002
+# The size of the first wave of candidates, and the factor by which each further one is larger.
+WAVE_GROWTH = 16
 
 _SEED = 20_260_331
 # Keeps floating-point error from making the prefix filter stricter than the threshold.
@@ -46,15 +49,18 @@ def near_duplicates(postings: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     require_between("threshold", threshold, 0.5, 0.99)
     texts = _numbered_texts(postings)
-    members = checkpoint(_shared_buckets(texts, threshold))
+    followers = checkpoint(_shared_buckets(texts, threshold).where("text > first_text"))
 
-    followers = members.where("text > first_text")
-    with_first = checkpoint(
-        _best_matches(followers.select("text", F.col("first_text").alias("earlier")), texts, threshold)
-    )
-    remaining_pairs = _pairs_sharing_a_rare_shingle(followers, with_first, texts, threshold)
-    matches = with_first.unionByName(_best_matches(remaining_pairs, texts, threshold))
-    return matches.drop("text")
+    pairs = followers.select("text", F.col("first_text").alias("earlier"))
+    matches = [checkpoint(_best_matches(pairs, texts, threshold))]
+
+    index = checkpoint(_rare_shingle_index(followers, matches[0], texts, threshold))
+    seekers = index.where("is_seeking")
+    for wave in sorted(index.agg(F.collect_set("wave")).first()[0]):
+        pairs = _possible_pairs(seekers, index.where(F.col("wave") == wave), threshold)
+        matches.append(checkpoint(_best_matches(pairs, texts, threshold)))
+        seekers = seekers.join(matches[-1], "text", "left_anti")
+    return union_all(matches).drop("text")
 
 
 def _shingles(description: Column | str) -> Column:
@@ -89,8 +95,8 @@ def _numbered_texts(postings: DataFrame) -> DataFrame:
 
 def _band_signatures(shingles: Column | str, bands: int) -> Column:
     """One hash per band, equal for two texts if all the band's min-hashes are."""
-    size = (2, bands * HASHES_PER_BAND)
-    scramblers, mixers = np.random.default_rng(_SEED).integers(2**64, size=size, dtype=np.uint64) | 1
+    draw = np.random.default_rng(_SEED)
+    scramblers, mixers = draw.integers(2**64, size=(2, bands * HASHES_PER_BAND), dtype="uint64") | 1
 
     def sign(lists: pa.Array) -> pa.Array:
         hashes = lists.flatten().to_numpy().view(np.uint64)
@@ -98,7 +104,8 @@ def _band_signatures(shingles: Column | str, bands: int) -> Column:
         starts = offsets[:-1] - offsets[0]
         minima = np.stack([np.minimum.reduceat(hashes * odd, starts) for odd in scramblers], axis=1)
         signatures = (minima * mixers).reshape(-1, HASHES_PER_BAND).sum(axis=1).view(np.int64)
-        return pa.ListArray.from_arrays(np.arange(len(lists) + 1, dtype=np.int32) * bands, signatures)
+        bounds = np.arange(len(lists) + 1, dtype=np.int32) * bands
+        return pa.ListArray.from_arrays(bounds, signatures)
 
     return F.arrow_udf(sign, "array<bigint>")(shingles)
 
@@ -106,38 +113,42 @@ def _band_signatures(shingles: Column | str, bands: int) -> Column:
 def _shared_buckets(texts: DataFrame, threshold: float) -> DataFrame:
     """One row per text and bucket that it is not alone in, with the bucket's ``first_text``."""
     bands = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**HASHES_PER_BAND))
-    members = texts.select(
-        "text", "company_id", F.explode_outer(_band_signatures("shingles", bands)).alias("signature")
-    ).select("text", F.xxhash64("company_id", "signature").alias("bucket"))
-    members = checkpoint(members)
+    signatures = _band_signatures("shingles", bands)
+    members = (
+        checkpoint(texts.select("text", "company_id", signatures.alias("signatures")))
+        .withColumn("signature", F.explode("signatures"))
+        .select("text", F.xxhash64("company_id", "signature").alias("bucket"))
+    )
     shared = (
         members.groupBy("bucket")
         .agg(F.min("text").alias("first_text"), F.count("*").alias("bucket_size"))
         .where("bucket_size > 1")
     )
-    return join_groups(members, shared.hint("shuffle_hash"), ["bucket"])
+    return join_groups(members, _never_broadcast(shared), ["bucket"])
+
+
+def _never_broadcast(side: DataFrame) -> DataFrame:
+    """Spark's size estimates ignore exploded rows, so they must not decide these joins."""
+    return side.hint("merge")
 
 
 def _best_matches(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Measure the ``(text, earlier)`` pairs and keep each text's closest above the threshold."""
-    earlier_texts = texts.select("text", "job_id", "company_id", "shingles").toDF(
-        "earlier", "duplicate_of", "company_id", "earlier_shingles"
+    earlier_texts = texts.withColumnsRenamed(
+        {"text": "earlier", "job_id": "duplicate_of", "shingles": "earlier_shingles"}
     )
-    common = F.col("common")
-    similarity = common / (F.size("shingles") + F.size("earlier_shingles") - common)
+    in_common = F.size(F.array_intersect("shingles", "earlier_shingles"))
+    in_either = F.size("shingles") + F.size("earlier_shingles") - F.col("in_common")
+    closest = F.max_by("duplicate_of", F.struct("similarity", -F.col("earlier")))
     return (
         pairs.distinct()
-        .hint("shuffle_hash")
-        .join(texts, "text")
-        .join(earlier_texts.hint("merge"), ["earlier", "company_id"])
-        .withColumn("common", evaluated_once(F.size(F.array_intersect("shingles", "earlier_shingles"))))
-        .withColumn("similarity", similarity)
+        .join(_never_broadcast(texts), "text")
+        .join(_never_broadcast(earlier_texts), ["earlier", "company_id"])
+        .withColumn("in_common", evaluated_once(in_common))
+        .withColumn("similarity", F.col("in_common") / in_either)
         .where(F.col("similarity") >= threshold)
         .groupBy("text", "job_id", "company_id")
-        .agg(
-            F.max_by("duplicate_of", F.struct("similarity", -F.col("earlier"))).alias("duplicate_of"),
-            F.max("similarity").alias("similarity"),
-        )
+        .agg(closest.alias("duplicate_of"), F.max("similarity").alias("similarity"))
     )
 
 
@@ -146,39 +157,70 @@ def _rarest_shingles(texts: DataFrame, threshold: float) -> DataFrame:
 
     ``remaining`` is the number of the text's shingles from this one on, in order of rarity.
     """
-    shingles = texts.select(
-        "text", "company_id", F.size("shingles").alias("length"), F.explode("shingles").alias("shingle")
-    ).select("text", "length", F.xxhash64("company_id", "shingle").alias("shingle"))
-    frequencies = shingles.groupBy("shingle").count().where("count > 1")
+    shingles = (
+        texts.withColumn("length", F.size("shingles"))
+        .withColumn("shingle", F.explode("shingles"))
+        .select("text", "length", F.xxhash64("company_id", "shingle").alias("shingle"))
+    )
     # A shingle that only one text has is the rarest of all, and can link it to nothing.
+    frequencies = shingles.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("text").orderBy(F.desc("count"), F.desc("shingle"))
     return (
-        join_groups(shingles, frequencies.hint("shuffle_hash"), ["shingle"])
-        .select("text", "length", "shingle", F.row_number().over(commonest_first).alias("remaining"))
+        join_groups(shingles, _never_broadcast(frequencies), ["shingle"])
+        .withColumn("remaining", F.row_number().over(commonest_first))
         .where(F.col("remaining") >= F.col("length") * (threshold - _SLACK))
+        .drop("count")
     )
 
 
-def _pairs_sharing_a_rare_shingle(
+def _least_overlap(length: str, other_length: str, threshold: float) -> Column:
+    """How many shingles two texts of these lengths must share to be similar."""
+    return (F.col(length) + F.col(other_length)) * (threshold / (1 + threshold) - _SLACK)
+
+
+def _rare_shingle_index(
     followers: DataFrame, matched: DataFrame, texts: DataFrame, threshold: float
 ) -> DataFrame:
-    """Pair each unmatched text with the earlier ones in its buckets that could still be similar."""
+    """List the texts that have a bucket and a rare shingle in common with others.
+
+    A text ``is_seeking`` if it is unmatched and could still be similar to one of those others.
+    ``wave`` says when it is offered to the seekers.
+    """
     # An exact repeat offers nothing that its original does not.
     contenders = (
         followers.where("bucket_size > 2")
         .join(matched.select("text", "similarity"), "text", "left")
         .where("similarity IS NULL OR similarity < 1")
-        .select("text", "bucket", F.isnull("similarity").alias("is_unmatched"))
+        .select("text", "bucket", F.isnull("similarity").alias("is_seeking"))
     )
     rare = _rarest_shingles(texts.join(contenders, "text", "left_semi"), threshold)
-    entries = checkpoint(rare.join(contenders.hint("merge"), "text"))
-    earlier = entries.select("bucket", "shingle", "text", "length", "remaining").toDF(
+    entries = checkpoint(rare.join(_never_broadcast(contenders), "text"))
+    groups = (
+        entries.groupBy("bucket", "shingle")
+        .agg(
+            F.count("*").alias("members"),
+            F.min("length").alias("shortest"),
+            F.bool_or("is_seeking").alias("has_seekers"),
+        )
+        .where("members > 1 AND has_seekers")
+    )
+    can_match = F.col("remaining") >= _least_overlap("length", "shortest", threshold)
+    place_in_group = F.col("members") * F.abs(F.xxhash64("text") / 2.0**63)
+    return join_groups(entries, _never_broadcast(groups), ["bucket", "shingle"]).select(
+        *(name for name in entries.columns if name != "is_seeking"),
+        (F.col("is_seeking") & can_match).alias("is_seeking"),
+        F.floor(F.log(float(WAVE_GROWTH), place_in_group + 1)).alias("wave"),
+    )
+
+
+def _possible_pairs(seekers: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
+    """Pair seekers with the earlier texts of their groups that have enough shingles left."""
+    offered = offered.select("bucket", "shingle", "text", "length", "remaining").toDF(
         "bucket", "shingle", "earlier", "earlier_length", "earlier_remaining"
     )
-    least_overlap = F.expr("length + earlier_length") * (threshold / (1 + threshold) - _SLACK)
+    needed = _least_overlap("length", "earlier_length", threshold)
     return (
-        entries.where("is_unmatched")
-        .join(earlier.hint("merge"), ["bucket", "shingle"])
-        .where(F.expr("earlier < text") & (F.least("remaining", "earlier_remaining") >= least_overlap))
+        seekers.join(_never_broadcast(offered), ["bucket", "shingle"])
+        .where(F.expr("earlier < text") & (F.least("remaining", "earlier_remaining") >= needed))
         .select("text", "earlier")
     )

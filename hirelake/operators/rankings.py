@@ -79,7 +79,9 @@ def _family_leaders(
         F.asc_nulls_last("location_country"),
         "trend_id",
     ]
-    return top_per_group(rows.select("*", F.inline(measures)), ["title_family", "order_by"], order, limit)
+    return top_per_group(
+        rows.select("*", F.inline(measures)), ["title_family", "order_by"], order, limit
+    )
 
 
 def family_skill_ranking(

@@ -107,11 +107,15 @@ def salary_ladder(
     )
     shown = ("p25", "p50", "p75")
     wanted = {"lowest": ("salary_min", 0), **{name: PAY_BAND[name] for name in shown}}
-    rungs = exact_percentiles(rows, [*ladder, "seniority"], wanted, [F.count("*").alias("sample_size")])
+    rungs = exact_percentiles(
+        rows, [*ladder, "seniority"], wanted, [F.count("*").alias("sample_size")]
+    )
     return rungs.where(F.col("sample_size") >= min_sample).select(
         *ladder,
         "seniority",
-        F.row_number().over(Window.partitionBy(ladder).orderBy("lowest", "seniority")).alias("rank"),
+        F.row_number()
+        .over(Window.partitionBy(ladder).orderBy("lowest", "seniority"))
+        .alias("rank"),
         "sample_size",
         *(F.rint(name).cast("int").alias(name) for name in shown),
         local_currency(F.col("location_country"), MAIN_MARKETS).alias("currency"),
@@ -126,7 +130,7 @@ def _peer_pay(paid: DataFrame, percents: Mapping[str, int], min_peers: int) -> D
 
 
 def salary_outliers(postings: DataFrame, min_peers: int = 5, fence: float = 1.5) -> DataFrame:
-    """Flag minimum salaries more than ``fence`` interquartile ranges outside their peers' middle."""
+    """Flag minimum salaries over ``fence`` interquartile ranges beyond their peers' quartiles."""
     paid = postings.where(is_real() & F.isnotnull("salary_min"))
     quartiles = _peer_pay(paid, {"q1": 25, "q3": 75}, min_peers)
     salary, q1, q3 = F.col("salary_min"), F.col("q1"), F.col("q3")

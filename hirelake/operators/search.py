@@ -18,7 +18,7 @@ from hirelake.functions.postings import is_open
 from hirelake.functions.text import first_filled, mentions, or_empty
 from hirelake.operators.scopes import where_equal
 from hirelake.operators.skills import skill_lists
-from hirelake.scale.joins import prune_to_keys, union_all
+from hirelake.scale.joins import broadcast_if_small, prune_to_keys, union_all
 from hirelake.scale.ranking import page_of
 from hirelake.session import checkpoint
 from hirelake.vocabulary import DEFAULT_CURRENCY, DEFAULT_EMPLOYMENT, UNSPECIFIED, require_between
@@ -69,7 +69,9 @@ class Search:
         if self.city:
             tests.append(mentions("location_city", self.city))
         if self.text:
-            tests.append(mentions("title_raw", self.text) | mentions("description_cleaned", self.text))
+            tests.append(
+                mentions("title_raw", self.text) | mentions("description_cleaned", self.text)
+            )
         return reduce(and_, tests)
 
 
@@ -103,7 +105,8 @@ def matching_postings(
     has_skills = F.lit(True)
     if any(needs):
         asked_for = skills.where(F.col("skill_name").isin(sorted(set().union(*needs))))
-        candidates = candidates.join(skill_lists(asked_for), "job_id", "inner" if all(needs) else "left")
+        how = "inner" if all(needs) else "left"
+        candidates = candidates.join(skill_lists(asked_for), "job_id", how)
         needed = F.element_at(constant(needs, "array<array<string>>"), F.col("request"))
         has_skills = F.size(F.array_except(needed, F.coalesce("skills", F.array()))) == 0
     return (
@@ -134,7 +137,9 @@ def page_postings(
     return page_of(postings, sort_keys(sort), page_size, offset)
 
 
-def pages_after(postings: DataFrame, cursor: Cursor, page_size: int = 20, pages: int = 1) -> DataFrame:
+def pages_after(
+    postings: DataFrame, cursor: Cursor, page_size: int = 20, pages: int = 1
+) -> DataFrame:
     """Continue a newest-first listing from a cursor, adding ``page``, ``rank`` and ``is_cursor``.
 
     The row with ``is_cursor`` ends a full page and is the cursor of the next one. Unlike an offset,
@@ -143,7 +148,9 @@ def pages_after(postings: DataFrame, cursor: Cursor, page_size: int = 20, pages:
     require_between("page_size", page_size, 1, MAX_PAGE_SIZE)
     require_between("pages", pages, 1)
     posted_at, cut = F.col("posted_at"), F.lit(instant(cursor.posted_at))
-    rest = postings.where((posted_at <= cut) & ((posted_at < cut) | (F.col("job_id") < cursor.job_id)))
+    rest = postings.where(
+        (posted_at <= cut) & ((posted_at < cut) | (F.col("job_id") < cursor.job_id))
+    )
     place = F.col("rank")
     return page_of(rest, sort_keys("newest"), page_size * pages).withColumns(
         {
@@ -174,7 +181,9 @@ def search_postings(
     if cursor and (offset or sort in SORT_ORDERS[1:]):
         raise ValueError("a cursor continues the newest-first order and takes no offset")
 
-    matches = checkpoint(matching_postings(postings, skills, searches).select("request", *_SORT_COLUMNS))
+    matches = checkpoint(
+        matching_postings(postings, skills, searches).select("request", *_SORT_COLUMNS)
+    )
 
     def page(request: int) -> DataFrame:
         own = matches.where(F.col("request") == request)
@@ -183,18 +192,18 @@ def search_postings(
         return page_postings(own, sort, page_size, offset)
 
     totals = matches.groupBy("request").agg(F.count("*").alias("total_count"))
-    pages = checkpoint(
-        union_all(map(page, range(1, len(searches) + 1)))
-        .join(totals, "request")
-        .select("request", "rank", "job_id", "total_count")
+    pages = union_all(map(page, range(1, len(searches) + 1))).join(totals, "request")
+    listed, most_rows = ("request", "rank", "total_count"), page_size * len(searches)
+    shown = checkpoint(
+        postings.drop("description_raw", "description_cleaned").join(
+            broadcast_if_small(pages.select("job_id", *listed), most_rows), "job_id"
+        )
     )
-    most_rows = page_size * len(searches)
-    shown = prune_to_keys(postings, pages, ["job_id"], most_rows).join(pages, "job_id")
     return _with_details(
         shown,
         prune_to_keys(companies, shown, ["company_id"], most_rows),
-        prune_to_keys(skills, pages, ["job_id"], most_rows),
-        keep=("request", "rank", "total_count"),
+        prune_to_keys(skills, shown, ["job_id"], most_rows),
+        keep=listed,
     )
 
 

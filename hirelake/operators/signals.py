@@ -52,12 +52,13 @@ def company_top_lists(
     def tally(top_list: str) -> Column:
         return F.collect_list(F.when(F.col("list") == top_list, F.struct("name", "counts")))
 
-    def commonest(top_list: str, length: int) -> Column:
+    def commonest(top_list: str) -> Column:
         def sortable(entry: Column) -> Column:
             count = entry["counts"][F.col("place")]
             return F.when(count > 0, F.struct(-count, entry["name"].alias("name")))
 
-        return F.slice(F.sort_array(F.array_compact(F.transform(top_list, sortable))), 1, length)["name"]
+        in_order = F.sort_array(F.array_compact(F.transform(top_list, sortable)))
+        return F.slice(in_order["name"], 1, TOP_LISTS[top_list])
 
     return (
         entries(recent.join(skills, "job_id"), "top_skills", "skill_name")
@@ -67,7 +68,7 @@ def company_top_lists(
         .groupBy("company_id")
         .agg(*(tally(top_list).alias(top_list) for top_list in TOP_LISTS))
         .select("*", F.posexplode(F.lit(windows)).alias("place", "window_days"))
-        .select(*COMPANY_WINDOW, *(commonest(*shown).alias(shown[0]) for shown in TOP_LISTS.items()))
+        .select(*COMPANY_WINDOW, *(commonest(top_list).alias(top_list) for top_list in TOP_LISTS))
     )
 
 
@@ -87,7 +88,10 @@ def company_signals(
         "window_days", F.explode(windows_reaching(F.col("age"), windows))
     )
     medians = {f"median_{bound}": (bound, 50) for bound in ("salary_min", "salary_max")}
-    volumes = [F.count("*").alias("total_postings"), F.count_if("is_active").alias("active_postings")]
+    volumes = [
+        F.count("*").alias("total_postings"),
+        F.count_if("is_active").alias("active_postings"),
+    ]
     velocity = ratio_half_even(
         F.col("total_postings") * VELOCITY_PER_DAILY_POSTING, F.col("window_days"), 1
     )

@@ -52,7 +52,10 @@ def approx_salary_benchmarks(
     return (
         _per_window(summaries, as_of, windows)
         .groupBy(keys)
-        .agg(F.sum("postings").alias("sample_size"), estimates.cast("array<double>").alias("estimates"))
+        .agg(
+            F.sum("postings").alias("sample_size"),
+            estimates.cast("array<double>").alias("estimates"),
+        )
         .where(F.col("sample_size") >= min_sample)
         .select(
             *keys,
@@ -107,7 +110,9 @@ def approx_top_titles(
     ]
     merged = (
         postings.where(is_real())
-        .select(F.lower(best_title()).alias("title"), (F.spark_partition_id() % mergers).alias("merger"))
+        .select(
+            F.lower(best_title()).alias("title"), (F.spark_partition_id() % mergers).alias("merger")
+        )
         .groupBy("merger")
         .agg(
             F.expr(f"approx_top_k_accumulate(title, {tracked})").alias("sketch"),

@@ -20,9 +20,7 @@ REQUIRED_CUES = (
     "required",
     "must have",
     "must-have",
-    "you will (?:have|know|be)",
-    "you should (?:have|know|be)",
-    "you must (?:have|know|be)",
+    "you (?:will|should|must) (?:have|know|be)",
     "strong (?:background|experience|knowledge|understanding|proficiency) in",
     "expertise in",
     "proven experience with",
@@ -70,10 +68,11 @@ def _matchers(skill_aliases: DataFrame) -> DataFrame:
     better_patterns: dict[str, list[str]] = defaultdict(list)
     matchers = []
     for row in aliases:
+        anchor = min(runs[row.alias], key=lambda run: (sharing[run], -len(run)), default="")
         pattern = _standing_alone(row.alias.lower())
         matchers.append(
             {
-                "anchor": min(runs[row.alias], key=lambda run: (sharing[run], -len(run)), default=""),
+                "anchor": anchor,
                 "skill_name": row.skill_name,
                 "skill_category": row.skill_category,
                 "skill_raw": row.alias.lower(),
@@ -117,6 +116,12 @@ def skill_mentions(records: DataFrame, skill_aliases: DataFrame, keep: Sequence[
     )
 
 
+def _opening_words(cue: str) -> list[str]:
+    """The plain texts that a match of a cue can start with, through its first choice of words."""
+    fixed, choices = re.match(r"([a-z -]+)(?:\(\?:([a-z|]+)\))?", cue).groups("")
+    return [fixed + choice for choice in choices.split("|")]
+
+
 def _with_first_cue_end(mentions: DataFrame, name: str, cues: Sequence[str]) -> DataFrame:
     """Add where in ``lead_in`` the first of the cues ends, or 0 if there is none.
 
@@ -124,7 +129,7 @@ def _with_first_cue_end(mentions: DataFrame, name: str, cues: Sequence[str]) ->
     runs only from the first such opening on.
     """
     lead_in, start, length = F.col("lead_in"), F.col("_start"), F.col("_length")
-    openings = (re.match("[a-z -]+", cue)[0] for cue in cues)
+    openings = [words for cue in cues for words in _opening_words(cue)]
     starts = (F.when(lead_in.contains(words), F.instr(lead_in, words)) for words in openings)
     through_cue = F.regexp_extract(F.substr(lead_in, start), f"(?s)^.*?(?:{'|'.join(cues)})", 0)
     return (

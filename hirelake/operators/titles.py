@@ -36,7 +36,7 @@ def normalize_titles(records: DataFrame, title_rules: DataFrame) -> DataFrame:
 
 
 def with_rule_families(postings: DataFrame, rules: Column) -> DataFrame:
-    """Set ``title_family`` by the ``family_rules``, adding ``old_family`` and the rule's ``keyword``.
+    """Set ``title_family`` by the ``family_rules``, adding ``old_family`` and ``keyword``.
 
     A posting that no rule matches keeps its family, so a label from a classifier survives there.
     """
@@ -76,15 +76,17 @@ def title_rule_usage(postings: DataFrame, title_rules: DataFrame) -> DataFrame:
 
 def _titles_by_family(postings: DataFrame) -> DataFrame:
     """Count real postings per ``title`` and ``family``, which is null for unclassified ones."""
-    family = F.when(is_classified(), F.col("title_family"))
-    return postings.where(is_real()).groupBy(best_title().alias("title"), family.alias("family")).count()
+    family = F.when(is_classified(), F.col("title_family")).alias("family")
+    return postings.where(is_real()).groupBy(best_title().alias("title"), family).count()
 
 
 def phrases(text: Column | str) -> Column:
     """List the text's distinct words and pairs of neighbouring words."""
 
     def with_pairs(singles: Column) -> Column:
-        pairs = F.transform(singles, lambda word, i: F.concat(word, F.lit(" "), F.get(singles, i + 1)))
+        pairs = F.transform(
+            singles, lambda word, i: F.concat(word, F.lit(" "), F.get(singles, i + 1))
+        )
         return F.array_union(singles, F.array_compact(pairs))
 
     return let(words(text), with_pairs)
@@ -96,6 +98,7 @@ def unclassified_phrases(postings: DataFrame, limit: int = 100) -> DataFrame:
     They are candidates for new title rules; ``top_family`` suggests where a rule might point.
     """
     family, count = F.col("family"), F.col("count")
+    commonest_first = F.when(family.isNotNull(), F.struct(-count, family))
     per_phrase = (
         _titles_by_family(postings)
         .select(F.explode(phrases("title")).alias("phrase"), family, count)
@@ -105,7 +108,7 @@ def unclassified_phrases(postings: DataFrame, limit: int = 100) -> DataFrame:
         .agg(
             F.sum(F.when(family.isNull(), count).otherwise(0)).alias("unclassified"),
             F.sum(F.when(family.isNotNull(), count).otherwise(0)).alias("classified"),
-            F.min_by(family, F.when(family.isNotNull(), F.struct(-count, family))).alias("top_family"),
+            F.min_by(family, commonest_first).alias("top_family"),
         )
         .where("unclassified > classified")
     )

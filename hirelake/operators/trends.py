@@ -54,8 +54,9 @@ def _stretches(
     All days of such a stretch count in the same snapshots. Returns the expression for a posting's
     ``stretch``, and the one that lists the periods and windows of a ``stretch``.
     """
+    ends = {period: period + timedelta(1) if in_hindsight else date.max for period in periods}
     spans = {
-        (period, days): (period - timedelta(days), period + timedelta(1) if in_hindsight else date.max)
+        (period, days): (period - timedelta(days), ends[period])
         for period in periods
         for days in windows
     }

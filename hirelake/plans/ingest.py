@@ -53,7 +53,9 @@ def ingest_records(
     bootstrap_companies(warehouse, now)
     validated = validate_postings(raw)
     outcomes = checkpoint(
-        load_outcomes(validated, warehouse.read(COMPANIES), warehouse.read(JOB_POSTINGS), [report_by])
+        load_outcomes(
+            validated, warehouse.read(COMPANIES), warehouse.read(JOB_POSTINGS), [report_by]
+        )
     )
     postings = checkpoint(
         loading.as_postings(

@@ -52,7 +52,7 @@ def reapply_title_rules(warehouse: Warehouse) -> DataFrame:
 def expire_stale_postings(
     warehouse: Warehouse, fetched: DataFrame, now: datetime, stale_after_days: int = 30
 ) -> DataFrame:
-    """Record when stored postings were last among the ``fetched`` records; switch off stale ones."""
+    """Record when postings were last among the ``fetched`` records, and switch off stale ones."""
     changes = freshness_changes(warehouse.read(JOB_POSTINGS), fetched, now, stale_after_days)
     return update_postings(warehouse, changes, ["is_active", "last_seen_at"])
 
@@ -60,7 +60,7 @@ def expire_stale_postings(
 def flag_near_duplicates(warehouse: Warehouse, threshold: float = 0.8) -> DataFrame:
     """Set ``is_deduplicated`` on postings that nearly repeat an earlier one, and list them all."""
     postings = warehouse.read(JOB_POSTINGS)
-    repeats = checkpoint(near_duplicates(postings, threshold))
+    repeats = near_duplicates(postings, threshold)
     unflagged = repeats.join(postings.where("is_deduplicated"), "job_id", "left_anti")
     flags = unflagged.select("job_id", F.lit(True).alias("is_deduplicated"))
     update_postings(warehouse, flags, ["is_deduplicated"])

@@ -35,7 +35,10 @@ def quarantine_records(warehouse: Warehouse, validated: DataFrame) -> Append:
     rejected = (
         validated.where("NOT accepted")
         .select(
-            "source_platform", "source_id", "errors", F.to_json("as_received", exact_times).alias("record")
+            "source_platform",
+            "source_id",
+            "errors",
+            F.to_json("as_received", exact_times).alias("record"),
         )
         .distinct()
         .withColumn("record_hash", F.sha2("record", 256))

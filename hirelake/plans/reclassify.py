@@ -49,7 +49,9 @@ def request_labels(
     return warehouse.read_written_after(CLASSIFIER_REPLIES, before)
 
 
-def reclassify_titles(warehouse: Warehouse, now: datetime, dry_run: bool = False) -> Reclassification:
+def reclassify_titles(
+    warehouse: Warehouse, now: datetime, dry_run: bool = False
+) -> Reclassification:
     """Apply the stored replies to the unclassified postings, then refresh that day's rollups.
 
     A dry run gives the same report and writes nothing.

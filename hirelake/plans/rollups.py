@@ -65,11 +65,16 @@ def refresh_rollups(
     def snapshot(table: Table) -> DataFrame:
         if table is SKILL_TRENDS:
             return _skill_snapshots(warehouse, postings, [as_of])
-        return company_signals(warehouse.read(COMPANIES), postings, warehouse.read(JOB_SKILLS), as_of)
+        return company_signals(
+            warehouse.read(COMPANIES), postings, warehouse.read(JOB_SKILLS), as_of
+        )
 
     before, stamp = warehouse.version, F.lit(instant(now or as_of))
     warehouse.publish(
-        *(Replace(table, snapshot(table).withColumn("computed_at", stamp), [as_of]) for table in rollups)
+        *(
+            Replace(table, snapshot(table).withColumn("computed_at", stamp), [as_of])
+            for table in rollups
+        )
     )
     return union_all(
         warehouse.read_written_after(table, before).agg(

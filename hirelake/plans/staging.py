@@ -39,9 +39,11 @@ def read_board(warehouse: Warehouse, responses: DataFrame, board: str) -> DataFr
 
 
 def combine_feeds(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Make all boards' records the table ``combined_records``, and quarantine what is unreadable."""
+    """Store all boards' records as ``combined_records``, and quarantine what is unreadable."""
     records = number_records(feed_records(responses, warehouse.read(COUNTRY_HINTS)))
-    warehouse.publish(Replace(COMBINED_RECORDS, records), quarantine_responses(warehouse, responses))
+    warehouse.publish(
+        Replace(COMBINED_RECORDS, records), quarantine_responses(warehouse, responses)
+    )
 
 
 def screen_records(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -70,4 +72,6 @@ def register_companies(warehouse: Warehouse, raw: DataFrame, now: datetime) -> D
         "company_id", F.col("company_name").alias("created_name")
     )
     name = F.coalesce("stored_name", "created_name").alias("stored_name")
-    return matched.join(created, "company_id", "left").select("arrival", "matched_by", "company_id", name)
+    return matched.join(created, "company_id", "left").select(
+        "arrival", "matched_by", "company_id", name
+    )

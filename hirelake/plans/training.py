@@ -29,7 +29,9 @@ INFERRED_SALARIES = Table(
     "inferred_salaries",
     "job_id string, salary_min double, salary_currency string, salary_source string",
 )
-PAY_MODEL_ERRORS = Table("pay_model_errors", "postings bigint, median_error double, p90_error double")
+PAY_MODEL_ERRORS = Table(
+    "pay_model_errors", "postings bigint, median_error double, p90_error double"
+)
 ROLE_PROFILES = Table("role_profiles", "cluster_id int, postings bigint, top_skills array<string>")
 
 
@@ -61,7 +63,9 @@ def infer_salaries(warehouse: Warehouse, cut_off: date, model_path: str) -> Data
     sources = map(warehouse.read, (JOB_POSTINGS, JOB_SKILLS, COMPANIES))
     training, held_out = _split(pay.examples(*sources, cut_off))
     if training.isEmpty():
-        return no_rows(warehouse.spark, "job_id string, posted_salary_min int, inferred_salary_min double")
+        return no_rows(
+            warehouse.spark, "job_id string, posted_salary_min int, inferred_salary_min double"
+        )
     predictions = checkpoint(pay.predict(_saved(pay.fit(training), model_path), held_out))
     unstated = predictions.where(F.zeroifnull("posted_salary_min") <= 0).withColumns(
         {"salary_min": F.col("inferred_salary_min"), "salary_source": F.lit("inferred")}

@@ -43,7 +43,9 @@ def update_postings(warehouse: Warehouse, updates: DataFrame, columns: Sequence[
     """
     updates = checkpoint(updates)
     count = updates.count()
-    new_values = broadcast_if_small(updates.select("job_id", F.struct(*columns).alias("_new")), count)
+    new_values = broadcast_if_small(
+        updates.select("job_id", F.struct(*columns).alias("_new")), count
+    )
 
     def merge(postings: DataFrame) -> DataFrame:
         new = F.col("_new")

@@ -1,7 +1,8 @@
 """Plain SQL definitions of the queries, in DuckDB's dialect, to check results against.
 
 They state what a query returns with no regard for scale. ``sql/<query>.sql`` defines a query and
-``sql/parts`` holds fragments; ``{{name}}`` includes either, with ``{{name: x}}`` setting its ``$x``.
+``sql/parts`` holds fragments; ``{{name}}`` includes either, and ``{{name: x}}`` also sets its
+``$x``.
 """
 
 from __future__ import annotations

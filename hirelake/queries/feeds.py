@@ -67,12 +67,16 @@ def feed_wwr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_adzuna(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records from per-country searches, with local currency and modality read from the text."""
-    return _board(spark, data_dir, "adzuna", *_PLACE, "work_modality", _TEXT, *_PAY, "salary_currency")
+    return _board(
+        spark, data_dir, "adzuna", *_PLACE, "work_modality", _TEXT, *_PAY, "salary_currency"
+    )
 
 
 def feed_jooble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records from search snippets, with pay read from free text and dated at the fetch."""
-    return _board(spark, data_dir, "jooble", *_PLACE, "work_modality", _TEXT, *_PAY, "salary_currency")
+    return _board(
+        spark, data_dir, "jooble", *_PLACE, "work_modality", _TEXT, *_PAY, "salary_currency"
+    )
 
 
 def feed_serpapi(spark: SparkSession, data_dir: str) -> DataFrame:

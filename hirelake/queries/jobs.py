@@ -30,7 +30,14 @@ def search_postings(
     """The first page and the number of matches of each search."""
     sources = read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS, COMPANIES)
     return search.search_postings(*sources, searches).select(
-        "request", "rank", "job_id", "title_raw", "company.company_name", "skills", "posted_at", "total_count"
+        "request",
+        "rank",
+        "job_id",
+        "title_raw",
+        "company.company_name",
+        "skills",
+        "posted_at",
+        "total_count",
     )
 
 
@@ -61,7 +68,9 @@ def postings_with_all_skills(
 ) -> DataFrame:
     """Every open posting that asks for all skills of a list, with its total number of skills."""
     postings, skills = read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS)
-    matches = search.matching_postings(postings, skills, [Search(skills=names) for names in skill_lists])
+    matches = search.matching_postings(
+        postings, skills, [Search(skills=names) for names in skill_lists]
+    )
     return (
         matches.join(skills, "job_id")
         .groupBy("request", "job_id", "title_raw")

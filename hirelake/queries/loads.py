@@ -11,7 +11,13 @@ from hirelake.plans import ingest
 from hirelake.queries.inputs import NOW, read, working_copy
 from hirelake.session import scratch_folder
 from hirelake.sources.landing import land_responses
-from hirelake.sources.tables import COMPANIES, FEED_RESPONSES, JOB_POSTINGS, JOB_SKILLS, RAW_POSTINGS
+from hirelake.sources.tables import (
+    COMPANIES,
+    FEED_RESPONSES,
+    JOB_POSTINGS,
+    JOB_SKILLS,
+    RAW_POSTINGS,
+)
 from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming import ingest as streaming
 
@@ -40,7 +46,9 @@ def bootstrap_companies(spark: SparkSession, data_dir: str, now: datetime = NOW)
     warehouse = working_copy(spark, data_dir)
     before = warehouse.version
     ingest.bootstrap_companies(warehouse, now)
-    added = warehouse.read_written_after(COMPANIES, before).select("company_id", F.lit(1).alias("added"))
+    added = warehouse.read_written_after(COMPANIES, before).select(
+        "company_id", F.lit(1).alias("added")
+    )
     return (
         warehouse.read(COMPANIES)
         .join(added, "company_id", "left")
@@ -89,7 +97,11 @@ def ingest_all_sources(spark: SparkSession, data_dir: str, now: datetime = NOW)
 
 
 def ingest_single_board(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, board: str = "remoteok", min_tags: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    board: str = "remoteok",
+    min_tags: int = 2,
 ) -> DataFrame:
     """Load one board's well-tagged items, refresh the rollups, and return the added postings."""
     warehouse = working_copy(spark, data_dir)
@@ -117,7 +129,9 @@ def incremental_ingest(spark: SparkSession, data_dir: str, now: datetime = NOW)
     is_latest = F.col("run_id") == responses.agg(F.max("run_id")).first()[0]
     for delivery in (responses.where(~is_latest), responses.where(is_latest)):
         land_responses(delivery, landing)
-        stream = streaming.incremental_ingest(spark, landing, warehouse.root, checkpoint, lambda: now)
+        stream = streaming.incremental_ingest(
+            spark, landing, warehouse.root, checkpoint, lambda: now
+        )
         stream.awaitTermination()
     return _added_postings(Warehouse(spark, warehouse.root), warehouse.version).select(
         "source_platform",

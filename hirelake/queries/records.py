@@ -94,7 +94,7 @@ def fingerprint_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_known_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which records the warehouse holds already, by source id or by content, and as which posting."""
+    """Which records the warehouse holds already, by id or by content, and as which posting."""
     key = duplicates.SOURCE_KEY
     records = _fingerprinted(spark, data_dir, *key).select("arrival", *key, "content_hash")
     return duplicates.flag_known(records, read(spark, data_dir, JOB_POSTINGS)).select(

@@ -37,4 +37,6 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_salary_premium(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How much more, or less, postings with each skill pay than comparable postings."""
-    return salaries.skill_salary_premium(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS), as_of)
+    return salaries.skill_salary_premium(
+        *read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS), as_of
+    )

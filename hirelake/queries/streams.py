@@ -39,7 +39,9 @@ def _caught_up(
 
 def stream_new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source id that the warehouse lacks, with its first and last sighting."""
-    return _caught_up(spark, data_dir, trackers.track_new_postings, trackers.NEW_POSTINGS, RAW_POSTINGS)
+    return _caught_up(
+        spark, data_dir, trackers.track_new_postings, trackers.NEW_POSTINGS, RAW_POSTINGS
+    )
 
 
 def stream_weekly_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +61,13 @@ def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_skill_trends(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The current 30-day skill counts, from separate streams of postings and of skills."""
     tracker = partial(trackers.track_skill_counts, as_of=as_of)
-    return _caught_up(spark, data_dir, tracker, trackers.CURRENT_SKILL_COUNTS, JOB_POSTINGS, JOB_SKILLS)
+    return _caught_up(
+        spark, data_dir, tracker, trackers.CURRENT_SKILL_COUNTS, JOB_POSTINGS, JOB_SKILLS
+    )
 
 
 def stream_hiring_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's busiest 30 days, and the day it first reached top hiring velocity."""
-    return _caught_up(spark, data_dir, trackers.track_hiring_peaks, trackers.HIRING_PEAKS, JOB_POSTINGS)
+    return _caught_up(
+        spark, data_dir, trackers.track_hiring_peaks, trackers.HIRING_PEAKS, JOB_POSTINGS
+    )

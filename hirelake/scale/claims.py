@@ -48,7 +48,9 @@ def first_claims(
 
 
 def _first_under_both_keys(claims: DataFrame) -> DataFrame:
-    by_first, by_second = (claims.groupBy(key).agg(F.min("_order").alias("_order")) for key in _KEYS)
+    by_first, by_second = (
+        claims.groupBy(key).agg(F.min("_order").alias("_order")) for key in _KEYS
+    )
     return by_first.join(by_second, "_order")
 
 

@@ -56,5 +56,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Every node has one link only, and is itself nobody's root."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("links"))
+    degrees = ends.groupBy("node").agg(
+        F.max("is_leaf").alias("is_leaf"), F.count("*").alias("links")
+    )
     return degrees.where("is_leaf = 1 AND links > 1").isEmpty()

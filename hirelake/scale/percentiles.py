@@ -38,7 +38,9 @@ def exact_percentiles(
         as_one_group = df.withColumn("_all", F.lit(True))
         return exact_percentiles(as_one_group, ["_all"], wanted, also, gathered_rows).drop("_all")
 
-    large = checkpoint(df.groupBy(*keys).count().where(F.col("count") > gathered_rows).drop("count"))
+    large = checkpoint(
+        df.groupBy(*keys).count().where(F.col("count") > gathered_rows).drop("count")
+    )
     if large.isEmpty():
         return _by_gathering(df, keys, wanted, also)
     large = broadcast_if_small(large, large.count())

@@ -172,6 +172,7 @@ def feed_records(
         items = filter_by_tags(items, min_tags)
 
     hints = tuple(collect_rules(country_hints, "hint_rank"))
+    platforms = {board.name: board.platform for board in boards}
     mapped = items.select(
         "run_id",
         _source_rank(boards).alias("source_rank"),
@@ -179,14 +180,15 @@ def feed_records(
         "response_id",
         "item_no",
         "fetched_at",
-        look_up(F.col("board"), {board.name: board.platform for board in boards}).alias("source_platform"),
+        look_up(F.col("board"), platforms).alias("source_platform"),
         F.inline(_mapped_items(tuple(boards), hints)),
     )
     salary_min = F.get("salary_range", 0)
+    modality_in_text = modality_in("title_raw", "description_raw")
     return mapped.withColumns(
         {
             "arrival": F.struct(*LOADING_ORDER),
-            "work_modality": F.coalesce("work_modality", modality_in("title_raw", "description_raw")),
+            "work_modality": F.coalesce("work_modality", modality_in_text),
             "salary_min": salary_min,
             "salary_max": F.get("salary_range", 1),
             "salary_source": F.when(salary_min != 0, "posted"),
@@ -242,7 +244,8 @@ def _mapped_item(board: Board, hints: Column, defaults: dict[str, Column]) -> Co
         needed = ("description_raw", *board.required)
         return reduce(and_, (fields[name] != "" for name in needed))
 
-    return F.filter(F.transform(F.array(F.from_json("item", board.item_schema)), record), is_complete)
+    parsed = F.array(F.from_json("item", board.item_schema))
+    return F.filter(F.transform(parsed, record), is_complete)
 
 
 def _source_rank(boards: Sequence[Board]) -> Column:

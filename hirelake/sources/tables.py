@@ -136,7 +136,9 @@ SKILL_ALIASES = Table(
     "skill_aliases", "alias_rank bigint, skill_name string, skill_category string, alias string"
 )
 TITLE_RULES = Table("title_rules", "rule_rank bigint, title_family string, keyword string")
-COUNTRY_HINTS = Table("country_hints", "hint_rank bigint, board string, hint string, country string")
+COUNTRY_HINTS = Table(
+    "country_hints", "hint_rank bigint, board string, hint string, country string"
+)
 
 HAND_KEPT_TABLES = (CURATED_COMPANIES, SKILL_ALIASES, TITLE_RULES, COUNTRY_HINTS)
 CORE_TABLES = (

@@ -155,7 +155,9 @@ class Warehouse:
         return f"{self.root}/{table.name}"
 
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
-        parts = [self._read_loan(table, loan) for loan in self._state["borrowed"].get(table.name, [])]
+        parts = [
+            self._read_loan(table, loan) for loan in self._state["borrowed"].get(table.name, [])
+        ]
         if folders or not parts:
             parts.append(self._read_folders(table, folders))
         return union_all(parts)

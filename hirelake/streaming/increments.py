@@ -51,7 +51,7 @@ def on_each_increment(
 def upsert(
     warehouse: Warehouse, table: Table, rows: DataFrame, marks: Mapping[str, int] | None = None
 ) -> None:
-    """Insert or replace rows of a keyed table, writing only those rows. Repeating it is harmless."""
+    """Insert or replace rows of a keyed table, writing only those. Repeating it is harmless."""
     if warehouse.writes(table) >= COMPACT_AT_WRITES:
         warehouse.compact(table)
     warehouse.publish(Append(table, rows), marks=marks)

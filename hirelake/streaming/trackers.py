@@ -49,7 +49,9 @@ CURRENT_SKILL_COUNTS = Table(
     key=SEGMENT,
 )
 DAILY_COMPANY_POSTINGS = Table(
-    "daily_company_postings", "company_id string, day date, postings bigint", key=("company_id", "day")
+    "daily_company_postings",
+    "company_id string, day date, postings bigint",
+    key=("company_id", "day"),
 )
 HIRING_PEAKS = Table(
     "hiring_peaks",
@@ -154,7 +156,8 @@ def track_skill_counts(
         # Also a replayed increment has to be computed, or the join would not save its state.
         gains = session.checkpoint(
             new_pairs.groupBy(*SEGMENT).agg(
-                F.count("*").alias("posting_count"), F.count_if("is_required").alias("required_count")
+                F.count("*").alias("posting_count"),
+                F.count_if("is_required").alias("required_count"),
             )
         )
         last_added, progress = warehouse.mark(checkpoint), {checkpoint: number}
@@ -194,4 +197,6 @@ def track_hiring_peaks(
 def _upsert_changes(
     totals: DataFrame, warehouse: Warehouse, table: Table, checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    return on_each_increment(totals, lambda rows, _: upsert(warehouse, table, rows), checkpoint, every)
+    return on_each_increment(
+        totals, lambda rows, _: upsert(warehouse, table, rows), checkpoint, every
+    )

@@ -35,11 +35,21 @@ def _defaults(table: str, n: int) -> dict:
     }
     return {
         "raw_postings": {**listing, "arrival": n, "company_name": "Acme", "fetched_at": NOW},
-        "job_postings": {**listing, "job_id": f"j{n}", "work_modality": "remote", "is_active": True},
+        "job_postings": {
+            **listing,
+            "job_id": f"j{n}",
+            "work_modality": "remote",
+            "is_active": True,
+        },
         "job_skills": {"extraction_method": "rule_based"},
         "companies": {"company_id": f"c{n}", "company_name": f"Company {n}"},
         "company_signals": {"company_id": "c1", "period": TODAY, "window_days": 90},
-        "skill_trends": {"trend_id": f"t{n}", "skill_name": "SQL", "period": TODAY, "window_days": 30},
+        "skill_trends": {
+            "trend_id": f"t{n}",
+            "skill_name": "SQL",
+            "period": TODAY,
+            "window_days": 30,
+        },
         "feed_responses": {"response_id": n, "run_id": 1, "fetched_at": NOW},
         "classifier_replies": {"batch_id": n, "answered_at": NOW},
         "curated_companies": {"list_rank": n},

@@ -33,7 +33,11 @@ def test_from_saved_responses_to_a_ranking(tmp_path, capsys):
 
     assert "remoteok" in capsys.readouterr().out
     (row,) = pq.read_table(tmp_path / "report").to_pylist()
-    assert (row["title_family"], row["skill_name"], row["posting_share_pct"]) == ("Operations", "SQL", 100)
+    assert (row["title_family"], row["skill_name"], row["posting_share_pct"]) == (
+        "Operations",
+        "SQL",
+        100,
+    )
 
 
 def test_a_mistyped_warehouse_path_is_refused(tmp_path):

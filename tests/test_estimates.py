@@ -30,7 +30,9 @@ def test_salary_estimates_are_within_two_percent_of_their_rank(spark, data_dir):
         WHERE salary_min IS NOT NULL AND {IN_WINDOW} GROUP BY ALL HAVING count(*) >= 10"""
     )
     groups = {row[:3]: np.array(row[3]) for row in exact.fetchall()}
-    estimates = {row[:3]: row[3:] for row in tuples(salaries.approx_salary_benchmarks(spark, data_dir))}
+    estimates = {
+        row[:3]: row[3:] for row in tuples(salaries.approx_salary_benchmarks(spark, data_dir))
+    }
 
     assert estimates.keys() == groups.keys()
     for key, (size, *percentiles) in estimates.items():
@@ -71,7 +73,9 @@ def test_sketches_hold_their_bounds_far_beyond_their_own_size(spark):
     tagged = postings.selectExpr("job_id", "'SQL' AS skill_name")
 
     pay = sketches.approx_salary_benchmarks(sketches.daily_salary_summaries(postings), TODAY, [10])
-    assert tuples(pay, "p10", "p50", "p90")[0] == pytest.approx((20_000, 100_000, 180_000), abs=size * 0.02)
+    assert tuples(pay, "p10", "p50", "p90")[0] == pytest.approx(
+        (20_000, 100_000, 180_000), abs=size * 0.02
+    )
     employers = sketches.daily_employer_summaries(postings, tagged)
     assert tuples(sketches.approx_companies_hiring(employers, TODAY, [10])) == [
         (10, "SQL", size, pytest.approx(60_000, rel=0.05))
@@ -100,7 +104,9 @@ def assert_near_duplicates_hold(found, postings):
     """Compare with the similarity of every two postings of a company."""
     earlier, similar = defaultdict(list), defaultdict(dict)
     usable = postings.where("source_platform != 'seed'").dropna(subset=["company_id", "posted_at"])
-    for _, job, company, text in tuples(usable, "posted_at", "job_id", "company_id", "description_cleaned"):
+    for _, job, company, text in tuples(
+        usable, "posted_at", "job_id", "company_id", "description_cleaned"
+    ):
         words = (text or "").lower().split()
         if triples := set(zip(words, words[1:], words[2:])):
             for other, other_triples in earlier[company]:
@@ -139,7 +145,11 @@ def test_near_duplicates_among_many_edits_of_one_template():
     variants = [edited([f"w{n}" for n in range(100)], 3) for _ in range(150)]
     texts = variants + [edited(draw.choice(variants), draw.randrange(5)) for _ in range(250)]
     rows = [
-        {"company_id": "c", "posted_at": ago(draw.randrange(9)), "description_cleaned": " ".join(words)}
+        {
+            "company_id": "c",
+            "posted_at": ago(draw.randrange(9)),
+            "description_cleaned": " ".join(words),
+        }
         for words in texts
     ]
     odd_texts = ["one two", "one two", None, "", "a\xa0b  C", "A b c"]
@@ -155,7 +165,9 @@ def share_of_good_peers(found, profiles):
     rows = tuples(profiles)
     place = {company: n for n, (company, _, _) in enumerate(rows)}
     names = sorted({skill for _, own, _ in rows for skill in own})
-    vectors = np.array([[dict(zip(own, counts)).get(name, 0) for name in names] for _, own, counts in rows])
+    vectors = np.array(
+        [[dict(zip(own, counts)).get(name, 0) for name in names] for _, own, counts in rows]
+    )
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -1)
@@ -165,12 +177,18 @@ def share_of_good_peers(found, profiles):
     ranks = range(1, min(5, len(rows) - 1) + 1)
     assert [row[:2] for row in listed] == [(company, rank) for company in place for rank in ranks]
     assert len({(company, peer) for company, _, peer, _ in listed}) == len(listed)
-    assert [row[3] for row in listed] == pytest.approx([cosines[place[row[0]], place[row[2]]] for row in listed])
-    return np.mean([cosine >= best[place[company], rank - 1] - 0.02 for company, rank, _, cosine in listed])
+    assert [row[3] for row in listed] == pytest.approx(
+        [cosines[place[row[0]], place[row[2]]] for row in listed]
+    )
+    return np.mean(
+        [cosine >= best[place[company], rank - 1] - 0.02 for company, rank, _, cosine in listed]
+    )
 
 
 def test_peers_are_nearly_the_true_ones(spark, data_dir):
-    profiles = peers.hiring_profiles(JOB_POSTINGS.read(spark, data_dir), JOB_SKILLS.read(spark, data_dir))
+    profiles = peers.hiring_profiles(
+        JOB_POSTINGS.read(spark, data_dir), JOB_SKILLS.read(spark, data_dir)
+    )
     expected = database(data_dir).sql(
         """WITH tags AS (
             SELECT * FROM job_postings JOIN job_skills USING (job_id)
@@ -186,7 +204,10 @@ def test_peers_are_nearly_the_true_ones(spark, data_dir):
 
 @pytest.mark.parametrize("companies", [3, 90])
 def test_peers_among_identical_and_unrelated_companies_in_small_blocks(companies):
-    kinds = {f"j{n + 1}": ("SQL Go", f"own{n}", f"SQL s{n % 4} t{n % 5}")[n % 3] for n in range(companies)}
+    kinds = {
+        f"j{n + 1}": ("SQL Go", f"own{n}", f"SQL s{n % 4} t{n % 5}")[n % 3]
+        for n in range(companies)
+    }
     postings = frame(JOB_POSTINGS, [{"company_id": f"c{n}"} for n in range(companies)])
     profiles = peers.hiring_profiles(postings, frame(JOB_SKILLS, tags(**kinds)), min_postings=1)
 
@@ -208,11 +229,15 @@ def test_families_are_learnt_without_a_look_at_held_out_labels(spark, data_dir,
     warehouse = working_copy(spark, data_dir)
     predictions = training.learn_title_family(warehouse, CUT_OFF, str(tmp_path / "model"))
 
-    judged = tuples(predictions.where("stored_family != 'Other'"), "stored_family", "predicted_family")
+    judged = tuples(
+        predictions.where("stored_family != 'Other'"), "stored_family", "predicted_family"
+    )
     accuracy = np.mean([stored == predicted for stored, predicted in judged])
     assert accuracy >= 0.9
     assert all(0 <= confidence <= 1 for confidence in values(predictions, "confidence"))
-    sizes, accuracies = zip(*tuples(warehouse.read(training.FAMILY_MODEL_ACCURACY), "postings", "accuracy"))
+    sizes, accuracies = zip(
+        *tuples(warehouse.read(training.FAMILY_MODEL_ACCURACY), "postings", "accuracy")
+    )
     assert np.average(accuracies, weights=sizes) == pytest.approx(accuracy)
 
     blind = with_postings(spark, data_dir, blanked_after_cut_off("title_family"))
@@ -225,11 +250,17 @@ def test_salaries_are_inferred_without_a_look_at_held_out_pay(spark, data_dir, t
     estimates = training.infer_salaries(warehouse, CUT_OFF, str(tmp_path / "model"))
 
     rows = tuples(estimates)
-    error = np.median([abs(guess - posted) / posted for _, posted, guess in rows if (posted or 0) > 0])
+    error = np.median(
+        [abs(guess - posted) / posted for _, posted, guess in rows if (posted or 0) > 0]
+    )
     assert error <= 0.2
     assert all(0 < guess < np.inf for _, _, guess in rows)
-    assert values(warehouse.read(training.PAY_MODEL_ERRORS), "median_error") == [pytest.approx(error)]
-    assert tuples(warehouse.read(training.INFERRED_SALARIES), "job_id", "salary_min", "salary_source") == [
+    assert values(
+        warehouse.read(training.PAY_MODEL_ERRORS), "median_error"
+    ) == [pytest.approx(error)]
+    assert tuples(
+        warehouse.read(training.INFERRED_SALARIES), "job_id", "salary_min", "salary_source"
+    ) == [
         (job, guess, "inferred") for job, posted, guess in rows if (posted or 0) <= 0
     ]
 
@@ -263,7 +294,9 @@ def test_role_profiles_are_tight_exactly_measured_and_repeatable(spark, data_dir
     clusters = np.array([row["cluster_id"] for row in rows])
 
     means = {cluster: vectors[clusters == cluster].mean(axis=0) for cluster in range(12)}
-    distances = [((vector - means[cluster]) ** 2).sum() for vector, cluster in zip(vectors, clusters)]
+    distances = [
+        ((vector - means[cluster]) ** 2).sum() for vector, cluster in zip(vectors, clusters)
+    ]
     assert [row["squared_distance"] for row in rows] == pytest.approx(distances)
     assert sum(distances) <= 0.9 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
     for cluster, size, commonest in tuples(warehouse.read(training.ROLE_PROFILES)):
@@ -271,4 +304,6 @@ def test_role_profiles_are_tight_exactly_measured_and_repeatable(spark, data_dir
         assert commonest == [names[n] for n in np.argsort(-means[cluster], kind="stable")[:10]]
 
     again = role_profiles.assign_profiles(lists.repartition(5))
-    assert mapping(again, "job_id", "cluster_id") == {row["job_id"]: row["cluster_id"] for row in rows}
+    assert mapping(again, "job_id", "cluster_id") == {
+        row["job_id"]: row["cluster_id"] for row in rows
+    }

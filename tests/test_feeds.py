@@ -37,11 +37,17 @@ def pick(records, *fields):
 
 def rss(*items):
     listed = "".join(f"<item>{item}</item>" for item in items)
-    return f'<?xml version="1.0"?><rss xmlns:wwr="https://rss.example/ns"><channel>{listed}</channel></rss>'
+    head = '<?xml version="1.0"?><rss xmlns:wwr="https://rss.example/ns">'
+    return f"{head}<channel>{listed}</channel></rss>"
 
 
 def test_top_level_items_need_an_id_a_title_and_a_text():
-    job = {"id": 2**62 + 1, "position": "Cook", "description": "<p>Soup</p>", "tags": ["Retail", "AI"]}
+    job = {
+        "id": 2**62 + 1,
+        "position": "Cook",
+        "description": "<p>Soup</p>",
+        "tags": ["Retail", "AI"],
+    }
     body = [
         {"notice": "terms"},
         {**job, "url": "", "apply_url": "apply", "location": "Ukraine", "salary_max": "70000"},
@@ -71,8 +77,16 @@ def test_an_empty_first_copy_hides_later_ones_of_the_same_run_only():
 
 
 def test_country_sites_are_separate_sources_in_a_fixed_order():
-    job = {"id": 1, "title": " Hybrid cook ", "description": "Soup", "salary_min": 0, "salary_max": 9.9}
-    sites = [response("adzuna", {"results": [job]}, country=site) for site in ("nz", "gb", "us", "gb")]
+    job = {
+        "id": 1,
+        "title": " Hybrid cook ",
+        "description": "Soup",
+        "salary_min": 0,
+        "salary_max": 9.9,
+    }
+    sites = [
+        response("adzuna", {"results": [job]}, country=site) for site in ("nz", "gb", "us", "gb")
+    ]
     records = read(*sites)
 
     assert pick(records, "source_rank", "location_country", "salary_currency") == [
@@ -80,7 +94,9 @@ def test_country_sites_are_separate_sources_in_a_fixed_order():
         (9, "GB", "GBP"),
         (13, "NZ", "NZD"),
     ]
-    details = ("title_raw", "work_modality", "salary_min", "salary_max", "salary_source", "location_raw")
+    details = (
+        ("title_raw", "work_modality", "salary_min", "salary_max", "salary_source", "location_raw")
+    )
     assert set(pick(records, *details)) == {("Hybrid cook", "hybrid", 0, 9, None, "Unknown")}
 
 
@@ -129,11 +145,14 @@ def test_rss_tells_absent_elements_from_empty_ones():
         "<title>Acme: Cook: nights</title><wwr:company/><wwr:region/><link> to </link>",
         "<title>Acme: Cook</title><description><![CDATA[<b>R&amp;D</b>]]></description>",
         "<title> </title><description>No title</description>",
-        '<title>Cook</title><wwr:company>Big</wwr:company><wwr:region>UK</wwr:region><guid x="1"> g </guid>',
+        "<title>Cook</title><wwr:company>Big</wwr:company><wwr:region>UK</wwr:region>"
+        '<guid isPermaLink="false"> g </guid>',
     )
     records = read(response("wwr", body))
 
-    assert pick(records, "item_no", "title_raw", "company_name", "description_raw", "source_url") == [
+    assert pick(
+        records, "item_no", "title_raw", "company_name", "description_raw", "source_url"
+    ) == [
         (0, "Cook: nights", "Acme", "Acme: Cook: nights", "to"),
         (1, "Cook", "Unknown", "R&D", None),
         (3, "Cook", "Big", "Cook", None),
@@ -168,7 +187,11 @@ def test_bodies_must_be_well_formed_as_a_whole():
     ]
     responses = frame(FEED_RESPONSES, [response(board, body) for board, body, _ in cases])
     counted = responses.select("response_id", feeds.response_items().alias("items"))
-    found = {n: len(items) for n, items in mapping(counted, "response_id", "items").items() if items is not None}
+    found = {
+        n: len(items)
+        for n, items in mapping(counted, "response_id", "items").items()
+        if items is not None
+    }
     reasons = mapping(feeds.unreadable_responses(responses), "response_id", "reason")
 
     assert {**found, **reasons} == {n: case[2] for n, case in enumerate(cases, 1)}
@@ -216,7 +239,9 @@ def test_fetch_health_agrees_with_standard_parsers(spark, data_dir, landed):
     runs = {(one["board"], one["fetched_at"].date(), one["run_id"]) for one in landed}
     expected.update((board, day, "runs") for board, day, _ in runs)
 
-    health = board_fetch_health(spark, data_dir).unpivot(["board", "fetch_day"], None, "measure", "n")
+    health = board_fetch_health(spark, data_dir).unpivot(
+        ["board", "fetch_day"], None, "measure", "n"
+    )
     assert {row[:3]: row[3] for row in tuples(health)} == dict(expected)
 
 

@@ -50,7 +50,9 @@ def test_white_space_is_what_python_calls_white_space():
 )
 def test_markup_is_stripped(options, expected):
     html = "<b>a</b\n> &amp;lt;&nbsp;b&#39;s &quot;"
-    check(lambda value: text.strip_markup(value, **options), {html: expected, "<br>": "", None: None})
+    check(
+        lambda value: text.strip_markup(value, **options), {html: expected, "<br>": "", None: None}
+    )
 
 
 def test_only_one_whole_value_is_json():
@@ -93,7 +95,10 @@ def test_times_are_read_as_utc_in_any_session_zone(session_settings):
         },
     )
     sunday_night = [utc(2026, 5, 31, 23, 59), utc(1969, 12, 31, 23)]
-    assert results(dates.utc_date, sunday_night, "timestamp") == [date(2026, 5, 31), date(1969, 12, 31)]
+    assert results(dates.utc_date, sunday_night, "timestamp") == [
+        date(2026, 5, 31),
+        date(1969, 12, 31),
+    ]
     assert results(dates.week_start, sunday_night, "timestamp")[0] == date(2026, 5, 25)
 
 
@@ -121,7 +126,9 @@ def test_salary_ranges_from_text():
 
 def test_salary_bounds_are_kept_one_by_one_and_put_in_order():
     pairs = [["150000", "90000.9"], ["10000.5", "0"], ["5", "70000"], ["lots", None]]
-    assert results(lambda pair: pay.range_from_bounds(pair[0], pair[1]), pairs, "array<string>") == [
+    assert results(
+        lambda pair: pay.range_from_bounds(pair[0], pair[1]), pairs, "array<string>"
+    ) == [
         [90_000, 150_000],
         [None, None],
         [None, 70_000],

@@ -139,7 +139,10 @@ def test_a_restarted_stream_ends_like_one_load(spark, tmp_path, stopped_after_wr
 def feeds_loaded_by_sql(spark, data_dir):
     """The combined feeds, put through the SQL definition of a load as table ``loaded``."""
     combined = union_feeds(spark, data_dir).withColumns(
-        {"arrival": F.expr("run_id * 1000000 + record_no"), "seniority_level": F.expr("string(null)")}
+        {
+            "arrival": F.expr("run_id * 1000000 + record_no"),
+            "seniority_level": F.expr("string(null)"),
+        }
     )
     connection = database(data_dir)
     connection.register("combined", combined.toArrow())
@@ -148,13 +151,16 @@ def feeds_loaded_by_sql(spark, data_dir):
     return connection
 
 
-def test_the_report_per_board_follows_the_definition_of_a_load(spark, data_dir, feeds_loaded_by_sql):
+def test_the_report_per_board_follows_the_definition_of_a_load(
+    spark, data_dir, feeds_loaded_by_sql
+):
     expected = feeds_loaded_by_sql.sql(
         """SELECT coalesce(board, 'all') AS board, count(*) AS processed,
             count(*) FILTER (outcome = 'rejected') AS rejected,
             count(*) FILTER (outcome = 'inserted') AS inserted,
             count(*) FILTER (outcome LIKE 'skipped%') AS skipped,
-            sum(len(skill_names))::BIGINT AS skills, count(*) FILTER (founds_company) AS new_companies
+            sum(len(skill_names))::BIGINT AS skills,
+            count(*) FILTER (founds_company) AS new_companies
         FROM loaded GROUP BY ROLLUP (loaded.board)"""
     )
     report = loads.ingest_all_sources(spark, data_dir)

@@ -38,7 +38,9 @@ def test_validation_names_every_failing_column():
         {"source_id": None, "work_modality": "Remote", "location_country": "USA"},
         {"source_platform": None, "seniority_level": "", "title_raw": "x" * 501},
     ]
-    assert in_order(validation.validate_postings(frame(RAW_POSTINGS, records)), "accepted", "errors") == [
+    assert in_order(
+        validation.validate_postings(frame(RAW_POSTINGS, records)), "accepted", "errors"
+    ) == [
         (True, []),
         (False, ["location_country", "source_id", "work_modality"]),
         (False, ["seniority_level", "source_platform", "title_raw"]),
@@ -63,7 +65,11 @@ def test_titles_are_cleaned_and_classified_by_the_first_rule():
     expected = {
         "Senior Data Engineer - Remote USA": ("Senior Data Engineer", "Data", "senior"),
         "Staff ML Engineer, Platform": ("Staff ML Engineer, Platform", "ML", "staff"),
-        "Senior Associate Product Manager": ("Senior Associate Product Manager", "Product", "junior"),
+        "Senior Associate Product Manager": (
+            "Senior Associate Product Manager",
+            "Product",
+            "junior",
+        ),
         "VP of Vibes": ("VP of Vibes", "Other", "mid"),
         "Sr. Engineer (PART-time)": ("Sr. Engineer ()", "Software", "senior"),
         "Recruiting Coordinator II": ("Recruiting Coordinator II", "Operations", "mid"),
@@ -74,7 +80,9 @@ def test_titles_are_cleaned_and_classified_by_the_first_rule():
     records = [{"title_raw": title, "seniority_level": ""} for title in expected]
     records.append({"title_raw": "Intern", "seniority_level": "executive"})
 
-    result = titles.normalize_titles(frame(RAW_POSTINGS, records), frame(TITLE_RULES, title_rules(rules)))
+    result = titles.normalize_titles(
+        frame(RAW_POSTINGS, records), frame(TITLE_RULES, title_rules(rules))
+    )
     assert in_order(result, "title_normalized", "title_family", "seniority_level") == [
         *expected.values(),
         ("Intern", "Other", "executive"),
@@ -149,7 +157,9 @@ def test_the_first_cue_of_each_kind_before_a_mention_decides():
 
 
 def test_tagging_shuffles_nothing_and_reads_two_columns(spark, data_dir):
-    tagged = skills.tag_postings(JOB_POSTINGS.read(spark, data_dir), SKILL_ALIASES.read(spark, data_dir))
+    tagged = skills.tag_postings(
+        JOB_POSTINGS.read(spark, data_dir), SKILL_ALIASES.read(spark, data_dir)
+    )
     plan = plan_of(tagged)
 
     assert "hashpartitioning" not in plan and "Python" not in plan.partition("\n\n")[0]
@@ -179,7 +189,9 @@ def test_companies_match_by_domain_then_by_name():
         *[("none", None)] * 2,
         *[("new", None)] * 3,
     ]
-    assert tuples(employers.new_companies(matched, NOW), "company_name", "company_aliases", "domain") == [
+    assert tuples(
+        employers.new_companies(matched, NOW), "company_name", "company_aliases", "domain"
+    ) == [
         ("Unknown", [], None),
         ("padded", [], None),
     ]
@@ -187,8 +199,12 @@ def test_companies_match_by_domain_then_by_name():
 
 def test_curated_companies_are_added_by_exact_domain_from_their_first_entry():
     listed = [("Known", "a.example"), ("First", "A.example"), ("Second", "A.example")]
-    curated = frame(CURATED_COMPANIES, [{"company_name": name, "domain": site} for name, site in listed])
-    missing = employers.missing_curated_companies(curated, frame(COMPANIES, [{"domain": "a.example"}]), NOW)
+    curated = frame(
+        CURATED_COMPANIES, [{"company_name": name, "domain": site} for name, site in listed]
+    )
+    missing = employers.missing_curated_companies(
+        curated, frame(COMPANIES, [{"domain": "a.example"}]), NOW
+    )
 
     assert tuples(missing, "company_name", "domain") == [("First", "A.example")]
 
@@ -203,7 +219,9 @@ def test_companies_are_grouped_over_chains_of_names_and_register_ids():
         {"company_name": "Inc", "crunchbase_id": ""},
         {"company_name": "LLC", "company_aliases": ["Z"]},
     ]
-    postings = [{"company_id": "c1"}, {"company_id": "c4"}, {"company_id": "c5", "is_active": False}]
+    postings = (
+        [{"company_id": "c1"}, {"company_id": "c4"}, {"company_id": "c5", "is_active": False}]
+    )
     groups = employers.duplicate_groups(frame(COMPANIES, companies), frame(JOB_POSTINGS, postings))
 
     assert tuples(groups) == [
@@ -214,10 +232,15 @@ def test_companies_are_grouped_over_chains_of_names_and_register_ids():
 
 @pytest.mark.parametrize(
     ("second", "outcome"),
-    [({"source_id": "b", "title_raw": "COOK, remote"}, "same_content"), ({"source_id": "a", "title_raw": "Chef"}, "same_id")],
+    [
+        ({"source_id": "b", "title_raw": "COOK, remote"}, "same_content"),
+        ({"source_id": "a", "title_raw": "Chef"}, "same_id"),
+    ],
 )
 def test_a_dropped_record_blocks_nothing(second, outcome):
-    records = [{"source_id": "a", "title_raw": "Cook"}, second, {"source_id": "b", "title_raw": "Chef"}]
+    records = (
+        [{"source_id": "a", "title_raw": "Cook"}, second, {"source_id": "b", "title_raw": "Chef"}]
+    )
     result = duplicates.dedupe_batch(frame(RAW_POSTINGS, [*records, {"source_id": None}]))
 
     assert tuples(result) == [(1, "kept", 1), (2, outcome, 1), (3, "kept", 3)]

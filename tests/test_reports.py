@@ -30,14 +30,19 @@ SCOPED_REPORTS = {
 
 @pytest.mark.parametrize("report", SCOPED_REPORTS)
 def test_one_scope_equals_its_part_of_all_scopes(spark, data_dir, report):
-    inputs = [given if given is NOW else given.read(spark, data_dir) for given in SCOPED_REPORTS[report]]
+    inputs = [
+        given if given is NOW else given.read(spark, data_dir) for given in SCOPED_REPORTS[report]
+    ]
     singly = report(*inputs, country="de").union(report(*inputs, country="GLOBAL"))
 
     assert_same_rows(singly, report(*inputs).where("scope IN ('DE', 'GLOBAL')"))
 
 
 def test_a_scope_without_postings_shows_zeros():
-    demo_only = (frame(JOB_POSTINGS, [{"source_platform": "seed"}]), frame(JOB_SKILLS, tags(j1="SQL")))
+    demo_only = (
+        frame(JOB_POSTINGS, [{"source_platform": "seed"}]),
+        frame(JOB_SKILLS, tags(j1="SQL")),
+    )
 
     assert tuples(market.market_kpis(*demo_only, "zz")) == [("ZZ", 0, 0, 0, 0, 0, None, 0.0)]
     assert tuples(market.market_overview(*demo_only)) == [("GLOBAL", 0, 0, 0, 0, None, 0.0, [])]
@@ -73,7 +78,10 @@ def test_momentum_takes_ties_up_and_thin_sides_fall_back():
     momentum = rankings.skill_momentum(frame(SKILL_TRENDS, rows))
 
     assert mapping(momentum, "skill_name", "momentum") == {"Tie": 0.38, "Up": 2.0, "Level": 1.0}
-    listed = [skill for _, _, skill in tuples(rankings.skill_movers(momentum), "side", "rank", "skill_name")]
+    listed = [
+        skill
+        for _, _, skill in tuples(rankings.skill_movers(momentum), "side", "rank", "skill_name")
+    ]
     assert listed == ["Tie", "Level", "Up", "Up", "Level", "Tie"]
 
 
@@ -82,12 +90,19 @@ def test_a_ranking_uses_the_latest_snapshot_that_passes_its_filters():
         SKILL_TRENDS,
         [
             {"title_family": "HR", "location_country": "US"},
-            {"title_family": "HR", "location_country": "DE", "period": YESTERDAY, "posting_share": 0.00625},
+            {
+                "title_family": "HR",
+                "location_country": "DE",
+                "period": YESTERDAY,
+                "posting_share": 0.00625,
+            },
             {"title_family": "Sales", "location_country": "DE"},
         ],
     )
     ranking = rankings.family_skill_ranking(trends, frame(SKILL_ALIASES), "HR", "de")
-    assert tuples(ranking, "period_end", "posting_share", "skill_category") == [(YESTERDAY, 0.0062, None)]
+    assert tuples(ranking, "period_end", "posting_share", "skill_category") == [
+        (YESTERDAY, 0.0062, None)
+    ]
 
 
 def test_a_benchmark_needs_ten_postings_and_takes_halves_to_even():
@@ -115,9 +130,15 @@ def test_companies_without_signals_fall_back_to_a_plain_count():
     )
     snapshots = frame(
         COMPANY_SIGNALS,
-        [{"hiring_velocity_score": 0.25}, {"period": YESTERDAY, "total_postings": 9}, {"window_days": 30}],
+        [
+            {"hiring_velocity_score": 0.25},
+            {"period": YESTERDAY, "total_postings": 9},
+            {"window_days": 30},
+        ],
+    )
+    postings = frame(
+        JOB_POSTINGS, [{"company_id": "c2", "source_platform": "seed"}, {"company_id": "c1"}]
     )
-    postings = frame(JOB_POSTINGS, [{"company_id": "c2", "source_platform": "seed"}, {"company_id": "c1"}])
     searches = column_of("string", ["OVEN", "o%n t_o", "mill"]).toDF("list_rank", "search_text")
 
     assert tuples(directory.company_lookup(searches, companies, snapshots, postings, NOW)) == [
@@ -128,7 +149,9 @@ def test_companies_without_signals_fall_back_to_a_plain_count():
     assert tuples(directory.company_profiles(companies, snapshots, postings, TODAY, "c2")) == [
         ("c2", 90, "Oven One", None, 1, 0, 0.0, [], [], None, None)
     ]
-    listing = directory.company_directory(companies, postings, snapshots, "oven", company_stage="growth")
+    listing = directory.company_directory(
+        companies, postings, snapshots, "oven", company_stage="growth"
+    )
     assert tuples(listing, "company_id", "top_skills", "total_count") == [("c1", [], 1)]
 
 

@@ -51,7 +51,9 @@ def test_first_claims_equal_a_sequential_walk(keys, block_rows):
     claims = [(order, *pair) for order, pair in enumerate(keys)]
     rows = table_of("turn bigint, a string, b string", claims + claims[::7])
 
-    assert values(first_claims(rows, "turn", "a", "b", block_rows), "turn") == kept_one_by_one(claims)
+    assert values(
+        first_claims(rows, "turn", "a", "b", block_rows), "turn"
+    ) == kept_one_by_one(claims)
 
 
 def test_components_of_a_shuffled_chain_a_hub_and_loops():
@@ -88,11 +90,15 @@ def test_percentiles_are_exact_for_groups_of_any_size(gathered_rows):
     rows = table_of("g string, x int, y double", [(g, *row) for g in groups for row in groups[g]])
     wanted = {f"{name}{percent}": (name, percent) for name in "xy" for percent in (0, 10, 50, 100)}
 
-    result = tuples(exact_percentiles(rows, ["g"], wanted, [F.count("*").alias("n")], gathered_rows))
+    result = tuples(
+        exact_percentiles(rows, ["g"], wanted, [F.count("*").alias("n")], gathered_rows)
+    )
     assert len(result) == len(groups)
     for group, count, *got in result:
         x, y = zip(*groups[group])
-        expected = [percentile(x if name == "x" else y, percent) for name, percent in wanted.values()]
+        expected = [
+            percentile(x if name == "x" else y, percent) for name, percent in wanted.values()
+        ]
         assert count == len(x)
         assert got == expected
 
@@ -123,7 +129,9 @@ def test_a_hot_group_is_split_when_it_meets_its_aggregate(spark, session_setting
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         }
     )
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, null, id) AS g", "md5(string(id))")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, null, id) AS g", "md5(string(id))"
+    )
     joined = joins.join_groups(rows, rows.groupBy("g").count(), ["g"])
 
     assert joined.toArrow().num_rows == 90_000

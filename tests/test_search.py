@@ -17,7 +17,12 @@ def test_each_filter_narrows_and_empty_ones_are_ignored():
     postings = frame(
         JOB_POSTINGS,
         [
-            {"title_raw": "Cook", "location_city": "Portland", "salary_min": 50_000, "company_id": "c1"},
+            {
+                "title_raw": "Cook",
+                "location_city": "Portland",
+                "salary_min": 50_000,
+                "company_id": "c1",
+            },
             {"description_cleaned": "We COOK.", "location_country": "GB", "posted_at": None},
             {"title_family": "HR", "work_modality": "hybrid", "seniority_level": "mid"},
             {"title_raw": "Cook", "is_active": False},
@@ -39,7 +44,9 @@ def test_each_filter_narrows_and_empty_ones_are_ignored():
     }
     skills = frame(JOB_SKILLS, tags(j1="SQL", j2="SQL Go", j4="SQL"))
 
-    assert tuples(search.matching_postings(postings, skills, list(expected)), "request", "job_id") == [
+    assert tuples(
+        search.matching_postings(postings, skills, list(expected)), "request", "job_id"
+    ) == [
         (request, job) for request, jobs in enumerate(expected.values(), 1) for job in jobs.split()
     ]
 
@@ -72,7 +79,12 @@ def test_a_malformed_cursor_is_refused(parts):
 
 @pytest.mark.parametrize(
     "options",
-    [{"page_size": 0}, {"page_size": 101}, {"offset": -1}, {"sort": "oldest", "cursor": Cursor(NOW, SOME_ID)}],
+    [
+        {"page_size": 0},
+        {"page_size": 101},
+        {"offset": -1},
+        {"sort": "oldest", "cursor": Cursor(NOW, SOME_ID)},
+    ],
 )
 def test_bad_paging_is_refused_before_any_work(options):
     with pytest.raises(ValueError):
@@ -98,6 +110,8 @@ def test_detail_records_leave_out_what_is_unknown():
 
 def test_filters_reach_the_scan_and_descriptions_stay_unread(spark, data_dir):
     postings, skills = (table.read(spark, data_dir) for table in (JOB_POSTINGS, JOB_SKILLS))
-    plan = plan_of(search.matching_postings(postings, skills, [Search(country="de")]).select("job_id"))
+    plan = plan_of(
+        search.matching_postings(postings, skills, [Search(country="de")]).select("job_id")
+    )
 
     assert "EqualTo(location_country,DE)" in plan and "description" not in plan

@@ -18,8 +18,16 @@ from tests.comparing import assert_same_rows, database
 INCREMENTS = 3
 TRACKERS = {
     "stream_new_postings": (trackers.track_new_postings, trackers.NEW_POSTINGS, RAW_POSTINGS),
-    "stream_weekly_history": (trackers.track_weekly_postings, trackers.WEEKLY_POSTINGS, JOB_POSTINGS),
-    "stream_skill_demand": (trackers.track_skill_demand, trackers.SLIDING_SKILL_DEMAND, RAW_POSTINGS),
+    "stream_weekly_history": (
+        trackers.track_weekly_postings,
+        trackers.WEEKLY_POSTINGS,
+        JOB_POSTINGS,
+    ),
+    "stream_skill_demand": (
+        trackers.track_skill_demand,
+        trackers.SLIDING_SKILL_DEMAND,
+        RAW_POSTINGS,
+    ),
     "stream_hiring_peaks": (trackers.track_hiring_peaks, trackers.HIRING_PEAKS, JOB_POSTINGS),
     "stream_skill_trends": (
         partial(trackers.track_skill_counts, as_of=date(2026, 3, 31)),

@@ -111,7 +111,9 @@ def test_replies_are_read_strictly():
         ("f", "[]"),
         ("a b", answers(a="Design", b="Design")),
     ]
-    table = frame(CLASSIFIER_REPLIES, [{"job_ids": ids.split(), "reply": text} for ids, text in replies])
+    table = frame(
+        CLASSIFIER_REPLIES, [{"job_ids": ids.split(), "reply": text} for ids, text in replies]
+    )
     table = table.union(table)
 
     labels = mapping(classification.reply_labels(table), "job_id", "title_family")
@@ -137,12 +139,18 @@ def test_every_title_is_sent_once_and_failures_become_other(tmp_path):
     assert tuples(tally) == [("HR", 50, 1), ("Other", 10, 2)]
     assert values(replies, "batch_id") == [2, 3, 4]
     ids = [f"j{n}" for n in range(1, 61)]
-    assert sorted(json.loads(call.read_text()) for call in calls.iterdir()) == [ids[:25], ids[25:50], ids[50:]]
+    assert sorted(json.loads(call.read_text()) for call in calls.iterdir()) == [
+        ids[:25],
+        ids[25:50],
+        ids[50:],
+    ]
     newest = classification.select_unclassified(warehouse.read(JOB_POSTINGS), limit=2)
     assert values(newest, "job_id") == ids[:2]
 
 
-def test_reclassifying_previews_survives_a_stop_and_renews_rollups(warehouse, stopped_after_writing):
+def test_reclassifying_previews_survives_a_stop_and_renews_rollups(
+    warehouse, stopped_after_writing
+):
     preview = reclassify.reclassify_titles(warehouse, NOW, dry_run=True)
     assert (tuples(preview.tally), preview.failed_batches) == ([("Sales", 1, 1)], 1)
     with stopped_after_writing(JOB_POSTINGS):
@@ -159,7 +167,9 @@ def test_retagging_removes_only_tags_that_rules_made(tmp_path):
     warehouse = warehouse_with(
         tmp_path,
         job_postings=[{"description_raw": "SQL, ideally Rust"}],
-        job_skills=[{**tags(j1=skill)[0], "extraction_method": how} for skill, how in methods.items()],
+        job_skills=[
+            {**tags(j1=skill)[0], "extraction_method": how} for skill, how in methods.items()
+        ],
         skill_aliases=aliases({"SQL": ["sql"], "Rust": ["Rust"]}),
     )
     changes = maintenance.retag_postings(warehouse)

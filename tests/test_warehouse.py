@@ -44,7 +44,9 @@ def test_replacing_a_partition_touches_no_other_and_not_the_source(spark, tmp_pa
 def test_a_stop_between_writes_shows_neither_of_them(tmp_path, stopped_after_writing):
     warehouse = warehouse_with(tmp_path)
     with stopped_after_writing(JOB_POSTINGS):
-        warehouse.publish(*(Append(table, frame(table, [{}])) for table in (COMPANIES, JOB_POSTINGS)))
+        warehouse.publish(
+            *(Append(table, frame(table, [{}])) for table in (COMPANIES, JOB_POSTINGS))
+        )
 
     for view in (warehouse, reopened(warehouse)):
         assert view.read(COMPANIES).isEmpty() and view.read(JOB_POSTINGS).isEmpty()
@@ -73,10 +75,17 @@ def test_an_update_rewrites_only_its_months_and_columns(tmp_path):
     warehouse = warehouse_with(tmp_path, job_postings=stored)
     before = warehouse.read(JOB_POSTINGS)
     updates = [{"job_id": "j1", "title_family": None}, {"job_id": "j4", "title_family": "Sales"}]
-    update_postings(warehouse, frame(JOB_POSTINGS, [*updates, {"job_id": "gone"}]), ["title_family"])
+    update_postings(
+        warehouse, frame(JOB_POSTINGS, [*updates, {"job_id": "gone"}]), ["title_family"]
+    )
 
     after = warehouse.read(JOB_POSTINGS)
-    assert mapping(after, "job_id", "title_family") == {"j1": None, "j2": "HR", "j3": "HR", "j4": "Sales"}
+    assert mapping(after, "job_id", "title_family") == {
+        "j1": None,
+        "j2": "HR",
+        "j3": "HR",
+        "j4": "Sales",
+    }
     assert_same_rows(after.drop("title_family"), before.drop("title_family"))
     assert values(warehouse.read_written_after(JOB_POSTINGS, 1), "job_id") == ["j1", "j2", "j4"]
 
