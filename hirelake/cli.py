@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.functions.dates import instant
 from hirelake.operators.classification import BATCH_SIZE
+from hirelake.operators.monitoring import board_fetch_health
 from hirelake.plans import ingest, maintenance, reclassify, rollups
 from hirelake.queries.catalog import all_queries
 from hirelake.session import get_spark
 from hirelake.sources.boards import BOARDS_BY_NAME
-from hirelake.sources.landing import land_responses, read_response_files
+from hirelake.sources.landing import land_responses, read_response_files, read_responses
 from hirelake.sources.tables import CORE_TABLES, HAND_KEPT_TABLES, RAW_POSTINGS
 from hirelake.sources.warehouse import Replace, Warehouse
 from hirelake.streaming.ingest import incremental_ingest
@@ -61,6 +62,12 @@ def _land(spark: SparkSession, args: Namespace) -> None:
     land_responses(read_response_files(spark, args.files), args.landing)
 
 
+def _health(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show failed, unreadable and empty responses in a landing folder, latest day first."""
+    health = board_fetch_health(read_responses(spark, args.landing))
+    return health.orderBy(["fetch_day", "board"], ascending=[False, True])
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load everything in a landing folder and refresh the rollups."""
     root = _open(spark, args).root
@@ -165,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("table", choices=[table.name for table in HAND_KEPT_TABLES])
     options.add_argument("csv")
     command("land", _land, "files", "landing")
+    command("health", _health, "landing")
 
     options = command("ingest", _ingest, "warehouse", "landing")
     options.add_argument("--board", choices=BOARDS_BY_NAME, help="load this board only")

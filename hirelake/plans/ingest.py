@@ -20,12 +20,13 @@ from hirelake.operators.validation import validate_postings
 from hirelake.plans.quarantine import quarantine_records, quarantine_responses
 from hirelake.plans.rollups import refresh_rollups
 from hirelake.plans.writes import append_new_rows
+from hirelake.scale.partitions import spread
 from hirelake.session import checkpoint
 from hirelake.sources import tables
 from hirelake.sources.boards import BOARDS, BOARDS_BY_NAME
 from hirelake.sources.feeds import feed_records
 from hirelake.sources.landing import read_responses
-from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS, spread
+from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS
 from hirelake.sources.warehouse import Append, Change, Warehouse
 from hirelake.vocabulary import require_between, require_one_of
 

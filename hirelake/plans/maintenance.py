@@ -13,8 +13,9 @@ from hirelake.operators.near_duplicates import near_duplicates
 from hirelake.operators.skills import tag_changes
 from hirelake.operators.titles import family_rules, with_rule_families
 from hirelake.plans.writes import rewrite_postings, update_postings
+from hirelake.scale.partitions import spread
 from hirelake.session import checkpoint
-from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, SKILL_ALIASES, TITLE_RULES, spread
+from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, SKILL_ALIASES, TITLE_RULES
 from hirelake.sources.warehouse import Append, Replace, Warehouse
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.basics import derived_uuid
@@ -26,8 +26,11 @@ from hirelake.vocabulary import COMPANY_WINDOWS, SKILL_WINDOWS
 
 ROLLUP_TABLES = (SKILL_TRENDS, COMPANY_SIGNALS)
 
+# Months by their first days, or None for all months.
+Months = Sequence[date] | None
 
-def _month_of_day():
+
+def _month_of_day() -> Column:
     return F.trunc("day", "month")
 
 
@@ -108,22 +111,27 @@ def backfill_skill_trends(
     return warehouse.read_written_after(SKILL_TRENDS, before)
 
 
-def refresh_salary_summaries(warehouse: Warehouse) -> DataFrame:
-    """Rebuild the daily salary sketches, and return them as stored."""
-    summaries = sketches.daily_salary_summaries(warehouse.read(JOB_POSTINGS))
-    warehouse.publish(Replace(SALARY_SUMMARIES, summaries))
+def refresh_salary_summaries(warehouse: Warehouse, months: Months = None) -> DataFrame:
+    """Rebuild the daily salary sketches of ``months``, and return all that are stored."""
+    summaries = sketches.daily_salary_summaries(_postings_of(warehouse, months))
+    warehouse.publish(Replace(SALARY_SUMMARIES, summaries, months))
     return warehouse.read(SALARY_SUMMARIES)
 
 
-def refresh_employer_summaries(warehouse: Warehouse) -> DataFrame:
-    """Rebuild the daily sketches of the companies behind each skill, and return them as stored."""
-    summaries = sketches.daily_employer_summaries(
-        warehouse.read(JOB_POSTINGS), warehouse.read(JOB_SKILLS)
-    )
-    warehouse.publish(Replace(EMPLOYER_SUMMARIES, summaries))
+def refresh_employer_summaries(warehouse: Warehouse, months: Months = None) -> DataFrame:
+    """Likewise rebuild the daily sketches of the companies behind each skill."""
+    postings, skills = _postings_of(warehouse, months), warehouse.read(JOB_SKILLS)
+    summaries = sketches.daily_employer_summaries(postings, skills)
+    warehouse.publish(Replace(EMPLOYER_SUMMARIES, summaries, months))
     return warehouse.read(EMPLOYER_SUMMARIES)
 
 
+def _postings_of(warehouse: Warehouse, months: Months) -> DataFrame:
+    if months is None:
+        return warehouse.read(JOB_POSTINGS)
+    return warehouse.read_partitions(JOB_POSTINGS, months)
+
+
 def _postings_in_reach(warehouse: Warehouse, as_of: date) -> DataFrame:
     """The postings, without the months that even the longest window does not reach."""
     earliest = as_of - timedelta(max(*SKILL_WINDOWS, *COMPANY_WINDOWS))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from hirelake.models import pay, role_profiles, title_family
 from hirelake.operators.demand import open_skill_lists
+from hirelake.scale.partitions import spread
 from hirelake.session import checkpoint
-from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS, Table, no_rows, spread
+from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS, Table, no_rows
 from hirelake.sources.warehouse import Replace, Warehouse
 
 PREDICTED_FAMILIES = Table(

@@ -1,7 +1,9 @@
 """Ready-made reports and trial runs.
 
 Every query in this package takes ``(spark, data_dir)`` and returns a DataFrame. The folder is a
-warehouse, or holds a plain ``<table>.parquet`` export of each table. Queries that depend on the
-time also take ``as_of`` or ``now``. The folder is never changed: a job that writes works on a copy
-in the session's shared folder, and returns what it finds there afterwards.
+warehouse, or holds a plain ``<table>.parquet`` export of each table; queries that read landed files
+or follow a stream need exports. Those that depend on the time also take ``as_of`` or ``now``.
+
+The folder is never changed. A job that writes works on a copy in the session's shared folder, and
+returns what it finds there afterwards.
 """

@@ -11,6 +11,7 @@ from hirelake.operators import demand, duplicates, loading, skills, titles, vali
 from hirelake.operators.employers import match_companies, missing_curated_companies
 from hirelake.plans import staging
 from hirelake.queries.inputs import AS_OF, NOW, read, read_all, working_copy
+from hirelake.scale.partitions import spread
 from hirelake.session import checkpoint
 from hirelake.sources.tables import (
     COMPANIES,
@@ -19,7 +20,6 @@ from hirelake.sources.tables import (
     RAW_POSTINGS,
     SKILL_ALIASES,
     TITLE_RULES,
-    spread,
 )
 
 

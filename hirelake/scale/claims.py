@@ -65,12 +65,13 @@ def _walk_blocks(claims: DataFrame, blocks: int) -> DataFrame:
     """The claims that win whatever happens in other blocks."""
     marked = claims
     for key in _KEYS:
-        earliest = claims.groupBy(key).agg(F.min("_order").alias("_earliest"))
-        marked = (
-            join_groups(marked, earliest, [key])
-            .withColumn(f"_opens{key}", F.col("_order") == F.col("_earliest"))
-            .drop("_earliest")
-        )
+        # A block's first claim on a key opens that key, unless an earlier block claims it too.
+        opens = F.lit(True)
+        if blocks > 1:
+            earliest = claims.groupBy(key).agg(F.min("_order").alias("_earliest"))
+            marked = join_groups(marked, earliest, [key])
+            opens = F.col("_order") == F.col("_earliest")
+        marked = marked.withColumn(f"_opens{key}", opens).drop("_earliest")
     return (
         marked.repartitionByRange(blocks, "_order")
         .sortWithinPartitions("_order")

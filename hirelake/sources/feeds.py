@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import lru_cache, reduce
+from functools import cache, lru_cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -15,6 +15,7 @@ from hirelake.functions.rules import collect_rules, first_rule_inside, rule_list
 from hirelake.functions.text import is_json, or_empty
 from hirelake.functions.work import modality_in
 from hirelake.scale.joins import union_all
+from hirelake.scale.partitions import spread
 from hirelake.scale.ranking import top_per_group, with_running_total
 from hirelake.session import checkpoint
 from hirelake.sources.boards import BOARDS, REMOTE, RSS, TOP_LEVEL, Board
@@ -83,24 +84,24 @@ def _rss_items(body: Column, item_schema: str) -> Column:
     return let(F.from_xml(F.ltrim(body, F.lit("\ufeff")), schema, _XML_OPTIONS), items)
 
 
+@cache
+def _board_items(board: Board) -> Column:
+    body = F.col("body")
+    if board.items_at == RSS:
+        return _rss_items(body, board.item_schema)
+    if board.items_at == TOP_LEVEL:
+        listed = F.from_json(body, "array<string>")
+    else:
+        listed = F.from_json(body, f"{board.items_at} array<string>")[board.items_at]
+    return F.when(is_json(body), F.coalesce(listed, F.array()))
+
+
 def response_items(boards: Sequence[Board] = BOARDS) -> Column:
     """List a response's items, each as JSON text; null if the body is not well-formed as a whole.
 
     Items stay text at this step, so that one of an unexpected shape cannot spoil its neighbours.
     """
-    body = F.col("body")
-    well_formed = is_json(body)
-
-    def items(board: Board) -> Column:
-        if board.items_at == RSS:
-            return _rss_items(body, board.item_schema)
-        if board.items_at == TOP_LEVEL:
-            listed = F.from_json(body, "array<string>")
-        else:
-            listed = F.from_json(body, f"{board.items_at} array<string>")[board.items_at]
-        return F.when(well_formed, F.coalesce(listed, F.array()))
-
-    return F.when(body != "", _per_board(boards, items))
+    return F.when(F.col("body") != "", _per_board(boards, _board_items))
 
 
 def unreadable_responses(responses: DataFrame, boards: Sequence[Board] = BOARDS) -> DataFrame:
@@ -173,7 +174,7 @@ def feed_records(
 
     hints = tuple(collect_rules(country_hints, "hint_rank"))
     platforms = {board.name: board.platform for board in boards}
-    mapped = items.select(
+    mapped = spread(items, responses).select(
         "run_id",
         _source_rank(boards).alias("source_rank"),
         "board",

@@ -59,15 +59,6 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has few splits, ahead of costly text work.
-
-    A scan with enough splits, which is any large one, is returned untouched.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() * 2 > cores else scan.repartition(cores)
-
-
 def _posted_month() -> Column:
     return F.coalesce(month_start("posted_at"), F.lit(UNDATED_MONTH))
 

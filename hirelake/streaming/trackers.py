@@ -21,6 +21,7 @@ from hirelake.operators.signals import daily_company_postings, hiring_peaks
 from hirelake.operators.skills import skill_mentions
 from hirelake.operators.trends import SEGMENT
 from hirelake.scale.joins import join_groups, prune_to_keys
+from hirelake.scale.partitions import thin_out_copies
 from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, SKILL_ALIASES, Table
 from hirelake.sources.warehouse import Replace, Warehouse
 from hirelake.streaming.increments import on_each_increment, upsert
@@ -70,9 +71,11 @@ def track_new_postings(
     over and over is no hot key there.
     """
     first = F.min(F.struct(F.col("arrival").alias("first_arrival"), "title_raw", "posted_at"))
+    identified = raw.dropna(subset=list(SOURCE_KEY)).select(
+        *SOURCE_KEY, "arrival", "title_raw", "posted_at", "fetched_at"
+    )
     sightings = (
-        raw.dropna(subset=list(SOURCE_KEY))
-        .select(*SOURCE_KEY, "arrival", "title_raw", "posted_at", "fetched_at")
+        thin_out_copies(identified)
         .dropDuplicates(["arrival"])
         .groupBy(*SOURCE_KEY)
         .agg(
@@ -122,8 +125,9 @@ def track_skill_demand(
         .withColumn("day", utc_date("posted_at"))
     )
     starts = F.explode(F.sequence(F.date_sub("day", window_days - 1), "day"))
+    mentions = skill_mentions(dated, warehouse.read(SKILL_ALIASES), [*SOURCE_KEY, "day"])
     demand = (
-        skill_mentions(dated, warehouse.read(SKILL_ALIASES), [*SOURCE_KEY, "day"])
+        thin_out_copies(mentions.select(*SOURCE_KEY, "day", "skill_name"))
         .select(*SOURCE_KEY, "skill_name", starts.alias("window_start"))
         .distinct()
         .groupBy("window_start", "skill_name")

@@ -40,6 +40,26 @@ def test_from_saved_responses_to_a_ranking(tmp_path, capsys):
     )
 
 
+def test_every_maintenance_command_runs(tmp_path, data_root, capsys):
+    warehouse, exports = tmp_path / "warehouse", data_root / "sf0.001"
+    records = exports / "raw_postings.parquet"
+    run("init", warehouse, exports)
+
+    for command, heading in [
+        (("health", exports / "feed_responses.parquet"), "unreadable"),
+        (("load-records", warehouse, records), "inserted"),
+        (("backfill", warehouse, "2026-03-02", "2026-03-03"), "2026-03-03"),
+        (("reclassify", warehouse, "--model", "json:dumps", "--dry-run"), "failed batches"),
+        (("reapply-rules", warehouse), "old_family"),
+        (("retag", warehouse), "added"),
+        (("expire", warehouse, records), "was_active"),
+        (("flag-duplicates", warehouse), "count"),
+        (("compact", warehouse, "job_postings"), "write="),
+    ]:
+        run(*command)
+        assert heading in capsys.readouterr().out
+
+
 def test_a_mistyped_warehouse_path_is_refused(tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
         run("refresh", tmp_path / "missing")

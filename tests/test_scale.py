@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hirelake.scale import joins, ranking
 from hirelake.scale.claims import first_claims
 from hirelake.scale.components import connected_components
+from hirelake.scale.partitions import thin_out_copies
 from hirelake.scale.percentiles import exact_percentiles
 from hirelake.sources.tables import Table
 from tests.builders import frame
@@ -138,6 +139,14 @@ def test_a_hot_group_is_split_when_it_meets_its_aggregate(spark, session_setting
     assert "skew=true" in plan_of(joined)
 
 
+def test_thinning_out_copies_keeps_every_distinct_row(spark):
+    rows = spark.range(0, 30_000, 1, 2).selectExpr("nullif(id % 3, 0) AS a", "'same' AS b")
+    thinned = tuples(thin_out_copies(rows))
+
+    assert set(thinned) == {(None, "same"), (1, "same"), (2, "same")}
+    assert len(thinned) < 30
+
+
 def test_only_counted_small_sides_are_broadcast(spark):
     table, wanted = spark.range(100), spark.range(3)
 

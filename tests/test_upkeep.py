@@ -92,6 +92,15 @@ def test_a_backfill_adds_only_missing_days_and_only_once(warehouse, stopped_afte
     assert len(set(values(warehouse.read(SKILL_TRENDS), "trend_id"))) == 10
 
 
+def test_summaries_are_rebuilt_month_by_month(tmp_path):
+    rows = [{"posted_at": time, "salary_min": 50_000} for time in (ago(1), ago(40))]
+    warehouse = warehouse_with(tmp_path, job_postings=rows)
+    march, february = (day(age).replace(day=1) for age in (1, 40))
+
+    assert values(rollups.refresh_salary_summaries(warehouse, [february]), "day") == [day(40)]
+    assert values(rollups.refresh_salary_summaries(warehouse, [march]), "day") == [day(40), day(1)]
+
+
 def answers(**family_by_job):
     return json.dumps([{"id": job, "family": family} for job, family in family_by_job.items()])
 
