@@ -58,6 +58,7 @@ _XML_OPTIONS = {
 }
 # White space, comments and processing instructions, which may surround an XML document's root.
 _XML_FILLER = r"(?:\s++|<!--.*?-->|<\?.*?\?>)*+"
+_XML_PROLOG = rf"(?s)^\x{{feff}}?({_XML_FILLER}(?:<!DOCTYPE[^>]*>{_XML_FILLER})?)"
 
 
 def _per_board(boards: Sequence[Board], value: Callable[[Board], Column]) -> Column:
@@ -66,22 +67,24 @@ def _per_board(boards: Sequence[Board], value: Callable[[Board], Column]) -> Col
 
 
 def _rss_items(body: Column, item_schema: str) -> Column:
-    schema = f"channel array<struct<item:array<struct<{item_schema}>>>>, _malformed string"
-    root = F.regexp_extract(
-        body, rf"(?s)^\ufeff?{_XML_FILLER}(?:<!DOCTYPE[^>]*>{_XML_FILLER})?<([^\s/>]+)", 1
-    )
-    # The parser neither looks at the root's name nor reads past its end.
-    root_end = F.format_string(
-        rf"(?s)(?:</\Q%1$s\E\s*>|<\Q%1$s\E(?:\s[^<>]*)?/>){_XML_FILLER}\z", root
-    )
+    """The parser stops where the root element ends, so the root is wrapped in another element."""
+    channel = f"struct<item:array<struct<{item_schema}>>>"
+    schema = f"rss array<struct<channel:array<{channel}>>>, _malformed string"
+    wrapped = F.concat(F.regexp_replace(body, _XML_PROLOG, "$1<whole>"), F.lit("</whole>"))
+    root = F.regexp_extract(body, rf"{_XML_PROLOG}<([^\s/>\\]+)", 2)
+    root_at_end = rf"(?s)<(?:/\Q%1$s\E\s*|\Q%1$s\E(?:\s[^<>]*)?/)>{_XML_FILLER}\z"
 
     def items(document: Column) -> Column:
-        listed = F.flatten(F.array_compact(document["channel"]["item"]))
-        as_json = F.when(root == "rss", F.transform(listed, lambda item: F.to_json(item)))
-        well_formed = document["_malformed"].isNull() & F.rlike(body, root_end)
+        listed = F.flatten(F.array_compact(F.get(document["rss"], 0)["channel"]["item"]))
+        well_formed = (
+            document["_malformed"].isNull()
+            & F.get(document["rss"], 1).isNull()
+            & F.rlike(body, F.format_string(root_at_end, root))
+        )
+        as_json = F.transform(listed, lambda item: F.to_json(item))
         return F.when(well_formed, F.coalesce(as_json, F.array()))
 
-    return let(F.from_xml(F.ltrim(body, F.lit("\ufeff")), schema, _XML_OPTIONS), items)
+    return let(F.from_xml(wrapped, schema, _XML_OPTIONS), items)
 
 
 @cache

@@ -7,13 +7,13 @@ folder, and a small version file then lists the folders that make up each table:
     _versions/00000003.json
 
 A job that stops before that last step has changed nothing, and can simply be run again. Files are
-never modified or deleted. One job may write at a time; any number may read.
+never modified or deleted. Of two jobs that change the same table at once, the later is refused.
 """
 
 from __future__ import annotations
 
-import copy
 import json
+import threading
 import uuid
 from collections.abc import Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +29,8 @@ from hirelake.scale.ranking import top_per_group
 from hirelake.sources.folders import Folder
 from hirelake.sources.tables import CORE_TABLES, Table
 
+_PUBLISHING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Change:
@@ -56,16 +58,13 @@ class Replace(Change):
 
 
 class Warehouse:
-    """The tables under ``root``, as of the latest version when it was opened or last published."""
+    """The tables under ``root``, as they were when it was opened, reopened or published to."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._versions = Folder(spark, f"{self.root}/_versions")
-        self._state = {"version": 0, "borrowed": {}, "folders": {}, "marks": {}}
-        published = [name for name in self._versions.names() if name.endswith(".json")]
-        if published:
-            self._state = json.loads(self._versions.read_text(published[-1]))
+        self._state = self._latest_state()
 
     @classmethod
     def copy_of(cls, spark: SparkSession, source: str, root: str) -> Warehouse:
@@ -95,13 +94,17 @@ class Warehouse:
     def version(self) -> int:
         return self._state["version"]
 
+    def reopen(self) -> None:
+        """Catch up with what other jobs have published."""
+        self._state = self._latest_state()
+
     def mark(self, name: str) -> int | None:
         """The progress that was last published under ``name``."""
         return self._state["marks"].get(name)
 
     def read(self, table: Table, since: date | None = None) -> DataFrame:
         """Read a table. Partitions that start before ``since`` may be left out."""
-        folders = self._folders(table)
+        folders = list(self._folders(table))
         if since:
             folders = [folder for folder in folders if _partition_of(folder) >= str(since)]
         return self._read(table, folders)
@@ -114,25 +117,30 @@ class Warehouse:
 
     def read_written_after(self, table: Table, version: int) -> DataFrame:
         """Read only the current rows that were written, or rewritten, after ``version``."""
-        folders = [folder for folder in self._folders(table) if _version_of(folder) > version]
+        folders = [folder for folder, added in self._folders(table).items() if added > version]
         return self._read_folders(table, folders)
 
     def writes(self, table: Table) -> int:
         """How many writes the table's current rows are spread over."""
-        return len({_version_of(folder) for folder in self._folders(table)})
+        return len(set(self._folders(table).values()))
 
     def publish(self, *changes: Change, marks: Mapping[str, int] | None = None) -> None:
         """Write the changes side by side, then make them and the ``marks`` visible in one step."""
         with ThreadPoolExecutor() as pool:
             in_this_job = inheritable_thread_target(self.spark)
             writes = [pool.submit(in_this_job(self._write), change) for change in changes]
-        state = copy.deepcopy(self._state)
-        for change, write in zip(changes, writes):
-            if isinstance(change, Replace):
-                _retire(state, change)
-            state["folders"].setdefault(change.table.name, []).extend(write.result())
-        state["marks"].update(marks or {})
-        self._save(state)
+        with _PUBLISHING:
+            state = self._latest_state()
+            for name in (change.table.name for change in changes):
+                if _content(state, name) != _content(self._state, name):
+                    raise RuntimeError(f"another job has changed {name}; run this one again")
+            for change, write in zip(changes, writes):
+                if isinstance(change, Replace):
+                    _retire(state, change)
+                added = dict.fromkeys(write.result(), state["version"] + 1)
+                state["folders"].setdefault(change.table.name, {}).update(added)
+            state["marks"].update(marks or {})
+            self._save(state)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small writes have scattered."""
@@ -141,15 +149,15 @@ class Warehouse:
     def unused_folders(self, table: Table) -> list[str]:
         """List past writes that the current version no longer reads, for a retention policy."""
         used = {folder.partition("/")[0] for folder in self._folders(table)}
+        # A write that began after the latest one in use may belong to a job that is still running.
+        latest = max(used, default="")
         home = Folder(self.spark, self._home(table))
-        return [
-            f"{home.path}/{name}"
-            for name in home.names()
-            if name.startswith("write=") and name not in used and _version_of(name) <= self.version
-        ]
+        writes = (name for name in home.names() if name.startswith("write="))
+        return [f"{home.path}/{name}" for name in writes if name < latest and name not in used]
 
-    def _folders(self, table: Table) -> list[str]:
-        return self._state["folders"].get(table.name, [])
+    def _folders(self, table: Table) -> dict[str, int]:
+        """The table's current folders, each with the version that added it."""
+        return self._state["folders"].get(table.name, {})
 
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
@@ -193,12 +201,15 @@ class Warehouse:
         rows.write.partitionBy(table.partition).parquet(path)
         return [f"{write}/{name}" for name in Folder(self.spark, path).names() if "=" in name]
 
+    def _latest_state(self) -> dict:
+        published = [name for name in self._versions.names() if name.endswith(".json")]
+        if not published:
+            return {"version": 0, "borrowed": {}, "folders": {}, "marks": {}}
+        return json.loads(self._versions.read_text(published[-1]))
+
     def _save(self, state: dict) -> None:
-        state["version"] = self.version + 1
-        try:
-            self._versions.create_text(f"{state['version']:08d}.json", json.dumps(state, indent=1))
-        except FileExistsError as clash:
-            raise RuntimeError(f"another job changed {self.root}; run this one again") from clash
+        state["version"] += 1
+        self._versions.create_text(f"{state['version']:08d}.json", json.dumps(state, indent=1))
         self._state = state
 
 
@@ -207,23 +218,26 @@ def _loan(paths: list[str], **options: str) -> dict:
     return {"paths": paths, "options": options, "replaced": []}
 
 
+def _content(state: dict, name: str) -> tuple[list, dict]:
+    return state["borrowed"].get(name, []), state["folders"].get(name, {})
+
+
 def _retire(state: dict, change: Replace) -> None:
     """Take what a change replaces out of a version."""
     name = change.table.name
     if change.partitions is None:
         state["borrowed"].pop(name, None)
-        state["folders"][name] = []
+        state["folders"].pop(name, None)
         return
     replaced = set(map(str, change.partitions))
-    folders = state["folders"].get(name, [])
-    state["folders"][name] = [folder for folder in folders if _partition_of(folder) not in replaced]
+    state["folders"][name] = {
+        folder: added
+        for folder, added in state["folders"].get(name, {}).items()
+        if _partition_of(folder) not in replaced
+    }
     for loan in state["borrowed"].get(name, []):
         loan["replaced"] = sorted(replaced.union(loan["replaced"]))
 
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
-
-
-def _version_of(folder: str) -> int:
-    return int(folder.removeprefix("write=").partition("-")[0])

@@ -88,6 +88,7 @@ def track_new_postings(
     )
 
     def keep_unknown(changed: DataFrame, _: int) -> None:
+        warehouse.reopen()
         changed = session.checkpoint(changed)
         stored = prune_to_keys(warehouse.read(JOB_POSTINGS), changed, SOURCE_KEY, changed.count())
         upsert(warehouse, NEW_POSTINGS, changed.join(stored, list(SOURCE_KEY), "left_anti"))
@@ -189,10 +190,9 @@ def track_hiring_peaks(
 
     def rework(changed_days: DataFrame, _: int) -> None:
         upsert(warehouse, DAILY_COMPANY_POSTINGS, changed_days)
-        changed = warehouse.read_written_after(DAILY_COMPANY_POSTINGS, warehouse.version - 1)
-        days = warehouse.read(DAILY_COMPANY_POSTINGS).join(
-            changed.select("company_id").distinct(), "company_id", "left_semi"
-        )
+        written = warehouse.read_written_after(DAILY_COMPANY_POSTINGS, warehouse.version - 1)
+        changed = written.select("company_id").distinct()
+        days = warehouse.read(DAILY_COMPANY_POSTINGS).join(changed, "company_id", "left_semi")
         upsert(warehouse, HIRING_PEAKS, hiring_peaks(days, warehouse.read(COMPANIES)))
 
     return on_each_increment(daily_company_postings(postings), rework, checkpoint, every)

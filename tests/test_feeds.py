@@ -169,9 +169,14 @@ def test_rss_tells_absent_elements_from_empty_ones():
 def test_bodies_must_be_well_formed_as_a_whole():
     feed, listing = rss("<title>Cook</title>"), '{"jobs": [{"id": 1}, null]}'
     cases = [
-        ("wwr", f"﻿{feed}\n<!-- end -->", 1),
+        ("wwr", f"\ufeff{feed}\n<!-- end -->", 1),
         ("wwr", feed[:-3], "malformed body"),
         ("wwr", f"{feed} junk", "malformed body"),
+        ("wwr", f"junk {feed}", "malformed body"),
+        ("wwr", feed + feed[-20:], "malformed body"),
+        ("wwr", "<rss/><rss/>", "malformed body"),
+        ("wwr", "Service unavailable", "malformed body"),
+        ("wwr", "<!DOCTYPE html><html>Busy</html>", 0),
         ("wwr", rss("<title>a & b</title>"), "malformed body"),
         ("wwr", "<html><channel><item/></channel></html>", 0),
         ("wwr", "<rss/>", 0),

@@ -30,7 +30,7 @@ def utc(*parts):
 
 def test_white_space_is_what_python_calls_white_space():
     alphabet = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-    alphabet += [*"  ab.\xe9​᠎\U0001f680"] * 3
+    alphabet += [*"  ab.\xe9\u200b\u180e\U0001f680"] * 3
     draw = random.Random(1)
     texts = ["".join(draw.choices(alphabet, k=draw.randrange(9))) for _ in range(2000)]
 

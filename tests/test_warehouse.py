@@ -52,14 +52,17 @@ def test_a_stop_between_writes_shows_neither_of_them(tmp_path, stopped_after_wri
         assert view.read(COMPANIES).isEmpty() and view.read(JOB_POSTINGS).isEmpty()
 
 
-def test_the_second_of_two_concurrent_writers_is_refused(tmp_path):
+def test_concurrent_writers_clash_only_over_the_same_table(tmp_path):
     first = warehouse_with(tmp_path)
     second = reopened(first)
     first.publish(Append(COMPANIES, frame(COMPANIES, [{"company_id": "first"}])))
 
     with pytest.raises(RuntimeError, match="another job"):
         second.publish(Append(COMPANIES, frame(COMPANIES, [{"company_id": "second"}])))
-    assert values(reopened(first).read(COMPANIES), "company_id") == ["first"]
+    second.publish(Append(JOB_POSTINGS, frame(JOB_POSTINGS, [{}])))
+    first.reopen()
+    assert values(first.read(COMPANIES), "company_id") == ["first"]
+    assert first.read_written_after(JOB_POSTINGS, first.version - 1).count() == 1
 
 
 def test_new_rows_are_added_only_if_their_key_is_absent(tmp_path):
