@@ -8,17 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import instant
-from hirelake.functions.postings import is_real
-from hirelake.operators.skills import skill_lists
-
-
-def real_postings_with_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:
-    """The real postings, each with its ``skills``, which may be empty."""
-    return (
-        postings.where(is_real())
-        .join(skill_lists(skills), "job_id", "left")
-        .withColumn("skills", F.coalesce("skills", F.array()))
-    )
 
 
 def posted_before(cut_off: date | datetime) -> Column:

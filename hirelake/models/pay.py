@@ -16,14 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.pay import local_currency
-from hirelake.functions.postings import best_title
+from hirelake.functions.postings import best_title, is_real
 from hirelake.functions.text import or_empty, words
-from hirelake.models.features import (
-    commonest_terms,
-    posted_before,
-    real_postings_with_skills,
-    terms_of,
-)
+from hirelake.models.features import commonest_terms, posted_before, terms_of
+from hirelake.operators.skills import with_skills
 from hirelake.scale.percentiles import exact_percentiles
 
 FACTS = (
@@ -54,7 +50,7 @@ def examples(
     currency = F.coalesce("salary_currency", local_currency(F.col("location_country")))
     facts = F.array(*(F.concat(F.lit(f"{name}="), or_empty(name)) for name in FACTS))
     return (
-        real_postings_with_skills(postings, skills)
+        with_skills(postings.where(is_real()), skills)
         .join(companies, "company_id", "left")
         .withColumn("salary_currency", currency)
         .select(

@@ -69,9 +69,9 @@ def company_peers(
     companies = profiles.count()
     candidates = no_rows(profiles.sparkSession, _CANDIDATES)
     if companies > 1:
-        placed = checkpoint(
-            profiles.withColumn("cells", _nearest_cells(profiles, companies, visited_cells))
-        )
+        cells = _nearest_cells(profiles, companies, visited_cells)
+        squares = F.aggregate("counts", F.lit(0.0), lambda total, count: total + F.pow(count, 2))
+        placed = checkpoint(profiles.withColumns({"cells": cells, "squared_length": squares}))
         candidates = (
             _blocks(placed, peers, block_companies)
             .groupBy("cell", "resident_part", "visitor_part")
@@ -153,10 +153,14 @@ def _blocks(placed: DataFrame, peers: int, block_companies: int) -> DataFrame:
 
 def _closest_in_block(block: pa.Table, peers: int) -> pa.Table:
     """Each visitor's most similar residents, never itself."""
+    # A skill that only one company in the block has adds to its length but to no product.
+    _, one_row_each = np.unique(block["company_id"].to_numpy(), return_index=True)
+    holders = pc.value_counts(pc.list_flatten(block["skills"].take(one_row_each)))
+    shared_skills = holders.field("values").filter(pc.greater(holders.field("counts"), 1))
+    matrix = _count_matrix(block["skills"], block["counts"], shared_skills)
+
     is_resident = block["is_resident"].to_numpy()
-    vocabulary = pc.unique(pc.list_flatten(block["skills"]))
-    matrix = _count_matrix(block["skills"], block["counts"], vocabulary)
-    squared_lengths = (matrix * matrix).sum(axis=1)
+    squared_lengths = block["squared_length"].to_numpy()
     visitors, residents = np.flatnonzero(~is_resident), np.flatnonzero(is_resident)
 
     similarity = matrix[visitors] @ matrix[residents].T

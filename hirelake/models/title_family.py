@@ -15,9 +15,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.postings import best_title, is_classified
+from hirelake.functions.postings import best_title, is_classified, is_real
 from hirelake.functions.text import or_empty, words
-from hirelake.models.features import posted_before, real_postings_with_skills, terms_of
+from hirelake.models.features import posted_before, terms_of
+from hirelake.operators.skills import with_skills
 from hirelake.operators.titles import phrases
 from hirelake.vocabulary import OTHER_FAMILY
 
@@ -30,7 +31,7 @@ def examples(postings: DataFrame, skills: DataFrame, cut_off: date) -> DataFrame
     """Each real posting's terms. ``is_training`` marks the classified ones before the cut-off."""
     title_terms = terms_of("title", phrases(best_title()))
     description = or_empty(F.coalesce("description_cleaned", "description_raw"))
-    return real_postings_with_skills(postings, skills).select(
+    return with_skills(postings.where(is_real()), skills).select(
         "job_id",
         F.col("title_family").alias("stored_family"),
         (is_classified() & posted_before(cut_off)).alias("is_training"),

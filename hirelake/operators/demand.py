@@ -90,19 +90,22 @@ def skill_requirement_mix(
 def skill_cooccurrence(postings: DataFrame, skills: DataFrame, min_together: int = 3) -> DataFrame:
     """For skills asked for together on open postings: how often, and how much above chance.
 
-    Pairs are formed inside one posting's short skill list and summed before the shuffle, so what
-    is shuffled is bounded by the taxonomy, not by the postings. A skill paired with itself gives
-    its own count, and a list's first skill counts the list, so one pass yields every figure.
+    Skills too rare for any pair are dropped first. Pairs are then formed inside one posting's short
+    list and summed before the shuffle, so what is shuffled is bounded by the taxonomy. A skill
+    paired with itself gives its own count, and a list's first row counts the list.
     """
+    common = checkpoint(skills.groupBy("skill_name").count().where(F.col("count") >= min_together))
+    common_skill = F.when(F.isnotnull("count"), F.col("skill_name"))
+    marked = skills.join(broadcast_if_small(common, common.count()), "skill_name", "left")
     later_skills = F.slice("skills", F.col("place") + 1, F.size("skills"))
     counts = checkpoint(
-        open_skill_lists(postings, skills)
-        .select("skills", F.posexplode("skills").alias("place", "skill_a"))
-        .select("place", "skill_a", F.explode(later_skills).alias("skill_b"))
+        open_skill_lists(postings, marked.withColumn("skill_name", common_skill))
+        .select("skills", F.posexplode_outer("skills").alias("place", "skill_a"))
+        .select("place", "skill_a", F.explode_outer(later_skills).alias("skill_b"))
         .groupBy("skill_a", "skill_b")
-        .agg(F.count("*").alias("together"), F.count_if(F.col("place") == 0).alias("leading"))
+        .agg(F.count("*").alias("together"), F.count_if(F.zeroifnull("place") == 0).alias("lists"))
     )
-    singles = counts.where("skill_a = skill_b")
+    singles = counts.where("skill_a <=> skill_b")
     pairs = counts.where(F.expr("skill_a < skill_b") & (F.col("together") >= min_together))
     for skill, name in (("skill_a", "postings_a"), ("skill_b", "postings_b")):
         pairs = pairs.join(singles.select(skill, F.col("together").alias(name)), skill)
@@ -115,11 +118,20 @@ def skill_cooccurrence(postings: DataFrame, skills: DataFrame, min_together: int
         "together",
         "postings_a",
         "postings_b",
-        (both * singles.agg(F.sum("leading")).scalar() / (with_a * with_b)).alias("lift"),
+        (both * singles.agg(F.sum("lists")).scalar() / (with_a * with_b)).alias("lift"),
         (both / (with_a + with_b - both)).alias("jaccard"),
     )
 
 
+def _extended(held: DataFrame) -> DataFrame:
+    """Grow each set of ``skills`` by one from its ``rest``, in every way that keeps it sorted."""
+    return held.select("*", F.posexplode("rest").alias("place", "skill")).select(
+        F.concat("skills", F.array("skill")).alias("skills"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+        "count",
+    )
+
+
 def frequent_skill_sets(
     postings: DataFrame, skills: DataFrame, min_postings: int = 10, min_support: float = 0.01
 ) -> DataFrame:
@@ -133,22 +145,22 @@ def frequent_skill_sets(
     total = lists.agg(F.sum("count")).first()[0] or 0
     least = max(min_postings, math.ceil(total * Fraction(str(min_support))))
 
-    # A row is a set that a list holds, and the list's skills that may still be added to it.
-    held = lists.select(F.lit([]).alias("skills"), F.col("skills").alias("rest"), "count")
-    levels = []
-    while True:
-        held = held.select("*", F.posexplode("rest").alias("place", "skill")).select(
-            F.concat("skills", F.array("skill")).alias("skills"),
-            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
-            "count",
-        )
+    def frequent(held: DataFrame) -> DataFrame:
         counts = held.groupBy("skills").agg(F.sum("count").alias("postings"))
-        levels.append(checkpoint(counts.where(F.col("postings") >= least)))
-        found = levels[-1].count()
-        # A set of n + 1 skills has n + 1 subsets of n skills, which must all be frequent.
-        if found <= len(levels):
-            break
-        held = held.join(broadcast_if_small(levels[-1], found), "skills", "left_semi")
+        return checkpoint(counts.where(F.col("postings") >= least))
+
+    singles = lists.withColumn("skill", F.explode("skills")).withColumn("skills", F.array("skill"))
+    levels = [frequent(singles)]
+    # At most the mean list length divided by the support can be frequent.
+    frequent_skills = levels[0].agg(F.flatten(F.collect_list("skills"))).scalar()
+
+    # A row is a set that a list holds, and the list's skills that may still be added to it.
+    rest = F.array_intersect("skills", frequent_skills).alias("rest")
+    held = _extended(checkpoint(lists.select(rest, "count")).withColumn("skills", F.array()))
+    # A set of n + 1 skills has n + 1 subsets of n skills, which must all be frequent.
+    while (found := levels[-1].count()) > len(levels):
+        held = _extended(held.join(broadcast_if_small(levels[-1], found), "skills", "left_semi"))
+        levels.append(frequent(held))
     return (
         union_all(levels)
         .select(

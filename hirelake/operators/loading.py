@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -23,24 +22,23 @@ TALLY_COLUMNS = ("processed", *OUTCOMES, "skills", "new_companies")
 
 
 def inserted_records(validated: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The whole records that a load stores, once each, with ``company_id`` and ``content_hash``."""
+    """The records that a load stores, once each, with ``job_id``, ``company_id`` and their hash."""
     inserted = outcomes.where(F.col("outcome") == INSERTED)
-    one_copy_each = top_per_group(validated, ["arrival"], ["arrival"], 1).drop("rank")
-    return one_copy_each.join(inserted.select("arrival", "company_id", "content_hash"), "arrival")
+    one_copy_each = top_per_group(validated, ["arrival"], ["arrival"], 1)
+    return (
+        one_copy_each.drop("rank", "as_received", "errors", "accepted")
+        .join(inserted.select("arrival", "company_id", "content_hash"), "arrival")
+        .withColumn("job_id", derived_uuid("posting", *SOURCE_KEY))
+    )
 
 
 def as_postings(
-    inserted: DataFrame,
-    title_rules: DataFrame,
-    now: datetime,
-    dataset_version: str = DATASET_VERSION,
-    keep: Sequence[str] = (),
+    inserted: DataFrame, title_rules: DataFrame, now: datetime, dataset_version: str
 ) -> DataFrame:
-    """Complete inserted records to ``job_postings`` rows, followed by the ``keep`` columns."""
+    """Complete inserted records to ``job_postings`` rows."""
     stamp = F.lit(instant(now))
     completed = normalize_titles(inserted, title_rules).withColumns(
         {
-            "job_id": derived_uuid("posting", *SOURCE_KEY),
             "location_region": F.lit(None).cast("string"),
             "description_cleaned": collapse_space("description_raw"),
             "ingested_at": stamp,
@@ -50,7 +48,7 @@ def as_postings(
             "dataset_version": F.lit(dataset_version),
         }
     )
-    return completed.select(*dict.fromkeys([*JOB_POSTINGS.columns, *keep]))
+    return completed.selectExpr(*JOB_POSTINGS.columns)
 
 
 def founding_records(outcomes: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from hirelake.functions.dates import instant
 from hirelake.functions.postings import is_open
 from hirelake.functions.text import first_filled, mentions, or_empty
 from hirelake.operators.scopes import where_equal
-from hirelake.operators.skills import skill_lists
+from hirelake.operators.skills import skill_lists, with_skills
 from hirelake.scale.joins import broadcast_if_small, prune_to_keys, union_all
 from hirelake.scale.ranking import page_of
 from hirelake.session import checkpoint
@@ -244,7 +244,7 @@ def _with_details(
         F.col("salary_source").alias("source"),
     )
     return (
-        postings.join(skill_lists(skills), "job_id", "left")
+        with_skills(postings, skills)
         .join(companies.select("company_id", "company_name", *_COMPANY_FACTS), "company_id", "left")
         .select(
             *keep,
@@ -259,7 +259,7 @@ def _with_details(
             location.alias("location"),
             first_filled(F.col("employment_type"), DEFAULT_EMPLOYMENT).alias("employment_type"),
             F.when(has_salary, salary).alias("salary"),
-            F.coalesce("skills", F.array()).alias("skills"),
+            "skills",
             "posted_at",
             "is_active",
         )

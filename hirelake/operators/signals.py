@@ -36,21 +36,19 @@ def _recent_company_postings(postings: DataFrame, as_of: date, windows: Sequence
 
 
 def company_top_lists(
-    postings: DataFrame, skills: DataFrame, as_of: date, windows: Sequence[int] = COMPANY_WINDOWS
+    tagged: DataFrame, as_of: date, windows: Sequence[int] = COMPANY_WINDOWS
 ) -> DataFrame:
     """Each company's commonest skills and role families per window, ties going by name.
 
     What is gathered per company is one count for each skill and family, however much it posts.
     """
     windows = sorted(set(windows))
-    recent = _recent_company_postings(postings, as_of, windows)
-
-    def entries(rows: DataFrame, top_list: str, column: str) -> DataFrame:
-        named = rows.where(F.isnotnull(column)).withColumnRenamed(column, "name")
-        return named.select("company_id", "age", F.lit(top_list).alias("list"), "name")
+    recent = _recent_company_postings(tagged, as_of, windows)
+    role_and_skills = F.posexplode(F.array_prepend("skills", F.col("title_family")))
 
     def tally(top_list: str) -> Column:
-        return F.collect_list(F.when(F.col("list") == top_list, F.struct("name", "counts")))
+        belongs = F.col("is_role") == (top_list == "top_roles")
+        return F.collect_list(F.when(belongs, F.struct("name", "counts")))
 
     def commonest(top_list: str) -> Column:
         def sortable(entry: Column) -> Column:
@@ -61,9 +59,9 @@ def company_top_lists(
         return F.slice(in_order["name"], 1, TOP_LISTS[top_list])
 
     return (
-        entries(recent.join(skills, "job_id"), "top_skills", "skill_name")
-        .union(entries(recent, "top_roles", "title_family"))
-        .groupBy("company_id", "list", "name")
+        recent.select("company_id", "age", role_and_skills.alias("index", "name"))
+        .where(F.isnotnull("name"))
+        .groupBy("company_id", (F.col("index") == 0).alias("is_role"), "name")
         .agg(F.array(*(F.count_if(F.col("age") <= days) for days in windows)).alias("counts"))
         .groupBy("company_id")
         .agg(*(tally(top_list).alias(top_list) for top_list in TOP_LISTS))
@@ -73,18 +71,14 @@ def company_top_lists(
 
 
 def company_signals(
-    companies: DataFrame,
-    postings: DataFrame,
-    skills: DataFrame,
-    as_of: date,
-    windows: Sequence[int] = COMPANY_WINDOWS,
+    companies: DataFrame, tagged: DataFrame, as_of: date, windows: Sequence[int] = COMPANY_WINDOWS
 ) -> DataFrame:
     """One day's snapshot of each company's volume, velocity, median pay, top skills and top roles.
 
-    Real postings count whether active or not, and medians pool all currencies. A company has no
-    row for a window in which it posted nothing.
+    ``tagged`` holds postings ``with_skills``. Real ones count whether active or not, and medians
+    pool all currencies. A company has no row for a window in which it posted nothing.
     """
-    rows = _recent_company_postings(postings, as_of, windows).withColumn(
+    rows = _recent_company_postings(tagged, as_of, windows).withColumn(
         "window_days", F.explode(windows_reaching(F.col("age"), windows))
     )
     medians = {f"median_{bound}": (bound, 50) for bound in ("salary_min", "salary_max")}
@@ -97,7 +91,7 @@ def company_signals(
     )
     return (
         exact_percentiles(rows, COMPANY_WINDOW, medians, volumes)
-        .join(company_top_lists(postings, skills, as_of, windows), COMPANY_WINDOW, "left")
+        .join(company_top_lists(tagged, as_of, windows), COMPANY_WINDOW, "left")
         .join(companies.select("company_id"), "company_id")
         .select(
             "company_id",

@@ -202,3 +202,9 @@ def with_skill_category(ranking: DataFrame, skill_aliases: DataFrame) -> DataFra
 def skill_lists(skills: DataFrame) -> DataFrame:
     """One row per tagged posting with its sorted ``skills``, at most one entry per known skill."""
     return skills.groupBy("job_id").agg(F.sort_array(F.collect_list("skill_name")).alias("skills"))
+
+
+def with_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:
+    """Add each posting's sorted ``skills``, which may be empty."""
+    joined = postings.join(skill_lists(skills), "job_id", "left")
+    return joined.withColumn("skills", F.coalesce("skills", F.array()))

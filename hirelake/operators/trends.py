@@ -77,8 +77,7 @@ def _stretches(
 
 
 def skill_demand(
-    postings: DataFrame,
-    skills: DataFrame,
+    tagged: DataFrame,
     periods: Sequence[date],
     windows: Sequence[int] = SKILL_WINDOWS,
     in_hindsight: bool = False,
@@ -89,11 +88,12 @@ def skill_demand(
     and with or without skills. A window has no end, so a posting dated ahead counts. To rebuild a
     past day, pass ``in_hindsight``: postings dated after the period are then left out.
 
-    Postings are joined and counted once. Periods and windows only add up those counts.
+    ``tagged`` holds postings ``with_skills``. They are counted once, and periods and windows only
+    add up those counts.
     """
     stretch, snapshots = _stretches(periods, windows, in_hindsight)
-    recent = postings.where(is_open() & posted_within(max(windows), min(periods))).select(
-        "job_id", "title_family", "location_country", stretch.alias("stretch")
+    recent = tagged.where(is_open() & posted_within(max(windows), min(periods))).select(
+        "skills", "title_family", "location_country", stretch.alias("stretch")
     )
 
     def per_snapshot(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -105,8 +105,8 @@ def skill_demand(
             .agg(F.sum("count").alias(name))
         )
 
-    tagged = recent.join(skills.select("job_id", "skill_name"), "job_id")
-    counts = per_snapshot(tagged, SEGMENT, "posting_count")
+    mentions = recent.withColumn("skill_name", F.explode("skills"))
+    counts = per_snapshot(mentions, SEGMENT, "posting_count")
     # One row per period and window, however many postings there are.
     totals = F.broadcast(per_snapshot(recent, (), "total"))
     share = ratio_half_even(F.col("posting_count"), F.col("total"), 6)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import instant
@@ -53,31 +53,21 @@ def ingest_records(
     """
     bootstrap_companies(warehouse, now)
     validated = validate_postings(raw)
-    outcomes = checkpoint(
-        load_outcomes(
-            validated, warehouse.read(COMPANIES), warehouse.read(JOB_POSTINGS), [report_by]
-        )
-    )
-    postings = checkpoint(
-        loading.as_postings(
-            loading.inserted_records(validated, outcomes),
-            warehouse.read(tables.TITLE_RULES),
-            now,
-            dataset_version,
-            keep=[report_by],
-        )
-    )
-    companies = employers.new_companies(loading.founding_records(outcomes), now)
+    stored = warehouse.read(COMPANIES), warehouse.read(JOB_POSTINGS)
+    outcomes = checkpoint(load_outcomes(validated, *stored, keep=[report_by]))
+    inserted = spread(checkpoint(loading.inserted_records(validated, outcomes)))
 
+    title_rules, aliases = map(warehouse.read, (tables.TITLE_RULES, tables.SKILL_ALIASES))
+    companies = employers.new_companies(loading.founding_records(outcomes), now)
     before = warehouse.version
     warehouse.publish(
         append_new_rows(warehouse, COMPANIES, companies, ["company_id"]),
-        Append(JOB_POSTINGS, postings),
-        Append(JOB_SKILLS, tag_postings(spread(postings), warehouse.read(tables.SKILL_ALIASES))),
+        Append(JOB_POSTINGS, loading.as_postings(inserted, title_rules, now, dataset_version)),
+        Append(JOB_SKILLS, tag_postings(inserted, aliases)),
         quarantine_records(warehouse, validated),
         *along_with,
     )
-    added_skills = warehouse.read_written_after(JOB_SKILLS, before).join(postings, "job_id")
+    added_skills = warehouse.read_written_after(JOB_SKILLS, before).join(inserted, "job_id")
     return loading.load_tally(outcomes, added_skills, report_by)
 
 
@@ -107,7 +97,7 @@ def ingest_responses(
 
     is_total = F.col("is_total")
 
-    def snapshot_size(table: tables.Table):
+    def snapshot_size(table: tables.Table) -> Column:
         rows = written.where(F.col("table_name") == table.name).agg(F.sum("rows_written"))
         return F.when(is_total, rows.scalar())
 

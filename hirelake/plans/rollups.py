@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.basics import derived_uuid
 from hirelake.functions.dates import instant
+from hirelake.functions.postings import is_real, posted_within
 from hirelake.operators import sketches, trends
 from hirelake.operators.signals import company_signals
+from hirelake.operators.skills import with_skills
 from hirelake.scale.joins import union_all
+from hirelake.session import checkpoint
 from hirelake.sources.tables import (
     COMPANIES,
     COMPANY_SIGNALS,
@@ -26,6 +29,18 @@ from hirelake.vocabulary import COMPANY_WINDOWS, SKILL_WINDOWS
 
 ROLLUP_TABLES = (SKILL_TRENDS, COMPANY_SIGNALS)
 
+_SNAPSHOT_INPUTS = (
+    "source_platform",
+    "is_active",
+    "posted_at",
+    "company_id",
+    "title_family",
+    "location_country",
+    "salary_min",
+    "salary_max",
+    "skills",
+)
+
 # Months by their first days, or None for all months.
 Months = Sequence[date] | None
 
@@ -61,24 +76,20 @@ def refresh_rollups(
     ``now`` is stored as the time of computation. With ``ingested_before``, the snapshots show the
     warehouse as it was at that time.
     """
-    postings = _postings_in_reach(warehouse, as_of)
-    if ingested_before:
-        postings = postings.where(F.col("ingested_at") < F.lit(instant(ingested_before)))
+    tagged = _tagged_postings(warehouse, as_of, ingested_before)
 
-    def snapshot(table: Table) -> DataFrame:
+    def snapshot(table: Table) -> Replace:
         if table is SKILL_TRENDS:
-            return _skill_snapshots(warehouse, postings, [as_of])
-        return company_signals(
-            warehouse.read(COMPANIES), postings, warehouse.read(JOB_SKILLS), as_of
-        )
-
-    before, stamp = warehouse.version, F.lit(instant(now or as_of))
-    warehouse.publish(
-        *(
-            Replace(table, snapshot(table).withColumn("computed_at", stamp), [as_of])
-            for table in rollups
-        )
-    )
+            rows = _skill_snapshots(warehouse, tagged, [as_of])
+        else:
+            rows = company_signals(warehouse.read(COMPANIES), tagged, as_of)
+        return Replace(table, rows.withColumn("computed_at", F.lit(instant(now or as_of))), [as_of])
+
+    if len(rollups) > 1:
+        # The join of postings and skills is the largest step, so both rollups share it.
+        tagged = checkpoint(tagged)
+    before = warehouse.version
+    warehouse.publish(*map(snapshot, rollups))
     return union_all(
         warehouse.read_written_after(table, before).agg(
             F.lit(table.name).alias("table_name"), F.count("*").alias("rows_written")
@@ -104,8 +115,8 @@ def backfill_skill_trends(
 
     before = warehouse.version
     if missing:
-        postings = _postings_in_reach(warehouse, missing[0])
-        rows = _skill_snapshots(warehouse, postings, missing, in_hindsight=True)
+        tagged = _tagged_postings(warehouse, missing[0])
+        rows = _skill_snapshots(warehouse, tagged, missing, in_hindsight=True)
         stamped = rows.withColumn("computed_at", F.lit(instant(now)))
         warehouse.publish(Replace(SKILL_TRENDS, stamped, missing))
     return warehouse.read_written_after(SKILL_TRENDS, before)
@@ -132,18 +143,24 @@ def _postings_of(warehouse: Warehouse, months: Months) -> DataFrame:
     return warehouse.read_partitions(JOB_POSTINGS, months)
 
 
-def _postings_in_reach(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """The postings, without the months that even the longest window does not reach."""
-    earliest = as_of - timedelta(max(*SKILL_WINDOWS, *COMPANY_WINDOWS))
-    return warehouse.read(JOB_POSTINGS, since=earliest.replace(day=1))
+def _tagged_postings(
+    warehouse: Warehouse, first_period: date, ingested_before: datetime | None = None
+) -> DataFrame:
+    """What snapshots need of the real postings that their longest window reaches."""
+    reach = max(*SKILL_WINDOWS, *COMPANY_WINDOWS)
+    first_month = (first_period - timedelta(reach)).replace(day=1)
+    postings = warehouse.read(JOB_POSTINGS, since=first_month).where(
+        is_real() & posted_within(reach, first_period)
+    )
+    if ingested_before:
+        postings = postings.where(F.col("ingested_at") < F.lit(instant(ingested_before)))
+    return with_skills(postings, warehouse.read(JOB_SKILLS)).select(*_SNAPSHOT_INPUTS)
 
 
 def _skill_snapshots(
-    warehouse: Warehouse, postings: DataFrame, periods: Sequence[date], in_hindsight: bool = False
+    warehouse: Warehouse, tagged: DataFrame, periods: Sequence[date], in_hindsight: bool = False
 ) -> DataFrame:
-    demand = trends.skill_demand(
-        postings, warehouse.read(JOB_SKILLS), periods, in_hindsight=in_hindsight
-    )
+    demand = trends.skill_demand(tagged, periods, in_hindsight=in_hindsight)
     history = warehouse.read(SKILL_TRENDS, since=trends.YEAR_AGO.span(periods)[0])
     group = (F.col(name).cast("string") for name in (*trends.SNAPSHOT, *trends.SEGMENT))
     return trends.with_changes(demand, history, periods).withColumn(

@@ -14,9 +14,15 @@ from hirelake.sources.warehouse import Append, Warehouse
 COMPACT_AT_WRITES = 16
 
 
-def stream_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """Follow a folder, or a glob, to which Parquet files with a table's schema are added."""
-    return spark.readStream.schema(table.ddl).parquet(path, recursiveFileLookup=True)
+def stream_table(
+    spark: SparkSession, table: Table, path: str, increment_bytes: int = 2**40
+) -> DataFrame:
+    """Follow a folder, or a glob, to which Parquet files with a table's schema are added.
+
+    A backlog is worked off in increments of about ``increment_bytes``, so a failure repeats little.
+    """
+    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", increment_bytes)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def on_each_increment(

@@ -2,7 +2,8 @@
 
 Input may come in any order. Boards deliver postings months late, so there are no watermarks and
 nothing is ever dropped. Each tracker starts a query that upserts changed rows into its table;
-``checkpoint`` and ``every`` are those of ``on_each_increment``.
+``checkpoint`` and ``every`` are those of ``on_each_increment``. Trackers that run side by side may
+share a warehouse folder, but each needs a ``Warehouse`` object of its own.
 """
 
 from __future__ import annotations
@@ -158,7 +159,7 @@ def track_skill_counts(
     )
 
     def add(new_pairs: DataFrame, number: int) -> None:
-        # Also a replayed increment has to be computed, or the join would not save its state.
+        # Even a replayed increment has to be computed, or the join would not save its state.
         gains = session.checkpoint(
             new_pairs.groupBy(*SEGMENT).agg(
                 F.count("*").alias("posting_count"),

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.operators import demand, directory, lifecycle, market, rankings, salaries, signals
+from hirelake.operators.skills import with_skills
 from hirelake.sources.tables import (
     COMPANIES,
     COMPANY_SIGNALS,
@@ -114,7 +115,8 @@ def test_a_benchmark_needs_ten_postings_and_takes_halves_to_even():
     benchmark = salaries.salary_benchmarks(postings, *request)
     assert tuples(benchmark, "sample_size", "p50", "p75") == [(10, 100_002, None)]
     assert salaries.salary_benchmarks(postings.where("job_id != 'j1'"), *request).isEmpty()
-    snapshot = signals.company_signals(companies, postings, frame(JOB_SKILLS), TODAY, [90])
+    untagged = with_skills(postings, frame(JOB_SKILLS))
+    snapshot = signals.company_signals(companies, untagged, TODAY, [90])
     assert tuples(snapshot.drop("company_id", "period")) == [
         (90, 10, 10, 16.7, [], ["Data Science"], 100_001, None)
     ]
@@ -164,8 +166,16 @@ def test_a_repost_chain_breaks_only_after_more_than_thirty_days():
     assert tuples(chains, "first_job_id", "postings", "platforms") == [("j1", 3, 2), ("j5", 2, 1)]
 
 
+def test_pairs_ignore_rare_skills_but_not_their_postings():
+    lists = ["a b"] * 3 + ["a", " ".join(f"rare{n}" for n in range(20_000))]
+    skills = frame(JOB_SKILLS, tags(**{f"j{n}": names for n, names in enumerate(lists, 1)}))
+    pairs = demand.skill_cooccurrence(frame(JOB_POSTINGS, [{}] * 6), skills)
+
+    assert tuples(pairs) == [("a", "b", 3, 4, 3, 3 * 5 / (4 * 3), 3 / 4)]
+
+
 def test_every_subset_of_a_frequent_stack_is_reported():
-    lists = ["a b c d e"] * 10 + ["a b z"] * 9 + [" ".join(f"rare{n}" for n in range(60))]
+    lists = ["a b c d e"] * 10 + ["a b z"] * 9 + [" ".join(f"rare{n}" for n in range(20_000))]
     skills = frame(JOB_SKILLS, tags(**{f"j{n}": names for n, names in enumerate(lists, 1)}))
     sets = demand.frequent_skill_sets(frame(JOB_POSTINGS, [{}] * 21), skills)
 

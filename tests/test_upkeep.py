@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from hirelake.operators import classification, trends
+from hirelake.operators.skills import with_skills
 from hirelake.plans import maintenance, reclassify, rollups
 from hirelake.sources.tables import (
     CLASSIFIER_REPLIES,
@@ -29,7 +30,7 @@ def test_a_window_starts_at_midnight_and_has_no_end():
     postings = frame(JOB_POSTINGS, [{"posted_at": time} for time in times])
     skills = frame(JOB_SKILLS, tags(j1="SQL", j2="SQL", j3="Go", j6="SQL"))
 
-    demand = trends.skill_demand(postings, skills, [TODAY], [7])
+    demand = trends.skill_demand(with_skills(postings, skills), [TODAY], [7])
     assert mapping(demand, "skill_name", "posting_share") == {"SQL": 0.25, "Go": 0.25}
 
 
@@ -40,9 +41,8 @@ def test_changes_use_the_snapshot_nearest_to_a_month_or_a_year_ago():
         for skill, own in ages.items()
         for n, age in enumerate(own, 1)
     ]
-    demand = trends.skill_demand(
-        frame(JOB_POSTINGS, [{}]), frame(JOB_SKILLS, tags(j1=" ".join(ages))), [TODAY], [30]
-    )
+    tagged = with_skills(frame(JOB_POSTINGS, [{}]), frame(JOB_SKILLS, tags(j1=" ".join(ages))))
+    demand = trends.skill_demand(tagged, [TODAY], [30])
     changed = trends.with_changes(demand, frame(SKILL_TRENDS, history), [TODAY])
 
     assert tuples(changed, "skill_name", "mom_change", "yoy_change") == [
