@@ -83,7 +83,8 @@ def refresh_rollups(
             rows = _skill_snapshots(warehouse, tagged, [as_of])
         else:
             rows = company_signals(warehouse.read(COMPANIES), tagged, as_of)
-        return Replace(table, rows.withColumn("computed_at", F.lit(instant(now or as_of))), [as_of])
+        stamped = rows.withColumn("computed_at", F.lit(instant(now or as_of)))
+        return Replace(table, stamped, [as_of], rebalance=False)
 
     if len(rollups) > 1:
         # The join of postings and skills is the largest step, so both rollups share it.

@@ -36,8 +36,8 @@ _PUBLISHING = threading.Lock()
 class Change:
     """Rows to be written to a table.
 
-    Rebalancing gives a small partition one file and splits a large one over many tasks. Rows that
-    were read partition by partition and not shuffled since can do without.
+    Rebalancing gives a small partition one file and splits a large one over many tasks. Rows of a
+    single partition, or read partition by partition and not shuffled since, can do without.
     """
 
     table: Table
