@@ -92,10 +92,11 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def relative_errors(predictions: DataFrame) -> DataFrame:
-    """How far estimates are from posted salaries, as a fraction of the posted amount."""
+    """How far estimates are off, as a fraction of posted pay, per currency and for ``all``."""
     posted = F.col("posted_salary_min")
     errors = predictions.where(posted > 0).select(
-        (F.abs(F.col("inferred_salary_min") - posted) / posted).alias("error")
+        F.explode(F.array(F.lit("all"), "salary_currency")).alias("currency"),
+        (F.abs(F.col("inferred_salary_min") - posted) / posted).alias("error"),
     )
     wanted = {"median_error": ("error", 50), "p90_error": ("error", 90)}
-    return exact_percentiles(errors, [], wanted, [F.count("*").alias("postings")])
+    return exact_percentiles(errors, ["currency"], wanted, [F.count("*").alias("postings")])

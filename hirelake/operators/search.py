@@ -99,21 +99,20 @@ def matching_postings(
     """Answer several searches in one scan: a row per match, with its ``request`` number from 1."""
     conditions = [search.condition() for search in searches]
     requests = F.array(*(F.when(test, number) for number, test in enumerate(conditions, 1)))
-    candidates = postings.where(reduce(or_, conditions))
-
+    # All other filters come before the join with skills, so that no description is shuffled.
+    matches = (
+        postings.where(reduce(or_, conditions))
+        .withColumn("request", F.explode(requests))
+        .where(F.isnotnull("request"))
+    )
     needs = [search.skill_names() for search in searches]
-    has_skills = F.lit(True)
     if any(needs):
         asked_for = skills.where(F.col("skill_name").isin(sorted(set().union(*needs))))
         how = "inner" if all(needs) else "left"
-        candidates = candidates.join(skill_lists(asked_for), "job_id", how)
         needed = F.element_at(constant(needs, "array<array<string>>"), F.col("request"))
-        has_skills = F.size(F.array_except(needed, F.coalesce("skills", F.array()))) == 0
-    return (
-        candidates.withColumn("request", F.explode(requests))
-        .where(F.isnotnull("request") & has_skills)
-        .select("request", *postings.columns)
-    )
+        lacking = F.array_except(needed, F.coalesce("skills", F.array()))
+        matches = matches.join(skill_lists(asked_for), "job_id", how).where(F.size(lacking) == 0)
+    return matches.select("request", *postings.columns)
 
 
 def sort_keys(sort: str | None) -> list[Column]:

@@ -31,7 +31,7 @@ INFERRED_SALARIES = Table(
     "job_id string, salary_min double, salary_currency string, salary_source string",
 )
 PAY_MODEL_ERRORS = Table(
-    "pay_model_errors", "postings bigint, median_error double, p90_error double"
+    "pay_model_errors", "currency string, postings bigint, median_error double, p90_error double"
 )
 ROLE_PROFILES = Table("role_profiles", "cluster_id int, postings bigint, top_skills array<string>")
 

@@ -34,10 +34,6 @@ def exact_percentiles(
     a larger group are counted in narrow bands. The band totals show which bands hold the wanted
     ranks, and only those bands are sorted, each on its own.
     """
-    if not keys:
-        as_one_group = df.withColumn("_all", F.lit(True))
-        return exact_percentiles(as_one_group, ["_all"], wanted, also, gathered_rows).drop("_all")
-
     large = checkpoint(
         df.groupBy(*keys).count().where(F.col("count") > gathered_rows).drop("count")
     )

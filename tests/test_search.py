@@ -1,5 +1,6 @@
 """Job search, paging and detail records."""
 
+import re
 from uuid import UUID
 
 import pytest
@@ -115,3 +116,12 @@ def test_filters_reach_the_scan_and_descriptions_stay_unread(spark, data_dir):
     )
 
     assert "EqualTo(location_country,DE)" in plan and "description" not in plan
+
+
+def test_a_text_search_for_skills_shuffles_no_text(spark, data_dir, session_settings):
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    postings, skills = (table.read(spark, data_dir) for table in (JOB_POSTINGS, JOB_SKILLS))
+    matches = search.matching_postings(postings, skills, [Search(text="cook", skills="SQL")])
+
+    shuffled = re.findall(r"\) Exchange\n(Input .*)", plan_of(matches.select("job_id")))
+    assert shuffled and "description" not in "".join(shuffled)

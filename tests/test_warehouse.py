@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from hirelake.plans.writes import append_new_rows, update_postings
-from hirelake.session import scratch_folder, shared_folder
+from hirelake.session import checkpoint, scratch_folder, shared_folder
 from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, SKILL_TRENDS, Table
 from hirelake.sources.warehouse import Append, Replace, Warehouse
 from hirelake.streaming import increments
@@ -109,6 +109,17 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "work") != scratch_folder(spark, "work")
 
 
+def test_a_checkpoint_outlives_everything_that_executors_hold(spark):
+    random_ids = checkpoint(
+        spark.range(50).selectExpr("reflect('java.util.UUID', 'randomUUID') id")
+    )
+    before = values(random_ids, "id")
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+    assert values(random_ids, "id") == before
+
+
 def session_on(master, folder):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=id)
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
