@@ -255,12 +255,10 @@ def test_salaries_are_inferred_without_a_look_at_held_out_pay(spark, data_dir, t
     )
     assert error <= 0.2
     assert all(0 < guess < np.inf for _, _, guess in rows)
-    assert values(
-        warehouse.read(training.PAY_MODEL_ERRORS), "median_error"
-    ) == [pytest.approx(error)]
-    assert tuples(
-        warehouse.read(training.INFERRED_SALARIES), "job_id", "salary_min", "salary_source"
-    ) == [
+    reported = mapping(warehouse.read(training.PAY_MODEL_ERRORS), "currency", "median_error")
+    assert reported["all"] == pytest.approx(error)
+    stored = warehouse.read(training.INFERRED_SALARIES)
+    assert tuples(stored, "job_id", "salary_min", "salary_source") == [
         (job, guess, "inferred") for job, posted, guess in rows if (posted or 0) <= 0
     ]
 
