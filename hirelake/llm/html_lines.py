@@ -139,6 +139,11 @@ class _Page:
         while self.current.tag in _ENDS.get(tag, ()):
             self._close()
 
+        # A table cell that holds blocks is there for the layout, and stands apart from the others.
+        cell = self.current
+        if tag in _BLOCKS and cell.tag == "td" and not cell.in_article:
+            cell.level = cell.parent.level + 2
+
         parent, words = self.current, _purpose_words(attributes) if attributes else set()
         is_main = tag == "main" or "role=main" in words
         named = tag in _FURNITURE - {"header"} or not words.isdisjoint(_FURNITURE_WORDS)
