@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hirelake.session import get_spark
 from hirelake.sources.tables import Table
@@ -18,7 +19,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "2g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -27,6 +28,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -50,6 +53,28 @@ def session_settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all that the test's jobs checkpoint, write or fetch, in that order."""
+    plans = []
+
+    def record(owner: type, action: str) -> None:
+        run = getattr(owner, action)
+
+        def recorded(self, *arguments, **options):
+            rows = self._df if owner is DataFrameWriter else self
+            execution = rows._jdf.queryExecution()
+            plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+            return run(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, action, recorded)
+
+    for action in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
+        record(type(spark.range(0)), action)
+    record(DataFrameWriter, "parquet")
+    return plans
+
+
 @pytest.fixture
 def stopped_after_writing(monkeypatch):
     """Within this context, a job dies right after it has written the files of the given table."""
