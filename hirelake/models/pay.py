@@ -1,7 +1,9 @@
 """A model of minimum pay, for the postings that state none.
 
-Pay is taken to be a product of factors for currency, country, level, role, employer and skills, so
-its logarithm is fitted by ridge regression. A term that was never seen has the factor 1.
+Pay is taken to be its currency's level times factors for country, seniority, role, employer and
+skills. The levels are medians and take no penalty, so a rare currency is as well served as a common
+one. The factors are fitted to every example by ridge regression on logarithms, with Huber's loss,
+under which a mistyped salary pulls no harder than a mildly unusual one.
 """
 
 from __future__ import annotations
@@ -10,18 +12,20 @@ import math
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.pay import local_currency
 from hirelake.functions.postings import best_title, is_real
+from hirelake.functions.rules import collect_rules
 from hirelake.functions.text import or_empty, words
-from hirelake.models.features import commonest_terms, posted_before, terms_of
+from hirelake.models.features import posted_before, terms_of
 from hirelake.operators.skills import with_skills
 from hirelake.scale.percentiles import exact_percentiles
 
+# Each value of these gets a factor of its own. Open-ended terms are hashed instead.
 FACTS = (
     "salary_currency",
     "location_country",
@@ -31,16 +35,16 @@ FACTS = (
     "employment_type",
     "company_stage",
     "employee_count_range",
-    "industry",
 )
 # Few enough for the normal equations, which take a single pass over the postings.
-MAX_TERMS = 1_000
+HASHED_TERMS = 1_024
 RIDGE_PENALTY = 0.002
-# A salary this many times above or below a first fit is taken for a typing error.
-OUTLIER_FACTOR = 3
+# A salary counts in full up to this factor above or below its estimate, and less beyond.
+FULL_WEIGHT_FACTOR = 1.5
+FITS = 2
 
-# Log salaries are multiples of this step. Their sums are then exact in any order of addition.
-_LOG_STEP = 2**-10
+# Logarithms and weights are multiples of this step, so their sums are exact in any order.
+_STEP = 2**-10
 
 
 def examples(
@@ -49,6 +53,11 @@ def examples(
     """Each real posting's terms. ``is_training`` marks those with pay before the cut-off."""
     currency = F.coalesce("salary_currency", local_currency(F.col("location_country")))
     facts = F.array(*(F.concat(F.lit(f"{name}="), or_empty(name)) for name in FACTS))
+    terms = F.concat(
+        terms_of("industry", F.array(or_empty("industry"))),
+        terms_of("title", F.array_distinct(words(best_title()))),
+        terms_of("skill", "skills"),
+    )
     return (
         with_skills(postings.where(is_real()), skills)
         .join(companies, "company_id", "left")
@@ -58,34 +67,62 @@ def examples(
             F.col("salary_min").alias("posted_salary_min"),
             "salary_currency",
             ((F.zeroifnull("salary_min") > 0) & posted_before(cut_off)).alias("is_training"),
-            F.concat(
-                facts,
-                terms_of("title", F.array_distinct(words(best_title()))),
-                terms_of("skill", "skills"),
-            ).alias("terms"),
+            facts.alias("facts"),
+            # Hashed under two names, terms that collide once can still be told apart.
+            F.concat(terms, terms_of("again", terms)).alias("terms"),
         )
     )
 
 
 def fit(training: DataFrame) -> PipelineModel:
-    """Fit the model to at least one example: first to all, then without the outliers."""
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        commonest_terms(training, "terms", MAX_TERMS), inputCol="terms", outputCol="features"
-    )
-    rows = vectorizer.transform(training).withColumn(
-        "label", F.rint(F.log("posted_salary_min") / _LOG_STEP) * _LOG_STEP
-    )
-    regression = LinearRegression(regParam=RIDGE_PENALTY, standardization=False, solver="normal")
-    first_fit = regression.fit(rows)
+    """Fit the model to at least one example, by turns the currencies' levels and the factors."""
+    facts = collect_rules(training.select(F.explode("facts").alias("fact")).distinct(), "fact")
+    encoders = [
+        CountVectorizerModel.from_vocabulary([row.fact for row in facts], "facts", "fact_vector"),
+        HashingTF(inputCol="terms", outputCol="term_vector", numFeatures=HASHED_TERMS),
+        VectorAssembler(inputCols=["fact_vector", "term_vector"], outputCol="features"),
+    ]
+    rows = PipelineModel(encoders).transform(training)
+    regression = LinearRegression(regParam=RIDGE_PENALTY, standardization=False, weightCol="weight")
+    reach = math.log(FULL_WEIGHT_FACTOR)
     miss = F.abs(F.col("label") - F.col("prediction"))
-    plausible = first_fit.transform(rows).where(miss <= math.log(OUTLIER_FACTOR)).drop("prediction")
-    final_fit = first_fit if plausible.isEmpty() else regression.fit(plausible)
-    return PipelineModel([vectorizer, final_fit])
+
+    scored = rows.withColumn("prediction", F.lit(0.0))
+    for _ in range(FITS):
+        factors = regression.fit(
+            _currency_levels(scored)
+            .transform(scored)
+            .withColumn("label", _stepped(F.log("posted_salary_min") - F.col("level")))
+            .withColumn("weight", _stepped(reach / F.greatest(miss, F.lit(reach))))
+            .drop("prediction")
+        )
+        scored = factors.transform(rows)
+    return PipelineModel([*encoders, factors, _currency_levels(scored)])
+
+
+def _stepped(value: Column) -> Column:
+    return F.rint(value / _STEP) * _STEP
+
+
+def _currency_levels(scored: DataFrame) -> SQLTransformer:
+    """The stage that adds a ``level``: the median log pay that a currency's factors leave over.
+
+    A currency that was never seen gets the level of the commonest.
+    """
+    left_over = _stepped(F.log("posted_salary_min") - F.col("prediction"))
+    per_currency = scored.groupBy(F.hex("salary_currency").alias("code")).agg(
+        F.median(left_over).alias("level"), F.count("*").alias("postings")
+    )
+    levels = collect_rules(per_currency, "code")
+    cases = " ".join(f"WHEN '{row.code}' THEN {row.level}D" for row in levels)
+    usual = max(levels, key=lambda row: row.postings).level
+    level = f"CASE hex(salary_currency) {cases} ELSE {usual}D END"
+    return SQLTransformer(statement=f"SELECT *, {level} AS level FROM __THIS__")
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Give examples an ``inferred_salary_min``, in whole units of their own currency."""
-    estimate = F.greatest(F.rint(F.exp("prediction")), F.lit(1.0))
+    estimate = F.greatest(F.rint(F.exp(F.col("level") + F.col("prediction"))), F.lit(1.0))
     return model.transform(rows).select(
         "job_id", "posted_salary_min", estimate.alias("inferred_salary_min"), "salary_currency"
     )

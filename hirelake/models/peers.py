@@ -1,8 +1,10 @@
 """Companies that hire for a similar mix of skills.
 
-Similarity is the cosine of two companies' postings per skill. To avoid comparing all pairs, k-means
-divides the companies into cells, and each company looks only into the cells nearest to it. Inside
-a cell, similarities are exact. A crowded or much visited cell is cut into blocks of bounded size.
+Similarity is the cosine of two companies' postings per skill. To avoid comparing all pairs, the
+companies are sorted by a random draw from all of their skills, in which heavier skills tend to come
+first (weighted MinHash). Similar companies often draw alike and so land in one block of that order,
+and inside a block similarities are exact. Nothing is fitted, and the work per company is one block
+for each order, whose number grows with the logarithm of the number of companies.
 """
 
 from __future__ import annotations
@@ -12,32 +14,25 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.postings import is_real
-from hirelake.models.features import commonest_terms
 from hirelake.operators.skills import skill_lists
-from hirelake.scale.ranking import top_per_group
+from hirelake.scale.ranking import top_per_group, with_position
 from hirelake.session import checkpoint, ship_with_tasks
-from hirelake.sources.tables import no_rows
 from hirelake.vocabulary import require_between
 
 ship_with_tasks(__name__)
 
-# The cell centres travel with the tasks: at most 8 MB at these two limits.
-MAX_CELLS = 4_096
-ROUTING_SKILLS = 256
-# The most residents, and the most visitors, that one task compares at a time.
-BLOCK_COMPANIES = 2_000
-
-# Centres are fitted to about this many companies per cell. All companies are then placed.
-_FITTED_PER_CELL = 50
-# A tiny cell that everyone visits, so that a company among empty cells still finds enough peers.
-_COMMON_CELL = -1
-_SEED = 5
+# The most companies that one task compares at a time.
+BLOCK_COMPANIES = 1_000
+# How many more orders are drawn each time that the number of blocks doubles.
+ORDERS_PER_DOUBLING = 6
+
+# This many drawn skills decide a company's place in an order.
+_DRAWN_SKILLS = 8
+_SKILLS_PER_PRODUCT = 4_096
 _CANDIDATES = "company_id string, peer_id string, similarity double"
 
 
@@ -60,118 +55,63 @@ def hiring_profiles(postings: DataFrame, skills: DataFrame, min_postings: int =
 def company_peers(
     profiles: DataFrame,
     peers: int = 5,
-    visited_cells: int | None = None,
+    orders: int | None = None,
     block_companies: int = BLOCK_COMPANIES,
 ) -> DataFrame:
-    """Rank each company's most similar others. More ``visited_cells`` miss fewer true peers."""
+    """Rank each company's most similar others. More ``orders`` miss fewer true peers."""
     require_between("peers", peers, 1, 100)
+    require_between("block_companies", block_companies, 2 * peers + 2)
     profiles = checkpoint(profiles)
-    companies = profiles.count()
-    candidates = no_rows(profiles.sparkSession, _CANDIDATES)
-    if companies > 1:
-        cells = _nearest_cells(profiles, companies, visited_cells)
-        squares = F.aggregate("counts", F.lit(0.0), lambda total, count: total + F.pow(count, 2))
-        placed = checkpoint(profiles.withColumns({"cells": cells, "squared_length": squares}))
-        candidates = (
-            _blocks(placed, peers, block_companies)
-            .groupBy("cell", "resident_part", "visitor_part")
-            .applyInArrow(lambda block: _closest_in_block(block, peers), _CANDIDATES)
-        )
+    companies = max(profiles.count(), 1)
+    blocks = math.ceil(companies / block_companies)
+    orders = orders or 1 + math.ceil(ORDERS_PER_DOUBLING * math.log2(blocks))
+
+    copies = profiles.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
+    drawn = copies.withColumn("draw", _drawn_skills(F.col("order")))
+    candidates = (
+        with_position(drawn, "place", ["draw", "company_id"], ["order"])
+        .withColumn("block", F.expr(f"(place - 1) * {blocks} div {companies}"))
+        .drop("draw")
+        .groupBy("order", "block")
+        .applyInArrow(lambda block: _closest_in_block(block, peers), _CANDIDATES)
+        .distinct()
+    )
     ranked = top_per_group(candidates, ["company_id"], [F.desc("similarity"), "peer_id"], peers)
     return ranked.select("company_id", "rank", "peer_id", "similarity")
 
 
-def _count_matrix(skills: pa.Array, counts: pa.Array, vocabulary: pa.Array) -> np.ndarray:
-    """One row per profile and one column per vocabulary entry. Other skills are left out."""
-    columns = pc.index_in(pc.list_flatten(skills), vocabulary).fill_null(len(vocabulary))
-    rows = np.repeat(np.arange(len(skills)), pc.list_value_length(skills).to_numpy())
-    matrix = np.zeros((len(skills), len(vocabulary) + 1))
-    matrix[rows, columns.to_numpy()] = pc.list_flatten(counts).to_numpy()
-    return matrix[:, :-1]
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
-
-
-def _nearest_cells(profiles: DataFrame, companies: int, visited_cells: int | None) -> Column:
-    """Fit the cells, and build the expression for a company's nearest ones, its own first."""
-    cells = min(MAX_CELLS, math.ceil(math.sqrt(companies)))
-    visited = visited_cells or max(8, math.ceil(2 * math.sqrt(cells)))
-    vocabulary = pa.array(commonest_terms(profiles, "skills", ROUTING_SKILLS))
-
-    def directions(skills: pa.Array, counts: pa.Array) -> np.ndarray:
-        matrix = _count_matrix(skills, counts, vocabulary)
-        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1)
-
-    def embed(skills: pa.Array, counts: pa.Array) -> pa.Array:
-        return _as_lists(directions(skills, counts))
-
-    fitted_to = profiles.sample(min(1.0, cells * _FITTED_PER_CELL / companies), seed=_SEED)
-    features = array_to_vector(F.arrow_udf(embed, "array<double>")("skills", "counts"))
-    k_means = KMeans(k=cells, seed=_SEED, initMode="random", maxIter=5)
-    model = k_means.fit(checkpoint(fitted_to.select(features.alias("features"))))
-    centres = np.array(model.clusterCenters())
-    centres /= np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1e-12)
-
-    def nearest(skills: pa.Array, counts: pa.Array) -> pa.Array:
-        closeness = directions(skills, counts) @ centres.T
-        return _as_lists(np.argsort(-closeness, axis=1)[:, :visited].astype(np.int32))
-
-    return F.arrow_udf(nearest, "array<int>")("skills", "counts")
-
-
-def _blocks(placed: DataFrame, peers: int, block_companies: int) -> DataFrame:
-    """Lay out residents and visitors so that each visitor meets each resident of a cell once."""
-    # Among companies with one and the same profile, a few serve as peers as well as all would.
-    distinct_enough = top_per_group(placed, ["skills", "counts"], ["company_id"], peers + 1)
-    first_few = placed.select("company_id").orderBy("company_id").take(peers + 1)
-    is_common = F.col("company_id").isin([row.company_id for row in first_few])
-    home = F.when(is_common, _COMMON_CELL).otherwise(F.get("cells", 0))
-    residents = distinct_enough.drop("rank").withColumn("cell", home)
-    visitors = placed.withColumn("cell", F.explode(F.array_append("cells", _COMMON_CELL)))
-    present = (
-        residents.withColumn("is_resident", F.lit(True))
-        .unionByName(visitors.withColumn("is_resident", F.lit(False)))
-        .drop("cells")
-    )
+def _drawn_skills(seed: Column) -> Column:
+    """Hashes of the first skills in a race that each runs at the speed of its squared count."""
 
-    is_resident = F.col("is_resident")
-    sides = {"resident_part": is_resident, "visitor_part": ~is_resident}
-    parts_per_cell = present.groupBy("cell").agg(
-        *(F.ceil(F.count_if(side) / block_companies).alias(name) for name, side in sides.items())
-    )
-    # At most MAX_CELLS + 1 rows.
-    blocks = present.join(F.broadcast(parts_per_cell.where("resident_part > 0")), "cell")
-    for name, side in sides.items():
-        own_part = F.array(F.pmod(F.xxhash64("company_id"), F.col(name)))
-        every_part = F.sequence(F.lit(0), F.col(name) - 1)
-        blocks = blocks.withColumn(name, F.explode(F.when(side, own_part).otherwise(every_part)))
-    return blocks
+    def runner(skill: Column, count: Column) -> Column:
+        luck = (F.shiftrightunsigned(F.xxhash64(seed, skill), 11) + 1) / 2.0**53
+        return F.struct(-F.log(luck) / F.pow(count, 2), F.hash(seed, skill).alias("skill"))
+
+    return F.slice(F.sort_array(F.zip_with("skills", "counts", runner))["skill"], 1, _DRAWN_SKILLS)
 
 
 def _closest_in_block(block: pa.Table, peers: int) -> pa.Table:
-    """Each visitor's most similar residents, never itself."""
-    # A skill that only one company in the block has adds to its length but to no product.
-    _, one_row_each = np.unique(block["company_id"].to_numpy(), return_index=True)
-    holders = pc.value_counts(pc.list_flatten(block["skills"].take(one_row_each)))
-    shared_skills = holders.field("values").filter(pc.greater(holders.field("counts"), 1))
-    matrix = _count_matrix(block["skills"], block["counts"], shared_skills)
-
-    is_resident = block["is_resident"].to_numpy()
-    squared_lengths = block["squared_length"].to_numpy()
-    visitors, residents = np.flatnonzero(~is_resident), np.flatnonzero(is_resident)
-
-    similarity = matrix[visitors] @ matrix[residents].T
-    similarity /= np.sqrt(np.outer(squared_lengths[visitors], squared_lengths[residents]))
-    kept = min(peers + 1, len(residents))
-    best = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept]
-    found = pa.table(
+    """Each company's most similar others in the block, the first by id among equals."""
+    block = block.sort_by("company_id").combine_chunks()
+    rows = pc.list_parent_indices(block["skills"]).to_numpy()
+    skills = pc.list_flatten(block["skills"]).combine_chunks().dictionary_encode().indices
+    parts, columns = np.divmod(skills.to_numpy(), _SKILLS_PER_PRODUCT)
+    counts = pc.list_flatten(block["counts"]).to_numpy()
+
+    products = np.zeros((len(block), len(block)))
+    for part in np.unique(parts):
+        inside = parts == part
+        matrix = np.zeros((len(block), columns[inside].max() + 1))
+        matrix[rows[inside], columns[inside]] = counts[inside]
+        products += matrix @ matrix.T
+    similarity = products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
+    np.fill_diagonal(similarity, -1)
+
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, : min(peers, len(block) - 1)]
+    return pa.table(
         {
-            "company_id": block["company_id"].take(np.repeat(visitors, best.shape[1])),
-            "peer_id": block["company_id"].take(residents[best.ravel()]),
+            "company_id": block["company_id"].take(np.repeat(np.arange(len(block)), best.shape[1])),
+            "peer_id": block["company_id"].take(best.ravel()),
             "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
         }
     )
-    return found.filter(pc.not_equal(found["company_id"], found["peer_id"]))

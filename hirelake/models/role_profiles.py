@@ -5,20 +5,20 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.models.features import commonest_terms
 from hirelake.scale.joins import broadcast_if_small, join_groups
 from hirelake.scale.ranking import top_per_group
 from hirelake.session import checkpoint
 from hirelake.vocabulary import require_between
 
-# Clusters are found on the commonest skills. Distances are measured on all.
-MAX_DIMENSIONS = 4_096
 PROFILE_SKILLS = 10
 
+# Every skill is hashed to a dimension. With this many for each, few have to share one.
+_DIMENSIONS_PER_SKILL = 64
+_MAX_HASHED_DIMENSIONS = 2**18
 _SKILL_SETS_PER_TASK = 100_000
 _SEED = 12
 
@@ -27,10 +27,11 @@ def assign_profiles(lists: DataFrame, profiles: int = 12) -> DataFrame:
     """Add a ``cluster_id`` to each posting's ``skills``, by k-means on the distinct skill sets."""
     require_between("profiles", profiles, 2)
     skill_sets = checkpoint(lists.groupBy("skills").count())
-    vocabulary = commonest_terms(skill_sets, "skills", MAX_DIMENSIONS)
-    if not vocabulary:
+    known = skill_sets.select(F.explode("skills")).distinct().count()
+    if not known:
         return lists.withColumn("cluster_id", F.lit(0))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "skills", "features")
+    dimensions = min(known * _DIMENSIONS_PER_SKILL, _MAX_HASHED_DIMENSIONS)
+    vectorizer = HashingTF(inputCol="skills", outputCol="features", numFeatures=dimensions)
 
     # Starting centres are drawn per partition, so the layout is made to depend on the data alone.
     tasks = max(4, math.ceil(skill_sets.count() / _SKILL_SETS_PER_TASK))

@@ -14,7 +14,7 @@ from hirelake.operators.near_duplicates import near_duplicates
 from hirelake.plans import maintenance, training
 from hirelake.queries import market, salaries, skills
 from hirelake.queries.inputs import working_copy
-from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS
+from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, Table
 from hirelake.sources.warehouse import Replace
 from tests.builders import TODAY, ago, frame, tags, warehouse_with
 from tests.comparing import assert_same_rows, database, dicts, mapping, tuples, values
@@ -165,9 +165,8 @@ def share_of_good_peers(found, profiles):
     rows = tuples(profiles)
     place = {company: n for n, (company, _, _) in enumerate(rows)}
     names = sorted({skill for _, own, _ in rows for skill in own})
-    vectors = np.array(
-        [[dict(zip(own, counts)).get(name, 0) for name in names] for _, own, counts in rows]
-    )
+    tallies = [dict(zip(own, counts)) for _, own, counts in rows]
+    vectors = np.array([[tally.get(name, 0) for name in names] for tally in tallies])
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = vectors @ vectors.T
     np.fill_diagonal(cosines, -1)
@@ -211,10 +210,58 @@ def test_peers_among_identical_and_unrelated_companies_in_small_blocks(companies
     postings = frame(JOB_POSTINGS, [{"company_id": f"c{n}"} for n in range(companies)])
     profiles = peers.hiring_profiles(postings, frame(JOB_SKILLS, tags(**kinds)), min_postings=1)
 
-    found = peers.company_peers(profiles, visited_cells=companies, block_companies=16)
+    found = peers.company_peers(profiles, orders=companies, block_companies=16)
     assert share_of_good_peers(found, profiles) == 1
 
 
+def test_peers_are_found_by_niche_skills_among_many_commoner_ones():
+    draw = random.Random(8)
+
+    def profile(company):
+        counts = {f"common{n}": 1 for n in draw.sample(range(300), 12)}
+        counts |= {f"niche{company % 150}.{n}": draw.randint(3, 9) for n in range(4)}
+        return {"company_id": f"c{company}", "skills": [*counts], "counts": [*counts.values()]}
+
+    table = Table("profiles", "company_id string, skills array<string>, counts array<bigint>")
+    profiles = frame(table, map(profile, range(1200)))
+    assert share_of_good_peers(peers.company_peers(profiles, block_companies=50), profiles) >= 0.99
+
+
+def test_a_rare_currency_is_estimated_at_its_own_level_despite_typing_errors(tmp_path):
+    draw = random.Random(9)
+
+    def posting(currency, level, seniority):
+        # Made-up pay, of which one in twenty has two zeros too many.
+        pay = level * (1.6 if seniority == "senior" else 1) * draw.uniform(0.9, 1.1)
+        return {
+            "title_raw": f"Role w{draw.randrange(3000)}",
+            "salary_currency": currency,
+            "seniority_level": seniority,
+            "salary_min": int(pay * draw.choices([1, 100], [19, 1])[0]),
+            "posted_at": ago(60),
+        }
+
+    asked = [{"salary_currency": code, "seniority_level": "mid"} for code in ("INR", "USD", "it's")]
+    known = [posting("USD", 80_000, draw.choice(["mid", "senior"])) for _ in range(6000)]
+    known += [posting("INR", 1_800_000, "senior") for _ in range(18)]
+    warehouse = warehouse_with(tmp_path, job_postings=asked + known)
+    estimates = training.infer_salaries(warehouse, CUT_OFF, str(tmp_path / "model"))
+
+    assert mapping(estimates, "job_id", "inferred_salary_min") == pytest.approx(
+        {"j1": 1_800_000, "j2": 80_000, "j3": 80_000}, rel=0.2
+    )
+
+
+def test_rare_skills_alone_can_make_a_role_profile():
+    crowd = [[f"common{n}" for n in range(5000)]] * 3
+    niches = [[f"{niche}{n}" for n in range(50)] for niche in "aabb"]
+    table = Table("lists", "job_id int, skills array<string>")
+    lists = frame(table, [{"job_id": n, "skills": own} for n, own in enumerate(crowd + niches)])
+    clusters = mapping(role_profiles.assign_profiles(lists, 3), "job_id", "cluster_id")
+
+    assert len({clusters[0], clusters[3], clusters[5]}) == 3
+
+
 def with_postings(spark, data_dir, change):
     warehouse = working_copy(spark, data_dir)
     warehouse.publish(Replace(JOB_POSTINGS, change(warehouse.read(JOB_POSTINGS))))
