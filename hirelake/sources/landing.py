@@ -33,7 +33,7 @@ def read_responses(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_responses(spark: SparkSession, landing: str) -> DataFrame:
     """Read responses as they land, each file once."""
-    return spark.readStream.schema(FEED_RESPONSES.ddl).parquet(landing, recursiveFileLookup=True)
+    return FEED_RESPONSES.stream(spark, landing)
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:

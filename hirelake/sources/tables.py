@@ -15,6 +15,8 @@ from hirelake.functions.dates import month_start
 
 # The partition of postings without a date.
 UNDATED_MONTH = date(1970, 1, 1)
+# By default a stream silently skips files stamped over a week before the newest that it has seen.
+_ANY_FILE_AGE = "1000000d"
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,11 @@ class Table:
         """Read this table from a folder of plain exports."""
         return spark.read.schema(self.ddl).parquet(self.path_in(folder))
 
+    def stream(self, spark: SparkSession, path: str, **options: object) -> DataFrame:
+        """Follow a folder of this table's Parquet files, reading each once, however old it is."""
+        reader = spark.readStream.schema(self.ddl).options(maxFileAge=_ANY_FILE_AGE, **options)
+        return reader.parquet(path, recursiveFileLookup=True)
+
     def empty(self, spark: SparkSession) -> DataFrame:
         return no_rows(spark, self.ddl)
 

@@ -21,8 +21,7 @@ def stream_table(
 
     A backlog is worked off in increments of about ``increment_bytes``, so a failure repeats little.
     """
-    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", increment_bytes)
-    return reader.parquet(path, recursiveFileLookup=True)
+    return table.stream(spark, path, maxBytesPerTrigger=increment_bytes)
 
 
 def on_each_increment(

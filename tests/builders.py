@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -84,6 +85,13 @@ def exports(folder: Path, **rows: Iterable[dict]) -> str:
     return str(folder)
 
 
+def backdate(files: Iterable[Path], days: int = 365) -> None:
+    """Stamp files as a restore from an old backup would."""
+    for file in files:
+        stamp = file.stat().st_mtime - timedelta(days).total_seconds()
+        os.utime(file, (stamp, stamp))
+
+
 def warehouse_with(folder: Path, **rows: Iterable[dict]) -> Warehouse:
     source = exports(folder / "exports", **rows)
     return Warehouse.copy_of(SparkSession.active(), source, str(folder / "warehouse"))

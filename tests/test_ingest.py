@@ -14,7 +14,7 @@ from hirelake.sources import tables
 from hirelake.sources.landing import land_responses
 from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming.ingest import incremental_ingest
-from tests.builders import NOW, aliases, frame, response, title_rules, warehouse_with
+from tests.builders import NOW, aliases, backdate, frame, response, title_rules, warehouse_with
 from tests.comparing import assert_same_rows, database, dicts, mapping, tuples, values
 
 STORED = {
@@ -120,8 +120,11 @@ def test_a_restarted_stream_ends_like_one_load(spark, tmp_path, stopped_after_wr
     land_responses(responses.where("run_id = 1"), landing)
     with stopped_after_writing(tables.SKILL_TRENDS):
         catch_up()
+    catch_up()
+    earlier = set(tmp_path.glob("landing/*/*.parquet"))
     land_responses(responses.where("run_id = 2"), landing)
-    assert catch_up() == catch_up()
+    backdate(set(tmp_path.glob("landing/*/*.parquet")) - earlier)
+    assert Warehouse(spark, streamed.root).version < catch_up() == catch_up()
     report = ingest.ingest_landing(spark, landing, at_once.root, NOW)
 
     assert tuples(report) == [

@@ -1,4 +1,7 @@
-"""The trackers, fed in shuffled increments with restarts and a replay, end like a batch count."""
+"""The trackers, fed in shuffled increments with restarts and a replay, end like a batch count.
+
+Each increment's files are stamped a year before those of the one before.
+"""
 
 from datetime import date
 from functools import partial
@@ -13,6 +16,7 @@ from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, RAW_POSTINGS
 from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming import trackers
 from hirelake.streaming.increments import stream_table
+from tests.builders import backdate
 from tests.comparing import assert_same_rows, database
 
 INCREMENTS = 3
@@ -58,6 +62,7 @@ def test_tracker_counts_everything_once(spark, data_dir, tmp_path, name):
             (tmp_path / table.name).mkdir(exist_ok=True)
             part = rows.take(shuffled[increment::INCREMENTS])
             pq.write_table(part, tmp_path / table.name / f"{increment}.parquet")
+            backdate([tmp_path / table.name / f"{increment}.parquet"], 365 * increment)
         streams = (stream_table(spark, table, str(tmp_path / table.name)) for table in sources)
         tracker(*streams, warehouse, str(tmp_path / "checkpoint")).awaitTermination()
 
