@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirelake.functions.basics import let
+
 # Unicode white space, with the four ASCII separator controls.
 _SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
 # The look-aheads pass quickly over printable ASCII and over a lone space, which is most of a text.
@@ -16,7 +18,11 @@ _SPACE_RUN = r"(?=[^!-~])(?! [!-~])[\p{IsWhite_Space}\x1c-\x1f]+"
 BASIC_ENTITIES = (("&amp;", "&"), ("&lt;", "<"), ("&gt;", ">"), ("&nbsp;", " "))
 QUOTE_ENTITIES = (*BASIC_ENTITIES, ("&#39;", "'"), ("&quot;", '"'))
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_malformed",
+}
 
 
 def trim_space(text: Column | str) -> Column:
@@ -87,11 +93,45 @@ def mentions(text: Column | str, search: str) -> Column:
 
 
 def is_json(text: Column) -> Column:
-    """Test that the text, as a whole, is exactly one JSON value.
+    """Test that the text, as a whole, is exactly one JSON value."""
+    return F.isnotnull(_sole_value(text, "string", '"%s"', lambda value: value))
+
+
+def json_items(text: Column, field: str | None = None) -> Column:
+    """The items of a JSON array, or of the array in an object's ``field``, each as JSON text.
+
+    Other well-formed JSON has no items, and anything else gives null. Text of the expected shape
+    is parsed only once.
+    """
+    kind, ending = "array<string>", '["%s"]'
+    if field:
+        kind, ending = f"struct<{field}:{kind}>", f'{{"{field}":{ending}}}'
+
+    def items(value: Column) -> Column:
+        return F.coalesce(value[field] if field else value, F.array())
+
+    def unwrapped(parsed: Column) -> Column:
+        other_shape = F.when(is_json(text), items(F.from_json(text, kind)))
+        return F.when(parsed.isNotNull(), items(parsed[0])).otherwise(other_shape)
+
+    return let(_sole_value(text, kind, ending, lambda value: F.get(items(value), 0)), unwrapped)
+
+
+def _sole_value(
+    text: Column, kind: str, ending: str, marker_in: Callable[[Column], Column]
+) -> Column:
+    """A list of the text's value, or null unless the text is exactly one JSON value of ``kind``.
 
     The parser stops after a first value and salvages what it can of a cut-off one. So the text is
-    embedded in an object whose last field is reached only if everything before it is well-formed.
+    listed before an ``ending`` that holds its digest, which no text can contain, and that ending
+    must come out second.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"reached_end":true}'))
-    reached_end = F.from_json(wrapped, "reached_end boolean", _STRICT_JSON)["reached_end"]
-    return F.coalesce(reached_end, F.lit(False))
+    digest = F.md5(text)
+    wrapped = F.concat(F.lit('{"listed":['), text, F.format_string(f",{ending}]}}", digest))
+
+    def checked(parsed: Column) -> Column:
+        is_whole = parsed["_malformed"].isNull() & (marker_in(F.get(parsed["listed"], 1)) == digest)
+        return F.when(is_whole, F.slice(parsed["listed"], 1, 1))
+
+    schema = f"listed array<{kind}>, _malformed string"
+    return let(F.from_json(wrapped, schema, _STRICT_JSON), checked)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import month_start, utc_date
@@ -11,11 +13,16 @@ from hirelake.functions.rules import collect_rules
 from hirelake.functions.text import is_json, or_empty
 from hirelake.operators.duplicates import opening_key
 from hirelake.operators.validation import validate_postings
-from hirelake.scale.joins import union_all
 from hirelake.scale.percentiles import exact_percentiles
 from hirelake.session import checkpoint
-from hirelake.sources.boards import BOARDS, BOARDS_BY_NAME
-from hirelake.sources.feeds import counted_items, feed_records, response_items
+from hirelake.sources.boards import BOARDS, BOARDS_BY_NAME, Board
+from hirelake.sources.feeds import (
+    ITEM_IDENTITY,
+    feed_records,
+    item_records,
+    response_items,
+    with_item_ids,
+)
 from hirelake.vocabulary import DEFAULT_COUNTRY
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -47,27 +54,51 @@ def board_fetch_health(responses: DataFrame) -> DataFrame:
 def feed_attrition(responses: DataFrame, country_hints: DataFrame) -> DataFrame:
     """Per board, where delivered items are lost on their way to becoming valid records.
 
-    ``repeated`` also counts items without an id on boards that need one to tell repeats.
+    Each item counts under the first reason that applies: it is one of a board's ``notices``, is
+    ``without_id`` where the board needs one, is ``repeated``, ``incomplete`` or ``rejected`` by
+    validation. The rest are ``valid``. The responses are read once.
     """
-    delivered = responses.groupBy("board").agg(F.sum(F.array_size(response_items())).alias("items"))
-    counted = counted_items(responses).groupBy("board").agg(F.count("*").alias("counted"))
-    checked = (
-        validate_postings(feed_records(responses, country_hints))
-        .groupBy("board")
-        .agg(F.count("*").alias("records"), F.count_if("accepted").alias("valid"))
+
+    def board_that(has: Callable[[Board], bool]) -> Column:
+        return F.col("board").isin([board.name for board in BOARDS if has(board)])
+
+    items = responses.select("*", F.posexplode_outer(response_items()).alias("item_no", "item"))
+    records = item_records(
+        with_item_ids(items), country_hints, keep=["site", "id"], with_incomplete=True
     )
-    stages = union_all([delivered, counted, checked]).fillna(0)
-    return (
-        stages.groupBy("board")
-        .agg(*(F.sum(name).alias(name) for name in stages.columns[1:]))
-        .selectExpr(
-            "board",
-            "items",
-            "items - counted AS repeated",
-            "counted - records AS incomplete",
-            "records - valid AS rejected",
-            "valid",
+    has_id, repeats_ids = or_empty("id") != "", board_that(lambda board: board.repeats_ids)
+    needs_id = repeats_ids | board_that(lambda board: "source_id" in board.required)
+    may_be_notice = board_that(lambda board: board.opens_with_notice) & (F.col("item_no") == 0)
+    fate = (
+        F.when(F.isnull("item_no"), None)
+        .when(may_be_notice & ~has_id, "notices")
+        .when(needs_id & ~has_id, "without_id")
+        .when(F.isnull("description_raw"), "incomplete")
+        .when(F.col("accepted"), "valid")
+        .otherwise("rejected")
+    )
+    # The copies of an id form a group, and so do the other items that share a fate.
+    competes = repeats_ids & has_id
+    groups = (
+        validate_postings(records)
+        .withColumn("fate", fate)
+        .withColumns({"competes": competes, "id": F.when(competes, F.col("id")).otherwise(fate)})
+        .groupBy(*ITEM_IDENTITY, "competes")
+        .agg(
+            F.count("fate").alias("items"),
+            F.min_by("fate", F.struct("response_id", "item_no")).alias("fate"),
         )
+        .withColumn("repeated", F.expr("if(competes, items - 1, 0)"))
+    )
+
+    def tally(name: str) -> Column:
+        return F.expr(f"sum(if(fate = '{name}', items - repeated, 0)) AS {name}")
+
+    return groups.groupBy("board").agg(
+        F.sum("items").alias("items"),
+        *map(tally, ("notices", "without_id")),
+        F.sum("repeated").alias("repeated"),
+        *map(tally, ("incomplete", "rejected", "valid")),
     )
 
 

@@ -44,7 +44,9 @@ class Board:
     and the board's country hints to record fields. A record is dropped if its description or a
     ``required`` field is empty. On a board with ``repeats_ids``, searches overlap, and only an
     id's first item in a run counts. ``countries`` lists the country sites of a board that has
-    several, in loading order; each is a source of its own.
+    several, in loading order; each is a source of its own. With ``opens_with_notice``, a first
+    item without an id is the board's terms of use. ``namespace`` is the prefix that ``item_schema``
+    uses for an RSS extension, and that extension's address.
     """
 
     name: str
@@ -55,6 +57,8 @@ class Board:
     required: tuple[str, ...] = ()
     repeats_ids: bool = False
     countries: tuple[str, ...] = ()
+    opens_with_notice: bool = False
+    namespace: tuple[str, str] | None = None
 
 
 def _country(hint: Column) -> Column:
@@ -258,6 +262,7 @@ BOARDS = (
             apply_url string, date string""",
         fields=_remoteok,
         required=("source_id", "title_raw"),
+        opens_with_notice=True,
     ),
     Board(
         name="remotive",
@@ -315,6 +320,7 @@ BOARDS = (
             `wwr:region` string, `wwr:company` string""",
         fields=_wwr,
         required=("title_raw",),
+        namespace=("wwr", "https://rss.example/ns"),
     ),
     Board(
         name="adzuna",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from functools import cache, lru_cache, reduce
 from operator import and_
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.basics import let, look_up
 from hirelake.functions.dates import parse_iso_8601
 from hirelake.functions.rules import collect_rules, first_rule_inside, rule_list
-from hirelake.functions.text import is_json, or_empty
+from hirelake.functions.text import json_items, or_empty
 from hirelake.functions.work import modality_in
 from hirelake.scale.joins import union_all
 from hirelake.scale.partitions import spread
@@ -29,6 +30,8 @@ TECHNOLOGY_TAGS = (
 )
 
 LOADING_ORDER = ("run_id", "source_rank", "response_id", "item_no")
+# Items that agree in these are copies, on a board that repeats ids.
+ITEM_IDENTITY = ("run_id", "board", "site", "id")
 
 # The fields that a board may supply, each with its type and its value where the board does not.
 # A null modality is read from the text. A time comes parsed, or as ISO 8601 text.
@@ -87,16 +90,26 @@ def _rss_items(body: Column, item_schema: str) -> Column:
     return let(F.from_xml(wrapped, schema, _XML_OPTIONS), items)
 
 
+def _with_prefix(body: Column, prefix: str, address: str) -> Column:
+    """Rename a namespace's tags to ``prefix``, whichever prefixes the document declares for it."""
+    declaration = rf"""xmlns:([^\s=\\]+)\s*=\s*["']{re.escape(address)}["']"""
+
+    def renamed(declared: Column) -> Column:
+        is_taken = body.rlike(rf"xmlns:{prefix}\s*=") & ~F.array_contains(declared, prefix)
+        freed = F.when(is_taken, F.regexp_replace(body, f"(</?){prefix}:", "$1other:"))
+        tags = F.format_string(r"(</?)(?:\Q%s\E):", F.array_join(declared, r"\E|\Q"))
+        return F.regexp_replace(freed.otherwise(body), tags, f"$1{prefix}:")
+
+    return let(F.array_distinct(F.regexp_extract_all(body, F.lit(declaration), 1)), renamed)
+
+
 @cache
 def _board_items(board: Board) -> Column:
     body = F.col("body")
-    if board.items_at == RSS:
-        return _rss_items(body, board.item_schema)
-    if board.items_at == TOP_LEVEL:
-        listed = F.from_json(body, "array<string>")
-    else:
-        listed = F.from_json(body, f"{board.items_at} array<string>")[board.items_at]
-    return F.when(is_json(body), F.coalesce(listed, F.array()))
+    if board.items_at != RSS:
+        return json_items(body, None if board.items_at == TOP_LEVEL else board.items_at)
+    document = _with_prefix(body, *board.namespace) if board.namespace else body
+    return let(document, lambda text: _rss_items(text, board.item_schema))
 
 
 def response_items(boards: Sequence[Board] = BOARDS) -> Column:
@@ -123,19 +136,23 @@ def feed_items(responses: DataFrame, boards: Sequence[Board] = BOARDS) -> DataFr
     return responses.where(_comes_from(boards)).select("*", items).drop("body")
 
 
+def with_item_ids(items: DataFrame, boards: Sequence[Board] = BOARDS) -> DataFrame:
+    """Add each item's own ``id``, and the country ``site`` of a board that has several."""
+    has_sites = _comes_from([board for board in boards if board.countries])
+    return items.select(
+        "*",
+        F.when(has_sites, F.col("country")).alias("site"),
+        F.inline(F.array(F.from_json("item", "id string"))),
+    )
+
+
 def first_item_per_id(items: DataFrame, boards: Sequence[Board] = BOARDS) -> DataFrame:
     """Keep each id's first item per run and source, and no item without an id.
 
     This comes before any check of the content, so an empty first copy hides a complete later one.
     """
-    has_sites = _comes_from([board for board in boards if board.countries])
-    identified = items.select(
-        "*",
-        F.when(has_sites, F.col("country")).alias("_site"),
-        F.inline(F.array(F.from_json("item", "id string"))),
-    ).where(F.col("id") != "")
-    source_and_id = ["run_id", "board", "_site", "id"]
-    first = top_per_group(identified, source_and_id, ["response_id", "item_no"], 1)
+    identified = with_item_ids(items, boards).where(F.col("id") != "")
+    first = top_per_group(identified, ITEM_IDENTITY, ["response_id", "item_no"], 1)
     return first.select(items.columns)
 
 
@@ -174,10 +191,22 @@ def feed_records(
     items = counted_items(responses, boards)
     if min_tags:
         items = filter_by_tags(items, min_tags)
+    return item_records(spread(items, responses), country_hints, boards)
 
+
+def item_records(
+    items: DataFrame,
+    country_hints: DataFrame,
+    boards: Sequence[Board] = BOARDS,
+    keep: Sequence[str] = (),
+    with_incomplete: bool = False,
+) -> DataFrame:
+    """Map items to records, with the ``keep`` columns. Incomplete ones have no description."""
     hints = tuple(collect_rules(country_hints, "hint_rank"))
     platforms = {board.name: board.platform for board in boards}
-    mapped = spread(items, responses).select(
+    inline = F.inline_outer if with_incomplete else F.inline
+    mapped = items.select(
+        *keep,
         "run_id",
         _source_rank(boards).alias("source_rank"),
         "board",
@@ -185,7 +214,7 @@ def feed_records(
         "item_no",
         "fetched_at",
         look_up(F.col("board"), platforms).alias("source_platform"),
-        F.inline(_mapped_items(tuple(boards), hints)),
+        inline(_mapped_items(tuple(boards), hints)),
     )
     salary_min = F.get("salary_range", 0)
     modality_in_text = modality_in("title_raw", "description_raw")

@@ -15,8 +15,8 @@ from hirelake.queries.monitoring import board_fetch_health
 from hirelake.sources import feeds, landing
 from hirelake.sources.boards import BOARDS_BY_NAME, RSS, TOP_LEVEL
 from hirelake.sources.tables import COUNTRY_HINTS, FEED_RESPONSES
-from tests.builders import NOW, frame, response
-from tests.comparing import assert_same_rows, dicts, mapping, tuples
+from tests.builders import NOW, exports, frame, response
+from tests.comparing import assert_same_rows, dicts, mapping, plan_of, tuples
 
 HINTS = {"us": "US", "uk": "GB", "canada": "CA", "australia": "AU"}
 
@@ -166,6 +166,84 @@ def test_rss_tells_absent_elements_from_empty_ones():
     assert [record["source_id"] for record in records] == [f"wwr_{digest}" for digest in digests]
 
 
+def test_rss_extensions_are_found_by_namespace_and_not_by_prefix():
+    body = rss("<title>Cook</title><wwr:company>Big</wwr:company><wwr:region>UK</wwr:region>")
+    bodies = (body.replace("wwr", "job.s"), body.replace("rss.example", "other.example"))
+    records = read(*(response("wwr", text) for text in bodies))
+
+    assert pick(records, "company_name", "location_raw") == [("Big", "UK"), ("Unknown", "Worldwide")]
+
+
+def test_search_snippets_take_place_and_currency_from_their_request():
+    job = {"title": " Cook ", "snippet": "<b>Hybrid</b>&nbsp;R&#39;n&amp;D", "description": "No"}
+    jobs = [
+        {**job, "id": 1, "location": " Pune , MH ", "salary": "9,00,000 - 6,00,000 in 2026"},
+        {**job, "id": 2, "snippet": "", "description": "hybrid or remote", "salary": "1000 or 50k"},
+        {**job, "id": 3, "company": " Oven ", "salary": "from 1001"},
+        {**job, "id": 4, "title": " "},
+        {**job, "id": 4},
+        job,
+    ]
+    records = read(response("jooble", {"jobs": jobs}, country="IN", search_location="India"))
+
+    assert pick(records, "source_id", "company_name", "location_raw", "location_city") == [
+        ("1", "Unknown", "Pune , MH", "Pune"),
+        ("2", "Unknown", "India", "India"),
+        ("3", "Oven", "India", "India"),
+    ]
+    assert pick(records, "description_raw", "work_modality", "salary_min", "salary_max") == [
+        ("Hybrid R'n&D", "hybrid", 600_000, 900_000),
+        ("hybrid or remote", "remote", None, None),
+        ("Hybrid R'n&D", "hybrid", 1001, None),
+    ]
+    assert set(pick(records, "title_raw", "salary_currency", "posted_at")) == {("Cook", "INR", NOW)}
+
+
+def test_search_results_get_hashed_ids_and_keep_their_entities():
+    full = {
+        "title": "Cook",
+        "company_name": "Oven",
+        "description": "<p>Remote R&amp;D</p>",
+        "location": "Hybrid in Pune",
+        "apply_options": [{"link": "first"}, {"link": "second"}],
+        "detected_extensions": {"posted_at": "2026-03-01"},
+    }
+    bare = {"snippet": "Soup", "detected_extensions": {"posted_at": "3 days ago"}}
+    request = {"country": "GB", "search_text": "chef", "search_location": " Leeds , UK"}
+    body = {"jobs_results": [full, bare, {"description": "<br>", "snippet": "unused"}]}
+    records = read(response("serpapi", body, **request))
+
+    digests = [hashlib.md5(text).hexdigest()[:12] for text in (b"CookOven Leeds , UK", b" Leeds , UK")]
+    assert pick(records, "source_id", "source_url", "title_raw", "company_name", "posted_at") == [
+        (f"serp_{digests[0]}", "first", "Cook", "Oven", datetime(2026, 3, 1, tzinfo=UTC)),
+        (f"serp_{digests[1]}", None, "chef", "Unknown", NOW),
+    ]
+    assert pick(records, "description_raw", "location_raw", "work_modality") == [
+        ("Remote R&amp;D", "Hybrid in Pune", "hybrid"),
+        ("Soup", " Leeds , UK", "onsite"),
+    ]
+    assert set(pick(records, "location_city", "salary_currency")) == {("Leeds", "USD")}
+
+
+def test_category_items_keep_the_company_address_and_match_whole_hints():
+    full = {"jobDescription": "a&#39;&amp;lt;", "description": "No", "companyUrl": "https://Oven/"}
+    jobs = [
+        {**full, "id": 7, "jobGeo": " Canada ", "url": "", "jobUri": "to", "jobTitle": "Cook"},
+        {"id": "8", "description": "Soup", "jobGeo": "Canada, UK", "pubDate": "2026-03-01 08:30:00"},
+        {**full, "id": 8},
+    ]
+    records = read(response("jobicy", {"jobs": jobs}))
+
+    assert pick(records, "source_id", "source_url", "title_raw", "company_domain") == [
+        ("jobicy_7", "to", "Cook", "https://Oven/"),
+        ("jobicy_8", None, "", None),
+    ]
+    assert pick(records, "location_city", "location_country", "description_raw", "posted_at") == [
+        (" Canada ", "CA", "a&#39;<", NOW),
+        ("Canada, UK", "US", "Soup", datetime(2026, 3, 1, 8, 30, tzinfo=UTC)),
+    ]
+
+
 def test_bodies_must_be_well_formed_as_a_whole():
     feed, listing = rss("<title>Cook</title>"), '{"jobs": [{"id": 1}, null]}'
     cases = [
@@ -183,6 +261,11 @@ def test_bodies_must_be_well_formed_as_a_whole():
         ("jobicy", listing, 2),
         ("jobicy", listing[:-1], "malformed body"),
         ("jobicy", f"{listing} junk", "malformed body"),
+        ("jobicy", f'{listing},"x":1', "malformed body"),
+        ("jobicy", f"{listing},{listing}", "malformed body"),
+        ("remoteok", '[{}]],"x":[[1]', "malformed body"),
+        ("jobicy", '{"jobs": [{"id": 1}], "page": tru}', "malformed body"),
+        ("jobicy", "null", 0),
         ("jobicy", '{"jobs": {"id": 1}}', 0),
         ("jobicy", f"[{listing}]", 0),
         ("remoteok", '{"error": "slow down"}', 0),
@@ -278,7 +361,7 @@ def test_combined_feeds_hold_each_boards_records_in_loading_order(spark, data_di
     assert list(dict.fromkeys(board for _, board in ranks)) == list(BOARDS_BY_NAME)
 
 
-def test_lost_items_and_unmatched_places_are_accounted_for():
+def test_lost_items_and_unmatched_places_are_accounted_for(spark, tmp_path):
     job = {"title": "Cook", "description": "Soup", "candidate_required_location": "Peru"}
     jobs = [
         {**job, "id": 1},
@@ -286,13 +369,24 @@ def test_lost_items_and_unmatched_places_are_accounted_for():
         {**job, "id": 2, "description": ""},
         {**job, "id": 3, "title": None},
         {**job, "id": 4, "candidate_required_location": "USA"},
+        job,
+        {**job, "id": ""},
+    ]
+    listed = {"position": "Cook", "description": "Soup"}
+    landed = [
+        response("remotive", {"jobs": jobs}),
+        response("remoteok", [{"legal": "terms"}, listed, *[{**listed, "id": 1}] * 2, {"id": 2}]),
+        response("wwr", ""),
     ]
-    responses = frame(FEED_RESPONSES, [response("remotive", {"jobs": jobs}), response("wwr", "")])
+    responses = FEED_RESPONSES.read(spark, exports(tmp_path, feed_responses=landed))
     hints = frame(COUNTRY_HINTS, [{"board": "remotive", "hint": "usa", "country": "US"}])
 
-    assert tuples(monitoring.feed_attrition(responses, hints)) == [
-        ("remotive", 5, 1, 1, 1, 2),
-        ("wwr", 0, 0, 0, 0, 0),
+    attrition = monitoring.feed_attrition(responses, hints)
+    assert plan_of(attrition).count("feed_responses.parquet") == 1
+    assert tuples(attrition) == [
+        ("remoteok", 5, 1, 1, 0, 1, 0, 2),
+        ("remotive", 7, 0, 2, 1, 1, 1, 2),
+        ("wwr", 0, 0, 0, 0, 0, 0, 0),
     ]
     unmatched = monitoring.unmatched_locations(responses, hints)
     assert tuples(unmatched) == [("remotive", "Peru", "Remote", 2)]

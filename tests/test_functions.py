@@ -58,6 +58,7 @@ def test_markup_is_stripped(options, expected):
 def test_only_one_whole_value_is_json():
     # Deliberately broken texts, made up for this test.
     broken = ['{"a": 1} x', '{"a": 1}}', "{'a': 1}", '{"a": [1,]}', '{"a": [{"b"', " ", "", None]
+    broken += ['{"a": 1},"x":1', "1,2", '1],"x":[2', '1,"a"]}', "NaN"]
     whole = ["[]", " 12\n", "null", '{"a": 1, "a": 2}', json.dumps({"reached_end": "\n"})]
     check(text.is_json, {**dict.fromkeys(broken, False), **dict.fromkeys(whole, True)})
 
