@@ -107,10 +107,13 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
 def _reclassify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply a classifier's stored replies to unclassified postings, or only preview them."""
     warehouse, now = _open(spark, args), _now(args)
+    replies = None
     if args.model:
         model = pkgutil.resolve_name(args.model)
-        reclassify.request_labels(warehouse, model, now, args.limit, args.batch_size)
-    report = reclassify.reclassify_titles(warehouse, now, args.dry_run)
+        options = {name: vars(args)[name] for name in ("limit", "batch_size", "resume", "dry_run")}
+        replies = reclassify.request_labels(warehouse, model, now, **options)
+    unstored = replies if args.dry_run else None
+    report = reclassify.reclassify_titles(warehouse, now, args.dry_run, unstored)
     print(f"failed batches: {report.failed_batches}")
     return report.tally
 
@@ -187,7 +190,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--model", metavar="MODULE:FUNCTION", help="first ask this classifier")
     options.add_argument("--limit", type=int, default=0, help="titles to send; 0 means all")
     options.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="titles per call")
-    options.add_argument("--dry-run", action="store_true", help="change no posting")
+    options.add_argument("--resume", action="store_true", help="skip titles that have a reply")
+    options.add_argument("--dry-run", action="store_true", help="write nothing")
     command("reapply-rules", _reapply_rules, "warehouse")
     command("retag", _retag, "warehouse")
     command("expire", _expire, "warehouse", "records")

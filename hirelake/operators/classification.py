@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable, Iterator
 from datetime import datetime
 
@@ -15,13 +16,17 @@ from hirelake.functions.dates import instant
 from hirelake.functions.postings import best_title, is_classified, is_real
 from hirelake.functions.text import is_json, trim_space
 from hirelake.scale.ranking import page_of, with_position
-from hirelake.session import checkpoint, ship_with_tasks
+from hirelake.session import checkpoint, scratch_folder, ship_with_tasks
 from hirelake.sources.tables import CLASSIFIER_REPLIES
 from hirelake.vocabulary import OTHER_FAMILY, TITLE_FAMILIES, require_between
 
 ship_with_tasks(__name__)
 
 BATCH_SIZE = 25
+# A task that is lost repeats at most this many paid calls.
+CALLS_PER_TASK = 4
+# A wave of calls has this many tasks for each core, unless the caller limits them.
+_TASKS_PER_CORE = 8
 
 # Takes [{"id": ..., "title": ...}] and returns the model's reply as text, which is meant to be the
 # JSON array [{"id": ..., "family": ...}]. It is called on the executors, so it must be picklable.
@@ -53,12 +58,12 @@ def select_unclassified(
 
 def ask_classifier(
     queue: DataFrame, model: TitleModel, now: datetime, concurrency: int | None = None
-) -> DataFrame:
-    """Send each batch of the queue to ``model`` and return ``classifier_replies`` rows.
+) -> Iterator[DataFrame]:
+    """Send each batch of the queue to ``model``, and yield ``classifier_replies`` wave by wave.
 
+    A wave is sent only when it is asked for, so each can be stored before the next is paid for.
     At most ``concurrency`` calls are under way at a time, one per core by default. A call that
-    raises is logged and leaves a null reply. The replies are checkpointed before they are
-    returned, so using them again never repeats a paid call; only a retried task does.
+    raises is logged and leaves a null reply. Using a wave again never repeats a call.
     """
 
     def reply_to(request: list[dict[str, str]]) -> str | None:
@@ -75,15 +80,30 @@ def ask_classifier(
             yield batch.drop_columns("request").append_column("reply", replies)
 
     entry = F.struct(F.col("job_id").alias("id"), "title").alias("entry")
-    requests = (
+    spark, batch_id = queue.sparkSession, F.col("batch_id")
+    # Stored in order, so that each wave reads only its own stretch of the requests.
+    folder = scratch_folder(spark, "requests")
+    (
         queue.groupBy(F.col("batch_no").alias("batch_id"))
         .agg(F.sort_array(F.collect_list(F.struct("position", entry)))["entry"].alias("request"))
         .withColumn("job_ids", F.col("request.id"))
-        .repartition(concurrency or queue.sparkSession.sparkContext.defaultParallelism)
+        .orderBy(batch_id)
+        .write.parquet(folder)
     )
-    replies = requests.mapInArrow(ask, "batch_id bigint, job_ids array<string>, reply string")
-    stamped = replies.withColumn("answered_at", F.lit(instant(now)))
-    return checkpoint(stamped.select(CLASSIFIER_REPLIES.columns))
+    requests = spark.read.parquet(folder)
+    first, count = requests.agg(F.zeroifnull(F.min(batch_id)), F.count("*")).first()
+    tasks = concurrency or _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+    for done in range(0, count, tasks * CALLS_PER_TASK):
+        calls = min(count - done, tasks * CALLS_PER_TASK)
+        task = F.floor((batch_id - first - done) / CALLS_PER_TASK).cast("int")
+        replies = (
+            requests.where(batch_id.between(first + done, first + done + calls - 1))
+            .repartitionById(math.ceil(calls / CALLS_PER_TASK), task)
+            .mapInArrow(ask, "batch_id bigint, job_ids array<string>, reply string")
+            .withColumn("answered_at", F.lit(instant(now)))
+        )
+        yield checkpoint(replies.select(CLASSIFIER_REPLIES.columns))
 
 
 def _answers(reply: Column | str) -> Column:
@@ -95,7 +115,7 @@ def _answers(reply: Column | str) -> Column:
     def if_all_have_ids(answers: Column) -> Column:
         return F.when(F.forall(answers, lambda answer: F.map_contains_key(answer, "id")), answers)
 
-    unfenced = F.regexp_replace(trim_space(reply), r"(?s)^```[a-z]*(.*)```\z", "$1")
+    unfenced = F.regexp_replace(trim_space(reply), r"(?s)^```[a-z]*+(.*?)(?:```)?\z", "$1")
     return let(let(unfenced, parse), if_all_have_ids)
 
 

@@ -34,29 +34,42 @@ def request_labels(
     limit: int = 0,
     batch_size: int = classification.BATCH_SIZE,
     concurrency: int | None = None,
+    resume: bool = False,
+    dry_run: bool = False,
 ) -> DataFrame:
     """Send the unclassified titles to ``model``, and store and return its replies as they came.
 
-    Replies are kept apart from their use, so they can be previewed and applied without paying for
-    them again. Their batch ids continue after the stored ones.
+    Replies are stored wave by wave and apart from their use, so they can be previewed and applied
+    without paying for them again. Their batch ids continue after the stored ones. With ``resume``,
+    postings that a stored reply answers are not sent again. A dry run stores nothing.
     """
-    last_batch = warehouse.read(CLASSIFIER_REPLIES).agg(F.max("batch_id")).first()[0] or 0
-    queue = classification.select_unclassified(warehouse.read(JOB_POSTINGS), limit, batch_size)
+    stored, postings = warehouse.read(CLASSIFIER_REPLIES), warehouse.read(JOB_POSTINGS)
+    if resume:
+        answered = stored.join(classification.failed_batches(stored), "batch_id", "left_anti")
+        sent = answered.select(F.explode("job_ids").alias("job_id"))
+        postings = postings.join(sent, "job_id", "left_anti")
+    last_batch = stored.agg(F.max("batch_id")).first()[0] or 0
+    queue = classification.select_unclassified(postings, limit, batch_size)
     queue = queue.withColumn("batch_no", F.col("batch_no") + last_batch)
-    before = warehouse.version
-    replies = classification.ask_classifier(queue, model, now, concurrency)
-    warehouse.publish(Append(CLASSIFIER_REPLIES, replies))
-    return warehouse.read_written_after(CLASSIFIER_REPLIES, before)
+
+    waves = [CLASSIFIER_REPLIES.empty(warehouse.spark)]
+    for replies in classification.ask_classifier(queue, model, now, concurrency):
+        if not dry_run:
+            warehouse.publish(Append(CLASSIFIER_REPLIES, replies.hint("rebalance")))
+        waves.append(replies)
+    return union_all(waves)
 
 
 def reclassify_titles(
-    warehouse: Warehouse, now: datetime, dry_run: bool = False
+    warehouse: Warehouse, now: datetime, dry_run: bool = False, unstored: DataFrame | None = None
 ) -> Reclassification:
     """Apply the stored replies to the unclassified postings, then refresh that day's rollups.
 
-    A dry run gives the same report and writes nothing.
+    ``unstored`` replies count as well. A dry run gives the same report and writes nothing.
     """
     replies = warehouse.read(CLASSIFIER_REPLIES)
+    if unstored is not None:
+        replies = replies.unionByName(unstored)
     labels = classification.relabel(warehouse.read(JOB_POSTINGS), replies)
     failed = classification.failed_batches(replies).count()
     log.info("%d classifier batches failed; their postings count as Other", failed)

@@ -1,6 +1,6 @@
 WITH batches AS (
     SELECT DISTINCT batch_id, job_ids,
-        regexp_replace({{trimmed: reply}}, '(?s)^```[a-z]*(.*)```$', '\1') AS unfenced,
+        regexp_replace({{trimmed: reply}}, '(?s)^```[a-z]*(.*?)(?:```)?$', '\1') AS unfenced,
         json_extract(CASE WHEN json_valid(unfenced) THEN unfenced END, '$[*]') AS answers
     FROM classifier_replies
 ), labels AS (

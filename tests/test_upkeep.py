@@ -119,6 +119,7 @@ def test_replies_are_read_strictly():
         ("f", f"{answers(f='HR')} I hope this helps."),
         ("f", "[]"),
         ("a b", answers(a="Design", b="Design")),
+        ("g", f"```json {answers(g='HR')}"),
     ]
     table = frame(
         CLASSIFIER_REPLIES, [{"job_ids": ids.split(), "reply": text} for ids, text in replies]
@@ -126,7 +127,8 @@ def test_replies_are_read_strictly():
     table = table.union(table)
 
     labels = mapping(classification.reply_labels(table), "job_id", "title_family")
-    assert labels == {"a": "HR", "b": "Design", "d": "Sales", **dict.fromkeys("cef", "Other")}
+    known = {"a": "HR", "b": "Design", "d": "Sales", "g": "HR"}
+    assert labels == known | dict.fromkeys("cef", "Other")
     assert values(classification.failed_batches(table), "batch_id") == [4, 5, 6, 7, 8, 9]
 
 
@@ -157,6 +159,21 @@ def test_every_title_is_sent_once_and_failures_become_other(tmp_path):
     assert values(newest, "job_id") == ids[:2]
 
 
+def test_replies_are_stored_wave_by_wave_unless_the_run_is_dry(tmp_path):
+    def model(request):
+        return json.dumps([{"id": entry["id"], "family": "HR"} for entry in request])
+
+    warehouse = warehouse_with(tmp_path, job_postings=[{}] * 7)
+    previewed = reclassify.request_labels(warehouse, model, NOW, dry_run=True)
+    preview = reclassify.reclassify_titles(warehouse, NOW, dry_run=True, unstored=previewed)
+    assert (tuples(preview.tally), warehouse.version) == ([("HR", 7, 1)], 1)
+
+    reclassify.request_labels(warehouse, model, NOW, limit=5, batch_size=1, concurrency=1)
+    assert warehouse.writes(CLASSIFIER_REPLIES) == 2
+    rest = reclassify.request_labels(warehouse, model, NOW, resume=True)
+    assert tuples(rest, "batch_id", "job_ids") == [(6, ["j6", "j7"])]
+
+
 def test_reclassifying_previews_survives_a_stop_and_renews_rollups(
     warehouse, stopped_after_writing
 ):
