@@ -23,6 +23,7 @@ from hirelake.functions.rules import collect_rules
 from hirelake.functions.text import or_empty, words
 from hirelake.models.features import posted_before, terms_of
 from hirelake.operators.skills import with_skills
+from hirelake.scale.joins import look_up_rows
 from hirelake.scale.percentiles import exact_percentiles
 
 # Each value of these gets a factor of its own. Open-ended terms are hashed instead.
@@ -58,9 +59,9 @@ def examples(
         terms_of("title", F.array_distinct(words(best_title()))),
         terms_of("skill", "skills"),
     )
+    tagged = with_skills(postings.where(is_real()), skills)
     return (
-        with_skills(postings.where(is_real()), skills)
-        .join(companies, "company_id", "left")
+        look_up_rows(tagged, companies, "company_id", "job_id")
         .withColumn("salary_currency", currency)
         .select(
             "job_id",

@@ -12,6 +12,7 @@ from hirelake.functions.dates import utc_date
 from hirelake.functions.text import or_empty
 from hirelake.functions.titles import clean_title
 from hirelake.operators.employers import match_companies, name_key
+from hirelake.scale import joins
 from hirelake.scale.claims import first_claims
 from hirelake.scale.joins import broadcast_if_small, join_groups, prune_to_keys
 from hirelake.session import checkpoint
@@ -28,18 +29,27 @@ SKIPPED_CONTENT = "skipped_content"
 INSERTED = "inserted"
 OUTCOMES = (REJECTED, SKIPPED_ID, SKIPPED_CONTENT, INSERTED)
 
+_LOOKUP_KEY = "struct<is_id:boolean,platform:string,value:string>"
 
-def _role_place_and_day() -> tuple[Column, Column, Column]:
+
+def _role_place_and_day(title: Column) -> tuple[Column, Column, Column]:
     return (
-        F.lower(clean_title("title_raw")),
+        F.lower(title),
         F.lower(or_empty("location_city")),
         F.coalesce(utc_date("posted_at").cast("string"), F.lit(NO_DATE)),
     )
 
 
+def content_hash(title: Column) -> Column:
+    """The hash of a row's company, city and day, and of its cleaned ``title``."""
+    company = F.coalesce("company_id", F.lit(NO_COMPANY))
+    return F.sha2(F.concat_ws("|", company, *_role_place_and_day(title)), 256)
+
+
 def opening_key() -> Column:
     """What identifies an opening before companies are resolved: employer, title, city and day."""
-    return composite_key(name_key(or_empty("company_name")), *_role_place_and_day())
+    employer = name_key(or_empty("company_name"))
+    return composite_key(employer, *_role_place_and_day(clean_title("title_raw")))
 
 
 def fingerprint_postings(matched: DataFrame) -> DataFrame:
@@ -47,30 +57,39 @@ def fingerprint_postings(matched: DataFrame) -> DataFrame:
 
     Board, id, text and pay are left out, so that one opening has one hash on every board.
     """
-    company = F.coalesce("company_id", F.lit(NO_COMPANY))
-    digest = F.sha2(F.concat_ws("|", company, *_role_place_and_day()), 256)
+    digest = content_hash(clean_title("title_raw"))
     return matched.withColumn("content_hash", F.when(F.isnotnull("title_raw"), digest))
 
 
 def flag_known(fingerprinted: DataFrame, postings: DataFrame) -> DataFrame:
     """Add ``job_with_id`` and ``job_with_content``: a stored posting that a record repeats, if any.
 
-    Only key columns of the stored postings are read, and a batch of ordinary size is checked
-    without shuffling them.
+    The stored postings' key columns are scanned once, and a batch of ordinary size is checked
+    without shuffling them. The matches are counted before the batch meets them, so a much repeated
+    id that matches nothing is not shuffled to one task.
     """
     batch = checkpoint(fingerprinted)
-    size = batch.count()
-    same_id = prune_to_keys(postings, batch, SOURCE_KEY, size).select(
-        *SOURCE_KEY, F.col("job_id").alias("job_with_id")
+    key = ["is_id", "platform", "value"]
+    keys = F.inline(
+        F.array(
+            F.struct(F.lit(True), *SOURCE_KEY).cast(_LOOKUP_KEY),
+            F.struct(F.lit(False), F.lit(""), "content_hash").cast(_LOOKUP_KEY),
+        )
     )
-    same_content = (
-        prune_to_keys(postings.where(F.isnotnull("content_hash")), batch, ["content_hash"], size)
-        .groupBy("content_hash")
-        .agg(F.min("job_id").alias("job_with_content"))
+    wanted, most_wanted = batch.select(keys), 2 * batch.count()
+    stored = prune_to_keys(postings.select("job_id", keys).dropna(), wanted, key, most_wanted)
+    matches = stored.groupBy(key).agg(F.min("job_id").alias("job_id"))
+    if most_wanted > joins.MAX_BROADCAST_KEYS:
+        matches = matches.join(wanted.distinct(), key, "left_semi")
+    matches = checkpoint(matches)
+    count = matches.count()
+
+    same_id = matches.where("is_id").drop("is_id").toDF(*SOURCE_KEY, "job_with_id")
+    same_content = matches.where("NOT is_id").selectExpr(
+        "value AS content_hash", "job_id AS job_with_content"
     )
-    # Once pruned, neither side has more rows than the batch.
-    with_id = batch.join(broadcast_if_small(same_id, size), list(SOURCE_KEY), "left")
-    return join_groups(with_id, broadcast_if_small(same_content, size), ["content_hash"], "left")
+    with_id = join_groups(batch, broadcast_if_small(same_id, count), SOURCE_KEY, "left")
+    return join_groups(with_id, broadcast_if_small(same_content, count), ["content_hash"], "left")
 
 
 def _with_kept_arrival(rows: DataFrame, kept: DataFrame, key: str, name: str) -> DataFrame:
@@ -119,11 +138,8 @@ def load_outcomes(
         *own, "accepted", "company_domain", "title_raw", "location_city", "posted_at"
     ).distinct()
     fingerprinted = fingerprint_postings(match_companies(records, companies))
-    rows = checkpoint(
-        flag_known(fingerprinted.select(*own, *derived, "accepted"), postings).withColumn(
-            "_id", composite_key(*SOURCE_KEY)
-        )
-    )
+    flagged = flag_known(fingerprinted.select(*own, *derived, "accepted"), postings)
+    rows = flagged.withColumn("_id", composite_key(*SOURCE_KEY))
 
     unseen = rows.where("accepted AND job_with_id IS NULL AND job_with_content IS NULL")
     kept = first_claims(unseen, "arrival", "_id", "content_hash")

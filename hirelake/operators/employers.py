@@ -12,7 +12,7 @@ from hirelake.functions.dates import instant
 from hirelake.functions.postings import is_open
 from hirelake.functions.text import or_empty, trim_space, words
 from hirelake.scale.components import connected_components
-from hirelake.scale.joins import join_groups, union_all
+from hirelake.scale.joins import join_groups, look_up_rows, union_all
 from hirelake.scale.ranking import top_per_group
 from hirelake.sources.tables import COMPANIES
 
@@ -57,8 +57,8 @@ def match_companies(records: DataFrame, companies: DataFrame) -> DataFrame:
     )
     names_employer = ~F.lower(or_empty("company_name")).isin("", "unknown")
     keyed = records.withColumn("_name_key", F.when(names_employer, name_key("company_name")))
-    joined = keyed.join(by_domain, "company_domain", "left")
-    joined = join_groups(joined, by_name, ["_name_key"], "left")
+    joined = look_up_rows(keyed, by_domain, "company_domain", "arrival")
+    joined = look_up_rows(joined, by_name, "_name_key", "arrival")
 
     stored = F.coalesce("_by_domain", "_by_name")
     new_id = F.when(names_employer, derived_uuid("company name", "_name_key"))

@@ -12,7 +12,7 @@ from hirelake.functions.dates import instant
 from hirelake.functions.text import collapse_space
 from hirelake.operators.duplicates import INSERTED, OUTCOMES, SKIPPED_CONTENT, SOURCE_KEY
 from hirelake.operators.titles import normalize_titles
-from hirelake.scale.joins import union_all
+from hirelake.scale.joins import broadcast_if_small, prune_to_keys, union_all
 from hirelake.scale.ranking import top_per_group
 from hirelake.sources.tables import JOB_POSTINGS
 
@@ -22,12 +22,18 @@ TALLY_COLUMNS = ("processed", *OUTCOMES, "skills", "new_companies")
 
 
 def inserted_records(validated: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The records that a load stores, once each, with ``job_id``, ``company_id`` and their hash."""
+    """The records that a load stores, once each, with ``job_id``, ``company_id`` and their hash.
+
+    Skipped records, which are most of a repeated poll, leave before any description is shuffled.
+    """
     inserted = outcomes.where(F.col("outcome") == INSERTED)
-    one_copy_each = top_per_group(validated, ["arrival"], ["arrival"], 1)
+    count = inserted.count()
+    chosen = prune_to_keys(validated, inserted, ["arrival"], count)
+    derived = broadcast_if_small(inserted.select("arrival", "company_id", "content_hash"), count)
     return (
-        one_copy_each.drop("rank", "as_received", "errors", "accepted")
-        .join(inserted.select("arrival", "company_id", "content_hash"), "arrival")
+        top_per_group(chosen.drop("as_received", "errors", "accepted"), ["arrival"], ["arrival"], 1)
+        .drop("rank")
+        .join(derived, "arrival")
         .withColumn("job_id", derived_uuid("posting", *SOURCE_KEY))
     )
 

@@ -6,6 +6,7 @@ whatever is stored already. So it can be stopped anywhere and repeated any numbe
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -30,11 +31,35 @@ from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS
 from hirelake.sources.warehouse import Append, Change, Warehouse
 from hirelake.vocabulary import require_between, require_one_of
 
+_WITHOUT_RULES = {
+    tables.TITLE_RULES: "every new posting gets the family Other",
+    tables.SKILL_ALIASES: "new postings get no skills",
+    tables.COUNTRY_HINTS: "places that boards give as text count as US",
+}
+
+
+class EmptyRulesWarning(UserWarning):
+    """A load runs without one of its rule tables. Make this warning an error to refuse such loads."""
+
+
+def warn_of_empty_rules(warehouse: Warehouse, *needed: tables.Table) -> None:
+    """Warn of each needed rule table that has no rows."""
+    for table in needed:
+        if warehouse.read(table).isEmpty():
+            message = f"{table.name} is empty, so {_WITHOUT_RULES[table]}; fill it with import-list"
+            warnings.warn(message, EmptyRulesWarning, stacklevel=3)
+
+
+def _missing_curated(warehouse: Warehouse, now: datetime) -> DataFrame:
+    curated, stored = warehouse.read(tables.CURATED_COMPANIES), warehouse.read(COMPANIES)
+    return checkpoint(employers.missing_curated_companies(curated, stored, now))
+
 
 def bootstrap_companies(warehouse: Warehouse, now: datetime) -> None:
     """Add the curated employers whose domain is not stored yet. Stored companies never change."""
-    curated, stored = warehouse.read(tables.CURATED_COMPANIES), warehouse.read(COMPANIES)
-    warehouse.publish(Append(COMPANIES, employers.missing_curated_companies(curated, stored, now)))
+    missing = _missing_curated(warehouse, now)
+    if not missing.isEmpty():
+        warehouse.publish(Append(COMPANIES, missing))
 
 
 def ingest_records(
@@ -48,20 +73,21 @@ def ingest_records(
     """Load records of any source, and return the load's tally per value of ``report_by``.
 
     ``raw`` has the columns of ``raw_postings``. Its ``arrival`` may be of any sortable type, and
-    decides which of several copies of a posting is stored. The changes in ``along_with`` are
-    published in the same step as the load.
+    decides which of several copies of a posting is stored. Missing curated employers and the
+    changes in ``along_with`` are published in the same step as the load.
     """
-    bootstrap_companies(warehouse, now)
-    validated = validate_postings(raw)
-    stored = warehouse.read(COMPANIES), warehouse.read(JOB_POSTINGS)
+    warn_of_empty_rules(warehouse, tables.TITLE_RULES, tables.SKILL_ALIASES)
+    curated, validated = _missing_curated(warehouse, now), validate_postings(raw)
+    stored = warehouse.read(COMPANIES).unionByName(curated), warehouse.read(JOB_POSTINGS)
     outcomes = checkpoint(load_outcomes(validated, *stored, keep=[report_by]))
     inserted = spread(checkpoint(loading.inserted_records(validated, outcomes)))
 
     title_rules, aliases = map(warehouse.read, (tables.TITLE_RULES, tables.SKILL_ALIASES))
     companies = employers.new_companies(loading.founding_records(outcomes), now)
+    founded = append_new_rows(warehouse, COMPANIES, companies, ["company_id"])
     before = warehouse.version
     warehouse.publish(
-        append_new_rows(warehouse, COMPANIES, companies, ["company_id"]),
+        Append(COMPANIES, curated.unionByName(founded.rows)),
         Append(JOB_POSTINGS, loading.as_postings(inserted, title_rules, now, dataset_version)),
         Append(JOB_SKILLS, tag_postings(inserted, aliases)),
         quarantine_records(warehouse, validated),
@@ -71,28 +97,40 @@ def ingest_records(
     return loading.load_tally(outcomes, added_skills, report_by)
 
 
-def ingest_responses(
+def load_responses(
     warehouse: Warehouse,
     responses: DataFrame,
     now: datetime,
     board: str | None = None,
     min_tags: int = 0,
 ) -> DataFrame:
-    """Load board responses, refresh the rollups of ``now``'s day, and report per board.
-
-    With ``board``, all other boards' responses are ignored. With ``min_tags``, only items with that
-    many technology tags are loaded; 0 turns the filter off. The report's row for board ``all``
-    holds the sums and the sizes of the two new snapshots.
-    """
+    """The load of ``ingest_responses`` without its refresh. Returns the tally per board."""
     require_between("min_tags", min_tags, 0)
     boards = BOARDS
     if board:
         require_one_of("board", board, BOARDS_BY_NAME)
         boards, responses = (BOARDS_BY_NAME[board],), responses.where(F.col("board") == board)
 
+    warn_of_empty_rules(warehouse, tables.COUNTRY_HINTS)
     records = feed_records(responses, warehouse.read(tables.COUNTRY_HINTS), boards, min_tags)
     unreadable = quarantine_responses(warehouse, responses, boards)
-    tally = ingest_records(warehouse, checkpoint(records), now, "board", along_with=[unreadable])
+    return ingest_records(warehouse, checkpoint(records), now, "board", along_with=[unreadable])
+
+
+def ingest_responses(
+    warehouse: Warehouse,
+    responses: DataFrame,
+    now: datetime,
+    board: str | None = None,
+    min_tags: int = 0,
+) -> DataFrame:
+    """Load board responses, refresh the rollups of ``now``'s day, and report per board.
+
+    With ``board``, all other boards' responses are ignored. With ``min_tags``, only items with that
+    many technology tags are loaded; 0 turns the filter off. The report's row for board ``all``
+    holds the sums and the sizes of the two new snapshots.
+    """
+    tally = load_responses(warehouse, responses, now, board, min_tags)
     written = refresh_rollups(warehouse, instant(now).date(), now)
 
     is_total = F.col("is_total")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelake.plans import ingest
 from hirelake.queries.inputs import NOW, read, working_copy
+from hirelake.scale.joins import look_up_rows
 from hirelake.session import scratch_folder
 from hirelake.sources.landing import land_responses
 from hirelake.sources.tables import (
@@ -33,12 +34,10 @@ def _added_postings(warehouse: Warehouse, version: int) -> DataFrame:
             F.sort_array(F.collect_list("skill_name")).alias("skill_names"),
         )
     )
-    return (
-        warehouse.read_written_after(JOB_POSTINGS, version)
-        .join(skills, "job_id", "left")
-        .join(warehouse.read(COMPANIES).select("company_id", "company_name"), "company_id", "left")
-        .fillna(0, ["skills", "required_skills"])
-    )
+    added = warehouse.read_written_after(JOB_POSTINGS, version).join(skills, "job_id", "left")
+    names = warehouse.read(COMPANIES).select("company_id", "company_name")
+    named = look_up_rows(added, names, "company_id", "job_id")
+    return named.fillna(0, ["skills", "required_skills"])
 
 
 def bootstrap_companies(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:

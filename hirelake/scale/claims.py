@@ -9,15 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.scale.joins import join_groups
-from hirelake.session import checkpoint, ship_with_tasks
+from hirelake.scale.components import connected_components
+from hirelake.scale.joins import join_groups, union_all
+from hirelake.scale.ranking import with_position
+from hirelake.session import checkpoint, scratch_folder, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Contested rows that one task walks through in order.
-BLOCK_ROWS = 500_000
+# Rows that one task walks through in order.
+BLOCK_ROWS = 100_000
 
 _KEYS = ("_first_key", "_second_key")
+_CLAIM = ("_order", *_KEYS)
 
 
 def first_claims(
@@ -29,22 +32,21 @@ def first_claims(
     ``order`` must be copies.
 
     A dropped row blocks nothing, so dropping duplicates of one key and then of the other would
-    drop too much. Instead, rows that come first under both keys are kept at once and their rivals
-    leave. That settles all but the chains in which rows share one key and the other by turns.
-    Those are cut into consecutive blocks that are walked side by side, and what a block cannot
-    decide alone goes into another pass. Each pass settles at least the whole first block and the
-    head of every chain, so the result is exact for chains of any length.
+    drop too much. Rows that fit one block are simply walked. Of more, those that come first under
+    both keys are kept at once and their rivals leave. That settles all but the chains in which
+    rows share one key and the other by turns. Separate chains are walked side by side, and a long
+    one block after block. No row is walked twice, and the result is exact at any length.
     """
-    claims = rows.select(order, first_key, second_key).toDF("_order", *_KEYS)
-    kept = winners = checkpoint(_first_under_both_keys(claims))
-    while True:
-        claims = checkpoint(_still_open(claims, winners))
-        blocks = math.ceil(claims.count() / block_rows)
-        if blocks > 0:
-            winners = checkpoint(_walk_blocks(claims, blocks))
-            kept = kept.unionByName(winners)
-        if blocks <= 1:
-            return kept.select("_order", *_KEYS).toDF(order, first_key, second_key)
+    claims, kept = rows.select(order, first_key, second_key).toDF(*_CLAIM), []
+    if (count := claims.count()) > block_rows:
+        kept.append(checkpoint(_first_under_both_keys(claims)))
+        claims = checkpoint(_still_open(claims, kept[0]))
+        count = claims.count()
+    if count > block_rows:
+        kept += _walk_chains(claims, block_rows)
+    else:
+        kept.append(_walk(claims.coalesce(1)))
+    return union_all(part.select(*_CLAIM) for part in kept).toDF(order, first_key, second_key)
 
 
 def _first_under_both_keys(claims: DataFrame) -> DataFrame:
@@ -54,50 +56,71 @@ def _first_under_both_keys(claims: DataFrame) -> DataFrame:
     return by_first.join(by_second, "_order")
 
 
-def _still_open(claims: DataFrame, winners: DataFrame) -> DataFrame:
-    """The claims on two free keys. Of those on the same two, only the first can ever win."""
+def _without_rivals(claims: DataFrame, winners: DataFrame) -> DataFrame:
     for key in _KEYS:
         claims = join_groups(claims, winners.select(key), [key], "left_anti")
-    return claims.groupBy(*_KEYS).agg(F.min("_order").alias("_order"))
+    return claims
 
 
-def _walk_blocks(claims: DataFrame, blocks: int) -> DataFrame:
-    """The claims that win whatever happens in other blocks."""
-    marked = claims
-    for key in _KEYS:
-        # A block's first claim on a key opens that key, unless an earlier block claims it too.
-        opens = F.lit(True)
-        if blocks > 1:
-            earliest = claims.groupBy(key).agg(F.min("_order").alias("_earliest"))
-            marked = join_groups(marked, earliest, [key])
-            opens = F.col("_order") == F.col("_earliest")
-        marked = marked.withColumn(f"_opens{key}", opens).drop("_earliest")
-    return (
-        marked.repartitionByRange(blocks, "_order")
-        .sortWithinPartitions("_order")
-        .mapInArrow(_certain_winners, marked.schema)
-        .select("_order", *_KEYS)
-    )
+def _still_open(claims: DataFrame, winners: DataFrame) -> DataFrame:
+    """The claims on two free keys. Of those on the same two, only the first can ever win."""
+    return _without_rivals(claims, winners).groupBy(*_KEYS).agg(F.min("_order").alias("_order"))
+
 
+def _walk_chains(claims: DataFrame, block_rows: int) -> Iterator[DataFrame]:
+    """Yield the winners of every chain's first block, then of the second blocks, and so on."""
+    blocks = _in_blocks(claims, block_rows)
+    holders = blocks.limit(0)
+    for block, count in sorted(blocks.groupBy("block").count().collect()):
+        free = _without_rivals(blocks.where(F.col("block") == block), holders)
+        winners = _walk(free.repartition(math.ceil(count / block_rows), "_chain"))
+        yield winners
+        holders = checkpoint(holders.unionByName(winners).where(F.col("_last_rival") > block))
 
-def _certain_winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk one block in order. A key is free, taken, or in doubt because of an earlier block."""
-    free, taken, in_doubt = range(3)
-    first_states: dict[str, int] = {}
-    second_states: dict[str, int] = {}
 
-    def wins(first: str, second: str, opens_first: bool, opens_second: bool) -> bool:
-        states = (
-            first_states.setdefault(first, free if opens_first else in_doubt),
-            second_states.setdefault(second, free if opens_second else in_doubt),
+def _in_blocks(claims: DataFrame, block_rows: int) -> DataFrame:
+    """Give each claim its chain, its block there, and the last block that holds a rival.
+
+    The claims are stored by block, so that a pass reads only its own.
+    """
+    # Two keys with one hash would merely be walked in one chain.
+    ends = [F.xxhash64(F.lit(key), key) for key in _KEYS]
+    roots = connected_components(claims.select(ends).toDF(*_KEYS))
+    chained = join_groups(claims.withColumn("node", ends[0]), roots, ["node"], "left").select(
+        *_CLAIM, F.coalesce("root", "node").alias("_chain")
+    )
+    numbered = checkpoint(
+        with_position(chained, "block", ["_order"], ["_chain"]).withColumn(
+            "block", F.ceil(F.col("block") / block_rows)
         )
-        if taken in states:
+    )
+    marked = numbered
+    for key in _KEYS:
+        last_blocks = numbered.groupBy(key).agg(F.max("block").alias(f"_last{key}"))
+        marked = join_groups(marked, last_blocks, [key])
+    last_rival = F.greatest(*(f"_last{key}" for key in _KEYS)).alias("_last_rival")
+
+    folder = scratch_folder(claims.sparkSession, "claims")
+    stored = marked.select(*numbered.columns, last_rival).hint("rebalance", "block")
+    stored.write.partitionBy("block").parquet(folder)
+    return claims.sparkSession.read.parquet(folder)
+
+
+def _walk(claims: DataFrame) -> DataFrame:
+    """The winners of each partition, whose claims must have no open rival elsewhere."""
+    return checkpoint(claims.sortWithinPartitions("_order").mapInArrow(_winners, claims.schema))
+
+
+def _winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    taken_first, taken_second = set(), set()
+
+    def wins(first: str, second: str) -> bool:
+        if first in taken_first or second in taken_second:
             return False
-        certain = in_doubt not in states
-        first_states[first] = second_states[second] = taken if certain else in_doubt
-        return certain
+        taken_first.add(first)
+        taken_second.add(second)
+        return True
 
-    names = [*_KEYS, *(f"_opens{key}" for key in _KEYS)]
     for batch in batches:
-        verdicts = map(wins, *(batch.column(name).to_pylist() for name in names))
+        verdicts = map(wins, *(batch.column(key).to_pylist() for key in _KEYS))
         yield batch.filter(pa.array(verdicts, pa.bool_()))

@@ -33,6 +33,18 @@ def join_groups(
     return rows.join(per_group.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def look_up_rows(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left-join ``table`` on a ``key`` that many rows lack.
+
+    Null keys match nothing, yet a plain join sends them all to one task. Here they are dealt out
+    by ``row_id`` instead.
+    """
+    lookup = table.where(F.isnotnull(key)).withColumnRenamed(key, "_looked_up")
+    own_route = F.xxhash64(key, F.when(F.isnull(key), F.col(row_id)))
+    matches = [F.col(key) == F.col("_looked_up"), own_route == F.xxhash64("_looked_up")]
+    return rows.join(lookup, matches, "left").drop("_looked_up")
+
+
 def prune_to_keys(
     table: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int
 ) -> DataFrame:

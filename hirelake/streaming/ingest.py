@@ -5,14 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirelake.plans.ingest import ingest_responses
+from hirelake.functions.dates import instant
+from hirelake.plans.ingest import load_responses
+from hirelake.plans.rollups import refresh_rollups
 from hirelake.sources.landing import stream_responses
 from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming.increments import on_each_increment
 
+LOAD_RESPONSES = 10_000_000
+
 
 def incremental_ingest(
     spark: SparkSession,
@@ -21,15 +26,27 @@ def incremental_ingest(
     checkpoint: str,
     clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     every: str | None = None,
+    load_size: int = LOAD_RESPONSES,
 ) -> StreamingQuery:
     """Load newly landed files and refresh the rollups, increment by increment.
 
     Runs must land whole and in order. The stream keeps no state but its list of files read: the
     postings table remembers every id and hash, so nothing is ever too late, and an increment that
-    is replayed after a failure adds nothing twice.
+    is replayed after a failure adds nothing twice. A backlog is loaded in parts of about
+    ``load_size`` responses, cut only between runs.
     """
 
     def load(responses: DataFrame, _: int) -> None:
-        ingest_responses(Warehouse(spark, warehouse_root), responses, clock())
+        warehouse, now = Warehouse(spark, warehouse_root), clock()
+        for first, last in _run_spans(responses, load_size):
+            load_responses(warehouse, responses.where(F.col("run_id").between(first, last)), now)
+        refresh_rollups(warehouse, instant(now).date(), now)
 
     return on_each_increment(stream_responses(spark, landing), load, checkpoint, every, "append")
+
+
+def _run_spans(responses: DataFrame, size: int) -> list[Row]:
+    """The first and last run of each part. Only one count per run passes through a single task."""
+    before = F.sum("count").over(Window.orderBy("run_id")) - F.col("count")
+    runs = responses.groupBy("run_id").count().withColumn("part", F.floor(before / size))
+    return sorted(runs.groupBy("part").agg(F.min("run_id"), F.max("run_id")).drop("part").collect())

@@ -5,6 +5,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake.operators.loading import inserted_records
+from hirelake.operators.validation import validate_postings
 from hirelake.plans import ingest
 from hirelake.plans.quarantine import REJECTED_RECORDS, UNREADABLE_RESPONSES
 from hirelake.queries import loads
@@ -13,15 +15,25 @@ from hirelake.queries.feeds import union_feeds
 from hirelake.sources import tables
 from hirelake.sources.landing import land_responses
 from hirelake.sources.warehouse import Warehouse
-from hirelake.streaming.ingest import incremental_ingest
-from tests.builders import NOW, aliases, backdate, frame, response, title_rules, warehouse_with
-from tests.comparing import assert_same_rows, database, dicts, mapping, tuples, values
+from hirelake.streaming.ingest import _run_spans, incremental_ingest
+from tests.builders import (
+    NOW,
+    aliases,
+    backdate,
+    exports,
+    frame,
+    response,
+    title_rules,
+    warehouse_with,
+)
+from tests.comparing import assert_same_rows, database, dicts, mapping, plan_of, tuples, values
 
 STORED = {
     "job_postings": [{"source_id": "stored"}],
     "curated_companies": [{"company_name": "Acme", "domain": "acme.example"}],
     "skill_aliases": aliases({"SQL": ["sql"], "Rust": ["rust"]}),
     "title_rules": title_rules({"cook": "Operations"}),
+    "country_hints": [{"board": "wwr", "hint": "uk", "country": "GB"}],
 }
 RECORDS = [
     {"source_id": "a", "title_raw": "Cook", "description_raw": " SQL,\n ideally  Rust "},
@@ -95,6 +107,31 @@ def test_pieces_a_stop_and_a_repeat_end_like_one_load(tmp_path, raw, loaded, sto
     assert_same_tables(warehouse, loaded[0], LOADED_TABLES)
 
 
+def test_skipped_records_leave_before_their_descriptions_are_shuffled(spark, tmp_path):
+    validated = validate_postings(tables.RAW_POSTINGS.read(spark, exports(tmp_path)))
+    outcomes = spark.range(3).selectExpr(
+        "id AS arrival", "'inserted' AS outcome", "'c' AS company_id", "'h' AS content_hash"
+    )
+    tree = plan_of(inserted_records(validated, outcomes)).split("\n\n")[0]
+
+    assert tree.count("- Exchange") == 1 and tree.index("- Exchange") < tree.index("LeftSemi")
+
+
+@pytest.mark.filterwarnings("error::hirelake.plans.ingest.EmptyRulesWarning")
+@pytest.mark.parametrize("table", ["title_rules", "skill_aliases", "country_hints"])
+def test_a_load_warns_of_an_empty_rule_table_before_it_writes(tmp_path, table):
+    warehouse = warehouse_with(tmp_path, **STORED | {table: []})
+    with pytest.raises(ingest.EmptyRulesWarning, match=f"{table} is empty"):
+        ingest.ingest_responses(warehouse, frame(tables.FEED_RESPONSES), NOW, "remoteok")
+    assert warehouse.version == 1
+
+
+def test_a_backlog_is_cut_only_between_runs():
+    runs = [1, 1, 1, 1, 1, 2, 4, 4, 7]
+    backlog = frame(tables.FEED_RESPONSES, [{"run_id": run} for run in runs])
+    assert _run_spans(backlog, 4) == [(1, 1), (2, 4), (7, 7)]
+
+
 def test_a_restarted_stream_ends_like_one_load(spark, tmp_path, stopped_after_writing):
     # Made-up board responses; the second is cut off on purpose.
     job = {"id": 1, "title": "Cook", "position": "Cook", "description": "SQL"}

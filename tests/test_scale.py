@@ -6,12 +6,13 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.scale import joins, ranking
+from hirelake.operators.duplicates import flag_known
+from hirelake.scale import claims, joins, ranking
 from hirelake.scale.claims import first_claims
 from hirelake.scale.components import connected_components
 from hirelake.scale.partitions import thin_out_copies
 from hirelake.scale.percentiles import exact_percentiles
-from hirelake.sources.tables import Table
+from hirelake.sources.tables import JOB_POSTINGS, Table
 from tests.builders import frame
 from tests.comparing import mapping, plan_of, tuples, values
 
@@ -21,9 +22,9 @@ def table_of(ddl, rows):
     return frame(table, (dict(zip(table.columns, row)) for row in rows))
 
 
-def kept_one_by_one(claims):
+def kept_one_by_one(turns):
     firsts, seconds, kept = set(), set(), []
-    for order, first, second in sorted(claims):
+    for order, first, second in sorted(turns):
         if first not in firsts and second not in seconds:
             firsts.add(first)
             seconds.add(second)
@@ -49,12 +50,55 @@ def tangle(size):
     ids=["empty", "short chain", "long chain", "chain across blocks", "hot key across blocks"],
 )
 def test_first_claims_equal_a_sequential_walk(keys, block_rows):
-    claims = [(order, *pair) for order, pair in enumerate(keys)]
-    rows = table_of("turn bigint, a string, b string", claims + claims[::7])
+    turns = [(order, *pair) for order, pair in enumerate(keys)]
+    rows = table_of("turn bigint, a string, b string", turns + turns[::7])
+    kept = first_claims(rows, "turn", "a", "b", block_rows)
 
-    assert values(
-        first_claims(rows, "turn", "a", "b", block_rows), "turn"
-    ) == kept_one_by_one(claims)
+    assert values(kept, "turn") == kept_one_by_one(turns)
+
+
+def test_no_claim_is_walked_twice_and_chains_share_their_passes(monkeypatch):
+    keys = [(f"{name}{a}", f"{name}{b}") for a, b in chain(120) for name in "xyz"]
+    rows = [(order, *pair) for order, pair in enumerate(keys)]
+    walk, walked = claims._walk, []
+    monkeypatch.setattr(claims, "_walk", lambda part: walked.append(part.count()) or walk(part))
+    kept = first_claims(table_of("turn bigint, a string, b string", rows), "turn", "a", "b", 30)
+
+    assert values(kept, "turn") == kept_one_by_one(rows)
+    assert len(walked) == 4 and sum(walked) <= len(rows)
+
+
+def largest_share_of_a_task(rows):
+    sizes = values(rows.groupBy(F.spark_partition_id().alias("task")).count(), "count")
+    return max(sizes) / sum(sizes)
+
+
+def test_keys_that_match_nothing_stay_spread_over_the_tasks(spark, session_settings, monkeypatch):
+    session_settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 100)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 100)
+    batch = spark.range(0, 9000, 1, 8).selectExpr(
+        "id",
+        "'indeed' AS source_platform",
+        "if(id % 3 = 0, 'hot', 's' || id) AS source_id",
+        "if(id % 3 = 0, null, 'h' || id) AS content_hash",
+    )
+    stored = frame(JOB_POSTINGS, [{"content_hash": "h2"}])
+    flagged = flag_known(batch, stored)
+
+    assert largest_share_of_a_task(flagged) < 0.2
+    assert tuples(flagged.where("id < 3"), "id", "job_with_id", "job_with_content") == [
+        (0, None, None),
+        (1, "j1", None),
+        (2, None, "j1"),
+    ]
+    lookup = stored.select("content_hash", "job_id")
+    assert largest_share_of_a_task(joins.look_up_rows(batch, lookup, "content_hash", "id")) < 0.2
 
 
 def test_components_of_a_shuffled_chain_a_hub_and_loops():
