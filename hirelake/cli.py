@@ -145,7 +145,7 @@ def _flag_duplicates(spark: SparkSession, args: Namespace) -> DataFrame:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a table's many small writes, and list the folders that it no longer uses."""
     warehouse, table = _open(spark, args), _TABLES[args.table]
-    warehouse.compact(table)
+    maintenance.compact_table(warehouse, table)
     print(*warehouse.unused_folders(table), sep="\n")
 
 

@@ -159,10 +159,13 @@ def label_requirements(mentions: DataFrame) -> DataFrame:
     ).drop("_required", "_preferred")
 
 
-def tag_postings(postings: DataFrame, skill_aliases: DataFrame) -> DataFrame:
-    """Build the ``job_skills`` rows of postings."""
-    labelled = label_requirements(skill_mentions(postings, skill_aliases, ["job_id"]))
-    return labelled.withColumn("extraction_method", F.lit(RULE_BASED)).select(JOB_SKILLS.columns)
+def tag_postings(
+    postings: DataFrame, skill_aliases: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Build the ``job_skills`` rows of postings, with the postings' ``keep`` columns."""
+    labelled = label_requirements(skill_mentions(postings, skill_aliases, ["job_id", *keep]))
+    tags = labelled.withColumn("extraction_method", F.lit(RULE_BASED))
+    return tags.select(*JOB_SKILLS.columns, *keep)
 
 
 def tag_changes(postings: DataFrame, skills: DataFrame, skill_aliases: DataFrame) -> DataFrame:

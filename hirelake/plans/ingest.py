@@ -89,7 +89,7 @@ def ingest_records(
     warehouse.publish(
         Append(COMPANIES, curated.unionByName(founded.rows)),
         Append(JOB_POSTINGS, loading.as_postings(inserted, title_rules, now, dataset_version)),
-        Append(JOB_SKILLS, tag_postings(inserted, aliases)),
+        Append(JOB_SKILLS, tag_postings(inserted, aliases, keep=["posted_at"])),
         quarantine_records(warehouse, validated),
         *along_with,
     )

@@ -15,10 +15,23 @@ from hirelake.operators.titles import family_rules, with_rule_families
 from hirelake.plans.writes import rewrite_postings, update_postings
 from hirelake.scale.partitions import spread
 from hirelake.session import checkpoint
-from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, SKILL_ALIASES, TITLE_RULES
+from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, SKILL_ALIASES, TITLE_RULES, Table
 from hirelake.sources.warehouse import Append, Replace, Warehouse
 
 
+def _dated(warehouse: Warehouse, skills: DataFrame) -> DataFrame:
+    """Add the time of each tag's posting, by which tags are laid out."""
+    return skills.join(warehouse.read(JOB_POSTINGS).select("job_id", "posted_at"), "job_id", "left")
+
+
+def compact_table(warehouse: Warehouse, table: Table) -> None:
+    """Merge a table's writes. Borrowed exports become the warehouse's own, laid out by date."""
+    if table is JOB_SKILLS:
+        warehouse.publish(Replace(table, _dated(warehouse, warehouse.read(table))))
+    else:
+        warehouse.compact(table)
+
+
 def retag_postings(warehouse: Warehouse) -> DataFrame:
     """Tag all stored descriptions with the current taxonomy and merge the differences.
 
@@ -32,9 +45,9 @@ def retag_postings(warehouse: Warehouse) -> DataFrame:
     removed = changes.where("change = 'removed'")
     if not removed.isEmpty():
         kept = stored.join(removed, ["job_id", "skill_name"], "left_anti")
-        warehouse.publish(Replace(JOB_SKILLS, kept.unionByName(added)))
+        warehouse.publish(Replace(JOB_SKILLS, _dated(warehouse, kept.unionByName(added))))
     elif not added.isEmpty():
-        warehouse.publish(Append(JOB_SKILLS, added))
+        warehouse.publish(Append(JOB_SKILLS, _dated(warehouse, added)))
     return changes
 
 

@@ -13,7 +13,6 @@ from hirelake.functions.dates import instant
 from hirelake.functions.postings import is_real, posted_within
 from hirelake.operators import sketches, trends
 from hirelake.operators.signals import company_signals
-from hirelake.operators.skills import with_skills
 from hirelake.scale.joins import union_all
 from hirelake.session import checkpoint
 from hirelake.sources.tables import (
@@ -38,7 +37,6 @@ _SNAPSHOT_INPUTS = (
     "location_country",
     "salary_min",
     "salary_max",
-    "skills",
 )
 
 # Months by their first days, or None for all months.
@@ -132,8 +130,8 @@ def refresh_salary_summaries(warehouse: Warehouse, months: Months = None) -> Dat
 
 def refresh_employer_summaries(warehouse: Warehouse, months: Months = None) -> DataFrame:
     """Likewise rebuild the daily sketches of the companies behind each skill."""
-    postings, skills = _postings_of(warehouse, months), warehouse.read(JOB_SKILLS)
-    summaries = sketches.daily_employer_summaries(postings, skills)
+    skills = warehouse.read(JOB_SKILLS, since=min(months) if months else None)
+    summaries = sketches.daily_employer_summaries(_postings_of(warehouse, months), skills)
     warehouse.publish(Replace(EMPLOYER_SUMMARIES, summaries, months))
     return warehouse.read(EMPLOYER_SUMMARIES)
 
@@ -155,7 +153,13 @@ def _tagged_postings(
     )
     if ingested_before:
         postings = postings.where(F.col("ingested_at") < F.lit(instant(ingested_before)))
-    return with_skills(postings, warehouse.read(JOB_SKILLS)).select(*_SNAPSHOT_INPUTS)
+    # Joining first means that lists are gathered only for the postings in the window.
+    return (
+        postings.join(warehouse.read(JOB_SKILLS, since=first_month), "job_id", "left")
+        .groupBy("job_id", *_SNAPSHOT_INPUTS)
+        .agg(F.collect_list("skill_name").alias("skills"))
+        .drop("job_id")
+    )
 
 
 def _skill_snapshots(

@@ -15,6 +15,8 @@ from hirelake.functions.dates import month_start
 
 # The partition of postings without a date.
 UNDATED_MONTH = date(1970, 1, 1)
+# The partition of rows whose date was not given. It lies after the start of any window.
+ANY_MONTH = date(9999, 12, 1)
 # By default a stream silently skips files stamped over a week before the newest that it has seen.
 _ANY_FILE_AGE = "1000000d"
 
@@ -24,7 +26,9 @@ class Table:
     """A table's name, columns and layout.
 
     ``partition`` names a date by which the files are laid out. It is a column of the table unless
-    ``derive_partition`` computes it. In a table with a ``key``, the latest row per key counts.
+    ``derive_partition`` computes it. If that needs a column which is not stored, ``dated_by`` names
+    it; rows written without it go to a partition that every read includes. In a table with a
+    ``key``, the latest row per key counts.
     """
 
     name: str
@@ -32,6 +36,7 @@ class Table:
     partition: str | None = None
     derive_partition: Callable[[], Column] | None = None
     key: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -99,6 +104,9 @@ JOB_SKILLS = Table(
     "job_skills",
     """job_id string, skill_name string, skill_category string, skill_raw string,
     is_required boolean, extraction_method string, confidence_score double""",
+    partition="posted_month",
+    derive_partition=_posted_month,
+    dated_by="posted_at",
 )
 COMPANIES = Table(
     "companies",

@@ -13,9 +13,10 @@ never modified or deleted. Of two jobs that change the same table at once, the l
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date
@@ -23,11 +24,12 @@ from datetime import date
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirelake.scale.joins import union_all
 from hirelake.scale.ranking import top_per_group
 from hirelake.sources.folders import Folder
-from hirelake.sources.tables import CORE_TABLES, Table
+from hirelake.sources.tables import ANY_MONTH, CORE_TABLES, Table
 
 _PUBLISHING = threading.Lock()
 
@@ -82,7 +84,7 @@ class Warehouse:
             if original._folders(table):
                 home = original._home(table)
                 paths = [f"{home}/{name}" for name in original._folders(table)]
-                borrowed.setdefault(table.name, []).append(_loan(paths, basePath=home))
+                borrowed.setdefault(table.name, []).append(_loan(paths, **_base(table, home)))
             elif f"{table.name}.parquet" in names and not original.version:
                 borrowed[table.name] = [_loan([table.path_in(original.root)])]
         if not borrowed:
@@ -104,16 +106,12 @@ class Warehouse:
 
     def read(self, table: Table, since: date | None = None) -> DataFrame:
         """Read a table. Partitions that start before ``since`` may be left out."""
-        folders = list(self._folders(table))
-        if since:
-            folders = [folder for folder in folders if _partition_of(folder) >= str(since)]
-        return self._read(table, folders)
+        return self._read(table, lambda partition: not since or partition >= str(since))
 
     def read_partitions(self, table: Table, partitions: Collection[date]) -> DataFrame:
         """Read exactly the named partitions."""
         names = set(map(str, partitions))
-        folders = [folder for folder in self._folders(table) if _partition_of(folder) in names]
-        return self._read(table, folders).where(table.partition_value().isin(*partitions))
+        return self._read(table, names.__contains__).where(table.partition_value().isin(*partitions))
 
     def read_written_after(self, table: Table, version: int) -> DataFrame:
         """Read only the current rows that were written, or rewritten, after ``version``."""
@@ -162,16 +160,22 @@ class Warehouse:
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
-    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+    def _read(self, table: Table, is_wanted: Callable[[str], bool]) -> DataFrame:
+        def wanted(folders: Iterable[str]) -> list[str]:
+            dated = ((folder, _partition_of(folder)) for folder in folders)
+            return [folder for folder, partition in dated if not partition or is_wanted(partition)]
+
         parts = [
-            self._read_loan(table, loan) for loan in self._state["borrowed"].get(table.name, [])
+            self._read_loan(table, loan, paths)
+            for loan in self._state["borrowed"].get(table.name, [])
+            if (paths := wanted(loan["paths"]))
         ]
-        if folders or not parts:
+        if (folders := wanted(self._folders(table))) or not parts:
             parts.append(self._read_folders(table, folders))
         return union_all(parts)
 
-    def _read_loan(self, table: Table, loan: dict) -> DataFrame:
-        rows = self.spark.read.schema(table.ddl).options(**loan["options"]).parquet(*loan["paths"])
+    def _read_loan(self, table: Table, loan: dict, paths: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(table.ddl).options(**loan["options"]).parquet(*paths)
         if replaced := list(map(date.fromisoformat, loan["replaced"])):
             rows = rows.where(~table.partition_value().isin(replaced))
         return rows.selectExpr(*table.columns)
@@ -180,7 +184,7 @@ class Warehouse:
         if not folders:
             return table.empty(self.spark)
         home = self._home(table)
-        reader = self.spark.read.schema(f"{table.ddl}, write string").option("basePath", home)
+        reader = self.spark.read.schema(f"{table.ddl}, write string").options(**_base(table, home))
         rows = reader.parquet(*(f"{home}/{folder}" for folder in folders))
         if table.key and len(folders) > 1:
             rows = top_per_group(rows, table.key, [F.desc("write")], 1)
@@ -191,11 +195,14 @@ class Warehouse:
         table = change.table
         write = f"write={self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self._home(table)}/{write}"
-        rows = change.rows.selectExpr(*table.columns).to(table.schema)
         if not table.partition:
-            rows.write.parquet(path)
+            change.rows.selectExpr(*table.columns).to(table.schema).write.parquet(path)
             return [write]
-        rows = rows.withColumn(table.partition, table.partition_value())
+        is_dated = table.dated_by in (None, *change.rows.columns)
+        partition = table.partition_value() if is_dated else F.lit(ANY_MONTH)
+        stored = [column for column in table.schema if column.name != table.partition]
+        schema = StructType(stored).add(table.partition, "date")
+        rows = change.rows.withColumn(table.partition, partition).selectExpr(*schema.names).to(schema)
         if change.rebalance:
             rows = rows.hint("rebalance", table.partition)
         rows.write.partitionBy(table.partition).parquet(path)
@@ -213,6 +220,11 @@ class Warehouse:
         self._state = state
 
 
+def _base(table: Table, home: str) -> dict[str, str]:
+    """The option under which folder names become columns, if the table needs any of them."""
+    return {"basePath": home} if table.key or table.partition in table.columns else {}
+
+
 def _loan(paths: list[str], **options: str) -> dict:
     """Borrowed files, with the partitions of theirs that have been replaced since."""
     return {"paths": paths, "options": options, "replaced": []}
@@ -240,4 +252,6 @@ def _retire(state: dict, change: Replace) -> None:
 
 
 def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    """The date in a partition's folder name; empty for any other folder."""
+    found = re.search(r"=(\d{4}-\d\d-\d\d)$", folder)
+    return found[1] if found else ""
