@@ -138,8 +138,8 @@ def frequent_skill_sets(
     """Find every set of two or more skills that enough open postings ask for together.
 
     Sets grow one skill at a time, and only a frequent set is extended, so a posting is never
-    expanded into all of its subsets. Each pass streams over the distinct skill lists and shuffles
-    nothing but partial counts; no task holds the lists of any one skill.
+    expanded into all of its subsets. Each pass starts from the sets that the last one kept and
+    shuffles nothing but partial counts; no task holds the lists of any one skill.
     """
     lists = checkpoint(open_skill_lists(postings, skills).groupBy("skills").count())
     total = lists.agg(F.sum("count")).first()[0] or 0
@@ -159,7 +159,9 @@ def frequent_skill_sets(
     held = _extended(checkpoint(lists.select(rest, "count")).withColumn("skills", F.array()))
     # A set of n + 1 skills has n + 1 subsets of n skills, which must all be frequent.
     while (found := levels[-1].count()) > len(levels):
-        held = _extended(held.join(broadcast_if_small(levels[-1], found), "skills", "left_semi"))
+        growing = held.where(F.size("rest") > 0)
+        still_frequent = growing.join(broadcast_if_small(levels[-1], found), "skills", "left_semi")
+        held = _extended(checkpoint(still_frequent))
         levels.append(frequent(held))
     return (
         union_all(levels)

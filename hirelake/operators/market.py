@@ -29,13 +29,8 @@ SUMMARY_LENGTHS = {
 }
 HISTORY_DAYS = (7, 365)
 
-_KPI_COUNTS = (
-    "total_postings",
-    "active_postings",
-    "unique_skills",
-    "companies_hiring",
-    "role_families",
-)
+# The dimension whose distinct values each of these figures counts.
+_VARIETIES = {"unique_skills": "skill", "companies_hiring": "company", "role_families": "family"}
 
 
 def _known_family() -> Column:
@@ -59,44 +54,65 @@ def _count_by_dimension(
     )
 
 
-def market_kpis(postings: DataFrame, skills: DataFrame, country: str | None = None) -> DataFrame:
-    """Volume, variety, freshness and salary coverage of the real postings of any date.
-
-    ``last_ingested`` is the date of the newest posting. The scope asked for, or else ``GLOBAL``,
-    has a row even without postings.
-    """
+def _headline_figures(postings: DataFrame, skills: DataFrame, country: str | None) -> DataFrame:
+    """Every figure of a scope, from one aggregate over the postings and one join to their skills."""
     real = in_country(postings.where(is_real()), country)
-    volumes = (
-        with_scope(real, country)
+    hiring = F.when(F.col("is_active"), F.col("company_id"))
+    dimensions = {"source": F.col("source_platform"), "family": _known_family(), "company": hiring}
+    measures = {
+        "postings": F.count("*"),
+        "active": F.count_if("is_active"),
+        "with_salary": F.count("salary_min"),
+    }
+    counted = (
+        real.withColumns(dimensions)
+        .groupBy("location_country", *dimensions)
+        .agg(F.max("posted_at").alias("newest"), *(c.alias(name) for name, c in measures.items()))
+        .unpivot(["location_country", "newest", *measures], list(dimensions), "dimension", "value")
+    )
+    mentioned = (
+        real.join(skills, "job_id")
+        .selectExpr("location_country", "'skill' AS dimension", "skill_name AS value")
+        .distinct()
+    )
+    per_value = (
+        with_scope(union_all([counted, mentioned]).where(F.isnotnull("value")), country)
+        .groupBy("scope", "dimension", "value")
+        .agg(F.max("newest").alias("newest"), *(F.sum(name).alias(name) for name in measures))
+    )
+
+    def of(dimension: str, value: Column) -> Column:
+        return F.when(F.col("dimension") == dimension, value)
+
+    def total(measure: str) -> Column:
+        return F.zeroifnull(F.sum(of("source", F.col(measure))))
+
+    value, count = F.col("value"), F.col("postings")
+    source = F.struct(value.alias("source_platform"), count).alias("source")
+    sources = F.collect_list(of("source", F.struct(-count, source)))
+    always_shown = postings.sparkSession.tvf.explode(F.lit([(country or GLOBAL).upper()]))
+    return (
+        union_all([per_value, always_shown.toDF("scope")])
         .groupBy("scope")
         .agg(
-            F.count("*").alias("total_postings"),
-            F.count_if("is_active").alias("active_postings"),
-            F.count_distinct(F.when(F.col("is_active"), F.col("company_id"))).alias(
-                "companies_hiring"
-            ),
-            F.max("posted_at").alias("last_ingested"),
-            F.count("salary_min").alias("with_salary"),
+            total("postings").alias("total_postings"),
+            total("active").alias("active_postings"),
+            *(F.count(of(dimension, value)).alias(name) for name, dimension in _VARIETIES.items()),
+            F.max("newest").alias("last_ingested"),
+            F.min_by(value, of("family", F.struct(-count, value))).alias("top_family"),
+            percentage(total("with_salary"), total("postings"), 1).alias("salary_coverage_pct"),
+            F.sort_array(sources)["source"].alias("data_sources"),
         )
     )
 
-    def variety(rows: DataFrame, value: Column, name: str) -> DataFrame:
-        return with_scope(rows, country).groupBy("scope").agg(F.count_distinct(value).alias(name))
 
-    always_shown = postings.sparkSession.tvf.explode(F.lit([(country or GLOBAL).upper()]))
-    figures = union_all(
-        [
-            volumes,
-            variety(real.join(skills, "job_id"), F.col("skill_name"), "unique_skills"),
-            variety(real, _known_family(), "role_families"),
-            always_shown.toDF("scope"),
-        ]
-    )
-    return figures.groupBy("scope").agg(
-        *(F.zeroifnull(F.max(name)).alias(name) for name in _KPI_COUNTS),
-        F.max("last_ingested").alias("last_ingested"),
-        percentage(F.max("with_salary"), F.max("total_postings"), 1).alias("salary_coverage_pct"),
-    )
+def market_kpis(postings: DataFrame, skills: DataFrame, country: str | None = None) -> DataFrame:
+    """Volume, variety, freshness and salary coverage of the real postings of any date.
+
+    ``last_ingested`` is the date of the newest posting. The scope asked for, or else ``GLOBAL``,
+    has a row even without postings.
+    """
+    return _headline_figures(postings, skills, country).drop("top_family", "data_sources")
 
 
 def market_breakdowns(postings: DataFrame, country: str | None = None) -> DataFrame:
@@ -123,31 +139,7 @@ def market_overview(
     postings: DataFrame, skills: DataFrame, country: str | None = None
 ) -> DataFrame:
     """One self-contained record per scope: headline figures, leading family and data sources."""
-    dimension, count = F.col("dimension"), F.col("postings")
-    source = F.struct(F.col("value").alias("source_platform"), count).alias("source")
-    sources = F.collect_list(F.when(dimension == "source", F.struct(-count, source)))
-    make_up = (
-        market_breakdowns(postings, country)
-        .groupBy("scope")
-        .agg(
-            F.max(F.when(dimension == "top_family", F.col("value"))).alias("top_family"),
-            F.sort_array(sources)["source"].alias("data_sources"),
-        )
-    )
-    return (
-        market_kpis(postings, skills, country)
-        .join(make_up, "scope", "left")
-        .select(
-            "scope",
-            "total_postings",
-            "active_postings",
-            "unique_skills",
-            "companies_hiring",
-            "top_family",
-            "salary_coverage_pct",
-            F.coalesce("data_sources", F.array()).alias("data_sources"),
-        )
-    )
+    return _headline_figures(postings, skills, country).drop("role_families", "last_ingested")
 
 
 def job_summary(

@@ -9,6 +9,7 @@ earlier match, so a bucket is never expanded into all of its pairs:
 2. A posting that is still unmatched is compared with those other earlier members of its buckets
    that share one of its rarest word triples. This is the prefix filter of Xiao et al., "Efficient
    Similarity Joins for Near Duplicate Detection" (2008), which loses no pair above the threshold.
+   A bitmap of each text's triples rules out most of those that fall short, also without loss.
    Where there are many such members, they are tried in growing waves until one of them matches.
 """
 
@@ -25,6 +26,7 @@ from hirelake.functions.basics import evaluated_once, let
 from hirelake.functions.postings import is_real
 from hirelake.functions.text import collapse_space
 from hirelake.scale.joins import join_groups, union_all
+from hirelake.scale.partitions import spread
 from hirelake.session import checkpoint, ship_with_tasks
 from hirelake.vocabulary import require_between
 
@@ -37,6 +39,7 @@ MISS_RATE = 0.002
 # The size of the first wave of candidates, and the factor by which each further one is larger.
 WAVE_GROWTH = 16
 
+_BITMAP_WORDS = 8
 _SEED = 20_260_331
 # Keeps floating-point error from making the prefix filter stricter than the threshold.
 _SLACK = 1e-9
@@ -48,7 +51,7 @@ def near_duplicates(postings: DataFrame, threshold: float = 0.8) -> DataFrame:
     Exact repeats are always found, and no pair below the threshold is ever reported.
     """
     require_between("threshold", threshold, 0.5, 0.99)
-    texts = _numbered_texts(postings)
+    texts = _comparable_texts(postings)
     followers = checkpoint(_shared_buckets(texts, threshold).where("text > first_text"))
 
     pairs = followers.select("text", F.col("first_text").alias("earlier"))
@@ -76,21 +79,21 @@ def _shingles(description: Column | str) -> Column:
     return let(F.split(collapse_space(F.lower(description)), " "), hashed)
 
 
-def _numbered_texts(postings: DataFrame) -> DataFrame:
-    """The comparable postings, with a ``text`` number that is lower for an earlier posting."""
-    in_order = (
-        postings.where(is_real())
+def _comparable_texts(postings: DataFrame) -> DataFrame:
+    """The comparable postings. ``text`` sorts earlier ones first; ``number`` is a short name."""
+    texts = (
+        spread(postings)
+        .where(is_real())
         .dropna(subset=["company_id", "posted_at", "description_cleaned"])
-        .select("posted_at", "job_id", "company_id", "description_cleaned")
-        .orderBy("posted_at", "job_id")
-    )
-    numbered = in_order.select(
-        F.monotonically_increasing_id().alias("text"),
-        "job_id",
-        "company_id",
-        _shingles("description_cleaned").alias("shingles"),
+        .select(
+            F.monotonically_increasing_id().alias("number"),
+            F.struct("posted_at", "job_id").alias("text"),
+            "job_id",
+            "company_id",
+            _shingles("description_cleaned").alias("shingles"),
+        )
     )
-    return checkpoint(numbered).where(F.isnotnull("shingles"))
+    return checkpoint(texts).where(F.isnotnull("shingles"))
 
 
 def _band_signatures(shingles: Column | str, bands: int) -> Column:
@@ -115,16 +118,19 @@ def _shared_buckets(texts: DataFrame, threshold: float) -> DataFrame:
     bands = math.ceil(math.log(MISS_RATE) / math.log(1 - threshold**HASHES_PER_BAND))
     signatures = _band_signatures("shingles", bands)
     members = (
-        checkpoint(texts.select("text", "company_id", signatures.alias("signatures")))
+        checkpoint(texts.select("number", "company_id", signatures.alias("signatures")))
         .withColumn("signature", F.explode("signatures"))
-        .select("text", F.xxhash64("company_id", "signature").alias("bucket"))
+        .select("number", F.xxhash64("company_id", "signature").alias("bucket"))
     )
-    shared = (
-        members.groupBy("bucket")
-        .agg(F.min("text").alias("first_text"), F.count("*").alias("bucket_size"))
-        .where("bucket_size > 1")
+    # Most texts are alone in all their buckets, and only the others need their long key.
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
+    sharing = checkpoint(
+        join_groups(members, _never_broadcast(sizes), ["bucket"])
+        .join(texts.select("number", "text"), "number")
+        .drop("number")
     )
-    return join_groups(members, _never_broadcast(shared), ["bucket"])
+    firsts = sharing.groupBy("bucket").agg(F.min("text").alias("first_text"))
+    return join_groups(sharing, _never_broadcast(firsts), ["bucket"])
 
 
 def _never_broadcast(side: DataFrame) -> DataFrame:
@@ -139,7 +145,7 @@ def _best_matches(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataF
     )
     in_common = F.size(F.array_intersect("shingles", "earlier_shingles"))
     in_either = F.size("shingles") + F.size("earlier_shingles") - F.col("in_common")
-    closest = F.max_by("duplicate_of", F.struct("similarity", -F.col("earlier")))
+    closest = F.min_by("duplicate_of", F.struct(-F.col("similarity"), "earlier"))
     return (
         pairs.distinct()
         .join(_never_broadcast(texts), "text")
@@ -160,11 +166,11 @@ def _rarest_shingles(texts: DataFrame, threshold: float) -> DataFrame:
     shingles = (
         texts.withColumn("length", F.size("shingles"))
         .withColumn("shingle", F.explode("shingles"))
-        .select("text", "length", F.xxhash64("company_id", "shingle").alias("shingle"))
+        .select("number", "length", F.xxhash64("company_id", "shingle").alias("shingle"))
     )
     # A shingle that only one text has is the rarest of all, and can link it to nothing.
     frequencies = shingles.groupBy("shingle").count().where("count > 1")
-    commonest_first = Window.partitionBy("text").orderBy(F.desc("count"), F.desc("shingle"))
+    commonest_first = Window.partitionBy("number").orderBy(F.desc("count"), F.desc("shingle"))
     return (
         join_groups(shingles, _never_broadcast(frequencies), ["shingle"])
         .withColumn("remaining", F.row_number().over(commonest_first))
@@ -173,6 +179,20 @@ def _rarest_shingles(texts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _bitmap() -> Column:
+    """Each shingle flips one bit, so two texts differ in no fewer shingles than bits."""
+
+    def flipped(bits: Column, shingle: Column) -> Column:
+        bit = F.pmod(shingle, 64).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+
+    def word(place: int) -> Column:
+        own = F.filter("shingles", lambda one: F.pmod(F.shiftright(one, 6), _BITMAP_WORDS) == place)
+        return F.aggregate(own, F.lit(0).cast("bigint"), flipped)
+
+    return F.array(*map(word, range(_BITMAP_WORDS)))
+
+
 def _least_overlap(length: str, other_length: str, threshold: float) -> Column:
     """How many shingles two texts of these lengths must share to be similar."""
     return (F.col(length) + F.col(other_length)) * (threshold / (1 + threshold) - _SLACK)
@@ -193,8 +213,12 @@ def _rare_shingle_index(
         .where("similarity IS NULL OR similarity < 1")
         .select("text", "bucket", F.isnull("similarity").alias("is_seeking"))
     )
-    rare = _rarest_shingles(texts.join(contenders, "text", "left_semi"), threshold)
-    entries = checkpoint(rare.join(_never_broadcast(contenders), "text"))
+    compared = checkpoint(texts.join(contenders, "text", "left_semi"))
+    entries = checkpoint(
+        _rarest_shingles(compared, threshold)
+        .join(_never_broadcast(compared.select("number", "text", _bitmap().alias("bits"))), "number")
+        .join(_never_broadcast(contenders), "text")
+    )
     groups = (
         entries.groupBy("bucket", "shingle")
         .agg(
@@ -214,13 +238,16 @@ def _rare_shingle_index(
 
 
 def _possible_pairs(seekers: DataFrame, offered: DataFrame, threshold: float) -> DataFrame:
-    """Pair seekers with the earlier texts of their groups that have enough shingles left."""
-    offered = offered.select("bucket", "shingle", "text", "length", "remaining").toDF(
-        "bucket", "shingle", "earlier", "earlier_length", "earlier_remaining"
+    """Pair seekers with the earlier texts of their groups that can still share enough shingles."""
+    offered = offered.select("bucket", "shingle", "text", "length", "remaining", "bits").toDF(
+        "bucket", "shingle", "earlier", "earlier_length", "earlier_remaining", "earlier_bits"
     )
+    differing = sum(F.expr(f"bit_count(bits[{n}] ^ earlier_bits[{n}])") for n in range(_BITMAP_WORDS))
+    by_bitmap = (F.col("length") + F.col("earlier_length") - differing) / 2
+    most_shared = F.least("remaining", "earlier_remaining", by_bitmap)
     needed = _least_overlap("length", "earlier_length", threshold)
     return (
         seekers.join(_never_broadcast(offered), ["bucket", "shingle"])
-        .where(F.expr("earlier < text") & (F.least("remaining", "earlier_remaining") >= needed))
+        .where(F.expr("earlier < text") & (most_shared >= needed))
         .select("text", "earlier")
     )

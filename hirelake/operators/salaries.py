@@ -12,7 +12,7 @@ from hirelake.functions.dates import utc_date
 from hirelake.functions.pay import MAIN_MARKETS, local_currency
 from hirelake.functions.postings import is_real, posted_within, windows_reaching
 from hirelake.operators.scopes import in_country, where_equal, with_scope
-from hirelake.scale.joins import join_groups
+from hirelake.scale.joins import join_groups, look_up_rows
 from hirelake.scale.percentiles import exact_percentiles
 from hirelake.session import checkpoint
 from hirelake.vocabulary import (
@@ -70,19 +70,30 @@ def salary_benchmarks(
     rows = rows.dropna(subset=["salary_min", "seniority_level"])
     stages = F.array(F.lit(ALL_STAGES))
     if company_stage != ALL_STAGES:
-        rows = rows.join(companies.select("company_id", "company_stage"), "company_id", "left")
-        stages = F.array_append(stages, F.col("company_stage"))
-    rows = rows.withColumn("company_stage", F.explode(stages)).where(F.isnotnull("company_stage"))
+        staged = companies.select("company_id", "company_stage")
+        rows = look_up_rows(rows, staged, "company_id", "posted_at")
+        stages = F.array_compact(F.array_append(stages, F.col("company_stage")))
+
+    # A posting counts in up to twelve groups, so equal offers are counted before they fan out.
     age = F.datediff(F.lit(as_of), utc_date("posted_at"))
+    offer = ("title_family", "seniority_level", "location_country", "salary_min", "salary_max")
+    offers = checkpoint(
+        rows.withColumns({"stages": stages, "windows": windows_reaching(age, windows)})
+        .groupBy(*offer, "stages", "windows")
+        .count()
+    )
     rows = (
-        with_scope(where_equal(rows, company_stage=company_stage), country)
+        with_scope(offers, country)
         .withColumnRenamed("scope", "country")
-        .withColumn("window_days", F.explode(windows_reaching(age, windows)))
+        .withColumn("window_days", F.explode("windows"))
+        .withColumn("company_stage", F.explode("stages"))
+        .transform(where_equal, company_stage=company_stage)
     )
 
     keys = ["window_days", "title_family", "seniority_level", "country", "company_stage"]
+    sample_size = F.sum("count").alias("sample_size")
     return (
-        exact_percentiles(rows, keys, PAY_BAND, [F.count("*").alias("sample_size")])
+        exact_percentiles(rows, keys, PAY_BAND, [sample_size], copies="count")
         .where(F.col("sample_size") >= min_sample)
         .withColumns({name: F.rint(name) for name in PAY_BAND})
         .withColumn("currency", F.lit(DEFAULT_CURRENCY))

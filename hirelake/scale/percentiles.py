@@ -26,6 +26,7 @@ def exact_percentiles(
     wanted: Percentiles,
     also: Sequence[Column],
     gathered_rows: int = GATHERED_ROWS,
+    copies: str | None = None,
 ) -> DataFrame:
     """Per group, compute one or more aggregates ``also`` and linearly interpolated percentiles.
 
@@ -33,18 +34,20 @@ def exact_percentiles(
     task's memory, so groups are counted first and only the small ones are gathered. The values of
     a larger group are counted in narrow bands. The band totals show which bands hold the wanted
     ranks, and only those bands are sorted, each on its own.
+
+    If equal rows were counted beforehand, ``copies`` names the column with their number.
     """
-    large = checkpoint(
-        df.groupBy(*keys).count().where(F.col("count") > gathered_rows).drop("count")
-    )
+    weight = F.col(copies) if copies else F.lit(1)
+    sizes = df.groupBy(*keys).agg(F.sum(weight).alias("_rows"))
+    large = checkpoint(sizes.where(F.col("_rows") > gathered_rows).drop("_rows"))
     if large.isEmpty():
-        return _by_gathering(df, keys, wanted, also)
+        return _by_gathering(df, keys, wanted, also, copies)
     large = broadcast_if_small(large, large.count())
     large_rows = join_groups(df, large, keys, "left_semi")
     large_groups = large_rows.groupBy(*keys).agg(*also)
-    results = join_groups(large_groups, _by_bands(large_rows, keys, wanted), keys, "left")
+    results = join_groups(large_groups, _by_bands(large_rows, keys, wanted, weight), keys, "left")
     small_rows = join_groups(df, large, keys, "left_anti")
-    return _by_gathering(small_rows, keys, wanted, also).unionByName(results)
+    return _by_gathering(small_rows, keys, wanted, also, copies).unionByName(results)
 
 
 def _neighbours(count: Column, percent: int) -> tuple[Column, Column, Column]:
@@ -63,15 +66,25 @@ def _between(low: Column, high: Column, hundredths: Column) -> Column:
 
 
 def _by_gathering(
-    df: DataFrame, keys: Sequence[str], wanted: Percentiles, also: Sequence[Column]
+    df: DataFrame,
+    keys: Sequence[str],
+    wanted: Percentiles,
+    also: Sequence[Column],
+    copies: str | None,
 ) -> DataFrame:
+    def gathered(value: Column) -> Column:
+        if not copies:
+            return F.collect_list(value)
+        repeated = F.array_repeat(value, F.col(copies).cast("int"))
+        return F.flatten(F.collect_list(F.when(value.isNotNull(), repeated)))
+
     def percentile(column: str, percent: int) -> Column:
         values = F.col(f"_sorted_{column}")
         lower, upper, hundredths = _neighbours(F.size(values), percent)
         return _between(F.get(values, lower), F.get(values, upper), hundredths)
 
     lists = {
-        f"_sorted_{column}": F.sort_array(F.collect_list(F.col(column).cast("double")))
+        f"_sorted_{column}": F.sort_array(gathered(F.col(column).cast("double")))
         for column, _ in wanted.values()
     }
     return (
@@ -82,7 +95,7 @@ def _by_gathering(
     )
 
 
-def _by_bands(df: DataFrame, keys: Sequence[str], wanted: Percentiles) -> DataFrame:
+def _by_bands(df: DataFrame, keys: Sequence[str], wanted: Percentiles, weight: Column) -> DataFrame:
     columns = list(dict.fromkeys(column for column, _ in wanted.values()))
     series = [*keys, "_column"]
     band = [*series, "_band"]
@@ -102,10 +115,10 @@ def _by_bands(df: DataFrame, keys: Sequence[str], wanted: Percentiles) -> DataFr
 
     values = F.array(*(F.col(column).cast("double") for column in columns))
     histogram = (
-        df.select(*keys, F.posexplode(values).alias("_column", "_value"))
+        df.select(*keys, weight.alias("_rows"), F.posexplode(values).alias("_column", "_value"))
         .where(value.isNotNull())
         .groupBy(*series, "_value")
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.sum(rows).alias("_rows"))
         .withColumn("_band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BAND_RESOLUTION))
     )
     whole_series = Window.partitionBy(series)

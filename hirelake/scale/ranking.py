@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from hirelake.scale.joins import join_groups
 from hirelake.session import checkpoint
+from hirelake.vocabulary import require_between
 
 Ordering = Sequence[Column | str]
 
 # Pages that end within this many rows are cut from per-task top lists.
 SHALLOW_PAGE_ROWS = 10_000
+# Spark keeps such lists per group only up to this length.
+SHALLOW_GROUP_ROWS = 1_000
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Ordering, limit: int) -> DataFrame:
@@ -61,12 +64,18 @@ def with_position(df: DataFrame, name: str, order: Ordering, keys: Sequence[str]
     return with_running_total(df, name, F.lit(1), order, keys)
 
 
-def page_of(df: DataFrame, order: Ordering, size: int, offset: int = 0) -> DataFrame:
-    """Skip ``offset`` rows and keep the next ``size``; ``rank`` is the place in the whole order."""
+def page_of(
+    df: DataFrame, order: Ordering, size: int, offset: int = 0, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Skip ``offset`` rows of each group and keep the next ``size``, with their place as ``rank``."""
     end = offset + size
-    if end > SHALLOW_PAGE_ROWS:
-        ranked = with_position(df, "rank", order)
+    require_between("the end of a page", end, 1, 2**31 - 1)
+    if end > (SHALLOW_GROUP_ROWS if keys else SHALLOW_PAGE_ROWS):
+        ranked = with_position(df, "rank", order, keys)
+    elif keys:
+        ranked = top_per_group(df, keys, order, end)
     else:
         top = df.orderBy(*order).limit(end)
         ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    return ranked.where(F.col("rank").between(offset + 1, end))
+    rank = F.col("rank")
+    return ranked.where(rank.between(offset + 1, end)).withColumn("rank", rank.cast("int"))

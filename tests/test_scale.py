@@ -138,6 +138,8 @@ def test_percentiles_are_exact_for_groups_of_any_size(gathered_rows):
     result = tuples(
         exact_percentiles(rows, ["g"], wanted, [F.count("*").alias("n")], gathered_rows)
     )
+    counted, total = rows.groupBy(rows.columns).count(), [F.sum("count")]
+    assert tuples(exact_percentiles(counted, ["g"], wanted, total, gathered_rows, "count")) == result
     assert len(result) == len(groups)
     for group, count, *got in result:
         x, y = zip(*groups[group])
@@ -162,6 +164,11 @@ def test_positions_run_through_a_group_that_spans_many_slices():
 def test_shallow_and_deep_pages(spark, offset):
     page = ranking.page_of(spark.range(20_000), [F.desc("id")], 3, offset)
     assert tuples(page, "rank", "id") == [(offset + n, 20_000 - offset - n) for n in (1, 2, 3)]
+    assert dict(page.dtypes)["rank"] == "int"
+
+    halves = spark.range(30_000).withColumn("odd", F.col("id") % 2)
+    pages = ranking.page_of(halves, ["id"], 1, offset, ["odd"])
+    assert tuples(pages, "rank", "id") == [(offset + 1, 2 * offset + odd) for odd in (0, 1)]
 
 
 def test_a_hot_group_is_split_when_it_meets_its_aggregate(spark, session_settings):
