@@ -90,10 +90,9 @@ def _loose_name(name: Column) -> Column:
     return F.regexp_replace(spaced, rf"(?:^| )(?:{'|'.join(LEGAL_SUFFIXES)})\z| ", "")
 
 
-def duplicate_groups(companies: DataFrame, postings: DataFrame) -> DataFrame:
-    """Group the companies that shared names, aliases or register ids connect, however indirectly.
+def group_members(companies: DataFrame) -> DataFrame:
+    """Give each company the smallest id that shared names, aliases or register ids lead to.
 
-    Each company gets its group's smallest id, the group's size and its number of open postings.
     Companies with a trait in common are linked to the first of them, not to one another.
     """
     names = F.array_append(F.coalesce("company_aliases", F.array()), F.col("company_name"))
@@ -111,13 +110,17 @@ def duplicate_groups(companies: DataFrame, postings: DataFrame) -> DataFrame:
     )
     links = join_groups(traits, first_holders, trait).select("company_id", "first_holder")
     roots = connected_components(links).toDF("company_id", "root")
-
-    open_postings = postings.where(is_open()).groupBy("company_id").count()
-    members = (
+    return (
         companies.select("company_id")
         .join(roots, "company_id", "left")
         .select("company_id", F.coalesce("root", "company_id").alias("group_id"))
     )
+
+
+def duplicate_groups(companies: DataFrame, postings: DataFrame) -> DataFrame:
+    """Give each company its group's smallest id, the group's size and its open postings."""
+    members = group_members(companies)
+    open_postings = postings.where(is_open()).groupBy("company_id").count()
     totals = (
         members.join(open_postings, "company_id", "left")
         .groupBy("group_id")

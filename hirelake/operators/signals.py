@@ -29,6 +29,12 @@ TOP_LISTS = {"top_skills": 10, "top_roles": 5}
 COMPANY_WINDOW = ["company_id", "window_days"]
 
 
+def hiring_velocity() -> Column:
+    """The score of a snapshot's ``total_postings`` in its ``window_days``."""
+    scaled = F.col("total_postings") * VELOCITY_PER_DAILY_POSTING
+    return F.least(ratio_half_even(scaled, F.col("window_days"), 1), F.lit(float(TOP_VELOCITY)))
+
+
 def _recent_company_postings(postings: DataFrame, as_of: date, windows: Sequence[int]) -> DataFrame:
     return postings.where(
         is_real() & F.isnotnull("company_id") & posted_within(max(windows), as_of)
@@ -86,9 +92,6 @@ def company_signals(
         F.count("*").alias("total_postings"),
         F.count_if("is_active").alias("active_postings"),
     ]
-    velocity = ratio_half_even(
-        F.col("total_postings") * VELOCITY_PER_DAILY_POSTING, F.col("window_days"), 1
-    )
     return (
         exact_percentiles(rows, COMPANY_WINDOW, medians, volumes)
         .join(company_top_lists(tagged, as_of, windows), COMPANY_WINDOW, "left")
@@ -99,7 +102,7 @@ def company_signals(
             "window_days",
             "total_postings",
             "active_postings",
-            F.least(velocity, F.lit(float(TOP_VELOCITY))).alias("hiring_velocity_score"),
+            hiring_velocity().alias("hiring_velocity_score"),
             *(F.coalesce(name, F.array()).alias(name) for name in TOP_LISTS),
             *(F.nullifzero(F.col(name).cast("int")).alias(name) for name in medians),
         )

@@ -146,7 +146,8 @@ COUNTRY_HINTS = Table(
     "country_hints", "hint_rank bigint, board string, hint string, country string"
 )
 
-HAND_KEPT_TABLES = (CURATED_COMPANIES, SKILL_ALIASES, TITLE_RULES, COUNTRY_HINTS)
+RULE_TABLES = (SKILL_ALIASES, TITLE_RULES, COUNTRY_HINTS)
+HAND_KEPT_TABLES = (CURATED_COMPANIES, *RULE_TABLES)
 CORE_TABLES = (
     FEED_RESPONSES,
     RAW_POSTINGS,
