@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import days_before
@@ -13,6 +14,8 @@ from hirelake.functions.text import or_empty
 from hirelake.operators.duplicates import SOURCE_KEY
 from hirelake.vocabulary import require_between
 
+LIFETIME_DAYS = (7, 14, 30, 60, 90)
+
 _MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -89,3 +92,41 @@ def repost_chains(postings: DataFrame, max_gap_hours: int = 720) -> DataFrame:
             F.size("platforms").cast("bigint").alias("platforms"),
         )
     )
+
+
+def posting_lifetimes(postings: DataFrame, ages: Sequence[int] = LIFETIME_DAYS) -> DataFrame:
+    """Per family, country and age in days, the Kaplan-Meier share of postings still open.
+
+    A posting's age is the whole days from its posting to its last sighting. An inactive one closed
+    at that age, while an active one is only known to have lasted that long. ``at_risk`` counts the
+    postings that reached an age and ``closed`` those that closed by then. What is gathered per
+    group is one count for each day up to the greatest age.
+    """
+    market = ["title_family", "location_country"]
+    lifetime = F.unix_micros("last_seen_at") - F.unix_micros("posted_at")
+    whole_days = F.call_function("div", lifetime, F.lit(24 * _MICROS_PER_HOUR))
+    as_old = F.sum("postings").over(Window.partitionBy(market).orderBy(F.desc("age")))
+    histories = (
+        postings.where(is_real() & F.isnotnull("is_active") & F.expr("last_seen_at >= posted_at"))
+        .groupBy(*market, F.least(whole_days, F.lit(max(ages) + 1)).alias("age"))
+        .agg(F.count("*").alias("postings"), F.count_if(~F.col("is_active")).alias("closed"))
+        .withColumn("staying", 1 - F.col("closed") / as_old)
+        .groupBy(market)
+        .agg(F.collect_list(F.struct("age", "postings", "closed", "staying")).alias("days"))
+        .withColumn("age_days", F.explode(F.lit(list(ages))))
+    )
+
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
+
+    by_then = F.filter(F.sort_array("days"), lambda day: day["age"] <= F.col("age_days"))
+    from_then = F.filter("days", lambda day: day["age"] >= F.col("age_days"))
+    open_share = F.aggregate(by_then["staying"], F.lit(1.0), lambda share, stays: share * stays)
+    return histories.select(
+        *market,
+        "age_days",
+        total(F.col("days.postings")).alias("postings"),
+        total(from_then["postings"]).alias("at_risk"),
+        total(by_then["closed"]).alias("closed"),
+        open_share.alias("open_share"),
+    )

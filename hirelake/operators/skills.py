@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.basics import constant, evaluated_once
+from hirelake.functions.postings import is_real
 from hirelake.functions.rules import collect_rules
+from hirelake.session import checkpoint
 from hirelake.sources.tables import JOB_SKILLS
 
 RULE_BASED = "rule_based"
@@ -189,6 +191,40 @@ def tag_changes(postings: DataFrame, skills: DataFrame, skill_aliases: DataFrame
     )
 
 
+def discover_new_skills(
+    postings: DataFrame, skill_aliases: DataFrame, min_companies: int = 2
+) -> DataFrame:
+    """Count the terms that descriptions list beside known skills but that the taxonomy misses.
+
+    A text is cut into clauses at punctuation, and a clause into entries at commas and spaced
+    slashes. A term is an entry of up to three words that names no skill, in a clause with one that
+    does. Clauses are searched where they are read, and only their short entries are shuffled.
+    """
+    clauses = F.split(F.lower("description_cleaned"), r"[.:;!?](?= |\z)")
+    entries = F.transform(F.split("clause", ",|(?<= )/(?= )"), lambda entry: F.trim(entry))
+    short = F.filter("entries", lambda entry: entry.rlike(r"^[^ ]++(?: ++[^ ]++){0,2}\z"))
+    lists = (
+        postings.where(is_real())
+        .select("job_id", "company_id", F.explode(F.array_distinct(clauses)).alias("clause"))
+        .where(F.col("clause").rlike("[,/]"))
+        .withColumn("entries", evaluated_once(entries))
+        .withColumn("short", evaluated_once(short))
+        .where(F.size("short") > 0)
+        # No alias holds a null character, so none can match across two entries.
+        .withColumn("description_raw", F.array_join("entries", "\0"))
+    )
+    candidates = checkpoint(
+        skill_mentions(lists, skill_aliases, ["job_id", "company_id", "short"])
+        .select("job_id", "company_id", F.explode("short").alias("term"))
+        .distinct()
+        .groupBy("term")
+        .agg(F.count("*").alias("postings"), F.count_distinct("company_id").alias("companies"))
+        .where(F.col("companies") >= min_companies)
+    )
+    as_texts = candidates.withColumn("description_raw", F.col("term"))
+    return candidates.join(skill_mentions(as_texts, skill_aliases, ["term"]), "term", "left_anti")
+
+
 def skill_taxonomy(skill_aliases: DataFrame) -> DataFrame:
     """One row per skill: its category, and its aliases in the order in which they are tried."""
     entries = F.sort_array(F.collect_list(F.struct("alias_rank", "alias", "skill_category")))
