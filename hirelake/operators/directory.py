@@ -4,38 +4,59 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hirelake.functions.basics import constant, let
-from hirelake.functions.dates import month_start, months_before
+from hirelake.functions.dates import instant, month_start, months_before
 from hirelake.functions.postings import is_open, posted_within
 from hirelake.functions.rules import collect_rules
 from hirelake.functions.text import mentions, search_pattern
 from hirelake.operators.scopes import in_country, where_equal
 from hirelake.operators.signals import COMPANY_WINDOW, TOP_LISTS
-from hirelake.scale.joins import prune_to_keys
 from hirelake.scale.ranking import page_of, top_per_group
 from hirelake.session import checkpoint
-from hirelake.vocabulary import COMPANY_WINDOWS, require_between, require_one_of
+from hirelake.vocabulary import COMPANY_WINDOWS, DEFAULT_CURRENCY, require_between, require_one_of
 
 MAX_PAGE_SIZE = 200
 HEADLINE_WINDOW = 90
+TREND_MONTHS = 6
 # How many entries a lookup shows of each list.
 LOOKUP_LISTS = {"top_skills": 8, "top_roles": 5}
 
 
+@dataclass(frozen=True)
+class Listing:
+    """The filters of ``company_directory``."""
+
+    name: str | None = None
+    industry: str | None = None
+    company_stage: str | None = None
+    country: str | None = None
+
+
 def latest_signals(signals: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Each company's most recent snapshot per window, however old, with null lists made empty."""
+    """Each company's most recent snapshot per window, however old, with null lists made empty.
+
+    Key columns show which periods are some company's latest, and only those are read in full.
+    """
     for window in windows:
         require_one_of("window", window, COMPANY_WINDOWS)
     wanted = signals.where(F.col("window_days").isin(*windows))
+    newest = wanted.groupBy(COMPANY_WINDOW).agg(F.max("period").alias("period"))
+    wanted = wanted.where(F.col("period").isin(newest.agg(F.collect_set("period")).first()[0]))
     latest = top_per_group(wanted, COMPANY_WINDOW, [F.desc("period")], 1)
     return _with_empty_lists(latest.drop("rank"))
 
 
+def _is_among(few: DataFrame) -> Column:
+    """A filter for the companies of a page or a hand-kept list, which a scan can apply itself."""
+    return F.col("company_id").isin({row.company_id for row in few.select("company_id").collect()})
+
+
 def _with_empty_lists(signals: DataFrame) -> DataFrame:
     return signals.withColumns({name: F.coalesce(name, F.array()) for name in TOP_LISTS})
 
@@ -68,7 +89,7 @@ def company_directory(
     matches = wanted.select("company_id", "company_name", "industry").join(open_jobs, "company_id")
     page = page_of(matches, [F.desc("active_jobs"), "company_name", "company_id"], page_size)
     page = checkpoint(page.withColumn("total_count", matches.agg(F.count("*")).scalar()))
-    page_signals = prune_to_keys(signals, page, ["company_id"], page_size)
+    page_signals = signals.where(_is_among(page))
     shown = page.join(latest_signals(page_signals, [HEADLINE_WINDOW]), "company_id", "left")
     return _with_empty_lists(shown).select(
         "rank", *matches.columns, "hiring_velocity_score", *TOP_LISTS, "total_count"
@@ -123,7 +144,7 @@ def company_profiles(
 
 
 def company_monthly_trend(
-    postings: DataFrame, now: datetime, company_id: str | None = None, months: int = 6
+    postings: DataFrame, now: datetime, company_id: str | None = None, months: int = TREND_MONTHS
 ) -> DataFrame:
     """Count each company's postings, of any kind, per month since ``months`` months before now."""
     recent = where_equal(postings, company_id=company_id).where(
@@ -134,6 +155,41 @@ def company_monthly_trend(
     )
 
 
+def company_documents(
+    companies: DataFrame,
+    signals: DataFrame,
+    postings: DataFrame,
+    now: datetime,
+    company_id: str | None = None,
+    window: int = HEADLINE_WINDOW,
+) -> DataFrame:
+    """Build the detail record of one company or of all: its profile, pay and monthly ``trend``.
+
+    ``salary_benchmarks`` is null unless a median is non-zero. Medians pool currencies as USD.
+    """
+    as_of = instant(now).date()
+    months = F.sort_array(F.collect_list(F.struct("month_start", "postings")))
+    trends = company_monthly_trend(postings, now, company_id).groupBy("company_id")
+    low, high = F.col("median_salary_min"), F.col("median_salary_max")
+    has_pay = (low != 0) | (high != 0)
+    currency = F.when(has_pay, DEFAULT_CURRENCY).alias("currency")
+    pay = F.struct(low.alias("median_min"), high.alias("median_max"), currency)
+    return (
+        company_profiles(companies, signals, postings, as_of, company_id, [window])
+        .join(trends.agg(months.alias("trend")), "company_id", "left")
+        .select(
+            "company_id",
+            "company_name",
+            "total_postings",
+            "active_postings",
+            "hiring_velocity_score",
+            *TOP_LISTS,
+            F.when(has_pay, pay).alias("salary_benchmarks"),
+            F.coalesce("trend", F.array()).alias("trend"),
+        )
+    )
+
+
 def _searches_matching(name: str, searches: Sequence[Row]) -> Column:
     """The ranks of the searches that a name matches.
 
@@ -180,9 +236,8 @@ def company_lookup(
         .agg(F.min(F.struct("company_name", "company_id")).alias("company"))
         .select("list_rank", "company.*")
     )
-    signals, postings = (
-        prune_to_keys(rows, found, ["company_id"], len(listed)) for rows in (signals, postings)
-    )
+    is_found = _is_among(found)
+    signals, postings = signals.where(is_found), postings.where(is_found)
     counts = postings.where(posted_within(window, now)).groupBy("company_id").count()
     has_signals = F.isnotnull("period")
     answers = (

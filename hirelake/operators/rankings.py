@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.postings import is_open
 from hirelake.functions.ratios import percentage, ratio_half_even, ratio_half_up
+from hirelake.functions.rules import collect_rules
 from hirelake.operators.scopes import in_country, where_equal, with_scope
 from hirelake.operators.skills import with_skill_category
-from hirelake.scale.joins import join_groups
 from hirelake.scale.ranking import top_per_group
 from hirelake.vocabulary import SKILL_WINDOWS, require_between, require_one_of
 
 ORDERINGS = ("posting_count", "posting_share", "mom_change")
 MAX_RANKING = 100
-MAX_BRIEFING = 25
 MAX_MOVERS = 20
 UNLISTED_CATEGORY = "other"
 
@@ -29,9 +28,15 @@ MIN_MOVERS = 3
 
 
 def latest_snapshot(snapshots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Keep the rows of the greatest ``period``, found separately for each group of ``by``."""
+    """Keep the rows of the greatest ``period``, found separately for each of a few groups ``by``.
+
+    The periods are fetched first, from key columns alone, so full rows are read only from those.
+    """
+    name = F.to_json(F.struct(*by, "period"))
     latest = snapshots.groupBy(*by).agg(F.max("period").alias("period"))
-    return join_groups(snapshots, latest, [*by, "period"], "left_semi")
+    chosen = collect_rules(latest.select("period", name.alias("name")), "name")
+    in_periods = F.col("period").isin({row.period for row in chosen})
+    return snapshots.where(in_periods & name.isin([row.name for row in chosen]))
 
 
 def _latest_sums(trends: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -122,14 +127,9 @@ def family_skill_briefing(
     window: int = 30,
     limit: int = 15,
 ) -> DataFrame:
-    """A role family's leading skills by share, in percentages that can be quoted in prose.
-
-    A limit above ``MAX_BRIEFING`` is lowered to it.
-    """
-    require_between("limit", limit, 1)
-    leaders = _family_leaders(
-        trends, title_family, country, window, min(limit, MAX_BRIEFING), ["posting_share"]
-    )
+    """A role family's leading skills by share, in percentages that can be quoted in prose."""
+    require_between("limit", limit, 1, MAX_RANKING)
+    leaders = _family_leaders(trends, title_family, country, window, limit, ["posting_share"])
     return with_skill_category(leaders, skill_aliases).select(
         "title_family",
         "rank",
@@ -184,14 +184,11 @@ def country_skill_ranking(
     window: int = 30,
     limit: int = 15,
 ) -> DataFrame:
-    """Rank the skills of each scope's latest snapshot, as a percentage of its open postings.
-
-    A limit above ``MAX_BRIEFING`` is lowered to it.
-    """
-    require_between("limit", limit, 1)
+    """Rank the skills of each scope's latest snapshot, as a percentage of its open postings."""
+    require_between("limit", limit, 1, MAX_RANKING)
     sums = _latest_sums(with_scope(_in_window(trends, window), country), ["scope"])
     order = [F.desc("posting_count"), "skill_name"]
-    leaders = top_per_group(sums, ["scope"], order, min(limit, MAX_BRIEFING))
+    leaders = top_per_group(sums, ["scope"], order, limit)
     open_postings = with_scope(postings.where(is_open()), country).groupBy("scope").count()
     return (
         with_skill_category(leaders, skill_aliases)

@@ -18,7 +18,7 @@ from hirelake.functions.postings import is_open
 from hirelake.functions.text import first_filled, mentions, or_empty
 from hirelake.operators.scopes import where_equal
 from hirelake.operators.skills import skill_lists, with_skills
-from hirelake.scale.joins import broadcast_if_small, prune_to_keys, union_all
+from hirelake.scale.joins import look_up_rows, prune_to_keys
 from hirelake.scale.ranking import page_of
 from hirelake.session import checkpoint
 from hirelake.vocabulary import DEFAULT_CURRENCY, DEFAULT_EMPLOYMENT, UNSPECIFIED, require_between
@@ -26,7 +26,7 @@ from hirelake.vocabulary import DEFAULT_CURRENCY, DEFAULT_EMPLOYMENT, UNSPECIFIE
 MAX_PAGE_SIZE = 100
 SORT_ORDERS = ("newest", "oldest", "salary_desc", "salary_asc")
 
-_SORT_COLUMNS = ("job_id", "posted_at", "salary_min")
+_DESCRIPTIONS = ("description_raw", "description_cleaned")
 _COMPANY_FACTS = ("domain", "industry", "company_stage", "employee_count_range", "hq_country")
 
 
@@ -92,6 +92,17 @@ class Cursor:
         if not well_formed:
             raise ValueError(f"a cursor needs a time and a lower-case UUID; got {self!r}")
 
+    @classmethod
+    def parse(cls, text: str) -> Cursor:
+        """Read an ISO time and a job id with a comma between them."""
+        posted_at, _, job_id = text.partition(",")
+        return cls(datetime.fromisoformat(posted_at), job_id)
+
+    def precedes(self) -> Column:
+        """The posting comes after this cursor."""
+        posted_at, cut = F.col("posted_at"), F.lit(instant(self.posted_at))
+        return (posted_at <= cut) & ((posted_at < cut) | (F.col("job_id") < self.job_id))
+
 
 def matching_postings(
     postings: DataFrame, skills: DataFrame, searches: Sequence[Search]
@@ -146,10 +157,7 @@ def pages_after(
     """
     require_between("page_size", page_size, 1, MAX_PAGE_SIZE)
     require_between("pages", pages, 1)
-    posted_at, cut = F.col("posted_at"), F.lit(instant(cursor.posted_at))
-    rest = postings.where(
-        (posted_at <= cut) & ((posted_at < cut) | (F.col("job_id") < cursor.job_id))
-    )
+    rest = postings.where(cursor.precedes())
     place = F.col("rank")
     return page_of(rest, sort_keys("newest"), page_size * pages).withColumns(
         {
@@ -172,37 +180,26 @@ def search_postings(
 ) -> DataFrame:
     """Give each search one page of detail records, with ``request``, ``rank`` and ``total_count``.
 
-    ``total_count`` is the number of all matches, whatever the page. Matches are counted and sorted
-    by their keys alone; details are fetched only for the postings on the pages.
+    ``total_count`` is the number of all matches, whatever the page. Each task passes on only its
+    best matches, and the pages' ids are pushed down into the scans of companies and skills.
     """
     require_between("page_size", page_size, 1, MAX_PAGE_SIZE)
     require_between("offset", offset, 0)
     if cursor and (offset or sort in SORT_ORDERS[1:]):
         raise ValueError("a cursor continues the newest-first order and takes no offset")
 
-    matches = checkpoint(
-        matching_postings(postings, skills, searches).select("request", *_SORT_COLUMNS)
-    )
-
-    def page(request: int) -> DataFrame:
-        own = matches.where(F.col("request") == request)
-        if cursor:
-            return pages_after(own, cursor, page_size)
-        return page_postings(own, sort, page_size, offset)
-
+    matches = matching_postings(postings, skills, searches).drop(*_DESCRIPTIONS)
     totals = matches.groupBy("request").agg(F.count("*").alias("total_count"))
-    pages = union_all(map(page, range(1, len(searches) + 1))).join(totals, "request")
-    listed, most_rows = ("request", "rank", "total_count"), page_size * len(searches)
-    shown = checkpoint(
-        postings.drop("description_raw", "description_cleaned").join(
-            broadcast_if_small(pages.select("job_id", *listed), most_rows), "job_id"
-        )
-    )
+    remaining = matches.where(cursor.precedes()) if cursor else matches
+    pages = page_of(remaining, sort_keys(sort), page_size, offset, ["request"])
+    # One total and at most MAX_PAGE_SIZE rows per search.
+    shown = checkpoint(pages.join(F.broadcast(totals), "request"))
+    ids = shown.select("company_id", "job_id").collect()
     return _with_details(
         shown,
-        prune_to_keys(companies, shown, ["company_id"], most_rows),
-        prune_to_keys(skills, shown, ["job_id"], most_rows),
-        keep=listed,
+        companies.where(F.col("company_id").isin({row.company_id for row in ids} - {None})),
+        skills.where(F.col("job_id").isin({row.job_id for row in ids})),
+        keep=("request", "rank", "total_count"),
     )
 
 
@@ -242,24 +239,21 @@ def _with_details(
         currency.alias("currency"),
         F.col("salary_source").alias("source"),
     )
-    return (
-        with_skills(postings, skills)
-        .join(companies.select("company_id", "company_name", *_COMPANY_FACTS), "company_id", "left")
-        .select(
-            *keep,
-            "job_id",
-            "source_platform",
-            "source_url",
-            "title_raw",
-            "title_normalized",
-            "title_family",
-            "seniority_level",
-            F.when(has_company, company).alias("company"),
-            location.alias("location"),
-            first_filled(F.col("employment_type"), DEFAULT_EMPLOYMENT).alias("employment_type"),
-            F.when(has_salary, salary).alias("salary"),
-            "skills",
-            "posted_at",
-            "is_active",
-        )
+    known = companies.select("company_id", "company_name", *_COMPANY_FACTS)
+    return look_up_rows(with_skills(postings, skills), known, "company_id", "job_id").select(
+        *keep,
+        "job_id",
+        "source_platform",
+        "source_url",
+        "title_raw",
+        "title_normalized",
+        "title_family",
+        "seniority_level",
+        F.when(has_company, company).alias("company"),
+        location.alias("location"),
+        first_filled(F.col("employment_type"), DEFAULT_EMPLOYMENT).alias("employment_type"),
+        F.when(has_salary, salary).alias("salary"),
+        "skills",
+        "posted_at",
+        "is_active",
     )
