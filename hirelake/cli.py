@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import argparse
-import inspect
+import json
 import pkgutil
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.functions.dates import instant
 from hirelake.operators.classification import BATCH_SIZE
 from hirelake.operators.monitoring import board_fetch_health
-from hirelake.plans import ingest, maintenance, reclassify, rollups
+from hirelake.plans import ingest, maintenance, mergers, reclassify, rollups
+from hirelake.queries import requests
 from hirelake.queries.catalog import all_queries
+from hirelake.queries.monitoring import check_warehouse
 from hirelake.session import get_spark
 from hirelake.sources.boards import BOARDS_BY_NAME
 from hirelake.sources.landing import land_responses, read_response_files, read_responses
@@ -149,12 +152,42 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     print(*warehouse.unused_folders(table), sep="\n")
 
 
+def _merge_companies(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge duplicate companies, and list each deleted one with its survivor."""
+    return mergers.merge_duplicate_companies(_open(spark, args), _now(args))
+
+
+def _check(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count what breaks the warehouse's keys, references and fingerprints, changing nothing."""
+    return check_warehouse(spark, args.folder).orderBy("rule", "table_name")
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a warehouse or a folder of exports, changing neither."""
-    query, now = all_queries()[args.query], _now(args)
-    times = {"now": now, "as_of": now.date()}
-    taken = inspect.signature(query).parameters
-    return query(spark, args.folder, **{name: times[name] for name in times if name in taken})
+    query = all_queries()[args.query]
+    given = dict(argument.partition("=")[::2] for argument in args.arguments)
+    try:
+        return query(spark, args.folder, **requests.bind_arguments(query, given, _now(args)))
+    except (ValueError, LookupError) as refusal:
+        raise SystemExit(str(refusal)) from refusal
+
+
+def _answer(spark: SparkSession, args: Namespace) -> None:
+    """Answer a JSON list of requests, each an object with a "report" and its arguments."""
+    listed = json.loads(Path(args.requests).read_text(encoding="utf-8"))
+    asked = [requests.Request(entry.pop("report", None), entry) for entry in listed]
+    for number, answer in enumerate(requests.answer(spark, args.folder, asked, _now(args)), 1):
+        print(f"request {number}: {answer.reason or 'ok'}")
+        _deliver(answer.rows, args.output and f"{args.output}/{number}")
+
+
+def _deliver(result: DataFrame | None, output: str | None) -> None:
+    if result is None:
+        return
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(50, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -196,20 +229,18 @@ def _parser() -> argparse.ArgumentParser:
     command("retag", _retag, "warehouse")
     command("expire", _expire, "warehouse", "records")
     command("flag-duplicates", _flag_duplicates, "warehouse")
+    command("merge-companies", _merge_companies, "warehouse")
+    command("check", _check, "folder")
     command("compact", _compact, "warehouse").add_argument("table", choices=_TABLES)
 
     queries = list(all_queries())
     options = command("report", _report, "folder")
     options.add_argument("query", choices=queries, metavar="query", help=", ".join(queries))
+    options.add_argument("arguments", nargs="*", metavar="NAME=VALUE", help="such as country=de")
+    command("answer", _answer, "folder", "requests")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
-    result = args.run(get_spark(), args)
-    if result is None:
-        return
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(50, truncate=60)
+    _deliver(args.run(get_spark(), args), args.output)

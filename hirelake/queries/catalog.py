@@ -3,34 +3,31 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+REPORT_TOPICS = ("jobs", "companies", "skills", "salaries", "market", "monitoring")
 TOPICS = (
     "loads",
     "feeds",
     "records",
     "rollups",
     "upkeep",
-    "jobs",
-    "companies",
-    "skills",
-    "salaries",
-    "market",
-    "monitoring",
+    *REPORT_TOPICS,
+    "requests",
     "streams",
     "models",
 )
 
 
-def all_queries() -> dict[str, Query]:
+def all_queries(topics: Sequence[str] = TOPICS) -> dict[str, Query]:
     """Every query that needs nothing but a session and a data folder, topic by topic."""
     found = {}
-    for topic in TOPICS:
+    for topic in topics:
         module = import_module(f"{__package__}.{topic}")
         for name, function in vars(module).items():
             is_own = inspect.isfunction(function) and function.__module__ == module.__name__

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.dates import instant, months_before
 from hirelake.models import peers
 from hirelake.operators import directory, employers, signals
-from hirelake.queries.inputs import AS_OF, NOW, read, read_all
+from hirelake.operators.directory import HEADLINE_WINDOW, TREND_MONTHS, Listing
+from hirelake.queries.inputs import AS_OF, NOW, found, read, read_all, window_start
 from hirelake.scale.joins import union_all
 from hirelake.sources.tables import (
     COMPANIES,
@@ -19,46 +21,85 @@ from hirelake.sources.tables import (
     JOB_POSTINGS,
     JOB_SKILLS,
 )
-from hirelake.vocabulary import COMPANY_WINDOWS
+from hirelake.vocabulary import COMPANY_WINDOWS, require_one_of
 
-SAVED_LISTINGS = ({}, {"industry": "software", "country": "US"})
+SAVED_LISTINGS = (Listing(), Listing(industry="software", country="US"))
 
 
 def company_directory(
-    spark: SparkSession, data_dir: str, listings: Sequence[Mapping[str, str]] = SAVED_LISTINGS
+    spark: SparkSession,
+    data_dir: str,
+    listings: Sequence[Listing] = SAVED_LISTINGS,
+    limit: int = 50,
 ) -> DataFrame:
     """For each set of filters, the companies with the most open postings and their signals."""
     sources = read_all(spark, data_dir, COMPANIES, JOB_POSTINGS, COMPANY_SIGNALS)
-    return union_all(
-        directory.company_directory(*sources, **filters).select(F.lit(number).alias("request"), "*")
-        for number, filters in enumerate(listings, 1)
-    )
+    pages = (directory.company_directory(*sources, **vars(one), page_size=limit) for one in listings)
+    return union_all(page.select(F.lit(n).alias("request"), "*") for n, page in enumerate(pages, 1))
 
 
-def company_profiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def company_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    company_id: str | None = None,
+    window: Sequence[int] = COMPANY_WINDOWS,
+) -> DataFrame:
     """Every company's latest hiring signals per window, or a plain count where it has none."""
-    sources = read_all(spark, data_dir, COMPANIES, COMPANY_SIGNALS, JOB_POSTINGS)
-    return directory.company_profiles(*sources, as_of, windows=COMPANY_WINDOWS)
+    sources = _profile_sources(spark, data_dir, window_start(as_of, max(window)))
+    profiles = directory.company_profiles(*sources, as_of, company_id, window)
+    return found(profiles, "company", company_id)
 
 
-def company_monthly_trend(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def company_monthly_trend(
+    spark: SparkSession, data_dir: str, now: datetime = NOW, company_id: str | None = None
+) -> DataFrame:
     """Every company's postings per month over the last six months."""
-    return directory.company_monthly_trend(read(spark, data_dir, JOB_POSTINGS), now)
+    postings = read(spark, data_dir, JOB_POSTINGS, months_before(now, TREND_MONTHS))
+    return directory.company_monthly_trend(postings, now, company_id)
+
+
+def company_documents(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    company_id: str | None = None,
+    window: int = HEADLINE_WINDOW,
+) -> DataFrame:
+    """The detail record of every company or of one, with its signals, pay and monthly trend."""
+    since = min(window_start(instant(now).date(), window), months_before(now, TREND_MONTHS))
+    sources = _profile_sources(spark, data_dir, since)
+    documents = directory.company_documents(*sources, now, company_id, window)
+    return found(documents, "company", company_id)
+
+
+def company_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    name: str | None = None,
+    window: int = HEADLINE_WINDOW,
+) -> DataFrame:
+    """The stored company and its hiring signals behind a name, or behind each curated name."""
+    if name:
+        searches = spark.sql("SELECT 1L, :name", {"name": name})
+    else:
+        searches = read(spark, data_dir, CURATED_COMPANIES).select("list_rank", "company_name")
+    sources = _profile_sources(spark, data_dir, window_start(now, window))
+    return directory.company_lookup(searches.toDF("list_rank", "search_text"), *sources, now, window)
 
 
-def company_lookup(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """The stored company and the current hiring signals behind each curated employer name."""
-    curated, *sources = read_all(
-        spark, data_dir, CURATED_COMPANIES, COMPANIES, COMPANY_SIGNALS, JOB_POSTINGS
-    )
-    searches = curated.select("list_rank", F.col("company_name").alias("search_text"))
-    return directory.company_lookup(searches, *sources, now)
+def _profile_sources(spark: SparkSession, data_dir: str, since: datetime) -> list[DataFrame]:
+    return read_all(spark, data_dir, COMPANIES, COMPANY_SIGNALS, JOB_POSTINGS, posted_since=since)
 
 
-def company_hiring_changes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each company's 30-day hiring against a month ago, ranked within its industry."""
-    sources = read_all(spark, data_dir, COMPANIES, JOB_POSTINGS, COMPANY_SIGNALS)
-    return signals.hiring_changes(*sources, as_of)
+def company_hiring_changes(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, window: int = 30
+) -> DataFrame:
+    """Each company's recent hiring against a month ago, ranked within its industry."""
+    require_one_of("window", window, COMPANY_WINDOWS)
+    companies, history, postings = _profile_sources(spark, data_dir, window_start(as_of, window))
+    return signals.hiring_changes(companies, postings, history, as_of, window)
 
 
 def company_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

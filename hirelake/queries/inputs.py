@@ -2,30 +2,56 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.session import scratch_folder
-from hirelake.sources.tables import Table
+from hirelake.functions.dates import days_before, instant
+from hirelake.session import checkpoint, scratch_folder
+from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, Table
 from hirelake.sources.warehouse import Warehouse
+from hirelake.vocabulary import require_between
 
 # The reporting time, unless a caller names another: the last day of the first quarter of 2026.
 NOW = datetime(2026, 3, 31, 12, tzinfo=UTC)
 AS_OF = NOW.date()
 
+_LONGEST_WINDOW = 36_500
 
-def read_all(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """Read tables from one version of a warehouse, or from a folder of plain exports."""
+
+def window_start(moment: date | datetime, days: int) -> datetime:
+    """The start of a look-back that a caller has asked for."""
+    require_between("window", days, 1, _LONGEST_WINDOW)
+    return days_before(moment, days)
+
+
+def read_all(
+    spark: SparkSession, data_dir: str, *tables: Table, posted_since: datetime | None = None
+) -> list[DataFrame]:
+    """Read tables from one version of a warehouse, or from a folder of plain exports.
+
+    A warehouse's postings and skills of the months before ``posted_since`` are not even listed.
+    """
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.version:
-        return [warehouse.read(table) for table in tables]
-    return [table.read(spark, data_dir) for table in tables]
+    if not warehouse.version:
+        return [table.read(spark, data_dir) for table in tables]
+    first_month = posted_since and instant(posted_since).date().replace(day=1)
+    by_month = (JOB_POSTINGS, JOB_SKILLS)
+    return [warehouse.read(table, first_month if table in by_month else None) for table in tables]
 
 
-def read(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read(
+    spark: SparkSession, data_dir: str, table: Table, posted_since: datetime | None = None
+) -> DataFrame:
     """Read a single table."""
-    return read_all(spark, data_dir, table)[0]
+    return read_all(spark, data_dir, table, posted_since=posted_since)[0]
+
+
+def found(rows: DataFrame, kind: str, wanted_id: str | None) -> DataFrame:
+    """The rows. If one id was asked for and there are none, ``LookupError``."""
+    if wanted_id is not None and (not wanted_id or (rows := checkpoint(rows)).isEmpty()):
+        raise LookupError(f"{kind} {wanted_id!r} not found")
+    return rows
 
 
 def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -8,10 +8,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.dates import instant
 from hirelake.functions.postings import is_open
 from hirelake.operators import lifecycle, search
 from hirelake.operators.search import Cursor, Search
-from hirelake.queries.inputs import read, read_all
+from hirelake.queries.inputs import found, read, read_all
 from hirelake.scale.joins import union_all
 from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS
 
@@ -25,11 +26,19 @@ MID_MARCH = Cursor(datetime(2026, 3, 15, tzinfo=UTC), "80000000-0000-4000-8000-0
 
 
 def search_postings(
-    spark: SparkSession, data_dir: str, searches: Sequence[Search] = SAVED_SEARCHES
+    spark: SparkSession,
+    data_dir: str,
+    searches: Sequence[Search] = SAVED_SEARCHES,
+    sort: str | None = None,
+    limit: int = 20,
+    offset: int = 0,
+    cursor: Cursor | None = None,
 ) -> DataFrame:
-    """The first page and the number of matches of each search."""
-    sources = read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS, COMPANIES)
-    return search.search_postings(*sources, searches).select(
+    """One page and the number of matches of each search."""
+    bounds = [one.posted_after for one in searches]
+    since = min(map(instant, bounds)) if all(bounds) else None
+    sources = read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS, COMPANIES, posted_since=since)
+    return search.search_postings(*sources, searches, sort, limit, offset, cursor).select(
         "request",
         "rank",
         "job_id",
@@ -41,12 +50,14 @@ def search_postings(
     )
 
 
-def page_postings(spark: SparkSession, data_dir: str, offset: int = 20) -> DataFrame:
-    """A later page of the open remote postings, under each sort order."""
-    remote = read(spark, data_dir, JOB_POSTINGS).where(Search(modality="remote").condition())
-    listing = remote.select("job_id", "posted_at", "salary_min")
+def page_postings(
+    spark: SparkSession, data_dir: str, offset: int = 20, limit: int = 20, modality: str = "remote"
+) -> DataFrame:
+    """A later page of the open postings of one modality, under each sort order."""
+    wanted = read(spark, data_dir, JOB_POSTINGS).where(Search(modality=modality).condition())
+    listing = wanted.select("job_id", "posted_at", "salary_min")
     return union_all(
-        search.page_postings(listing, order, offset=offset).select(
+        search.page_postings(listing, order, limit, offset).select(
             F.lit(order).alias("sort_order"), "rank", *listing.columns
         )
         for order in search.SORT_ORDERS
@@ -78,11 +89,17 @@ def postings_with_all_skills(
     )
 
 
-def posting_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested detail record of every posting, with company, location, salary and skills."""
-    return search.posting_documents(*read_all(spark, data_dir, JOB_POSTINGS, COMPANIES, JOB_SKILLS))
+def posting_documents(spark: SparkSession, data_dir: str, job_id: str | None = None) -> DataFrame:
+    """The nested detail record of every posting or of one, with company, place, pay and skills."""
+    sources = read_all(spark, data_dir, JOB_POSTINGS, COMPANIES, JOB_SKILLS)
+    return found(search.posting_documents(*sources, job_id), "posting", job_id)
 
 
 def repost_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roles that a company keeps advertising again."""
     return lifecycle.repost_chains(read(spark, data_dir, JOB_POSTINGS))
+
+
+def posting_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of postings still open after 7 to 90 days, per role family and country."""
+    return lifecycle.posting_lifetimes(read(spark, data_dir, JOB_POSTINGS))

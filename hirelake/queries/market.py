@@ -1,4 +1,4 @@
-"""Reports on the job market as a whole."""
+"""Reports on the job market as a whole. Without a ``country``, each gives every scope."""
 
 from __future__ import annotations
 
@@ -7,33 +7,49 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import market, sketches
-from hirelake.queries.inputs import NOW, read, read_all
+from hirelake.queries.inputs import NOW, read, read_all, window_start
 from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS
 
 
-def market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_kpis(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
     """The headline figures, globally and per country."""
-    return market.market_kpis(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
+    return market.market_kpis(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS), country)
 
 
-def market_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_breakdowns(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
     """Postings by source and modality, and the leading role family, globally and per country."""
-    return market.market_breakdowns(read(spark, data_dir, JOB_POSTINGS))
+    return market.market_breakdowns(read(spark, data_dir, JOB_POSTINGS), country)
 
 
-def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_overview(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
     """One summary record for the world and for each country, with its data sources."""
-    return market.market_overview(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
-
-
-def job_summary(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """The last 30 days' open postings by modality, seniority, family and employer."""
-    return market.job_summary(*read_all(spark, data_dir, JOB_POSTINGS, COMPANIES), now)
-
-
-def weekly_history(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Postings per week over the last 90 days, globally and per country."""
-    return market.weekly_history(read(spark, data_dir, JOB_POSTINGS), now)
+    return market.market_overview(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS), country)
+
+
+def job_summary(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    title_family: str | None = None,
+    country: str | None = None,
+    window: int = 30,
+) -> DataFrame:
+    """Recent open postings by modality, seniority, family and employer."""
+    since = window_start(now, window)
+    sources = read_all(spark, data_dir, JOB_POSTINGS, COMPANIES, posted_since=since)
+    return market.job_summary(*sources, now, title_family, country, window)
+
+
+def weekly_history(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    country: str | None = None,
+    window: int = 90,
+) -> DataFrame:
+    """Recent postings per week, globally and per country."""
+    postings = read(spark, data_dir, JOB_POSTINGS, window_start(now, window))
+    return market.weekly_history(postings, now, country, window)
 
 
 def remote_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

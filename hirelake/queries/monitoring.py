@@ -1,18 +1,21 @@
-"""Reports on the sources themselves."""
+"""Reports on the sources and on the warehouse itself."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirelake.operators import monitoring
+from hirelake.operators import integrity, monitoring
 from hirelake.queries.inputs import read, read_all
+from hirelake.sources.folders import Folder
 from hirelake.sources.tables import (
     COUNTRY_HINTS,
     FEED_RESPONSES,
     JOB_POSTINGS,
     JOB_SKILLS,
     RAW_POSTINGS,
+    RULE_TABLES,
 )
+from hirelake.sources.warehouse import Warehouse
 
 
 def board_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +46,16 @@ def ingest_lag_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_board_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The openings that each two platforms share, and which of them delivers first."""
     return monitoring.cross_board_overlap(read(spark, data_dir, RAW_POSTINGS))
+
+
+def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Empty rule tables, repeated keys, orphans, unknown skills and stale hashes, per table.
+
+    A rule table that is missing counts as empty.
+    """
+    missing = {}
+    if not Warehouse(spark, data_dir).version:
+        absent = (t for t in RULE_TABLES if not Folder(spark, t.path_in(data_dir)).exists())
+        missing = {table: table.empty(spark) for table in absent}
+    stored = [table for table in integrity.CHECKED_TABLES if table not in missing]
+    return integrity.check_tables(missing | dict(zip(stored, read_all(spark, data_dir, *stored))))

@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import salaries, sketches
 from hirelake.plans.rollups import refresh_salary_summaries
-from hirelake.queries.inputs import AS_OF, NOW, read, read_all, working_copy
+from hirelake.queries.inputs import AS_OF, NOW, read, read_all, window_start, working_copy
 from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS
 from hirelake.vocabulary import COMPANY_WINDOWS
 
 
-def salary_benchmarks(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def salary_benchmarks(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    title_family: str | None = None,
+    seniority: str | None = None,
+    country: str | None = None,
+    company_stage: str | None = None,
+    window: Sequence[int] = COMPANY_WINDOWS,
+) -> DataFrame:
     """Exact pay bands of every family, seniority, country, stage and window with enough data."""
-    sources = read_all(spark, data_dir, JOB_POSTINGS, COMPANIES)
-    return salaries.salary_benchmarks(*sources, as_of, windows=COMPANY_WINDOWS)
+    since = window_start(as_of, max(window))
+    sources = read_all(spark, data_dir, JOB_POSTINGS, COMPANIES, posted_since=since)
+    wanted = (title_family, seniority, country, company_stage, window)
+    return salaries.salary_benchmarks(*sources, as_of, *wanted)
 
 
 def approx_salary_benchmarks(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -25,9 +37,17 @@ def approx_salary_benchmarks(spark: SparkSession, data_dir: str, as_of: date = A
     return sketches.approx_salary_benchmarks(summaries, as_of, COMPANY_WINDOWS)
 
 
-def salary_ladder(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def salary_ladder(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    title_family: str | None = None,
+    country: str | None = None,
+    window: int = 90,
+) -> DataFrame:
     """How pay rises with seniority in each family and country."""
-    return salaries.salary_ladder(read(spark, data_dir, JOB_POSTINGS), now)
+    postings = read(spark, data_dir, JOB_POSTINGS, window_start(now, window))
+    return salaries.salary_ladder(postings, now, title_family, country, window)
 
 
 def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +55,10 @@ def salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.salary_outliers(read(spark, data_dir, JOB_POSTINGS))
 
 
-def skill_salary_premium(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def skill_salary_premium(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, window: int = 365
+) -> DataFrame:
     """How much more, or less, postings with each skill pay than comparable postings."""
-    return salaries.skill_salary_premium(
-        *read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS), as_of
-    )
+    since = window_start(as_of, window)
+    sources = read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS, posted_since=since)
+    return salaries.skill_salary_premium(*sources, as_of, window)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from hirelake.operators import demand, rankings, sketches, skills
 from hirelake.plans.rollups import refresh_employer_summaries
-from hirelake.queries.inputs import AS_OF, read, read_all, working_copy
+from hirelake.queries.inputs import AS_OF, read, read_all, window_start, working_copy
+from hirelake.scale.partitions import spread
 from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, SKILL_ALIASES, SKILL_TRENDS
 from hirelake.vocabulary import GLOBAL, SKILL_WINDOWS
 
@@ -19,38 +21,76 @@ def skill_taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
     return skills.skill_taxonomy(read(spark, data_dir, SKILL_ALIASES))
 
 
-def family_skill_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each role family's leading skills by count, by share and by monthly change."""
-    sources = read_all(spark, data_dir, SKILL_TRENDS, SKILL_ALIASES)
-    return rankings.family_skill_ranking(*sources, order_by=rankings.ORDERINGS)
+def discover_new_skills(spark: SparkSession, data_dir: str, min_companies: int = 2) -> DataFrame:
+    """The terms that several companies list beside known skills but that the taxonomy misses."""
+    postings, aliases = read_all(spark, data_dir, JOB_POSTINGS, SKILL_ALIASES)
+    return skills.discover_new_skills(spread(postings), aliases, min_companies)
 
 
-def family_skill_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each role family's fifteen leading skills, with share and monthly change as percentages."""
-    return rankings.family_skill_briefing(*read_all(spark, data_dir, SKILL_TRENDS, SKILL_ALIASES))
+def family_skill_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    title_family: str | None = None,
+    country: str | None = None,
+    window: int = 30,
+    limit: int = 25,
+    order_by: Sequence[str] = rankings.ORDERINGS,
+) -> DataFrame:
+    """Each role family's leading skills by count, by share and by monthly change."""
+    sources = read_all(spark, data_dir, SKILL_TRENDS, SKILL_ALIASES)
+    return rankings.family_skill_ranking(*sources, title_family, country, window, limit, order_by)
+
+
+def family_skill_briefing(
+    spark: SparkSession,
+    data_dir: str,
+    title_family: str | None = None,
+    country: str | None = None,
+    window: int = 30,
+    limit: int = 15,
+) -> DataFrame:
+    """Each role family's leading skills, with share and monthly change as percentages."""
+    sources = read_all(spark, data_dir, SKILL_TRENDS, SKILL_ALIASES)
+    return rankings.family_skill_briefing(*sources, title_family, country, window, limit)
 
 
-def global_skill_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leading skills across all families and countries, for each window."""
+def global_skill_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    country: str | None = None,
+    window: int | None = None,
+    limit: int = 25,
+) -> DataFrame:
+    """The leading skills across all families, for one window or for each."""
     sources = read_all(spark, data_dir, SKILL_TRENDS, JOB_POSTINGS, SKILL_ALIASES)
-    return rankings.global_skill_ranking(*sources, window=None)
+    return rankings.global_skill_ranking(*sources, country, window, limit)
 
 
-def country_skill_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_skill_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    country: str | None = None,
+    window: int = 30,
+    limit: int = 15,
+) -> DataFrame:
     """Each country's leading skills, as a percentage of its open postings."""
     sources = read_all(spark, data_dir, SKILL_TRENDS, JOB_POSTINGS, SKILL_ALIASES)
-    countries = rankings.country_skill_ranking(*sources).where(F.col("scope") != GLOBAL)
-    return countries.withColumnRenamed("scope", "location_country")
+    ranking = rankings.country_skill_ranking(*sources, country, window, limit)
+    if not country:
+        ranking = ranking.where(F.col("scope") != GLOBAL)
+    return ranking.withColumnRenamed("scope", "location_country")
 
 
-def skill_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_momentum(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
     """Each skill's posting rate over 7 days against that over 30, globally and per country."""
-    return rankings.skill_momentum(read(spark, data_dir, SKILL_TRENDS))
+    return rankings.skill_momentum(read(spark, data_dir, SKILL_TRENDS), country)
 
 
-def skill_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def skill_movers(
+    spark: SparkSession, data_dir: str, country: str | None = None, limit: int = 8
+) -> DataFrame:
     """The fastest rising and declining skills, globally and per country."""
-    return rankings.skill_movers(skill_momentum(spark, data_dir))
+    return rankings.skill_movers(skill_momentum(spark, data_dir, country), limit)
 
 
 def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,14 +103,26 @@ def frequent_skill_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.frequent_skill_sets(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS))
 
 
-def skill_requirement_mix(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def skill_requirement_mix(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, window: int = 90
+) -> DataFrame:
     """Per role family, how widespread each skill is and how often it is required."""
-    return demand.skill_requirement_mix(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS), as_of)
-
-
-def forecast_skill_demand(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each skill's weekly postings per country, projected four weeks from the last twelve."""
-    return demand.forecast_skill_demand(*read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS), as_of)
+    since = window_start(as_of, window)
+    sources = read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS, posted_since=since)
+    return demand.skill_requirement_mix(*sources, as_of, window)
+
+
+def forecast_skill_demand(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = AS_OF,
+    history_weeks: int = 12,
+    weeks_ahead: int = 4,
+) -> DataFrame:
+    """Each skill's weekly postings per country, projected from the last complete weeks."""
+    since = window_start(as_of, 7 * history_weeks + as_of.weekday())
+    sources = read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS, posted_since=since)
+    return demand.forecast_skill_demand(*sources, as_of, history_weeks, weeks_ahead)
 
 
 def approx_companies_hiring(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Corrections to stored postings: families, tags, activity and duplicates."""
+"""Corrections to stored data: families, tags, activity and duplicates."""
 
 from __future__ import annotations
 
@@ -8,9 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators import classification, titles
-from hirelake.plans import maintenance, reclassify
+from hirelake.plans import maintenance, mergers, reclassify
 from hirelake.queries.inputs import NOW, read, read_all, working_copy
-from hirelake.sources.tables import CLASSIFIER_REPLIES, JOB_POSTINGS, RAW_POSTINGS, TITLE_RULES
+from hirelake.sources.tables import (
+    CLASSIFIER_REPLIES,
+    COMPANIES,
+    COMPANY_SIGNALS,
+    JOB_POSTINGS,
+    RAW_POSTINGS,
+    TITLE_RULES,
+)
 
 
 def select_unclassified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +79,29 @@ def expire_stale_postings(spark: SparkSession, data_dir: str, now: datetime = NO
 def near_duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag and return the postings that nearly repeat an earlier one of the same company."""
     return maintenance.flag_near_duplicates(working_copy(spark, data_dir))
+
+
+def merge_duplicate_companies(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Merge duplicate companies, and return each remaining one with all that it now holds."""
+    warehouse = working_copy(spark, data_dir)
+    deleted = mergers.merge_duplicate_companies(warehouse, now)
+    figures = ("total_postings", "active_postings", "hiring_velocity_score")
+    snapshots = F.sort_array(F.collect_list(F.struct("period", "window_days", *figures)))
+    names = F.array_append(F.coalesce("company_aliases", F.array()), F.col("company_name"))
+
+    survivors = warehouse.read(COMPANIES)
+    for owned in (
+        deleted.groupBy(F.col("survivor_id").alias("company_id")).agg(
+            F.sort_array(F.collect_list("company_id")).alias("merged_ids")
+        ),
+        warehouse.read(JOB_POSTINGS).groupBy("company_id").count(),
+        warehouse.read(COMPANY_SIGNALS).groupBy("company_id").agg(snapshots.alias("signals")),
+    ):
+        survivors = survivors.join(owned, "company_id", "left")
+    return survivors.select(
+        "company_id",
+        F.coalesce("merged_ids", F.array()).alias("merged_ids"),
+        F.sort_array(F.array_distinct(F.array_compact(names))).alias("names"),
+        F.zeroifnull("count").alias("postings"),
+        F.coalesce("signals", F.array()).alias("signals"),
+    )

@@ -10,14 +10,15 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from hirelake.queries.catalog import all_queries
 from hirelake.queries.definitions import sql_of
 from hirelake.queries.inputs import working_copy
 from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, RAW_POSTINGS
 from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming import trackers
 from hirelake.streaming.increments import stream_table
-from tests.builders import backdate
-from tests.comparing import assert_same_rows, database
+from tests.builders import NOW, ago, aliases, backdate, exports, tags
+from tests.comparing import assert_same_rows, database, tuples
 
 INCREMENTS = 3
 TRACKERS = {
@@ -74,3 +75,30 @@ def test_tracker_counts_everything_once(spark, data_dir, tmp_path, name):
 
     expected = database(data_dir).sql(sql_of(name)).to_arrow_table()
     assert_same_rows(Warehouse(spark, root).read(result), expected)
+
+
+def test_trackers_on_a_case_worked_out_by_hand(spark, tmp_path):
+    monday = date(2026, 3, 30)
+    stored = [{"company_id": "c1", "posted_at": ago(age)} for age in (0, 1.5, 31)]
+    stored[0]["salary_min"] = 1
+    seen = [{"source_id": "new", "description_raw": "SQL", "fetched_at": ago(n)} for n in (0, 2)]
+    folder = exports(
+        tmp_path,
+        job_postings=stored,
+        job_skills=[tags(j1="SQL")[0] | {"is_required": True}, *tags(j2="SQL", j3="SQL")],
+        companies=[{}],
+        raw_postings=[{}, *seen, seen[1] | {"arrival": 3, "title_raw": "Role 3"}],
+        skill_aliases=aliases({"SQL": ["sql"]}),
+    )
+
+    def result(name):
+        return tuples(all_queries()[name](spark, folder))
+
+    assert result("stream_new_postings") == [("indeed", "new", 2, "Role 2", ago(1), 2, ago(2), NOW)]
+    assert result("stream_weekly_history") == [
+        ("US", date(2026, 2, 23), 1, 0, ago(31)),
+        ("US", monday, 2, 1, NOW),
+    ]
+    assert result("stream_skill_demand") == [(date(2026, 3, day), "SQL", 1) for day in range(24, 31)]
+    assert result("stream_skill_trends") == [("SQL", None, "US", 2, 1)]
+    assert result("stream_hiring_peaks") == [("c1", "Company 1", 2, monday, None)]
