@@ -17,7 +17,6 @@ from hirelake.llm.packing import pack_documents
 from hirelake.llm.quality import keep_sound_documents
 from hirelake.llm.queries import read_table
 from hirelake.llm.secret_scan import common_words, redact_secrets
-from hirelake.scale.partitions import spread
 from hirelake.session import scratch_folder
 
 
@@ -28,7 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the corpus's labelled languages."""
-    return spread(docs).where(predict_language("text", train_language_model(docs))["accepted"])
+    return docs.where(predict_language("text", train_language_model(docs))["accepted"])
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
