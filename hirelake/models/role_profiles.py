@@ -36,7 +36,10 @@ def assign_profiles(lists: DataFrame, profiles: int = 12) -> DataFrame:
     # Starting centres are drawn per partition, so the layout is made to depend on the data alone.
     tasks = max(4, math.ceil(skill_sets.count() / _SKILL_SETS_PER_TASK))
     arranged = skill_sets.repartition(tasks, "skills").sortWithinPartitions("skills")
-    k_means = KMeans(k=profiles, seed=_SEED, weightCol="count", predictionCol="cluster_id")
+    # The block solver fails where there are fewer distinct skill sets than profiles.
+    k_means = KMeans(
+        k=profiles, seed=_SEED, weightCol="count", predictionCol="cluster_id", solver="row"
+    )
     model = k_means.fit(vectorizer.transform(arranged))
     return model.transform(vectorizer.transform(lists)).drop("features")
 
