@@ -55,7 +55,7 @@ def _count_by_dimension(
 
 
 def _headline_figures(postings: DataFrame, skills: DataFrame, country: str | None) -> DataFrame:
-    """Every figure of a scope, from one aggregate over the postings and one join to their skills."""
+    """Every figure of a scope, from one aggregate of the postings and one join to their skills."""
     real = in_country(postings.where(is_real()), country)
     hiring = F.when(F.col("is_active"), F.col("company_id"))
     dimensions = {"source": F.col("source_platform"), "family": _known_family(), "company": hiring}

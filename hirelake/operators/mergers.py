@@ -43,7 +43,9 @@ def merged_companies(companies: DataFrame, members: DataFrame, updated_at: Colum
         .join(inherited, "company_id", "left")
         .withColumns(
             {
-                "company_aliases": F.coalesce(F.array_union(aliases, "inherited"), "company_aliases"),
+                "company_aliases": F.coalesce(
+                    F.array_union(aliases, "inherited"), "company_aliases"
+                ),
                 "updated_at": F.nvl2("inherited", updated_at, "updated_at"),
             }
         )
@@ -88,4 +90,5 @@ def merged_signals(signals: DataFrame, members: DataFrame) -> DataFrame:
         .withColumns({name: if_folded(name, F.col(f"all_{name}")) for name in counts})
         .withColumn("hiring_velocity_score", if_folded("hiring_velocity_score", hiring_velocity()))
     )
-    return signals.join(members, "company_id", "left_anti").unionByName(folded.select(signals.columns))
+    untouched = signals.join(members, "company_id", "left_anti")
+    return untouched.unionByName(folded.select(signals.columns))

@@ -123,7 +123,7 @@ def _shared_buckets(texts: DataFrame, threshold: float) -> DataFrame:
         .select("number", F.xxhash64("company_id", "signature").alias("bucket"))
     )
     # Most texts are alone in all their buckets, and only the others need their long key.
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("bucket_size")).where("bucket_size > 1")
+    sizes = members.groupBy("bucket").count().toDF("bucket", "bucket_size").where("bucket_size > 1")
     sharing = checkpoint(
         join_groups(members, _never_broadcast(sizes), ["bucket"])
         .join(texts.select("number", "text"), "number")
@@ -214,9 +214,10 @@ def _rare_shingle_index(
         .select("text", "bucket", F.isnull("similarity").alias("is_seeking"))
     )
     compared = checkpoint(texts.join(contenders, "text", "left_semi"))
+    bitmaps = compared.select("number", "text", _bitmap().alias("bits"))
     entries = checkpoint(
         _rarest_shingles(compared, threshold)
-        .join(_never_broadcast(compared.select("number", "text", _bitmap().alias("bits"))), "number")
+        .join(_never_broadcast(bitmaps), "number")
         .join(_never_broadcast(contenders), "text")
     )
     groups = (
@@ -242,8 +243,8 @@ def _possible_pairs(seekers: DataFrame, offered: DataFrame, threshold: float) ->
     offered = offered.select("bucket", "shingle", "text", "length", "remaining", "bits").toDF(
         "bucket", "shingle", "earlier", "earlier_length", "earlier_remaining", "earlier_bits"
     )
-    differing = sum(F.expr(f"bit_count(bits[{n}] ^ earlier_bits[{n}])") for n in range(_BITMAP_WORDS))
-    by_bitmap = (F.col("length") + F.col("earlier_length") - differing) / 2
+    flips = (F.expr(f"bit_count(bits[{n}] ^ earlier_bits[{n}])") for n in range(_BITMAP_WORDS))
+    by_bitmap = (F.col("length") + F.col("earlier_length") - sum(flips)) / 2
     most_shared = F.least("remaining", "earlier_remaining", by_bitmap)
     needed = _least_overlap("length", "earlier_length", threshold)
     return (

@@ -39,7 +39,7 @@ _WITHOUT_RULES = {
 
 
 class EmptyRulesWarning(UserWarning):
-    """A load runs without one of its rule tables. Make this warning an error to refuse such loads."""
+    """A load runs without one of its rule tables. Make this an error to refuse such loads."""
 
 
 def warn_of_empty_rules(warehouse: Warehouse, *needed: tables.Table) -> None:

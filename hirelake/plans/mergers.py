@@ -30,7 +30,8 @@ def merge_duplicate_companies(warehouse: Warehouse, now: datetime) -> DataFrame:
     if not count:
         return deleted
 
-    changes = [Replace(COMPANIES, mergers.merged_companies(companies, members, F.lit(instant(now))))]
+    remaining = mergers.merged_companies(companies, members, F.lit(instant(now)))
+    changes = [Replace(COMPANIES, remaining)]
     edits = {JOB_POSTINGS: mergers.repointed_postings, COMPANY_SIGNALS: mergers.merged_signals}
     for table, edit in edits.items():
         touched = warehouse.read(table).join(deleted, "company_id", "left_semi")

@@ -34,7 +34,10 @@ def company_directory(
 ) -> DataFrame:
     """For each set of filters, the companies with the most open postings and their signals."""
     sources = read_all(spark, data_dir, COMPANIES, JOB_POSTINGS, COMPANY_SIGNALS)
-    pages = (directory.company_directory(*sources, **vars(one), page_size=limit) for one in listings)
+    pages = (
+        directory.company_directory(*sources, **vars(filters), page_size=limit)
+        for filters in listings
+    )
     return union_all(page.select(F.lit(n).alias("request"), "*") for n, page in enumerate(pages, 1))
 
 
@@ -86,7 +89,8 @@ def company_lookup(
     else:
         searches = read(spark, data_dir, CURATED_COMPANIES).select("list_rank", "company_name")
     sources = _profile_sources(spark, data_dir, window_start(now, window))
-    return directory.company_lookup(searches.toDF("list_rank", "search_text"), *sources, now, window)
+    searches = searches.toDF("list_rank", "search_text")
+    return directory.company_lookup(searches, *sources, now, window)
 
 
 def _profile_sources(spark: SparkSession, data_dir: str, since: datetime) -> list[DataFrame]:

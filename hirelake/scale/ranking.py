@@ -67,7 +67,7 @@ def with_position(df: DataFrame, name: str, order: Ordering, keys: Sequence[str]
 def page_of(
     df: DataFrame, order: Ordering, size: int, offset: int = 0, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Skip ``offset`` rows of each group and keep the next ``size``, with their place as ``rank``."""
+    """Skip ``offset`` rows of each group and keep the next ``size``; ``rank`` is their place."""
     end = offset + size
     require_between("the end of a page", end, 1, 2**31 - 1)
     if end > (SHALLOW_GROUP_ROWS if keys else SHALLOW_PAGE_ROWS):

@@ -111,7 +111,8 @@ class Warehouse:
     def read_partitions(self, table: Table, partitions: Collection[date]) -> DataFrame:
         """Read exactly the named partitions."""
         names = set(map(str, partitions))
-        return self._read(table, names.__contains__).where(table.partition_value().isin(*partitions))
+        rows = self._read(table, lambda partition: partition in names)
+        return rows.where(table.partition_value().isin(*partitions))
 
     def read_written_after(self, table: Table, version: int) -> DataFrame:
         """Read only the current rows that were written, or rewritten, after ``version``."""
@@ -202,7 +203,8 @@ class Warehouse:
         partition = table.partition_value() if is_dated else F.lit(ANY_MONTH)
         stored = [column for column in table.schema if column.name != table.partition]
         schema = StructType(stored).add(table.partition, "date")
-        rows = change.rows.withColumn(table.partition, partition).selectExpr(*schema.names).to(schema)
+        placed = change.rows.withColumn(table.partition, partition)
+        rows = placed.selectExpr(*schema.names).to(schema)
         if change.rebalance:
             rows = rows.hint("rebalance", table.partition)
         rows.write.partitionBy(table.partition).parquet(path)

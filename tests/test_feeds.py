@@ -171,7 +171,10 @@ def test_rss_extensions_are_found_by_namespace_and_not_by_prefix():
     bodies = (body.replace("wwr", "job.s"), body.replace("rss.example", "other.example"))
     records = read(*(response("wwr", text) for text in bodies))
 
-    assert pick(records, "company_name", "location_raw") == [("Big", "UK"), ("Unknown", "Worldwide")]
+    assert pick(records, "company_name", "location_raw") == [
+        ("Big", "UK"),
+        ("Unknown", "Worldwide"),
+    ]
 
 
 def test_search_snippets_take_place_and_currency_from_their_request():
@@ -213,7 +216,8 @@ def test_search_results_get_hashed_ids_and_keep_their_entities():
     body = {"jobs_results": [full, bare, {"description": "<br>", "snippet": "unused"}]}
     records = read(response("serpapi", body, **request))
 
-    digests = [hashlib.md5(text).hexdigest()[:12] for text in (b"CookOven Leeds , UK", b" Leeds , UK")]
+    hashed = (b"CookOven Leeds , UK", b" Leeds , UK")
+    digests = [hashlib.md5(text).hexdigest()[:12] for text in hashed]
     assert pick(records, "source_id", "source_url", "title_raw", "company_name", "posted_at") == [
         (f"serp_{digests[0]}", "first", "Cook", "Oven", datetime(2026, 3, 1, tzinfo=UTC)),
         (f"serp_{digests[1]}", None, "chef", "Unknown", NOW),
@@ -229,7 +233,7 @@ def test_category_items_keep_the_company_address_and_match_whole_hints():
     full = {"jobDescription": "a&#39;&amp;lt;", "description": "No", "companyUrl": "https://Oven/"}
     jobs = [
         {**full, "id": 7, "jobGeo": " Canada ", "url": "", "jobUri": "to", "jobTitle": "Cook"},
-        {"id": "8", "description": "Soup", "jobGeo": "Canada, UK", "pubDate": "2026-03-01 08:30:00"},
+        {"id": "8", "description": "Soup", "jobGeo": "Canada, UK", "pubDate": "2026-03-01 08:30"},
         {**full, "id": 8},
     ]
     records = read(response("jobicy", {"jobs": jobs}))

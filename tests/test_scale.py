@@ -139,7 +139,8 @@ def test_percentiles_are_exact_for_groups_of_any_size(gathered_rows):
         exact_percentiles(rows, ["g"], wanted, [F.count("*").alias("n")], gathered_rows)
     )
     counted, total = rows.groupBy(rows.columns).count(), [F.sum("count")]
-    assert tuples(exact_percentiles(counted, ["g"], wanted, total, gathered_rows, "count")) == result
+    from_counts = exact_percentiles(counted, ["g"], wanted, total, gathered_rows, "count")
+    assert tuples(from_counts) == result
     assert len(result) == len(groups)
     for group, count, *got in result:
         x, y = zip(*groups[group])

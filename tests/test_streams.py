@@ -99,6 +99,6 @@ def test_trackers_on_a_case_worked_out_by_hand(spark, tmp_path):
         ("US", date(2026, 2, 23), 1, 0, ago(31)),
         ("US", monday, 2, 1, NOW),
     ]
-    assert result("stream_skill_demand") == [(date(2026, 3, day), "SQL", 1) for day in range(24, 31)]
+    assert result("stream_skill_demand") == [(date(2026, 3, n), "SQL", 1) for n in range(24, 31)]
     assert result("stream_skill_trends") == [("SQL", None, "US", 2, 1)]
     assert result("stream_hiring_peaks") == [("c1", "Company 1", 2, monday, None)]

@@ -107,7 +107,8 @@ def test_a_summary_pools_companies_by_name_and_starts_at_the_time_of_day():
 
 def test_weeks_start_on_monday_and_months_count_back_by_the_calendar():
     times = [ago(1.5), just_before(1.5), ago(90), just_before(90), ago(182), just_before(182), None]
-    rows = postings(*({"posted_at": t, "company_id": "c"} for t in times), {**DEMO, "company_id": "c"})
+    dated = ({"posted_at": time, "company_id": "c"} for time in times)
+    rows = postings(*dated, {**DEMO, "company_id": "c"})
 
     assert tuples(market.weekly_history(rows, NOW, "US").drop("scope")) == [
         (date(2025, 12, 29), 1),
@@ -184,7 +185,8 @@ def test_a_forecast_continues_the_line_and_stops_at_zero():
 
 def test_unlabelled_mentions_count_as_neither_required_nor_preferred():
     labels = zip(tags(j1="Go", j2="Go", j3="Go"), (True, False, None), (1.0, 0.5, None))
-    tagged = frame(JOB_SKILLS, [t | {"is_required": r, "confidence_score": c} for t, r, c in labels])
+    rows = [tag | {"is_required": needed, "confidence_score": sure} for tag, needed, sure in labels]
+    tagged = frame(JOB_SKILLS, rows)
     mix = demand.skill_requirement_mix(postings({}, {}, {}, {}), tagged, TODAY)
     assert tuples(mix) == [(None, "Go", 3, 1, 1, 0.75, 0.5, 0.75)]
 
@@ -208,7 +210,7 @@ def test_equal_hiring_changes_share_a_place():
     snapshots = frame(
         COMPANY_SIGNALS,
         (
-            {"company_id": c, "period": TODAY - timedelta(age), "total_postings": n, "window_days": 30}
+            dict(company_id=c, period=TODAY - timedelta(age), total_postings=n, window_days=30)
             for c, age, n in history
         ),
     )
@@ -235,8 +237,9 @@ def test_open_postings_count_as_at_risk_only_up_to_their_age():
 
 
 def test_new_skills_are_short_unknown_entries_beside_a_known_one():
-    text = "Tools: SQL, Zig / CI/CD, a  b c, a b c d, my sql,, node.js. Also: Elm, Nim. Go, Lang; Zig"
-    rows = postings(*({"description_cleaned": text, "company_id": c} for c in ("a", "b", "b", None)))
+    text = "Tools: SQL, Zig / CI/CD, a  b c, a b c d, my sql,, node.js. "
+    text += "Also: Elm, Nim. Go, Lang; Zig"
+    rows = postings(*({"description_cleaned": text, "company_id": c} for c in (*"abb", None)))
     taxonomy = frame(SKILL_ALIASES, aliases({"SQL": ["sql"], "Go": ["go, lang", "go lang"]}))
     found = skills.discover_new_skills(rows, taxonomy)
 
