@@ -95,7 +95,8 @@ def _probes(hashes: np.ndarray, depth: int, words: int) -> Iterator[tuple[np.nda
 
 
 def _contains(bits: np.ndarray, hashes: np.ndarray, depth: int) -> np.ndarray:
-    return np.all([bits[word] & bit != 0 for word, bit in _probes(hashes, depth, len(bits))], axis=0)
+    probed = [bits[word] & bit != 0 for word, bit in _probes(hashes, depth, len(bits))]
+    return np.all(probed, axis=0)
 
 
 def _passes(level: Broadcast, depth: int) -> Column:

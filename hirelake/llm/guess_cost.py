@@ -23,7 +23,9 @@ COMMON_WORDS = (
     "princess", "shadow", "superman", "spring", "summer", "autumn", "winter",
 )
 # Characters that are typed in the place of letters.
-_LOOKALIKES = {"@": "a", "4": "a", "3": "e", "1": "i", "!": "i", "0": "o", "$": "s", "5": "s", "7": "t"}
+_LOOKALIKES = {
+    "@": "a", "4": "a", "3": "e", "1": "i", "!": "i", "0": "o", "$": "s", "5": "s", "7": "t",
+}
 # The rows of a US keyboard, plain and shifted, and how far each is set in, in keys.
 _KEYBOARD = (
     ("`1234567890-=", "~!@#$%^&*()_+", 0.0),
@@ -75,7 +77,8 @@ class GuessModel:
 
         cheapest, last = [0.0], [None]
         for end in range(1, len(value) + 1):
-            ways = [Segment(end - 1, end, "brute_force", _BRUTE_FORCE_COST), *ending_at.get(end, ())]
+            by_force = Segment(end - 1, end, "brute_force", _BRUTE_FORCE_COST)
+            ways = [by_force, *ending_at.get(end, ())]
             last.append(min(ways, key=lambda way: cheapest[way.start] + way.cost))
             cheapest.append(cheapest[last[end].start] + last[end].cost)
 
@@ -161,4 +164,5 @@ def _walks(value: str) -> Iterator[Segment]:
             turns += ((down, across) != heading) + abs(shift)
             heading, length = (down, across), end + 1 - start
             if length >= 3:
-                yield Segment(start, end + 1, "walk", math.log10(len(_KEYS) / 2 * length * 4**turns))
+                guesses = len(_KEYS) / 2 * length * 4**turns
+                yield Segment(start, end + 1, "walk", math.log10(guesses))

@@ -78,7 +78,9 @@ def neighbour_pairs(signed: DataFrame, forest: Forest) -> DataFrame:
         .mapInArrow(walk, from_arrow_schema(_PAIRS_AND_ENDS))
     )
     across_seams = (
-        found.where("seam IS NOT NULL").groupBy("seam").applyInArrow(stitch, from_arrow_schema(_PAIRS))
+        found.where("seam IS NOT NULL")
+        .groupBy("seam")
+        .applyInArrow(stitch, from_arrow_schema(_PAIRS))
     )
     return found.where("seam IS NULL").select(_PAIRS.names).union(across_seams).distinct()
 

@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.scale.joins import broadcast_if_small, join_groups
@@ -98,7 +98,8 @@ class RobustFit:
             for i, j in self._pairs
         )
         # A row that holds a matrix weighs as much as one narrow row per coordinate.
-        joined = join_groups(points, broadcast_if_small(estimates, count * size), ["stratum"], "left")
+        estimates = broadcast_if_small(estimates, count * size)
+        joined = join_groups(points, estimates, ["stratum"], "left")
         return joined.withColumn("squared_distance", F.abs(F.expr(distance)))
 
     def _starts(self, points: DataFrame) -> DataFrame:

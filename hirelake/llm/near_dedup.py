@@ -98,7 +98,7 @@ def _grouped(docs: DataFrame, settings: NearDedup) -> DataFrame:
     nodes = checkpoint(
         sketches.where("n_shingles > 0")
         .groupBy("digest")
-        .agg(*(F.min(name).alias(name) for name in ("doc_id", "row_key", "n_shingles", "signature")))
+        .agg(*(F.min(name).alias(name) for name in sketches.drop("digest").columns))
         .withColumn("node", F.monotonically_increasing_id())
     )
     alike = checkpoint(_alike(neighbour_pairs(nodes, settings.forest), nodes, settings))
@@ -239,7 +239,8 @@ def _roots(edges: DataFrame) -> DataFrame:
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [np.array([ends.to_numpy() for ends in batch.columns]) for batch in batches]
-        nodes, ends = np.unique(np.hstack([np.empty((2, 0), np.int64), *parts]), return_inverse=True)
+        all_ends = np.hstack([np.empty((2, 0), np.int64), *parts])
+        nodes, ends = np.unique(all_ends, return_inverse=True)
         ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
         while ends.size:
             np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))

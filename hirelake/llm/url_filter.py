@@ -33,7 +33,7 @@ def url_path(url: Column | str) -> Column:
 
 
 def hosts_named_with(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
-    """A block list for those who have none: each ``host`` in which one of the words stands alone."""
+    """A block list for those who have none: each ``host`` that holds one of the words whole."""
     hosts = pages.select(url_host("url").alias("host"))
     return hosts.where(F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))).distinct()
 
@@ -102,7 +102,9 @@ def _offers(max_labels: int, path_lengths: Sequence[int]) -> Column:
         )
 
     def entries(host: Column) -> Column:
-        ruled = F.transform(prefixes, lambda path: F.array(*(entry(v, host, path) for v in VERDICTS)))
+        ruled = F.transform(
+            prefixes, lambda path: F.array(*(entry(verdict, host, path) for verdict in VERDICTS))
+        )
         return F.array_append(F.flatten(ruled), entry("host", host, F.lit("")))
 
     return F.sort_array(F.flatten(F.transform(suffixes, entries)), asc=False)

@@ -27,13 +27,13 @@ def extracted(html):
         f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{BODY}</main><footer>{ASIDE}",
         f"<div><ul>{LINKS}</ul></div><div>Buy now, and save.</div><div>{BODY}</div><div>© Us</div>",
         f"<ul>{LINKS}</ul>{BODY}<ul>{LINKS}</ul>",
-        f'<div id="cookieNotice">{ASIDE}</div><div>{BODY}</div><div class="side-bar ads">{ASIDE}</div>',
+        f'<div id="cookieNotice">{ASIDE}</div><div>{BODY}</div><div class="x ads">{ASIDE}</div>',
         f'<article>{BODY}<section class="comments"><article>{ASIDE}</article></section></article>',
         f"<div>{ASIDE}</div><article>{BODY}<form><p>{ASIDE}</p></form></article><div>{ASIDE}</div>",
         f'<form><div class="layout sidebar-left">{BODY}</div></form><aside>{ASIDE}</aside>',
         f"<table><tr><td>Welcome, visitor<td>{BODY}<td>Cheap flights</table>",
         f'<title>T</title><script>a = "</p>{ASIDE}"</script><!-- <p>{ASIDE} -->{BODY}<style>p{{}}',
-        BODY.replace("<p>So.", f'<div class="advert">{ASIDE}</div><div><img></div><p hidden>x<p>So.'),
+        BODY.replace("<p>So.", f'<div class="ad">{ASIDE}</div><div><img></div><p hidden>x<p>So.'),
         f"<article><header><h1><a href=x>Title</a></h1></header><div>{BODY[14:]}</div></article>",
     ],
     ids=lambda html: html[:24],
@@ -59,7 +59,9 @@ def test_blocks_references_and_broken_markup(html, blocks):
     assert extracted(html) == blocks
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<a b='", "<!--", "<script>", "</x>", "<b>x<p>", "<svg "])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<a b='", "<!--", "<script>", "</x>", "<b>x<p>", "<svg "]
+)
 def test_hostile_markup_takes_linear_time(piece):
     started = time.process_time()
     extracted(piece * 50_000)

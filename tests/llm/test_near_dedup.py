@@ -38,15 +38,12 @@ def numbered(prefix, first, end):
     return " ".join(f"{prefix}{n}" for n in range(first, end))
 
 
-def test_odd_texts_chains_and_the_exact_threshold(session_settings):
-    # With more partitions than labels, nearly all neighbours lie across a seam.
-    session_settings(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "9"}
-    )
+def test_odd_texts_chains_and_the_exact_threshold():
     long = prose(1, 40_000)
     texts = [None, "", " \n", "", "One two", "one\tTWO ", "one", "É a", "é a", "a\xa0b c", "a b c"]
     texts += ["x x x", "x x x x x", "x x", long, long + " and a bit more"]
-    texts += [numbered("t", 0, 22), numbered("t", 0, 19), numbered("u", 0, 21), numbered("u", 0, 18)]
+    texts += [numbered("t", 0, 22), numbered("t", 0, 19)]
+    texts += [numbered("u", 0, 21), numbered("u", 0, 18)]
     texts += [numbered("c", step, step + 100) for step in range(60, 0, -6)]
     found = near_duplicate_groups(with_clashes(DOCUMENTS, documents(texts)), NearDedup(3, 85))
 
@@ -85,7 +82,8 @@ def test_the_given_documents_are_grouped_as_by_all_pairs(spark, data_dir):
 
 def test_one_row_of_each_group_stays_whatever_its_ids():
     a, b, c, d = (prose(n) for n in range(4))
-    given = [(1, a), (1, a), (2, a + " x"), (None, a), (None, b), (None, b), (1, c), (5, d), (6, None)]
+    given = [(1, a), (1, a), (2, a + " x"), (None, a), (None, b), (None, b)]
+    given += [(1, c), (5, d), (6, None)]
     docs = with_clashes(DOCUMENTS, [{"doc_id": doc_id, "text": text} for doc_id, text in given])
     kept = drop_near_duplicates(docs)
 
@@ -119,3 +117,17 @@ def test_regions_reach_deeper_where_labels_crowd():
     within_regions = {pair for n in range(0, 303, 3) for pair in combinations(range(n, n + 3), 2)}
     assert within_regions | {(n, n + 1) for n in range(299)} <= pairs
     assert len(pairs) < 2 * len(labels) and all(labels[a][0] == labels[b][0] for a, b in pairs)
+
+
+def test_neighbours_meet_across_partitions(spark, session_settings):
+    # With more partitions than labels, all neighbours lie across a seam.
+    session_settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "9",
+        }
+    )
+    signed = spark.range(5).selectExpr("id AS node", "X'0001' AS signature")
+    pairs = neighbour_pairs(signed, Forest(1, max_depth=1, min_depth=1))
+
+    assert tuples(pairs) == [(0, 1), (1, 2), (2, 3), (3, 4)]

@@ -33,7 +33,8 @@ def test_every_id_lies_in_one_piece_after_several_merges():
     texts = [None, "", "<|endoftext|>", prose(0, 20_000), *(prose(n, n % 40) for n in range(150))]
     rows = [*documents(texts), {"doc_id": 9, "text": texts[9]}, {"doc_id": None, "text": "x"}]
     packing = Packing(length=64, open_windows=3, max_padding=1, merge_width=2)
-    pieces = dicts(pack_documents(with_clashes(DOCUMENTS, rows).repartition(5), VOCABULARY, packing))
+    docs = with_clashes(DOCUMENTS, rows).repartition(5)
+    pieces = dicts(pack_documents(docs, VOCABULARY, packing))
 
     assert_well_packed(pieces, packing)
     assert Counter(
@@ -60,10 +61,11 @@ def test_pieces_take_the_best_fit_and_the_fullest_window_makes_room():
 @pytest.mark.parametrize(("rest", "padded"), [(4, 4), (3, 10)])
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(rest, padded):
     packing = Packing(length=10, separator_id=7)
-    sequences = assemble_sequences(pack_documents(of_lengths(10 + rest), VOCABULARY, packing), packing)
+    pieces = pack_documents(of_lengths(10 + rest), VOCABULARY, packing)
+    sequences = tuples(assemble_sequences(pieces, packing), "n_tokens", "ids")
     (word,) = library_ids([" a"])[0]
 
-    assert [np.frombuffer(ids, ID_TYPE).tolist() for _, ids in tuples(sequences, "n_tokens", "ids")] == [
+    assert [np.frombuffer(ids, ID_TYPE).tolist() for _, ids in sequences] == [
         [word] * (rest - 1) + [7] * (padded - rest + 1),
         [word] * 10,
     ]

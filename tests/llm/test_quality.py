@@ -29,7 +29,9 @@ def counted_plainly(text):
 
 def test_statistics_equal_a_plain_count():
     texts = [None, "", " \n\t\n", "a", "a a", "a a a", "a a a a", "a b c x a b c", "a b\nc a\vb c"]
-    texts += ["x\nx\nx \n\n\n \n \nx\r\nx", "😀é\xa0<b> $5 & #1|%*", "ab c d a bc d", prose(1, 60_000)]
+    texts += ["x\nx\nx \n\n\n \n \nx\r\nx", "😀é\xa0<b> $5 & #1|%*", "ab c d a bc d"]
+    # Long enough for different windows to share a 32-bit hash.
+    texts.append(prose(1, 250_000))
     counted = text_statistics(with_clashes(DOCUMENTS, documents(texts)), "doc_id")
 
     assert tuples(counted, "doc_id", *COUNTS) == [

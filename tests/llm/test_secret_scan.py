@@ -15,7 +15,9 @@ from tests.comparing import dicts, tuples
 from tests.llm.corpus import DOCUMENTS, documents, exported, prose, with_clashes
 
 BASE = {
-    "assign": (r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6
+    ),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
@@ -81,9 +83,11 @@ def test_no_other_segmentation_is_cheaper():
 
 
 def test_hard_values_are_added_and_placeholders_are_not():
-    real = ["pwd: {}", "db://me:{}@host/x", "the password is {}.", "run --token {} now", "secret='{}'"]
-    harmless = ["pwd: changeme", "pwd = ${DB_PASS}", "pwd: <your password>", "pwd: xxxxxxxxxxxxxxxx"]
-    harmless += ["the password is incorrect", "pwd: your_api_key", "pwd: Hafenmeister", "pwd=getenv(x)"]
+    real = ["pwd: {}", "db://me:{}@host/x", "the password is {}.", "run --token {} now"]
+    real += ["secret='{}'"]
+    harmless = ["pwd: changeme", "pwd = ${DB_PASS}", "pwd: <your password>", "pwd=getenv(x)"]
+    harmless += ["the password is incorrect", "pwd: your_api_key", "pwd: Hafenmeister"]
+    harmless += ["pwd: xxxxxxxxxxxxxxxx"]
     value = "k8#Vq!2z&Lw"
     texts = [context.format(value) for context in real] + harmless
     spans = with_clashes(DOCUMENTS, documents(texts)).select(

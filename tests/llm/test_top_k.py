@@ -36,7 +36,8 @@ def test_sparse_search_equals_scoring_every_pair(block_postings):
 
 def test_unusable_vectors_take_no_part_and_repeats_count_once(spark, tmp_path):
     vectors = [(0, [1, -0.001]), (0, [1, -0.001]), (1, [0.5, 2]), (1, [0.5, 2]), (2, []), (3, [-1])]
-    vectors += [(50, None), (100, [1, None]), (4, [math.nan, 1]), (5, [math.inf, 1]), (None, [9, 9])]
+    vectors += [(50, None), (100, [1, None]), (None, [9, 9])]
+    vectors += [(4, [math.nan, 1]), (5, [math.inf, 1])]
     rows = [{"vec_id": number, "embedding": vector} for number, vector in vectors]
 
     assert tuples(queries.nearest_vectors(spark, exported(tmp_path, EMBEDDINGS, rows))) == [

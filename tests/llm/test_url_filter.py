@@ -30,7 +30,7 @@ def test_a_cascade_is_exact_over_its_universe(spark):
 def test_odd_urls_get_their_rule_or_the_block_list(spark, tmp_path):
     long_host, long_path = "a." * 50_000 + "example.org", "/es/" + "x" * 200_000
     expected = {
-        "https://WWW.Example.ORG/es/1?a#b": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/1?a#b": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/EN/1": ("example.org", "/EN/1", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),

@@ -25,7 +25,7 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     shared, small = "é" * 50, "é" * 49 + "x"
     # A payload made up to look like the end of its own record and the start of another.
     forged = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
-    given = [(None, shared, 3), (1, None, None), (2, "", None), (3, shared, None), (3, shared, None)]
+    given = [(None, shared, 3), (1, None, None), (2, "", None), *[(3, shared, None)] * 2]
     given += [(4, shared, 3), (5, small, None), (6, small, None), (7, forged, None)]
     given += [(8, prose(1, 400_000), None)]
     urls = [None, "http://x/\r\nPage-ID: 99", ""]
