@@ -6,6 +6,7 @@ functions, with no Python on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +20,9 @@ from hirelake.session import checkpoint
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 _CAPITAL = r"\p{Lu}"
-_NOT_A_LETTER = r"[^\p{L}\p{M}\x20\x09-\x0D]"
+_NOT_A_LETTER = r"[^\p{L}\p{M}]"
+# None of the three patterns above has to look at these characters, which are most of a text.
+_UNREMARKABLE = r"[a-z\x20\x09-\x0D]+"
 _IDENTITY = ("doc_id", "lang", "source", "text")
 
 # Each statistic, and the spread that is harmless however uniform a document's peers are. The log
@@ -61,19 +64,23 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     text = F.col("text")
 
     def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count("remarkable", F.lit(pattern))
 
-    def window(word: Column, at: Column) -> Column:
-        three = F.concat_ws(" ", word, F.get("words", at + 1), F.get("words", at + 2))
-        return F.struct(three.alias("words"), at.alias("at"))
+    def hashed(word: Column, at: Column) -> Column:
+        three = F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
+        return F.shiftleft(three, 32).bitwiseOR(at)
 
-    def has_twin(this: Column, place: Column) -> Column:
-        before, after = F.get("windows", place - 1), F.get("windows", place + 1)
-        return (this["words"] == before["words"]) | (this["words"] == after["words"])
+    def spelled(key: Column) -> Column:
+        at = key.bitwiseAND(2**32 - 1).cast("int")
+        three = F.array_join(F.slice("words", at + 1, 3), " ")
+        return F.struct(three.alias("words"), at.alias("at"))
 
+    # Sorting numbers is several times faster than sorting words, so windows are first sorted as a
+    # hash and a position in one number. Only those that share a hash are compared by their words.
     first_words = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
-    repeated = F.filter("windows", has_twin)
-    covered = F.transform(repeated, lambda this: F.sequence(this["at"], this["at"] + 2))
+    suspects = _with_twins("hashes", lambda key: F.shiftright(key, 32))
+    repeated = _with_twins("windows", lambda window: window["words"])
+    covered = F.transform(repeated, lambda window: F.sequence(window["at"], window["at"] + 2))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
@@ -92,7 +99,9 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
         )
         .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
-        .withColumn("windows", F.sort_array(F.transform(first_words, window)))
+        .withColumn("remarkable", F.regexp_replace(text, _UNREMARKABLE, ""))
+        .withColumn("hashes", F.sort_array(F.transform(first_words, hashed)))
+        .withColumn("windows", F.sort_array(F.transform(suspects, spelled)))
         .select("carried.*", *(count.cast("long").alias(name) for name, count in counts.items()))
     )
 
@@ -143,6 +152,16 @@ def keep_sound_documents(docs: DataFrame, rules: QualityRules = QualityRules())
     return without_rows(docs, row_key(*_IDENTITY), judge_quality(docs, rules).where("NOT kept"))
 
 
+def _with_twins(ordered: str, key: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array that share their ``key`` with a neighbour."""
+
+    def has_twin(entry: Column, place: Column) -> Column:
+        before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+        return (key(entry) == key(before)) | (key(entry) == key(after))
+
+    return F.filter(ordered, has_twin)
+
+
 def _stratum_names() -> tuple[Column, Column, Column]:
     """A row's strata from narrow to wide, such as ``["en","news"]``, ``["en"]`` and ``[]``."""
     lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
