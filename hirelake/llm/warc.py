@@ -89,7 +89,8 @@ def write_archives(pages: DataFrame, folder: str, crawled_at: datetime) -> DataF
                 stream.write(_page_record(page, date, f"{path}#{count}"))
         yield pa.record_batch({"path": [path], "records": [count]})
 
-    marked = join_groups(digested, broadcast_if_small(originals, originals.count()), ["digest"], "left")
+    originals = broadcast_if_small(originals, originals.count())
+    marked = join_groups(digested, originals, ["digest"], "left")
     return checkpoint(marked.mapInArrow(write, "path string, records long"))
 
 
@@ -189,10 +190,10 @@ def _normalise(source: str, folder: str, level: int) -> dict:
     ):
         stream = gzip.GzipFile(fileobj=raw) if raw.peek(2).startswith(b"\x1f\x8b") else raw
         try:
-            for head, chunks in records_in(stream):
+            for head, fields, chunks in records_in(stream):
                 packer = zlib.compressobj(level, wbits=_GZIP_WINDOW)
                 parts = [packer.compress(part) for part in chain([head], chunks, [RECORD_END])]
-                member, fields = b"".join([*parts, packer.flush()]), fields_of(head)
+                member = b"".join([*parts, packer.flush()])
                 entry = {
                     "file": name,
                     "offset": archive.tell(),
@@ -215,8 +216,8 @@ def _fetched(entries: Iterator[dict]) -> Iterator[dict]:
             for entry in of_archive:
                 archive.seek(entry["offset"])
                 member = zlib.decompress(archive.read(entry["length"]), _GZIP_WINDOW)
-                head, chunks = next(records_in(io.BytesIO(member)))
-                fields, http_head, payload = fields_of(head), b"", b"".join(chunks)
+                _, fields, chunks = next(records_in(io.BytesIO(member)))
+                http_head, payload = b"", b"".join(chunks)
                 if fields.get("content-type", "").startswith("application/http"):
                     http_head, _, payload = payload.partition(RECORD_END)
                 yield entry | {

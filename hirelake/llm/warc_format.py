@@ -15,24 +15,30 @@ from pyarrow import fs
 
 RECORD_END = b"\r\n\r\n"
 _CHUNK_BYTES = 1 << 20
+_CONTROL = re.compile(r"[\x00-\x1f\x7f]")
+_FOLD = re.compile(r"\n[ \t]+")
 
 
 def head_of(first_line: str, fields: Mapping[str, object]) -> bytes:
     """A WARC or HTTP head. Null fields are left out, and control characters are percent-encoded."""
-    lines = [first_line, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
-    safe = (re.sub(r"[\x00-\x1f\x7f]", lambda found: quote(found[0]), line) for line in lines)
-    return "\r\n".join(safe).encode() + RECORD_END
+    given = (f"{name}: {value}" for name, value in fields.items() if value is not None)
+    safe = (line if line.isprintable() else _CONTROL.sub(_escaped, line) for line in given)
+    return "\r\n".join([first_line, *safe]).encode() + RECORD_END
+
+
+def _escaped(found: re.Match) -> str:
+    return quote(found[0])
 
 
 def fields_of(head: bytes) -> dict[str, str]:
     """The fields of a WARC or HTTP head, by their names in lower case."""
-    unfolded = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace"))
+    unfolded = _FOLD.sub(" ", head.decode(errors="replace").replace("\r\n", "\n"))
     lines = (line.partition(":") for line in unfolded.split("\n")[1:])
-    return {name.lower(): value.strip(" \t\r") for name, colon, value in lines if colon}
+    return {name.lower(): value.strip(" \t") for name, colon, value in lines if colon}
 
 
-def records_in(stream: BinaryIO) -> Iterator[tuple[bytes, Iterator[bytes]]]:
-    """Yield each record's head, and its block in chunks that must be used up before the next.
+def records_in(stream: BinaryIO) -> Iterator[tuple[bytes, dict[str, str], Iterator[bytes]]]:
+    """Yield each record's head, its fields, and its block in chunks to be used up before the next.
 
     Raises ``ValueError`` where no record starts, and ``EOFError`` if one is cut off.
     """
@@ -47,10 +53,11 @@ def records_in(stream: BinaryIO) -> Iterator[tuple[bytes, Iterator[bytes]]]:
             if not line.endswith(b"\n"):
                 raise EOFError("a record's head does not end")
             head += line
-        length = fields_of(head).get("content-length", "")
+        fields = fields_of(head)
+        length = fields.get("content-length", "")
         if not length.isdecimal():
             raise ValueError("a record has no length")
-        yield head, _chunks(stream, int(length))
+        yield head, fields, _chunks(stream, int(length))
 
 
 def _chunks(stream: BinaryIO, length: int) -> Iterator[bytes]:
