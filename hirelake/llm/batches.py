@@ -45,16 +45,17 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array
 
 def map_texts(
     text: Column | str,
-    work: Callable[[pa.Array], pa.Array],
+    work: Callable[[pa.Array], pa.Array | Iterator[pa.Array]],
     result_type: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """Apply ``work``, which gives one value per text, to slices of a column of whole texts."""
+    """Apply ``work`` to slices of whole texts. It gives one value per text, at once or in parts."""
 
     @F.arrow_udf(result_type)
     def per_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(work, slices(batch, slice_bytes))
+            for result in map(work, slices(batch, slice_bytes)):
+                yield from [result] if isinstance(result, pa.Array) else result
 
     return per_slice(whole_text(text))
 

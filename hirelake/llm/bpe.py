@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from pathlib import Path
@@ -19,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import bytes_of, map_texts
+from hirelake.llm.batches import bytes_of, map_texts, slices
 from hirelake.llm.bpe_words import split_for_bpe
 
 # One index covers this much of a partition's text, which bounds a task's memory.
 INDEX_BYTES = 16 << 20
+_PART_BYTES = 512 << 10
 
 # Stands between words, and in the place of a symbol that was merged into its left neighbour.
 _GAP = -1
@@ -92,19 +94,27 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
     """A struct of ``ids`` and their ``decoded`` text, made in one visit to Python."""
 
-    def both(texts: pa.Array) -> pa.Array:
-        ids = encode_texts(texts, vocabulary)
-        return pa.StructArray.from_arrays([ids, decode_ids(ids, vocabulary)], ["ids", "decoded"])
+    def both(texts: pa.Array) -> Iterator[pa.Array]:
+        for ids in encode_texts(texts, vocabulary):
+            yield pa.StructArray.from_arrays([ids, decode_ids(ids, vocabulary)], ["ids", "decoded"])
 
     return map_texts(text, both, "struct<ids: array<int>, decoded: string>", INDEX_BYTES)
 
 
-def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
-    """Encode texts without nulls inside a task, with one index over all of their words."""
-    words = split_for_bpe(texts, list(vocabulary.special_ids))
-    distinct = words.values.dictionary_encode()
-    ids = _PairIndex(distinct.dictionary, vocabulary).merge_all().take(distinct.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    """Encode texts without nulls inside a task, with one index over all of their words.
+
+    Texts are split, and their ids yielded, in small parts. Only the index is ever large.
+    """
+    special_tokens = list(vocabulary.special_ids)
+    parts = [split_for_bpe(part, special_tokens) for part in slices(texts, _PART_BYTES)]
+    distinct = pa.chunked_array([words.values for words in parts]).dictionary_encode()
+    distinct = distinct.combine_chunks()
+    word_ids, done = _PairIndex(distinct.dictionary, vocabulary).merge_all(), 0
+    for words in parts:
+        ids = word_ids.take(distinct.indices.slice(done, len(words.values)))
+        yield pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        done += len(words.values)
 
 
 def decode_ids(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
@@ -139,7 +149,7 @@ class _PairIndex:
         self.before, self.after = places - 1, places + 1
         self.positions: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
-        for part in np.array_split(places[:-1], len(places) // 500_000 + 1):
+        for part in np.array_split(places[:-1], places.nbytes // _PART_BYTES + 1):
             self._enter(part)
 
     def merge_all(self) -> pa.ListArray:

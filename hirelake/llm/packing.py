@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -174,7 +175,7 @@ class _Packer:
         yield from ((window, not last) for window in self.open)
 
     def _place(self, piece: _Piece, limit: int) -> Iterator[_Window]:
-        """Place one piece, open a window only while fewer than ``limit`` are, and yield the closed."""
+        """Place one piece, opening no window beyond ``limit``, and yield those that close."""
         free = attrgetter("free")
         while len(piece.ids):
             best = bisect_left(self.open, len(piece.ids), key=free)
@@ -200,7 +201,7 @@ def _documents(
     for batch in batches:
         doc_ids = iter(batch["doc_id"].to_pylist())
         for texts in slices(batch["text"], INDEX_BYTES):
-            for encoded in encode_texts(texts, vocabulary):
+            for encoded in chain.from_iterable(encode_texts(texts, vocabulary)):
                 ids = np.append(encoded.values.to_numpy(), separator_id).astype(ID_TYPE)
                 yield _Piece(next(doc_ids), len(ids), 0, ids)
 
@@ -211,7 +212,9 @@ def _merged(left_over: DataFrame, packing: Packing, last: bool) -> DataFrame:
     def merge(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("sequence_id", "ascending"), ("offset", "ascending")]
         pieces = (
-            _Piece(row["doc_id"], row["doc_tokens"], row["start"], np.frombuffer(row["ids"], ID_TYPE))
+            _Piece(
+                row["doc_id"], row["doc_tokens"], row["start"], np.frombuffer(row["ids"], ID_TYPE)
+            )
             for row in rows.sort_by(order).to_pylist()
         )
         return pa.Table.from_batches(_Packer(packing, key[0].as_py()).pack(pieces, last), _PIECES)

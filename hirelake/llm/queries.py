@@ -128,10 +128,11 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
     docs = spread(read_table(spark, data_dir, "documents"))
-    return docs.select("doc_id", bpe.round_trip("text", bpe.Vocabulary.load()).alias("trip")).select(
+    trip = bpe.round_trip("text", bpe.Vocabulary.load())
+    return docs.select("doc_id", trip.alias("trip")).select(
         "doc_id",
         F.size("trip.ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("trip.ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
@@ -166,7 +167,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_records(warc.read_index(spark, f"{folder}/normalised")).select(
         field("page-id").cast("long").alias("page_id"),
         F.when(is_revisit, declared_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
-        F.when(is_revisit, declared_digest).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        F.when(is_revisit, declared_digest)
+        .otherwise(F.sha2("payload", 256))
+        .alias("payload_digest"),
         field("warc-type").alias("record_type"),
         field("refers-to-page-id").cast("long").alias("refers_to"),
     )
@@ -179,7 +182,8 @@ WITH digested AS (
     FROM pages),
 referring AS (
     SELECT *, if(payload_bytes >= {warc.MIN_REVISIT_BYTES},
-                 nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
+                 nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id),
+                 NULL) AS refers_to
     FROM digested)
 SELECT page_id, payload_bytes, payload_digest,
        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to

@@ -29,14 +29,16 @@ def library_ids(texts):
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.lists(st.sampled_from(TRICKY)).map("".join) | st.text(), min_size=20))
 def test_any_texts_are_encoded_as_the_library_does(texts):
-    ids = bpe.encode_texts(pa.array(["skipped ", *texts])[1:], VOCABULARY)
+    (ids,) = bpe.encode_texts(pa.array(["skipped ", *texts])[1:], VOCABULARY)
 
     assert ids.to_pylist() == library_ids(texts)
     assert bpe.decode_ids(ids, VOCABULARY).to_pylist() == texts
 
 
 def test_odd_and_long_texts_make_the_round_trip():
-    texts = [None, "", "a" * 100_001, "=" * 777 + " " * 99, "ab" * 5000, "\u0c5c1", prose(1, 50_000)]
+    texts = [None, "", "a" * 100_001, "=" * 777 + " " * 99, "ab" * 5000, prose(1, 50_000)]
+    # A character that only newer Unicode tables count as a letter.
+    texts.append("a౜'s")
     docs = with_clashes(DOCUMENTS, documents(texts) * 2)
     encoded = docs.withColumn("ids", bpe.encode("text", VOCABULARY))
 
