@@ -13,17 +13,20 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from hirelake.llm.batches import map_texts, slices, split_words, whole_text
 from hirelake.llm.guess_cost import GuessModel
+from hirelake.session import checkpoint
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "credential")
 # A value that needs this many guesses, as a decimal logarithm, is taken for a real credential.
 MIN_COST = 7.0
+# Words are counted over this much text at a time, before Spark adds the counts up.
+_COUNTED_BYTES = 8 << 20
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -34,7 +37,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 # Names that announce a credential.
-_NAMES = r"pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|secret|private)[_-]?key"
+_NAMES = (
+    "password|passwd|passphrase|passcode|pwd|secret|token|credentials?"
+    "|(?:api|access|secret|private)[_-]?key"
+)
 _CONTEXT = re.compile(
     rf"""
     (?: (?:{_NAMES})["']?\x20*(?::=|=>|[:=])\x20*
@@ -64,18 +70,30 @@ def common_words(docs: DataFrame, size: int = 30_000) -> list[str]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (part for batch in batches for part in slices(batch["text"], 8 << 20)):
+        for texts in (part for batch in batches for part in slices(batch["text"], _COUNTED_BYTES)):
             prose = _rewritten(texts, lambda text: _CONTEXT.sub(" ", text))
             words = split_words(pc.utf8_lower(prose))
             counts = pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
             yield counts.filter(pc.match_substring_regex(words.vocabulary, r"^\pL{3,30}$"))
 
-    counts = docs.select(whole_text("text").alias("text")).mapInArrow(count, "word string, uses long")
-    commonest = counts.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return [row.word for row in commonest.orderBy(F.desc("uses"), "word").take(size)]
+    counts = checkpoint(
+        docs.select(whole_text("text").alias("text"))
+        .mapInArrow(count, "word string, uses long")
+        .groupBy("word")
+        .agg(F.sum("uses").alias("uses"))
+    )
+    # A plain top list would fetch ``size`` words from every partition. So the number of uses that
+    # is just enough is found first, from one row per distinct number.
+    ahead = F.sum("count").over(Window.orderBy(F.desc("uses"))) - F.col("count")
+    levels = counts.groupBy("uses").count().withColumn("ahead", ahead)
+    enough = levels.where(F.col("ahead") < size).agg(F.min("uses")).scalar()
+    commonest = counts.where(F.col("uses") >= enough).orderBy(F.desc("uses"), "word")
+    return [row.word for row in commonest.take(size)]
 
 
-def secret_spans(text: Column | str, words: Sequence[str] = (), min_cost: float = MIN_COST) -> Column:
+def secret_spans(
+    text: Column | str, words: Sequence[str] = (), min_cost: float = MIN_COST
+) -> Column:
     """Each whole text's secrets as ``(kind, start, end, cost)``, in code points, end exclusive.
 
     Spans are ordered by start, and then as in ``KINDS``; those of different kinds may overlap. A
@@ -97,7 +115,10 @@ def secret_spans(text: Column | str, words: Sequence[str] = (), min_cost: float
 
 
 def redact_secrets(
-    text: Column | str, words: Sequence[str] = (), min_cost: float = MIN_COST, mask: str = "[SECRET]"
+    text: Column | str,
+    words: Sequence[str] = (),
+    min_cost: float = MIN_COST,
+    mask: str = "[SECRET]",
 ) -> Column:
     """Replace each run of overlapping ``secret_spans`` by ``mask``. A null text stays null."""
     model = GuessModel(words)
@@ -116,7 +137,11 @@ def redact_secrets(
 
 def _spans(text: str, model: GuessModel, min_cost: float) -> list[tuple]:
     spans = [
-        *(("assign", *m.span(2), None) for m in _ASSIGN.finditer(text) if len(m[2]) >= _MIN_ASSIGNED),
+        *(
+            ("assign", *m.span(2), None)
+            for m in _ASSIGN.finditer(text)
+            if len(m[2]) >= _MIN_ASSIGNED
+        ),
         *(("access", *m.span(), None) for m in _ACCESS.finditer(text)),
         *(("hex", *m.span(), None) for m in _HEX.finditer(text)),
     ]
