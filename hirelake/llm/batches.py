@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -9,11 +11,22 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are some tens of times larger than the text, so tasks take it in slices.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python in ``BATCH_BYTES`` at a time, unless the session names a size.
+
+    A task holds several copies of a batch outside the heap. No result depends on the size.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def whole_text(text: Column | str) -> Column:
@@ -43,6 +56,13 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array
         yield texts.slice(first, end - first)
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A Python worker outlives its task, and would sit on its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def map_texts(
     text: Column | str,
     work: Callable[[pa.Array], pa.Array | Iterator[pa.Array]],
@@ -56,7 +76,9 @@ def map_texts(
         for batch in batches:
             for result in map(work, slices(batch, slice_bytes)):
                 yield from [result] if isinstance(result, pa.Array) else result
+        release_memory()
 
+    bound_batches(SparkSession.active())
     return per_slice(whole_text(text))
 
 

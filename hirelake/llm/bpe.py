@@ -24,7 +24,7 @@ from hirelake.llm.batches import bytes_of, map_texts, slices
 from hirelake.llm.bpe_words import split_for_bpe
 
 # One index covers this much of a partition's text, which bounds a task's memory.
-INDEX_BYTES = 16 << 20
+INDEX_BYTES = 8 << 20
 _PART_BYTES = 512 << 10
 
 # Stands between words, and in the place of a symbol that was merged into its left neighbour.

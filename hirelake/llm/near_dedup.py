@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import map_texts, whole_text
+from hirelake.llm.batches import SLICE_BYTES, map_texts, release_memory, whole_text
 from hirelake.llm.lsh_forest import Forest, digit_rows, neighbour_pairs
 from hirelake.llm.rows import row_key, without_rows
 from hirelake.llm.shingles import linked_roots, shingle_sets, signatures
@@ -228,6 +228,8 @@ def _links(members: DataFrame, keys: list[str], settings: NearDedup) -> DataFram
         nodes = meeting["node"].to_numpy()
         sets = shingle_sets(meeting["text"].combine_chunks(), settings.shingle_words)
         roots = nodes[linked_roots(sets, settings.percent)]
+        if meeting.nbytes > SLICE_BYTES // 4:
+            release_memory()
         return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
     meetings = members.select("family", *keys, "node", "text").groupBy("family", *keys)

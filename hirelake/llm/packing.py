@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hirelake.llm.batches import record_batches, slices, whole_text
+from hirelake.llm.batches import bound_batches, record_batches, release_memory, slices, whole_text
 from hirelake.llm.bpe import INDEX_BYTES, Vocabulary, encode_texts
 from hirelake.scale.joins import union_all
 from hirelake.session import scratch_folder
@@ -81,8 +81,10 @@ def pack_documents(
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = _Packer(packing, TaskContext.get().partitionId())
-        return packer.pack(_documents(batches, vocabulary, packing.separator_id), last=False)
+        yield from packer.pack(_documents(batches, vocabulary, packing.separator_id), last=False)
+        release_memory()
 
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     rounds = [_stored(texts.mapInArrow(pack_partition, from_arrow_schema(_PIECES)))]
     packer = F.shiftright("sequence_id", _COUNTER_BITS)

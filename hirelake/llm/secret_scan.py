@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from hirelake.llm.batches import map_texts, slices, split_words, whole_text
+from hirelake.llm.batches import (
+    bound_batches,
+    map_texts,
+    release_memory,
+    slices,
+    split_words,
+    whole_text,
+)
 from hirelake.llm.guess_cost import GuessModel
 from hirelake.session import checkpoint
 
@@ -26,7 +33,7 @@ KINDS = (*BASE_KINDS, "credential")
 # A value that needs this many guesses, as a decimal logarithm, is taken for a real credential.
 MIN_COST = 7.0
 # Words are counted over this much text at a time, before Spark adds the counts up.
-_COUNTED_BYTES = 8 << 20
+_COUNTED_BYTES = 3 << 20
 
 _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -75,7 +82,9 @@ def common_words(docs: DataFrame, size: int = 30_000) -> list[str]:
             words = split_words(pc.utf8_lower(prose))
             counts = pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
             yield counts.filter(pc.match_substring_regex(words.vocabulary, r"^\pL{3,30}$"))
+        release_memory()
 
+    bound_batches(docs.sparkSession)
     counts = checkpoint(
         docs.select(whole_text("text").alias("text"))
         .mapInArrow(count, "word string, uses long")

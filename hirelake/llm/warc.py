@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hirelake.llm.batches import record_batches, whole_text
+from hirelake.llm.batches import bound_batches, record_batches, whole_text
 from hirelake.llm.warc_format import RECORD_END, fields_of, head_of, new_file, open_file, records_in
 from hirelake.scale.joins import broadcast_if_small, join_groups
 from hirelake.session import checkpoint
@@ -89,6 +89,7 @@ def write_archives(pages: DataFrame, folder: str, crawled_at: datetime) -> DataF
                 stream.write(_page_record(page, date, f"{path}#{count}"))
         yield pa.record_batch({"path": [path], "records": [count]})
 
+    bound_batches(pages.sparkSession)
     originals = broadcast_if_small(originals, originals.count())
     marked = join_groups(digested, originals, ["digest"], "left")
     return checkpoint(marked.mapInArrow(write, "path string, records long"))
