@@ -41,7 +41,7 @@ class Training:
 
     ``max_documents`` bounds the sample, which takes 2 kB per document and is balanced over the
     languages. ``precision`` is the share of accepted predictions that must be right on the rows
-    held back for calibration.
+    held back for calibration, within their sampling error.
     """
 
     max_documents: int = 12_000
@@ -244,15 +244,26 @@ def _calibrated(
     model = min((replace(model, sharpness=s, half_evidence=h) for s, h in grid), key=surprise)
 
     probabilities = model.probabilities(averages, subwords)
-    surest_first = np.argsort(-probabilities.max(axis=1), kind="stable")
-    right = (probabilities.argmax(axis=1) == truth)[surest_first]
-    so_far = np.cumsum(right) / np.arange(1, len(right) + 1)
-    # Wrong labels cap the precision that any threshold can show, so it is judged against the best.
-    attainable = so_far[len(so_far) // 2]
-    last = np.flatnonzero(so_far >= precision * attainable)[-1]
+    scores, right = probabilities.max(axis=1), probabilities.argmax(axis=1) == truth
+    lowest = lowest_precise_score(scores, right, precision, len(labels))
     halfway_from_chance = (1 + 1 / len(model.languages)) / 2
-    threshold = np.clip(probabilities[surest_first[last]].max(), halfway_from_chance, precision)
-    return replace(model, threshold=float(threshold))
+    return replace(model, threshold=float(np.clip(lowest, halfway_from_chance, precision)))
+
+
+def lowest_precise_score(
+    scores: np.ndarray, right: np.ndarray, precision: float, documents: int
+) -> float:
+    """The score down to which predictions on so many ``documents`` keep up ``precision``.
+
+    A shortfall counts only beyond two standard errors. Few predictions have middling scores, so
+    a handful of unlucky rows would otherwise move the threshold a long way.
+    """
+    surest_first = np.argsort(-scores, kind="stable")
+    so_far = np.cumsum(right[surest_first]) / np.arange(1, len(right) + 1)
+    # Wrong labels cap the precision that any threshold can show, so it is judged against the best.
+    target = precision * so_far[len(so_far) // 2]
+    by_chance = 2 * np.sqrt(target * (1 - target) / documents)
+    return scores[surest_first[np.flatnonzero(so_far >= target - by_chance)[-1]]]
 
 
 def _views(model: LanguageModel, examples: np.ndarray) -> Iterator[np.ndarray]:

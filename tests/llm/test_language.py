@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirelake.llm import queries
-from hirelake.llm.language import Training, predict_language, train_language_model
+from hirelake.llm.language import (
+    Training,
+    lowest_precise_score,
+    predict_language,
+    train_language_model,
+)
 from tests.builders import frame
 from tests.comparing import assert_same_rows, database, dicts, tuples
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, documents, exported, prose, with_clashes
@@ -80,3 +85,16 @@ def test_held_out_accuracy_on_the_given_documents(spark, data_dir):
     assert {row["doc_id"] for row in rows} == {d for d in langs if zlib.crc32(b"%d" % d) % 3 == 1}
     assert np.mean([row["lang_pred"] == langs[row["doc_id"]] for row in rows]) >= 0.99
     assert np.mean([row["accepted"] for row in rows]) >= 0.99
+
+
+@pytest.mark.parametrize("seed", range(10))
+def test_the_threshold_rises_for_a_real_shortfall_but_not_for_an_unlucky_sample(seed):
+    def lowest(doubtful):
+        scores = np.append(np.ones(2400 - doubtful), np.linspace(0.6, 1, doubtful))
+        views = np.tile(scores, 4)
+        right = np.random.default_rng(seed).random(len(views)) < views
+        return lowest_precise_score(views, right, 0.99, len(scores))
+
+    # A fifth of the doubtful predictions are wrong: 1% of all in the first case, 5% in the second.
+    assert lowest(120) == 0.6
+    assert lowest(600) > 0.7
