@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,10 @@ from hirelake.session import checkpoint
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 _CAPITAL = r"\p{Lu}"
-_NOT_A_LETTER = r"[^\p{L}\p{M}]"
-# None of the three patterns above has to look at these characters, which are most of a text.
-_UNREMARKABLE = r"[a-z\x20\x09-\x0D]+"
+_LETTER = r"[\p{L}\p{M}]"
+# Characters are listed one by one, since Java looks those up in a table but tests ranges in turn.
+_BREAKS = r"\t\n\x0B\f\r"
+_UNREMARKABLE = f"[{ascii_lowercase} {_BREAKS}]"
 _IDENTITY = ("doc_id", "lang", "source", "text")
 
 # Each statistic, and the spread that is harmless however uniform a document's peers are. The log
@@ -63,8 +65,8 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """
     text = F.col("text")
 
-    def matches(pattern: str) -> Column:
-        return F.regexp_count("remarkable", F.lit(pattern))
+    def without(column: str, character: str) -> Column:
+        return F.regexp_replace(column, f"{character}+", "")
 
     def hashed(word: Column, at: Column) -> Column:
         three = F.xxhash64(word, F.get("words", at + 1), F.get("words", at + 2))
@@ -83,23 +85,27 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     covered = F.transform(repeated, lambda window: F.sequence(window["at"], window["at"] + 2))
     counts = {
         "n_words": F.size("words"),
-        "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": matches(SYMBOL),
+        "word_chars": F.length(text) - (F.size("between_spaces") - 1),
+        "n_symbols": F.length("non_letters") - F.length(without("non_letters", SYMBOL)),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.size(F.array_distinct(F.flatten(covered))),
         "n_lines": F.size("lines"),
-        "n_capitals": matches(_CAPITAL),
-        "n_non_letters": matches(_NOT_A_LETTER),
+        "n_capitals": F.length("remarkable") - F.length("non_capitals"),
+        "n_non_letters": F.length("non_letters"),
     }
     # Each array is a column of its own, so that lambdas look it up instead of rebuilding it.
+    # Characters are counted by deleting one class after another, so only one pass is a long one.
     return (
         docs.select(
             F.struct(*carried).alias("carried"),
             F.coalesce(text.cast("string"), F.lit("")).alias("text"),
         )
-        .withColumn("words", F.regexp_extract_all(text, F.lit(WORD), 0))
+        .withColumn("between_spaces", F.split(F.regexp_replace(text, f"[{_BREAKS}]", " "), " "))
+        .withColumn("words", F.array_remove("between_spaces", ""))
         .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
-        .withColumn("remarkable", F.regexp_replace(text, _UNREMARKABLE, ""))
+        .withColumn("remarkable", without("text", _UNREMARKABLE))
+        .withColumn("non_capitals", without("remarkable", _CAPITAL))
+        .withColumn("non_letters", without("non_capitals", _LETTER))
         .withColumn("hashes", F.sort_array(F.transform(first_words, hashed)))
         .withColumn("windows", F.sort_array(F.transform(suspects, spelled)))
         .select("carried.*", *(count.cast("long").alias(name) for name, count in counts.items()))

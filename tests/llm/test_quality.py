@@ -1,6 +1,8 @@
 """Text statistics against plain Python, and robust estimates against numpy and labels."""
 
+import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -39,6 +41,21 @@ def test_statistics_equal_a_plain_count():
     ]
 
 
+def test_statistics_hold_on_any_mix_of_spaces_and_scripts():
+    def classes(text):
+        kinds = [unicodedata.category(character) for character in "".join(words_of(text))]
+        return kinds.count("Lu"), sum(kind[0] not in "LM" for kind in kinds)
+
+    draw = random.Random(1)
+    pieces = [*" \t\n\v\f\r\x00\x1c\x85\xa0 azAZÉéǅ́中𝐀😀7#$|\\", "a b c ", "\nx\n"]
+    texts = ["".join(draw.choices(pieces, k=length)) for length in range(300)]
+    counted = text_statistics(with_clashes(DOCUMENTS, documents(texts)), "doc_id")
+
+    assert tuples(counted, "doc_id", *COUNTS, "n_capitals", "n_non_letters") == [
+        (number, *counted_plainly(text), *classes(text)) for number, text in enumerate(texts)
+    ]
+
+
 def test_chi_square_quantiles_match_the_printed_tables():
     assert chi_square_quantile(0.975, 6) == pytest.approx(14.449, abs=1e-3)
     assert chi_square_quantile(0.5, 1) == pytest.approx(0.455, abs=1e-3)
