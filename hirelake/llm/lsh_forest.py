@@ -3,7 +3,8 @@
 Each tree labels a set with its own stretch of the MinHash signature. Sorting the labels lists the
 leaves of the tree from left to right, so sets with a long common prefix end up side by side. No
 depth is fixed: a region reaches down just far enough to hold few sets. A passage that thousands of
-documents share therefore makes its region deeper, not its candidates more.
+documents share therefore makes its region deeper, not its candidates more. Alike sets in such a
+crowd may lie far apart, so its members are reported for a search of their own.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from hirelake.llm.batches import bytes_of
 from hirelake.session import checkpoint
 
 _PAIRS = pa.schema({"node": pa.int64(), "other": pa.int64()})
-# A row is a pair, or else a leaf near the seam between two partitions.
+# A row is a pair, a crowded node paired with itself, or a leaf near the seam of two partitions.
 _PAIRS_AND_ENDS = pa.schema([*_PAIRS, ("label", pa.binary()), ("seam", pa.int64())])
 
 
@@ -54,7 +55,14 @@ def digit_rows(values: pa.Array, width: int) -> np.ndarray:
 
 
 def neighbour_pairs(signed: DataFrame, forest: Forest) -> DataFrame:
-    """Return the distinct candidates ``(node, other)`` among rows of ``(node, signature)``.
+    """Return the distinct candidates ``(node, other)`` among rows of ``(node, signature)``."""
+    return neighbours_and_crowds(signed, forest)[0]
+
+
+def neighbours_and_crowds(signed: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """Return the distinct candidates ``(node, other)``, and each ``node`` that lies in a crowd.
+
+    Two nodes that share ``min_depth`` digits in some tree are a candidate, or both in a crowd.
 
     A node has at most ``2 * region_size`` candidates per tree. The labels are dealt by range, so
     even a third of all sets under one label spread evenly over the tasks.
@@ -70,7 +78,12 @@ def neighbour_pairs(signed: DataFrame, forest: Forest) -> DataFrame:
         return _walk_partition(batches, forest, TaskContext.get().partitionId())
 
     def stitch(ends: pa.Table) -> pa.Table:
-        return _pairs(ends.sort_by([("label", "ascending"), ("node", "ascending")]), forest)
+        pairs = _pairs(ends.sort_by([("label", "ascending"), ("node", "ascending")]), forest)
+        if len(ends) == 2 * forest.region_size:
+            return pairs
+        # A region may stretch right across a very short partition, and then no task sees it whole.
+        nodes = np.union1d(pairs["node"].to_numpy(), pairs["other"].to_numpy())
+        return pa.concat_tables([pairs, pa.table([nodes, nodes], schema=_PAIRS)])
 
     found = checkpoint(
         leaves.repartitionByRange("label", "node")
@@ -82,7 +95,9 @@ def neighbour_pairs(signed: DataFrame, forest: Forest) -> DataFrame:
         .groupBy("seam")
         .applyInArrow(stitch, from_arrow_schema(_PAIRS))
     )
-    return found.where("seam IS NULL").select(_PAIRS.names).union(across_seams).distinct()
+    within = found.where("seam IS NULL").select(_PAIRS.names)
+    pairs = checkpoint(within.union(across_seams).distinct())
+    return pairs.where("node != other"), pairs.where("node = other").select("node")
 
 
 def _walk_partition(
@@ -107,7 +122,10 @@ def _widened(rows: pa.Table) -> list[pa.RecordBatch]:
 
 
 def _pairs(leaves: pa.Table, forest: Forest) -> pa.Table:
-    """Pair the sorted leaves of each region, and chain adjacent regions of one crowd together."""
+    """Pair the sorted leaves of each region, and chain adjacent regions of one crowd together.
+
+    Each leaf of a crowd is also paired with itself.
+    """
     nodes = leaves["node"].to_numpy()
     labels = digit_rows(leaves["label"].combine_chunks(), 1 + forest.max_depth)
 
@@ -122,7 +140,7 @@ def _pairs(leaves: pa.Table, forest: Forest) -> pa.Table:
         covered = depth[shift : shift + len(crowded)]
         np.maximum(covered, crowded + 1, out=covered)
 
-    ends = []
+    ends = [np.tile(nodes[depth > forest.min_depth], (2, 1))]
     for apart in range(1, forest.region_size):
         needed = forest.min_depth if apart == 1 else depth[:-apart]
         at = np.flatnonzero(common_depth(apart) >= needed)

@@ -2,8 +2,10 @@
 
 1. Documents with the same set of shingles become one node, so copies cost nothing further.
 2. The forest proposes pairs of nodes. Those whose signatures are alike are chained into families.
-3. Only members of families have their texts shuffled. Inside a family, links are decided on the
-   full sets, whether or not the forest proposed that very pair.
+3. Where the forest is too crowded to propose every pair, a prefix filter on the full sets proposes
+   all that could link two families, and those that are alike join them.
+4. Only members of crowds and families have their texts shuffled. Inside a family, links are
+   decided on the full sets, whether or not that very pair was proposed.
 
 A large family is dealt into blocks, each of which also gets the family's most typical member.
 Members that reach this anchor are in one group and need never meet. The rest are compared with
@@ -23,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.llm.batches import SLICE_BYTES, map_texts, release_memory, whole_text
-from hirelake.llm.lsh_forest import Forest, digit_rows, neighbour_pairs
+from hirelake.llm.lsh_forest import Forest, digit_rows, neighbours_and_crowds
+from hirelake.llm.prefix_filter import block_among, each_of, pairs_across_families
 from hirelake.llm.rows import row_key, without_rows
 from hirelake.llm.shingles import linked_roots, shingle_sets, signatures
 from hirelake.scale.components import connected_components
@@ -101,14 +104,9 @@ def _grouped(docs: DataFrame, settings: NearDedup) -> DataFrame:
         .agg(*(F.min(name).alias(name) for name in sketches.drop("digest").columns))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    alike = checkpoint(_alike(neighbour_pairs(nodes, settings.forest), nodes, settings))
-    members = checkpoint(_family_members(alike, nodes, settings))
-    texts = (
-        join_groups(keyed.drop("doc_id"), broadcast_if_small(members, members.count()), ["row_key"])
-        .withColumn("text", whole_text("text"))
-        .dropDuplicates(["node"])
-    )
-    roots = _confirmed_roots(checkpoint(texts), settings)
+    alike, chains = _chained(keyed, nodes, settings)
+    members = checkpoint(_family_members(alike, chains, nodes, settings))
+    roots = _confirmed_roots(checkpoint(_with_texts(members, keyed)), settings)
 
     rooted = nodes.join(roots, "node", "left").select(
         "digest", "doc_id", F.coalesce("root", "node").alias("root")
@@ -141,6 +139,41 @@ def _sketch(settings: NearDedup) -> Column:
     return map_texts("text", sketch, "struct<n_shingles: long, digest: binary, signature: binary>")
 
 
+def _with_texts(nodes: DataFrame, keyed: DataFrame) -> DataFrame:
+    return (
+        join_groups(keyed.drop("doc_id"), broadcast_if_small(nodes, nodes.count()), ["row_key"])
+        .withColumn("text", whole_text("text"))
+        .dropDuplicates(["node"])
+    )
+
+
+def _chained(
+    keyed: DataFrame, nodes: DataFrame, settings: NearDedup
+) -> tuple[DataFrame, DataFrame]:
+    """Return the pairs of alike nodes, and ``(node, root)`` for the families that they chain."""
+    neighbours, in_crowds = neighbours_and_crowds(nodes, settings.forest)
+    alike = checkpoint(_alike(neighbours, nodes, settings))
+    chains = _roots(alike.select("node", "other"))
+    if in_crowds.isEmpty():
+        return alike, chains
+
+    crowded = checkpoint(
+        nodes.join(in_crowds, "node", "left_semi")
+        .join(chains, "node", "left")
+        .select("node", "row_key", "n_shingles", F.coalesce("root", "node").alias("family"))
+    )
+    across = pairs_across_families(
+        _with_texts(crowded, keyed),
+        settings.shingle_words,
+        settings.percent,
+        settings.block_documents,
+    )
+    more = checkpoint(_alike(across, nodes, settings))
+    if more.isEmpty():
+        return alike, chains
+    return alike.union(more), _roots(chains.union(more.select("node", "other")))
+
+
 def _alike(pairs: DataFrame, nodes: DataFrame, settings: NearDedup) -> DataFrame:
     """Keep the pairs whose ``agreement``, the share of equal digits, may stem from a link."""
     digits, threshold = settings.forest.digits, settings.percent / 100
@@ -161,7 +194,9 @@ def _alike(pairs: DataFrame, nodes: DataFrame, settings: NearDedup) -> DataFrame
     )
 
 
-def _family_members(alike: DataFrame, nodes: DataFrame, settings: NearDedup) -> DataFrame:
+def _family_members(
+    alike: DataFrame, chains: DataFrame, nodes: DataFrame, settings: NearDedup
+) -> DataFrame:
     """Each node that has a neighbour, with its ``family`` and that family's anchor and blocks."""
     typicality = (
         alike.select(F.explode(F.array("node", "other")).alias("node"), "agreement")
@@ -169,7 +204,7 @@ def _family_members(alike: DataFrame, nodes: DataFrame, settings: NearDedup) ->
         .agg(F.median("agreement").alias("typicality"))
     )
     members = checkpoint(
-        typicality.join(_roots(alike.select("node", "other")), "node", "left")
+        typicality.join(chains, "node", "left")
         .join(nodes.select("node", "row_key", "n_shingles"), "node")
         .withColumn("family", F.coalesce("root", "node"))
     )
@@ -182,7 +217,7 @@ def _family_members(alike: DataFrame, nodes: DataFrame, settings: NearDedup) ->
 
 def _confirmed_roots(members: DataFrame, settings: NearDedup) -> DataFrame:
     """Return ``(node, root)`` for the components of true links among the members of families."""
-    own_block, all_blocks = _block_among("blocks"), _each_of("blocks")
+    own_block, all_blocks = block_among("blocks"), each_of("blocks")
     visited = F.when(F.col("node") == F.col("anchor"), all_blocks).otherwise(F.array(own_block))
     roots = _roots(_links(members.withColumn("block", F.explode(visited)), ["block"], settings))
 
@@ -198,10 +233,10 @@ def _confirmed_roots(members: DataFrame, settings: NearDedup) -> DataFrame:
 
     counts = strays.groupBy("family").agg(_blocks_needed(settings).alias("stray_blocks"))
     visitors = join_groups(strays, counts, ["family"]).withColumns(
-        {"block": F.explode(all_blocks), "stray_block": _block_among("stray_blocks")}
+        {"block": F.explode(all_blocks), "stray_block": block_among("stray_blocks")}
     )
     hosts = join_groups(dealt, counts, ["family"]).withColumns(
-        {"block": own_block, "stray_block": F.explode(_each_of("stray_blocks"))}
+        {"block": own_block, "stray_block": F.explode(each_of("stray_blocks"))}
     )
     more = _links(visitors.unionByName(hosts), ["block", "stray_block"], settings)
     return _roots(roots.union(more))
@@ -212,14 +247,6 @@ def _blocks_needed(settings: NearDedup) -> Column:
     return F.greatest(by_size, F.ceil(F.count("*") / settings.block_documents))
 
 
-def _block_among(count: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(count))
-
-
-def _each_of(count: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
-
-
 def _links(members: DataFrame, keys: list[str], settings: NearDedup) -> DataFrame:
     """Compare the members that meet under ``keys``, and give each one link to what it reaches."""
 

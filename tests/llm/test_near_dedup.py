@@ -72,6 +72,21 @@ def test_a_crowd_around_the_threshold_loses_no_link_in_small_blocks():
     assert tuples(found) == grouped_by_all_pairs(texts)
 
 
+@pytest.mark.parametrize(("size", "percent", "own_words"), [(3, 85, 4), (5, 80, 6)])
+def test_pairs_that_hold_little_but_a_common_passage_are_linked(spark, size, percent, own_words):
+    # Made-up texts: four passages of 48 shingles, each in two short and many longer documents.
+    own = f"IF(id < 8, {own_words}, {7 * own_words})"
+    docs = spark.range(40_000).selectExpr(
+        "id AS doc_id",
+        f"""concat_ws(' ',
+            transform(sequence(1, {47 + size}), n -> concat('p', id % 4, '_', n)),
+            transform(sequence(1, {own}), n -> concat('w', id, '_', n))) AS text""",
+    )
+    found = near_duplicate_groups(docs, NearDedup(size, percent)).where("NOT kept")
+
+    assert tuples(found, "doc_id", "component_id") == [(4, 0), (5, 1), (6, 2), (7, 3)]
+
+
 def test_the_given_documents_are_grouped_as_by_all_pairs(spark, data_dir):
     rows = database(data_dir).sql("SELECT text FROM documents ORDER BY doc_id").fetchall()
     expected = grouped_by_all_pairs([text for (text,) in rows])
