@@ -2,7 +2,8 @@
 
 Line breaks in the source mean nothing on a minified page, so the gap between two lines is taken
 from the markup instead: the further apart two blocks are in the tree, the more blank lines part
-them. Page furniture that names itself as such leaves no text.
+them. Siblings that are parts of one text are not parted at all. Page furniture that names itself
+as such leaves no text.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ _FLOW = {
 _LAYOUT = {"div", "section", "article", "main", "center", "fieldset"}
 _FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 _BLOCKS = _FLOW | _LAYOUT | _FURNITURE
+# Elements that a text may be divided into.
+_PARTS = {"div", "section", "p", "h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements without an end tag, or whose end tag says nothing.
 _UNNESTED = {
     "html", "head", "body", "area", "base", "br", "col", "embed", "hr", "img", "input", "link",
@@ -87,6 +90,7 @@ class _Element:
     holds_main: bool = False
     holds_title: bool = False
     length: int = 0
+    blocks: int = 0
 
 
 def text_lines(html: str) -> list[Line]:
@@ -182,19 +186,23 @@ class _Page:
             element.is_furniture &= not is_wrapper
             element.is_furniture |= element.parent.is_furniture
 
-        lines, level, lowest = [], 0, 0
+        lines, last, lowest, after_title = [], self.current, 0, False
         for text, plain_length, element, lowest_before in self.blocks:
             lowest = min(lowest, lowest_before)
             if not element.is_furniture:
-                gap = level + element.level - 2 * lowest
+                gap = last.level + element.level - 2 * lowest
+                if _read_on(_outermost(last, lowest), _outermost(element, lowest), after_title):
+                    gap = 0
                 lines.append(Line(text, min(plain_length, len(text)), gap, element.in_article))
-                level = lowest = element.level
+                last, lowest = element, element.level
+                after_title |= element.tag == "h1"
         return lines
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
             self.blocks.append((text, self.plain_length, self.current, self.lowest_level))
             self.current.length += len(text)
+            self.current.blocks += 1
             self.lowest_level = self.current.level
         self.parts, self.plain_length, self.after_break = [], 0, False
 
@@ -203,12 +211,35 @@ class _Page:
         if closed.tag in _BLOCKS:
             self._end_block()
         parent.length += closed.length
+        parent.blocks += closed.blocks
         parent.holds_main |= closed.holds_main
         parent.holds_title |= closed.holds_title
         self.open_tags[closed.tag] -= 1
         self.current, self.lowest_level = parent, min(self.lowest_level, parent.level)
 
 
+def _outermost(element: _Element, level: int) -> _Element:
+    """The outermost element around this one that lies deeper than ``level``, or else itself."""
+    while element.parent and element.parent.level > level:
+        element = element.parent
+    return element
+
+
+def _read_on(first: _Element, second: _Element, after_title: bool) -> bool:
+    """Whether two siblings are parts of one text: paragraphs, sections, or under one title.
+
+    One that holds the title and more text than the other is an article by itself.
+    """
+    parent, tags = first.parent, {first.tag, second.tag}
+    if parent is not second.parent or not tags <= _PARTS:
+        return False
+    if first.blocks == second.blocks == 1:
+        return True
+    if max(first, second, key=lambda part: part.length).holds_title:
+        return False
+    return tags == {"section"} or after_title and parent.holds_title
+
+
 def _purpose_words(attributes: str) -> set[str]:
     """The words of an element's class, id and role, and whether it is hidden or the main part."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

@@ -42,6 +42,26 @@ def test_the_article_is_found_in_any_layout(html):
     assert extracted(html) == ARTICLE
 
 
+@pytest.mark.parametrize("title", ["<h1>Title</h1>", "<div><h1>Title</h1></div>"])
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<div>{0}</div>",
+        "<section><p>{0}</p></section>",
+        "<div><div><p>{0}</p></div></div>",
+        "<div><p>{0}</p><p>{0}</p></div>",
+        "<section><p>{0}</p><p>{0}</p></section>",
+    ],
+)
+def test_short_first_and_last_parts_of_an_unmarked_article_are_kept(title, part):
+    texts = [FIRST[:250].strip(), (SECOND * 3)[:1000].strip(), ASIDE[:250].strip()]
+    article = title + "".join(map(part.format, texts))
+    blocks = [text for text in texts for _ in range(part.count("{0}"))]
+    page = f"<div>Buy now.</div><div>{article}</div><div>© Us</div>"
+
+    assert extracted(page) == ["Title", *blocks]
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
