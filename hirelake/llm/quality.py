@@ -29,13 +29,15 @@ _IDENTITY = ("doc_id", "lang", "source", "text")
 
 # Each statistic, and the spread that is harmless however uniform a document's peers are. The log
 # and the arcsine of a share's root bring the statistics close to normal with an even variance.
+# Most documents repeat nothing, so a fit finds next to no spread in the last two. Among such peers,
+# their floors alone allow about 59% duplicate lines, or 44% repeated words.
 STATISTICS = {
     "ln(word_chars / n_words)": 0.05,
     "asin(sqrt(n_symbols / word_chars))": 0.03,
     "asin(sqrt(n_capitals / word_chars))": 0.05,
     "asin(sqrt(n_non_letters / word_chars))": 0.06,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.2,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
+    "asin(sqrt(n_dup_lines / n_lines))": 0.12,
+    "asin(sqrt(n_repeat_words / n_words))": 0.1,
 }
 
 

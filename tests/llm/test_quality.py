@@ -105,6 +105,16 @@ def test_documents_are_judged_against_their_own_peers():
     assert (strata[40], strata[None], strata[72]) == ('["en","telegram"]', '["en"]', "[]")
 
 
+def test_a_text_of_mostly_short_repeated_lines_is_rejected():
+    # Junk made up for this test: ordinary prose, and then one short line over and over.
+    junk = " ".join(prose(100).split()) + "\nthered" * 11
+    refrain = " ".join(prose(101).split()) + "\nthered ingan only stow" * 2
+    texts = [junk, refrain, *map(prose, range(60))]
+    judged = judge_quality(frame(DOCUMENTS, documents(texts)))
+
+    assert tuples(judged.where("NOT kept"), "doc_id", "base_failed") == [(0, False)]
+
+
 def test_verdicts_agree_with_labels_and_need_no_python(spark, data_dir, executed_plans):
     judged = queries.document_quality(spark, data_dir).where("NOT base_failed")
     kept = mapping(judged, "doc_id", "kept")
