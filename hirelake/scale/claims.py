@@ -32,19 +32,17 @@ def first_claims(
     ``order`` must be copies.
 
     A dropped row blocks nothing, so dropping duplicates of one key and then of the other would
-    drop too much. Rows that fit one block are simply walked. Of more, those that come first under
-    both keys are kept at once and their rivals leave. That settles all but the chains in which
-    rows share one key and the other by turns. Separate chains are walked side by side, and a long
-    one block after block. No row is walked twice, and the result is exact at any length.
+    drop too much. Rows that come first under both keys are kept at once and their rivals leave.
+    That settles all but the chains in which rows share one key and the other by turns. If those
+    fill more than a block, separate chains are walked side by side, and a long one block after
+    block. No row is walked twice, and the result is exact at any length.
     """
-    claims, kept = rows.select(order, first_key, second_key).toDF(*_CLAIM), []
+    claims = rows.select(order, first_key, second_key).toDF(*_CLAIM)
+    kept = [checkpoint(_first_under_both_keys(claims))]
+    claims = checkpoint(_still_open(claims, kept[0]))
     if (count := claims.count()) > block_rows:
-        kept.append(checkpoint(_first_under_both_keys(claims)))
-        claims = checkpoint(_still_open(claims, kept[0]))
-        count = claims.count()
-    if count > block_rows:
         kept += _walk_chains(claims, block_rows)
-    else:
+    elif count:
         kept.append(_walk(claims.coalesce(1)))
     return union_all(part.select(*_CLAIM) for part in kept).toDF(order, first_key, second_key)
 

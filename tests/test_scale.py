@@ -68,6 +68,17 @@ def test_no_claim_is_walked_twice_and_chains_share_their_passes(monkeypatch):
     assert len(walked) == 4 and sum(walked) <= len(rows)
 
 
+def test_only_contested_claims_of_a_small_batch_are_walked(monkeypatch):
+    keys = [(f"a{n}", f"b{n}") for n in range(50)] + [("x", "p"), ("x", "q"), ("y", "q")]
+    rows = [(order, *pair) for order, pair in enumerate(keys)]
+    walk, walked = claims._walk, []
+    monkeypatch.setattr(claims, "_walk", lambda part: walked.append(part.count()) or walk(part))
+    kept = first_claims(table_of("turn bigint, a string, b string", rows), "turn", "a", "b")
+
+    assert values(kept, "turn") == kept_one_by_one(rows)
+    assert walked == [1]
+
+
 def largest_share_of_a_task(rows):
     sizes = values(rows.groupBy(F.spark_partition_id().alias("task")).count(), "count")
     return max(sizes) / sum(sizes)
