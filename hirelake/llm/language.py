@@ -2,7 +2,7 @@
 
 Every word is cut into character n-grams, which are hashed into rows of one embedding table. A text
 is the average of its rows, and a linear softmax on that gives the language. The model is trained
-by stochastic gradient descent on a bounded sample and then applied to whole texts in every task.
+by stochastic gradient descent on a bounded number of whole texts, and then applied in every task.
 
 Scores are calibrated on rows held back from training. Rows of the table that training never saw
 stay zero, so a text in an unknown script scores close to chance and is rejected.
@@ -10,9 +10,11 @@ stay zero, so a text in an unknown script scores close to chance and is rejected
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import chain, cycle, islice, pairwise, product, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,20 +30,23 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 _BUCKET_BITS = 18
 _SUBWORD_LENGTHS = (1, 2, 3, 4)
-# A sampled text is represented by this many runs of subwords, drawn from all over it.
+# Besides being read whole, a sampled text gives an excerpt of so many runs from all over it.
 _RUNS, _RUN_CHARACTERS = 16, 8
 _EXAMPLE_SIZE = _RUNS * _RUN_CHARACTERS * len(_SUBWORD_LENGTHS)
-# Examples are shown in these sizes, so that the model suits a word as well as a page.
+# Excerpts are shown in these sizes, so that the model suits a word as well as a page.
 _VIEW_SIZES = (32, 64, 128, _EXAMPLE_SIZE)
+# Whole texts are fetched in parts of at most about this many counts, of eight bytes each.
+_FETCHED_BUCKETS = 1 << 22
 
 
 @dataclass(frozen=True)
 class Training:
     """How a model is trained.
 
-    ``max_documents`` bounds the sample, which takes 2 kB per document and is balanced over the
-    languages. ``precision`` is the share of accepted predictions that must be right on the rows
-    held back for calibration, within their sampling error.
+    ``max_documents`` bounds the sample, which is balanced over the languages. Every subword of a
+    sampled text counts; only an excerpt of 2 kB stays in memory, to teach short texts.
+    ``precision`` is the share of accepted predictions that must be right on the whole texts held
+    back for calibration, within their sampling error.
     """
 
     max_documents: int = 12_000
@@ -72,6 +77,16 @@ class LanguageModel:
         return _softmax(averages @ self.weights * (self.sharpness * evidence[:, None]))
 
 
+class _Sample(NamedTuple):
+    """The sampled ``(key, text)`` rows, which stay in Spark, and a little about each of them."""
+
+    texts: DataFrame
+    keys: np.ndarray
+    labels: np.ndarray
+    examples: np.ndarray
+    most_buckets: np.ndarray
+
+
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the rows of ``(text, lang)`` that have a language and a letter.
 
@@ -79,11 +94,10 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     count once. Without any such row, the model knows only ``UNDETERMINED`` and rejects nothing
     that has a letter. More than ``MAX_LANGUAGES`` languages are refused with ``ValueError``.
     """
-    examples, names = _sample(labelled, training.max_documents)
-    languages, labels = np.unique(names, return_inverse=True)
+    languages, sample = _sample(labelled, training.max_documents)
     random = np.random.default_rng(0)
     model = LanguageModel(
-        tuple(languages.tolist()) or (UNDETERMINED,),
+        languages or (UNDETERMINED,),
         np.zeros((training.dimensions, 1 << _BUCKET_BITS), np.float32),
         random.normal(size=(training.dimensions, max(len(languages), 1))).astype(np.float32),
     )
@@ -91,12 +105,12 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
         return model
 
     # Every fifth example of a language is held back, so its first four are always learned from.
-    held_back = np.zeros(len(labels), bool)
+    held_back = np.zeros(len(sample.labels), bool)
     for language in range(len(languages)):
-        held_back[np.flatnonzero(labels == language)[4::5]] = True
-    _descend(model, examples[~held_back], labels[~held_back], training, random)
+        held_back[np.flatnonzero(sample.labels == language)[4::5]] = True
+    _descend(model, sample, np.flatnonzero(~held_back), training, random)
     judged = held_back if held_back.any() else ~held_back
-    return _calibrated(model, examples[judged], labels[judged], training.precision)
+    return _calibrated(model, sample, np.flatnonzero(judged), training.precision)
 
 
 def predict_language(text: Column | str, model: LanguageModel) -> Column:
@@ -172,8 +186,28 @@ def _examples(texts: pa.Array) -> pa.Array:
     return pa.array(examples, pa.list_(pa.int32()))
 
 
-def _sample(labelled: DataFrame, max_documents: int) -> tuple[np.ndarray, np.ndarray]:
-    """Draw about equally many distinct texts of each language, and gather their examples."""
+def _bag(buckets: np.ndarray, repeats: np.ndarray | None = None) -> np.ndarray:
+    """Two rows: the distinct buckets, and how often each occurs."""
+    distinct, places = np.unique(buckets, return_inverse=True)
+    return np.array([distinct, np.bincount(places, repeats)], np.uint32)
+
+
+def _whole_bags(texts: pa.Array) -> pa.Array:
+    """For each text, the bag of all its subwords, as bytes."""
+    words, buckets, offsets = _subwords(texts)
+    bags = []
+    for first, end in pairwise(words.offsets):
+        codes, repeats = np.unique(words.codes[first:end], return_counts=True)
+        lengths = offsets[codes + 1] - offsets[codes]
+        starts = offsets_of(lengths)
+        places = np.repeat(offsets[codes] - starts[:-1], lengths) + np.arange(starts[-1])
+        repeats = np.repeat(repeats, lengths * len(_SUBWORD_LENGTHS))
+        bags.append(_bag(buckets[places].ravel(), repeats).tobytes())
+    return pa.array(bags, pa.binary())
+
+
+def _sample(labelled: DataFrame, max_documents: int) -> tuple[tuple[str, ...], _Sample | None]:
+    """The languages, and about equally many distinct texts of each."""
     usable = labelled.select(
         F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")
     ).where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
@@ -182,7 +216,7 @@ def _sample(labelled: DataFrame, max_documents: int) -> tuple[np.ndarray, np.nda
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages; is lang the right column?")
     if not counts:
-        return np.empty((0, _EXAMPLE_SIZE), np.int32), np.empty(0, object)
+        return (), None
 
     # A draw times the size of its language is about its rank there, so low places are balanced.
     sizes = F.create_map(*(F.lit(value) for row in counts for value in row))
@@ -190,36 +224,74 @@ def _sample(labelled: DataFrame, max_documents: int) -> tuple[np.ndarray, np.nda
         drawn.withColumn("place", F.col("draw") * sizes[F.col("lang")])
         .where(F.col("place") < max_documents / len(counts))
         .dropDuplicates(["lang", "draw"])
-        .select("place", "lang", map_texts("text", _examples, "array<int>").alias("example"))
+        .withColumn("key", F.xxhash64("lang", "text"))
+        .withColumn("bytes", F.octet_length("text").cast("long"))
+        .withColumn("example", map_texts("text", _examples, "array<int>"))
     )
-    sample = chosen.orderBy("place", "lang").limit(max_documents).toArrow()
+    sample = chosen.drop("text").orderBy("place", "lang").limit(max_documents).toArrow()
     examples = pc.list_flatten(sample["example"]).to_numpy().reshape(-1, _EXAMPLE_SIZE)
-    return examples, sample["lang"].to_numpy()
+    languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
+    most = np.minimum((sample["bytes"].to_numpy() + 1) * len(_SUBWORD_LENGTHS), 1 << _BUCKET_BITS)
+    texts, keys = chosen.select("key", "text"), sample["key"].to_numpy()
+    return tuple(languages.tolist()), _Sample(texts, keys, labels, examples, most)
+
+
+def _whole_texts(sample: _Sample, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Yield each of these rows with the bag of its whole text, fetched in bounded parts."""
+    tasks = sample.texts.sparkSession.sparkContext.defaultParallelism
+    part_of = offsets_of(sample.most_buckets[rows])[:-1] // _FETCHED_BUCKETS
+    for part in np.split(rows, np.flatnonzero(np.diff(part_of)) + 1):
+        keys = sample.keys[part].tolist()
+        fetched = (
+            sample.texts.where(f"key IN ({', '.join(map(str, keys))})")
+            .coalesce(tasks)
+            .select("key", map_texts("text", _whole_bags, "binary").alias("bag"))
+        )
+        bags = dict(fetched.collect())
+        for row, key in zip(part, keys):
+            yield row, np.frombuffer(bags[key], np.uint32).reshape(2, -1)
+
+
+def _endlessly(sample: _Sample, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Go through the whole texts again and again. Those that fit one part are fetched once."""
+    if sample.most_buckets[rows].sum() <= _FETCHED_BUCKETS:
+        return cycle(_whole_texts(sample, rows))
+    return chain.from_iterable(map(_whole_texts, repeat(sample), repeat(rows)))
 
 
 def _descend(
     model: LanguageModel,
-    examples: np.ndarray,
-    labels: np.ndarray,
+    sample: _Sample,
+    rows: np.ndarray,
     training: Training,
     random: np.random.Generator,
 ) -> None:
-    """Train the model's tables in place, on small batches, with a rate that falls to zero."""
+    """Train the model's tables in place, on small batches, with a rate that falls to zero.
+
+    Whole texts and excerpts of each size take turns. Every text is shown whole at least once.
+    """
     table, weights = np.ascontiguousarray(model.embeddings.T), model.weights
-    in_batch = np.arange(training.batch_size)
-    for step in range(training.steps):
-        size = _VIEW_SIZES[step % len(_VIEW_SIZES)]
-        first = size * random.integers(_EXAMPLE_SIZE // size)
-        rows = random.integers(len(labels), size=training.batch_size)
-        used, places = np.unique(examples[rows, first : first + size], return_inverse=True)
-        cells = in_batch[:, None] * len(used) + places.reshape(len(rows), size)
-        counts = np.bincount(cells.ravel(), minlength=len(rows) * len(used))
-        shares = (counts / size).astype(np.float32).reshape(len(rows), len(used))
+    sizes = list(islice(cycle((None, *_VIEW_SIZES)), training.steps))
+    whole = _endlessly(sample, random.permutation(rows))
+    whole_batch = max(training.batch_size, math.ceil(len(rows) / max(sizes.count(None), 1)))
+    for step, size in enumerate(sizes):
+        if size:
+            first = size * random.integers(_EXAMPLE_SIZE // size)
+            shown = random.choice(rows, training.batch_size)
+            bags = [_bag(excerpt) for excerpt in sample.examples[shown, first : first + size]]
+        else:
+            shown, bags = map(list, zip(*islice(whole, whole_batch)))
+        in_batch = np.arange(len(bags))
+        buckets, counts = np.hstack(bags)
+        used, places = np.unique(buckets, return_inverse=True)
+        shares = np.zeros((len(bags), len(used)), np.float32)
+        shares[np.repeat(in_batch, [bag.shape[1] for bag in bags]), places] = counts
+        shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
 
         averages = shares @ table[used]
         errors = _softmax(averages @ weights)
-        errors[in_batch, labels[rows]] -= 1
-        rate = training.learning_rate * (1 - step / training.steps) / training.batch_size
+        errors[in_batch, sample.labels[shown]] -= 1
+        rate = training.learning_rate * (1 - step / training.steps) / len(bags)
         table[used] -= rate * shares.T @ (errors @ weights.T)
         weights -= rate * averages.T @ errors
         table[0] = 0
@@ -227,12 +299,20 @@ def _descend(
 
 
 def _calibrated(
-    model: LanguageModel, examples: np.ndarray, labels: np.ndarray, precision: float
+    model: LanguageModel, sample: _Sample, rows: np.ndarray, precision: float
 ) -> LanguageModel:
-    """Fit the temperature by likelihood, and then the lowest threshold that is precise enough."""
-    averages = np.concatenate(list(_views(model, examples)))
-    subwords = np.repeat(_VIEW_SIZES, len(labels))
-    truth = np.tile(labels, len(_VIEW_SIZES))
+    """Fit the temperature by likelihood, and then the lowest threshold that is precise enough.
+
+    The temperature has to suit any length, so it sees the whole texts and their excerpts. The
+    threshold decides on documents, and sees only the whole texts.
+    """
+    whole, lengths, labels = [], [], sample.labels[rows]
+    for _, (buckets, counts) in _whole_texts(sample, rows):
+        lengths.append(int(counts.sum()))
+        whole.append(model.embeddings[:, buckets] @ counts / max(lengths[-1], 1))
+    averages = np.concatenate([whole, *_views(model, sample.examples[rows])])
+    subwords = np.append(lengths, np.repeat(_VIEW_SIZES, len(labels)))
+    truth = np.tile(labels, 1 + len(_VIEW_SIZES))
     # Platt's soft targets: a few rows that are all right are no proof of certainty.
     doubt = 1 / (len(truth) + 2)
 
@@ -243,11 +323,13 @@ def _calibrated(
     grid = product(2 ** np.arange(-3, 3.5, 0.5), (0, 16, 64, 256))
     model = min((replace(model, sharpness=s, half_evidence=h) for s, h in grid), key=surprise)
 
-    probabilities = model.probabilities(averages, subwords)
-    scores, right = probabilities.max(axis=1), probabilities.argmax(axis=1) == truth
+    probabilities = model.probabilities(averages, subwords)[: len(labels)]
+    scores, right = probabilities.max(axis=1), probabilities.argmax(axis=1) == labels
     lowest = lowest_precise_score(scores, right, precision, len(labels))
     halfway_from_chance = (1 + 1 / len(model.languages)) / 2
-    return replace(model, threshold=float(np.clip(lowest, halfway_from_chance, precision)))
+    # If even the least sure text is precise enough, nothing speaks against lower scores either.
+    needed = lowest if lowest > scores.min() else 0
+    return replace(model, threshold=float(np.clip(needed, halfway_from_chance, precision)))
 
 
 def lowest_precise_score(

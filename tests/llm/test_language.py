@@ -3,10 +3,11 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.llm import queries
+from hirelake.llm import language, queries
 from hirelake.llm.language import (
     Training,
     lowest_precise_score,
@@ -65,6 +66,29 @@ def test_a_model_of_next_to_nothing_rejects_only_texts_without_letters(rows, lan
     assert predicted(["word", "?"], model) == [(lang, 1.0, True), ("und", 0.0, False)]
 
 
+def test_a_few_long_texts_are_learned_and_calibrated_on_whole(monkeypatch):
+    rows = [{"text": prose(n, 3000, lang), "lang": lang} for n, lang in enumerate(SYLLABLES)]
+    texts, judged = [row["text"] for row in rows], []
+    monkeypatch.setattr(
+        language,
+        "lowest_precise_score",
+        lambda scores, *rest: judged.extend(scores) or lowest_precise_score(scores, *rest),
+    )
+    model = train_language_model(frame(DOCUMENTS, rows), Training(steps=200))
+    subwords = np.setdiff1d(language._subwords(pa.array(texts))[1], [0])
+
+    assert model.embeddings[:, subwords].any(axis=0).mean() == 1
+    assert sorted(judged) == pytest.approx(sorted(row[1] for row in predicted(texts, model)))
+
+
+def test_the_model_does_not_depend_on_how_texts_are_fetched(monkeypatch):
+    rows, training = frame(DOCUMENTS, LABELLED[:30]), Training(steps=15)
+    at_once = train_language_model(rows, training)
+    monkeypatch.setattr(language, "_FETCHED_BUCKETS", 15_000)
+
+    assert np.array_equal(train_language_model(rows, training).embeddings, at_once.embeddings)
+
+
 def test_held_out_labels_are_never_looked_at(spark, tmp_path):
     def blinded(row):
         return row | {"lang": "xx"} if zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1 else row
