@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import sys
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -67,6 +70,37 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def measured_checkpoint(df: DataFrame, *aggregates: Column) -> tuple:
+    """Return a checkpoint followed by its aggregates, all from one job.
+
+    They are observed in that job's last stage, where Spark counts a retried task only once.
+    """
+    observation = Observation()
+    named = (aggregate.alias(f"_{place}") for place, aggregate in enumerate(aggregates))
+    return checkpoint(df.observe(observation, *named)), *observation.get.values()
+
+
+def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
+    """Return a checkpoint and its number of rows, without a second job to count them."""
+    return measured_checkpoint(df, F.count(F.lit(1)))
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
+    """Run independent steps at once, in the caller's job group, and return their results."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+def release_finished_work(spark: SparkSession) -> None:
+    """Have Spark drop the broadcasts and shuffle files that no DataFrame refers to any more.
+
+    Its cleaner learns of them only from a garbage collection, which it asks for every half hour.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's Python functions along with tasks, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
