@@ -11,10 +11,11 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm import bpe, language, secret_scan, url_filter, warc
+from hirelake.llm import bpe, curriculum, language, secret_scan, url_filter, warc
 from hirelake.llm.line_blocks import main_text
 from hirelake.llm.near_dedup import NearDedup, near_duplicate_groups
 from hirelake.llm.packing import pack_documents
+from hirelake.llm.periodic_runs import periodic_runs
 from hirelake.llm.quality import judge_quality
 from hirelake.llm.top_k import quantized, top_k_search
 from hirelake.scale.partitions import spread
@@ -29,6 +30,10 @@ URL_RULES = (
     ("block", "com", "/de/"),
 )
 
+# Weights at the start, middle and end of training: one fades, one is steady, and one comes late.
+# Over all of training they average 5, 2 and 1.
+SCHEDULES = ((7, 5, 3), (2, 2, 2), (0.25, 0.75, 2.25))
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -210,3 +215,50 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a curriculum of one and a half epochs takes, and when."""
+    sized = curriculum.sized_documents(read_table(spark, data_dir, "documents"))
+    schedules = curriculum.schedules_in_turn(sized, SCHEDULES)
+    mix = curriculum.plan_curriculum(sized, schedules, curriculum.Budget(share=1.5, max_epochs=2))
+    read = mix.readings.groupBy("row").agg(
+        F.sum("words").alias("taken"),
+        F.min("position").alias("first_position"),
+        F.min("offset").alias("first_offset"),
+    )
+    return mix.documents.join(read.hint("merge"), "row", "left").select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        F.zeroifnull("taken").alias("taken"),
+        "first_position",
+        "first_offset",
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and its longest, with digests of runs and text.
+
+    Of equally long runs the first counts, and without any its four columns are null.
+    """
+    runs, longest = F.col("found.runs"), F.col("longest")
+    first_longest = F.array_position(runs["length"], F.array_max(runs["length"])) - 1
+    lines = F.transform(
+        runs, lambda run: F.format_string("%s,%s,%s\n", run["start"], run["length"], run["period"])
+    )
+    return (
+        docs.select("doc_id", periodic_runs("text").alias("found"))
+        .withColumn("longest", F.get(runs, first_longest.cast("int")))
+        .select(
+            "doc_id",
+            F.size(runs).cast("long").alias("n_runs"),
+            "longest.*",
+            F.call_function("div", 1000 * longest["length"], longest["period"]).alias(
+                "exponent_milli"
+            ),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
