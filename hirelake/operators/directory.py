@@ -6,6 +6,8 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,10 +17,11 @@ from hirelake.functions.dates import instant, month_start, months_before
 from hirelake.functions.postings import is_open, posted_within
 from hirelake.functions.rules import collect_rules
 from hirelake.functions.text import mentions, search_pattern
-from hirelake.operators.scopes import in_country, where_equal
+from hirelake.operators.scopes import is_in_country, where_equal
 from hirelake.operators.signals import COMPANY_WINDOW, TOP_LISTS
-from hirelake.scale.ranking import page_of, top_per_group
-from hirelake.session import checkpoint
+from hirelake.scale.paging import Pages, counted_pages, is_among
+from hirelake.scale.ranking import top_per_group
+from hirelake.session import fetched
 from hirelake.vocabulary import COMPANY_WINDOWS, DEFAULT_CURRENCY, require_between, require_one_of
 
 MAX_PAGE_SIZE = 200
@@ -30,33 +33,34 @@ LOOKUP_LISTS = {"top_skills": 8, "top_roles": 5}
 
 @dataclass(frozen=True)
 class Listing:
-    """The filters of ``company_directory``."""
+    """Filters on the directory. Empty ones are ignored.
+
+    ``name`` and ``industry`` match in part and in any case. ``country`` is where the postings are,
+    not the headquarters.
+    """
 
     name: str | None = None
     industry: str | None = None
     company_stage: str | None = None
     country: str | None = None
 
+    def admits_company(self) -> Column:
+        admits = F.col("company_stage") == self.company_stage if self.company_stage else F.lit(True)
+        for column, search in (("company_name", self.name), ("industry", self.industry)):
+            if search:
+                admits &= mentions(column, search)
+        return admits
 
-def latest_signals(signals: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Each company's most recent snapshot per window, however old, with null lists made empty.
 
-    Key columns show which periods are some company's latest, and only those are read in full.
-    """
+def latest_signals(signals: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """Each company's most recent snapshot per window, however old, with null lists made empty."""
     for window in windows:
         require_one_of("window", window, COMPANY_WINDOWS)
     wanted = signals.where(F.col("window_days").isin(*windows))
-    newest = wanted.groupBy(COMPANY_WINDOW).agg(F.max("period").alias("period"))
-    wanted = wanted.where(F.col("period").isin(newest.agg(F.collect_set("period")).first()[0]))
     latest = top_per_group(wanted, COMPANY_WINDOW, [F.desc("period")], 1)
     return _with_empty_lists(latest.drop("rank"))
 
 
-def _is_among(few: DataFrame) -> Column:
-    """A filter for the companies of a page or a hand-kept list, which a scan can apply itself."""
-    return F.col("company_id").isin({row.company_id for row in few.select("company_id").collect()})
-
-
 def _with_empty_lists(signals: DataFrame) -> DataFrame:
     return signals.withColumns({name: F.coalesce(name, F.array()) for name in TOP_LISTS})
 
@@ -65,35 +69,40 @@ def company_directory(
     companies: DataFrame,
     postings: DataFrame,
     signals: DataFrame,
-    name: str | None = None,
-    industry: str | None = None,
-    company_stage: str | None = None,
-    country: str | None = None,
+    listings: Sequence[Listing] = (Listing(),),
     page_size: int = 50,
-) -> DataFrame:
-    """List the companies with the most open postings, with their latest 90-day signals.
+) -> Pages:
+    """List, per ``request``, the companies with the most open postings and their 90-day signals.
 
-    ``name`` and ``industry`` match in part and in any case. ``country`` is where the postings are,
-    not the headquarters. ``total_count`` is the number of all matching companies.
+    ``total_count`` is the number of all matching companies. One grouped pass over the postings
+    serves every listing and every total, and only the signals of the companies shown are read.
     """
     require_between("page_size", page_size, 1, MAX_PAGE_SIZE)
-    wanted = where_equal(companies, company_stage=company_stage)
-    for column, search in (("company_name", name), ("industry", industry)):
-        if search:
-            wanted = wanted.where(mentions(column, search))
+    require_between("the number of listings", len(listings), 1)
+    places = [is_in_country(listing.country) for listing in listings]
     open_jobs = (
-        in_country(postings.where(is_open()), country)
+        postings.where(is_open() & reduce(or_, places))
         .groupBy("company_id")
-        .agg(F.count("*").alias("active_jobs"))
+        .agg(F.array(*map(F.count_if, places)).alias("counts"))
+    )
+    admitted = [listing.admits_company() for listing in listings]
+    counts = F.array(*(F.when(admits, F.get("counts", n)) for n, admits in enumerate(admitted)))
+    facts = ("company_id", "company_name", "industry")
+    matches = (
+        companies.where(reduce(or_, admitted))
+        .join(open_jobs, "company_id")
+        .select(*facts, F.posexplode(counts).alias("place", "active_jobs"))
+        .where("active_jobs > 0")
+        .selectExpr("place + 1 AS request", *facts, "active_jobs")
     )
-    matches = wanted.select("company_id", "company_name", "industry").join(open_jobs, "company_id")
-    page = page_of(matches, [F.desc("active_jobs"), "company_name", "company_id"], page_size)
-    page = checkpoint(page.withColumn("total_count", matches.agg(F.count("*")).scalar()))
-    page_signals = signals.where(_is_among(page))
-    shown = page.join(latest_signals(page_signals, [HEADLINE_WINDOW]), "company_id", "left")
-    return _with_empty_lists(shown).select(
-        "rank", *matches.columns, "hiring_velocity_score", *TOP_LISTS, "total_count"
+    order = [F.desc("active_jobs"), "company_name", "company_id"]
+    shown, totals = counted_pages(matches, len(listings), order, page_size)
+    latest = latest_signals(signals.where(is_among(shown, "company_id")), [HEADLINE_WINDOW])
+    # At most one row for each company shown.
+    rows = _with_empty_lists(shown.join(F.broadcast(latest), "company_id", "left")).select(
+        "request", "rank", *facts, "active_jobs", "hiring_velocity_score", *TOP_LISTS, "total_count"
     )
+    return Pages(rows, totals)
 
 
 def company_profiles(
@@ -230,13 +239,13 @@ def company_lookup(
     searches are tried during a single scan of the companies.
     """
     listed = collect_rules(searches, "list_rank")
-    found = checkpoint(
+    found = fetched(
         companies.withColumn("list_rank", F.explode(_searches_matching("company_name", listed)))
         .groupBy("list_rank")
         .agg(F.min(F.struct("company_name", "company_id")).alias("company"))
         .select("list_rank", "company.*")
     )
-    is_found = _is_among(found)
+    is_found = is_among(found, "company_id")
     signals, postings = signals.where(is_found), postings.where(is_found)
     counts = postings.where(posted_within(window, now)).groupBy("company_id").count()
     has_signals = F.isnotnull("period")

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.vocabulary import GLOBAL
 
 
-def in_country(rows: DataFrame, country: str | None) -> DataFrame:
-    """Keep one country's rows. The code may be in either case; none or ``GLOBAL`` keeps all."""
+def is_in_country(country: str | None) -> Column:
+    """The row is of a country, whose code may be in either case. None or ``GLOBAL`` means any."""
     if not country or country.upper() == GLOBAL:
-        return rows
-    return rows.where(F.col("location_country") == country.upper())
+        return F.lit(True)
+    return F.col("location_country") == country.upper()
+
+
+def in_country(rows: DataFrame, country: str | None) -> DataFrame:
+    """Keep the rows for which ``is_in_country`` holds."""
+    return rows.where(is_in_country(country)) if country else rows
 
 
 def where_equal(rows: DataFrame, **wanted: object) -> DataFrame:

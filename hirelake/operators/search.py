@@ -16,11 +16,11 @@ from hirelake.functions.basics import constant
 from hirelake.functions.dates import instant
 from hirelake.functions.postings import is_open
 from hirelake.functions.text import first_filled, mentions, or_empty
-from hirelake.operators.scopes import where_equal
 from hirelake.operators.skills import skill_lists, with_skills
-from hirelake.scale.joins import look_up_rows, prune_to_keys
+from hirelake.scale.joins import look_up_rows
+from hirelake.scale.paging import Pages, counted_pages, is_among
 from hirelake.scale.ranking import page_of
-from hirelake.session import checkpoint
+from hirelake.session import fetched
 from hirelake.vocabulary import DEFAULT_CURRENCY, DEFAULT_EMPLOYMENT, UNSPECIFIED, require_between
 
 MAX_PAGE_SIZE = 100
@@ -177,30 +177,37 @@ def search_postings(
     page_size: int = 20,
     offset: int = 0,
     cursor: Cursor | None = None,
-) -> DataFrame:
+) -> Pages:
     """Give each search one page of detail records, with ``request``, ``rank`` and ``total_count``.
 
-    ``total_count`` is the number of all matches, whatever the page. Each task passes on only its
-    best matches, and the pages' ids are pushed down into the scans of companies and skills.
+    A total is the number of all matches, whatever the page or the cursor. The postings are scanned
+    once for all pages and totals. Each task passes on only its best matches, and the pages' ids are
+    pushed down into the scans of companies and skills.
     """
     require_between("page_size", page_size, 1, MAX_PAGE_SIZE)
     require_between("offset", offset, 0)
+    require_between("the number of searches", len(searches), 1)
     if cursor and (offset or sort in SORT_ORDERS[1:]):
         raise ValueError("a cursor continues the newest-first order and takes no offset")
 
     matches = matching_postings(postings, skills, searches).drop(*_DESCRIPTIONS)
-    totals = matches.groupBy("request").agg(F.count("*").alias("total_count"))
-    remaining = matches.where(cursor.precedes()) if cursor else matches
-    pages = page_of(remaining, sort_keys(sort), page_size, offset, ["request"])
-    # One total and at most MAX_PAGE_SIZE rows per search.
-    shown = checkpoint(pages.join(F.broadcast(totals), "request"))
-    ids = shown.select("company_id", "job_id").collect()
-    return _with_details(
-        shown,
-        companies.where(F.col("company_id").isin({row.company_id for row in ids} - {None})),
-        skills.where(F.col("job_id").isin({row.job_id for row in ids})),
-        keep=("request", "rank", "total_count"),
-    )
+    remaining = cursor.precedes() if cursor else None
+    pages = counted_pages(matches, len(searches), sort_keys(sort), page_size, offset, remaining)
+    keep = ("request", "rank", "total_count")
+    return Pages(_details_of_few(pages.rows, companies, skills, keep), pages.totals)
+
+
+def posting_details(
+    postings: DataFrame, companies: DataFrame, skills: DataFrame, job_ids: Sequence[str]
+) -> DataFrame:
+    """Fetch the detail records of up to a page of postings by id. An unknown id gives no row.
+
+    All three tables are read through filters on their ids. A warehouse sorts its files by those and
+    keeps Bloom filters on them, so a lookup decodes only the row groups that hold what it wants.
+    """
+    require_between("the number of ids", len(job_ids), 1, MAX_PAGE_SIZE)
+    wanted = postings.where(F.col("job_id").isin(*job_ids)).drop(*_DESCRIPTIONS)
+    return _details_of_few(fetched(wanted), companies, skills)
 
 
 def posting_documents(
@@ -210,12 +217,18 @@ def posting_documents(
 
     ``company`` is null without a company, and ``salary`` is null unless a bound is non-zero.
     """
-    postings, skills = (where_equal(rows, job_id=job_id) for rows in (postings, skills))
     if job_id:
-        companies = prune_to_keys(companies, postings, ["company_id"], 1)
+        return posting_details(postings, companies, skills, [job_id])
     return _with_details(postings, companies, skills)
 
 
+def _details_of_few(
+    few: DataFrame, companies: DataFrame, skills: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    companies = companies.where(is_among(few, "company_id"))
+    return _with_details(few, companies, skills.where(is_among(few, "job_id")), keep)
+
+
 def _with_details(
     postings: DataFrame, companies: DataFrame, skills: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.basics import constant
 from hirelake.functions.dates import instant
 from hirelake.functions.postings import is_open
 from hirelake.operators import lifecycle, search
@@ -35,10 +36,8 @@ def search_postings(
     cursor: Cursor | None = None,
 ) -> DataFrame:
     """One page and the number of matches of each search."""
-    bounds = [one.posted_after for one in searches]
-    since = min(map(instant, bounds)) if all(bounds) else None
-    sources = read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS, COMPANIES, posted_since=since)
-    return search.search_postings(*sources, searches, sort, limit, offset, cursor).select(
+    sources = _search_sources(spark, data_dir, searches)
+    return search.search_postings(*sources, searches, sort, limit, offset, cursor).rows.select(
         "request",
         "rank",
         "job_id",
@@ -50,6 +49,35 @@ def search_postings(
     )
 
 
+def result_counts(
+    spark: SparkSession,
+    data_dir: str,
+    searches: Sequence[Search] = (*SAVED_SEARCHES, Search(skills=SAVED_SKILL_LISTS[-1])),
+    limit: int = 20,
+    cursor: Cursor = MID_MARCH,
+) -> DataFrame:
+    """Per search, how many postings the page after a cursor shows, of how many in all.
+
+    A search has its row even if its page is empty, or nothing matches it.
+    """
+    sources = _search_sources(spark, data_dir, searches)
+    rows, totals = search.search_postings(*sources, searches, page_size=limit, cursor=cursor)
+    listed = spark.tvf.posexplode(constant(totals, "array<bigint>"))
+    return (
+        listed.selectExpr("pos + 1 AS request", "col AS total_count")
+        .join(rows.groupBy("request").count(), "request", "left")
+        .select("request", F.zeroifnull("count").alias("shown"), "total_count")
+    )
+
+
+def _search_sources(
+    spark: SparkSession, data_dir: str, searches: Sequence[Search]
+) -> list[DataFrame]:
+    bounds = [one.posted_after for one in searches]
+    since = min(map(instant, bounds), default=None) if all(bounds) else None
+    return read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS, COMPANIES, posted_since=since)
+
+
 def page_postings(
     spark: SparkSession, data_dir: str, offset: int = 20, limit: int = 20, modality: str = "remote"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.scale.joins import broadcast_if_small, join_groups
-from hirelake.session import checkpoint
+from hirelake.session import counted_checkpoint
 
 # Result name to numeric column and whole percent.
 Percentiles = Mapping[str, tuple[str, int]]
@@ -39,10 +39,10 @@ def exact_percentiles(
     """
     weight = F.col(copies) if copies else F.lit(1)
     sizes = df.groupBy(*keys).agg(F.sum(weight).alias("_rows"))
-    large = checkpoint(sizes.where(F.col("_rows") > gathered_rows).drop("_rows"))
-    if large.isEmpty():
+    large, count = counted_checkpoint(sizes.where(F.col("_rows") > gathered_rows).drop("_rows"))
+    if not count:
         return _by_gathering(df, keys, wanted, also, copies)
-    large = broadcast_if_small(large, large.count())
+    large = broadcast_if_small(large, count)
     large_rows = join_groups(df, large, keys, "left_semi")
     large_groups = large_rows.groupBy(*keys).agg(*also)
     results = join_groups(large_groups, _by_bands(large_rows, keys, wanted, weight), keys, "left")

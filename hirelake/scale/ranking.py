@@ -36,10 +36,7 @@ def with_running_total(
     Rows are cut into consecutive slices of similar size, which are summed side by side. Only one
     total per slice passes through a single task. ``order`` must leave no ties within a group.
     """
-    # Range bounds are sampled, so the slices are fixed on disk before they are read twice.
-    sliced = checkpoint(
-        df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = _sliced(df, order, keys)
     slice_keys = [*keys, "_slice"]
     up_to_slice = F.sum("_weight").over(Window.partitionBy(*keys).orderBy("_slice"))
     offsets = (
@@ -59,6 +56,36 @@ def with_running_total(
     )
 
 
+def with_previous(
+    df: DataFrame, name: str, column: str, order: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """Add the ``column``, which is never null, of the row before; null for a group's first row.
+
+    Like a running total this works slice by slice, and each slice hands on only its last value.
+    """
+    sliced, slice_keys = _sliced(df, order, keys), [*keys, "_slice"]
+    from_before = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))
+    handed_on = (
+        sliced.groupBy(slice_keys)
+        .agg(F.max_by(column, F.struct(*order)).alias("_last"))
+        .select(*slice_keys, from_before.alias("_handed_on"))
+        .dropna(subset="_handed_on")
+    )
+    within_slice = F.lag(column).over(Window.partitionBy(slice_keys).orderBy(*order))
+    return (
+        join_groups(sliced, handed_on, slice_keys, "left")
+        .withColumn(name, F.coalesce(within_slice, "_handed_on"))
+        .drop("_slice", "_handed_on")
+    )
+
+
+def _sliced(df: DataFrame, order: Ordering, keys: Sequence[str]) -> DataFrame:
+    # Range bounds are sampled, so the slices are fixed on disk before they are read twice.
+    return checkpoint(
+        df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    )
+
+
 def with_position(df: DataFrame, name: str, order: Ordering, keys: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows from 1 without gaps, however large the group."""
     return with_running_total(df, name, F.lit(1), order, keys)

@@ -32,6 +32,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One load compiles more classes than the default cache holds, and a stream repeats that load.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session. Isolated, the compiler looks classes up remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -85,6 +87,11 @@ def counted_checkpoint(df: DataFrame) -> tuple[DataFrame, int]:
     return measured_checkpoint(df, F.count(F.lit(1)))
 
 
+def fetched(few: DataFrame) -> DataFrame:
+    """Compute rows of a bounded number once and hold them here, where reading runs no job."""
+    return few.sparkSession.createDataFrame(few.toArrow(), few.schema)
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Run independent steps at once, in the caller's job group, and return their results."""
     with ThreadPoolExecutor() as pool:

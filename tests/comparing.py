@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from collections import Counter
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -52,6 +53,11 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def scans_of(table_name: str, plans: list[str]) -> int:
+    """How often some plans read a table's files."""
+    return len(re.findall(rf"Location: .*/{table_name}\b", "".join(plans)))
+
+
 def _hashable(value):
     if isinstance(value, dict):
         return tuple((name, _hashable(field)) for name, field in value.items())
@@ -80,5 +86,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     unexpected, missing = list(got_keys - wanted_keys), list(wanted_keys - got_keys)
     assert not unexpected and not missing, f"unexpected {unexpected[:2]}, missing {missing[:2]}"
     for (key, numbers), (_, wanted_numbers) in zip(got, wanted):
-        if numbers != wanted_numbers:
-            assert numbers == pytest.approx(wanted_numbers, rel=1e-9, abs=1e-12), key
+        for number, other in zip(numbers, wanted_numbers):
+            near = other if other is None else pytest.approx(other, rel=1e-9, abs=1e-12)
+            assert number == other or number == near, key

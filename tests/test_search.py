@@ -63,15 +63,23 @@ def test_following_cursors_visits_every_dated_posting_once():
     assert seen == [6, 4, 2, 0, 5, 3, 1]
 
     midway = Cursor(NOW, str(UUID(int=2)))
-    found = search.search_postings(
-        postings, frame(JOB_SKILLS), frame(COMPANIES), [Search()], page_size=2, cursor=midway
+    searches = [Search(), Search(text="Role 7"), Search(text="nothing"), Search(skills="SQL")]
+    found, totals = search.search_postings(
+        postings, frame(JOB_SKILLS), frame(COMPANIES), searches, page_size=2, cursor=midway
     )
+    assert totals == [8, 1, 0, 0]
     assert tuples(found, "rank", "job_id", "total_count") == [
         (1, str(UUID(int=0)), 8),
         (2, str(UUID(int=5)), 8),
     ]
 
 
+def test_a_search_without_any_match_has_a_total_of_zero(spark, data_dir):
+    sources = (table.read(spark, data_dir) for table in (JOB_POSTINGS, JOB_SKILLS, COMPANIES))
+    rows, totals = search.search_postings(*sources, [Search(skills="No Such Skill")])
+    assert rows.isEmpty() and totals == [0]
+
+
 @pytest.mark.parametrize("parts", [(None, SOME_ID), ("today", SOME_ID), (NOW, "12"), (NOW, None)])
 def test_a_malformed_cursor_is_refused(parts):
     with pytest.raises(ValueError, match="cursor"):
