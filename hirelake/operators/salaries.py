@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.dates import utc_date
+from hirelake.functions.dates import month_start, utc_date
 from hirelake.functions.pay import MAIN_MARKETS, local_currency
 from hirelake.functions.postings import is_real, posted_within, windows_reaching
 from hirelake.operators.scopes import in_country, where_equal, with_scope
@@ -180,3 +180,44 @@ def skill_salary_premium(
         .where(F.col("sample_size") >= min_sample)
         .select("skill_name", "sample_size", "median_ratio", "mean_ratio")
     )
+
+
+def pay_growth_index(postings: DataFrame) -> DataFrame:
+    """Chain each country's month-on-month change in posted minimum pay into an index from 100.
+
+    Like is compared with like: the median of a ``PEER_GROUP`` with its own a calendar month before.
+    ``pay_ratio`` is the geometric mean of these changes over the month's ``matched_postings``, so
+    shifts between roles, levels and currencies do not move it. It is null in a month without a
+    match, and the index then stays level. Only one row per group and month is ever sorted.
+    """
+    paid = postings.where(is_real() & (F.col("salary_min") > 0)).dropna(
+        subset=["posted_at", "location_country", "salary_currency"]
+    )
+    month = month_start("posted_at").alias("month_start")
+    offers = checkpoint(paid.groupBy(*PEER_GROUP, month, "salary_min").count())
+    cells = exact_percentiles(
+        offers,
+        [*PEER_GROUP, "month_start"],
+        {"pay": ("salary_min", 50)},
+        [F.sum("count").alias("postings")],
+        copies="count",
+    )
+    in_time = Window.partitionBy(*PEER_GROUP).orderBy("month_start")
+    follows_on = F.add_months(F.lag("month_start").over(in_time), 1) == F.col("month_start")
+    growth, weight = F.col("growth"), F.col("postings")
+    matched = F.sum(F.when(growth.isNotNull(), weight))
+    so_far = Window.partitionBy("location_country").orderBy("month_start")
+    return (
+        cells.withColumn(
+            "growth", F.when(follows_on, F.log(F.col("pay") / F.lag("pay").over(in_time)))
+        )
+        .groupBy("location_country", "month_start")
+        .agg(
+            F.sum(weight).alias("postings"),
+            F.zeroifnull(matched).alias("matched_postings"),
+            (F.sum(growth * weight) / matched).alias("growth"),
+        )
+        .withColumn("pay_ratio", F.exp(growth))
+        .withColumn("pay_index", 100 * F.exp(F.zeroifnull(F.sum(growth).over(so_far))))
+        .drop("growth")
+    )

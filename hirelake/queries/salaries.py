@@ -62,3 +62,8 @@ def skill_salary_premium(
     since = window_start(as_of, window)
     sources = read_all(spark, data_dir, JOB_POSTINGS, JOB_SKILLS, posted_since=since)
     return salaries.skill_salary_premium(*sources, as_of, window)
+
+
+def pay_growth_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advertised pay per country and month, free of shifts between roles, levels and currencies."""
+    return salaries.pay_growth_index(read(spark, data_dir, JOB_POSTINGS))

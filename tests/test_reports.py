@@ -151,12 +151,26 @@ def test_companies_without_signals_fall_back_to_a_plain_count():
     assert tuples(directory.company_profiles(companies, snapshots, postings, TODAY, "c2")) == [
         ("c2", 90, "Oven One", None, 1, 0, 0.0, [], [], None, None)
     ]
-    listing = directory.company_directory(
-        companies, postings, snapshots, "oven", company_stage="growth"
-    )
+    filters = [directory.Listing("oven", company_stage="growth"), directory.Listing(country="de")]
+    listing, totals = directory.company_directory(companies, postings, snapshots, filters)
+    assert totals == [1, 0]
     assert tuples(listing, "company_id", "top_skills", "total_count") == [("c1", [], 1)]
 
 
+def test_the_pay_index_ignores_shifts_in_the_mix_and_skipped_months():
+    offers = [(90, "HR", 100), (90, "Sales", 400), (45, "HR", 100), (45, "HR", 140)]
+    offers += [(45, "Design", 9000), (1, "HR", 240), (1, "Design", 72_000), (1, "Sales", 1)]
+    usual = {"salary_currency": "USD"}
+    rows = [dict(usual, posted_at=ago(a), title_family=f, salary_min=pay) for a, f, pay in offers]
+    index = salaries.pay_growth_index(frame(JOB_POSTINGS, [*rows, {**usual, "salary_min": 0}]))
+
+    assert [row[2:] for row in tuples(index)] == [
+        (2, 0, None, 100),
+        (3, 0, None, 100),
+        (3, 2, pytest.approx(4), pytest.approx(400)),
+    ]
+
+
 def test_a_repost_chain_breaks_only_after_more_than_thirty_days():
     times = [ago(200), ago(170), ago(140), ago(110, microseconds=-1), ago(9), ago(9)]
     rows = [{"company_id": "c1", "title_raw": "Cook", "posted_at": time} for time in times]
