@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, fields
 from datetime import date, datetime
+from functools import partial
 from types import NoneType, UnionType
 from typing import get_args, get_origin, get_type_hints
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,8 @@ from hirelake.operators.search import Cursor, Search
 from hirelake.queries.catalog import REPORT_TOPICS, all_queries
 from hirelake.queries.inputs import NOW
 from hirelake.scale.joins import union_all
+from hirelake.session import side_by_side
+from hirelake.vocabulary import require_between
 
 # Reports that take a list of filter sets. A request gives the fields of one set directly.
 _FILTER_SETS = {"searches": Search, "listings": Listing}
@@ -36,6 +37,9 @@ _READERS = {
     datetime: datetime.fromisoformat,
     Cursor: Cursor.parse,
 }
+# Whole numbers must fit Spark's int, and times must leave room for the longest look-back.
+_WHOLE_NUMBERS = (-(2**31), 2**31 - 1)
+_YEARS = (1000, 9000)
 
 
 @dataclass(frozen=True)
@@ -108,10 +112,7 @@ def answer(
         except (ValueError, LookupError) as refusal:
             return Answer(reason=str(refusal))
 
-    with ThreadPoolExecutor() as pool:
-        in_this_job = inheritable_thread_target(spark)
-        answers = [pool.submit(in_this_job(answer_one), request) for request in requests]
-    return [one.result() for one in answers]
+    return side_by_side(spark, [partial(answer_one, request) for request in requests])
 
 
 def answer_requests(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
@@ -130,7 +131,12 @@ def answer_requests(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 
 
 def bind_arguments(query: Callable, given: Mapping[str, object], now: datetime) -> dict:
-    """Check ``given`` against a query's parameters, read texts as their types, and add the time."""
+    """Check ``given`` against a query's parameters, read texts as their types, and add the time.
+
+    An argument of the wrong name, shape or range raises ``ValueError``.
+    """
+    if not isinstance(given, Mapping):
+        raise ValueError(f"arguments must be names with values; got {given!r}")
     parameters = set(inspect.signature(query).parameters) - {"spark", "data_dir"}
     times = {"now": instant(now), "as_of": instant(now).date()}
     bound = {name: times[name] for name in times.keys() & parameters}
@@ -138,7 +144,11 @@ def bind_arguments(query: Callable, given: Mapping[str, object], now: datetime)
 
     def take(names: Iterable[str], owner: object) -> dict:
         kinds = get_type_hints(owner)
-        return {name: _typed(name, given.pop(name), kinds[name]) for name in names if name in given}
+        taken = {}
+        for name in given.keys() & names:
+            taken[name] = _typed(name, given.pop(name), kinds[name])
+            _require_in_range(name, taken[name])
+        return taken
 
     for name in _FILTER_SETS.keys() & parameters:
         kind = _FILTER_SETS[name]
@@ -164,3 +174,18 @@ def _typed(name: str, value: object, kind: object) -> object:
         except ValueError:
             continue
     raise ValueError(f"{name} cannot be {value!r}")
+
+
+def _require_in_range(name: str, value: object) -> None:
+    match value:
+        case list():
+            for part in value:
+                _require_in_range(name, part)
+        case Cursor() | Search() | Listing():
+            _require_in_range(name, list(vars(value).values()))
+        case int():
+            require_between(name, value, *_WHOLE_NUMBERS)
+        case date():
+            require_between(f"the year of {name}", value.year, *_YEARS)
+        case str() if value.encode(errors="replace").decode() != value:
+            raise ValueError(f"{name} is not valid Unicode text")

@@ -1,6 +1,7 @@
 """Reports asked for by name with their own arguments, from Python and from the command line."""
 
 import json
+from uuid import UUID
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +11,7 @@ from tests.builders import TODAY, ago, exports, tags
 from tests.comparing import tuples, values
 from tests.test_cli import run
 
+NO_ID = UUID(int=0)
 ANALYST = {"title_family": "Data Science", "seniority_level": "mid", "company_id": "c1"}
 
 
@@ -36,6 +38,11 @@ def test_invalid_requests_are_refused_with_a_reason_and_stop_no_other(spark, fol
         "country cannot be 7": Request("company_directory", {"country": 7}),
         "window must be one of": Request("salary_benchmarks", {"window": 45}),
         "window must be between": Request("job_summary", {"window": 10**12}),
+        "salary_min must be between": Request("search_postings", {"salary_min": 10**20}),
+        "year of now must be": Request("job_summary", {"now": "0001-01-02T00:00:00"}),
+        "year of cursor must be": Request("page_after_cursor", {"cursor": f"0001-01-01,{NO_ID}"}),
+        "arguments must be names with values": Request("market_kpis", None),
+        "not valid Unicode": Request("search_postings", {"text": "\ud800"}),
         "not found": Request("company_documents", {"company_id": "c9"}),
     }
     valid = [
