@@ -5,22 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.scale.components import connected_components
-from hirelake.scale.joins import join_groups, union_all
+from hirelake.scale.joins import broadcast_if_small, join_groups, union_all
 from hirelake.scale.ranking import with_position
-from hirelake.session import checkpoint, scratch_folder, ship_with_tasks
-
-ship_with_tasks(__name__)
+from hirelake.session import checkpoint, counted_checkpoint, scratch_folder
 
 # Rows that one task walks through in order.
 BLOCK_ROWS = 100_000
 
 _KEYS = ("_first_key", "_second_key")
 _CLAIM = ("_order", *_KEYS)
+# How a claim ends: it wins, or finds its first key, its second or both of them taken.
+_WON, _FIRST_TAKEN, _SECOND_TAKEN, _BOTH_TAKEN = b"w", b"1", b"2", b"3"
 
 
 def first_claims(
@@ -28,8 +27,8 @@ def first_claims(
 ) -> DataFrame:
     """Going through ``rows`` by ``order``, keep each that shares neither key with a kept row.
 
-    Returns the three named columns of the kept rows. Keys must not be null, and rows with the same
-    ``order`` must be copies.
+    Returns the three named columns of the kept rows. Keys must be text and not null, and rows
+    with the same ``order`` must be copies.
 
     A dropped row blocks nothing, so dropping duplicates of one key and then of the other would
     drop too much. Rows that come first under both keys are kept at once and their rivals leave.
@@ -38,42 +37,59 @@ def first_claims(
     block. No row is walked twice, and the result is exact at any length.
     """
     claims = rows.select(order, first_key, second_key).toDF(*_CLAIM)
-    kept = [checkpoint(_first_under_both_keys(claims))]
-    claims = checkpoint(_still_open(claims, kept[0]))
-    if (count := claims.count()) > block_rows:
+    leaders, count = counted_checkpoint(_first_under_both_keys(claims))
+    claims, count = counted_checkpoint(_still_open(claims, leaders, count))
+    kept = [leaders]
+    if count > block_rows:
         kept += _walk_chains(claims, block_rows)
     elif count:
-        kept.append(_walk(claims.coalesce(1)))
+        kept.append(_walk(claims.withColumn("_chain", F.lit(0)).coalesce(1)))
     return union_all(part.select(*_CLAIM) for part in kept).toDF(order, first_key, second_key)
 
 
+def _numbered(number: int, key: str) -> Column:
+    """A key as text that no value of the other key can equal."""
+    return F.concat(F.lit(str(number)), key)
+
+
+def _by_key(claims: DataFrame) -> DataFrame:
+    """Each claim's ``_order`` twice, once under each numbered ``_key``."""
+    keys = F.array(*(_numbered(number, key) for number, key in enumerate(_KEYS)))
+    return claims.select("_order", F.explode(keys).alias("_key"))
+
+
 def _first_under_both_keys(claims: DataFrame) -> DataFrame:
-    by_first, by_second = (
-        claims.groupBy(key).agg(F.min("_order").alias("_order")) for key in _KEYS
-    )
-    return by_first.join(by_second, "_order")
+    firsts = _by_key(claims).groupBy("_key").agg(F.min("_order").alias("_order"))
+    keys = (F.substr(either("_key"), F.lit(2)) for either in (F.min, F.max))
+    led = firsts.groupBy("_order").agg(*keys, F.count("*")).toDF(*_CLAIM, "keys_led")
+    return led.where("keys_led = 2").drop("keys_led")
 
 
-def _without_rivals(claims: DataFrame, winners: DataFrame) -> DataFrame:
-    for key in _KEYS:
-        claims = join_groups(claims, winners.select(key), [key], "left_anti")
-    return claims
+def _without_rivals(claims: DataFrame, winners: DataFrame, count: int) -> DataFrame:
+    """Drop the claims on a key of one of ``count`` winners."""
+    taken = broadcast_if_small(_by_key(winners).drop("_order"), 2 * count)
+    for number, key in enumerate(_KEYS):
+        keyed = claims.withColumn("_key", _numbered(number, key))
+        claims = join_groups(keyed, taken, ["_key"], "left_anti")
+    return claims.drop("_key")
 
 
-def _still_open(claims: DataFrame, winners: DataFrame) -> DataFrame:
+def _still_open(claims: DataFrame, winners: DataFrame, count: int) -> DataFrame:
     """The claims on two free keys. Of those on the same two, only the first can ever win."""
-    return _without_rivals(claims, winners).groupBy(*_KEYS).agg(F.min("_order").alias("_order"))
+    free = _without_rivals(claims, winners, count)
+    return free.groupBy(*_KEYS).agg(F.min("_order").alias("_order"))
 
 
 def _walk_chains(claims: DataFrame, block_rows: int) -> Iterator[DataFrame]:
     """Yield the winners of every chain's first block, then of the second blocks, and so on."""
     blocks = _in_blocks(claims, block_rows)
-    holders = blocks.limit(0)
+    holders, held = blocks.limit(0), 0
     for block, count in sorted(blocks.groupBy("block").count().collect()):
-        free = _without_rivals(blocks.where(F.col("block") == block), holders)
-        winners = _walk(free.repartition(math.ceil(count / block_rows), "_chain"))
+        free = _without_rivals(blocks.where(F.col("block") == block), holders, held)
+        winners = checkpoint(_walk(free.repartition(math.ceil(count / block_rows), "_chain")))
         yield winners
-        holders = checkpoint(holders.unionByName(winners).where(F.col("_last_rival") > block))
+        still_needed = holders.unionByName(winners).where(F.col("_last_rival") > block)
+        holders, held = counted_checkpoint(still_needed)
 
 
 def _in_blocks(claims: DataFrame, block_rows: int) -> DataFrame:
@@ -105,20 +121,33 @@ def _in_blocks(claims: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _walk(claims: DataFrame) -> DataFrame:
-    """The winners of each partition, whose claims must have no open rival elsewhere."""
-    return checkpoint(claims.sortWithinPartitions("_order").mapInArrow(_winners, claims.schema))
+    """The winners of each ``_chain``, which must fit a block and have no open rival elsewhere.
 
+    A fold notes in one byte how each claim ends. A key is taken if the last claim on it won or
+    found it taken, so each claim looks back at two bytes only.
+    """
+    turn = F.row_number().over(Window.partitionBy("_chain").orderBy("_order"))
+    rivals = (
+        F.lag("_turn").over(Window.partitionBy("_chain", key).orderBy("_turn")).alias(key)
+        for key in _KEYS
+    )
 
-def _winners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    taken_first, taken_second = set(), set()
-
-    def wins(first: str, second: str) -> bool:
-        if first in taken_first or second in taken_second:
-            return False
-        taken_first.add(first)
-        taken_second.add(second)
-        return True
-
-    for batch in batches:
-        verdicts = map(wins, *(batch.column(key).to_pylist() for key in _KEYS))
-        yield batch.filter(pa.array(verdicts, pa.bool_()))
+    def take_turn(ends: Column, step: Column) -> Column:
+        first, second = (
+            F.substr(ends, step[key], F.lit(1)).isin(_WON, only_this, _BOTH_TAKEN)
+            for key, only_this in zip(_KEYS, (_FIRST_TAKEN, _SECOND_TAKEN))
+        )
+        lost = F.when(first & second, _BOTH_TAKEN).when(first, _FIRST_TAKEN)
+        return F.concat(ends, lost.when(second, _SECOND_TAKEN).otherwise(_WON))
+
+    def winners(ends: Column) -> Column:
+        return F.filter("steps", lambda step: F.substr(ends, step["_turn"], F.lit(1)) == _WON)
+
+    step = F.struct("_turn", *rivals, F.struct(*claims.columns).alias("claim"))
+    return (
+        claims.withColumn("_turn", turn)
+        .select("_chain", step.alias("step"))
+        .groupBy("_chain")
+        .agg(F.sort_array(F.collect_list("step")).alias("steps"))
+        .select(F.inline(F.aggregate("steps", F.lit(b""), take_turn, winners)["claim"]))
+    )
