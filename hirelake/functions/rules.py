@@ -14,10 +14,10 @@ MAX_RULES = 50_000
 
 def collect_rules(rules: DataFrame, rank: str) -> list[Row]:
     """Fetch a hand-kept rule table in rank order, refusing one too large to send with tasks."""
-    rows = rules.orderBy(rank).take(MAX_RULES + 1)
+    rows = rules.take(MAX_RULES + 1)
     if len(rows) > MAX_RULES:
         raise ValueError(f"a rule table may hold at most {MAX_RULES} rows")
-    return rows
+    return sorted(rows, key=lambda row: (row[rank] is not None, row[rank]))
 
 
 def rule_list(pairs: Iterable[tuple[str, str]]) -> Column:

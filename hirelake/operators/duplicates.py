@@ -15,9 +15,10 @@ from hirelake.operators.employers import match_companies, name_key
 from hirelake.scale import joins
 from hirelake.scale.claims import first_claims
 from hirelake.scale.joins import broadcast_if_small, join_groups, prune_to_keys
-from hirelake.session import checkpoint
+from hirelake.session import checkpoint, counted_checkpoint
 
 SOURCE_KEY = ("source_platform", "source_id")
+LOOKUP_KEY = "lookup_key"
 
 # What a content hash holds in place of a missing company and a missing date.
 NO_COMPANY = "unknown"
@@ -29,7 +30,8 @@ SKIPPED_CONTENT = "skipped_content"
 INSERTED = "inserted"
 OUTCOMES = (REJECTED, SKIPPED_ID, SKIPPED_CONTENT, INSERTED)
 
-_LOOKUP_KEY = "struct<is_id:boolean,platform:string,value:string>"
+# What the hash of a raw record is made from.
+_CONTENT = ("company_name", "company_domain", "title_raw", "location_city", "posted_at")
 
 
 def _role_place_and_day(title: Column) -> tuple[Column, Column, Column]:
@@ -61,35 +63,82 @@ def fingerprint_postings(matched: DataFrame) -> DataFrame:
     return matched.withColumn("content_hash", F.when(F.isnotnull("title_raw"), digest))
 
 
-def flag_known(fingerprinted: DataFrame, postings: DataFrame) -> DataFrame:
-    """Add ``job_with_id`` and ``job_with_content``: a stored posting that a record repeats, if any.
+def _lookup_keys() -> dict[str, Column]:
+    """A row's two keys in the register, by what they find. One is null if any part of it is."""
+    platform, source_id = SOURCE_KEY
+    return {
+        "job_with_id": F.concat(F.length(platform), F.lit(":"), platform, source_id),
+        "job_with_content": F.concat(F.lit("#"), "content_hash"),
+    }
+
+
+def register_entries(postings: DataFrame) -> DataFrame:
+    """One entry per ``lookup_key`` under which postings can be found, with the smallest ``job_id``.
 
-    The stored postings' key columns are scanned once, and a batch of ordinary size is checked
-    without shuffling them. The matches are counted before the batch meets them, so a much repeated
-    id that matches nothing is not shuffled to one task.
+    The entry under a source id also holds that id and the posting's hash. Postings that share a
+    hash share its entry, so a much repeated opening makes no large bucket.
     """
-    batch = checkpoint(fingerprinted)
-    key = ["is_id", "platform", "value"]
-    keys = F.inline(
-        F.array(
-            F.struct(F.lit(True), *SOURCE_KEY).cast(_LOOKUP_KEY),
-            F.struct(F.lit(False), F.lit(""), "content_hash").cast(_LOOKUP_KEY),
-        )
+    keys = F.posexplode(F.array(*_lookup_keys().values())).alias("by_content", LOOKUP_KEY)
+    by_id = F.col("by_content") == 0
+    own = (F.min(F.when(by_id, F.col(name))).alias(name) for name in (*SOURCE_KEY, "content_hash"))
+    return (
+        postings.select("job_id", *SOURCE_KEY, "content_hash", keys)
+        .where(F.isnotnull(LOOKUP_KEY))
+        .groupBy(LOOKUP_KEY)
+        .agg(F.min("job_id").alias("job_id"), *own)
     )
-    wanted, most_wanted = batch.select(keys), 2 * batch.count()
-    stored = prune_to_keys(postings.select("job_id", keys).dropna(), wanted, key, most_wanted)
-    matches = stored.groupBy(key).agg(F.min("job_id").alias("job_id"))
-    if most_wanted > joins.MAX_BROADCAST_KEYS:
-        matches = matches.join(wanted.distinct(), key, "left_semi")
-    matches = checkpoint(matches)
-    count = matches.count()
-
-    same_id = matches.where("is_id").drop("is_id").toDF(*SOURCE_KEY, "job_with_id")
-    same_content = matches.where("NOT is_id").selectExpr(
-        "value AS content_hash", "job_id AS job_with_content"
+
+
+def matching_entries(batch: DataFrame, rows: int, register: DataFrame) -> DataFrame:
+    """The ``lookup_key`` and ``job_id`` of the entries that a batch of so many ``rows`` may need.
+
+    An ordinary batch's keys are broadcast to the scan. A larger one's are counted down to one row
+    each and sent to the register's buckets. Either way, a bucketed register is not shuffled.
+    """
+    wanted = batch.select(F.explode(F.array(*_lookup_keys().values())).alias(LOOKUP_KEY))
+    if 2 * rows <= joins.MAX_BROADCAST_KEYS:
+        found = prune_to_keys(register, wanted, [LOOKUP_KEY], 2 * rows)
+    else:
+        # Keys grouped by the key alone would bring a partitioning that the register had to follow.
+        once = wanted.select(LOOKUP_KEY, F.length(LOOKUP_KEY)).distinct()
+        found = register.join(once, LOOKUP_KEY, "left_semi")
+    return found.groupBy(LOOKUP_KEY).agg(F.min("job_id").alias("job_id"))
+
+
+def flag_known(fingerprinted: DataFrame, register: DataFrame) -> DataFrame:
+    """Add ``job_with_id`` and ``job_with_content``: a stored posting that a record repeats, if any.
+
+    ``register`` holds ``register_entries``, and is scanned once. The matches are counted before the
+    batch meets them, so a much repeated id that matches nothing is not shuffled to one task.
+    """
+    return _flagged(*counted_checkpoint(fingerprinted), register)
+
+
+def _flagged(batch: DataFrame, rows: int, register: DataFrame) -> DataFrame:
+    matches = broadcast_if_small(*counted_checkpoint(matching_entries(batch, rows, register)))
+    for name, key in _lookup_keys().items():
+        keyed, found = batch.withColumn(LOOKUP_KEY, key), matches.toDF(LOOKUP_KEY, name)
+        batch = join_groups(keyed, found, [LOOKUP_KEY], "left")
+    return batch.drop(LOOKUP_KEY)
+
+
+def fingerprint_records(raw: DataFrame, companies: DataFrame, *keep: str) -> DataFrame:
+    """Each distinct record's ``arrival``, company match and hash, with the ``keep`` columns."""
+    records = raw.select(*dict.fromkeys(["arrival", *_CONTENT, *keep])).distinct()
+    return fingerprint_postings(match_companies(records, companies))
+
+
+def known_records(raw: DataFrame, companies: DataFrame, register: DataFrame) -> DataFrame:
+    """Give each distinct record its ``status``, and the ``job_id`` that it repeats, if any."""
+    records = fingerprint_records(raw, companies, *SOURCE_KEY)
+    return flag_known(records.select("arrival", *SOURCE_KEY, "content_hash"), register).select(
+        "arrival",
+        F.when(F.isnotnull("job_with_id"), "known_id")
+        .when(F.isnotnull("job_with_content"), "known_content")
+        .otherwise("new")
+        .alias("status"),
+        F.coalesce("job_with_id", "job_with_content").alias("job_id"),
     )
-    with_id = join_groups(batch, broadcast_if_small(same_id, count), SOURCE_KEY, "left")
-    return join_groups(with_id, broadcast_if_small(same_content, count), ["content_hash"], "left")
 
 
 def _with_kept_arrival(rows: DataFrame, kept: DataFrame, key: str, name: str) -> DataFrame:
@@ -124,25 +173,26 @@ def dedupe_batch(raw: DataFrame) -> DataFrame:
     )
 
 
-def load_outcomes(
-    validated: DataFrame, companies: DataFrame, postings: DataFrame, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Decide what a load does with each record, as if records were stored one by one.
+def load_batch(
+    validated: DataFrame, companies: DataFrame, keep: Sequence[str] = ()
+) -> tuple[DataFrame, int]:
+    """What a load's decisions rest on, computed once, and its number of rows.
 
-    Returns one row per arrival with its ``outcome``, one of ``OUTCOMES``, its company match, its
-    ``content_hash`` and the ``keep`` columns. Descriptions take no part, so none is shuffled.
+    There is one row per arrival, with its company match, its ``content_hash`` and the ``keep``
+    columns. Descriptions take no part, so none is shuffled.
     """
-    own = list(dict.fromkeys(["arrival", *SOURCE_KEY, "company_name", *keep]))
-    derived = ["matched_by", "company_id", "content_hash"]
-    records = validated.select(
-        *own, "accepted", "company_domain", "title_raw", "location_city", "posted_at"
-    ).distinct()
-    fingerprinted = fingerprint_postings(match_companies(records, companies))
-    flagged = flag_known(fingerprinted.select(*own, *derived, "accepted"), postings)
-    rows = flagged.withColumn("_id", composite_key(*SOURCE_KEY))
+    own = list(dict.fromkeys(["arrival", *SOURCE_KEY, "company_name", "accepted", *keep]))
+    records = fingerprint_records(validated, companies, *own)
+    return counted_checkpoint(records.select(*own, "matched_by", "company_id", "content_hash"))
+
+
+def load_outcomes(batch: DataFrame, count: int, register: DataFrame) -> DataFrame:
+    """Add one of ``OUTCOMES`` to each row of a ``load_batch``, as if stored one by one."""
+    flagged = _flagged(batch, count, register)
+    rows = checkpoint(flagged.withColumn("_id", _lookup_keys()["job_with_id"]))
 
     unseen = rows.where("accepted AND job_with_id IS NULL AND job_with_content IS NULL")
-    kept = first_claims(unseen, "arrival", "_id", "content_hash")
+    kept = broadcast_if_small(first_claims(unseen, "arrival", "_id", "content_hash"), count)
     arrival, id_holder = F.col("arrival"), F.col("_id_holder")
     outcome = (
         F.when(~F.col("accepted"), REJECTED)
@@ -151,5 +201,5 @@ def load_outcomes(
         .otherwise(SKIPPED_CONTENT)
     )
     return _with_kept_arrival(rows, kept, "_id", "_id_holder").select(
-        *own, *derived, outcome.alias("outcome")
+        *batch.columns, outcome.alias("outcome")
     )

@@ -34,10 +34,11 @@ def _as_company_rows(known: DataFrame, now: datetime) -> DataFrame:
 
 def missing_curated_companies(curated: DataFrame, companies: DataFrame, now: datetime) -> DataFrame:
     """Build a company for each curated domain that is not stored, from its first entry."""
-    missing = curated.join(companies.select("domain"), "domain", "left_anti")
-    first_entries = top_per_group(missing, ["domain"], ["list_rank"], 1)
+    # The list is kept by hand, so one task ranks it without a shuffle.
+    first_entries = top_per_group(curated.coalesce(1), ["domain"], ["list_rank"], 1)
+    missing = first_entries.join(companies.select("domain"), "domain", "left_anti")
     return _as_company_rows(
-        first_entries.withColumn("company_id", derived_uuid("company domain", "domain")), now
+        missing.withColumn("company_id", derived_uuid("company domain", "domain")), now
     )
 
 
@@ -49,16 +50,21 @@ def match_companies(records: DataFrame, companies: DataFrame) -> DataFrame:
     its name key, so all its records agree on it without meeting in one task.
     """
     company = F.struct("company_id", "company_name")
-    by_domain = companies.where(F.col("domain") != "").select(
-        F.col("domain").alias("company_domain"), company.alias("_by_domain")
-    )
-    by_name = companies.groupBy(F.lower("company_name").alias("_name_key")).agg(
-        F.min_by(company, F.struct(F.isnull("domain"), "domain", "company_id")).alias("_by_name")
+    domain = F.concat(F.lit("domain "), F.nullif(F.col("domain"), F.lit("")))
+    keys = F.explode(F.array(domain, F.concat(F.lit("name "), F.lower("company_name"))))
+    precedence = F.struct(F.isnull("domain"), "domain", "company_id")
+    # One table serves both lookups, so the companies are scanned and sent out once.
+    directory = (
+        companies.withColumn("_key", keys)
+        .where(F.isnotnull("_key"))
+        .groupBy("_key")
+        .agg(F.min_by(company, precedence))
     )
     names_employer = ~F.lower(or_empty("company_name")).isin("", "unknown")
-    keyed = records.withColumn("_name_key", F.when(names_employer, name_key("company_name")))
-    joined = look_up_rows(keyed, by_domain, "company_domain", "arrival")
-    joined = look_up_rows(joined, by_name, "_name_key", "arrival")
+    joined = records.withColumn("_name_key", F.when(names_employer, name_key("company_name")))
+    for kind, column in (("domain", "company_domain"), ("name", "_name_key")):
+        keyed = joined.withColumn("_key", F.concat(F.lit(f"{kind} "), column))
+        joined = look_up_rows(keyed, directory.toDF("_key", f"_by_{kind}"), "_key", "arrival")
 
     stored = F.coalesce("_by_domain", "_by_name")
     new_id = F.when(names_employer, derived_uuid("company name", "_name_key"))
@@ -71,7 +77,7 @@ def match_companies(records: DataFrame, companies: DataFrame) -> DataFrame:
             "company_id": F.coalesce(stored["company_id"], new_id),
             "stored_name": stored["company_name"],
         }
-    ).drop("_name_key", "_by_domain", "_by_name")
+    ).drop("_key", "_name_key", "_by_domain", "_by_name")
 
 
 def new_companies(matched: DataFrame, now: datetime) -> DataFrame:

@@ -12,8 +12,9 @@ from hirelake.functions.dates import instant
 from hirelake.functions.text import collapse_space
 from hirelake.operators.duplicates import INSERTED, OUTCOMES, SKIPPED_CONTENT, SOURCE_KEY
 from hirelake.operators.titles import normalize_titles
-from hirelake.scale.joins import broadcast_if_small, prune_to_keys, union_all
+from hirelake.scale.joins import MAX_BROADCAST_ROWS, prune_to_keys, union_all
 from hirelake.scale.ranking import top_per_group
+from hirelake.session import measured_checkpoint
 from hirelake.sources.tables import JOB_POSTINGS
 
 DATASET_VERSION = "1.0.0"
@@ -21,21 +22,25 @@ DATASET_VERSION = "1.0.0"
 TALLY_COLUMNS = ("processed", *OUTCOMES, "skills", "new_companies")
 
 
-def inserted_records(validated: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The records that a load stores, once each, with ``job_id``, ``company_id`` and their hash.
+def settled(outcomes: DataFrame) -> tuple[DataFrame, int]:
+    """Compute a load's outcomes once, and count the records that it inserts."""
+    return measured_checkpoint(outcomes, F.count_if(F.col("outcome") == INSERTED))
+
+
+def inserted_records(validated: DataFrame, outcomes: DataFrame, count: int) -> DataFrame:
+    """The ``count`` records that a load stores, with ``job_id``, ``company_id`` and their hash.
 
     Skipped records, which are most of a repeated poll, leave before any description is shuffled.
     """
     inserted = outcomes.where(F.col("outcome") == INSERTED)
-    count = inserted.count()
-    chosen = prune_to_keys(validated, inserted, ["arrival"], count)
-    derived = broadcast_if_small(inserted.select("arrival", "company_id", "content_hash"), count)
-    return (
-        top_per_group(chosen.drop("as_received", "errors", "accepted"), ["arrival"], ["arrival"], 1)
-        .drop("rank")
-        .join(derived, "arrival")
-        .withColumn("job_id", derived_uuid("posting", *SOURCE_KEY))
-    )
+    derived = inserted.select("arrival", "company_id", "content_hash")
+    records = validated.drop("as_received", "errors", "accepted")
+    if count <= MAX_BROADCAST_ROWS:
+        chosen = records.join(F.broadcast(derived), "arrival")
+    else:
+        chosen = prune_to_keys(records, inserted, ["arrival"], count).join(derived, "arrival")
+    once = top_per_group(chosen, ["arrival"], ["arrival"], 1).drop("rank")
+    return once.withColumn("job_id", derived_uuid("posting", *SOURCE_KEY))
 
 
 def as_postings(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.postings import is_open
 from hirelake.functions.ratios import percentage, ratio_half_even, ratio_half_up
-from hirelake.functions.rules import collect_rules
 from hirelake.operators.scopes import in_country, where_equal, with_scope
 from hirelake.operators.skills import with_skill_category
 from hirelake.scale.ranking import top_per_group
@@ -27,25 +26,16 @@ RISING_ABOVE, DECLINING_BELOW = 1.1, 0.9
 MIN_MOVERS = 3
 
 
-def latest_snapshot(snapshots: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Keep the rows of the greatest ``period``, found separately for each of a few groups ``by``.
-
-    The periods are fetched first, from key columns alone, so full rows are read only from those.
-    """
-    name = F.to_json(F.struct(*by, "period"))
-    latest = snapshots.groupBy(*by).agg(F.max("period").alias("period"))
-    chosen = collect_rules(latest.select("period", name.alias("name")), "name")
-    in_periods = F.col("period").isin({row.period for row in chosen})
-    return snapshots.where(in_periods & name.isin([row.name for row in chosen]))
+def latest_snapshot(snapshots: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Keep all rows of each group's greatest ``period``. A task passes on only its latest."""
+    age = F.rank().over(Window.partitionBy(*by).orderBy(F.desc("period")))
+    return snapshots.withColumn("_age", age).where("_age = 1").drop("_age")
 
 
 def _latest_sums(trends: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each skill's postings, over all families, in each group's latest snapshot."""
-    return (
-        latest_snapshot(trends, by)
-        .groupBy(*by, "period", "skill_name")
-        .agg(F.zeroifnull(F.sum("posting_count")).alias("posting_count"))
-    )
+    total = F.zeroifnull(F.sum("posting_count")).alias("posting_count")
+    return latest_snapshot(trends.groupBy(*by, "period", "skill_name").agg(total), by)
 
 
 def _in_window(trends: DataFrame, window: int) -> DataFrame:

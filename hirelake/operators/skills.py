@@ -247,3 +247,16 @@ def with_skills(postings: DataFrame, skills: DataFrame) -> DataFrame:
     """Add each posting's sorted ``skills``, which may be empty."""
     joined = postings.join(skill_lists(skills), "job_id", "left")
     return joined.withColumn("skills", F.coalesce("skills", F.array()))
+
+
+def tagged_facts(postings: DataFrame, skills: DataFrame, facts: Sequence[str]) -> DataFrame:
+    """Some narrow columns of each posting, with its ``skills`` in no order.
+
+    Joining first means that lists are gathered only for these postings, however many are tagged.
+    """
+    return (
+        postings.join(skills.select("job_id", "skill_name"), "job_id", "left")
+        .groupBy("job_id", *facts)
+        .agg(F.collect_list("skill_name").alias("skills"))
+        .drop("job_id")
+    )

@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.basics import constant
 from hirelake.functions.dates import utc_date
-from hirelake.functions.postings import is_open, posted_within
+from hirelake.functions.postings import is_open
 from hirelake.functions.ratios import ratio_half_even
+from hirelake.operators.skills import tagged_facts
 from hirelake.scale.joins import join_groups
 from hirelake.vocabulary import SKILL_WINDOWS
 
 SEGMENT = ("skill_name", "title_family", "location_country")
 SNAPSHOT = ("period", "window_days")
+DAILY_GROUP = ("posted_day", "title_family", "location_country", "skill_name")
+# The columns of a posting that decide where it is counted.
+COUNTED_COLUMNS = ("source_platform", "is_active", "posted_at", "title_family", "location_country")
 
 
 @dataclass(frozen=True)
@@ -51,8 +55,8 @@ def _stretches(
 ) -> tuple[Column, Column]:
     """Cut the calendar wherever a window starts or ends.
 
-    All days of such a stretch count in the same snapshots. Returns the expression for a posting's
-    ``stretch``, and the one that lists the periods and windows of a ``stretch``.
+    All days of such a stretch count in the same snapshots. Returns the expression for the
+    ``stretch`` of a ``posted_day``, and the one for the periods and windows of a ``stretch``.
     """
     ends = {period: period + timedelta(1) if in_hindsight else date.max for period in periods}
     spans = {
@@ -71,46 +75,74 @@ def _stretches(
         ]
         for cut in cuts
     ]
-    offset = F.least(F.datediff(utc_date("posted_at"), F.lit(cuts[0])), F.lit(last_offset))
+    offset = F.least(F.datediff("posted_day", F.lit(cuts[0])), F.lit(last_offset))
     snapshots = constant(snapshots_by_stretch, "array<array<struct<period:date,window_days:int>>>")
     return F.get(constant(stretch_by_offset, "array<int>"), offset), F.get(snapshots, "stretch")
 
 
+def _single_counts(tagged: DataFrame) -> DataFrame:
+    """A count of one for each open, dated posting under each of its skills, and under none."""
+    return tagged.where(is_open() & F.isnotnull("posted_at")).select(
+        utc_date("posted_at").alias("posted_day"),
+        "title_family",
+        "location_country",
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), "skills")).alias("skill_name"),
+        F.lit(1).alias("postings"),
+    )
+
+
+def daily_counts(postings: DataFrame, skills: DataFrame) -> DataFrame:
+    """Count open ``postings`` per UTC day, family, country and skill.
+
+    The row with a null ``skill_name`` counts all of its day's postings, with or without skills. A
+    posting has one day, so the counts of any days, or of any two sets of postings, add up exactly.
+    """
+    tagged = tagged_facts(postings.where(is_open()), skills, COUNTED_COLUMNS)
+    return _single_counts(tagged).groupBy(*DAILY_GROUP).agg(F.count("*").alias("postings"))
+
+
 def skill_demand(
     tagged: DataFrame,
     periods: Sequence[date],
     windows: Sequence[int] = SKILL_WINDOWS,
     in_hindsight: bool = False,
 ) -> DataFrame:
-    """Count open postings per skill, family and country in each window before each period.
+    """``demand_from_counts``, straight from ``tagged``, which holds postings ``with_skills``."""
+    return demand_from_counts(_single_counts(tagged), periods, windows, in_hindsight)
+
+
+def demand_from_counts(
+    counts: DataFrame,
+    periods: Sequence[date],
+    windows: Sequence[int] = SKILL_WINDOWS,
+    in_hindsight: bool = False,
+) -> DataFrame:
+    """Add up ``daily_counts`` per skill, family and country in each window before each period.
 
     ``posting_share`` is the count over all open postings of the window, in any family or country
     and with or without skills. A window has no end, so a posting dated ahead counts. To rebuild a
     past day, pass ``in_hindsight``: postings dated after the period are then left out.
 
-    ``tagged`` holds postings ``with_skills``. They are counted once, and periods and windows only
-    add up those counts.
+    The counts are read once, however many periods and windows there are.
     """
     stretch, snapshots = _stretches(periods, windows, in_hindsight)
-    recent = tagged.where(is_open() & posted_within(max(windows), min(periods))).select(
-        "skills", "title_family", "location_country", stretch.alias("stretch")
+    sums = (
+        counts.where(F.col("posted_day") >= min(periods) - timedelta(max(windows)))
+        .groupBy(*SEGMENT, stretch.alias("stretch"))
+        .agg(F.sum("postings").alias("postings"))
+        .select("*", F.inline(snapshots))
     )
 
-    def per_snapshot(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        return (
-            rows.groupBy(*keys, "stretch")
-            .count()
-            .select("*", F.inline(snapshots))
-            .groupBy(*keys, *SNAPSHOT)
-            .agg(F.sum("count").alias(name))
-        )
-
-    mentions = recent.withColumn("skill_name", F.explode("skills"))
-    counts = per_snapshot(mentions, SEGMENT, "posting_count")
+    # A filter here would be pushed down to the counts, and the two uses would read them twice.
+    def per_snapshot(counted: Column, keys: Sequence[str], name: str) -> DataFrame:
+        total = F.sum(F.when(counted, F.col("postings"))).alias(name)
+        return sums.groupBy(*keys, *SNAPSHOT).agg(total).dropna(subset=name)
+
+    demand = per_snapshot(F.isnotnull("skill_name"), SEGMENT, "posting_count")
     # One row per period and window, however many postings there are.
-    totals = F.broadcast(per_snapshot(recent, (), "total"))
+    totals = F.broadcast(per_snapshot(F.isnull("skill_name"), (), "total"))
     share = ratio_half_even(F.col("posting_count"), F.col("total"), 6)
-    return counts.join(totals, list(SNAPSHOT)).select(
+    return demand.join(totals, list(SNAPSHOT)).select(
         *SEGMENT, *SNAPSHOT, "posting_count", share.alias("posting_share")
     )
 

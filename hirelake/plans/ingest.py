@@ -1,7 +1,8 @@
 """Loading new postings into the warehouse.
 
-A load publishes its companies, postings, skills and quarantined input in one step, and skips
-whatever is stored already. So it can be stopped anywhere and repeated any number of times.
+A load publishes its companies, postings, skills, register entries, daily counts and quarantined
+input in one step, and skips whatever the register lists already. So it can be stopped anywhere and
+repeated any number of times. It reads no stored posting or skill.
 """
 
 from __future__ import annotations
@@ -9,25 +10,28 @@ from __future__ import annotations
 import warnings
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import instant
+from hirelake.functions.rules import MAX_RULES
 from hirelake.operators import employers, loading
-from hirelake.operators.duplicates import load_outcomes
+from hirelake.operators.duplicates import load_batch, load_outcomes
 from hirelake.operators.skills import tag_postings
 from hirelake.operators.validation import validate_postings
 from hirelake.plans.quarantine import quarantine_records, quarantine_responses
+from hirelake.plans.register import open_register
 from hirelake.plans.rollups import refresh_rollups
-from hirelake.plans.writes import append_new_rows
-from hirelake.scale.partitions import spread
-from hirelake.session import checkpoint
+from hirelake.plans.writes import added_postings, append_new_rows
+from hirelake.scale.joins import union_all
+from hirelake.session import checkpoint, fetched, side_by_side
 from hirelake.sources import tables
 from hirelake.sources.boards import BOARDS, BOARDS_BY_NAME
 from hirelake.sources.feeds import feed_records
 from hirelake.sources.landing import read_responses
-from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS
+from hirelake.sources.tables import COMPANIES, JOB_SKILLS
 from hirelake.sources.warehouse import Append, Change, Warehouse
 from hirelake.vocabulary import require_between, require_one_of
 
@@ -42,12 +46,17 @@ class EmptyRulesWarning(UserWarning):
     """A load runs without one of its rule tables. Make this an error to refuse such loads."""
 
 
-def warn_of_empty_rules(warehouse: Warehouse, *needed: tables.Table) -> None:
-    """Warn of each needed rule table that has no rows."""
-    for table in needed:
-        if warehouse.read(table).isEmpty():
+def _rules(warehouse: Warehouse, *needed: tables.Table) -> list[DataFrame]:
+    """Fetch the needed rule tables in one job, and warn of each that has no rows."""
+    listed = union_all(warehouse.read(one).withColumn("list", F.lit(one.name)) for one in needed)
+    # One row more than all may hold, so that an oversized table is refused where it is used.
+    listed = fetched(listed.limit(len(needed) * MAX_RULES + 1))
+    rules = [listed.where(F.col("list") == table.name).select(table.columns) for table in needed]
+    for table, rows in zip(needed, rules):
+        if rows.isEmpty():
             message = f"{table.name} is empty, so {_WITHOUT_RULES[table]}; fill it with import-list"
             warnings.warn(message, EmptyRulesWarning, stacklevel=3)
+    return rules
 
 
 def _missing_curated(warehouse: Warehouse, now: datetime) -> DataFrame:
@@ -76,20 +85,27 @@ def ingest_records(
     decides which of several copies of a posting is stored. Missing curated employers and the
     changes in ``along_with`` are published in the same step as the load.
     """
-    warn_of_empty_rules(warehouse, tables.TITLE_RULES, tables.SKILL_ALIASES)
-    curated, validated = _missing_curated(warehouse, now), validate_postings(raw)
-    stored = warehouse.read(COMPANIES).unionByName(curated), warehouse.read(JOB_POSTINGS)
-    outcomes = checkpoint(load_outcomes(validated, *stored, keep=[report_by]))
-    inserted = spread(checkpoint(loading.inserted_records(validated, outcomes)))
+    title_rules, aliases = _rules(warehouse, tables.TITLE_RULES, tables.SKILL_ALIASES)
+    validated = validate_postings(raw)
 
-    title_rules, aliases = map(warehouse.read, (tables.TITLE_RULES, tables.SKILL_ALIASES))
+    def matched() -> tuple[DataFrame, tuple[DataFrame, int]]:
+        curated = _missing_curated(warehouse, now)
+        known = warehouse.read(COMPANIES).unionByName(curated)
+        return curated, load_batch(validated, known, keep=[report_by])
+
+    steps = [matched, partial(open_register, warehouse)]
+    (curated, batch), register = side_by_side(warehouse.spark, steps)
+    outcomes, count = loading.settled(load_outcomes(*batch, register))
+    inserted = checkpoint(loading.inserted_records(validated, outcomes, count))
+
+    postings = loading.as_postings(inserted, title_rules, now, dataset_version)
+    skills = tag_postings(inserted, aliases, keep=["posted_at"])
     companies = employers.new_companies(loading.founding_records(outcomes), now)
     founded = append_new_rows(warehouse, COMPANIES, companies, ["company_id"])
     before = warehouse.version
     warehouse.publish(
         Append(COMPANIES, curated.unionByName(founded.rows)),
-        Append(JOB_POSTINGS, loading.as_postings(inserted, title_rules, now, dataset_version)),
-        Append(JOB_SKILLS, tag_postings(inserted, aliases, keep=["posted_at"])),
+        *added_postings(warehouse, postings, skills),
         quarantine_records(warehouse, validated),
         *along_with,
     )
@@ -111,8 +127,7 @@ def load_responses(
         require_one_of("board", board, BOARDS_BY_NAME)
         boards, responses = (BOARDS_BY_NAME[board],), responses.where(F.col("board") == board)
 
-    warn_of_empty_rules(warehouse, tables.COUNTRY_HINTS)
-    records = feed_records(responses, warehouse.read(tables.COUNTRY_HINTS), boards, min_tags)
+    records = feed_records(responses, *_rules(warehouse, tables.COUNTRY_HINTS), boards, min_tags)
     unreadable = quarantine_responses(warehouse, responses, boards)
     return ingest_records(warehouse, checkpoint(records), now, "board", along_with=[unreadable])
 

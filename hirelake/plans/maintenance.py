@@ -12,43 +12,54 @@ from hirelake.operators.lifecycle import freshness_changes
 from hirelake.operators.near_duplicates import near_duplicates
 from hirelake.operators.skills import tag_changes
 from hirelake.operators.titles import family_rules, with_rule_families
+from hirelake.plans.daily_counts import noted_days
 from hirelake.plans.writes import rewrite_postings, update_postings
 from hirelake.scale.partitions import spread
-from hirelake.session import checkpoint
+from hirelake.session import checkpoint, measured_checkpoint
+from hirelake.sources.folders import Folder
 from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, SKILL_ALIASES, TITLE_RULES, Table
 from hirelake.sources.warehouse import Append, Replace, Warehouse
 
 
-def _dated(warehouse: Warehouse, skills: DataFrame) -> DataFrame:
-    """Add the time of each tag's posting, by which tags are laid out."""
-    return skills.join(warehouse.read(JOB_POSTINGS).select("job_id", "posted_at"), "job_id", "left")
+def compact_table(warehouse: Warehouse, table: Table) -> None:
+    """Rewrite a table that many small writes have scattered."""
+    if warehouse.holds(table):
+        warehouse.publish(Replace(table, warehouse.scan(table)))
 
 
-def compact_table(warehouse: Warehouse, table: Table) -> None:
-    """Merge a table's writes. Borrowed exports become the warehouse's own, laid out by date."""
-    if table is JOB_SKILLS:
-        warehouse.publish(Replace(table, _dated(warehouse, warehouse.read(table))))
-    else:
-        warehouse.compact(table)
+def unused_folders(warehouse: Warehouse, table: Table) -> list[str]:
+    """List past writes that the current version no longer reads, for a retention policy."""
+    used = {folder.partition("/")[0] for folder in warehouse.folders(table)}
+    # A write that began after the latest one in use may belong to a job that is still running.
+    latest = max(used, default="")
+    home = Folder(warehouse.spark, f"{warehouse.root}/{table.name}")
+    writes = (name for name in home.names() if name.startswith("write="))
+    return [f"{home.path}/{name}" for name in writes if name < latest and name not in used]
 
 
 def retag_postings(warehouse: Warehouse) -> DataFrame:
     """Tag all stored descriptions with the current taxonomy and merge the differences.
 
-    The skills table is rewritten only if a tag has to go; new tags alone are appended.
+    The months with a difference are rewritten only if a tag has to go; new tags alone are appended.
     """
-    stored = warehouse.read(JOB_SKILLS)
-    changes = checkpoint(
-        tag_changes(spread(warehouse.read(JOB_POSTINGS)), stored, warehouse.read(SKILL_ALIASES))
+    postings, aliases = warehouse.read(JOB_POSTINGS), warehouse.read(SKILL_ALIASES)
+    differences = tag_changes(spread(postings), warehouse.read(JOB_SKILLS), aliases)
+    is_added = F.col("change") == "added"
+    changes, additions, removals = measured_checkpoint(
+        differences.join(postings.select("job_id", "posted_at"), "job_id", "left"),
+        F.count_if(is_added),
+        F.count_if(~is_added),
     )
-    added = changes.where("change = 'added'").drop("change")
-    removed = changes.where("change = 'removed'")
-    if not removed.isEmpty():
-        kept = stored.join(removed, ["job_id", "skill_name"], "left_anti")
-        warehouse.publish(Replace(JOB_SKILLS, _dated(warehouse, kept.unionByName(added))))
-    elif not added.isEmpty():
-        warehouse.publish(Append(JOB_SKILLS, _dated(warehouse, added)))
-    return changes
+    added = JOB_SKILLS.placed(changes.where(is_added))
+    if removals:
+        months = JOB_SKILLS.partitions_of(changes)
+        stored = warehouse.read_partitions(JOB_SKILLS, months)
+        kept = stored.join(changes.where(~is_added), ["job_id", "skill_name"], "left_anti")
+        merged = Replace(JOB_SKILLS, kept.unionByName(added), months)
+        warehouse.publish(merged, *noted_days(warehouse, changes))
+    elif additions:
+        warehouse.publish(Append(JOB_SKILLS, added), *noted_days(warehouse, changes))
+    return changes.drop("posted_at")
 
 
 def reapply_title_rules(warehouse: Warehouse) -> DataFrame:
@@ -59,7 +70,7 @@ def reapply_title_rules(warehouse: Warehouse) -> DataFrame:
         .where(~F.equal_null("title_family", "old_family"))
         .select("job_id", "old_family", "title_family", "keyword", "posted_at")
     )
-    rewrite_postings(warehouse, changes, apply_rules)
+    rewrite_postings(warehouse, changes, changes, apply_rules)
     return changes.drop("posted_at")
 
 

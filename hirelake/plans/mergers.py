@@ -3,40 +3,47 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import instant
 from hirelake.operators import mergers
+from hirelake.plans.register import POSTING_REGISTER, all_postings, rebuilt_register
+from hirelake.plans.snapshots import renewed_latest
 from hirelake.scale.joins import broadcast_if_small
-from hirelake.session import checkpoint
-from hirelake.sources.tables import COMPANIES, COMPANY_SIGNALS, JOB_POSTINGS
+from hirelake.session import counted_checkpoint
+from hirelake.sources.tables import ARCHIVED_POSTINGS, COMPANIES, COMPANY_SIGNALS, JOB_POSTINGS
 from hirelake.sources.warehouse import Replace, Warehouse
 
 
 def merge_duplicate_companies(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Keep one company of each duplicate group, and hand it the others' postings and signals.
 
-    Returns each deleted ``company_id`` with its ``survivor_id``. All three tables change in one
-    step, so a stop leaves no half-merged company and a second run changes nothing. Only the months
-    and periods that hold a deleted company's rows are rewritten.
+    Returns each deleted ``company_id`` with its ``survivor_id``. All tables change in one step, so
+    a stop leaves no half-merged company and a second run changes nothing. Only the months and
+    periods that hold a deleted company's rows are rewritten. Archived postings move too, and the
+    register and the latest signals follow.
     """
     companies = warehouse.read(COMPANIES)
-    members = checkpoint(mergers.merger_members(companies))
-    count = members.count()
+    members, count = counted_checkpoint(mergers.merger_members(companies))
     members = broadcast_if_small(members, count)
     deleted = members.where("company_id != survivor_id")
     if not count:
         return deleted
 
     remaining = mergers.merged_companies(companies, members, F.lit(instant(now)))
-    changes = [Replace(COMPANIES, remaining)]
-    edits = {JOB_POSTINGS: mergers.repointed_postings, COMPANY_SIGNALS: mergers.merged_signals}
-    for table, edit in edits.items():
+    repoint = partial(mergers.repointed_postings, members=members)
+    fold = partial(mergers.merged_signals, members=members)
+    changes = [Replace(COMPANIES, remaining), renewed_latest(warehouse, COMPANY_SIGNALS, fold)]
+    if warehouse.holds(POSTING_REGISTER):
+        changes.append(rebuilt_register(repoint(all_postings(warehouse))))
+    edits = {JOB_POSTINGS: repoint, ARCHIVED_POSTINGS: repoint, COMPANY_SIGNALS: fold}
+    for table in filter(warehouse.holds, edits):
         touched = warehouse.read(table).join(deleted, "company_id", "left_semi")
-        if partitions := touched.agg(F.collect_set(table.partition_value())).first()[0]:
-            edited = edit(warehouse.read_partitions(table, partitions), members)
+        if partitions := table.partitions_of(touched):
+            edited = edits[table](warehouse.read_partitions(table, partitions))
             changes.append(Replace(table, edited, partitions))
     warehouse.publish(*changes)
     return deleted

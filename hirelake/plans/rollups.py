@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.basics import derived_uuid
+from hirelake.functions.basics import constant, derived_uuid
 from hirelake.functions.dates import instant
 from hirelake.functions.postings import is_real, posted_within
 from hirelake.operators import sketches, trends
 from hirelake.operators.signals import company_signals
-from hirelake.scale.joins import union_all
-from hirelake.session import checkpoint
+from hirelake.operators.skills import tagged_facts
+from hirelake.plans.daily_counts import DAILY_COUNTS, update_daily_counts
+from hirelake.plans.snapshots import replaced_periods
+from hirelake.session import checkpoint, counted_checkpoint, side_by_side
 from hirelake.sources.tables import (
     COMPANIES,
     COMPANY_SIGNALS,
@@ -24,20 +28,11 @@ from hirelake.sources.tables import (
     Table,
 )
 from hirelake.sources.warehouse import Replace, Warehouse
-from hirelake.vocabulary import COMPANY_WINDOWS, SKILL_WINDOWS
+from hirelake.vocabulary import LONGEST_ROLLUP_WINDOW
 
 ROLLUP_TABLES = (SKILL_TRENDS, COMPANY_SIGNALS)
 
-_SNAPSHOT_INPUTS = (
-    "source_platform",
-    "is_active",
-    "posted_at",
-    "company_id",
-    "title_family",
-    "location_country",
-    "salary_min",
-    "salary_max",
-)
+_SNAPSHOT_INPUTS = (*trends.COUNTED_COLUMNS, "company_id", "salary_min", "salary_max")
 
 # Months by their first days, or None for all months.
 Months = Sequence[date] | None
@@ -73,27 +68,32 @@ def refresh_rollups(
     The day's earlier rows are all replaced, even by an empty snapshot, and no other day is touched.
     ``now`` is stored as the time of computation. With ``ingested_before``, the snapshots show the
     warehouse as it was at that time.
-    """
-    tagged = _tagged_postings(warehouse, as_of, ingested_before)
 
-    def snapshot(table: Table) -> Replace:
+    Where the warehouse keeps daily counts, skill trends are added up from those, after a recount
+    of the days that changed. Whatever else needs the year's postings shares one scan of them.
+    """
+    from_counts = warehouse.holds(DAILY_COUNTS) and not ingested_before
+    tagged = None
+    if COMPANY_SIGNALS in rollups:
+        tagged = checkpoint(_tagged_postings(warehouse, as_of, ingested_before))
+    elif not from_counts:
+        tagged = _tagged_postings(warehouse, as_of, ingested_before)
+
+    def snapshot(table: Table) -> tuple[list[Replace], dict]:
         if table is SKILL_TRENDS:
-            rows = _skill_snapshots(warehouse, tagged, [as_of])
+            rows = _skill_snapshots(warehouse, None if from_counts else tagged, [as_of])
         else:
             rows = company_signals(warehouse.read(COMPANIES), tagged, as_of)
         stamped = rows.withColumn("computed_at", F.lit(instant(now or as_of)))
-        return Replace(table, stamped, [as_of], rebalance=False)
-
-    if len(rollups) > 1:
-        # The join of postings and skills is the largest step, so both rollups share it.
-        tagged = checkpoint(tagged)
-    before = warehouse.version
-    warehouse.publish(*map(snapshot, rollups))
-    return union_all(
-        warehouse.read_written_after(table, before).agg(
-            F.lit(table.name).alias("table_name"), F.count("*").alias("rows_written")
-        )
-        for table in rollups
+        rows, count = counted_checkpoint(stamped)
+        report = {"table_name": table.name, "rows_written": count}
+        return replaced_periods(warehouse, table, rows, [as_of]), report
+
+    steps = [partial(snapshot, table) for table in rollups]
+    changes, reports = zip(*side_by_side(warehouse.spark, steps))
+    warehouse.publish(*chain(*changes))
+    return warehouse.spark.tvf.inline(
+        constant(reports, "array<struct<table_name:string,rows_written:bigint>>")
     )
 
 
@@ -102,8 +102,9 @@ def backfill_skill_trends(
 ) -> DataFrame:
     """Give each day in the range that has no skill snapshot the one it would have had.
 
-    All missing days come from a single pass over the postings and appear together. Their changes
-    are taken against the snapshots stored before. Returns the added rows.
+    All missing days come from a single pass over the daily counts, or else over the postings, and
+    appear together. Their changes are taken against the snapshots stored before. Returns the
+    added rows.
     """
     stored = warehouse.read(SKILL_TRENDS, since=first_day).where(
         F.col("period").between(first_day, last_day)
@@ -112,13 +113,12 @@ def backfill_skill_trends(
     days = (first_day + timedelta(offset) for offset in range((last_day - first_day).days + 1))
     missing = [day for day in days if day not in covered]
 
-    before = warehouse.version
     if missing:
-        tagged = _tagged_postings(warehouse, missing[0])
+        tagged = None if warehouse.holds(DAILY_COUNTS) else _tagged_postings(warehouse, missing[0])
         rows = _skill_snapshots(warehouse, tagged, missing, in_hindsight=True)
-        stamped = rows.withColumn("computed_at", F.lit(instant(now)))
-        warehouse.publish(Replace(SKILL_TRENDS, stamped, missing))
-    return warehouse.read_written_after(SKILL_TRENDS, before)
+        stamped = checkpoint(rows.withColumn("computed_at", F.lit(instant(now))))
+        warehouse.publish(*replaced_periods(warehouse, SKILL_TRENDS, stamped, missing))
+    return warehouse.read_partitions(SKILL_TRENDS, missing)
 
 
 def refresh_salary_summaries(warehouse: Warehouse, months: Months = None) -> DataFrame:
@@ -146,26 +146,32 @@ def _tagged_postings(
     warehouse: Warehouse, first_period: date, ingested_before: datetime | None = None
 ) -> DataFrame:
     """What snapshots need of the real postings that their longest window reaches."""
-    reach = max(*SKILL_WINDOWS, *COMPANY_WINDOWS)
-    first_month = (first_period - timedelta(reach)).replace(day=1)
+    first_month = _first_month(first_period)
     postings = warehouse.read(JOB_POSTINGS, since=first_month).where(
-        is_real() & posted_within(reach, first_period)
+        is_real() & posted_within(LONGEST_ROLLUP_WINDOW, first_period)
     )
     if ingested_before:
         postings = postings.where(F.col("ingested_at") < F.lit(instant(ingested_before)))
-    # Joining first means that lists are gathered only for the postings in the window.
-    return (
-        postings.join(warehouse.read(JOB_SKILLS, since=first_month), "job_id", "left")
-        .groupBy("job_id", *_SNAPSHOT_INPUTS)
-        .agg(F.collect_list("skill_name").alias("skills"))
-        .drop("job_id")
-    )
+    return tagged_facts(postings, warehouse.read(JOB_SKILLS, since=first_month), _SNAPSHOT_INPUTS)
+
+
+def _first_month(period: date) -> date:
+    return (period - timedelta(LONGEST_ROLLUP_WINDOW)).replace(day=1)
 
 
 def _skill_snapshots(
-    warehouse: Warehouse, tagged: DataFrame, periods: Sequence[date], in_hindsight: bool = False
+    warehouse: Warehouse,
+    tagged: DataFrame | None,
+    periods: Sequence[date],
+    in_hindsight: bool = False,
 ) -> DataFrame:
-    demand = trends.skill_demand(tagged, periods, in_hindsight=in_hindsight)
+    """The snapshots of some periods, from ``tagged`` postings or else from the daily counts."""
+    if tagged is None:
+        update_daily_counts(warehouse)
+        counts = warehouse.read(DAILY_COUNTS, since=_first_month(min(periods)))
+        demand = trends.demand_from_counts(counts, periods, in_hindsight=in_hindsight)
+    else:
+        demand = trends.skill_demand(tagged, periods, in_hindsight=in_hindsight)
     history = warehouse.read(SKILL_TRENDS, since=trends.YEAR_AGO.span(periods)[0])
     group = (F.col(name).cast("string") for name in (*trends.SNAPSHOT, *trends.SEGMENT))
     return trends.with_changes(demand, history, periods).withColumn(

@@ -11,7 +11,7 @@ from hirelake.operators.employers import match_companies, new_companies
 from hirelake.operators.validation import validate_postings
 from hirelake.plans.quarantine import quarantine_records, quarantine_responses
 from hirelake.plans.writes import append_new_rows
-from hirelake.scale.joins import broadcast_if_small
+from hirelake.scale.joins import broadcast_if_small, look_up_rows
 from hirelake.session import checkpoint
 from hirelake.sources.boards import BOARDS_BY_NAME
 from hirelake.sources.feeds import feed_records, number_records
@@ -73,6 +73,7 @@ def register_companies(warehouse: Warehouse, raw: DataFrame, now: datetime) -> D
         "company_id", F.col("company_name").alias("created_name")
     )
     name = F.coalesce("stored_name", "created_name").alias("stored_name")
-    return matched.join(broadcast_if_small(created, created.count()), "company_id", "left").select(
+    created = broadcast_if_small(created, created.count())
+    return look_up_rows(matched, created, "company_id", "arrival").select(
         "arrival", "matched_by", "company_id", name
     )

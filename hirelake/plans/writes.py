@@ -1,4 +1,4 @@
-"""Inserts and updates on warehouse tables."""
+"""Inserts, upserts and updates on warehouse tables."""
 
 from __future__ import annotations
 
@@ -7,52 +7,99 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.scale.joins import MAX_BROADCAST_ROWS, broadcast_if_small
-from hirelake.session import checkpoint
-from hirelake.sources.tables import JOB_POSTINGS, Table
-from hirelake.sources.warehouse import Append, Replace, Warehouse
+from hirelake.operators.duplicates import SOURCE_KEY, register_entries
+from hirelake.operators.trends import COUNTED_COLUMNS
+from hirelake.plans.daily_counts import DAILY_COUNTS, added_counts, noted_days
+from hirelake.plans.register import POSTING_REGISTER
+from hirelake.scale.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_groups
+from hirelake.session import checkpoint, counted_checkpoint
+from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, Table
+from hirelake.sources.warehouse import Append, Change, Replace, Warehouse
+
+# These decide where a posting lies and how the register finds it.
+_FIXED_COLUMNS = {"job_id", *SOURCE_KEY, "content_hash", "posted_at"}
 
 
 def append_new_rows(
     warehouse: Warehouse, table: Table, rows: DataFrame, keys: Sequence[str]
 ) -> Append:
     """The change that inserts those rows whose key the table does not hold yet."""
+    if not warehouse.holds(table):
+        return Append(table, rows)
     return Append(table, rows.join(warehouse.read(table), list(keys), "left_anti"))
 
 
+def upserted_rows(warehouse: Warehouse, table: Table, rows: DataFrame, count: int) -> Replace:
+    """The change by which a counted checkpoint takes the place of all stored rows with its keys.
+
+    Of a partitioned table, only the partitions that gain or lose a row are rewritten.
+    """
+    keys = broadcast_if_small(rows.select(*table.key), count)
+    rows, stored, partitions = table.placed(rows), warehouse.scan(table).drop("write"), None
+    if table.partition:
+        outdated = join_groups(stored, keys, table.key, "left_semi")
+        partitions = table.partitions_of(rows.unionByName(outdated))
+        stored = stored.where(table.within(partitions))
+    others = join_groups(stored, keys, table.key, "left_anti")
+    return Replace(table, others.unionByName(rows), partitions)
+
+
+def added_postings(warehouse: Warehouse, postings: DataFrame, skills: DataFrame) -> list[Change]:
+    """The changes that add postings and keep the register and the daily counts in step.
+
+    ``skills`` are the postings' tags, each with its posting's ``posted_at``.
+    """
+    changes: list[Change] = []
+    if warehouse.holds(POSTING_REGISTER):
+        changes.append(Append(POSTING_REGISTER, register_entries(postings)))
+    if warehouse.holds(DAILY_COUNTS):
+        skills = checkpoint(skills)
+        changes.append(added_counts(warehouse, postings, skills))
+    return [Append(JOB_POSTINGS, postings), Append(JOB_SKILLS, skills), *changes]
+
+
 def rewrite_postings(
     warehouse: Warehouse,
     touched: DataFrame,
+    recounted: DataFrame,
     edit: Callable[[DataFrame], DataFrame],
     rebalance: bool = False,
 ) -> None:
     """Pass the months that hold a ``touched`` posting through ``edit``, leaving all others alone.
 
-    An edit that shuffles the rows should ask to ``rebalance`` them.
+    ``recounted`` are those of them whose edit bears on the daily counts. An edit that shuffles the
+    rows should ask to ``rebalance`` them.
     """
-    months = touched.agg(F.collect_set(JOB_POSTINGS.partition_value())).first()[0]
-    if months:
+    if months := JOB_POSTINGS.partitions_of(touched):
         edited = edit(warehouse.read_partitions(JOB_POSTINGS, months))
-        warehouse.publish(Replace(JOB_POSTINGS, edited, months, rebalance=rebalance))
+        warehouse.publish(
+            Replace(JOB_POSTINGS, edited, months, rebalance=rebalance),
+            *noted_days(warehouse, recounted),
+        )
 
 
 def update_postings(warehouse: Warehouse, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Set ``columns`` of stored postings from ``updates``, which has one row per ``job_id``.
 
-    Returns the updates, computed once.
+    Returns the updates, computed once. Ids, hashes and posting times cannot be updated.
     """
-    updates = checkpoint(updates)
-    count = updates.count()
+    if fixed := _FIXED_COLUMNS.intersection(columns):
+        raise ValueError(f"{', '.join(sorted(fixed))} cannot be updated")
+    updates, count = counted_checkpoint(updates)
     new_values = broadcast_if_small(
         updates.select("job_id", F.struct(*columns).alias("_new")), count
     )
+    new = F.col("_new")
 
     def merge(postings: DataFrame) -> DataFrame:
-        new = F.col("_new")
         return postings.join(new_values, "job_id", "left").withColumns(
             {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in columns}
         )
 
-    touched = warehouse.read(JOB_POSTINGS).join(new_values, "job_id", "left_semi")
-    rewrite_postings(warehouse, touched, merge, rebalance=count > MAX_BROADCAST_ROWS)
+    counts_alike = F.lit(True)
+    for name in set(columns).intersection(COUNTED_COLUMNS):
+        counts_alike &= new[name].eqNullSafe(F.col(name))
+    touched = warehouse.read(JOB_POSTINGS).join(new_values, "job_id")
+    recounted = touched.where(~counts_alike)
+    rewrite_postings(warehouse, touched, recounted, merge, rebalance=count > MAX_BROADCAST_ROWS)
     return updates

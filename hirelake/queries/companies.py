@@ -6,14 +6,12 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hirelake.functions.dates import instant, months_before
 from hirelake.models import peers
 from hirelake.operators import directory, employers, signals
 from hirelake.operators.directory import HEADLINE_WINDOW, TREND_MONTHS, Listing
 from hirelake.queries.inputs import AS_OF, NOW, found, read, read_all, window_start
-from hirelake.scale.joins import union_all
 from hirelake.sources.tables import (
     COMPANIES,
     COMPANY_SIGNALS,
@@ -33,12 +31,8 @@ def company_directory(
     limit: int = 50,
 ) -> DataFrame:
     """For each set of filters, the companies with the most open postings and their signals."""
-    sources = read_all(spark, data_dir, COMPANIES, JOB_POSTINGS, COMPANY_SIGNALS)
-    pages = (
-        directory.company_directory(*sources, **vars(filters), page_size=limit)
-        for filters in listings
-    )
-    return union_all(page.select(F.lit(n).alias("request"), "*") for n, page in enumerate(pages, 1))
+    sources = read_all(spark, data_dir, COMPANIES, JOB_POSTINGS, COMPANY_SIGNALS, latest=True)
+    return directory.company_directory(*sources, listings, limit).rows
 
 
 def company_profiles(
@@ -94,7 +88,8 @@ def company_lookup(
 
 
 def _profile_sources(spark: SparkSession, data_dir: str, since: datetime) -> list[DataFrame]:
-    return read_all(spark, data_dir, COMPANIES, COMPANY_SIGNALS, JOB_POSTINGS, posted_since=since)
+    tables = (COMPANIES, COMPANY_SIGNALS, JOB_POSTINGS)
+    return read_all(spark, data_dir, *tables, posted_since=since, latest=True)
 
 
 def company_hiring_changes(
@@ -102,8 +97,9 @@ def company_hiring_changes(
 ) -> DataFrame:
     """Each company's recent hiring against a month ago, ranked within its industry."""
     require_one_of("window", window, COMPANY_WINDOWS)
-    companies, history, postings = _profile_sources(spark, data_dir, window_start(as_of, window))
-    return signals.hiring_changes(companies, postings, history, as_of, window)
+    tables = (COMPANIES, JOB_POSTINGS, COMPANY_SIGNALS)
+    sources = read_all(spark, data_dir, *tables, posted_since=window_start(as_of, window))
+    return signals.hiring_changes(*sources, as_of, window)
 
 
 def company_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

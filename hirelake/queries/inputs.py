@@ -7,9 +7,11 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.functions.dates import days_before, instant
-from hirelake.session import checkpoint, scratch_folder
-from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, Table
-from hirelake.sources.warehouse import Warehouse
+from hirelake.plans.snapshots import read_latest
+from hirelake.queries.trial import Trial
+from hirelake.session import fetched, scratch_folder
+from hirelake.sources.tables import CORE_TABLES, JOB_POSTINGS, JOB_SKILLS, LATEST_ROWS, Table
+from hirelake.sources.warehouse import Warehouse, open_tables
 from hirelake.vocabulary import require_between
 
 # The reporting time, unless a caller names another: the last day of the first quarter of 2026.
@@ -26,18 +28,26 @@ def window_start(moment: date | datetime, days: int) -> datetime:
 
 
 def read_all(
-    spark: SparkSession, data_dir: str, *tables: Table, posted_since: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *tables: Table,
+    posted_since: datetime | None = None,
+    latest: bool = False,
 ) -> list[DataFrame]:
     """Read tables from one version of a warehouse, or from a folder of plain exports.
 
-    A warehouse's postings and skills of the months before ``posted_since`` are not even listed.
+    A warehouse leaves out the postings and skills of the months before ``posted_since``. With
+    ``latest``, it also leaves out all of a rollup's history but each group's latest rows.
     """
-    warehouse = Warehouse(spark, data_dir)
-    if not warehouse.version:
-        return [table.read(spark, data_dir) for table in tables]
+    source = open_tables(spark, data_dir)
     first_month = posted_since and instant(posted_since).date().replace(day=1)
-    by_month = (JOB_POSTINGS, JOB_SKILLS)
-    return [warehouse.read(table, first_month if table in by_month else None) for table in tables]
+
+    def rows_of(table: Table) -> DataFrame:
+        if latest and table in LATEST_ROWS:
+            return read_latest(source, table)
+        return source.read(table, first_month if table in (JOB_POSTINGS, JOB_SKILLS) else None)
+
+    return list(map(rows_of, tables))
 
 
 def read(
@@ -49,11 +59,14 @@ def read(
 
 def found(rows: DataFrame, kind: str, wanted_id: str | None) -> DataFrame:
     """The rows. If one id was asked for and there are none, ``LookupError``."""
-    if wanted_id is not None and (not wanted_id or (rows := checkpoint(rows)).isEmpty()):
+    if wanted_id is not None and (not wanted_id or (rows := fetched(rows)).isEmpty()):
         raise LookupError(f"{kind} {wanted_id!r} not found")
     return rows
 
 
 def working_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     """A warehouse that starts out with the folder's tables and may be changed freely."""
-    return Warehouse.copy_of(spark, data_dir, scratch_folder(spark, "warehouse"))
+    source = open_tables(spark, data_dir)
+    if not any(map(source.holds, CORE_TABLES)):
+        raise FileNotFoundError(f"{data_dir} holds no tables")
+    return Trial(source, scratch_folder(spark, "warehouse"))

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.plans import ingest
+from hirelake.plans.importing import import_warehouse
 from hirelake.queries.inputs import NOW, read, working_copy
 from hirelake.scale.joins import look_up_rows
 from hirelake.session import scratch_folder
-from hirelake.sources.landing import land_responses
+from hirelake.sources.landing import land_responses, read_responses
 from hirelake.sources.tables import (
     COMPANIES,
     FEED_RESPONSES,
@@ -92,7 +93,8 @@ def ingest_all_sources(spark: SparkSession, data_dir: str, now: datetime = NOW)
     """Land all boards' responses, load them, refresh both rollups, and report per board."""
     landing = scratch_folder(spark, "landing")
     land_responses(read(spark, data_dir, FEED_RESPONSES), landing)
-    return ingest.ingest_landing(spark, landing, working_copy(spark, data_dir).root, now)
+    warehouse = working_copy(spark, data_dir)
+    return ingest.ingest_responses(warehouse, read_responses(spark, landing), now)
 
 
 def ingest_single_board(
@@ -104,9 +106,9 @@ def ingest_single_board(
 ) -> DataFrame:
     """Load one board's well-tagged items, refresh the rollups, and return the added postings."""
     warehouse = working_copy(spark, data_dir)
-    landing = FEED_RESPONSES.path_in(data_dir)
-    ingest.ingest_landing(spark, landing, warehouse.root, now, board, min_tags)
-    return _added_postings(Warehouse(spark, warehouse.root), warehouse.version).select(
+    before, responses = warehouse.version, read_responses(spark, FEED_RESPONSES.path_in(data_dir))
+    ingest.ingest_responses(warehouse, responses, now, board, min_tags)
+    return _added_postings(warehouse, before).select(
         "source_id",
         "title_normalized",
         "title_family",
@@ -122,8 +124,10 @@ def ingest_single_board(
 
 def incremental_ingest(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Catch up on all earlier runs, stop, and resume for the latest; return the added postings."""
-    warehouse = working_copy(spark, data_dir)
     landing, checkpoint = scratch_folder(spark, "landing"), scratch_folder(spark, "stream")
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    import_warehouse(spark, data_dir, warehouse.root)
+    warehouse.reopen()
     responses = read(spark, data_dir, FEED_RESPONSES)
     is_latest = F.col("run_id") == responses.agg(F.max("run_id")).first()[0]
     for delivery in (responses.where(~is_latest), responses.where(is_latest)):

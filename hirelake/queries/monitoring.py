@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelake.operators import integrity, monitoring
 from hirelake.queries.inputs import read, read_all
-from hirelake.sources.folders import Folder
 from hirelake.sources.tables import (
     COUNTRY_HINTS,
     FEED_RESPONSES,
@@ -15,7 +14,7 @@ from hirelake.sources.tables import (
     RAW_POSTINGS,
     RULE_TABLES,
 )
-from hirelake.sources.warehouse import Warehouse
+from hirelake.sources.warehouse import open_tables
 
 
 def board_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +52,7 @@ def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A rule table that is missing counts as empty.
     """
-    missing = {}
-    if not Warehouse(spark, data_dir).version:
-        absent = (t for t in RULE_TABLES if not Folder(spark, t.path_in(data_dir)).exists())
-        missing = {table: table.empty(spark) for table in absent}
-    stored = [table for table in integrity.CHECKED_TABLES if table not in missing]
-    return integrity.check_tables(missing | dict(zip(stored, read_all(spark, data_dir, *stored))))
+    source = open_tables(spark, data_dir)
+    missing = {table: table.empty(spark) for table in RULE_TABLES if not source.holds(table)}
+    stored = (table for table in integrity.CHECKED_TABLES if table not in missing)
+    return integrity.check_tables(missing | {table: source.read(table) for table in stored})

@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.operators import demand, duplicates, loading, skills, titles, validation
-from hirelake.operators.employers import match_companies, missing_curated_companies
+from hirelake.operators.employers import missing_curated_companies
 from hirelake.plans import staging
+from hirelake.plans.register import open_register
 from hirelake.queries.inputs import AS_OF, NOW, read, read_all, working_copy
 from hirelake.scale.partitions import spread
-from hirelake.session import checkpoint
 from hirelake.sources.tables import (
     COMPANIES,
     CURATED_COMPANIES,
-    JOB_POSTINGS,
     RAW_POSTINGS,
     SKILL_ALIASES,
     TITLE_RULES,
@@ -77,17 +76,10 @@ def resolve_companies(spark: SparkSession, data_dir: str, now: datetime = NOW) -
     )
 
 
-def _fingerprinted(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
-    raw, companies = read_all(spark, data_dir, RAW_POSTINGS, COMPANIES)
-    content = ("company_name", "company_domain", "title_raw", "location_city", "posted_at")
-    records = raw.select("arrival", *content, *keep).distinct()
-    return duplicates.fingerprint_postings(match_companies(records, companies))
-
-
 def fingerprint_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content hash of each titled record, except those of companies not stored yet."""
     return (
-        _fingerprinted(spark, data_dir)
+        duplicates.fingerprint_records(*read_all(spark, data_dir, RAW_POSTINGS, COMPANIES))
         .where("title_raw IS NOT NULL AND matched_by != 'new'")
         .select("arrival", "content_hash")
     )
@@ -95,16 +87,8 @@ def fingerprint_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_known_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which records the warehouse holds already, by id or by content, and as which posting."""
-    key = duplicates.SOURCE_KEY
-    records = _fingerprinted(spark, data_dir, *key).select("arrival", *key, "content_hash")
-    return duplicates.flag_known(records, read(spark, data_dir, JOB_POSTINGS)).select(
-        "arrival",
-        F.when(F.isnotnull("job_with_id"), "known_id")
-        .when(F.isnotnull("job_with_content"), "known_content")
-        .otherwise("new")
-        .alias("status"),
-        F.coalesce("job_with_id", "job_with_content").alias("job_id"),
-    )
+    register = open_register(working_copy(spark, data_dir))
+    return duplicates.known_records(*read_all(spark, data_dir, RAW_POSTINGS, COMPANIES), register)
 
 
 def dedupe_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,13 +98,15 @@ def dedupe_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_stats(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """What loading the backlog would do, per platform and overall. Nothing is loaded."""
-    raw, companies, curated, postings, aliases = read_all(
-        spark, data_dir, RAW_POSTINGS, COMPANIES, CURATED_COMPANIES, JOB_POSTINGS, SKILL_ALIASES
+    raw, companies, curated, aliases = read_all(
+        spark, data_dir, RAW_POSTINGS, COMPANIES, CURATED_COMPANIES, SKILL_ALIASES
     )
+    register = open_register(working_copy(spark, data_dir))
     companies = companies.unionByName(missing_curated_companies(curated, companies, now))
     validated = validation.validate_postings(raw)
-    outcomes = checkpoint(duplicates.load_outcomes(validated, companies, postings))
-    inserted = loading.inserted_records(validated, outcomes)
+    batch = duplicates.load_batch(validated, companies)
+    outcomes, count = loading.settled(duplicates.load_outcomes(*batch, register))
+    inserted = loading.inserted_records(validated, outcomes, count)
     mentions = skills.skill_mentions(inserted, aliases, ["source_platform"])
     return loading.load_tally(outcomes, mentions, "source_platform").drop("new_companies")
 

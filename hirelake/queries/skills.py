@@ -37,7 +37,7 @@ def family_skill_ranking(
     order_by: Sequence[str] = rankings.ORDERINGS,
 ) -> DataFrame:
     """Each role family's leading skills by count, by share and by monthly change."""
-    sources = read_all(spark, data_dir, SKILL_TRENDS, SKILL_ALIASES)
+    sources = read_all(spark, data_dir, SKILL_TRENDS, SKILL_ALIASES, latest=True)
     return rankings.family_skill_ranking(*sources, title_family, country, window, limit, order_by)
 
 
@@ -50,7 +50,7 @@ def family_skill_briefing(
     limit: int = 15,
 ) -> DataFrame:
     """Each role family's leading skills, with share and monthly change as percentages."""
-    sources = read_all(spark, data_dir, SKILL_TRENDS, SKILL_ALIASES)
+    sources = read_all(spark, data_dir, SKILL_TRENDS, SKILL_ALIASES, latest=True)
     return rankings.family_skill_briefing(*sources, title_family, country, window, limit)
 
 
@@ -62,7 +62,7 @@ def global_skill_ranking(
     limit: int = 25,
 ) -> DataFrame:
     """The leading skills across all families, for one window or for each."""
-    sources = read_all(spark, data_dir, SKILL_TRENDS, JOB_POSTINGS, SKILL_ALIASES)
+    sources = read_all(spark, data_dir, SKILL_TRENDS, JOB_POSTINGS, SKILL_ALIASES, latest=True)
     return rankings.global_skill_ranking(*sources, country, window, limit)
 
 
@@ -74,7 +74,7 @@ def country_skill_ranking(
     limit: int = 15,
 ) -> DataFrame:
     """Each country's leading skills, as a percentage of its open postings."""
-    sources = read_all(spark, data_dir, SKILL_TRENDS, JOB_POSTINGS, SKILL_ALIASES)
+    sources = read_all(spark, data_dir, SKILL_TRENDS, JOB_POSTINGS, SKILL_ALIASES, latest=True)
     ranking = rankings.country_skill_ranking(*sources, country, window, limit)
     if not country:
         ranking = ranking.where(F.col("scope") != GLOBAL)
@@ -83,7 +83,7 @@ def country_skill_ranking(
 
 def skill_momentum(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
     """Each skill's posting rate over 7 days against that over 30, globally and per country."""
-    return rankings.skill_momentum(read(spark, data_dir, SKILL_TRENDS), country)
+    return rankings.skill_momentum(*read_all(spark, data_dir, SKILL_TRENDS, latest=True), country)
 
 
 def skill_movers(

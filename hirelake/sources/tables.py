@@ -1,9 +1,9 @@
-"""Declared schemas of the core tables. Nothing is ever inferred from files."""
+"""Declared schemas and layouts of the core tables. Nothing is ever inferred from files."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirelake.functions.dates import month_start
-
-# The partition of postings without a date.
-UNDATED_MONTH = date(1970, 1, 1)
-# The partition of rows whose date was not given. It lies after the start of any window.
-ANY_MONTH = date(9999, 12, 1)
+from hirelake.sources.folders import Folder
+
+# Partitions by their dates. None stands for the rows without a date.
+Partitions = Collection[date | None]
+
+# What Spark calls the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Row groups are small enough for a Bloom filter of at most 1 MB, and filters shrink with the file.
+_LOOKUP_OPTIONS = {
+    "parquet.block.size": 32 << 20,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.candidates.number": 8,
+}
 # By default a stream silently skips files stamped over a week before the newest that it has seen.
 _ANY_FILE_AGE = "1000000d"
 
@@ -26,9 +34,9 @@ class Table:
     """A table's name, columns and layout.
 
     ``partition`` names a date by which the files are laid out. It is a column of the table unless
-    ``derive_partition`` computes it. If that needs a column which is not stored, ``dated_by`` names
-    it; rows written without it go to a partition that every read includes. In a table with a
-    ``key``, the latest row per key counts.
+    ``derive_partition`` computes it. An upsert replaces the stored rows with the same ``key``.
+    Files are sorted by the column ``looked_up_by`` and carry Bloom filters on it, so that a filter
+    for one value skips all but a row group or two.
     """
 
     name: str
@@ -36,7 +44,7 @@ class Table:
     partition: str | None = None
     derive_partition: Callable[[], Column] | None = None
     key: tuple[str, ...] = ()
-    dated_by: str | None = None
+    looked_up_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -49,6 +57,55 @@ class Table:
     def partition_value(self) -> Column:
         return self.derive_partition() if self.derive_partition else F.col(self.partition)
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The declared columns and the partition column, derived unless the rows have it."""
+        schema = self._stored_schema
+        return self._with_partition(rows).selectExpr(*schema.names).to(schema)
+
+    def partitions_of(self, rows: DataFrame) -> list[date | None]:
+        """The partitions that some rows belong in."""
+        found = self._with_partition(rows).agg(F.collect_set(F.struct(self.partition)))
+        return [value for (value,) in found.first()[0]]
+
+    def within(self, partitions: Partitions) -> Column:
+        """The row lies in one of the partitions. Never null."""
+        value = F.col(self.partition)
+        is_listed = value.isNotNull() & value.isin(sorted(set(partitions) - {None}))
+        return is_listed | value.isNull() if None in partitions else is_listed
+
+    def outside(self, folders: Sequence[str], partitions: Partitions) -> list[str]:
+        """Those of the table's folders that hold none of the partitions."""
+        endings = tuple(f"={value or _NULL_PARTITION}" for value in partitions)
+        return [folder for folder in folders if not folder.endswith(endings)]
+
+    def save(
+        self, rows: DataFrame, root: str, write: str, beside: Sequence[str], rebalance: bool
+    ) -> list[str]:
+        """Write rows that will be read ``beside`` other folders, and return the folders made.
+
+        Rebalancing gives a small partition one file and splits a large one over many tasks.
+        """
+        rows, path, options = self.placed(rows), f"{root}/{self.name}/{write}", {}
+        layout = [self.partition] if self.partition else []
+        if layout and rebalance:
+            rows = rows.hint("rebalance", *layout)
+        if self.looked_up_by:
+            rows = rows.sortWithinPartitions(*layout, self.looked_up_by)
+            options = {**_LOOKUP_OPTIONS, f"parquet.bloom.filter.enabled#{self.looked_up_by}": True}
+        rows.write.options(**options).parquet(path, partitionBy=layout or None)
+        if not layout:
+            return [write]
+        written = Folder(rows.sparkSession, path).names()
+        return [f"{write}/{name}" for name in written if "=" in name]
+
+    def load(self, spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+        """Read saved folders as one table, with the partition and the ``write`` as columns."""
+        ddl, home = f"{self._stored_ddl}, write string", f"{root}/{self.name}"
+        if not folders:
+            return no_rows(spark, ddl)
+        reader = spark.read.schema(ddl).option("basePath", home)
+        return reader.parquet(*(f"{home}/{folder}" for folder in folders))
+
     def path_in(self, folder: str) -> str:
         """Where a plain export of this table lies: one Parquet file, or a folder of them."""
         return f"{folder.rstrip('/')}/{self.name}.parquet"
@@ -65,14 +122,28 @@ class Table:
     def empty(self, spark: SparkSession) -> DataFrame:
         return no_rows(spark, self.ddl)
 
+    @property
+    def _stored_ddl(self) -> str:
+        return f"{self.ddl}, {self.partition} date" if self.derive_partition else self.ddl
+
+    @cached_property
+    def _stored_schema(self) -> StructType:
+        return StructType.fromDDL(self._stored_ddl)
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        if not self.derive_partition or self.partition in rows.columns:
+            return rows
+        return rows.withColumn(self.partition, self.derive_partition())
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    ddl = schema if isinstance(schema, str) else schema.toDDL()
+    return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS STRUCT<{ddl}>) AS blank) LIMIT 0")
 
 
 def _posted_month() -> Column:
-    return F.coalesce(month_start("posted_at"), F.lit(UNDATED_MONTH))
+    return month_start("posted_at")
 
 
 FEED_RESPONSES = Table(
@@ -99,20 +170,25 @@ JOB_POSTINGS = Table(
     is_active boolean, is_deduplicated boolean, content_hash string, dataset_version string""",
     partition="posted_month",
     derive_partition=_posted_month,
+    looked_up_by="job_id",
 )
+# Tags lie in their posting's month, so they are written with its ``posted_at`` or ``posted_month``.
 JOB_SKILLS = Table(
     "job_skills",
     """job_id string, skill_name string, skill_category string, skill_raw string,
     is_required boolean, extraction_method string, confidence_score double""",
     partition="posted_month",
     derive_partition=_posted_month,
-    dated_by="posted_at",
+    looked_up_by="job_id",
 )
+ARCHIVED_POSTINGS = replace(JOB_POSTINGS, name="archived_postings")
+ARCHIVED_SKILLS = replace(JOB_SKILLS, name="archived_skills")
 COMPANIES = Table(
     "companies",
     """company_id string, company_name string, company_aliases array<string>, domain string,
     industry string, company_stage string, employee_count_range string, hq_country string,
     crunchbase_id string, created_at timestamp, updated_at timestamp""",
+    looked_up_by="company_id",
 )
 SKILL_TRENDS = Table(
     "skill_trends",
@@ -129,6 +205,20 @@ COMPANY_SIGNALS = Table(
     computed_at timestamp""",
     partition="period",
 )
+# Beside each rollup, the rows of each group's greatest period. The key is the group.
+LATEST_ROWS = {
+    SKILL_TRENDS: Table(
+        "latest_skill_trends",
+        SKILL_TRENDS.ddl,
+        key=("title_family", "location_country", "window_days"),
+    ),
+    COMPANY_SIGNALS: Table(
+        "latest_company_signals",
+        COMPANY_SIGNALS.ddl,
+        key=("company_id", "window_days"),
+        looked_up_by="company_id",
+    ),
+}
 CLASSIFIER_REPLIES = Table(
     "classifier_replies",
     "batch_id bigint, answered_at timestamp, job_ids array<string>, reply string",

@@ -1,46 +1,36 @@
-"""A folder of Parquet tables that jobs change all at once or not at all.
+"""A folder of Parquet tables, with a small pointer that makes a job's writes visible at once.
 
-Overwriting Parquet in place loses rows if a job stops halfway. So every write goes to a new
-folder, and a small version file then lists the folders that make up each table::
+Overwriting Parquet in place loses rows if a job stops halfway. So Spark writes to a new folder each
+time, and the pointer then names the folders that make up each table::
 
     job_postings/write=00000003-5f1c9e2a/posted_month=2026-03-01/part-*.parquet
-    _versions/00000003.json
+    _pointer/00000003.json
 
-A job that stops before that last step has changed nothing, and can simply be run again. Files are
-never modified or deleted. Of two jobs that change the same table at once, the later is refused.
+A job that stops before that last step has changed nothing, and can simply be run again.
 """
 
 from __future__ import annotations
 
 import json
-import re
 import threading
 import uuid
-from collections.abc import Callable, Collection, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import date
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hirelake.scale.joins import union_all
-from hirelake.scale.ranking import top_per_group
+from hirelake.session import side_by_side
 from hirelake.sources.folders import Folder
-from hirelake.sources.tables import ANY_MONTH, CORE_TABLES, Table
+from hirelake.sources.table_sets import Exports, TableSet
+from hirelake.sources.tables import Partitions, Table
 
 _PUBLISHING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Change:
-    """Rows to be written to a table.
-
-    Rebalancing gives a small partition one file and splits a large one over many tasks. Rows of a
-    single partition, or read partition by partition and not shuffled since, can do without.
-    """
+    """Rows for a table. Those already grouped by partition need no ``rebalance``."""
 
     table: Table
     rows: DataFrame
@@ -49,211 +39,80 @@ class Change:
 
 @dataclass(frozen=True)
 class Append(Change):
-    """Add rows to a table. In a table with a key, they take the place of rows with their key."""
+    """Add rows to a table."""
 
 
 @dataclass(frozen=True)
 class Replace(Change):
     """Make ``rows`` the whole content of the named partitions, or of the table if none is named."""
 
-    partitions: Collection[date] | None = None
+    partitions: Partitions | None = None
 
 
-class Warehouse:
+class Warehouse(TableSet):
     """The tables under ``root``, as they were when it was opened, reopened or published to."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._versions = Folder(spark, f"{self.root}/_versions")
-        self._state = self._latest_state()
-
-    @classmethod
-    def copy_of(cls, spark: SparkSession, source: str, root: str) -> Warehouse:
-        """Start a warehouse with the core tables of another, or of a folder of plain exports.
-
-        No data is moved. The source's files are borrowed: read where they lie, and never changed.
-        """
-        warehouse = cls(spark, root)
-        if warehouse.version:
-            raise FileExistsError(f"{root} already holds a warehouse")
-        folder = Folder(spark, source)
-        original, names = cls(spark, folder.absolute()), folder.names()
-        borrowed = original._state["borrowed"]
-        for table in CORE_TABLES:
-            if original._folders(table):
-                home = original._home(table)
-                paths = [f"{home}/{name}" for name in original._folders(table)]
-                borrowed.setdefault(table.name, []).append(_loan(paths, **_base(table, home)))
-            elif f"{table.name}.parquet" in names and not original.version:
-                borrowed[table.name] = [_loan([table.path_in(original.root)])]
-        if not borrowed:
-            raise FileNotFoundError(f"{source} holds no tables")
-        warehouse._save({**warehouse._state, "borrowed": borrowed})
-        return warehouse
+        super().__init__(spark, root)
+        self._pointers = Folder(spark, f"{self.root}/_pointer")
+        self.reopen()
 
     @property
     def version(self) -> int:
-        return self._state["version"]
+        return self._pointer["version"]
 
     def reopen(self) -> None:
         """Catch up with what other jobs have published."""
-        self._state = self._latest_state()
+        self._pointer = self._latest_pointer()
 
     def mark(self, name: str) -> int | None:
         """The progress that was last published under ``name``."""
-        return self._state["marks"].get(name)
+        return self._pointer["marks"].get(name)
 
-    def read(self, table: Table, since: date | None = None) -> DataFrame:
-        """Read a table. Partitions that start before ``since`` may be left out."""
-        return self._read(table, lambda partition: not since or partition >= str(since))
+    def folders(self, table: Table) -> list[str]:
+        return self._pointer["folders"].get(table.name, [])
 
-    def read_partitions(self, table: Table, partitions: Collection[date]) -> DataFrame:
-        """Read exactly the named partitions."""
-        names = set(map(str, partitions))
-        rows = self._read(table, lambda partition: partition in names)
-        return rows.where(table.partition_value().isin(*partitions))
+    def holds(self, table: Table) -> bool:
+        return table.name in self._pointer["folders"]
 
-    def read_written_after(self, table: Table, version: int) -> DataFrame:
-        """Read only the current rows that were written, or rewritten, after ``version``."""
-        folders = [folder for folder, added in self._folders(table).items() if added > version]
-        return self._read_folders(table, folders)
+    def scan(self, table: Table) -> DataFrame:
+        return table.load(self.spark, self.root, self.folders(table))
 
-    def writes(self, table: Table) -> int:
-        """How many writes the table's current rows are spread over."""
-        return len(set(self._folders(table).values()))
+    def read_written_after(self, table: Table, version: int) -> DataFrame:
+        """Read the current rows that were written, or rewritten, after ``version``."""
+        rows = table.load(self.spark, self.root, self.folders(table))
+        return rows.where(f"write >= '{version + 1:08d}'").selectExpr(*table.columns)
 
     def publish(self, *changes: Change, marks: Mapping[str, int] | None = None) -> None:
         """Write the changes side by side, then make them and the ``marks`` visible in one step."""
-        with ThreadPoolExecutor() as pool:
-            in_this_job = inheritable_thread_target(self.spark)
-            writes = [pool.submit(in_this_job(self._write), change) for change in changes]
+        written = side_by_side(self.spark, [partial(self._write, change) for change in changes])
         with _PUBLISHING:
-            state = self._latest_state()
-            for name in (change.table.name for change in changes):
-                if _content(state, name) != _content(self._state, name):
-                    raise RuntimeError(f"another job has changed {name}; run this one again")
-            for change, write in zip(changes, writes):
-                if isinstance(change, Replace):
-                    _retire(state, change)
-                added = dict.fromkeys(write.result(), state["version"] + 1)
-                state["folders"].setdefault(change.table.name, {}).update(added)
-            state["marks"].update(marks or {})
-            self._save(state)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many small writes have scattered."""
-        self.publish(Replace(table, self.read(table)))
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """List past writes that the current version no longer reads, for a retention policy."""
-        used = {folder.partition("/")[0] for folder in self._folders(table)}
-        # A write that began after the latest one in use may belong to a job that is still running.
-        latest = max(used, default="")
-        home = Folder(self.spark, self._home(table))
-        writes = (name for name in home.names() if name.startswith("write="))
-        return [f"{home.path}/{name}" for name in writes if name < latest and name not in used]
-
-    def _folders(self, table: Table) -> dict[str, int]:
-        """The table's current folders, each with the version that added it."""
-        return self._state["folders"].get(table.name, {})
-
-    def _home(self, table: Table) -> str:
-        return f"{self.root}/{table.name}"
-
-    def _read(self, table: Table, is_wanted: Callable[[str], bool]) -> DataFrame:
-        def wanted(folders: Iterable[str]) -> list[str]:
-            dated = ((folder, _partition_of(folder)) for folder in folders)
-            return [folder for folder, partition in dated if not partition or is_wanted(partition)]
-
-        parts = [
-            self._read_loan(table, loan, paths)
-            for loan in self._state["borrowed"].get(table.name, [])
-            if (paths := wanted(loan["paths"]))
-        ]
-        if (folders := wanted(self._folders(table))) or not parts:
-            parts.append(self._read_folders(table, folders))
-        return union_all(parts)
-
-    def _read_loan(self, table: Table, loan: dict, paths: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(table.ddl).options(**loan["options"]).parquet(*paths)
-        if replaced := list(map(date.fromisoformat, loan["replaced"])):
-            rows = rows.where(~table.partition_value().isin(replaced))
-        return rows.selectExpr(*table.columns)
-
-    def _read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            return table.empty(self.spark)
-        home = self._home(table)
-        reader = self.spark.read.schema(f"{table.ddl}, write string").options(**_base(table, home))
-        rows = reader.parquet(*(f"{home}/{folder}" for folder in folders))
-        if table.key and len(folders) > 1:
-            rows = top_per_group(rows, table.key, [F.desc("write")], 1)
-        return rows.selectExpr(*table.columns)
+            pointer = self._latest_pointer()
+            for table, folders in zip((change.table for change in changes), written):
+                if pointer["folders"].get(table.name, []) != self.folders(table):
+                    raise RuntimeError(f"another job has changed {table.name}; run this one again")
+                pointer["folders"][table.name] = folders
+            pointer["marks"].update(marks or {})
+            pointer["version"] += 1
+            self._pointers.create_text(f"{pointer['version']:08d}.json", json.dumps(pointer))
+            self._pointer = pointer
 
     def _write(self, change: Change) -> list[str]:
-        """Write a change's rows to a new folder and return the folders that hold them."""
-        table = change.table
-        write = f"write={self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self._home(table)}/{write}"
-        if not table.partition:
-            change.rows.selectExpr(*table.columns).to(table.schema).write.parquet(path)
-            return [write]
-        is_dated = table.dated_by in (None, *change.rows.columns)
-        partition = table.partition_value() if is_dated else F.lit(ANY_MONTH)
-        stored = [column for column in table.schema if column.name != table.partition]
-        schema = StructType(stored).add(table.partition, "date")
-        placed = change.rows.withColumn(table.partition, partition)
-        rows = placed.selectExpr(*schema.names).to(schema)
-        if change.rebalance:
-            rows = rows.hint("rebalance", table.partition)
-        rows.write.partitionBy(table.partition).parquet(path)
-        return [f"{write}/{name}" for name in Folder(self.spark, path).names() if "=" in name]
-
-    def _latest_state(self) -> dict:
-        published = [name for name in self._versions.names() if name.endswith(".json")]
+        """Write a change's rows, and return the folders that the table consists of with them."""
+        table, kept = change.table, self.folders(change.table)
+        if isinstance(change, Replace):
+            kept = [] if change.partitions is None else table.outside(kept, change.partitions)
+        write = f"write={self._latest_pointer()['version'] + 1:08d}-{uuid.uuid4().hex[:8]}"
+        return kept + table.save(change.rows, self.root, write, kept, change.rebalance)
+
+    def _latest_pointer(self) -> dict:
+        published = [name for name in self._pointers.names() if name.endswith(".json")]
         if not published:
-            return {"version": 0, "borrowed": {}, "folders": {}, "marks": {}}
-        return json.loads(self._versions.read_text(published[-1]))
-
-    def _save(self, state: dict) -> None:
-        state["version"] += 1
-        self._versions.create_text(f"{state['version']:08d}.json", json.dumps(state, indent=1))
-        self._state = state
-
-
-def _base(table: Table, home: str) -> dict[str, str]:
-    """The option under which folder names become columns, if the table needs any of them."""
-    return {"basePath": home} if table.key or table.partition in table.columns else {}
-
-
-def _loan(paths: list[str], **options: str) -> dict:
-    """Borrowed files, with the partitions of theirs that have been replaced since."""
-    return {"paths": paths, "options": options, "replaced": []}
-
-
-def _content(state: dict, name: str) -> tuple[list, dict]:
-    return state["borrowed"].get(name, []), state["folders"].get(name, {})
-
-
-def _retire(state: dict, change: Replace) -> None:
-    """Take what a change replaces out of a version."""
-    name = change.table.name
-    if change.partitions is None:
-        state["borrowed"].pop(name, None)
-        state["folders"].pop(name, None)
-        return
-    replaced = set(map(str, change.partitions))
-    state["folders"][name] = {
-        folder: added
-        for folder, added in state["folders"].get(name, {}).items()
-        if _partition_of(folder) not in replaced
-    }
-    for loan in state["borrowed"].get(name, []):
-        loan["replaced"] = sorted(replaced.union(loan["replaced"]))
+            return {"version": 0, "folders": {}, "marks": {}}
+        return json.loads(self._pointers.read_text(published[-1]))
 
 
-def _partition_of(folder: str) -> str:
-    """The date in a partition's folder name; empty for any other folder."""
-    found = re.search(r"=(\d{4}-\d\d-\d\d)$", folder)
-    return found[1] if found else ""
+def open_tables(spark: SparkSession, folder: str) -> TableSet:
+    """The warehouse in a folder, or else the plain exports there."""
+    warehouse = Warehouse(spark, folder)
+    return warehouse if warehouse.version else Exports(spark, folder)

@@ -7,11 +7,10 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hirelake.plans.writes import upserted_rows
+from hirelake.session import counted_checkpoint
 from hirelake.sources.tables import Table, no_rows
-from hirelake.sources.warehouse import Append, Warehouse
-
-# A keyed table is merged into one write when its rows are spread over this many.
-COMPACT_AT_WRITES = 16
+from hirelake.sources.warehouse import Warehouse
 
 
 def stream_table(
@@ -55,8 +54,8 @@ def on_each_increment(
 
 def upsert(
     warehouse: Warehouse, table: Table, rows: DataFrame, marks: Mapping[str, int] | None = None
-) -> None:
-    """Insert or replace rows of a keyed table, writing only those. Repeating it is harmless."""
-    if warehouse.writes(table) >= COMPACT_AT_WRITES:
-        warehouse.compact(table)
-    warehouse.publish(Append(table, rows), marks=marks)
+) -> DataFrame:
+    """Insert or replace rows of a keyed table, and return them. Repeating it is harmless."""
+    rows, count = counted_checkpoint(rows)
+    warehouse.publish(upserted_rows(warehouse, table, rows, count), marks=marks)
+    return rows

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirelake.functions.dates import instant
+from hirelake.plans.daily_counts import update_daily_counts
 from hirelake.plans.ingest import load_responses
 from hirelake.plans.rollups import refresh_rollups
 from hirelake.sources.landing import stream_responses
@@ -31,13 +32,15 @@ def incremental_ingest(
     """Load newly landed files and refresh the rollups, increment by increment.
 
     Runs must land whole and in order. The stream keeps no state but its list of files read: the
-    postings table remembers every id and hash, so nothing is ever too late, and an increment that
-    is replayed after a failure adds nothing twice. A backlog is loaded in parts of about
+    register remembers every id and hash, so nothing is ever too late, and an increment that is
+    replayed after a failure adds nothing twice. Each load adds to the daily counts, and skill
+    trends are refreshed from those without the postings. A backlog is loaded in parts of about
     ``load_size`` responses, cut only between runs.
     """
 
     def load(responses: DataFrame, _: int) -> None:
         warehouse, now = Warehouse(spark, warehouse_root), clock()
+        update_daily_counts(warehouse)
         for first, last in _run_spans(responses, load_size):
             load_responses(warehouse, responses.where(F.col("run_id").between(first, last)), now)
         refresh_rollups(warehouse, instant(now).date(), now)

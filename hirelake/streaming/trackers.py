@@ -17,13 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from hirelake import session
 from hirelake.functions.dates import utc_date, week_start
 from hirelake.functions.postings import is_open, is_real, posted_within
-from hirelake.operators.duplicates import SOURCE_KEY
+from hirelake.operators.duplicates import SOURCE_KEY, flag_known
 from hirelake.operators.signals import daily_company_postings, hiring_peaks
 from hirelake.operators.skills import skill_mentions
 from hirelake.operators.trends import SEGMENT
-from hirelake.scale.joins import join_groups, prune_to_keys
+from hirelake.plans.register import open_register
+from hirelake.scale.joins import join_groups
 from hirelake.scale.partitions import thin_out_copies
-from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, SKILL_ALIASES, Table
+from hirelake.sources.tables import COMPANIES, SKILL_ALIASES, Table
 from hirelake.sources.warehouse import Replace, Warehouse
 from hirelake.streaming.increments import on_each_increment, upsert
 
@@ -53,6 +54,8 @@ CURRENT_SKILL_COUNTS = Table(
 DAILY_COMPANY_POSTINGS = Table(
     "daily_company_postings",
     "company_id string, day date, postings bigint",
+    partition="month",
+    derive_partition=lambda: F.trunc("day", "month"),
     key=("company_id", "day"),
 )
 HIRING_PEAKS = Table(
@@ -68,7 +71,7 @@ def track_new_postings(
 ) -> StreamingQuery:
     """Keep ``new_postings``: each source id that the warehouse lacks, with its sightings.
 
-    Sightings are merged per id before the check against stored postings, so an id that is fetched
+    Sightings are merged per id before the check against the register, so an id that is fetched
     over and over is no hot key there.
     """
     first = F.min(F.struct(F.col("arrival").alias("first_arrival"), "title_raw", "posted_at"))
@@ -90,9 +93,9 @@ def track_new_postings(
 
     def keep_unknown(changed: DataFrame, _: int) -> None:
         warehouse.reopen()
-        changed = session.checkpoint(changed)
-        stored = prune_to_keys(warehouse.read(JOB_POSTINGS), changed, SOURCE_KEY, changed.count())
-        upsert(warehouse, NEW_POSTINGS, changed.join(stored, list(SOURCE_KEY), "left_anti"))
+        by_id_alone = changed.withColumn("content_hash", F.lit(None).cast("string"))
+        flagged = flag_known(by_id_alone, open_register(warehouse))
+        upsert(warehouse, NEW_POSTINGS, flagged.where(F.isnull("job_with_id")))
 
     return on_each_increment(sightings, keep_unknown, checkpoint, every)
 
@@ -190,8 +193,7 @@ def track_hiring_peaks(
     """
 
     def rework(changed_days: DataFrame, _: int) -> None:
-        upsert(warehouse, DAILY_COMPANY_POSTINGS, changed_days)
-        written = warehouse.read_written_after(DAILY_COMPANY_POSTINGS, warehouse.version - 1)
+        written = upsert(warehouse, DAILY_COMPANY_POSTINGS, changed_days)
         changed = written.select("company_id").distinct()
         days = warehouse.read(DAILY_COMPANY_POSTINGS).join(changed, "company_id", "left_semi")
         upsert(warehouse, HIRING_PEAKS, hiring_peaks(days, warehouse.read(COMPANIES)))

@@ -32,6 +32,7 @@ DEFAULT_EMPLOYMENT = "full_time"
 # Look-back lengths, in days, of the two rollup tables.
 SKILL_WINDOWS = (7, 30, 90, 365)
 COMPANY_WINDOWS = (30, 90, 365)
+LONGEST_ROLLUP_WINDOW = max(*SKILL_WINDOWS, *COMPANY_WINDOWS)
 
 
 def require_one_of(name: str, value: object, allowed: Collection[object]) -> None:

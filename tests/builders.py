@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -13,8 +14,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from hirelake.sources.table_sets import Exports
 from hirelake.sources.tables import CORE_TABLES, Table
-from hirelake.sources.warehouse import Warehouse
+from hirelake.sources.warehouse import Replace, Warehouse
 
 NOW = datetime(2026, 3, 31, 12, tzinfo=UTC)
 TODAY = NOW.date()
@@ -93,8 +95,31 @@ def backdate(files: Iterable[Path], days: int = 365) -> None:
 
 
 def warehouse_with(folder: Path, **rows: Iterable[dict]) -> Warehouse:
-    source = exports(folder / "exports", **rows)
-    return Warehouse.copy_of(SparkSession.active(), source, str(folder / "warehouse"))
+    """A warehouse whose first version holds the named tables and no other."""
+    source = Exports(SparkSession.active(), exports(folder / "exports", **rows))
+    warehouse = Warehouse(source.spark, str(folder / "warehouse"))
+    warehouse.publish(*(Replace(t, source.scan(t)) for t in CORE_TABLES if t.name in rows))
+    return warehouse
+
+
+@contextmanager
+def unreadable(warehouse: Warehouse, *tables: Table, before: str = "~") -> Iterator[None]:
+    """Corrupt the tables' files on purpose for a while, so that any job that opens one fails.
+
+    With ``before``, only the partitions that sort before it are corrupted.
+    """
+    contents = {
+        file: file.read_bytes()
+        for table in tables
+        for file in Path(warehouse.root, table.name).rglob("*.parquet")
+        if file.parent.name.partition("=")[2] < before
+    }
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
 
 
 def tags(**skills_by_job: str) -> list[dict]:

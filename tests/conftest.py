@@ -1,25 +1,28 @@
 from __future__ import annotations
 
 import os
+import shutil
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from hirelake.plans.importing import import_warehouse
 from hirelake.session import get_spark
 from hirelake.sources.tables import Table
 from hirelake.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark():
+def spark(tmp_path_factory):
     session = get_spark(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -38,6 +41,19 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def imported_once(spark, data_dir, tmp_path_factory) -> Path:
+    root = tmp_path_factory.mktemp("imported")
+    import_warehouse(spark, data_dir, str(root))
+    return root
+
+
+@pytest.fixture
+def imported(spark, imported_once, tmp_path) -> Warehouse:
+    """The given tables as a warehouse of the test's own."""
+    return Warehouse(spark, str(shutil.copytree(imported_once, tmp_path / "imported")))
+
+
 @pytest.fixture
 def session_settings(spark):
     """Change session settings for the length of one test."""
@@ -71,7 +87,8 @@ def executed_plans(spark, monkeypatch) -> list[str]:
 
     for action in ("checkpoint", "collect", "count", "isEmpty", "toArrow"):
         record(type(spark.range(0)), action)
-    record(DataFrameWriter, "parquet")
+    for action in ("parquet", "saveAsTable"):
+        record(DataFrameWriter, action)
     return plans
 
 

@@ -1,6 +1,7 @@
 """Whole loads: repeated, in pieces, interrupted, and as a stream."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from hirelake.plans.quarantine import REJECTED_RECORDS, UNREADABLE_RESPONSES
 from hirelake.queries import loads
 from hirelake.queries.definitions import sql_of
 from hirelake.queries.feeds import union_feeds
+from hirelake.scale.joins import MAX_BROADCAST_ROWS
 from hirelake.sources import tables
 from hirelake.sources.landing import land_responses
 from hirelake.sources.warehouse import Warehouse
@@ -107,14 +109,23 @@ def test_pieces_a_stop_and_a_repeat_end_like_one_load(tmp_path, raw, loaded, sto
     assert_same_tables(warehouse, loaded[0], LOADED_TABLES)
 
 
-def test_skipped_records_leave_before_their_descriptions_are_shuffled(spark, tmp_path):
+@pytest.mark.parametrize("count", [3, MAX_BROADCAST_ROWS + 1])
+def test_skipped_records_leave_before_their_descriptions_are_shuffled(spark, tmp_path, count):
     validated = validate_postings(tables.RAW_POSTINGS.read(spark, exports(tmp_path)))
     outcomes = spark.range(3).selectExpr(
         "id AS arrival", "'inserted' AS outcome", "'c' AS company_id", "'h' AS content_hash"
     )
-    tree = plan_of(inserted_records(validated, outcomes)).split("\n\n")[0]
+    tree = plan_of(inserted_records(validated, outcomes, count)).split("\n\n")[0]
 
-    assert tree.count("- Exchange") == 1 and tree.index("- Exchange") < tree.index("LeftSemi")
+    assert tree.count("- Exchange") == 1 and tree.index("- Exchange") < tree.index("HashJoin")
+
+
+def test_a_load_takes_few_jobs_and_no_python(spark, data_dir, executed_plans):
+    spark.sparkContext.setJobGroup("one load", "one load")
+    loads.ingest_postings(spark, data_dir).collect()
+
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one load")) <= 40
+    assert not re.search("Python|Arrow", "".join(executed_plans))
 
 
 @pytest.mark.filterwarnings("error::hirelake.plans.ingest.EmptyRulesWarning")

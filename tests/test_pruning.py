@@ -1,39 +1,15 @@
 """Reports and refreshes on a partitioned warehouse open only the partitions that they need."""
 
-import re
-from datetime import timedelta
-
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.errors import AnalysisException
 
-from hirelake.plans import maintenance, rollups
+from hirelake.plans import rollups
 from hirelake.queries.catalog import all_queries
 from hirelake.queries.inputs import working_copy
-from hirelake.sources.tables import COMPANY_SIGNALS, JOB_POSTINGS, JOB_SKILLS, SKILL_TRENDS
+from hirelake.sources.tables import COMPANY_SIGNALS, JOB_POSTINGS, JOB_SKILLS
 from hirelake.sources.warehouse import Append
-from tests.builders import TODAY, ago, frame, tags, warehouse_with
-from tests.comparing import assert_same_rows, plan_of, values
-
-
-@pytest.fixture(scope="module")
-def partitioned(spark, data_dir):
-    warehouse = working_copy(spark, data_dir)
-    for table in (JOB_POSTINGS, JOB_SKILLS):
-        maintenance.compact_table(warehouse, table)
-    return warehouse.root
-
-
-@pytest.fixture
-def listed_months(monkeypatch):
-    """The posting months whose folders are handed to a reader during the test."""
-    months, read = set(), DataFrameReader.parquet
-
-    def recorded(reader, *paths, **options):
-        months.update(re.findall(r"posted_month=(\d+-\d+)", " ".join(paths)))
-        return read(reader, *paths, **options)
-
-    monkeypatch.setattr(DataFrameReader, "parquet", recorded)
-    return months
+from tests.builders import TODAY, frame, tags, unreadable
+from tests.comparing import assert_same_rows, plan_of, scans_of
 
 
 @pytest.mark.parametrize(
@@ -50,32 +26,31 @@ def listed_months(monkeypatch):
         ("salary_benchmarks", "2025-03"),
         ("skill_salary_premium", "2025-03"),
         ("refresh_skill_trends", "2025-03"),
+        ("refresh_company_signals", "2025-03"),
     ],
 )
-def test_a_window_lists_only_its_months(
-    spark, data_dir, partitioned, listed_months, name, first_month
-):
+def test_a_window_opens_only_its_months(spark, data_dir, imported, name, first_month):
     query = all_queries()[name]
+    with unreadable(imported, JOB_POSTINGS, JOB_SKILLS, before=first_month):
+        assert_same_rows(query(spark, imported.root), query(spark, data_dir))
+
+
+def test_months_are_left_out_by_a_partition_filter(spark, imported):
+    plan = plan_of(all_queries()["weekly_history"](spark, imported.root))
+    (pruning,) = (line for line in plan.splitlines() if line.startswith("PartitionFilters"))
 
-    assert_same_rows(query(spark, partitioned), query(spark, data_dir))
-    assert min(listed_months) == first_month
+    assert "posted_month" in pruning and ">= 2025-12-01" in pruning
 
 
-@pytest.mark.parametrize("name", ["family_skill_ranking", "company_profiles"])
-def test_full_rows_come_only_from_the_latest_periods(spark, tmp_path, name):
-    ages = {"HR": (0, 1, 2), "Sales": (2, 3)}
-    snapshots = [(owner, TODAY - timedelta(age)) for owner in ages for age in ages[owner]]
-    warehouse = warehouse_with(
-        tmp_path,
-        skill_trends=[{"title_family": owner, "period": day} for owner, day in snapshots],
-        company_signals=[{"company_id": owner, "period": day} for owner, day in snapshots],
-    )
-    for table in (SKILL_TRENDS, COMPANY_SIGNALS):
-        warehouse.compact(table)
-    plan = plan_of(all_queries()[name](spark, warehouse.root))
+@pytest.mark.parametrize("name", ["search_postings", "result_counts", "company_directory"])
+def test_all_pages_and_totals_come_from_one_scan(spark, data_dir, executed_plans, name):
+    all_queries()[name](spark, data_dir).collect()
+    assert scans_of("job_postings", executed_plans) == 1
 
-    (pruning,) = re.findall("PartitionFilters: .*", plan)
-    assert set(re.findall(r"2026-03-\d\d", pruning)) == {"2026-03-29", "2026-03-31"}
+
+def test_company_signals_alone_scan_the_year_once(spark, data_dir, executed_plans):
+    rollups.refresh_rollups(working_copy(spark, data_dir), TODAY, rollups=[COMPANY_SIGNALS])
+    assert scans_of("job_postings", executed_plans) == scans_of("job_skills", executed_plans) == 1
 
 
 def test_a_search_pushes_the_ids_of_its_page_down(spark, data_dir):
@@ -84,14 +59,6 @@ def test_a_search_pushes_the_ids_of_its_page_down(spark, data_dir):
     assert "In(job_id" in plan and "In(company_id" in plan and "job_postings" not in plan
 
 
-def test_skills_written_without_a_date_reach_every_refresh(tmp_path):
-    warehouse = warehouse_with(
-        tmp_path, job_postings=[{}, {"posted_at": ago(500)}], job_skills=tags(j1="SQL", j2="Old")
-    )
-    maintenance.compact_table(warehouse, JOB_SKILLS)
-    warehouse.publish(Append(JOB_SKILLS, frame(JOB_SKILLS, tags(j1="Edited"))))
-    rollups.refresh_rollups(warehouse, TODAY, rollups=[SKILL_TRENDS])
-
-    recent = warehouse.read(JOB_SKILLS, since=TODAY.replace(day=1))
-    assert values(recent, "skill_name") == ["Edited", "SQL"]
-    assert set(values(warehouse.read(SKILL_TRENDS), "skill_name")) == {"Edited", "SQL"}
+def test_skills_are_not_stored_without_their_month(imported):
+    with pytest.raises(AnalysisException, match="posted_at"):
+        imported.publish(Append(JOB_SKILLS, frame(JOB_SKILLS, tags(j1="SQL"))))

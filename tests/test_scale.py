@@ -6,10 +6,11 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from hirelake.operators.duplicates import flag_known
+from hirelake.operators.duplicates import flag_known, register_entries
 from hirelake.scale import claims, joins, ranking
 from hirelake.scale.claims import first_claims
 from hirelake.scale.components import connected_components
+from hirelake.scale.paging import counted_pages
 from hirelake.scale.partitions import thin_out_copies
 from hirelake.scale.percentiles import exact_percentiles
 from hirelake.sources.tables import JOB_POSTINGS, Table
@@ -46,7 +47,7 @@ def tangle(size):
 
 @pytest.mark.parametrize(
     ("keys", "block_rows"),
-    [([], 10), (chain(3), 10), (chain(5000), 10_000), (chain(900), 400), (tangle(900), 40)],
+    [([], 10), (chain(3), 10), (chain(50_000), 100_000), (chain(900), 400), (tangle(900), 40)],
     ids=["empty", "short chain", "long chain", "chain across blocks", "hot key across blocks"],
 )
 def test_first_claims_equal_a_sequential_walk(keys, block_rows):
@@ -100,7 +101,7 @@ def test_keys_that_match_nothing_stay_spread_over_the_tasks(spark, session_setti
         "if(id % 3 = 0, null, 'h' || id) AS content_hash",
     )
     stored = frame(JOB_POSTINGS, [{"content_hash": "h2"}])
-    flagged = flag_known(batch, stored)
+    flagged = flag_known(batch, register_entries(stored))
 
     assert largest_share_of_a_task(flagged) < 0.2
     assert tuples(flagged.where("id < 3"), "id", "job_with_id", "job_with_content") == [
@@ -172,6 +173,29 @@ def test_positions_run_through_a_group_that_spans_many_slices():
     }
 
 
+def test_each_row_gets_the_value_before_it_across_slices(spark):
+    rows = spark.range(900).selectExpr("id", "if(id < 700, null, id DIV 100) AS g", "-id AS v")
+    before = mapping(ranking.with_previous(rows, "before", "v", ["id"], ["g"]), "id", "before")
+    assert before == {n: None if n in (0, 700, 800) else 1 - n for n in range(900)}
+
+
+@pytest.mark.parametrize("offset", [0, ranking.SHALLOW_GROUP_ROWS])
+def test_totals_count_all_matches_whatever_the_page_shows(spark, offset):
+    matches = spark.range(3000).selectExpr("id", "if(id < 10, 1, 3) AS request")
+    rows, totals = counted_pages(matches, 3, ["id"], 1, offset, remaining=F.col("id") >= 50)
+
+    assert totals == [10, 0, 2990]
+    assert tuples(rows) == [(50 + offset, 3, offset + 1, 2990)]
+    assert counted_pages(matches.where("id < 0"), 2, ["id"], 1, offset).totals == [0, 0]
+
+
+def test_totals_stay_right_when_tasks_run_twice(spark, monkeypatch):
+    # A range sort runs every task twice, as the loss of all executors would.
+    monkeypatch.setattr(ranking, "SHALLOW_GROUP_ROWS", 0)
+    matches = spark.range(500).withColumn("request", F.lit(1))
+    assert counted_pages(matches, 1, ["id"], 5).totals == [500]
+
+
 @pytest.mark.parametrize("offset", [5, ranking.SHALLOW_PAGE_ROWS + 5])
 def test_shallow_and_deep_pages(spark, offset):
     page = ranking.page_of(spark.range(20_000), [F.desc("id")], 3, offset)

@@ -12,7 +12,6 @@ import pytest
 
 from hirelake.queries.catalog import all_queries
 from hirelake.queries.definitions import sql_of
-from hirelake.queries.inputs import working_copy
 from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, RAW_POSTINGS
 from hirelake.sources.warehouse import Warehouse
 from hirelake.streaming import trackers
@@ -52,9 +51,9 @@ class DiesAfterPublishing(Warehouse):
 
 
 @pytest.mark.parametrize("name", TRACKERS)
-def test_tracker_counts_everything_once(spark, data_dir, tmp_path, name):
+def test_tracker_counts_everything_once(spark, data_dir, imported, tmp_path, name):
     tracker, result, *sources = TRACKERS[name]
-    root = working_copy(spark, data_dir).root
+    root = imported.root
 
     def deliver_and_catch_up(increment, warehouse):
         for table in sources:

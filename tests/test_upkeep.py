@@ -169,7 +169,7 @@ def test_replies_are_stored_wave_by_wave_unless_the_run_is_dry(tmp_path):
     assert (tuples(preview.tally), warehouse.version) == ([("HR", 7, 1)], 1)
 
     reclassify.request_labels(warehouse, model, NOW, limit=5, batch_size=1, concurrency=1)
-    assert warehouse.writes(CLASSIFIER_REPLIES) == 2
+    assert len(warehouse.folders(CLASSIFIER_REPLIES)) == 2
     rest = reclassify.request_labels(warehouse, model, NOW, resume=True)
     assert tuples(rest, "batch_id", "job_ids") == [(6, ["j6", "j7"])]
 

@@ -1,4 +1,4 @@
-"""Publishing changes, copying a warehouse and finding the shared folder."""
+"""Publishing changes, trying them out on a copy, and finding the shared folder."""
 
 from datetime import date
 from pathlib import Path
@@ -6,8 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from hirelake.plans.maintenance import compact_table, unused_folders
 from hirelake.plans.writes import append_new_rows, update_postings
-from hirelake.session import checkpoint, scratch_folder, shared_folder
+from hirelake.queries.inputs import working_copy
+from hirelake.session import checkpoint, counted_checkpoint, scratch_folder, shared_folder
 from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, SKILL_TRENDS, Table
 from hirelake.sources.warehouse import Append, Replace, Warehouse
 from hirelake.streaming import increments
@@ -16,6 +18,7 @@ from tests.comparing import assert_same_rows, mapping, tuples, values
 
 MONDAY, TUESDAY = date(2026, 3, 30), date(2026, 3, 31)
 COUNTS = Table("counts", "name string, total int", key=("name",))
+DATED_COUNTS = Table("counts", f"{COUNTS.ddl}, day date", partition="day", key=("name",))
 
 
 def trends(**period_by_id):
@@ -27,18 +30,18 @@ def reopened(warehouse):
 
 
 def test_replacing_a_partition_touches_no_other_and_not_the_source(spark, tmp_path):
-    warehouse = warehouse_with(tmp_path, skill_trends=trends(kept=MONDAY, borrowed=TUESDAY))
+    warehouse = warehouse_with(tmp_path, skill_trends=trends(kept=MONDAY, imported=TUESDAY))
     for name in ("first", "second"):
         rows = frame(SKILL_TRENDS, trends(**{name: TUESDAY}))
         warehouse.publish(Replace(SKILL_TRENDS, rows, [TUESDAY]))
-    copy = Warehouse.copy_of(spark, warehouse.root, str(tmp_path / "copy"))
+    copy = working_copy(spark, warehouse.root)
     assert_same_rows(copy.read(SKILL_TRENDS), warehouse.read(SKILL_TRENDS))
 
     copy.publish(Replace(SKILL_TRENDS, frame(SKILL_TRENDS), [TUESDAY]))
     assert values(copy.read(SKILL_TRENDS), "trend_id") == ["kept"]
     assert values(reopened(warehouse).read(SKILL_TRENDS), "trend_id") == ["kept", "second"]
     assert SKILL_TRENDS.read(spark, str(tmp_path / "exports")).count() == 2
-    assert len(warehouse.unused_folders(SKILL_TRENDS)) == 1
+    assert len(unused_folders(warehouse, SKILL_TRENDS)) == 2
 
 
 def test_a_stop_between_writes_shows_neither_of_them(tmp_path, stopped_after_writing):
@@ -91,17 +94,41 @@ def test_an_update_rewrites_only_its_months_and_columns(tmp_path):
     }
     assert_same_rows(after.drop("title_family"), before.drop("title_family"))
     assert values(warehouse.read_written_after(JOB_POSTINGS, 1), "job_id") == ["j1", "j2", "j4"]
+    with pytest.raises(ValueError, match="content_hash cannot be updated"):
+        update_postings(warehouse, after, ["content_hash"])
 
 
-def test_upserts_keep_the_latest_row_per_key_across_compaction(tmp_path, monkeypatch):
-    monkeypatch.setattr(increments, "COMPACT_AT_WRITES", 2)
+def test_upserts_leave_one_folder_with_the_latest_row_per_key(spark, tmp_path):
     warehouse = warehouse_with(tmp_path)
     for total, names in enumerate([("a", "b", None), ("a", None), ("a",)]):
         rows = frame(COUNTS, [{"name": name, "total": total} for name in names])
         increments.upsert(warehouse, COUNTS, rows)
 
-    assert tuples(warehouse.read(COUNTS)) == [(None, 1), ("a", 2), ("b", 0)]
-    assert warehouse.writes(COUNTS) == 2
+    (folder,) = warehouse.folders(COUNTS)
+    plainly_read = spark.read.parquet(f"{warehouse.root}/counts/{folder}")
+    assert tuples(warehouse.read(COUNTS)) == tuples(plainly_read) == [(None, 1), ("a", 2), ("b", 0)]
+
+
+def test_an_upsert_rewrites_only_the_partitions_that_gain_or_lose_a_row(tmp_path):
+    warehouse = warehouse_with(tmp_path)
+    for days in ({"stays": MONDAY, "moves": None, "beside": None}, {"moves": TUESDAY}):
+        rows = frame(DATED_COUNTS, [{"name": name, "day": day} for name, day in days.items()])
+        increments.upsert(warehouse, DATED_COUNTS, rows)
+    assert values(warehouse.read_written_after(DATED_COUNTS, 2), "name") == ["beside", "moves"]
+
+    compact_table(warehouse, DATED_COUNTS)
+    days = mapping(warehouse.read_written_after(DATED_COUNTS, 3), "name", "day")
+    assert days == {"stays": MONDAY, "moves": TUESDAY, "beside": None}
+
+
+@pytest.mark.parametrize("rows", [0, 70])
+def test_a_checkpoint_is_counted_by_the_job_that_writes_it(spark, rows):
+    group = f"counting {rows} rows"
+    spark.sparkContext.setJobGroup(group, group)
+    stored, count = counted_checkpoint(spark.range(100).where(f"id < {rows}"))
+
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
+    assert count == rows == stored.count()
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
