@@ -15,20 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.functions.dates import instant
 from hirelake.operators.classification import BATCH_SIZE
 from hirelake.operators.monitoring import board_fetch_health
-from hirelake.plans import ingest, maintenance, mergers, reclassify, rollups
+from hirelake.plans import archive, importing, ingest, maintenance, mergers, reclassify, rollups
+from hirelake.plans.daily_counts import update_daily_counts
+from hirelake.plans.register import POSTING_REGISTER
+from hirelake.plans.revisions import POSTING_SIGHTINGS, record_revisions
 from hirelake.queries import requests
 from hirelake.queries.catalog import all_queries
 from hirelake.queries.monitoring import check_warehouse
 from hirelake.session import get_spark
 from hirelake.sources.boards import BOARDS_BY_NAME
-from hirelake.sources.landing import land_responses, read_response_files, read_responses
+from hirelake.sources.landing import land_response_files, read_responses
 from hirelake.sources.tables import CORE_TABLES, HAND_KEPT_TABLES, RAW_POSTINGS
 from hirelake.sources.warehouse import Replace, Warehouse
 from hirelake.streaming.ingest import incremental_ingest
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
-_TABLES = {table.name: table for table in CORE_TABLES}
+_TABLES = {table.name: table for table in (*CORE_TABLES, POSTING_REGISTER, POSTING_SIGHTINGS)}
 
 
 def _now(args: Namespace) -> datetime:
@@ -46,9 +49,10 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(RAW_POSTINGS.ddl).parquet(args.records)
 
 
-def _init(spark: SparkSession, args: Namespace) -> None:
-    """Start a warehouse from a folder of <table>.parquet exports, without copying them."""
-    Warehouse.copy_of(spark, args.exports, args.warehouse)
+def _init(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Import a folder of <table>.parquet exports, and verify rows and keys month by month."""
+    stored = importing.import_warehouse(spark, args.exports, args.warehouse)
+    return stored.orderBy("table_name", "month_start")
 
 
 def _import_list(spark: SparkSession, args: Namespace) -> None:
@@ -60,9 +64,9 @@ def _import_list(spark: SparkSession, args: Namespace) -> None:
     Warehouse(spark, args.warehouse).publish(Replace(table, rows))
 
 
-def _land(spark: SparkSession, args: Namespace) -> None:
-    """Bundle response bodies that were saved one per file into a landing folder."""
-    land_responses(read_response_files(spark, args.files), args.landing)
+def _land(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bundle response bodies saved one per file into a landing folder, and list misnamed files."""
+    return land_response_files(spark, args.files, args.landing).select("path", "reason")
 
 
 def _health(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -145,11 +149,28 @@ def _flag_duplicates(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.flag_near_duplicates(_open(spark, args)).groupBy().count()
 
 
+def _recount(spark: SparkSession, args: Namespace) -> None:
+    """Recount the days whose postings were edited, or start keeping daily counts."""
+    days = update_daily_counts(_open(spark, args))
+    print(f"recounted days: {'all' if days is None else len(days)}")
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move closed postings that no rollup reaches, and their skills, to the archive."""
+    cut_off = args.before or archive.rollup_horizon(_now(args).date())
+    print(f"archived postings: {archive.archive_old_postings(_open(spark, args), cut_off)}")
+
+
+def _record_revisions(spark: SparkSession, args: Namespace) -> None:
+    """Add Parquet records in the raw shape to the history of edits."""
+    print(f"new sightings: {record_revisions(_open(spark, args), _records(spark, args))}")
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a table's many small writes, and list the folders that it no longer uses."""
     warehouse, table = _open(spark, args), _TABLES[args.table]
     maintenance.compact_table(warehouse, table)
-    print(*warehouse.unused_folders(table), sep="\n")
+    print(*maintenance.unused_folders(warehouse, table), sep="\n")
 
 
 def _merge_companies(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -230,6 +251,10 @@ def _parser() -> argparse.ArgumentParser:
     command("expire", _expire, "warehouse", "records")
     command("flag-duplicates", _flag_duplicates, "warehouse")
     command("merge-companies", _merge_companies, "warehouse")
+    command("recount", _recount, "warehouse")
+    options = command("archive", _archive, "warehouse")
+    options.add_argument("--before", type=datetime.fromisoformat, help="another UTC cut-off")
+    command("record-revisions", _record_revisions, "warehouse", "records")
     command("check", _check, "folder")
     command("compact", _compact, "warehouse").add_argument("table", choices=_TABLES)
 

@@ -17,6 +17,7 @@ TOPICS = (
     "records",
     "rollups",
     "upkeep",
+    "storage",
     *REPORT_TOPICS,
     "requests",
     "streams",

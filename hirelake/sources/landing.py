@@ -2,7 +2,7 @@
 
 Each response is a row of ``feed_responses``: the JSON or RSS body, with what the request asked
 for. Responses are bundled into Parquet files, because a file per response would mean billions of
-small files. Crawlers that do write one file per response are read by ``read_response_files``.
+small files. Crawlers that do write one file per response are served by ``land_response_files``.
 """
 
 from __future__ import annotations
@@ -36,11 +36,25 @@ def stream_responses(spark: SparkSession, landing: str) -> DataFrame:
     return FEED_RESPONSES.stream(spark, landing)
 
 
+def land_response_files(spark: SparkSession, folder: str, landing: str) -> DataFrame:
+    """Land bodies that were saved one per file, and return the files that had to be set aside.
+
+    Those are kept with their ``path``, ``body`` and ``reason`` under ``_quarantine`` in the landing
+    folder, where no load looks.
+    """
+    files = read_response_files(spark, folder)
+    quarantine = f"{landing.rstrip('/')}/_quarantine/delivery-{uuid.uuid4().hex}"
+    files.where(F.isnotnull("reason")).write.parquet(quarantine)
+    land_responses(files.where(F.isnull("reason")), landing)
+    return spark.read.schema(files.schema).parquet(quarantine)
+
+
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read bodies saved one per file, as ``board=adzuna/run_id=7/country=gb/1234.json``.
 
     The file name is the response id and its modification time the fetch time. ``country``,
     ``search_text`` and ``search_location`` folders are optional, and their values URL-encoded.
+    Every file gives a row with its ``path``, and with a ``reason`` if that does not identify it.
     """
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
 
@@ -50,10 +64,16 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     def request_field(name: str):
         return F.try_url_decode(from_path(f".*/{name}=([^/]*)/")).alias(name)
 
+    reason = (
+        F.when(F.isnull("board"), "no board folder")
+        .when(F.isnull("run_id"), "no numbered run folder")
+        .when(F.isnull("response_id"), "file name is not a number")
+    )
     return files.select(
+        "path",
         from_path(r"/(\d+)\.\w+$").try_cast("bigint").alias("response_id"),
         request_field("run_id").try_cast("bigint").alias("run_id"),
         *map(request_field, ("board", "country", "search_text", "search_location")),
         F.col("modificationTime").alias("fetched_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    ).dropna(subset=["response_id", "run_id", "board"])
+    ).withColumn("reason", reason)

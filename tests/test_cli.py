@@ -54,6 +54,10 @@ def test_every_maintenance_command_runs(tmp_path, data_root, capsys):
         (("retag", warehouse), "added"),
         (("expire", warehouse, records), "was_active"),
         (("flag-duplicates", warehouse), "count"),
+        (("recount", warehouse), "recounted days"),
+        (("archive", warehouse), "archived postings"),
+        (("record-revisions", warehouse, records), "new sightings"),
+        (("compact", warehouse, "posting_register"), "write="),
         (("compact", warehouse, "job_postings"), "write="),
     ]:
         run(*command)

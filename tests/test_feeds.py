@@ -294,8 +294,16 @@ def test_single_files_are_landed_with_their_request(spark, tmp_path):
     saved.parent.mkdir(parents=True)
     saved.write_text('{"jobs_results":\n[]}')
     folder = str(tmp_path.with_name(f"{tmp_path.name}-landing"))
-    landing.land_responses(landing.read_response_files(spark, str(tmp_path)), folder)
-
+    for misplaced in ("board=wwr/run_id=1/notes.txt", "board=wwr/run_id=x/3.xml", "4.json"):
+        (tmp_path / misplaced).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / misplaced).write_text(misplaced)
+    set_aside = landing.land_response_files(spark, str(tmp_path), folder)
+
+    assert tuples(set_aside, "body", "reason") == [
+        ("4.json", "no board folder"),
+        ("board=wwr/run_id=1/notes.txt", "file name is not a number"),
+        ("board=wwr/run_id=x/3.xml", "no numbered run folder"),
+    ]
     assert tuples(landing.read_responses(spark, folder).drop("fetched_at")) == [
         (12, 7, "serpapi", "IN", None, "Pune, India", '{"jobs_results":\n[]}')
     ]
