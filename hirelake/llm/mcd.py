@@ -14,11 +14,11 @@ import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelake.scale.joins import broadcast_if_small, join_groups
-from hirelake.session import checkpoint
+from hirelake.session import checkpoint, counted_checkpoint, measured_checkpoint
 
 # Distances within about 3% share a band. The band on the edge of the support counts in part.
 _BANDS_PER_LOG_UNIT = 32
@@ -49,20 +49,14 @@ class RobustFit:
 
     ``floors`` gives each coordinate a standard deviation that is always allowed for. ``support``
     is the share of points that an estimate rests on; the rest may be arbitrary outliers. Steps end
-    when no log determinant falls by ``tolerance``, or after ``max_steps``.
+    when no log determinant falls ``tolerance`` below its lowest so far. The floors bound it from
+    below, so that always happens.
     """
 
-    def __init__(
-        self,
-        floors: Sequence[float],
-        support: float = 0.6,
-        tolerance: float = 0.02,
-        max_steps: int = 30,
-    ):
-        if not 0.5 <= support < 1 or min(floors) <= 0:
-            raise ValueError("support must be from 0.5 to under 1, and floors must be positive")
-        self.floors, self.support = floors, support
-        self.tolerance, self.max_steps = tolerance, max_steps
+    def __init__(self, floors: Sequence[float], support: float = 0.6, tolerance: float = 0.02):
+        if not 0.5 <= support < 1 or min(*floors, tolerance) <= 0:
+            raise ValueError("support must be from 0.5 to under 1, and the others positive")
+        self.floors, self.support, self.tolerance = floors, support, tolerance
         self._axes = range(len(floors))
         self._pairs = list(combinations_with_replacement(self._axes, 2))
         self._moments = {
@@ -72,16 +66,18 @@ class RobustFit:
         }
 
     def fit(self, points: DataFrame) -> DataFrame:
-        """Return ``(stratum, center, precision, log_det)``; the matrix is flat, row by row.
+        """Return ``(stratum, n, center, scatter, precision, log_det)``, resting on ``n`` points.
 
+        Matrices are flat, row by row; ``scatter`` is the covariance before the floors are added.
         ``points`` is read once per step, so pass a checkpoint.
         """
-        estimates = checkpoint(self._starts(points))
-        count = estimates.count()
-        for _ in range(self.max_steps):
-            estimates = checkpoint(self._concentrate(self.with_distance(points, estimates, count)))
-            if estimates.where(F.col("before") - F.col("log_det") > self.tolerance).isEmpty():
-                break
+        estimates, count = counted_checkpoint(self._starts(points))
+        falling = count
+        while falling:
+            estimates, falling = measured_checkpoint(
+                self._concentrate(self.with_distance(points, estimates, count)),
+                F.count_if(F.col("before") - F.col("log_det") > self.tolerance),
+            )
 
         tightest = F.min(F.struct("log_det", "center", "precision")).alias("tightest")
         best = estimates.groupBy("stratum").agg(tightest).select("stratum", "tightest.*")
@@ -89,6 +85,26 @@ class RobustFit:
         inliers = self.with_distance(points, best, count).where(F.col("squared_distance") <= reach)
         return checkpoint(self._estimates(self._sums(inliers, "stratum"), _REWEIGHTING_SHARE))
 
+    def blended(self, pairs: DataFrame, own_weight: Column, extra_floors: Column) -> DataFrame:
+        """Shrink each stratum's ``own`` estimate towards a ``wider`` one; both are structs.
+
+        The floors' variances are added ``extra_floors`` more times.
+        """
+
+        def mixed(part: str) -> str:
+            return f"weight * own.{part} + (1 - weight) * wider.{part}"
+
+        size = len(self.floors)
+        return self._inverted(
+            pairs.withColumns({"weight": own_weight, "extra": extra_floors}),
+            ["stratum"],
+            [mixed(f"center[{i}]") for i in self._axes],
+            {
+                (i, j): f"{mixed(f'scatter[{i * size + j}]')} + extra * {self._ridge(i, j)}"
+                for i, j in self._pairs
+            },
+        )
+
     def with_distance(self, points: DataFrame, estimates: DataFrame, count: int) -> DataFrame:
         """Attach ``count`` estimates and add ``squared_distance``, null without an estimate."""
         size = len(self.floors)
@@ -98,7 +114,7 @@ class RobustFit:
             for i, j in self._pairs
         )
         # A row that holds a matrix weighs as much as one narrow row per coordinate.
-        estimates = broadcast_if_small(estimates, count * size)
+        estimates = broadcast_if_small(estimates.drop("n", "scatter"), count * size)
         joined = join_groups(points, estimates, ["stratum"], "left")
         return joined.withColumn("squared_distance", F.abs(F.expr(distance)))
 
@@ -121,15 +137,15 @@ class RobustFit:
         classical = self._estimates(self._sums(points, "stratum"), share=1)
         return (
             ball.withColumn("start", F.lit("ball"))
-            .unionByName(classical.withColumn("start", F.lit("classical")))
-            .withColumn("log_det", F.lit(math.inf))
+            .unionByName(classical.drop("n").withColumn("start", F.lit("classical")))
+            .withColumns(dict.fromkeys(("log_det", "before"), F.lit(math.inf)))
         )
 
     def _concentrate(self, measured: DataFrame) -> DataFrame:
-        """Estimate anew from the points nearest to each estimate, and keep its log determinant."""
+        """Estimate anew from the points nearest to each estimate, noting the best ``before``."""
         keys = ["stratum", "start", "before"]
         band = F.floor(F.log(F.col("squared_distance") + 1e-3) * _BANDS_PER_LOG_UNIT)
-        banded = measured.withColumns({"band": band, "before": F.col("log_det")})
+        banded = measured.withColumns({"band": band, "before": F.least("before", "log_det")})
         everything = Window.partitionBy(keys)
         wanted = F.ceil(F.sum("n").over(everything) * self.support)
         nearer = F.sum("n").over(everything.orderBy("band")) - F.col("n")
@@ -140,7 +156,7 @@ class RobustFit:
             .groupBy(keys)
             .agg(*(F.expr(f"sum({name} * weight) AS {name}") for name in self._moments))
         )
-        return self._estimates(sums, self.support)
+        return self._estimates(sums, self.support).drop("n", "scatter")
 
     def _sums(self, points: DataFrame, *keys: str) -> DataFrame:
         totals = (F.expr(f"sum({term}) AS {name}") for name, term in self._moments.items())
@@ -154,7 +170,7 @@ class RobustFit:
             widening = share / chi_square_cdf(chi_square_quantile(share, size), size + 2)
         return self._inverted(
             sums,
-            [name for name in sums.columns if name not in self._moments],
+            [name for name in sums.columns if not name.startswith("sum_")],
             [f"sum_{i} / n" for i in self._axes],
             {
                 (i, j): f"{widening}d * (sum_{i}_{j} - sum_{i} * sum_{j} / n) / n"
@@ -162,6 +178,9 @@ class RobustFit:
             },
         )
 
+    def _ridge(self, i: int, j: int) -> str:
+        return f"{self.floors[i] ** 2 * (i == j)}d"
+
     def _inverted(
         self,
         rows: DataFrame,
@@ -171,11 +190,8 @@ class RobustFit:
     ) -> DataFrame:
         """Add the ridge and invert by Gauss-Jordan steps, whose pivots give the determinant."""
         size = len(self.floors)
-        cells = ", ".join(
-            f"{covariance[min(i, j), max(i, j)]} + {self.floors[i] ** 2 * (i == j)}d"
-            for i in self._axes
-            for j in self._axes
-        )
+        scatter = {(i, j): covariance[min(i, j), max(i, j)] for i in self._axes for j in self._axes}
+        cells = ", ".join(f"{cell} + {self._ridge(*place)}" for place, cell in scatter.items())
         row, column, pivot = f"(at div {size})", f"(at % {size})", f"m.cells[k * {size + 1}]"
         inverse = f"""
             aggregate(
@@ -192,5 +208,8 @@ class RobustFit:
                     'log_det', m.log_det + ln({pivot})))
         """
         return rows.selectExpr(
-            *keys, f"array({', '.join(center)}) AS center", f"{inverse} AS inverse"
-        ).selectExpr(*keys, "center", "inverse.cells AS precision", "inverse.log_det")
+            *keys,
+            f"array({', '.join(center)}) AS center",
+            f"array({', '.join(scatter.values())}) AS scatter",
+            f"{inverse} AS inverse",
+        ).selectExpr(*keys, "center", "scatter", "inverse.cells AS precision", "inverse.log_det")

@@ -1,7 +1,8 @@
 """Quality rules: reject documents whose statistics lie far from those of their peers.
 
-Peers are the documents of the same language and source. Everything here runs in built-in
-functions, with no Python on the executors.
+Peers are the documents of the same language and source. Each such stratum gets its own estimate,
+shrunk towards that of its language the more, the smaller it is. No language ever bears on another.
+Everything here runs in built-in functions, with no Python on the executors.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.mcd import RobustFit, chi_square_quantile
 from hirelake.llm.rows import row_key, without_rows
-from hirelake.scale.joins import broadcast_if_small, join_groups
-from hirelake.session import checkpoint
+from hirelake.scale.joins import join_groups
+from hirelake.session import checkpoint, counted_checkpoint
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -46,16 +47,16 @@ class QualityRules:
     """What is rejected outright, and how strict the comparison with peers is.
 
     ``false_alarm_rate`` is the share of normally distributed documents that would be rejected.
-    ``support`` is the share of each stratum that is assumed to be sound. A language and source
-    with fewer than ``min_peers`` documents is compared with its whole language, and a language
-    with fewer is compared with the whole corpus.
+    ``support`` is the share of each stratum that is assumed to be sound. A stratum's own
+    estimate weighs as much as its language's once it rests on ``even_peers`` documents. Its odds
+    grow with the cube of their number, since two or three cannot outvote an outlier among them.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     false_alarm_rate: float = 1e-9
     support: float = 0.6
-    min_peers: int = 50
+    even_peers: int = 8
 
 
 def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
@@ -124,7 +125,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     A null or empty text has no words and fails. A null language or source is a value like any
     other, and ids may be null or repeated. Repeated rows are each returned, but equal statistics
     count once in a fit, so a flood of copies cannot become the norm. Equal distances get equal
-    verdicts. Other columns are ignored, and an empty table gives an empty result.
+    verdicts, and the only document of a language is kept. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     base_failed = (F.col("n_words") < max(rules.min_words, 1)) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -135,17 +137,14 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         .withColumn("base_failed", base_failed)
         .withColumn("point", F.when(~base_failed, F.array(*map(F.expr, STATISTICS))))
     )
-    sound = checkpoint(measured.where(~base_failed).select("lang", "source", "point").distinct())
-    strata = checkpoint(_strata(sound, rules.min_peers))
-    count = strata.count()
-
-    # A pooled stratum is fitted to all of its documents, not only to those that need it.
-    in_use = broadcast_if_small(strata.select("stratum").distinct(), count)
-    offered = sound.select(F.explode(F.array(*_stratum_names())).alias("stratum"), "point")
+    own, wider = _stratum_names()
+    sound = measured.where(~base_failed).select(own.alias("stratum"), wider.alias("wider"), "point")
+    sound = checkpoint(sound.distinct())
     robust = RobustFit(list(STATISTICS.values()), rules.support)
-    estimates = robust.fit(checkpoint(join_groups(offered, in_use, ["stratum"], "left_semi")))
+    fitted = robust.fit(sound.selectExpr("explode(array(stratum, wider)) AS stratum", "point"))
+    estimates, count = counted_checkpoint(_shrunk(sound, fitted, robust, rules.even_peers))
 
-    placed = join_groups(measured, broadcast_if_small(strata, count), ["lang", "source"], "left")
+    placed = measured.withColumn("stratum", own)
     limit = chi_square_quantile(1 - rules.false_alarm_rate, len(STATISTICS))
     return robust.with_distance(placed, estimates, count).select(
         *measured.drop("lang", "source", "point").columns,
@@ -170,22 +169,17 @@ def _with_twins(ordered: str, key: Callable[[Column], Column]) -> Column:
     return F.filter(ordered, has_twin)
 
 
-def _stratum_names() -> tuple[Column, Column, Column]:
-    """A row's strata from narrow to wide, such as ``["en","news"]``, ``["en"]`` and ``[]``."""
+def _stratum_names() -> tuple[Column, Column]:
+    """A row's own stratum and its language's, such as ``["en","news"]`` and ``["en"]``."""
     lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
-    return F.to_json(F.array(lang, source)), F.to_json(F.array(lang)), F.lit("[]")
-
-
-def _strata(sound: DataFrame, min_peers: int) -> DataFrame:
-    """Map each language and source to the narrowest stratum that holds enough documents."""
-    sources = sound.groupBy("lang", "source").agg(F.count("*").alias("in_source"))
-    languages = sources.groupBy("lang").agg(F.sum("in_source").alias("in_language"))
-    source, language, corpus = _stratum_names()
-    stratum = (
-        F.when(F.col("in_source") >= min_peers, source)
-        .when(F.col("in_language") >= min_peers, language)
-        .otherwise(corpus)
-    )
-    return join_groups(sources, languages, ["lang"]).select(
-        "lang", "source", stratum.alias("stratum")
-    )
+    return F.to_json(F.array(lang, source)), F.to_json(F.array(lang))
+
+
+def _shrunk(sound: DataFrame, fitted: DataFrame, robust: RobustFit, even_peers: int) -> DataFrame:
+    """Blend each stratum's estimate with its language's. A small language gets higher floors."""
+    fits = fitted.select("stratum", F.struct("n", "center", "scatter"))
+    pairs = sound.select("stratum", F.col("wider").alias("language")).distinct()
+    pairs = join_groups(pairs, fits.toDF("stratum", "own"), ["stratum"])
+    pairs = join_groups(pairs, fits.toDF("language", "wider"), ["language"])
+    odds = F.pow(F.col("own.n") / even_peers, 3)
+    return robust.blended(pairs, odds / (1 + odds), len(STATISTICS) / F.col("wider.n"))

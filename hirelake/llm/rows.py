@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.scale.joins import broadcast_if_small
-from hirelake.session import checkpoint
+from hirelake.session import counted_checkpoint
 
 
 def row_key(*columns: str) -> Column:
@@ -20,5 +20,5 @@ def without_rows(rows: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame
 
     The unwanted keys are counted. If they are few, the wide rows are not shuffled.
     """
-    keys = checkpoint(unwanted.select("row_key").distinct())
-    return rows.join(broadcast_if_small(keys, keys.count()), key == keys["row_key"], "left_anti")
+    keys, count = counted_checkpoint(unwanted.select("row_key").distinct())
+    return rows.join(broadcast_if_small(keys, count), key == keys["row_key"], "left_anti")

@@ -4,13 +4,14 @@ import random
 import re
 import unicodedata
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from hirelake.llm import queries
 from hirelake.llm.mcd import RobustFit, chi_square_quantile
-from hirelake.llm.quality import QualityRules, judge_quality, text_statistics
+from hirelake.llm.quality import judge_quality, text_statistics
 from hirelake.sources.tables import Table
 from tests.builders import frame
 from tests.comparing import database, dicts, mapping, tuples
@@ -94,7 +95,7 @@ def test_documents_are_judged_against_their_own_peers():
     junk = [doc(80, prose(80).upper()), *[doc(81, prose(81).replace(" ", "### "))] * 90]
     failed = [doc(90, None), doc(91, ""), doc(92, prose(92, 49)), doc(93, "buy it now " * 40)]
     rows = with_clashes(DOCUMENTS, sound + junk + failed)
-    judged = dicts(judge_quality(rows, QualityRules(min_peers=20)))
+    judged = dicts(judge_quality(rows))
 
     assert Counter((row["doc_id"], row["base_failed"], row["kept"]) for row in judged) == Counter(
         (row["doc_id"], group is failed, group is sound)
@@ -102,7 +103,67 @@ def test_documents_are_judged_against_their_own_peers():
         for row in group
     )
     strata = {row["doc_id"]: row["stratum"] for row in judged}
-    assert (strata[40], strata[None], strata[72]) == ('["en","telegram"]', '["en"]', "[]")
+    assert (strata[40], strata[None]) == ('["en","telegram"]', '["en",null]')
+    assert len({row["distance"] for row in judged if row["doc_id"] == 81}) == 1
+
+
+def test_clean_documents_of_a_small_language_in_another_script_are_kept():
+    def hangul(seed):
+        draw = random.Random(seed)
+        syllables = [chr(0xAC00 + 28 * n) for n in range(300)]
+        return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 3))) for _ in range(90))
+
+    rows = [{"text": prose(n), "lang": "en"} for n in range(400)]
+    for size in (1, 10, 49, 50):
+        rows += [{"text": hangul(n), "lang": f"ko{size}"} for n in range(size)]
+    # Junk made up for this test, in the language of ten documents.
+    rows.append({"doc_id": 1, "text": hangul(99).replace(" ", " ## "), "lang": "ko10"})
+
+    assert tuples(judge_quality(frame(DOCUMENTS, rows)).where("NOT kept"), "doc_id") == [(1,)]
+
+
+def test_distances_equal_those_of_an_exhaustive_search():
+    floors = np.diag(np.square([0.05, 0.03, 0.05, 0.06, 0.12, 0.1]))
+
+    def point(text):
+        words, characters, symbols, lines, repeats = counted_plainly(text)
+        others = sum(not character.isalpha() for character in "".join(words_of(text)))
+        shares = np.array([symbols, sum(map(str.isupper, text)), others]) / characters
+        shares = [*shares, lines / len(text.splitlines()), repeats / words]
+        return [np.log(characters / words), *np.arcsin(np.sqrt(shares))]
+
+    def squared(points, center, covariance):
+        return np.einsum("ij,jk,ik->i", points - center, np.linalg.inv(covariance), points - center)
+
+    # The factors undo the narrowing from keeping the inner 60% and 97.5% of normal points.
+    def estimate(points):
+        subsets = map(np.array, combinations(points, -(-6 * len(points) // 10)))
+        fits = [(one.mean(0), 1.5941 * np.cov(one.T, bias=True) + floors) for one in subsets]
+        tightest = min(fits, key=lambda fit: np.linalg.det(fit[1]))
+        inliers = points[squared(points, *tightest) <= 14.449]
+        return len(inliers), inliers.mean(0), 1.0493 * np.cov(inliers.T, bias=True)
+
+    # The first two texts are junk made up for this test.
+    texts = [prose(0).upper(), prose(1).replace(" ", "$ "), *map(prose, range(2, 14))]
+    points, sources = np.array(list(map(point, texts))), np.array(list("ab" * 4 + "a" * 6))
+    peers, *wider = estimate(points)
+    expected = np.zeros(len(texts))
+    for source in "ab":
+        count, *own = estimate(points[sources == source])
+        weight = count**3 / (count**3 + 8**3)
+        center, scatter = (weight * a + (1 - weight) * b for a, b in zip(own, wider))
+        covariance = scatter + (1 + 6 / peers) * floors
+        expected[sources == source] = squared(points[sources == source], center, covariance)
+
+    rows = [row | {"source": source} for row, source in zip(documents(texts), sources.tolist())]
+    judged = judge_quality(frame(DOCUMENTS, rows))
+    _, distances, kept = zip(*tuples(judged, "doc_id", "distance", "kept"))
+    assert distances == pytest.approx(np.sqrt(expected), rel=0.01)
+    assert list(kept) == list(expected <= 53.34) == [False] * 2 + [True] * 12
+
+
+def test_an_empty_table_gives_no_verdicts():
+    assert judge_quality(with_clashes(DOCUMENTS, [])).isEmpty()
 
 
 def test_a_text_of_mostly_short_repeated_lines_is_rejected():
