@@ -2,8 +2,8 @@
 
 Line breaks in the source mean nothing on a minified page, so the gap between two lines is taken
 from the markup instead: the further apart two blocks are in the tree, the more blank lines part
-them. Siblings that are parts of one text are not parted at all. Page furniture that names itself
-as such leaves no text.
+them. Siblings that are parts of one text are not parted at all. Every visible block gives a line,
+weighted by what its surroundings suggest (``html_hints``).
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
+from hirelake.llm.html_hints import DECLARED, FURNITURE_TAGS, NAMED, hints_of
+
 # A comment, an element whose content is never shown as text, a tag, or a declaration.
 _MARKUP = re.compile(
     r"""
@@ -26,21 +28,20 @@ _MARKUP = re.compile(
     """,
     re.IGNORECASE | re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S++)))?""")
 # Python refuses to read thousands of digits, and no character has a number this long.
 _HUGE_REFERENCE = re.compile(r"&#0*+([0-9]{8})[0-9]*+|&#0{8,}+([0-9]*+)")
 
-# Elements that hold running text, that lay out a page, and that are furniture by their name.
+# Elements that hold running text, and that lay out a page.
 _FLOW = {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "li", "dl", "dt", "dd", "pre",
     "blockquote", "figure", "figcaption", "address", "details", "summary", "hgroup", "caption",
     "table", "thead", "tbody", "tfoot", "tr", "th", "td",
 }
-_LAYOUT = {"div", "section", "article", "main", "center", "fieldset"}
-_FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
-_BLOCKS = _FLOW | _LAYOUT | _FURNITURE
+_LAYOUT = {"div", "section", "article", "main", "center", "fieldset", "form"}
+_BLOCKS = _FLOW | _LAYOUT | FURNITURE_TAGS
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that a text may be divided into.
-_PARTS = {"div", "section", "p", "h1", "h2", "h3", "h4", "h5", "h6"}
+_PARTS = {"div", "section", "p", "pre", "blockquote", "figure", "ul", "ol"} | _HEADINGS
 # Elements without an end tag, or whose end tag says nothing.
 _UNNESTED = {
     "html", "head", "body", "area", "base", "br", "col", "embed", "hr", "img", "input", "link",
@@ -56,45 +57,67 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
     "a": {"a"},
 }
-# Words by which a class, id or role announces furniture.
-_FURNITURE_WORDS = {
-    "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "pagination", "masthead",
-    "footer", "contentinfo", "copyright", "sidebar", "complementary", "related", "share", "social",
-    "cookie", "cookies", "consent", "notice", "banner", "popup", "modal", "dialog", "newsletter",
-    "subscribe", "ad", "ads", "advert", "adverts", "advertisement", "promo", "sponsor", "sponsored",
-    "comment", "comments", "replies",
-}
-# A name that starts with one of these describes its element's state or topic, not its purpose.
-_DESCRIPTIVE = {"has", "no", "with", "without", "is", "tag", "category"}
+
+# Beside a marked article, other text has this weight.
+_OUTSIDE_WEIGHT = 0.05
+# Link text counts this much in a paragraph or an article, and elsewhere, in menus, not at all.
+_LINK_SHARE = 0.05
+# A heading that repeats the page's title counts like a full paragraph.
+_TITLE_LENGTH = 400
+# A heading with this much text around it can be the article's, however long other parts are.
+_BODY_LENGTH = 200
 
 
 class Line(NamedTuple):
-    """A block's text, how many of its characters are outside links, and the blank lines before."""
+    """A block's text, the length that it counts for, its weight, and the blank lines before."""
 
     text: str
-    plain_length: int
+    length: float
+    weight: float
     gap: int
-    in_article: bool
 
 
 @dataclass(eq=False, slots=True)
 class _Element:
     tag: str
     parent: _Element | None
+    # The element's own weight, and that of its text given all the elements around it.
+    hint: float = 1.0
+    weight: float = 1.0
     # The number of layout elements down to here. Those inside an article do not count.
     level: int = 0
     in_article: bool = False
-    is_furniture: bool = False
     hides_text: bool = False
     in_link: bool = False
+    in_heading: bool = False
     holds_main: bool = False
     holds_title: bool = False
     length: int = 0
+    # The counted length of the text that lies in no deeper element named as furniture.
+    own_length: float = 0
     blocks: int = 0
 
+    def reweigh(self) -> None:
+        """Only names add up. Any number of mere suspicions weighs like one."""
+        around = self.parent.weight
+        self.weight = around * self.hint if self.hint <= NAMED else min(around, self.hint)
+
+
+class _Block(NamedTuple):
+    """A block's text and element, and the lowest level before it.
+
+    It weighs as much as its ``weightiest`` piece, so a named span takes nothing out of a sentence.
+    """
+
+    text: str
+    length: float
+    element: _Element
+    weightiest: _Element
+    lowest_before: int
+
 
 def text_lines(html: str) -> list[Line]:
-    """The blocks of text outside furniture, with references decoded and white space collapsed."""
+    """The visible blocks of text, with references decoded and white space collapsed."""
     page, done = _Page(), 0
     for found in _MARKUP.finditer(html):
         page.add_text(html[done : found.start()])
@@ -103,6 +126,8 @@ def text_lines(html: str) -> list[Line]:
             page.end(found["tag"].lower())
         elif found["tag"]:
             page.start(found["tag"].lower(), found["attributes"])
+        elif found[1] and found[1].lower() == "title" and not page.title:
+            page.title = " ".join(_decoded(found[0].partition(">")[2].rpartition("<")[0]).split())
     page.add_text(html[done:])
     return page.finish()
 
@@ -111,24 +136,29 @@ class _Page:
     """Follows the open elements as browsers do, in as far as that decides where blocks end."""
 
     def __init__(self):
-        self.current = _Element("", None)
-        self.elements = [self.current]
+        self.root = self.current = _Element("", None)
+        self.elements: list[_Element] = []
         self.open_tags: Counter[str] = Counter()
-        # Each block's text, length outside links and element, and the lowest level before it.
-        self.blocks: list[tuple[str, int, _Element, int]] = []
+        self.title = ""
+        self.blocks: list[_Block] = []
         self.parts: list[str] = []
-        self.plain_length = self.lowest_level = 0
+        self.weightiest: _Element | None = None
+        self.counted = self.lowest_level = 0
         self.after_break = False
 
     def add_text(self, raw: str) -> None:
-        if not raw or self.current.hides_text:
+        element = self.current
+        if not raw or element.hides_text:
             return
-        text = unescape(_HUGE_REFERENCE.sub(r"&#0\1\2", raw)) if "&" in raw else raw
-        self.parts.append(text)
+        self.parts.append(text := _decoded(raw))
         if length := len(text.strip()):
             self.after_break = False
-            if not self.current.in_link or self.open_tags["h1"]:
-                self.plain_length += length
+            if not element.in_link or element.in_heading:
+                self.counted += length
+            elif self.open_tags["p"] or self.open_tags["article"]:
+                self.counted += length * _LINK_SHARE
+            if not self.weightiest or element.weight > self.weightiest.weight:
+                self.weightiest = element
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag == "hr" or tag == "br" and self.after_break:
@@ -144,27 +174,24 @@ class _Page:
             self._close()
 
         # A table cell that holds blocks is there for the layout, and stands apart from the others.
-        cell = self.current
-        if tag in _BLOCKS and cell.tag == "td" and not cell.in_article:
-            cell.level = cell.parent.level + 2
-
-        parent, words = self.current, _purpose_words(attributes) if attributes else set()
-        is_main = tag == "main" or "role=main" in words
-        named = tag in _FURNITURE - {"header"} or not words.isdisjoint(_FURNITURE_WORDS)
-        # An article's own header holds its title.
-        page_header = (tag == "header" or "header" in words) and not parent.in_article
-        is_furniture = named or page_header
+        parent = self.current
+        if tag in _BLOCKS and parent.tag == "td" and not parent.in_article:
+            parent.level = parent.parent.level + 2
+
+        hints = hints_of(tag, attributes, parent.in_article)
         self.current = _Element(
             tag,
             parent,
-            parent.level + (tag in _BLOCKS and tag not in _FLOW and not parent.in_article),
-            parent.in_article or is_main or tag == "article",
-            is_furniture and tag in _BLOCKS,
-            parent.hides_text or "hidden" in words or is_furniture and tag not in _BLOCKS,
-            parent.in_link or tag == "a" and "href" in attributes.lower(),
-            is_main,
-            tag == "h1",
+            hints.weight,
+            level=parent.level + (tag in _BLOCKS and tag not in _FLOW and not parent.in_article),
+            in_article=parent.in_article or hints.is_main or tag == "article",
+            hides_text=parent.hides_text or hints.is_hidden,
+            in_link=parent.in_link or tag == "a" and "href" in attributes.lower(),
+            in_heading=parent.in_heading or tag in _HEADINGS,
+            holds_main=hints.is_main,
+            holds_title=tag == "h1",
         )
+        self.current.reweigh()
         self.elements.append(self.current)
         self.open_tags[tag] += 1
 
@@ -179,38 +206,94 @@ class _Page:
         self._end_block()
         while self.current.parent:
             self._close()
-        # A wrapper around the whole page may well be a form, or be named after its sidebar.
-        for element in self.elements[1:]:
-            is_most = element.holds_title and 2 * element.length > self.current.length
-            is_wrapper = element.holds_main or is_most and element.tag != "header"
-            element.is_furniture &= not is_wrapper
-            element.is_furniture |= element.parent.is_furniture
-
-        lines, last, lowest, after_title = [], self.current, 0, False
-        for text, plain_length, element, lowest_before in self.blocks:
-            lowest = min(lowest, lowest_before)
-            if not element.is_furniture:
-                gap = last.level + element.level - 2 * lowest
-                if _read_on(_outermost(last, lowest), _outermost(element, lowest), after_title):
-                    gap = 0
-                lines.append(Line(text, min(plain_length, len(text)), gap, element.in_article))
-                last, lowest = element, element.level
-                after_title |= element.tag == "h1"
+        heading = self._article_heading()
+        self._excuse_wrappers(heading)
+        is_marked = any(
+            block.element.in_article and block.length and block.weightiest.weight > NAMED
+            for block in self.blocks
+        )
+        lines = []
+        for block, gap in zip(self.blocks, self._gaps()):
+            length, weight = block.length, block.weightiest.weight
+            if weight <= NAMED:
+                # Even if it is all links, an insert must not make the sums dive in mid-article.
+                length = len(block.text)
+            elif block is heading and self._opens_title(block):
+                length = max(length, _TITLE_LENGTH)
+            if not block.element.in_article:
+                is_imprint = block is self.blocks[-1] and block.text.startswith("©")
+                weight *= NAMED if is_imprint else _OUTSIDE_WEIGHT if is_marked else 1
+            lines.append(Line(block.text, length, weight, gap))
         return lines
 
+    def _opens_title(self, block: _Block) -> bool:
+        return self.title.startswith(block.text)
+
+    def _article_heading(self) -> _Block | None:
+        """The likeliest of the headings that lie in the unnamed text, or in a larger named part."""
+        regions = {self.root: self.root}
+        for element in self.elements:
+            regions[element] = element if element.hint <= NAMED else regions[element.parent]
+        enough = min(_BODY_LENGTH, max(part.own_length for part in regions.values()) / 2)
+        headings = (
+            block
+            for block in self.blocks
+            if block.element.tag in _HEADINGS
+            and block.element.weight > DECLARED
+            and regions[block.element].own_length >= max(enough, self.root.own_length)
+        )
+
+        def doubt(block: _Block) -> tuple:
+            return not self._opens_title(block), block.element.tag, -block.element.weight
+
+        return min(headings, key=doubt, default=None)
+
+    def _excuse_wrappers(self, heading: _Block | None) -> None:
+        """What wraps the article may well be a form, or be named after its sidebar."""
+        wrapper = heading and heading.element
+        while wrapper:
+            wrapper.hint, wrapper.holds_title = 1.0, True
+            wrapper = wrapper.parent
+        for element in self.elements:
+            is_page_form = element.tag == "form" and element.length > 0.9 * self.root.length
+            if element.holds_main or is_page_form:
+                element.hint = 1.0
+            element.reweigh()
+
+    def _gaps(self) -> list[int]:
+        """The blank lines before each block. An insert does not part the text around it."""
+        gaps, previous, after_title = [], self.root, False
+        last_of_text, inserts, lowest = self.root, 0, 0
+        for block in self.blocks:
+            gaps.append(_gap(previous, block.element, block.lowest_before, after_title))
+            previous, lowest = block.element, min(lowest, block.lowest_before)
+            if block.weightiest.weight <= NAMED:
+                inserts += 1
+                continue
+            if inserts:
+                gaps[-1] = _gap(last_of_text, block.element, lowest, after_title)
+                if not gaps[-1]:
+                    gaps[-1 - inserts : -1] = [0] * inserts
+            last_of_text, inserts, lowest = block.element, 0, block.element.level
+            after_title |= block.element.in_heading and block.element.holds_title
+        return gaps
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append((text, self.plain_length, self.current, self.lowest_level))
-            self.current.length += len(text)
-            self.current.blocks += 1
-            self.lowest_level = self.current.level
-        self.parts, self.plain_length, self.after_break = [], 0, False
+            element, length = self.current, min(self.counted, len(text))
+            self.blocks.append(_Block(text, length, element, self.weightiest, self.lowest_level))
+            element.length += len(text)
+            element.own_length += length
+            element.blocks += 1
+            self.lowest_level = element.level
+        self.parts, self.counted, self.weightiest, self.after_break = [], 0, None, False
 
     def _close(self) -> None:
         closed, parent = self.current, self.current.parent
         if closed.tag in _BLOCKS:
             self._end_block()
         parent.length += closed.length
+        parent.own_length += closed.own_length * (closed.hint > NAMED)
         parent.blocks += closed.blocks
         parent.holds_main |= closed.holds_main
         parent.holds_title |= closed.holds_title
@@ -218,6 +301,18 @@ class _Page:
         self.current, self.lowest_level = parent, min(self.lowest_level, parent.level)
 
 
+def _decoded(raw: str) -> str:
+    return unescape(_HUGE_REFERENCE.sub(r"&#0\1\2", raw)) if "&" in raw else raw
+
+
+def _gap(first: _Element, second: _Element, lowest: int, after_title: bool) -> int:
+    """How many levels lie between two blocks, by way of the ``lowest`` one between them."""
+    apart = first.level + second.level - 2 * lowest
+    if apart and _read_on(_outermost(first, lowest), _outermost(second, lowest), after_title):
+        return 0
+    return apart
+
+
 def _outermost(element: _Element, level: int) -> _Element:
     """The outermost element around this one that lies deeper than ``level``, or else itself."""
     while element.parent and element.parent.level > level:
@@ -238,17 +333,3 @@ def _read_on(first: _Element, second: _Element, after_title: bool) -> bool:
     if max(first, second, key=lambda part: part.length).holds_title:
         return False
     return tags == {"section"} or after_title and parent.holds_title
-
-
-def _purpose_words(attributes: str) -> set[str]:
-    """The words of an element's class, id and role, and whether it is hidden or the main part."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    words = {f"role={values.get('role')}"}
-    for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
-        parts = [part.lower() for part in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
-        if parts and parts[0] not in _DESCRIPTIVE:
-            words.update(parts)
-    words.discard("hidden")
-    if "hidden" in values or re.search(r"display\s*:\s*none", values.get("style", "")):
-        words.add("hidden")
-    return words

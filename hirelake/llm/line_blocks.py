@@ -3,7 +3,7 @@
 With the markup stripped, an article is a stretch of long lines close together, and the rest of a
 page is short lines far apart. Text lengths are summed over a sliding window of lines. The article
 starts with the rise that first surges towards the page's peak, and ends where the sum dives back
-to nothing after the last such surge.
+to nothing after the last such surge. What tags and names say about a line only weighs its length.
 """
 
 from __future__ import annotations
@@ -23,13 +23,14 @@ from hirelake.llm.html_lines import Line, text_lines
 class LineBlocks:
     """How the distribution is read.
 
-    A sum over ``window`` lines surges when it reaches ``surge_share`` of the page's highest. Link
-    text does not count. On a page that marks its article, text outside counts ``outside_weight``.
+    A sum over ``window`` lines surges when it reaches ``surge_share`` of the page's highest, and
+    one whole character. Between surge and dive, a line that weighs under ``faint_share`` of the
+    article's heaviest one is an insert, such as an advert.
     """
 
     window: int = 2
     surge_share: float = 0.3
-    outside_weight: float = 0.05
+    faint_share: float = 0.01
 
     def __post_init__(self):
         if self.window < 1 or not 0 < self.surge_share <= 1:
@@ -40,9 +41,9 @@ def main_text(html: Column | str, settings: LineBlocks = LineBlocks()) -> Column
     """The article of each whole page: its blocks in page order, joined by two line feeds.
 
     Character references are decoded, and white space inside a block becomes one space. Short
-    blocks between the surge and the dive are kept, and nothing is cut for its length.
+    blocks between the surge and the dive are kept, and a block is always kept whole.
 
-    Null or empty html, and a page of nothing but furniture or links, give an empty text. Broken
+    Null or empty html, and a page of nothing but furniture or menus, give an empty text. Broken
     markup is read as far as it goes. Stretches that peak equally are all kept. Rows are handled
     independently, so repeated rows, empty tables and other columns need no care.
     """
@@ -55,19 +56,24 @@ def main_text(html: Column | str, settings: LineBlocks = LineBlocks()) -> Column
 
 
 def article_lines(lines: Sequence[Line], settings: LineBlocks) -> list[str]:
-    """The texts of the lines between the first surge and the last dive."""
-    marked = any(line.in_article and line.plain_length for line in lines)
+    """The texts of the lines between the first surge and the last dive, without inserts."""
+    span = surge_to_dive(lines, settings)
+    heaviest = max(span, key=lambda line: line.weight * line.length, default=None)
+    return [line.text for line in span if line.weight >= settings.faint_share * heaviest.weight]
+
+
+def surge_to_dive(lines: Sequence[Line], settings: LineBlocks) -> list[Line]:
+    """The lines from the first rise of the window sums that surges to the end of the last."""
     lengths, placed = [], []
     for line in lines:
-        weight = settings.outside_weight if marked and not line.in_article else 1
-        lengths += [0] * min(line.gap, settings.window) + [weight * line.plain_length]
+        lengths += [0] * min(line.gap, settings.window) + [line.weight * line.length]
         placed.append((len(lengths) - 1, line))
 
     sums = [sum(lengths[at : at + settings.window]) for at in range(len(lengths))]
-    surge = settings.surge_share * max(sums, default=0)
+    surge = max(settings.surge_share * max(sums, default=0), 1)
     rises = (list(run) for up, run in groupby(range(len(sums)), lambda at: sums[at] > 0) if up)
     surges = [rise for rise in rises if max(sums[at] for at in rise) >= surge]
     if not surges:
         return []
     start = next(at for at in surges[0] if lengths[at])
-    return [line.text for at, line in placed if start <= at <= surges[-1][-1]]
+    return [line for at, line in placed if start <= at <= surges[-1][-1]]

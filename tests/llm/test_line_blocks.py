@@ -1,13 +1,15 @@
 """Main text of made-up pages in many layouts, and of the given pages against a standard parser."""
 
+import random
+import re
 import time
 from html.parser import HTMLParser
 
 import pytest
 
-from hirelake.llm import queries
-from hirelake.llm.html_lines import text_lines
-from hirelake.llm.line_blocks import LineBlocks, article_lines
+from hirelake.llm import line_blocks, queries
+from hirelake.llm.html_lines import Line, text_lines
+from hirelake.llm.line_blocks import LineBlocks, article_lines, surge_to_dive
 from tests.comparing import database, mapping, tuples
 from tests.llm.corpus import PAGES, exported, prose
 
@@ -42,6 +44,58 @@ def test_the_article_is_found_in_any_layout(html):
     assert extracted(html) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "wrapped",
+    [
+        '<div class="content-sidebar-wrap">{}<div class="sidebar"><h2>About</h2>{}</div></div>',
+        '<div>Welcome</div><form><div>{}</div><div id="comments"><h2>Comments</h2>{}</div></form>',
+        '<div class="post comments-open">{}</div><div class="comments"><h2>Replies</h2>{}</div>',
+        '<header><h1>Site</h1></header><article class="post comments-open">{}</article><div>{}',
+        '<div class="masthead"><h1>Site</h1></div><div class="sidebar-left">{}</div><aside>{}',
+    ],
+    ids=range(5),
+)
+def test_a_misleading_name_around_the_article_loses_nothing(wrapped):
+    assert extracted(wrapped.format(BODY.replace("h1", "h2"), ASIDE * 3)) == ARTICLE
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_names_and_links_inside_the_article_lose_nothing(tag):
+    body = f"""<h2><a href="/self">Title</a></h2><p>{FIRST}</p>
+        <p>The <span class="share-price">share price of 42</span> fell <i class="ad">by 3</i>.</p>
+        <section id="related-work"><h3>Related work</h3><p>{SECOND}</p></section>
+        <aside><ul>{LINKS}</ul></aside>
+        <pre><span class="hljs-comment"># a remark</span></pre>
+        <p><a href="/source">The whole report</a></p>"""
+
+    assert extracted(f"<div><ul>{LINKS}</ul></div><{tag}>{body}</{tag}><div>Contact us</div>") == [
+        *("Title", FIRST, "The share price of 42 fell by 3."),
+        *("Related work", SECOND, "# a remark", "The whole report"),
+    ]
+
+
+@pytest.mark.parametrize("window", [1, 2, 4])
+def test_the_span_equals_that_of_plain_window_sums(window):
+    draw = random.Random(window)
+    for _ in range(300):
+        lines = [
+            Line(str(n), draw.choice([0, 0, 5, 30, 400]), draw.choice([1, 0.25]), draw.randrange(4))
+            for n in range(12)
+        ]
+        rows = [row for line in lines for row in [*[Line("", 0, 1, 0)] * line.gap, line]]
+        masses = [row.length * row.weight for row in rows]
+        sums = [sum(masses[at : at + window]) for at in range(len(rows))] + [0]
+        surging = [at for at, total in enumerate(sums) if total >= 0.3 * max(sums)]
+        start, end = surging[0], surging[-1]
+        while sums[start - 1]:
+            start -= 1
+        while not masses[start]:
+            start += 1
+
+        expected = [row for row in rows[start : sums.index(0, end)] if row.text]
+        assert surge_to_dive(lines, LineBlocks(window)) == expected
+
+
 @pytest.mark.parametrize("title", ["<h1>Title</h1>", "<div><h1>Title</h1></div>"])
 @pytest.mark.parametrize(
     "part",
@@ -114,9 +168,23 @@ class ArticleReader(HTMLParser):
         self.blocks[-1] += data
 
 
+def article_of(html):
+    return [" ".join(block.split()) for block in ArticleReader(html).blocks if block.strip()]
+
+
 def test_the_given_pages_give_exactly_their_articles(spark, data_dir):
     pages = database(data_dir).sql("SELECT page_id, html FROM pages").fetchall()
     assert mapping(queries.page_texts(spark, data_dir), "page_id", "text") == {
-        page_id: "\n\n".join(" ".join(b.split()) for b in ArticleReader(html).blocks if b.strip())
-        for page_id, html in pages
+        page_id: "\n\n".join(article_of(html)) for page_id, html in pages
     }
+
+
+def test_without_telling_tags_and_names_surge_and_dive_find_the_articles(data_root, monkeypatch):
+    rows = database(data_root / "sf0.1").sql("SELECT html FROM pages").fetchall()
+    pages = [html for (html,) in rows]
+    bare = [re.sub(r"(</?)(?:nav|article|footer|div)[^>]*", r"\1div", html) for html in pages]
+    articles = list(map(article_of, pages))
+    assert list(map(extracted, bare)) == articles
+
+    monkeypatch.setattr(line_blocks, "surge_to_dive", lambda lines, settings: lines)
+    assert not any(extracted(html) == article for html, article in zip(bare, articles))
