@@ -2,6 +2,15 @@
 
 A value is cut into words, dates, repeats, keyboard walks and brute-force spans, so that the product
 of their guesses is smallest (after Wheeler, "zxcvbn", 2016). Costs are decimal logarithms.
+
+| Pattern | Guesses, before a factor of 5 for choosing the pattern |
+|---|---|
+| Word | Its rank, doubled for each look-alike character, times its variants of case |
+| Date | The years that are tried, or their days, times 4 with separators |
+| Repeat | How often the unit stands in all. The unit itself is whatever was spelled just before |
+| Walk | Its first key, times its length, times 4 for each turn or change of shift |
+
+A character that follows no pattern takes 10 guesses. Units and walks may have any length.
 """
 
 from __future__ import annotations
@@ -9,9 +18,14 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
+from hirelake.llm.periodic_runs import find_runs
+
 # Common passwords and the words of placeholders, the likeliest first.
 COMMON_WORDS = (
     "password", "admin", "secret", "test", "changeme", "welcome", "letmein", "login", "root",
@@ -44,62 +58,71 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _BRUTE_FORCE_COST = 1.0
 # Every pattern must also be chosen from among the kinds of pattern.
 _PATTERN_COST = math.log10(5)
+_FIRST_KEY_COST = math.log10(len(_KEYS) / 2)
+_TURN_COST = math.log10(4)
 _YEARS = range(1900, 2050)
 _DATE = re.compile(r"(\d{1,4})([-/._])(\d{1,2})\2(\d{1,4})|\d{6}|\d{8}", re.ASCII)
-# Longer units cost more than any sensible threshold on their own, unless they hold patterns too.
-_REPEAT = re.compile(r"(.{1,32}?)\1+", re.DOTALL)
 
 
 class Segment(NamedTuple):
+    """A stretch of a value. A repeat also copies the ``unit`` characters before its start."""
+
     start: int
     end: int
     pattern: str
     cost: float
+    unit: int = 0
 
 
 class GuessModel:
-    """Prices values, given the ``words`` that an attacker tries after the common ones, in order."""
+    """Prices values, given the ``words`` that an attacker tries after the common ones.
 
-    def __init__(self, words: Iterable[str] = ()):
-        ordered = dict.fromkeys([*COMMON_WORDS, *map(str.lower, words)])
-        self.ranks = {word: rank for rank, word in enumerate(ordered, start=1)}
-        self.lengths = sorted({len(word) for word in ordered if word})
+    They come in order, or each with its rank from 1.
+    """
+
+    def __init__(self, words: Iterable[str] | Mapping[str, int] = ()):
+        if not isinstance(words, Mapping):
+            ordered = dict.fromkeys(map(str.lower, words))
+            words = {word: rank for rank, word in enumerate(ordered, start=1)}
+        self.ranks = {word: len(COMMON_WORDS) + rank for word, rank in words.items() if word}
+        self.ranks |= {word: rank for rank, word in enumerate(COMMON_WORDS, start=1)}
+        self.lengths = sorted(set(map(len, self.ranks)))
 
     def cost(self, value: str) -> float:
         """The decimal logarithm of the guesses that the cheapest segmentation needs."""
         return sum(segment.cost for segment in self.segment(value))
 
     def segment(self, value: str) -> list[Segment]:
-        """The cheapest way to spell the whole value, in time linear in its length."""
-        ending_at: dict[int, list[Segment]] = {}
-        for match in self.matches(value):
-            ending_at.setdefault(match.end, []).append(match)
+        """The cheapest way to spell the whole value, in time about linear in its length."""
+        ending_at = defaultdict(list)
+        for match in (*self._words(value), *_dates(value)):
+            ending_at[match.end].append(match)
 
+        # The two generators read the costs found so far, and give their best step to each end.
         cheapest, last = [0.0], [None]
-        for end in range(1, len(value) + 1):
-            by_force = Segment(end - 1, end, "brute_force", _BRUTE_FORCE_COST)
-            ways = [by_force, *ending_at.get(end, ())]
-            last.append(min(ways, key=lambda way: cheapest[way.start] + way.cost))
-            cheapest.append(cheapest[last[end].start] + last[end].cost)
+        open_ended = zip(_repeats(value, cheapest), _walks(value, cheapest))
+        for end, (repeats, walks) in enumerate(open_ended, start=1):
+            best = Segment(end - 1, end, "brute_force", _BRUTE_FORCE_COST)
+            for way in (*ending_at.pop(end, ()), *repeats, *walks):
+                cost = way.cost + _PATTERN_COST
+                if cheapest[way.start] + cost < cheapest[best.start] + best.cost:
+                    best = way._replace(cost=cost)
+            last.append(best)
+            cheapest.append(cheapest[best.start] + best.cost)
 
         backwards, step = [], last[-1]
         while step:
-            if backwards and step.pattern == backwards[-1].pattern == "brute_force":
-                following = backwards.pop()
-                step = step._replace(end=following.end, cost=step.cost + following.cost)
+            if backwards and _belongs_to(step, backwards[-1]):
+                whole = backwards.pop()
+                rest = max(whole.unit - (step.end - step.start), 0)
+                step = whole._replace(start=step.start, cost=step.cost + whole.cost, unit=rest)
             backwards.append(step)
             step = last[step.start]
         return backwards[::-1]
 
-    def matches(self, value: str) -> Iterator[Segment]:
-        """Every stretch of the value that follows a pattern."""
-        for find in (self._words, _dates, self._repeats, _walks):
-            for match in find(value):
-                yield match._replace(cost=match.cost + _PATTERN_COST)
-
     def _words(self, value: str) -> Iterator[Segment]:
-        lowered = value.lower() if len(value.lower()) == len(value) else value.translate(_LOWER)
-        for spelling in {lowered, lowered.translate(str.maketrans(_LOOKALIKES))}:
+        lowered, _ = readings = spellings(value)
+        for spelling in dict.fromkeys(readings):
             for length in self.lengths:
                 for start in range(len(value) - length + 1):
                     end = start + length
@@ -111,10 +134,55 @@ class GuessModel:
                     if value[end : end + 1] in ("_", "-"):
                         yield Segment(start, end + 1, "word", math.log10(guesses))
 
-    def _repeats(self, value: str) -> Iterator[Segment]:
-        for found in _REPEAT.finditer(value):
-            times = len(found[0]) // len(found[1])
-            yield Segment(*found.span(), "repeat", self.cost(found[1]) + math.log10(times))
+
+def spellings(value: str) -> tuple[str, str]:
+    """The two forms in which words are looked for: in lower case, and without look-alikes too."""
+    lowered = value.lower() if len(value.lower()) == len(value) else value.translate(_LOWER)
+    return lowered, lowered.translate(str.maketrans(_LOOKALIKES))
+
+
+class _Starts:
+    """Where a pattern may have begun whose guesses grow in proportion to its length."""
+
+    def __init__(self):
+        self.open: list[tuple[int, float]] = []
+
+    def best(self, start: int, base: float, end: int) -> tuple[int, float]:
+        """Offer a start with its ``base`` cost, and return the best for ``end`` with its total.
+
+        An earlier start that has no lower base never wins again, and neither does a later one that
+        is no cheaper now, since its cost rises faster. So only a few stay open.
+        """
+        kept, lowest = [], math.inf
+        for offer in [*(one for one in self.open if one[1] < base), (start, base)]:
+            if (total := offer[1] + math.log10(end - offer[0])) < lowest:
+                kept.append(offer)
+                lowest = total
+        self.open = kept
+        return kept[-1][0], lowest
+
+
+def _belongs_to(step: Segment, following: Segment) -> bool:
+    """Whether two steps are shown as one: both brute force, or a repeat and part of its unit."""
+    is_forced = step.pattern == following.pattern == "brute_force"
+    return is_forced or step.end - step.start <= following.unit
+
+
+def _repeats(value: str, cheapest: Sequence[float]) -> Iterator[list[Segment]]:
+    """For each end, the best further copies of a unit from every periodic run that reaches it."""
+    codes = np.fromiter(map(ord, value), np.int32, len(value))
+    runs = find_runs(codes, np.array([0, len(value)]), min_length=2)
+    opening_at, running = defaultdict(list), []
+    for start, length, period in np.array(runs[1:]).T.tolist():
+        opening_at[start + 2 * period].append((start + length, period, defaultdict(_Starts)))
+    for end in range(1, len(value) + 1):
+        running, steps = [run for run in running if run[0] >= end] + opening_at.pop(end, []), []
+        for _, period, by_phase in running:
+            base = cheapest[end - period] - math.log10(period)
+            unit_start, total = by_phase[end % period].best(end - 2 * period, base, end)
+            start = unit_start + period
+            steps.append(Segment(start, end, "repeat", total - cheapest[start], period))
+        yield steps
 
 
 def _case_variants(word: str) -> int:
@@ -150,19 +218,21 @@ def _is_date(found: re.Match) -> bool:
     return False
 
 
-def _walks(value: str) -> Iterator[Segment]:
-    """Runs of three or more neighbouring keys. Each turn or change of shift costs a choice."""
-    places = [_KEYS.get(key) for key in value]
-    for start in range(len(value) - 2):
-        heading, turns = None, 0
-        for end in range(start + 1, min(start + len(_KEYS), len(value))):
-            if not (places[end - 1] and places[end]):
-                break
-            down, across, shift = (b - a for a, b in zip(places[end - 1], places[end]))
-            if (abs(down), abs(across)) not in ((0, 1), (1, 0.5)):
-                break
-            turns += ((down, across) != heading) + abs(shift)
-            heading, length = (down, across), end + 1 - start
-            if length >= 3:
-                guesses = len(_KEYS) / 2 * length * 4**turns
-                yield Segment(start, end + 1, "walk", math.log10(guesses))
+def _walks(value: str, cheapest: Sequence[float]) -> Iterator[list[Segment]]:
+    """For each end, the best run of three or more neighbouring keys that stops there."""
+    # ``turns`` counts on from the start of the value. A walk pays for those after its first move.
+    starts, here, heading, turns, waived = _Starts(), None, None, 0, 0
+    for end, key in enumerate(value, start=1):
+        before, here, steps = here, _KEYS.get(key), []
+        move = before and here and (here[0] - before[0], here[1] - before[1])
+        if not move or (abs(move[0]), abs(move[1])) not in ((0, 1), (1, 0.5)):
+            starts, heading = _Starts(), None
+        else:
+            shift = here[2] != before[2]
+            turns += (move != heading) + shift
+            if heading:
+                start, total = starts.best(end - 3, cheapest[end - 3] - _TURN_COST * waived, end)
+                cost = total + _FIRST_KEY_COST + _TURN_COST * turns - cheapest[start]
+                steps.append(Segment(start, end, "walk", cost))
+            heading, waived = move, turns - 1 - shift
+        yield steps

@@ -3,20 +3,25 @@
 Three fixed patterns find assignments, access keys and long hexadecimal strings. Beyond those, any
 value in a credential context is priced by ``guess_cost``. That finds passwords with punctuation, in
 URLs, on command lines and in prose, and leaves placeholders and ordinary words alone.
+
+The dictionary can be the corpus's whole vocabulary. It is never fetched: the few documents with a
+hard value look up that value's substrings in it by a join, and are priced again with these.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from hirelake.functions.basics import evaluated_once
 from hirelake.llm.batches import (
     bound_batches,
     map_texts,
@@ -25,13 +30,17 @@ from hirelake.llm.batches import (
     split_words,
     whole_text,
 )
-from hirelake.llm.guess_cost import GuessModel
-from hirelake.session import checkpoint
+from hirelake.llm.guess_cost import GuessModel, spellings
+from hirelake.scale.joins import join_groups, prune_to_keys
+from hirelake.session import checkpoint, counted_checkpoint
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "credential")
 # A value that needs this many guesses, as a decimal logarithm, is taken for a real credential.
 MIN_COST = 7.0
+MASK = "[SECRET]"
+# A word of the corpus has so many letters and nothing else.
+_MIN_LETTERS, _MAX_LETTERS = 3, 30
 # Words are counted over this much text at a time, before Spark adds the counts up.
 _COUNTED_BYTES = 3 << 20
 
@@ -68,12 +77,14 @@ _WORTH_A_LOOK = rf"(?i:{_NAMES}|authorization:)|://\S+@|AKIA|[0-9a-f]{{24}}"
 _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "cost": pa.float64()})
 )
+_FINDINGS = pa.struct({"spans": _SPANS, "masked": pa.string()})
 
 
-def common_words(docs: DataFrame, size: int = 30_000) -> list[str]:
-    """The ``size`` commonest words of all texts, as a dictionary in the corpus's own languages.
+def word_counts(docs: DataFrame) -> DataFrame:
+    """Every lowercased ``word`` of all whole texts, with its number of ``uses``.
 
     Values in credential contexts are not counted, so a much copied secret does not become a word.
+    Null and empty texts add nothing, repeated rows count each time, and no text gives no word.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,23 +92,34 @@ def common_words(docs: DataFrame, size: int = 30_000) -> list[str]:
             prose = _rewritten(texts, lambda text: _CONTEXT.sub(" ", text))
             words = split_words(pc.utf8_lower(prose))
             counts = pa.record_batch({"word": words.vocabulary, "uses": np.bincount(words.codes)})
-            yield counts.filter(pc.match_substring_regex(words.vocabulary, r"^\pL{3,30}$"))
+            letters = rf"^\pL{{{_MIN_LETTERS},{_MAX_LETTERS}}}$"
+            yield counts.filter(pc.match_substring_regex(words.vocabulary, letters))
         release_memory()
 
     bound_batches(docs.sparkSession)
-    counts = checkpoint(
+    return (
         docs.select(whole_text("text").alias("text"))
         .mapInArrow(count, "word string, uses long")
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
     )
-    # A plain top list would fetch ``size`` words from every partition. So the number of uses that
-    # is just enough is found first, from one row per distinct number.
-    ahead = F.sum("count").over(Window.orderBy(F.desc("uses"))) - F.col("count")
-    levels = counts.groupBy("uses").count().withColumn("ahead", ahead)
-    enough = levels.where(F.col("ahead") < size).agg(F.min("uses")).scalar()
-    commonest = counts.where(F.col("uses") >= enough).orderBy(F.desc("uses"), "word")
-    return [row.word for row in commonest.take(size)]
+
+
+def with_secret_spans(docs: DataFrame, name: str, min_cost: float = MIN_COST) -> DataFrame:
+    """Add each ``text``'s ``secret_spans`` under ``name``, with the corpus as the dictionary.
+
+    Every row is returned once with all its columns, whatever they are called, and an empty table
+    stays empty. Equally common words share a rank.
+    """
+    found = _corpus_findings(docs, min_cost, None)
+    own = (F.col("row")[column].alias(column) for column in docs.columns if column != name)
+    return found.select(*own, F.col("found.spans").alias(name))
+
+
+def redact_documents(docs: DataFrame, min_cost: float = MIN_COST, mask: str = MASK) -> DataFrame:
+    """Mask what ``with_secret_spans`` finds. All rows and columns stay, and so does a null text."""
+    row = F.col("row").withField("text", F.coalesce("found.masked", "row.text"))
+    return _corpus_findings(docs, min_cost, mask).select(row.alias("row")).select("row.*")
 
 
 def secret_spans(
@@ -107,41 +129,99 @@ def secret_spans(
 
     Spans are ordered by start, and then as in ``KINDS``; those of different kinds may overlap. A
     span covers the value, not its name. Only credentials have a ``cost``, and it is at least
-    ``min_cost``. ``words`` is a dictionary, commonest first.
+    ``min_cost``. ``words`` is a short dictionary, commonest first.
 
     A null or empty text has no spans. Texts and values may have any length. Rows are scanned
     independently, so repeated rows, empty tables and other columns need no care.
     """
-    model = GuessModel(words)
-
-    def scan(texts: pa.Array) -> pa.Array:
-        spans = [[]] * len(texts)
-        for place in np.flatnonzero(pc.match_substring_regex(texts, _WORTH_A_LOOK)):
-            spans[place] = _spans(texts[place].as_py(), model, min_cost)
-        return pa.array(spans, _SPANS)
-
-    return map_texts(text, scan, from_arrow_type(_SPANS).simpleString())
+    return _findings(text, F.lit("{}"), words, min_cost, None)["spans"]
 
 
 def redact_secrets(
-    text: Column | str,
-    words: Sequence[str] = (),
-    min_cost: float = MIN_COST,
-    mask: str = "[SECRET]",
+    text: Column | str, words: Sequence[str] = (), min_cost: float = MIN_COST, mask: str = MASK
 ) -> Column:
     """Replace each run of overlapping ``secret_spans`` by ``mask``. A null text stays null."""
-    model = GuessModel(words)
+    return F.coalesce(_findings(text, F.lit("{}"), words, min_cost, mask)["masked"], text)
+
+
+def _corpus_findings(docs: DataFrame, min_cost: float, mask: str | None) -> DataFrame:
+    """Each ``row`` as a struct, with what is ``found`` in it.
+
+    A dictionary only makes values cheaper, so a text without a hard value needs none.
+    """
+    unaided = _findings("text", F.lit("{}"), (), min_cost, mask)
+    scanned = docs.select(F.struct("*").alias("row"), evaluated_once(unaided).alias("found"))
+    is_open = F.array_contains("found.spans.kind", "credential")
+    suspects = checkpoint(
+        scanned.where(is_open).select("row", F.monotonically_increasing_id().alias("number"))
+    )
+    fragments = F.explode(map_texts("row.text", _fragments, "array<string>")).alias("word")
+    wanted, count = counted_checkpoint(suspects.select("number", fragments))
 
-    def masked(one: str) -> str:
-        parts, done = [], 0
-        for _, start, end, _ in _spans(one, model, min_cost):
-            if start > done or not parts:
-                parts += [one[done:start], mask]
-            done = max(done, end)
-        return "".join([*parts, one[done:]])
+    counts = checkpoint(word_counts(docs))
+    # There is one row per distinct number of uses: at most the root of twice the corpus's words.
+    rank = F.sum("count").over(Window.orderBy(F.desc("uses"))) - F.col("count") + 1
+    levels = counts.groupBy("uses").count().select("uses", rank.alias("rank"))
+    known = join_groups(wanted, prune_to_keys(counts, wanted, ["word"], count), ["word"])
+    ranks = F.to_json(F.map_from_entries(F.collect_list(F.struct("word", "rank"))))
+    dictionaries = join_groups(known, levels, ["uses"]).groupBy("number").agg(ranks.alias("ranks"))
 
-    redacted = map_texts(text, lambda texts: _rewritten(texts, masked), "string")
-    return F.when(F.isnotnull(text), redacted)
+    aided = _findings("row.text", F.coalesce("ranks", F.lit("{}")), (), min_cost, mask)
+    settled = suspects.join(dictionaries.hint("merge"), "number", "left").select("row", aided)
+    return scanned.where(~is_open).union(settled)
+
+
+def _findings(
+    text: Column | str, ranks: Column, words: Sequence[str], min_cost: float, mask: str | None
+) -> Column:
+    """A text's ``spans``, and its ``masked`` form if it has any and a mask is given.
+
+    ``ranks`` is a JSON object of ranked words. Where it is empty, ``words`` is the dictionary.
+    """
+    shared_model = GuessModel(words)
+
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def scan(texts: pa.Array, dictionaries: pa.Array) -> pa.Array:
+        findings = [([], None)] * len(texts)
+        for place in np.flatnonzero(pc.match_substring_regex(texts, _WORTH_A_LOOK)):
+            one, own = texts[place].as_py(), json.loads(dictionaries[place].as_py())
+            if spans := _spans(one, GuessModel(own) if own else shared_model, min_cost):
+                findings[place] = spans, None if mask is None else _masked(one, spans, mask)
+        return pa.array(findings, _FINDINGS)
+
+    bound_batches(SparkSession.active())
+    return scan(whole_text(text), ranks)
+
+
+def _masked(text: str, spans: Sequence[tuple], mask: str) -> str:
+    parts, done = [], 0
+    for _, start, end, _ in spans:
+        if start > done or not parts:
+            parts += [text[done:start], mask]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
+def _values(text: str) -> Iterator[tuple[int, str]]:
+    """Each value in a credential context that is no mere reference, with its start."""
+    for found in _CONTEXT.finditer(text):
+        if not _REFERENCE.fullmatch(found[found.lastindex]):
+            yield found.start(found.lastindex), found[found.lastindex]
+
+
+def _fragments(texts: pa.Array) -> pa.Array:
+    """For each text, the distinct substrings of its values that could be words."""
+
+    def within(text: str) -> set[str]:
+        readings = {spelling for _, value in _values(text) for spelling in spellings(value)}
+        return {
+            letters[start:end]
+            for letters in re.findall(r"[^\W\d_]+", " ".join(readings))
+            for start in range(len(letters))
+            for end in range(start + _MIN_LETTERS, min(start + _MAX_LETTERS, len(letters)) + 1)
+        }
+
+    return pa.array((list(within(text)) for text in texts.to_pylist()), pa.list_(pa.string()))
 
 
 def _spans(text: str, model: GuessModel, min_cost: float) -> list[tuple]:
@@ -154,10 +234,9 @@ def _spans(text: str, model: GuessModel, min_cost: float) -> list[tuple]:
         *(("access", *m.span(), None) for m in _ACCESS.finditer(text)),
         *(("hex", *m.span(), None) for m in _HEX.finditer(text)),
     ]
-    for found in _CONTEXT.finditer(text):
-        value = found[found.lastindex]
-        if not _REFERENCE.fullmatch(value) and (cost := model.cost(value)) >= min_cost:
-            spans.append(("credential", *found.span(found.lastindex), cost))
+    for start, value in _values(text):
+        if (cost := model.cost(value)) >= min_cost:
+            spans.append(("credential", start, start + len(value), cost))
     return sorted(spans, key=lambda span: span[1])
 
 

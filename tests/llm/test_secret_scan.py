@@ -1,17 +1,19 @@
 """Secret spans and guess costs. Every password, token and key here is made up for the test."""
 
 import hashlib
+import math
 import random
 import re
-from functools import cache
+import time
+from itertools import pairwise
 
 import pytest
 
 from hirelake.llm import queries
-from hirelake.llm.guess_cost import GuessModel
-from hirelake.llm.secret_scan import common_words, redact_secrets, secret_spans
+from hirelake.llm.guess_cost import COMMON_WORDS, GuessModel
+from hirelake.llm.secret_scan import redact_documents, redact_secrets, secret_spans, word_counts
 from tests.builders import frame
-from tests.comparing import dicts, tuples
+from tests.comparing import dicts, mapping, tuples
 from tests.llm.corpus import DOCUMENTS, documents, exported, prose, with_clashes
 
 BASE = {
@@ -66,20 +68,46 @@ def test_values_are_cut_into_their_cheapest_patterns(value, expected):
     assert [(value[part.start : part.end], part.pattern) for part in segments] == expected
 
 
-def test_no_other_segmentation_is_cheaper():
-    model, draw = GuessModel(), random.Random(2)
-    for _ in range(200):
-        value = "".join(draw.choices(["pass", "word", "asdf", "19", "87", "aa", "Q", "_"], k=4))
-        matches = list(model.matches(value))
+def plain_guesses(value, start, end):
+    """Every way to guess a stretch of lower-case letters and # at one go."""
+    part, rows = value[start:end], ("qwertyuiop", "asdfghjkl", "zxcvbnm")
+    yield 10 ** len(part)
+    if part in COMMON_WORDS:
+        yield 5 * (COMMON_WORDS.index(part) + 1)
+    for unit in (value[first:start] for first in range(start)):
+        copies = len(part) // len(unit)
+        if part == unit * copies and unit not in (2 * unit)[1:-1]:
+            yield 5 * (copies + 1)
+    if len(part) >= 3 and "#" not in part:
+        keys = [(n, 2 * row.index(c) + n) for c in part for n, row in enumerate(rows) if c in row]
+        moves = [(b[0] - a[0], b[1] - a[1]) for a, b in pairwise(keys)]
+        if all((abs(down), abs(across)) in ((0, 2), (1, 1)) for down, across in moves):
+            yield 5 * 47 * len(part) * 4 ** (1 + sum(a != b for a, b in pairwise(moves)))
 
-        @cache
-        def all_costs(start):
-            if start == len(value):
-                return {0}
-            steps = [(start + 1, 1), *((m.end, m.cost) for m in matches if m.start == start)]
-            return {cost + rest for end, cost in steps for rest in all_costs(end)}
 
-        assert model.cost(value) == pytest.approx(min(all_costs(0)))
+def test_the_cost_is_the_minimum_over_all_substrings():
+    draw = random.Random(2)
+    pieces = ["pass", "word", "asdfghjk", "lkjhgfds", "as", "aabb", "a", "b", "#", "wsxcvbn", "my"]
+    for _ in range(300):
+        units = ("".join(draw.choices(pieces, k=draw.randint(1, 2))) for _ in range(3))
+        value = "".join((unit * draw.randint(1, 4))[draw.randrange(2) :] for unit in units)[:48]
+        fewest = [1]
+        for end in range(1, len(value) + 1):
+            fewest.append(min(fewest[at] * min(plain_guesses(value, at, end)) for at in range(end)))
+
+        assert GuessModel().cost(value) == pytest.approx(math.log10(fewest[-1]))
+
+
+@pytest.mark.parametrize("length", [4, 32, 33, 5000])
+def test_a_unit_of_any_length_is_paid_for_once(length):
+    unit, model = "".join(map(chr, range(0x4E00, 0x4E00 + length))), GuessModel()
+    assert model.cost(unit * 4) == pytest.approx(length + math.log10(5 * 4))
+
+
+def test_a_very_long_walk_is_priced_quickly():
+    started = time.process_time()
+    assert GuessModel().cost("as" * 16_000) == pytest.approx(2 + math.log10(5 * 16_000))
+    assert time.process_time() - started < 3
 
 
 def test_hard_values_are_added_and_placeholders_are_not():
@@ -113,5 +141,16 @@ def test_overlapping_spans_get_one_mask_and_masking_twice_changes_nothing():
 def test_a_much_copied_secret_is_no_common_word(spark, tmp_path):
     docs = frame(DOCUMENTS, documents(["The pwd: vqkzhrmw of the ship"] * 3 + ["boat", None]))
 
-    assert common_words(docs, size=3) == ["the", "ship", "boat"]
+    assert mapping(word_counts(docs), "word", "uses") == {"the": 6, "ship": 3, "boat": 1}
     assert queries.document_secrets(spark, exported(tmp_path, DOCUMENTS, [])).isEmpty()
+
+
+def test_even_the_rarest_word_of_a_large_vocabulary_is_no_secret():
+    to_letters = str.maketrans("0123456789", "bcdfghjklm")
+    commoner = " ".join(f"w{n:05}".translate(to_letters) for n in range(40_000))
+    texts = [commoner, commoner, "Der Hafenmeister kam", "pwd: h4fenmeister", None]
+    docs = with_clashes(DOCUMENTS, documents([*texts, "pwd: Kwaizvojter"]))
+    redacted = redact_documents(docs)
+
+    assert redacted.dtypes == docs.dtypes
+    assert tuples(redacted, "doc_id", "text") == list(enumerate([*texts, "pwd: [SECRET]"]))
