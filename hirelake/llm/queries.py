@@ -20,6 +20,7 @@ from hirelake.llm.quality import judge_quality
 from hirelake.llm.top_k import quantized, top_k_search
 from hirelake.scale.partitions import spread
 from hirelake.session import scratch_folder
+from hirelake.sources.folders import Folder
 
 # Exceptions to the block list, as verdict, host and start of the path.
 URL_RULES = (
@@ -47,11 +48,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict: by ``URL_RULES``, or else blocked if its host is named like spam."""
+    """Each page's verdict: by ``URL_RULES``, or else by a block list of hosts.
+
+    The list holds the hosts that the corpus shows to be link farms, those that are named like spam,
+    and the ``host`` column of ``blocked_hosts.parquet`` if the folder has that table.
+    """
     pages = read_table(spark, data_dir, "pages")
     listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
     rules = spark.range(1, numPartitions=1).select(F.inline(listed)).toDF("verdict", "host", "path")
-    return url_filter.judge_urls(pages, rules, url_filter.hosts_named_with(pages))
+    blocked = url_filter.link_farms(pages).union(url_filter.hosts_named_with(pages))
+    if Folder(spark, f"{data_dir}/blocked_hosts.parquet").exists():
+        blocked = blocked.union(read_table(spark, data_dir, "blocked_hosts").select("host"))
+    return url_filter.judge_urls(pages, rules, blocked)
 
 
 URL_VERDICTS_SQL = f"""
@@ -60,17 +68,22 @@ urls AS (
     SELECT page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', 1),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
-           regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', 2) AS path
+           regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', 2) AS path,
+           regexp_replace(host, '{url_filter.AROUND_HOST}', '', 'g') AS bare_host,
+           regexp_replace(html, '{url_filter.LINK}', '', 'g') AS unlinked,
+           2 * length(regexp_replace(unlinked, '{url_filter.UNSHOWN}', '', 'g'))
+               < length(regexp_replace(html, '{url_filter.UNSHOWN}', '', 'g')) AS is_links
     FROM pages),
 spam AS (
-    SELECT DISTINCT host FROM urls
-    WHERE list_has_any(regexp_split_to_array(host, '[^a-z]+'), {list(url_filter.SPAM_WORDS)})),
+    SELECT bare_host AS host FROM urls WHERE bare_host <> '' GROUP BY bare_host
+    HAVING count(*) >= 5 AND 100 * count(*) FILTER (is_links) >= 80 * count(*)
+        OR regexp_split_to_array(bare_host, '[^a-z]+') && {list(url_filter.SPAM_WORDS)}),
 matched AS (
     SELECT u.*,
            (SELECT arg_max(r, length(r.host || r.path)) FROM rules r
             WHERE ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)) AS best,
            (SELECT arg_max(s.host, length(s.host)) FROM spam s
-            WHERE ends_with('.' || u.host, '.' || s.host)) AS spam_host
+            WHERE ends_with('.' || u.bare_host, '.' || s.host)) AS spam_host
     FROM urls u)
 SELECT page_id, host, path, best.host || best.path AS rule,
        coalesce(best.verdict, if(spam_host IS NULL, 'allow', 'block')) AS verdict,
@@ -112,7 +125,6 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, and the cost of the hardest to guess."""
     docs = spread(read_table(spark, data_dir, "documents"))
-    found = secret_scan.secret_spans("text", secret_scan.common_words(docs))
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("found", lambda span: span["kind"].isin(*kinds))
@@ -121,7 +133,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(texts, ",")
 
-    return docs.select("doc_id", found.alias("found")).select(
+    return secret_scan.with_secret_spans(docs.select("doc_id", "text"), "found").select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS),
         F.sha2(listing(of_kind(*secret_scan.BASE_KINDS)), 256).alias("base_sha256"),

@@ -19,7 +19,15 @@ from hirelake.session import checkpoint
 VERDICTS = ("block", "allow")
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Words in host names that mark gambling, pill shops, adult sites and ad servers.
-SPAM_WORDS = ("casino", "bets", "betting", "poker", "pills", "porn", "xxx", "ads", "adserver")
+SPAM_WORDS = (
+    "casino", "bets", "betting", "poker", "pills", "porn", "xxx", "adult", "ads", "adserver",
+    "spam",
+)
+# What a URL may put around a host without changing where it leads: a user, dots and a port.
+AROUND_HOST = r"(?s)^.*@|\.?(:[0-9]*)?\z"
+# What a browser does not show, and a link with its text.
+UNSHOWN = r"(?is)<script.*?(</script>|\z)|<style.*?(</style>|\z)|<[^<>]*>|[ \t\n\r]+"
+LINK = r"(?i)<a [^<>]*>[^<]*"
 
 
 def url_host(url: Column | str) -> Column:
@@ -33,18 +41,36 @@ def url_path(url: Column | str) -> Column:
 
 
 def hosts_named_with(pages: DataFrame, words: Sequence[str] = SPAM_WORDS) -> DataFrame:
-    """A block list for those who have none: each ``host`` that holds one of the words whole."""
-    hosts = pages.select(url_host("url").alias("host"))
+    """Each ``host`` whose name holds one of the words whole."""
+    hosts = pages.select(_bare(url_host("url")).alias("host"))
     return hosts.where(F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(words)))).distinct()
 
 
+def link_farms(pages: DataFrame, min_pages: int = 5, percent: int = 80) -> DataFrame:
+    """Each ``host`` with ``min_pages`` or more, of which ``percent`` show mostly link text.
+
+    Every page counts, repeated ones too; one without html shows no links. Only two counts per host
+    leave a task.
+    """
+
+    def shown(html: Column) -> Column:
+        return F.length(F.regexp_replace(html, UNSHOWN, ""))
+
+    is_links = 2 * shown(F.regexp_replace("html", LINK, "")) < shown(F.col("html"))
+    hosts = pages.groupBy(_bare(url_host("url")).alias("host")).agg(
+        F.count("*").alias("pages"), F.count_if(is_links).alias("farmed")
+    )
+    return hosts.where(f"pages >= {min_pages} AND 100 * farmed >= {percent} * pages").select("host")
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) -> DataFrame:
     """Return ``(page_id, host, path, rule, verdict, blocked_host)`` for each ``(page_id, url)``.
 
     ``rules`` are rows of ``(verdict, host, path)``. A rule fits its host and all subdomains, where
     the path starts with the rule's. The longest rule wins, then the one with the longer host, then
     one that blocks. Where none fits, ``rule`` is null, and the URL is blocked if its host or a
-    parent domain is a ``host`` of ``blocked_hosts``; ``blocked_host`` says which.
+    parent domain is a ``host`` of ``blocked_hosts``; ``blocked_host`` says which. A user name, a
+    port or a closing dot does not get a host past that list.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. URLs may have
     any length, and repeated rows are each judged. In the lists, a null path is empty, and rows
@@ -55,7 +81,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) ->
         F.col("verdict").alias("kind"), "host", F.coalesce("path", F.lit("")).alias("path")
     )
     listed = checkpoint(
-        rule_rows.union(blocked_hosts.select(F.lit("host"), "host", F.lit("")))
+        rule_rows.union(blocked_hosts.select(F.lit("host"), _bare("host"), F.lit("")))
         .where(F.col("host") != "")
         .withColumn("host", _ascii_lower(F.col("host")))
     )
@@ -64,6 +90,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) ->
     ).first()
 
     urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
+    urls = urls.withColumn("bare_host", _bare("host"))
     offered = urls.withColumn("offers", _offers(labels or 1, sorted({0, *path_lengths})))
     keys = F.transform("offers", _key)
     cascade = BloomCascade.build(
@@ -86,11 +113,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame) ->
 
 def _offers(max_labels: int, path_lengths: Sequence[int]) -> Column:
     """Every entry that would match a row's ``host`` and ``path``, the one that would win first."""
-    suffixes = F.array_distinct(
-        F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, max_labels + 1)))
-    )
     prefixes = F.array_distinct(F.transform(F.lit(path_lengths), lambda n: F.left("path", n)))
 
+    def suffixes(host: str) -> Column:
+        ends = (F.substring_index(host, ".", -labels) for labels in range(1, max_labels + 1))
+        return F.array_distinct(F.array(*ends))
+
     def entry(kind: str, host: Column, path: Column) -> Column:
         return F.struct(
             F.lit(kind != "host").alias("is_rule"),
@@ -101,13 +129,18 @@ def _offers(max_labels: int, path_lengths: Sequence[int]) -> Column:
             path.alias("path"),
         )
 
-    def entries(host: Column) -> Column:
-        ruled = F.transform(
+    def rules_of(host: Column) -> Column:
+        return F.transform(
             prefixes, lambda path: F.array(*(entry(verdict, host, path) for verdict in VERDICTS))
         )
-        return F.array_append(F.flatten(ruled), entry("host", host, F.lit("")))
 
-    return F.sort_array(F.flatten(F.transform(suffixes, entries)), asc=False)
+    ruled = F.flatten(F.flatten(F.transform(suffixes("host"), rules_of)))
+    listed = F.transform(suffixes("bare_host"), lambda host: entry("host", host, F.lit("")))
+    return F.sort_array(F.concat(ruled, listed), asc=False)
+
+
+def _bare(host: Column | str) -> Column:
+    return F.regexp_replace(host, AROUND_HOST, "")
 
 
 def _key(entry: Column) -> Column:

@@ -1,5 +1,8 @@
 """The cascade against a set, and URL verdicts against cases worked out by hand."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +57,36 @@ def test_odd_urls_get_their_rule_or_the_block_list(spark, tmp_path):
     ]
 
 
+def plain_verdict(url, blocked):
+    host, path = re.match(r"x://([^/]*)(.*)", url).groups()
+    fitting = [
+        (len(domain + start), domain + start, verdict)
+        for verdict, domain, start in queries.URL_RULES
+        if f".{host.lower()}".endswith(f".{domain}") and path.startswith(start)
+    ]
+    name = "." + host.lower().split("@")[-1].split(":")[0].rstrip(".")
+    listed = any(name.endswith(f".{domain}") for domain in blocked)
+    return max(fitting)[1:] if fitting else (None, "block" if listed else "allow")
+
+
+def test_verdicts_equal_plain_matching_and_no_disguise_evades_the_list(spark, tmp_path):
+    # Hosts and pages made up for this test: one is on a list, and one shows nothing but links.
+    draw, rows = random.Random(1), []
+    for number in range(400):
+        domain = draw.choice(["bad.net", "notbad.net", "farm.com", "example.org", "poker.io"])
+        before, after = draw.choice(["", "M.", "u:p@", "bad.net@"]), draw.choice(["", ".", ".:80"])
+        url = f"x://{before}{domain}{after}{draw.choice(['', '/es/', '/en/12', '/fr/a', '/de/'])}"
+        html = "<p>See <a href=x>these great offers</a>" + " and prose" * 9 * ("farm" not in url)
+        rows.append({"page_id": number, "url": url, "html": html})
+    frame(RULES, [{"host": "BAD.net."}]).write.parquet(f"{tmp_path}/blocked_hosts.parquet")
+    judged = queries.url_verdicts(spark, exported(tmp_path, PAGES, rows))
+
+    blocked = ("bad.net", "farm.com", "poker.io")
+    assert tuples(judged, "page_id", "rule", "verdict") == [
+        (row["page_id"], *plain_verdict(row["url"], blocked)) for row in rows
+    ]
+
+
 def test_ties_go_to_the_longer_host_and_then_to_blocking():
     listed = [("allow", "A.net", "/"), ("block", "net", "/xy"), ("allow", "b.io", None)]
     listed += [("block", "b.io", ""), ("block", None, "/"), (None, "c.io", "/")]
