@@ -8,8 +8,10 @@
    decided on the full sets, whether or not that very pair was proposed.
 
 A large family is dealt into blocks, each of which also gets the family's most typical member.
-Members that reach this anchor are in one group and need never meet. The rest are compared with
-every block, so no link is lost; that work grows with their number times the family's size.
+Members that reach this anchor are in one group and need never meet. The rest, the strays, visit
+every block, so no link is lost. Where they fill more than one block themselves, the prefix filter
+first sends home every member that no other group can reach, and the others travel as their
+difference from the anchor.
 """
 
 from __future__ import annotations
@@ -26,12 +28,18 @@ from pyspark.sql import functions as F
 
 from hirelake.llm.batches import SLICE_BYTES, map_texts, release_memory, whole_text
 from hirelake.llm.lsh_forest import Forest, digit_rows, neighbours_and_crowds
-from hirelake.llm.prefix_filter import block_among, each_of, pairs_across_families
+from hirelake.llm.prefix_filter import (
+    block_among,
+    each_of,
+    hashed_sets,
+    nodes_within_reach,
+    pairs_across_families,
+)
 from hirelake.llm.rows import row_key, without_rows
 from hirelake.llm.shingles import linked_roots, shingle_sets, signatures
 from hirelake.scale.components import connected_components
 from hirelake.scale.joins import broadcast_if_small, join_groups
-from hirelake.session import checkpoint
+from hirelake.session import checkpoint, measured_checkpoint
 
 _IDENTITY = ("doc_id", "text")
 _EDGES_PER_TASK = 1_000_000
@@ -222,24 +230,51 @@ def _confirmed_roots(members: DataFrame, settings: NearDedup) -> DataFrame:
     roots = _roots(_links(members.withColumn("block", F.explode(visited)), ["block"], settings))
 
     anchor_roots = roots.toDF("anchor", "anchor_root")
-    dealt = members.where("blocks > 1")
-    strays = checkpoint(
-        join_groups(dealt.join(roots, "node", "left"), anchor_roots, ["anchor"], "left")
-        .where(F.coalesce("root", "node") != F.coalesce("anchor_root", "anchor"))
-        .select(members.columns)
+    own_root = F.coalesce("root", "node")
+    dealt = members.where("blocks > 1").join(roots, "node", "left")
+    dealt = join_groups(dealt, anchor_roots, ["anchor"], "left").withColumns(
+        {"root": own_root, "is_stray": own_root != F.coalesce("anchor_root", "anchor")}
     )
-    if strays.isEmpty():
-        return roots
+    visits, few, many = measured_checkpoint(
+        dealt.where("is_stray").groupBy("family").agg(_blocks_needed(settings).alias("visits")),
+        F.count_if(F.col("visits") == 1),
+        F.count_if(F.col("visits") > 1),
+    )
+    dealt, links = join_groups(dealt, broadcast_if_small(visits, few + many), ["family"]), roots
+    if few:
+        links = links.union(_visited(dealt.where("visits = 1"), settings))
+    if many:
+        links = links.union(_visited(_contenders(dealt.where("visits > 1"), settings), settings))
+    return _roots(links) if few + many else roots
+
+
+def _contenders(crowds: DataFrame, settings: NearDedup) -> DataFrame:
+    """The members that another group may reach, dealt anew, each with its ``difference``."""
+    sets = hashed_sets(crowds.drop("blocks", "visits"), settings.shingle_words)
+    reachable = nodes_within_reach(sets.withColumn("family", F.col("root")), settings.percent)
+    anchors = sets.where("node = anchor").select("family", F.col("set").alias("typical"))
+    difference = F.concat(F.array_except("set", "typical"), F.array_except("typical", "set"))
+    left = checkpoint(
+        join_groups(sets.join(reachable, "node", "left_semi"), anchors, ["family"]).select(
+            "family", "node", "n_shingles", "is_stray", difference.alias("difference")
+        )
+    )
+    dealt = left
+    for name, rows in (("blocks", left), ("visits", left.where("is_stray"))):
+        needed = rows.groupBy("family").agg(_blocks_needed(settings).alias(name))
+        dealt = join_groups(dealt, needed, ["family"])
+    return dealt
+
 
-    counts = strays.groupBy("family").agg(_blocks_needed(settings).alias("stray_blocks"))
-    visitors = join_groups(strays, counts, ["family"]).withColumns(
-        {"block": F.explode(all_blocks), "stray_block": block_among("stray_blocks")}
+def _visited(members: DataFrame, settings: NearDedup) -> DataFrame:
+    """The links found when each of a family's ``visits`` of strays meets each of its ``blocks``."""
+    visitors = members.where("is_stray").withColumns(
+        {"block": F.explode(each_of("blocks")), "visit": block_among("visits")}
     )
-    hosts = join_groups(dealt, counts, ["family"]).withColumns(
-        {"block": own_block, "stray_block": F.explode(each_of("stray_blocks"))}
+    hosts = members.withColumns(
+        {"block": block_among("blocks"), "visit": F.explode(each_of("visits"))}
     )
-    more = _links(visitors.unionByName(hosts), ["block", "stray_block"], settings)
-    return _roots(roots.union(more))
+    return _links(visitors.unionByName(hosts), ["block", "visit"], settings)
 
 
 def _blocks_needed(settings: NearDedup) -> Column:
@@ -249,18 +284,22 @@ def _blocks_needed(settings: NearDedup) -> Column:
 
 def _links(members: DataFrame, keys: list[str], settings: NearDedup) -> DataFrame:
     """Compare the members that meet under ``keys``, and give each one link to what it reaches."""
+    content = "text" if "text" in members.columns else "difference"
 
     def link(meeting: pa.Table) -> pa.Table:
         meeting = meeting.sort_by("node")
         nodes = meeting["node"].to_numpy()
-        sets = shingle_sets(meeting["text"].combine_chunks(), settings.shingle_words)
-        roots = nodes[linked_roots(sets, settings.percent)]
+        if content == "text":
+            sets = shingle_sets(meeting["text"].combine_chunks(), settings.shingle_words)
+        else:
+            sets = meeting["difference"].to_numpy()
+        roots = nodes[linked_roots(sets, meeting["n_shingles"].to_numpy(), settings.percent)]
         if meeting.nbytes > SLICE_BYTES // 4:
             release_memory()
         return pa.table({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
-    meetings = members.select("family", *keys, "node", "text").groupBy("family", *keys)
-    return checkpoint(meetings.applyInArrow(link, "node long, root long"))
+    meetings = members.select("family", *keys, "node", "n_shingles", content)
+    return checkpoint(meetings.groupBy("family", *keys).applyInArrow(link, "node long, root long"))
 
 
 def _roots(edges: DataFrame) -> DataFrame:

@@ -26,22 +26,29 @@ def pairs_across_families(
     Any two nodes of different families that share ``percent`` of their shingles are among them.
     The holders of a shingle meet in blocks of about ``block_rows``, on which no result depends.
     """
-    prefixes = checkpoint(_prefixes(texts, shingle_words, percent))
-    bounds = prefixes.groupBy("shingle").agg(
-        F.min("n_shingles").alias("smallest"),
-        F.max("reach").alias("widest"),
-        (F.min("family") < F.max("family")).alias("mixed"),
-    )
-    entries = checkpoint(
-        join_groups(prefixes, bounds.where("mixed"), ["shingle"])
-        .where("smallest <= reach AND n_shingles <= widest")
-        .select(prefixes.columns)
-    )
+    entries = _entries(hashed_sets(texts, shingle_words), percent)
     if entries.isEmpty():
         return entries.select("node", F.col("node").alias("other")).limit(0)
     return _meetings(entries, block_rows)
 
 
+def hashed_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The rows with the ``set`` of their hashed shingles in the place of their text."""
+
+    def listed(part: pa.Array) -> pa.Array:
+        sets = shingle_sets(part, shingle_words)
+        offsets = offsets_of([len(members) for members in sets]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
+
+    hashed = texts.withColumn("set", map_texts("text", listed, "array<long>"))
+    return checkpoint(hashed.drop("text"))
+
+
+def nodes_within_reach(sets: DataFrame, percent: int) -> DataFrame:
+    """Each ``node`` of ``hashed_sets`` that could be linked with one of another ``family``."""
+    return _entries(sets, percent).select("node").distinct()
+
+
 def block_among(count: str) -> Column:
     """The block that a ``node`` is dealt to, of as many as the named column says."""
     return F.pmod(F.xxhash64("node"), F.col(count))
@@ -52,19 +59,27 @@ def each_of(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _prefixes(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+def _entries(sets: DataFrame, percent: int) -> DataFrame:
+    """The prefix shingles that several families share, with the holders whose sizes could fit."""
+    prefixes = checkpoint(_prefixes(sets, percent))
+    bounds = prefixes.groupBy("shingle").agg(
+        F.min("n_shingles").alias("smallest"),
+        F.max("reach").alias("widest"),
+        (F.min("family") < F.max("family")).alias("mixed"),
+    )
+    return checkpoint(
+        join_groups(prefixes, bounds.where("mixed"), ["shingle"])
+        .where("smallest <= reach AND n_shingles <= widest")
+        .select(prefixes.columns)
+    )
+
+
+def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The shingles of each node that could be the first it has in common with a linked set.
 
     ``reach`` is the size of the largest set for which that could be so.
     """
-
-    def listed(part: pa.Array) -> pa.Array:
-        sets = shingle_sets(part, shingle_words)
-        offsets = offsets_of([len(members) for members in sets]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate(sets).view(np.int64))
-
     carried = ("node", "family", "n_shingles")
-    sets = checkpoint(texts.select(*carried, map_texts("text", listed, "array<long>").alias("set")))
     held = sets.select(*carried, F.explode("set").alias("shingle"))
     shared = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")

@@ -55,17 +55,19 @@ def signatures(sets: Sequence[np.ndarray], digits: int) -> np.ndarray:
     return result
 
 
-def linked_roots(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
+def linked_roots(sets: Sequence[np.ndarray], sizes: np.ndarray, percent: int) -> np.ndarray:
     """For each of some non-empty sets, the first set that it reaches over links.
 
-    Two sets are linked if their intersection is at least ``percent`` of their union.
+    Two sets are linked if their intersection is at least ``percent`` of their union. That depends
+    only on their ``sizes`` and on where they differ, so each may be given as its symmetric
+    difference from any one common set.
     """
-    sizes = np.array([len(members) for members in sets])
+    given = np.array([len(members) for members in sets])
     _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # A shingle in one set adds to no intersection, and one in all sets adds to each alike.
     telling = (holders > 1) & (holders < len(sets))
     entries = telling[shingle]
-    owners = np.repeat(np.arange(len(sets)), sizes)[entries]
+    owners = np.repeat(np.arange(len(sets)), given)[entries]
     parts, columns = np.divmod(offsets_of(telling)[shingle[entries]], _MATRIX_COLUMNS)
 
     shared = np.full((len(sets), len(sets)), np.count_nonzero(holders == len(sets)))
@@ -74,7 +76,8 @@ def linked_roots(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
         holds = np.zeros((len(sets), columns[inside].max() + 1), np.float32)
         holds[owners[inside], columns[inside]] = 1
         shared += (holds @ holds.T).astype(np.int64)
-    linked = (100 + percent) * shared >= percent * (sizes[:, None] + sizes)
+    differing = given[:, None] + given - 2 * shared
+    linked = (100 + percent) * differing <= (100 - percent) * (sizes[:, None] + sizes)
 
     roots = np.full(len(sets), -1)
     for first in range(len(sets)):
