@@ -1,9 +1,9 @@
 """Bounding the scores of one anchor by those of its neighbour in a spanning tree.
 
 For anchors a and b and a candidate c, the scores a.c and b.c differ by at most |a - b| |c|. A walk
-down a minimum spanning tree of the anchors carries an interval for each candidate's score, widens it
-by that much along each edge, and computes the score only where the interval overlaps a window that
-the anchor is interested in. The closer the anchors lie, the fewer scores are computed.
+down a minimum spanning tree of the anchors carries an interval for each candidate's score, widens
+it by that much along each edge, and computes the score only where the interval overlaps a window
+that the anchor is interested in. The closer the anchors lie, the fewer scores are computed.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ _SLACK = 1e-9
 
 
 def spanning_tree(anchors: np.ndarray) -> np.ndarray:
-    """Each row's parent in a minimum spanning tree, by Prim's method. Row 0 is the root, with -1."""
+    """Each row's parent in a minimum spanning tree, by Prim's method. The root, row 0, has -1."""
     points = anchors.astype(np.float64)
     squares = np.einsum("ij,ij->i", points, points)
     parents, nearest = np.full(len(points), -1), np.full(len(points), np.inf)

@@ -138,7 +138,7 @@ def _with_targets(sized: DataFrame, schedules: DataFrame, budget: Budget) -> Dat
         raise ValueError("a source needs one schedule of two or more finite weights from 0 up")
 
     weight, limit = F.col("weight"), F.col("source_size") * float(budget.max_epochs)
-    # Words per unit of weight. Each pass shares out anew what the sources at their limit cannot use.
+    # Words per unit of weight. Each pass shares out anew what the full sources cannot use.
     rate = 0.0
     while True:
         is_full = (weight > 0) & (weight * rate >= limit)
@@ -156,7 +156,7 @@ def _with_targets(sized: DataFrame, schedules: DataFrame, budget: Budget) -> Dat
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
-    """Add the ``areas`` under each schedule up to each of its moments, and the last as ``weight``."""
+    """Add the ``areas`` under each schedule up to each moment; the last is its ``weight``."""
     schedule, spans = F.col("schedule"), F.size("schedule") - 1
 
     def extended(areas: Column, span: Column) -> Column:

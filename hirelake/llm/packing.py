@@ -102,7 +102,8 @@ def assemble_sequences(pieces: DataFrame, packing: Packing = Packing()) -> DataF
     """Join pieces into ``(sequence_id, n_tokens, boundaries, ids)``, ready for a data loader.
 
     ``boundaries`` are the offsets at which pieces start. The ids are padded with the separator to
-    the full length, unless their number is a power of two.
+    the full length, unless their number is a power of two. Pass each piece once, as
+    ``pack_documents`` gives them. Other columns are ignored, and no pieces give no sequences.
     """
     sequences = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),

@@ -4,8 +4,8 @@ A run with period q matches itself, shifted by q, for at least q words. That mat
 block of about a quarter to half of q words, and the block occurs again q words on. So each block
 of 1, 2, 4, ... words asks for its occurrences in the neighbouring window two to four blocks ahead.
 They are range successors among the suffixes that start with the block, and they form at most a few
-arithmetic progressions, which give the candidate periods (Kociumaka et al., 2015). Each candidate is
-then extended both ways. Nothing is hashed, so the result is exact.
+arithmetic progressions, which give the candidate periods (Kociumaka et al., 2015). Each candidate
+is then extended both ways. Nothing is hashed, so the result is exact.
 """
 
 from __future__ import annotations

@@ -115,7 +115,10 @@ def normalise_archives(archives: DataFrame, folder: str, level: int = 3) -> Data
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The index of a folder of normalised archives. Filter it to fetch only some records."""
+    """The index of a folder of normalised archives. Filter it to fetch only some records.
+
+    It has one row per record, however large. A folder that is empty or missing gives no rows.
+    """
     place = Folder(spark, folder)
     if place.exists():
         entries = spark.read.schema(_INDEX).json(folder, pathGlobFilter=f"*{INDEX_SUFFIX}")
@@ -129,6 +132,10 @@ def read_records(index: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
 
     Field names are in lower case. The payload is what follows the HTTP head, or the whole block
     if there is none. Archives are shared out among the tasks in stretches of ``split_bytes``.
+
+    A repeated index row gives its record again, and one with a null path, offset or length gives
+    none. An empty block gives an empty payload, and a large one is read whole. Other columns are
+    ignored, and an empty index gives no records.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,6 +145,7 @@ def read_records(index: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
     tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         index.select("path", "offset", "length")
+        .dropna()
         .repartition(tasks, "path", F.floor(F.col("offset") / split_bytes))
         .sortWithinPartitions("path", "offset")
         .mapInArrow(read, from_arrow_schema(_RECORDS))

@@ -70,7 +70,8 @@ def test_targets_are_reshared_and_met_on_odd_rows(spark, tmp_path):
     for row in result:
         source = source_of[row["doc_id"]]
         taken[source] += row["taken"]
-        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert 0 <= row["taken"] <= 2 * row["size"]
     assert dict(taken) == pytest.approx(targets, abs=0.5)
 

@@ -1,5 +1,6 @@
 """Packed sequences, put together again and compared with the documents' own ids."""
 
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -58,6 +59,32 @@ def test_pieces_take_the_best_fit_and_the_fullest_window_makes_room():
     assert list(sequences.values()) == [[7, 2], [5, 5], [8, 1]]
 
 
+def test_windows_are_emitted_as_by_a_plain_best_fit():
+    lengths = random.Random(1).choices(range(1, 50), k=200)
+    windows, emitted = [], []
+    for rest in lengths:
+        while rest:
+            fitting = [window for window in windows if sum(window) + rest <= 32]
+            if fitting or rest < 32 and len(windows) == 4:
+                window = max(fitting or windows, key=sum)
+                windows.remove(window)
+            else:
+                window = []
+            if fitting or sum(window) < 30:
+                window.append(min(rest, 32 - sum(window)))
+                rest -= window[-1]
+                (emitted if sum(window) == 32 else windows).append(window)
+            else:
+                emitted.append(window)
+
+    packing, sequences = Packing(length=32, open_windows=4, max_padding=2), defaultdict(list)
+    pieces = pack_documents(of_lengths(*lengths), VOCABULARY, packing)
+    for sequence, _, length in tuples(pieces, "sequence_id", "offset", "length"):
+        sequences[sequence].append(length)
+    assert list(sequences.values())[: len(emitted)] == emitted
+    assert assemble_sequences(pack_documents(frame(DOCUMENTS), VOCABULARY)).isEmpty()
+
+
 @pytest.mark.parametrize(("rest", "padded"), [(4, 4), (3, 10)])
 def test_sequences_are_padded_unless_their_length_is_a_power_of_two(rest, padded):
     packing = Packing(length=10, separator_id=7)

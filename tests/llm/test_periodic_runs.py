@@ -117,7 +117,8 @@ def test_a_loop_collapses_to_its_first_turn():
 
 def test_odd_rows_each_get_their_report_without_a_shuffle():
     tie = "a " * 12 + "b c " * 6
-    texts = [None, "", " \n\v", "x " * 11, "x " * 12, tie, "é\xa0😀 É " * 7, (prose(1, 700) + " ") * 2]
+    texts = [None, "", " \n\v", "x " * 11, "x " * 12, tie, "é\xa0😀 É " * 7]
+    texts.append(f"{prose(1, 700)} " * 2)
     rows = [{"text": tie}, *documents(texts), documents(texts)[-1]]
     report = run_report(with_clashes(DOCUMENTS, rows))
 

@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import json
+import random
 import re
 from pathlib import Path
 
@@ -44,6 +45,21 @@ def test_odd_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     assert queries.archived_pages(spark, exported(tmp_path / "none", PAGES, [])).isEmpty()
 
 
+def test_responses_and_revisits_equal_a_walk_in_id_order(spark, tmp_path):
+    draw, first_with, rows, expected = random.Random(1), {}, [], []
+    for page_id in range(300):
+        html = draw.choice("aé") * draw.choice([0, 49, 50, 99, 100, 700 + page_id % 40])
+        payload = html.encode()
+        original = first_with.get(payload) if len(payload) >= 100 else None
+        first_with.setdefault(payload, page_id)
+        kind = "response" if original is None else "revisit"
+        rows.insert(draw.randint(0, page_id), {"page_id": page_id, "html": html})
+        digest = hashlib.sha256(payload).hexdigest()
+        expected.append((page_id, len(payload), digest, kind, original))
+
+    assert tuples(queries.archived_pages(spark, exported(tmp_path, PAGES, rows))) == expected
+
+
 def test_a_revisit_names_its_original_and_omits_the_payload(tmp_path):
     pages = frame(PAGES, [{"page_id": n, "html": "same " * 30} for n in (1, 2)]).coalesce(1)
     ((path, count),) = tuples(warc.write_archives(pages, str(tmp_path), NOW))
