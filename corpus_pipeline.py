@@ -16,33 +16,52 @@ from hirelake.llm.near_dedup import drop_near_duplicates
 from hirelake.llm.packing import pack_documents
 from hirelake.llm.quality import keep_sound_documents
 from hirelake.llm.queries import read_table
-from hirelake.llm.secret_scan import common_words, redact_secrets
+from hirelake.llm.secret_scan import redact_documents
 from hirelake.session import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, and outliers among their language and source."""
+    """Drop short and repetitive documents, and outliers among their language and source.
+
+    Null and empty texts go, and long ones are measured whole. Repeated rows and equal distances
+    share their verdict. Extra columns pass through, and an empty table stays empty.
+    """
     return keep_sound_documents(docs)
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the corpus's labelled languages."""
+    """Drop the documents that are not clearly in one of the corpus's labelled languages.
+
+    Texts that are null, have no letter or tie between languages go. A null ``lang`` is judged like
+    any other, and repeated rows alike. Extra columns pass through, and an empty table stays empty.
+    """
     return docs.where(predict_language("text", train_language_model(docs))["accepted"])
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by 80% of their five-word shingles."""
+    """Keep the first of each group of documents linked by 80% of their five-word shingles.
+
+    A repeated row stays once, and a null id ranks last. Null and wordless texts are linked with
+    nothing and all stay. Extra columns pass through, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and bring ``n_chars`` up to date. No document is dropped."""
-    masked = docs.withColumn("text", redact_secrets("text", common_words(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Mask every secret and bring ``n_chars`` up to date.
+
+    No row is dropped, repeated or not, and a null text keeps a null length. Texts are scanned
+    whole. Extra columns pass through, and an empty table stays empty.
+    """
+    return redact_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack into sequences of 1024 tokens; one row per piece, with its ids."""
+    """Tokenize and pack into sequences of 1024 tokens; one row per piece, with its ids.
+
+    A null or empty text is one separator, a long one spans many sequences, and a repeated row is
+    packed each time. Extra columns are left behind, and an empty table gives no pieces.
+    """
     return pack_documents(docs, Vocabulary.load())
 
 
