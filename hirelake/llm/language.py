@@ -4,8 +4,9 @@ Every word is cut into character n-grams, which are hashed into rows of one embe
 is the average of its rows, and a linear softmax on that gives the language. The model is trained
 by stochastic gradient descent on a bounded number of whole texts, and then applied in every task.
 
-Scores are calibrated on rows held back from training. Rows of the table that training never saw
-stay zero, so a text in an unknown script scores close to chance and is rejected.
+Scores are calibrated on rows held back from training. A softmax only chooses among the languages
+that it knows, so a score also falls with the share of the text's subwords that are familiar from
+training. A text in an unknown script is therefore rejected, even by a model of a single language.
 """
 
 from __future__ import annotations
@@ -61,13 +62,17 @@ class Training:
 class LanguageModel:
     """A trained model. ``embeddings`` has one row per dimension, and 1 MB in each.
 
-    Logits are scaled by ``sharpness * n / (n + half_evidence)`` for a text of n subwords, and a
-    prediction is accepted if its probability reaches ``threshold``.
+    Logits are scaled by ``sharpness * n / (n + half_evidence)`` for a text of n subwords.
+    ``familiar`` is 1 for the buckets that training met more often than chance would have it, and
+    ``usual_share`` is how much of a typical text of each language falls into them. A prediction is
+    accepted if its score reaches ``threshold``.
     """
 
     languages: tuple[str, ...]
     embeddings: np.ndarray | None
     weights: np.ndarray
+    familiar: np.ndarray | None
+    usual_share: np.ndarray
     sharpness: float = 1.0
     half_evidence: float = 0.0
     threshold: float = 0.0
@@ -76,6 +81,16 @@ class LanguageModel:
         evidence = subwords / np.maximum(subwords + self.half_evidence, 1)
         return _softmax(averages @ self.weights * (self.sharpness * evidence[:, None]))
 
+    def likeliest(
+        self, averages: np.ndarray, subwords: np.ndarray, familiar_share: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's language and its probability, scaled down below half the usual share."""
+        probabilities = self.probabilities(averages, subwords)
+        languages = probabilities.argmax(axis=1)
+        enough, trust = self.usual_share[languages] / 2, np.ones(len(languages))
+        np.divide(familiar_share, enough, out=trust, where=familiar_share < enough)
+        return languages, probabilities.max(axis=1) * trust
+
 
 class _Sample(NamedTuple):
     """The sampled ``(key, text)`` rows, which stay in Spark, and a little about each of them."""
@@ -95,13 +110,15 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     that has a letter. More than ``MAX_LANGUAGES`` languages are refused with ``ValueError``.
     """
     languages, sample = _sample(labelled, training.max_documents)
-    random = np.random.default_rng(0)
+    random, classes = np.random.default_rng(0), max(len(languages), 1)
     model = LanguageModel(
         languages or (UNDETERMINED,),
-        np.zeros((training.dimensions, 1 << _BUCKET_BITS), np.float32),
-        random.normal(size=(training.dimensions, max(len(languages), 1))).astype(np.float32),
+        embeddings=np.zeros((training.dimensions, 1 << _BUCKET_BITS), np.float32),
+        weights=random.normal(size=(training.dimensions, classes)).astype(np.float32),
+        familiar=np.zeros(1 << _BUCKET_BITS, np.float32),
+        usual_share=np.zeros(classes),
     )
-    if len(languages) < 2:
+    if not languages:
         return model
 
     # Every fifth example of a language is held back, so its first four are always learned from.
@@ -120,8 +137,8 @@ def predict_language(text: Column | str, model: LanguageModel) -> Column:
     gets its likeliest language, the first by name in a tie, even if that is rejected. Rows are
     judged independently, so repeated rows, empty tables and other columns need no care.
     """
-    table = SparkSession.active().sparkContext.broadcast(model.embeddings)
-    head = replace(model, embeddings=None)
+    table = SparkSession.active().sparkContext.broadcast([*model.embeddings, model.familiar])
+    head = replace(model, embeddings=None, familiar=None)
 
     def predict(texts: pa.Array) -> pa.Array:
         words, buckets, offsets = _subwords(texts)
@@ -129,10 +146,10 @@ def predict_language(text: Column | str, model: LanguageModel) -> Column:
         subwords = run_sums(np.diff(offsets)[words.codes], words.offsets)
         per_word = (run_sums(dimension.take(flat), offsets) for dimension in table.value)
         sums = np.array([run_sums(values.take(words.codes), words.offsets) for values in per_word])
-        probabilities = head.probabilities((sums / np.maximum(subwords, 1)).T, subwords)
+        averages = sums / np.maximum(subwords, 1)
+        likeliest, score = head.likeliest(averages[:-1].T, subwords, averages[-1])
 
         lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        likeliest, score = probabilities.argmax(axis=1), probabilities.max(axis=1)
         fields = {
             "lang": pc.if_else(lettered, pa.array(head.languages).take(likeliest), UNDETERMINED),
             "score": score * lettered,
@@ -274,6 +291,7 @@ def _descend(
     sizes = list(islice(cycle((None, *_VIEW_SIZES)), training.steps))
     whole = _endlessly(sample, random.permutation(rows))
     whole_batch = max(training.batch_size, math.ceil(len(rows) / max(sizes.count(None), 1)))
+    texts_of_language, met = np.bincount(sample.labels[rows]), np.zeros(len(table))
     for step, size in enumerate(sizes):
         if size:
             first = size * random.integers(_EXAMPLE_SIZE // size)
@@ -287,6 +305,8 @@ def _descend(
         shares = np.zeros((len(bags), len(used)), np.float32)
         shares[np.repeat(in_batch, [bag.shape[1] for bag in bags]), places] = counts
         shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
+        if not size:
+            met[used] += np.float32(1 / texts_of_language[sample.labels[shown]]) @ shares
 
         averages = shares @ table[used]
         errors = _softmax(averages @ weights)
@@ -296,6 +316,7 @@ def _descend(
         weights -= rate * averages.T @ errors
         table[0] = 0
     model.embeddings[:] = table.T
+    model.familiar[1:] = met[1:] > met.mean()
 
 
 def _calibrated(
@@ -304,12 +325,14 @@ def _calibrated(
     """Fit the temperature by likelihood, and then the lowest threshold that is precise enough.
 
     The temperature has to suit any length, so it sees the whole texts and their excerpts. The
-    threshold decides on documents, and sees only the whole texts.
+    usual shares and the threshold decide on documents, and see only the whole texts.
     """
-    whole, lengths, labels = [], [], sample.labels[rows]
+    whole, lengths, shares, labels = [], [], [], sample.labels[rows]
     for _, (buckets, counts) in _whole_texts(sample, rows):
         lengths.append(int(counts.sum()))
         whole.append(model.embeddings[:, buckets] @ counts / max(lengths[-1], 1))
+        shares.append(model.familiar[buckets] @ counts / max(lengths[-1], 1))
+    shares = np.array(shares)
     averages = np.concatenate([whole, *_views(model, sample.examples[rows])])
     subwords = np.append(lengths, np.repeat(_VIEW_SIZES, len(labels)))
     truth = np.tile(labels, 1 + len(_VIEW_SIZES))
@@ -323,15 +346,21 @@ def _calibrated(
     grid = product(2 ** np.arange(-3, 3.5, 0.5), (0, 16, 64, 256))
     model = min((replace(model, sharpness=s, half_evidence=h) for s, h in grid), key=surprise)
 
-    probabilities = model.probabilities(averages, subwords)[: len(labels)]
-    scores, right = probabilities.max(axis=1), probabilities.argmax(axis=1) == labels
-    lowest = lowest_precise_score(scores, right, precision, len(labels))
+    model = replace(model, usual_share=_medians(shares, labels, len(model.languages)))
+    predicted, scores = model.likeliest(np.array(whole), np.array(lengths), shares)
+    lowest = lowest_precise_score(scores, predicted == labels, precision, len(labels))
     halfway_from_chance = (1 + 1 / len(model.languages)) / 2
     # If even the least sure text is precise enough, nothing speaks against lower scores either.
     needed = lowest if lowest > scores.min() else 0
     return replace(model, threshold=float(np.clip(needed, halfway_from_chance, precision)))
 
 
+def _medians(values: np.ndarray, labels: np.ndarray, classes: int) -> np.ndarray:
+    """The median of each class. A class without a value gets the lowest of the others."""
+    medians = {label: np.median(values[labels == label]) for label in set(labels)}
+    return np.array([medians.get(label, min(medians.values())) for label in range(classes)])
+
+
 def lowest_precise_score(
     scores: np.ndarray, right: np.ndarray, precision: float, documents: int
 ) -> float:

@@ -1,6 +1,9 @@
 """Language identification on held-out rows."""
 
+import math
+import re
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,8 @@ LABELLED = [
     {"doc_id": n, "text": prose(n, 40, lang), "lang": lang}
     for n, lang in enumerate(list(SYLLABLES) * 60)
 ]
+RUSSIAN = "съешь же ещё этих мягких французских булок да выпей чаю"
+CHINESE = "今天的天气很好，我们一起去公园散步，然后回家吃晚饭。"
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +43,53 @@ def predicted(texts, model):
     return [row[1:] for row in tuples(answers, "doc_id", "answer.*")]
 
 
+def plain_bucket(subword, length):
+    """SplitMix64 over the code points, filled up with zeros to the length."""
+    state = 0
+    for code in map(ord, subword.ljust(length, "\0")):
+        state = (state + code) % 2**64
+        state = (state ^ state >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        state = (state ^ state >> 27) * 0x94D049BB133111EB % 2**64
+        state ^= state >> 31
+    return 0 if subword == " " else state >> 46
+
+
+def plain_prediction(text, model):
+    buckets = [
+        plain_bucket(f" {word} "[start : start + length], length)
+        for word in re.findall(r"[^\W\d_]+", text.lower())
+        for start in range(len(word) + 1)
+        for length in (1, 2, 3, 4)
+    ]
+    count = len(buckets)
+    average = [math.fsum(row[bucket] for bucket in buckets) / count for row in model.embeddings]
+    scale = model.sharpness * count / (count + model.half_evidence)
+    logits = [scale * math.fsum(column * average) for column in model.weights.T]
+    best = logits.index(max(logits))
+    share = math.fsum(model.familiar[bucket] for bucket in buckets) / count
+    score = min(2 * share / model.usual_share[best], 1)
+    score /= sum(math.exp(logit - logits[best]) for logit in logits)
+    return model.languages[best], pytest.approx(score, abs=1e-4), score >= model.threshold
+
+
+def test_predictions_equal_a_plain_average_and_softmax(model):
+    texts = [prose(n, 1 + n % 9, lang) for n, lang in enumerate(list(SYLLABLES) * 9, start=500)]
+    texts += ["A", "TH-er,ing  Ü\tñ 12x", f"{prose(1, 3)} {prose(2, 3, 'es')}", f"{RUSSIAN} ther"]
+    answers = predicted(texts, model)
+
+    assert answers == [plain_prediction(text, model) for text in texts]
+    assert {accepted for _, _, accepted in answers} == {True, False}
+
+
+def test_a_tie_goes_to_the_first_language_and_is_rejected(model):
+    undecided = replace(model, weights=np.zeros_like(model.weights))
+    assert predicted([prose(7, 40, "es")], undecided) == [("de", pytest.approx(1 / 3), False)]
+
+
+def test_an_empty_table_gets_no_predictions(model):
+    assert predicted([], model) == []
+
+
 def test_unseen_texts_are_recognised_and_scores_mean_what_they_say(model):
     langs = list(SYLLABLES) * 100
     for words, accuracy in ((1, 0.9), (30, 1)):
@@ -60,10 +112,18 @@ def test_odd_texts_are_undetermined_or_rejected_and_long_ones_count_whole(model)
     assert (long[0], long[2]) == ("de", True)
 
 
-@pytest.mark.parametrize(("rows", "lang"), [([], "und"), (LABELLED[:1], "en")])
-def test_a_model_of_next_to_nothing_rejects_only_texts_without_letters(rows, lang):
-    model = train_language_model(frame(DOCUMENTS, rows))
-    assert predicted(["word", "?"], model) == [(lang, 1.0, True), ("und", 0.0, False)]
+def test_a_model_of_no_language_rejects_only_texts_without_letters():
+    model = train_language_model(frame(DOCUMENTS, []))
+    assert predicted(["word", "?"], model) == [("und", 1.0, True), ("und", 0.0, False)]
+
+
+@pytest.mark.parametrize("labelled", [1, 60])
+def test_a_model_of_one_language_keeps_it_and_rejects_other_scripts(labelled):
+    model = train_language_model(frame(DOCUMENTS, LABELLED[::3][:labelled]), Training(steps=200))
+    *english, russian, chinese = predicted([*map(prose, range(900, 950)), RUSSIAN, CHINESE], model)
+
+    assert set(english) == {("en", 1.0, True)}
+    assert russian[::2] == chinese[::2] == ("en", False) and max(russian[1], chinese[1]) < 0.2
 
 
 def test_a_few_long_texts_are_learned_and_calibrated_on_whole(monkeypatch):
