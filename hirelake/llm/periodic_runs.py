@@ -121,8 +121,10 @@ def _from_progressions(
     start, end = index.stretch(position, step)
     far_start, far_end = index.stretch(position + first, step)
     are_apart = end < far_start
-    yield np.array([position, far_start - start])[:, are_apart]
-    yield np.array([position, far_end - end])[:, are_apart]
+    for shift in (far_start - start, far_end - end):
+        # Aligning a long stretch with a short one can carry the block beyond all its occurrences.
+        occurs = (first <= shift) & (position + shift + size <= far_end)
+        yield np.array([position, shift])[:, are_apart & occurs]
 
     touch = ~are_apart & (start != far_start)
     terms = touch * ((np.minimum(far_end - size - position - first, size - 1)) // step + 1)

@@ -92,6 +92,13 @@ def test_nested_and_touching_repeats(shortest):
     assert runs_of(sequences, shortest) == [plain_runs(one, shortest) for one in sequences]
 
 
+def test_a_long_loop_before_a_short_one_at_the_very_end_of_a_batch():
+    draw = random.Random(0)
+    sequences = [[0] * 500 + [1] + [0] * 20, [0] * 20 + [1] + [0] * 500, [0, 1] * 200 + [1, 0] * 20]
+    sequences += [nested_repeats(draw, 3)[:300] for _ in range(200)]
+    assert [runs_of([one], 12)[0] for one in sequences] == list(map(plain_runs, sequences))
+
+
 @pytest.mark.parametrize(
     "sequence",
     [[0] * 200_000, fibonacci_word(200_000), ([0, 1] * 50_000 + [0]) * 2],
