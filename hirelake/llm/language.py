@@ -3,6 +3,7 @@
 Every word is cut into character n-grams, which are hashed into rows of one embedding table. A text
 is the average of its rows, and a linear softmax on that gives the language. The model is trained
 by stochastic gradient descent on a bounded number of whole texts, and then applied in every task.
+Tasks hash those texts once into shared storage, and training reads them back in small parts.
 
 Scores are calibrated on rows held back from training. A softmax only chooses among the languages
 that it knows, so a score also falls with the share of the text's subwords that are familiar from
@@ -12,7 +13,8 @@ training. A text in an unknown script is therefore rejected, even by a model of
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import chain, cycle, islice, pairwise, product, repeat
 from typing import NamedTuple
@@ -24,7 +26,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.batches import Words, map_texts, offsets_of, run_sums, scramble, split_words
+from hirelake.llm.batches import (
+    Words,
+    map_texts,
+    offsets_of,
+    release_memory,
+    run_sums,
+    scramble,
+    split_words,
+)
 from hirelake.session import checkpoint
 
 UNDETERMINED = "und"
@@ -37,7 +47,7 @@ _EXAMPLE_SIZE = _RUNS * _RUN_CHARACTERS * len(_SUBWORD_LENGTHS)
 # Excerpts are shown in these sizes, so that the model suits a word as well as a page.
 _VIEW_SIZES = (32, 64, 128, _EXAMPLE_SIZE)
 # Whole texts are fetched in parts of at most about this many counts, of eight bytes each.
-_FETCHED_BUCKETS = 1 << 22
+_FETCHED_BUCKETS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -98,10 +108,17 @@ class _Sample(NamedTuple):
     texts: DataFrame
     keys: np.ndarray
     labels: np.ndarray
-    examples: np.ndarray
     most_buckets: np.ndarray
 
 
+class _Example(NamedTuple):
+    """A sampled text's language, the subwords of an excerpt, and the bag of all its subwords."""
+
+    label: int
+    excerpt: np.ndarray
+    bag: np.ndarray
+
+
 def train_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the rows of ``(text, lang)`` that have a language and a letter.
 
@@ -126,8 +143,10 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     for language in range(len(languages)):
         held_back[np.flatnonzero(sample.labels == language)[4::5]] = True
     _descend(model, sample, np.flatnonzero(~held_back), training, random)
-    judged = held_back if held_back.any() else ~held_back
-    return _calibrated(model, sample, np.flatnonzero(judged), training.precision)
+    judged = np.flatnonzero(held_back if held_back.any() else ~held_back)
+    model = _calibrated(model, _read(_stored(sample, judged)), training.precision)
+    release_memory()
+    return model
 
 
 def predict_language(text: Column | str, model: LanguageModel) -> Column:
@@ -185,42 +204,41 @@ def _subwords(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, buckets, offsets_of(lengths + (lengths > 0))
 
 
-def _examples(texts: pa.Array) -> pa.Array:
-    """For each text with a letter, the subwords of runs of characters at random places in it."""
-    words, buckets, offsets = _subwords(texts)
-    examples = []
-    for number, text in enumerate(texts):
-        codes = words.codes[words.offsets[number] : words.offsets[number + 1]]
-        starts = offsets_of(offsets[codes + 1] - offsets[codes])
-        if not starts[-1]:
-            examples.append(np.zeros(_EXAMPLE_SIZE, np.int32))
-            continue
-        random = np.random.default_rng(xxhash.xxh3_64_intdigest(text.as_buffer()))
-        firsts = random.integers(starts[-1], size=(_RUNS, 1))
-        places = (firsts + np.arange(_RUN_CHARACTERS)).ravel() % starts[-1]
-        word = starts.searchsorted(places, "right") - 1
-        examples.append(buckets[offsets[codes[word]] + places - starts[word]].ravel())
-    return pa.array(examples, pa.list_(pa.int32()))
-
-
 def _bag(buckets: np.ndarray, repeats: np.ndarray | None = None) -> np.ndarray:
     """Two rows: the distinct buckets, and how often each occurs."""
     distinct, places = np.unique(buckets, return_inverse=True)
     return np.array([distinct, np.bincount(places, repeats)], np.uint32)
 
 
-def _whole_bags(texts: pa.Array) -> pa.Array:
-    """For each text, the bag of all its subwords, as bytes."""
+def _excerpt(codes: np.ndarray, buckets: np.ndarray, offsets: np.ndarray, seed: int) -> np.ndarray:
+    """The subwords of runs of characters at random places in a text with these words."""
+    starts = offsets_of(offsets[codes + 1] - offsets[codes])
+    if not starts[-1]:
+        return np.zeros(_EXAMPLE_SIZE, np.int32)
+    firsts = np.random.default_rng(seed).integers(starts[-1], size=(_RUNS, 1))
+    places = (firsts + np.arange(_RUN_CHARACTERS)).ravel() % starts[-1]
+    word = starts.searchsorted(places, "right") - 1
+    return buckets[offsets[codes[word]] + places - starts[word]].ravel()
+
+
+def _whole_bag(codes: np.ndarray, buckets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The bag of all subwords of a text with these words."""
+    codes, repeats = np.unique(codes, return_counts=True)
+    lengths = offsets[codes + 1] - offsets[codes]
+    starts = offsets_of(lengths)
+    places = np.repeat(offsets[codes] - starts[:-1], lengths) + np.arange(starts[-1])
+    return _bag(buckets[places].ravel(), np.repeat(repeats, lengths * len(_SUBWORD_LENGTHS)))
+
+
+def _hashed(texts: pa.Array) -> pa.Array:
+    """For each text, its excerpt followed by its whole bag, as deflated bytes."""
     words, buckets, offsets = _subwords(texts)
-    bags = []
-    for first, end in pairwise(words.offsets):
-        codes, repeats = np.unique(words.codes[first:end], return_counts=True)
-        lengths = offsets[codes + 1] - offsets[codes]
-        starts = offsets_of(lengths)
-        places = np.repeat(offsets[codes] - starts[:-1], lengths) + np.arange(starts[-1])
-        repeats = np.repeat(repeats, lengths * len(_SUBWORD_LENGTHS))
-        bags.append(_bag(buckets[places].ravel(), repeats).tobytes())
-    return pa.array(bags, pa.binary())
+    examples = []
+    for text, (first, end) in zip(texts, pairwise(words.offsets)):
+        codes, seed = words.codes[first:end], xxhash.xxh3_64_intdigest(text.as_buffer())
+        excerpt, bag = _excerpt(codes, buckets, offsets, seed), _whole_bag(codes, buckets, offsets)
+        examples.append(zlib.compress(excerpt.tobytes() + bag.tobytes(), zlib.Z_BEST_SPEED))
+    return pa.array(examples, pa.binary())
 
 
 def _sample(labelled: DataFrame, max_documents: int) -> tuple[tuple[str, ...], _Sample | None]:
@@ -243,37 +261,46 @@ def _sample(labelled: DataFrame, max_documents: int) -> tuple[tuple[str, ...], _
         .dropDuplicates(["lang", "draw"])
         .withColumn("key", F.xxhash64("lang", "text"))
         .withColumn("bytes", F.octet_length("text").cast("long"))
-        .withColumn("example", map_texts("text", _examples, "array<int>"))
     )
     sample = chosen.drop("text").orderBy("place", "lang").limit(max_documents).toArrow()
-    examples = pc.list_flatten(sample["example"]).to_numpy().reshape(-1, _EXAMPLE_SIZE)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     most = np.minimum((sample["bytes"].to_numpy() + 1) * len(_SUBWORD_LENGTHS), 1 << _BUCKET_BITS)
     texts, keys = chosen.select("key", "text"), sample["key"].to_numpy()
-    return tuple(languages.tolist()), _Sample(texts, keys, labels, examples, most)
-
-
-def _whole_texts(sample: _Sample, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield each of these rows with the bag of its whole text, fetched in bounded parts."""
-    tasks = sample.texts.sparkSession.sparkContext.defaultParallelism
-    part_of = offsets_of(sample.most_buckets[rows])[:-1] // _FETCHED_BUCKETS
-    for part in np.split(rows, np.flatnonzero(np.diff(part_of)) + 1):
-        keys = sample.keys[part].tolist()
-        fetched = (
-            sample.texts.where(f"key IN ({', '.join(map(str, keys))})")
-            .coalesce(tasks)
-            .select("key", map_texts("text", _whole_bags, "binary").alias("bag"))
-        )
-        bags = dict(fetched.collect())
-        for row, key in zip(part, keys):
-            yield row, np.frombuffer(bags[key], np.uint32).reshape(2, -1)
-
-
-def _endlessly(sample: _Sample, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Go through the whole texts again and again. Those that fit one part are fetched once."""
+    return tuple(languages.tolist()), _Sample(texts, keys, labels, most)
+
+
+def _stored(sample: _Sample, rows: np.ndarray) -> DataFrame:
+    """Hash these rows into a checkpoint, in this order, with one bounded part to a partition."""
+    parts = offsets_of(sample.most_buckets[rows])[:-1] // _FETCHED_BUCKETS
+    turns = {
+        "key": sample.keys[rows],
+        "label": sample.labels[rows],
+        "turn": np.arange(len(rows)),
+        "part": parts.astype(np.int32),
+    }
+    # One short row for each of at most ``max_documents`` texts.
+    listed = F.broadcast(sample.texts.sparkSession.createDataFrame(pa.table(turns)))
+    return checkpoint(
+        sample.texts.join(listed, "key")
+        .repartitionById(int(parts[-1]) + 1, "part")
+        .sortWithinPartitions("turn")
+        .select("label", map_texts("text", _hashed, "binary"))
+    )
+
+
+def _read(stored: DataFrame) -> Iterator[_Example]:
+    """Go through stored examples in their order, holding no more than two parts of them."""
+    for label, deflated in stored.toLocalIterator(prefetchPartitions=True):
+        numbers = np.frombuffer(zlib.decompress(deflated), np.uint32)
+        yield _Example(label, numbers[:_EXAMPLE_SIZE], numbers[_EXAMPLE_SIZE:].reshape(2, -1))
+
+
+def _endlessly(sample: _Sample, rows: np.ndarray) -> Iterator[_Example]:
+    """Go through these rows again and again. Those that fit one part are fetched once."""
+    stored = _stored(sample, rows)
     if sample.most_buckets[rows].sum() <= _FETCHED_BUCKETS:
-        return cycle(_whole_texts(sample, rows))
-    return chain.from_iterable(map(_whole_texts, repeat(sample), repeat(rows)))
+        return cycle(_read(stored))
+    return chain.from_iterable(map(_read, repeat(stored)))
 
 
 def _descend(
@@ -285,20 +312,19 @@ def _descend(
 ) -> None:
     """Train the model's tables in place, on small batches, with a rate that falls to zero.
 
-    Whole texts and excerpts of each size take turns. Every text is shown whole at least once.
+    A batch is shown whole and then in excerpts of each size. Every text is in at least one.
     """
     table, weights = np.ascontiguousarray(model.embeddings.T), model.weights
     sizes = list(islice(cycle((None, *_VIEW_SIZES)), training.steps))
-    whole = _endlessly(sample, random.permutation(rows))
-    whole_batch = max(training.batch_size, math.ceil(len(rows) / max(sizes.count(None), 1)))
+    examples = _endlessly(sample, random.permutation(rows))
+    batch_size = max(training.batch_size, math.ceil(len(rows) / max(sizes.count(None), 1)))
     texts_of_language, met = np.bincount(sample.labels[rows]), np.zeros(len(table))
     for step, size in enumerate(sizes):
-        if size:
-            first = size * random.integers(_EXAMPLE_SIZE // size)
-            shown = random.choice(rows, training.batch_size)
-            bags = [_bag(excerpt) for excerpt in sample.examples[shown, first : first + size]]
+        if not size:
+            labels, excerpts, bags = map(list, zip(*islice(examples, batch_size)))
         else:
-            shown, bags = map(list, zip(*islice(whole, whole_batch)))
+            first = size * random.integers(_EXAMPLE_SIZE // size)
+            bags = [_bag(excerpt[first : first + size]) for excerpt in excerpts]
         in_batch = np.arange(len(bags))
         buckets, counts = np.hstack(bags)
         used, places = np.unique(buckets, return_inverse=True)
@@ -306,11 +332,11 @@ def _descend(
         shares[np.repeat(in_batch, [bag.shape[1] for bag in bags]), places] = counts
         shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
         if not size:
-            met[used] += np.float32(1 / texts_of_language[sample.labels[shown]]) @ shares
+            met[used] += np.float32(1 / texts_of_language[labels]) @ shares
 
         averages = shares @ table[used]
         errors = _softmax(averages @ weights)
-        errors[in_batch, sample.labels[shown]] -= 1
+        errors[in_batch, labels] -= 1
         rate = training.learning_rate * (1 - step / training.steps) / len(bags)
         table[used] -= rate * shares.T @ (errors @ weights.T)
         weights -= rate * averages.T @ errors
@@ -320,22 +346,23 @@ def _descend(
 
 
 def _calibrated(
-    model: LanguageModel, sample: _Sample, rows: np.ndarray, precision: float
+    model: LanguageModel, examples: Iterable[_Example], precision: float
 ) -> LanguageModel:
     """Fit the temperature by likelihood, and then the lowest threshold that is precise enough.
 
     The temperature has to suit any length, so it sees the whole texts and their excerpts. The
     usual shares and the threshold decide on documents, and see only the whole texts.
     """
-    whole, lengths, shares, labels = [], [], [], sample.labels[rows]
-    for _, (buckets, counts) in _whole_texts(sample, rows):
-        lengths.append(int(counts.sum()))
-        whole.append(model.embeddings[:, buckets] @ counts / max(lengths[-1], 1))
-        shares.append(model.familiar[buckets] @ counts / max(lengths[-1], 1))
-    shares = np.array(shares)
-    averages = np.concatenate([whole, *_views(model, sample.examples[rows])])
-    subwords = np.append(lengths, np.repeat(_VIEW_SIZES, len(labels)))
-    truth = np.tile(labels, 1 + len(_VIEW_SIZES))
+    labels, sums, subwords, familiar = [], [], [], []
+    for label, excerpt, bag in examples:
+        labels.append(label)
+        for buckets, counts in (bag, *(_bag(excerpt[:size]) for size in _VIEW_SIZES)):
+            sums.append(model.embeddings[:, buckets] @ counts)
+            subwords.append(int(counts.sum()))
+            familiar.append(model.familiar[buckets] @ counts)
+    subwords, views = np.array(subwords), 1 + len(_VIEW_SIZES)
+    averages, shares = sums / np.maximum(subwords, 1)[:, None], familiar / np.maximum(subwords, 1)
+    labels, truth, whole = np.array(labels), np.repeat(labels, views), np.s_[::views]
     # Platt's soft targets: a few rows that are all right are no proof of certainty.
     doubt = 1 / (len(truth) + 2)
 
@@ -346,8 +373,8 @@ def _calibrated(
     grid = product(2 ** np.arange(-3, 3.5, 0.5), (0, 16, 64, 256))
     model = min((replace(model, sharpness=s, half_evidence=h) for s, h in grid), key=surprise)
 
-    model = replace(model, usual_share=_medians(shares, labels, len(model.languages)))
-    predicted, scores = model.likeliest(np.array(whole), np.array(lengths), shares)
+    model = replace(model, usual_share=_medians(shares[whole], labels, len(model.languages)))
+    predicted, scores = model.likeliest(averages[whole], subwords[whole], shares[whole])
     lowest = lowest_precise_score(scores, predicted == labels, precision, len(labels))
     halfway_from_chance = (1 + 1 / len(model.languages)) / 2
     # If even the least sure text is precise enough, nothing speaks against lower scores either.
@@ -377,11 +404,6 @@ def lowest_precise_score(
     return scores[surest_first[np.flatnonzero(so_far >= target - by_chance)[-1]]]
 
 
-def _views(model: LanguageModel, examples: np.ndarray) -> Iterator[np.ndarray]:
-    for size in _VIEW_SIZES:
-        yield np.array([row[examples[:, :size]].mean(axis=1) for row in model.embeddings]).T
-
-
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
