@@ -7,6 +7,9 @@ than part of one stage. All stages but the last return the columns of ``document
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,23 @@ from hirelake.llm.packing import pack_documents
 from hirelake.llm.quality import keep_sound_documents
 from hirelake.llm.queries import read_table
 from hirelake.llm.secret_scan import redact_documents
-from hirelake.session import scratch_folder
+from hirelake.session import release_finished_work, scratch_folder
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(work: Stage) -> Stage:
+    """The stage before is stored by now, so its plans, broadcasts and shuffle files can go."""
+
+    @wraps(work)
+    def after_clearing_up(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_finished_work(spark)
+        return work(spark, docs, sf_dir)
+
+    return after_clearing_up
 
 
+@_stage
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, and outliers among their language and source.
 
@@ -29,6 +46,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return keep_sound_documents(docs)
 
 
+@_stage
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not clearly in one of the corpus's labelled languages.
 
@@ -38,6 +56,7 @@ def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return docs.where(predict_language("text", train_language_model(docs))["accepted"])
 
 
+@_stage
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents linked by 80% of their five-word shingles.
 
@@ -47,6 +66,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs)
 
 
+@_stage
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret and bring ``n_chars`` up to date.
 
@@ -56,6 +76,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return redact_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@_stage
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack into sequences of 1024 tokens; one row per piece, with its ids.
 
