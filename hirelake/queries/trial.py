@@ -41,8 +41,10 @@ class Trial(Warehouse):
         return union_all([self._source.read(table, since), *added])
 
     def publish(self, *changes: Change, marks: Mapping[str, int] | None = None) -> None:
-        super().publish(*map(self._with_rest, changes), marks=marks)
-        self._copied.update(change.table for change in changes if isinstance(change, Replace))
+        changes = list(map(self._with_rest, changes))
+        super().publish(*changes, marks=marks)
+        replacements = (change for change in changes if isinstance(change, Replace))
+        self._copied.update(change.table for change in replacements if change.partitions is None)
 
     def _is_input(self, table: Table) -> bool:
         return table not in self._copied and self._source.holds(table)
@@ -52,5 +54,8 @@ class Trial(Warehouse):
         is_partial = isinstance(change, Replace) and change.partitions is not None
         if not is_partial or not self._is_input(table):
             return change
-        rest = self.scan(table).where(~table.within(change.partitions))
+        is_replaced = table.within(change.partitions)
+        if self._source.scan(table).where(is_replaced).isEmpty():
+            return change
+        rest = self.scan(table).where(~is_replaced)
         return Replace(table, union_all(map(table.placed, (rest, change.rows))))

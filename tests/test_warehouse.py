@@ -13,7 +13,7 @@ from hirelake.session import checkpoint, counted_checkpoint, scratch_folder, sha
 from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, SKILL_TRENDS, Table
 from hirelake.sources.warehouse import Append, Replace, Warehouse
 from hirelake.streaming import increments
-from tests.builders import ago, frame, warehouse_with
+from tests.builders import ago, exports, frame, warehouse_with
 from tests.comparing import assert_same_rows, mapping, tuples, values
 
 MONDAY, TUESDAY = date(2026, 3, 30), date(2026, 3, 31)
@@ -44,6 +44,18 @@ def test_replacing_a_partition_touches_no_other_and_not_the_source(spark, tmp_pa
     assert len(unused_folders(warehouse, SKILL_TRENDS)) == 2
 
 
+def test_a_trial_copies_nothing_until_it_replaces_rows_of_its_source(spark, tmp_path):
+    copy = working_copy(spark, exports(tmp_path, skill_trends=trends(given=MONDAY)))
+    for name in ("first", "second"):
+        rows = frame(SKILL_TRENDS, trends(**{name: TUESDAY}))
+        copy.publish(Replace(SKILL_TRENDS, rows, [TUESDAY]))
+    assert values(copy.read(SKILL_TRENDS), "trend_id") == ["given", "second"]
+    assert values(reopened(copy).read(SKILL_TRENDS), "trend_id") == ["second"]
+
+    copy.publish(Replace(SKILL_TRENDS, frame(SKILL_TRENDS, trends(third=MONDAY)), [MONDAY]))
+    assert values(copy.read(SKILL_TRENDS), "trend_id") == ["second", "third"]
+
+
 def test_a_stop_between_writes_shows_neither_of_them(tmp_path, stopped_after_writing):
     warehouse = warehouse_with(tmp_path)
     with stopped_after_writing(JOB_POSTINGS):
