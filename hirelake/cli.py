@@ -16,7 +16,7 @@ from hirelake.functions.dates import instant
 from hirelake.operators.classification import BATCH_SIZE
 from hirelake.operators.monitoring import board_fetch_health
 from hirelake.plans import archive, importing, ingest, maintenance, mergers, reclassify, rollups
-from hirelake.plans.daily_counts import update_daily_counts
+from hirelake.plans.daily_counts import HIRING_FACTS, update_daily_counts
 from hirelake.plans.register import POSTING_REGISTER
 from hirelake.plans.revisions import POSTING_SIGHTINGS, record_revisions
 from hirelake.queries import requests
@@ -31,7 +31,9 @@ from hirelake.streaming.ingest import incremental_ingest
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
-_TABLES = {table.name: table for table in (*CORE_TABLES, POSTING_REGISTER, POSTING_SIGHTINGS)}
+_TABLES = {
+    table.name: table for table in (*CORE_TABLES, POSTING_REGISTER, HIRING_FACTS, POSTING_SIGHTINGS)
+}
 
 
 def _now(args: Namespace) -> datetime:

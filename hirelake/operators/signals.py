@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.dates import utc_date
 from hirelake.functions.postings import is_real, posted_within, windows_reaching
 from hirelake.functions.ratios import ratio_half_even
+from hirelake.operators.skills import tagged_facts
 from hirelake.operators.trends import MONTH_AGO
 from hirelake.scale.joins import join_groups
 from hirelake.scale.percentiles import exact_percentiles
@@ -27,6 +28,30 @@ TOP_VELOCITY_POSTINGS = TOP_VELOCITY * PEAK_WINDOW // VELOCITY_PER_DAILY_POSTING
 TOP_LISTS = {"top_skills": 10, "top_roles": 5}
 
 COMPANY_WINDOW = ["company_id", "window_days"]
+# The columns of a posting that its company's signals rest on.
+HIRING_COLUMNS = (
+    "source_platform",
+    "company_id",
+    "posted_at",
+    "is_active",
+    "title_family",
+    "salary_min",
+    "salary_max",
+)
+
+
+def hiring_facts(postings: DataFrame, skills: DataFrame) -> DataFrame:
+    """One narrow row per real, dated posting of a company, with its day and its sorted ``skills``.
+
+    Medians and top lists cannot be added up from those of single days, so these rows are the least
+    that ``company_signals`` needs.
+    """
+    counted = postings.where(is_real()).dropna(subset=["company_id", "posted_at"])
+    return tagged_facts(counted, skills, HIRING_COLUMNS).select(
+        utc_date("posted_at").alias("posted_day"),
+        *HIRING_COLUMNS,
+        F.sort_array("skills").alias("skills"),
+    )
 
 
 def hiring_velocity() -> Column:
@@ -81,8 +106,8 @@ def company_signals(
 ) -> DataFrame:
     """One day's snapshot of each company's volume, velocity, median pay, top skills and top roles.
 
-    ``tagged`` holds postings ``with_skills``. Real ones count whether active or not, and medians
-    pool all currencies. A company has no row for a window in which it posted nothing.
+    ``tagged`` holds ``hiring_facts``, or postings ``with_skills``. Real ones count whether active
+    or not, and medians pool all currencies. A company has no row for a window without a posting.
     """
     rows = _recent_company_postings(tagged, as_of, windows).withColumn(
         "window_days", F.explode(windows_reaching(F.col("age"), windows))

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import days_before, instant
+from hirelake.plans.daily_counts import noted_days
 from hirelake.plans.register import open_register
 from hirelake.scale.joins import broadcast_if_small
 from hirelake.session import measured_checkpoint
@@ -32,7 +33,7 @@ def archive_old_postings(warehouse: Warehouse, cut_off: date | datetime) -> int:
     is_due = ~F.col("is_active") & (F.col("posted_at") < F.lit(cut_off))
     due = warehouse.scan(JOB_POSTINGS).where((month <= cut_off.date()) & is_due)
     moving, count, months = measured_checkpoint(
-        due.select("job_id", month), F.count(F.lit(1)), F.collect_set(month)
+        due.select("job_id", "posted_at", month), F.count(F.lit(1)), F.collect_set(month)
     )
     if count:
         ids = broadcast_if_small(moving.select("job_id"), count)
@@ -43,5 +44,6 @@ def archive_old_postings(warehouse: Warehouse, cut_off: date | datetime) -> int:
             Append(ARCHIVED_SKILLS, skills.join(ids, "job_id", "left_semi")),
             Replace(JOB_POSTINGS, postings.where(~F.coalesce(is_due, F.lit(False))), months),
             Replace(JOB_SKILLS, skills.join(ids, "job_id", "left_anti"), months),
+            *noted_days(warehouse, moving),
         )
     return count

@@ -1,7 +1,8 @@
-"""Exact counts of open postings per day, from which skill trends are added up.
+"""What the rollups are worked out from, kept day by day beside the postings.
 
-A load adds its new postings to the counts as it stores them, and reads no stored posting for that.
-A job that edits postings or tags notes their days in the same step as its edit, and
+Skill trends are added up from exact daily counts, and company signals from narrow hiring facts. A
+load adds its new postings to both as it stores them, and reads no stored posting for that. A job
+that edits postings or tags notes their days in the same step as its edit, and
 ``update_daily_counts`` later recounts just those. So whenever a job stops, each day is either
 counted rightly or noted, and nothing can be counted twice.
 """
@@ -10,38 +11,51 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import utc_date
-from hirelake.operators.trends import DAILY_GROUP, daily_counts
+from hirelake.operators.signals import HIRING_COLUMNS, hiring_facts
+from hirelake.operators.trends import COUNTED_COLUMNS, DAILY_GROUP, daily_counts
 from hirelake.session import measured_checkpoint
-from hirelake.sources.table_sets import TableSet
 from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, Table
 from hirelake.sources.warehouse import Append, Change, Replace, Warehouse
 
+# The columns of a posting that bear on either rollup.
+ROLLUP_COLUMNS = tuple(dict.fromkeys([*COUNTED_COLUMNS, *HIRING_COLUMNS]))
+
+
+def _posted_month() -> Column:
+    return F.trunc("posted_day", "month")
+
+
 DAILY_COUNTS = Table(
     "daily_counts",
     """posted_day date, title_family string, location_country string, skill_name string,
     postings bigint""",
     partition="posted_month",
-    derive_partition=lambda: F.trunc("posted_day", "month"),
+    derive_partition=_posted_month,
 )
+HIRING_FACTS = Table(
+    "hiring_facts",
+    """posted_day date, source_platform string, company_id string, posted_at timestamp,
+    is_active boolean, title_family string, salary_min int, salary_max int, skills array<string>""",
+    partition="posted_month",
+    derive_partition=_posted_month,
+)
+# Each daily table, and how it follows from postings and their skills.
+DAILY_TABLES = {DAILY_COUNTS: daily_counts, HIRING_FACTS: hiring_facts}
 CHANGED_DAYS = Table("changed_days", "posted_day date")
 
 
-def recounted_whole(tables: TableSet) -> Replace:
-    """The change that counts every day afresh."""
-    return Replace(DAILY_COUNTS, daily_counts(tables.read(JOB_POSTINGS), tables.read(JOB_SKILLS)))
-
-
-def added_counts(warehouse: Warehouse, postings: DataFrame, skills: DataFrame) -> Replace:
-    """The change that adds new postings to the counts. Publish it together with them."""
+def added_counts(warehouse: Warehouse, postings: DataFrame, skills: DataFrame) -> list[Change]:
+    """The changes that add new postings to the daily tables. Publish them with the postings."""
     months = F.collect_set(DAILY_COUNTS.partition_value())
     gains, months = measured_checkpoint(daily_counts(postings, skills), months)
     stored = warehouse.read_partitions(DAILY_COUNTS, months).select(gains.columns)
     sums = stored.union(gains).groupBy(*DAILY_GROUP).agg(F.sum("postings").alias("postings"))
-    return Replace(DAILY_COUNTS, sums, months)
+    facts = hiring_facts(postings, skills)
+    return [Replace(DAILY_COUNTS, sums, months), Append(HIRING_FACTS, facts)]
 
 
 def noted_days(warehouse: Warehouse, edited: DataFrame) -> list[Change]:
@@ -52,25 +66,33 @@ def noted_days(warehouse: Warehouse, edited: DataFrame) -> list[Change]:
     return [Append(CHANGED_DAYS, days.dropna().distinct())]
 
 
+def days_to_recount(warehouse: Warehouse) -> list[date]:
+    """The days that have been noted since the last update."""
+    return sorted(warehouse.read(CHANGED_DAYS).agg(F.collect_set("posted_day")).first()[0])
+
+
 def update_daily_counts(warehouse: Warehouse) -> list[date] | None:
     """Recount the noted days, and return them. Without any, nothing else is read or written.
 
     A warehouse that keeps no counts yet is counted whole, which returns ``None``.
     """
-    if not warehouse.holds(DAILY_COUNTS):
-        warehouse.publish(recounted_whole(warehouse))
+    sources = (JOB_POSTINGS, JOB_SKILLS)
+    changes = [Replace(CHANGED_DAYS, CHANGED_DAYS.empty(warehouse.spark))]
+    if not all(map(warehouse.holds, DAILY_TABLES)):
+        whole = list(map(warehouse.read, sources))
+        changes += (Replace(table, derive(*whole)) for table, derive in DAILY_TABLES.items())
+        warehouse.publish(*changes)
         return None
-    days = sorted(warehouse.read(CHANGED_DAYS).agg(F.collect_set("posted_day")).first()[0])
-    if days:
+    if days := days_to_recount(warehouse):
         months = {day.replace(day=1) for day in days}
-        postings, skills, counts = (
-            warehouse.read_partitions(table, months).select(table.columns)
-            for table in (JOB_POSTINGS, JOB_SKILLS, DAILY_COUNTS)
-        )
-        recounted = daily_counts(postings.where(utc_date("posted_at").isin(days)), skills)
-        unchanged = counts.where(~F.col("posted_day").isin(days))
-        warehouse.publish(
-            Replace(DAILY_COUNTS, unchanged.unionByName(recounted), months),
-            Replace(CHANGED_DAYS, CHANGED_DAYS.empty(warehouse.spark)),
-        )
+
+        def in_those_months(table: Table) -> DataFrame:
+            return warehouse.read_partitions(table, months).select(table.columns)
+
+        postings, skills = map(in_those_months, sources)
+        edited = postings.where(utc_date("posted_at").isin(days))
+        for table, derive in DAILY_TABLES.items():
+            unchanged = in_those_months(table).where(~F.col("posted_day").isin(days))
+            changes.append(Replace(table, unchanged.unionByName(derive(edited, skills)), months))
+        warehouse.publish(*changes)
     return days

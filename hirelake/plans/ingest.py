@@ -1,6 +1,6 @@
 """Loading new postings into the warehouse.
 
-A load publishes its companies, postings, skills, register entries, daily counts and quarantined
+A load publishes its companies, postings, skills, register entries, daily tables and quarantined
 input in one step, and skips whatever the register lists already. So it can be stopped anywhere and
 repeated any number of times. It reads no stored posting or skill.
 """

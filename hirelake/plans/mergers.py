@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hirelake.functions.dates import instant
 from hirelake.operators import mergers
+from hirelake.plans.daily_counts import noted_days
 from hirelake.plans.register import POSTING_REGISTER, all_postings, rebuilt_register
 from hirelake.plans.snapshots import renewed_latest
 from hirelake.scale.joins import broadcast_if_small
@@ -24,7 +25,7 @@ def merge_duplicate_companies(warehouse: Warehouse, now: datetime) -> DataFrame:
     Returns each deleted ``company_id`` with its ``survivor_id``. All tables change in one step, so
     a stop leaves no half-merged company and a second run changes nothing. Only the months and
     periods that hold a deleted company's rows are rewritten. Archived postings move too, and the
-    register and the latest signals follow.
+    register, the hiring facts and the latest signals follow.
     """
     companies = warehouse.read(COMPANIES)
     members, count = counted_checkpoint(mergers.merger_members(companies))
@@ -45,5 +46,7 @@ def merge_duplicate_companies(warehouse: Warehouse, now: datetime) -> DataFrame:
         if partitions := table.partitions_of(touched):
             edited = edits[table](warehouse.read_partitions(table, partitions))
             changes.append(Replace(table, edited, partitions))
+        if table is JOB_POSTINGS:
+            changes += noted_days(warehouse, touched)
     warehouse.publish(*changes)
     return deleted

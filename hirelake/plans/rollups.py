@@ -16,7 +16,12 @@ from hirelake.functions.postings import is_real, posted_within
 from hirelake.operators import sketches, trends
 from hirelake.operators.signals import company_signals
 from hirelake.operators.skills import tagged_facts
-from hirelake.plans.daily_counts import DAILY_COUNTS, update_daily_counts
+from hirelake.plans.daily_counts import (
+    DAILY_COUNTS,
+    HIRING_FACTS,
+    ROLLUP_COLUMNS,
+    update_daily_counts,
+)
 from hirelake.plans.snapshots import replaced_periods
 from hirelake.session import checkpoint, counted_checkpoint, side_by_side
 from hirelake.sources.tables import (
@@ -32,8 +37,6 @@ from hirelake.vocabulary import LONGEST_ROLLUP_WINDOW
 
 ROLLUP_TABLES = (SKILL_TRENDS, COMPANY_SIGNALS)
 
-_SNAPSHOT_INPUTS = (*trends.COUNTED_COLUMNS, "company_id", "salary_min", "salary_max")
-
 # Months by their first days, or None for all months.
 Months = Sequence[date] | None
 
@@ -69,21 +72,22 @@ def refresh_rollups(
     ``now`` is stored as the time of computation. With ``ingested_before``, the snapshots show the
     warehouse as it was at that time.
 
-    Where the warehouse keeps daily counts, skill trends are added up from those, after a recount
-    of the days that changed. Whatever else needs the year's postings shares one scan of them.
+    Where the warehouse keeps daily tables, both rollups come from those, after a recount of the
+    days that changed. Otherwise they share one scan of the year's postings.
     """
-    from_counts = warehouse.holds(DAILY_COUNTS) and not ingested_before
-    tagged = None
-    if COMPANY_SIGNALS in rollups:
-        tagged = checkpoint(_tagged_postings(warehouse, as_of, ingested_before))
-    elif not from_counts:
+    if warehouse.holds(DAILY_COUNTS) and not ingested_before:
+        update_daily_counts(warehouse)
+        tagged = None
+    else:
         tagged = _tagged_postings(warehouse, as_of, ingested_before)
+        tagged = checkpoint(tagged) if COMPANY_SIGNALS in rollups else tagged
 
     def snapshot(table: Table) -> tuple[list[Replace], dict]:
         if table is SKILL_TRENDS:
-            rows = _skill_snapshots(warehouse, None if from_counts else tagged, [as_of])
+            rows = _skill_snapshots(warehouse, tagged, [as_of])
         else:
-            rows = company_signals(warehouse.read(COMPANIES), tagged, as_of)
+            facts = warehouse.read(HIRING_FACTS, _first_month(as_of)) if tagged is None else tagged
+            rows = company_signals(warehouse.read(COMPANIES), facts, as_of)
         stamped = rows.withColumn("computed_at", F.lit(instant(now or as_of)))
         rows, count = counted_checkpoint(stamped)
         report = {"table_name": table.name, "rows_written": count}
@@ -114,7 +118,11 @@ def backfill_skill_trends(
     missing = [day for day in days if day not in covered]
 
     if missing:
-        tagged = None if warehouse.holds(DAILY_COUNTS) else _tagged_postings(warehouse, missing[0])
+        if warehouse.holds(DAILY_COUNTS):
+            update_daily_counts(warehouse)
+            tagged = None
+        else:
+            tagged = _tagged_postings(warehouse, missing[0])
         rows = _skill_snapshots(warehouse, tagged, missing, in_hindsight=True)
         stamped = checkpoint(rows.withColumn("computed_at", F.lit(instant(now))))
         warehouse.publish(*replaced_periods(warehouse, SKILL_TRENDS, stamped, missing))
@@ -152,7 +160,7 @@ def _tagged_postings(
     )
     if ingested_before:
         postings = postings.where(F.col("ingested_at") < F.lit(instant(ingested_before)))
-    return tagged_facts(postings, warehouse.read(JOB_SKILLS, since=first_month), _SNAPSHOT_INPUTS)
+    return tagged_facts(postings, warehouse.read(JOB_SKILLS, since=first_month), ROLLUP_COLUMNS)
 
 
 def _first_month(period: date) -> date:
@@ -167,7 +175,6 @@ def _skill_snapshots(
 ) -> DataFrame:
     """The snapshots of some periods, from ``tagged`` postings or else from the daily counts."""
     if tagged is None:
-        update_daily_counts(warehouse)
         counts = warehouse.read(DAILY_COUNTS, since=_first_month(min(periods)))
         demand = trends.demand_from_counts(counts, periods, in_hindsight=in_hindsight)
     else:

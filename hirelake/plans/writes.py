@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.duplicates import SOURCE_KEY, register_entries
-from hirelake.operators.trends import COUNTED_COLUMNS
-from hirelake.plans.daily_counts import DAILY_COUNTS, added_counts, noted_days
+from hirelake.plans.daily_counts import DAILY_COUNTS, ROLLUP_COLUMNS, added_counts, noted_days
 from hirelake.plans.register import POSTING_REGISTER
 from hirelake.scale.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_groups
 from hirelake.session import checkpoint, counted_checkpoint
@@ -45,7 +44,7 @@ def upserted_rows(warehouse: Warehouse, table: Table, rows: DataFrame, count: in
 
 
 def added_postings(warehouse: Warehouse, postings: DataFrame, skills: DataFrame) -> list[Change]:
-    """The changes that add postings and keep the register and the daily counts in step.
+    """The changes that add postings and keep the register and the daily tables in step.
 
     ``skills`` are the postings' tags, each with its posting's ``posted_at``.
     """
@@ -54,7 +53,7 @@ def added_postings(warehouse: Warehouse, postings: DataFrame, skills: DataFrame)
         changes.append(Append(POSTING_REGISTER, register_entries(postings)))
     if warehouse.holds(DAILY_COUNTS):
         skills = checkpoint(skills)
-        changes.append(added_counts(warehouse, postings, skills))
+        changes += added_counts(warehouse, postings, skills)
     return [Append(JOB_POSTINGS, postings), Append(JOB_SKILLS, skills), *changes]
 
 
@@ -67,7 +66,7 @@ def rewrite_postings(
 ) -> None:
     """Pass the months that hold a ``touched`` posting through ``edit``, leaving all others alone.
 
-    ``recounted`` are those of them whose edit bears on the daily counts. An edit that shuffles the
+    ``recounted`` are those of them whose edit bears on the daily tables. An edit that shuffles the
     rows should ask to ``rebalance`` them.
     """
     if months := JOB_POSTINGS.partitions_of(touched):
@@ -97,7 +96,7 @@ def update_postings(warehouse: Warehouse, updates: DataFrame, columns: Sequence[
         )
 
     counts_alike = F.lit(True)
-    for name in set(columns).intersection(COUNTED_COLUMNS):
+    for name in set(columns).intersection(ROLLUP_COLUMNS):
         counts_alike &= new[name].eqNullSafe(F.col(name))
     touched = warehouse.read(JOB_POSTINGS).join(new_values, "job_id")
     recounted = touched.where(~counts_alike)

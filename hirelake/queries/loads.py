@@ -7,14 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirelake.functions.dates import instant
 from hirelake.plans import ingest
+from hirelake.plans.daily_counts import update_daily_counts
 from hirelake.plans.importing import import_warehouse
+from hirelake.plans.rollups import refresh_rollups
 from hirelake.queries.inputs import NOW, read, working_copy
 from hirelake.scale.joins import look_up_rows
 from hirelake.session import scratch_folder
 from hirelake.sources.landing import land_responses, read_responses
 from hirelake.sources.tables import (
     COMPANIES,
+    COMPANY_SIGNALS,
     FEED_RESPONSES,
     JOB_POSTINGS,
     JOB_SKILLS,
@@ -89,6 +93,25 @@ def ingest_postings(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
     )
 
 
+def signals_after_load(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+    """Load the backlog, and return the company signals that its hiring facts then give.
+
+    ``stored_id`` is null for a company that the load has added.
+    """
+    warehouse, today = working_copy(spark, data_dir), instant(now).date()
+    stored = warehouse.read(COMPANIES).selectExpr("company_id", "company_id AS stored_id")
+    update_daily_counts(warehouse)
+    ingest.ingest_records(warehouse, read(spark, data_dir, RAW_POSTINGS), now)
+    refresh_rollups(warehouse, today, now, [COMPANY_SIGNALS])
+
+    names = warehouse.read(COMPANIES).join(stored, "company_id", "left")
+    return (
+        names.select("company_id", "stored_id", "company_name")
+        .join(warehouse.read_partitions(COMPANY_SIGNALS, [today]), "company_id")
+        .drop("company_id", "computed_at")
+    )
+
+
 def ingest_all_sources(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """Land all boards' responses, load them, refresh both rollups, and report per board."""
     landing = scratch_folder(spark, "landing")

@@ -33,9 +33,9 @@ def incremental_ingest(
 
     Runs must land whole and in order. The stream keeps no state but its list of files read: the
     register remembers every id and hash, so nothing is ever too late, and an increment that is
-    replayed after a failure adds nothing twice. Each load adds to the daily counts, and skill
-    trends are refreshed from those without the postings. A backlog is loaded in parts of about
-    ``load_size`` responses, cut only between runs.
+    replayed after a failure adds nothing twice. Each load adds to the daily tables, and both
+    rollups are refreshed from those, so an increment reads no stored posting or skill. A backlog
+    is loaded in parts of about ``load_size`` responses, cut only between runs.
     """
 
     def load(responses: DataFrame, _: int) -> None:

@@ -1,22 +1,37 @@
-"""Daily counts stay exact through loads and edits, and skill trends need nothing else."""
+"""The daily tables stay exact through loads and edits, and the rollups need nothing else."""
 
 from datetime import timedelta
 
 import pytest
 
+from hirelake.operators.signals import company_signals, hiring_facts
 from hirelake.operators.skills import with_skills
 from hirelake.operators.trends import daily_counts, skill_demand
 from hirelake.plans import maintenance, rollups
-from hirelake.plans.daily_counts import DAILY_COUNTS, update_daily_counts
+from hirelake.plans.archive import archive_old_postings
+from hirelake.plans.daily_counts import DAILY_COUNTS, HIRING_FACTS, update_daily_counts
 from hirelake.plans.ingest import ingest_records
+from hirelake.plans.mergers import merge_duplicate_companies
+from hirelake.plans.writes import update_postings
 from hirelake.queries.definitions import sql_of
-from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, RAW_POSTINGS, SKILL_TRENDS
+from hirelake.sources.landing import land_responses
+from hirelake.sources.tables import (
+    COMPANIES,
+    COMPANY_SIGNALS,
+    FEED_RESPONSES,
+    JOB_POSTINGS,
+    JOB_SKILLS,
+    RAW_POSTINGS,
+    SKILL_TRENDS,
+)
+from hirelake.streaming.ingest import incremental_ingest
 from tests.builders import (
     NOW,
     TODAY,
     ago,
     aliases,
     frame,
+    response,
     tags,
     title_rules,
     unreadable,
@@ -38,6 +53,28 @@ def assert_trends_equal_a_full_refresh(warehouse):
     assert_same_rows(snapshot.select(demand.columns), demand)
 
 
+def assert_signals_equal_a_full_refresh(warehouse):
+    companies, postings, skills = map(warehouse.read, (COMPANIES, JOB_POSTINGS, JOB_SKILLS))
+    signals = company_signals(companies, with_skills(postings, skills), TODAY)
+    snapshot = warehouse.read_partitions(COMPANY_SIGNALS, [TODAY])
+
+    assert_same_rows(warehouse.read(HIRING_FACTS), hiring_facts(postings, skills))
+    assert_same_rows(snapshot.select(signals.columns), signals)
+
+
+def test_a_real_dated_posting_of_a_company_is_a_hiring_fact_even_if_closed():
+    own = {"company_id": "c1"}
+    stored = [own, own, own | {"is_active": False, "salary_min": 5}, {}]
+    stored += [own | {"source_platform": "seed"}, own | {"posted_at": None}]
+    skills = frame(JOB_SKILLS, tags(j1="SQL Go", j2="Go SQL", j4="Go", j5="Go", j6="Go"))
+    facts = hiring_facts(frame(JOB_POSTINGS, stored), skills)
+
+    assert tuples(facts, "posted_day", "is_active", "salary_min", "skills") == [
+        (day(1), False, 5, []),
+        *[(day(1), True, None, ["Go", "SQL"])] * 2,
+    ]
+
+
 def test_an_open_dated_posting_counts_under_each_skill_and_under_none():
     stored = [{}, {}, {"posted_at": ago(1.5, seconds=1), "location_country": None}]
     stored += [{"is_active": None}, {"source_platform": "seed"}, {"posted_at": None}]
@@ -51,20 +88,47 @@ def test_an_open_dated_posting_counts_under_each_skill_and_under_none():
     ]
 
 
-@pytest.mark.parametrize("name", ["refresh_skill_trends", "backfill_skill_trends"])
-def test_snapshots_follow_their_definition_without_the_postings(imported, data_dir, name):
+@pytest.mark.parametrize(
+    ("name", "rollup"),
+    [
+        ("refresh_skill_trends", SKILL_TRENDS),
+        ("refresh_company_signals", COMPANY_SIGNALS),
+        ("backfill_skill_trends", SKILL_TRENDS),
+    ],
+)
+def test_snapshots_follow_their_definition_without_the_postings(imported, data_dir, name, rollup):
     expected = database(data_dir).sql(sql_of(name)).to_arrow_table()
     before = imported.version
     with unreadable(imported, JOB_POSTINGS, JOB_SKILLS):
-        if name == "refresh_skill_trends":
-            rollups.refresh_rollups(imported, TODAY, rollups=[SKILL_TRENDS])
+        if name.startswith("refresh"):
+            rollups.refresh_rollups(imported, TODAY, rollups=[rollup])
         else:
             rollups.backfill_skill_trends(imported, day(30), day(1), NOW)
 
-    written = imported.read_written_after(SKILL_TRENDS, before)
+    written = imported.read_written_after(rollup, before)
     assert_same_rows(written.select(expected.column_names), expected)
 
 
+def test_an_increment_refreshes_both_rollups_and_reads_no_stored_posting(spark, imported, tmp_path):
+    # A board response made up for this test, with one posting that is two months late.
+    job = {"position": "Cook", "company": "Oven", "description": "Quillon"}
+    jobs = [job | {"id": 1, "date": "2026-03-30"}, job | {"id": 2, "date": "2026-01-30"}]
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    land_responses(frame(FEED_RESPONSES, [response("remoteok", jobs)]), landing)
+    before = imported.version
+    with unreadable(imported, JOB_POSTINGS, JOB_SKILLS):
+        stream = incremental_ingest(spark, landing, imported.root, checkpoint, lambda: NOW)
+        stream.awaitTermination()
+    imported.reopen()
+
+    assert tuples(imported.read_written_after(HIRING_FACTS, before), "posted_day", "skills") == [
+        (day(60), ["Quillon"]),
+        (day(1), ["Quillon"]),
+    ]
+    assert_trends_equal_a_full_refresh(imported)
+    assert_signals_equal_a_full_refresh(imported)
+
+
 def test_a_load_adds_its_late_postings_once_and_reads_no_stored_one(
     spark, imported, data_dir, stopped_after_writing
 ):
@@ -115,3 +179,31 @@ def test_edits_have_only_their_own_days_recounted(tmp_path, stopped_after_writin
         (day(2), None, "Rust"),
         (day(1), None, None),
     ]
+
+
+def test_signals_follow_new_pay_mergers_and_the_archive_day_by_day(tmp_path):
+    warehouse = warehouse_with(
+        tmp_path,
+        companies=[{"company_name": "Oven"}, {"company_name": "OVEN Ltd"}],
+        job_postings=[
+            {"company_id": "c1", "posted_at": ago(1), "salary_min": 10},
+            {"company_id": "c1", "posted_at": ago(2), "salary_min": 30},
+            {"company_id": "c2", "posted_at": ago(50)},
+            {"company_id": "c1", "posted_at": ago(200), "is_active": False},
+        ],
+        job_skills=tags(j1="SQL", j3="Go SQL", j4="Rust"),
+    )
+    update_daily_counts(warehouse)
+    raises = frame(JOB_POSTINGS, [{"salary_min": 20}, {"salary_min": 30}])
+    update_postings(warehouse, raises, ["salary_min"])
+    merge_duplicate_companies(warehouse, NOW)
+    archive_old_postings(warehouse, ago(100))
+
+    assert update_daily_counts(warehouse) == [day(200), day(50), day(1)]
+    rollups.refresh_rollups(warehouse, TODAY, rollups=[COMPANY_SIGNALS])
+    shown = ("company_id", "window_days", "total_postings", "median_salary_min", "top_skills")
+    assert tuples(warehouse.read(COMPANY_SIGNALS), *shown) == [
+        ("c1", 30, 2, 25, ["SQL"]),
+        ("c1", 90, 3, 25, ["SQL", "Go"]),
+        ("c1", 365, 3, 25, ["SQL", "Go"]),
+    ]
