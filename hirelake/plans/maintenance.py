@@ -28,13 +28,18 @@ def compact_table(warehouse: Warehouse, table: Table) -> None:
 
 
 def unused_folders(warehouse: Warehouse, table: Table) -> list[str]:
-    """List past writes that the current version no longer reads, for a retention policy."""
-    used = {folder.partition("/")[0] for folder in warehouse.folders(table)}
+    """List the past writes and partitions that are no longer read, for a retention policy."""
+    home, used = f"{warehouse.root}/{table.name}", set(warehouse.folders(table))
+    used_writes = {folder.partition("/")[0] for folder in used}
     # A write that began after the latest one in use may belong to a job that is still running.
-    latest = max(used, default="")
-    home = Folder(warehouse.spark, f"{warehouse.root}/{table.name}")
-    writes = (name for name in home.names() if name.startswith("write="))
-    return [f"{home.path}/{name}" for name in writes if name < latest and name not in used]
+    latest = max(used_writes, default="")
+
+    def folders_in(path: str) -> list[str]:
+        return [name for name in Folder(warehouse.spark, path).names() if "=" in name]
+
+    past = {write for write in folders_in(home) if write < latest} - used_writes
+    parts = {f"{write}/{name}" for write in used_writes for name in folders_in(f"{home}/{write}")}
+    return [f"{home}/{folder}" for folder in sorted(past | (parts - used))]
 
 
 def retag_postings(warehouse: Warehouse) -> DataFrame:
