@@ -17,6 +17,7 @@ from hirelake.operators.classification import BATCH_SIZE
 from hirelake.operators.monitoring import board_fetch_health
 from hirelake.plans import archive, importing, ingest, maintenance, mergers, reclassify, rollups
 from hirelake.plans.daily_counts import HIRING_FACTS, update_daily_counts
+from hirelake.plans.derived import audit_derived_tables, repair_derived_tables
 from hirelake.plans.register import POSTING_REGISTER
 from hirelake.plans.revisions import POSTING_SIGHTINGS, record_revisions
 from hirelake.queries import requests
@@ -185,6 +186,12 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     return check_warehouse(spark, args.folder).orderBy("rule", "table_name")
 
 
+def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare the register, the daily tables and the latest rows with what their sources give."""
+    examine = repair_derived_tables if args.repair else audit_derived_tables
+    return examine(_open(spark, args))
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a warehouse or a folder of exports, changing neither."""
     query = all_queries()[args.query]
@@ -258,6 +265,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--before", type=datetime.fromisoformat, help="another UTC cut-off")
     command("record-revisions", _record_revisions, "warehouse", "records")
     command("check", _check, "folder")
+    options = command("audit", _audit, "warehouse")
+    options.add_argument("--repair", action="store_true", help="rebuild the tables that differ")
     command("compact", _compact, "warehouse").add_argument("table", choices=_TABLES)
 
     queries = list(all_queries())

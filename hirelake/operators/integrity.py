@@ -61,6 +61,29 @@ def check_tables(tables: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
+def count_differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The stored ``row_count``, with how many rows are ``missing`` and how many ``unexpected``.
+
+    Rows compare in all columns, nulls alike, and a repeated row counts each time. Equal rows
+    are counted inside each task first, so no row is a hot key.
+    """
+    sides = (
+        rows.select(F.struct(*stored.columns).alias("row"), F.lit(is_stored).alias("is_stored"))
+        for rows, is_stored in ((stored, True), (expected, False))
+    )
+    held, surplus = F.count_if("is_stored"), F.col("surplus")
+    return (
+        union_all(sides)
+        .groupBy("row")
+        .agg(held.alias("held"), (2 * held - F.count("*")).alias("surplus"))
+        .agg(
+            F.zeroifnull(F.sum("held")).alias("row_count"),
+            F.zeroifnull(F.sum(F.when(surplus < 0, -surplus))).alias("missing"),
+            F.zeroifnull(F.sum(F.when(surplus > 0, surplus))).alias("unexpected"),
+        )
+    )
+
+
 def _emptiness(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*"), (F.count("*") == 0).cast("bigint"))
 

@@ -7,9 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.plans.daily_counts import DAILY_COUNTS, update_daily_counts
-from hirelake.plans.register import POSTING_REGISTER, all_postings, rebuilt_register
-from hirelake.plans.snapshots import renewed_latest
+from hirelake.plans.derived import add_derived_tables
 from hirelake.scale.joins import union_all
 from hirelake.session import checkpoint, side_by_side
 from hirelake.sources import tables
@@ -63,7 +61,7 @@ def import_warehouse(spark: SparkSession, export: str, warehouse_root: str) -> D
     """Copy an export, or another warehouse, into a new warehouse, and return its ``inventory``.
 
     Postings and their skills are laid out by month and sorted by id, with Bloom filters, and the
-    rollups by period. Once the stored inventory equals the export's, the register, the daily counts
+    rollups by period. Once the stored inventory equals the export's, the register, the daily tables
     and the latest snapshots are built. A difference raises ``ImportMismatchError``.
 
     A stopped or failed import is completed by running it again, and a finished one is only compared
@@ -87,19 +85,5 @@ def import_warehouse(spark: SparkSession, export: str, warehouse_root: str) -> D
     if differing := set(expected.collect()) ^ set(stored.collect()):
         places = sorted({f"{row.table_name} {row.month_start or 'undated'}" for row in differing})
         raise ImportMismatchError(f"the warehouse differs from {export} in {', '.join(places)}")
-    _add_derived_tables(warehouse)
+    add_derived_tables(warehouse)
     return stored
-
-
-def _add_derived_tables(warehouse: Warehouse) -> None:
-    missing = [
-        renewed_latest(warehouse, rollup)
-        for rollup, latest in tables.LATEST_ROWS.items()
-        if not warehouse.holds(latest)
-    ]
-    if not warehouse.holds(POSTING_REGISTER):
-        missing.append(rebuilt_register(all_postings(warehouse)))
-    if missing:
-        warehouse.publish(*missing)
-    if not warehouse.holds(DAILY_COUNTS):
-        update_daily_counts(warehouse)

@@ -1,4 +1,4 @@
-"""Importing, archiving and keeping history, each in a new warehouse and read back from it."""
+"""Importing, auditing, archiving and keeping history, each in a warehouse of its own."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelake.operators.duplicates import SOURCE_KEY, known_records
 from hirelake.operators.revisions import TRACKED
-from hirelake.plans import archive, importing
+from hirelake.plans import archive, derived, importing
 from hirelake.plans.register import open_register
 from hirelake.plans.revisions import POSTING_REVISIONS, record_revisions
 from hirelake.queries.inputs import AS_OF, read, working_copy
@@ -30,6 +30,16 @@ def import_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.withColumn("key_checksum", F.col("key_checksum").try_cast("bigint"))
 
 
+def audit_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the register, the daily tables and the latest rows are from what their sources give.
+
+    Those that the folder lacks are first built in a copy, and read back from there.
+    """
+    warehouse = working_copy(spark, data_dir)
+    derived.add_derived_tables(warehouse)
+    return derived.audit_derived_tables(warehouse)
+
+
 def archive_old_postings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Archive what no rollup reaches, and show where each posting and its skills now lie.
 

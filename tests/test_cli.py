@@ -63,6 +63,11 @@ def test_every_maintenance_command_runs(tmp_path, data_root, capsys):
         run(*command)
         assert heading in capsys.readouterr().out
 
+    run("recount", warehouse)
+    run("audit", warehouse, "--output", tmp_path / "audit")
+    findings = pq.read_table(tmp_path / "audit").to_pydict()
+    assert all(findings["row_count"]) and findings["missing"] == findings["unexpected"] == [0] * 5
+
 
 def test_a_mistyped_warehouse_path_is_refused(tmp_path):
     with pytest.raises(SystemExit, match="no warehouse"):
