@@ -11,6 +11,7 @@ from hirelake.llm import queries
 from hirelake.llm.lsh_forest import Forest, neighbour_pairs
 from hirelake.llm.near_dedup import NearDedup, drop_near_duplicates, near_duplicate_groups
 from hirelake.llm.shingles import shingle_sets, signatures
+from hirelake.scale import joins
 from hirelake.sources.tables import Table
 from tests.builders import frame
 from tests.comparing import database, tuples
@@ -112,6 +113,16 @@ def test_one_row_of_each_group_stays_whatever_its_ids():
     ]
 
 
+def test_beyond_the_row_limit_nothing_is_broadcast(monkeypatch, session_settings, executed_plans):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    session_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [f"{prose(0)} {n}" for n in range(12)] + [prose(1)]
+    kept = drop_near_duplicates(frame(DOCUMENTS, documents(texts)), NearDedup(block_documents=5))
+
+    assert tuples(kept, "doc_id") == [(0,), (12,)]
+    assert "Broadcast" not in "".join(executed_plans)
+
+
 def test_signatures_agree_as_often_as_sets_overlap():
     sets = shingle_sets(pa.array([numbered("w", 0, 900), "", numbered("w", 100, 1000)]), 1)
     first, empty, second = signatures(sets, 4000)
