@@ -13,9 +13,10 @@ from hirelake.functions.postings import is_real, posted_within, windows_reaching
 from hirelake.functions.ratios import ratio_half_even
 from hirelake.operators.skills import tagged_facts
 from hirelake.operators.trends import MONTH_AGO
-from hirelake.scale.joins import join_groups
+from hirelake.scale.joins import broadcast_if_small, join_groups
 from hirelake.scale.percentiles import exact_percentiles
 from hirelake.scale.ranking import top_per_group
+from hirelake.session import checkpoint, counted_checkpoint
 from hirelake.vocabulary import COMPANY_WINDOWS
 
 # Velocity is postings per day on a scale that tops out at 20 postings in 30 days.
@@ -134,6 +135,19 @@ def company_signals(
     )
 
 
+def updated_signals(
+    earlier: DataFrame, added: DataFrame, companies: DataFrame, facts: DataFrame, as_of: date
+) -> DataFrame:
+    """``company_signals`` of ``facts``, given an ``earlier`` snapshot of all but the ``added`` ones.
+
+    The facts are scanned once, and only those of companies with an added one are aggregated.
+    """
+    gainers = broadcast_if_small(*counted_checkpoint(added.select("company_id").distinct()))
+    theirs = checkpoint(join_groups(facts, gainers, ["company_id"], "left_semi"))
+    fresh = company_signals(companies, theirs, as_of)
+    return fresh.union(earlier.join(gainers, "company_id", "left_anti").select(fresh.columns))
+
+
 def hiring_changes(
     companies: DataFrame, postings: DataFrame, signals: DataFrame, as_of: date, window: int = 30
 ) -> DataFrame:

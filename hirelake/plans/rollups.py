@@ -16,12 +16,8 @@ from hirelake.functions.postings import is_real, posted_within
 from hirelake.operators import sketches, trends
 from hirelake.operators.signals import company_signals
 from hirelake.operators.skills import tagged_facts
-from hirelake.plans.daily_counts import (
-    DAILY_COUNTS,
-    HIRING_FACTS,
-    ROLLUP_COLUMNS,
-    update_daily_counts,
-)
+from hirelake.plans.daily_counts import DAILY_COUNTS, ROLLUP_COLUMNS, update_daily_counts
+from hirelake.plans.signal_updates import signal_marks, signals_from_facts
 from hirelake.plans.snapshots import replaced_periods
 from hirelake.session import checkpoint, counted_checkpoint, side_by_side
 from hirelake.sources.tables import (
@@ -73,7 +69,8 @@ def refresh_rollups(
     warehouse as it was at that time.
 
     Where the warehouse keeps daily tables, both rollups come from those, after a recount of the
-    days that changed. Otherwise they share one scan of the year's postings.
+    days that changed, and a second refresh of a day reworks only the companies that have posted
+    since. Otherwise both share one scan of the year's postings.
     """
     if warehouse.holds(DAILY_COUNTS) and not ingested_before:
         update_daily_counts(warehouse)
@@ -85,9 +82,10 @@ def refresh_rollups(
     def snapshot(table: Table) -> tuple[list[Replace], dict]:
         if table is SKILL_TRENDS:
             rows = _skill_snapshots(warehouse, tagged, [as_of])
+        elif tagged is None:
+            rows = signals_from_facts(warehouse, as_of, _first_month(as_of))
         else:
-            facts = warehouse.read(HIRING_FACTS, _first_month(as_of)) if tagged is None else tagged
-            rows = company_signals(warehouse.read(COMPANIES), facts, as_of)
+            rows = company_signals(warehouse.read(COMPANIES), tagged, as_of)
         stamped = rows.withColumn("computed_at", F.lit(instant(now or as_of)))
         rows, count = counted_checkpoint(stamped)
         report = {"table_name": table.name, "rows_written": count}
@@ -95,7 +93,8 @@ def refresh_rollups(
 
     steps = [partial(snapshot, table) for table in rollups]
     changes, reports = zip(*side_by_side(warehouse.spark, steps))
-    warehouse.publish(*chain(*changes))
+    from_facts = tagged is None and COMPANY_SIGNALS in rollups
+    warehouse.publish(*chain(*changes), marks=signal_marks(warehouse) if from_facts else None)
     return warehouse.spark.tvf.inline(
         constant(reports, "array<struct<table_name:string,rows_written:bigint>>")
     )

@@ -94,13 +94,15 @@ def ingest_postings(spark: SparkSession, data_dir: str, now: datetime = NOW) ->
 
 
 def signals_after_load(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
-    """Load the backlog, and return the company signals that its hiring facts then give.
+    """Refresh the company signals, load the backlog, and return them as the next refresh has them.
 
-    ``stored_id`` is null for a company that the load has added.
+    That one reworks only the companies that gained a posting. ``stored_id`` is null for a company
+    that the load has added.
     """
     warehouse, today = working_copy(spark, data_dir), instant(now).date()
     stored = warehouse.read(COMPANIES).selectExpr("company_id", "company_id AS stored_id")
     update_daily_counts(warehouse)
+    refresh_rollups(warehouse, today, now, [COMPANY_SIGNALS])
     ingest.ingest_records(warehouse, read(spark, data_dir, RAW_POSTINGS), now)
     refresh_rollups(warehouse, today, now, [COMPANY_SIGNALS])
 
