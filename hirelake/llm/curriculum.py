@@ -46,9 +46,9 @@ class Curriculum(NamedTuple):
     """What a mix reads, and when.
 
     ``documents`` has each input row's ``(row, doc_id, source, size, source_size, target)``.
-    ``readings`` has ``(row, doc_id, source, epoch, words, position, offset)`` for each time that a
-    row is read. ``position`` is when its middle word is due, from 0 to 1, and ``offset`` is the
-    number of words that training has read before it.
+    ``readings`` has ``(row, doc_id, source, size, epoch, words, position, offset)`` for each time
+    that a row is read. ``position`` is when its middle word is due, from 0 to 1, and ``offset`` is
+    the number of words that training has read before it.
     """
 
     documents: DataFrame
@@ -61,8 +61,7 @@ def sized_documents(docs: DataFrame) -> DataFrame:
     A null text has size 0. ``row`` tells apart rows whose ids are null or repeated. Other columns
     are ignored.
     """
-    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
-    sizes = docs.select("doc_id", "source", size)
+    sizes = docs.select("doc_id", "source", _size())
     return checkpoint(sizes.select(F.monotonically_increasing_id().alias("row"), "*"))
 
 
@@ -103,9 +102,7 @@ def plan_curriculum(
         .withColumn("words", F.least("size", wanted - read_so_far))
         .withColumn("area", (read_so_far + F.col("words") / 2) / F.col("target") * F.col("weight"))
     )
-    placed = checkpoint(
-        _with_moment(due).select("row", "doc_id", "source", "epoch", "words", "position")
-    )
+    placed = checkpoint(_with_moment(due).select(*sized.columns, "epoch", "words", "position"))
     readings = with_running_total(placed, "offset", F.col("words"), ["position", "source", "row"])
     documents = join_groups(sized, sources, ["source"])
     return Curriculum(
@@ -115,12 +112,25 @@ def plan_curriculum(
 
 
 def in_training_order(docs: DataFrame, readings: DataFrame) -> DataFrame:
-    """Attach each reading's whole ``text``, sorted so that the files written follow one another.
+    """Attach the ``text`` that each reading takes, sorted so that the files follow one another.
+
+    A source's last reading may end inside its document, and then its text ends with that word. So
+    the texts hold just the words that the plan counts. Rows with one id, or with none, are told
+    apart by source and size, and among equals the smallest text is used. Other columns are ignored.
 
-    This is the only step that shuffles texts. Of several texts with one id, the smallest is used.
+    This is the only step that shuffles texts.
     """
-    texts = docs.groupBy("doc_id").agg(F.min("text").alias("text"))
-    return join_groups(readings, texts, ["doc_id"]).drop("row").orderBy("offset")
+    identity = ["doc_id", "source", "size"]
+    texts = docs.groupBy("doc_id", "source", _size()).agg(F.min("text").alias("text"))
+    spaced_words = F.regexp_extract_all("text", F.lit(rf"(?s)\G.*?{WORD}"), 0)
+    opening = F.array_join(F.slice(spaced_words, 1, F.col("words").cast("int")), "")
+    taken = F.when(F.col("words") < F.col("size"), opening).otherwise(F.col("text"))
+    read = join_groups(readings, texts, identity).withColumn("text", taken)
+    return read.drop("row").orderBy("offset")
+
+
+def _size() -> Column:
+    return F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
 
 
 def _with_targets(sized: DataFrame, schedules: DataFrame, budget: Budget) -> DataFrame:

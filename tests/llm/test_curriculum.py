@@ -97,10 +97,29 @@ def test_texts_follow_each_other_without_gaps_and_repeats_are_an_epoch_apart(row
 
     assert [row["offset"] for row in ordered] == [0, *accumulate(words)][:-1]
     assert positions == sorted(positions)
-    assert all(row["text"] == rows[row["doc_id"]]["text"] for row in ordered)
+    for row in ordered:
+        whole = rows[row["doc_id"]]["text"]
+        assert words_of(row["text"]) == words_of(whole)[: row["words"]]
+        assert (row["text"] == whole) == (row["words"] == len(words_of(whole)))
     assert len(set(early[:300])) == 300 and early[300:] == early[: len(early) - 300] != []
 
 
+def test_texts_hold_just_the_planned_words_even_under_a_shared_or_null_id():
+    rows = [{"doc_id": 1, "source": "a", "text": " one\ttwo\n\nthr\u00a0ee four "}]
+    rows += [{"doc_id": 1, "source": "b", "text": "w x y z"}]
+    rows += [{"source": None, "text": text} for text in ("a", "b b b", "c c c c", None)]
+    mix = planned(rows, [("a", [1, 1]), ("b", [1, 1]), (None, [2, 2])], Budget(share=1.75))
+    ordered = dicts(in_training_order(with_clashes(DOCUMENTS, rows), mix.readings))
+
+    def texts(source):
+        return [row["text"] for row in ordered if row["source"] == source]
+
+    assert texts("a") == [rows[0]["text"], " one\ttwo\n\nthr\u00a0ee"]
+    assert texts("b") == ["w x y z", "w x y"]
+    assert sorted(texts(None)[:3]) == ["a", "b b b", "c c c c"]
+    assert sum(len(words_of(text)) for text in texts(None)) == 14
+
+
 def test_reruns_agree_on_any_partitioning_and_a_seed_reshuffles(rows, mix):
     again = planned(rows[::-1], SHAPES.items(), partitions=7)
     other = planned(rows, SHAPES.items(), Budget(seed=1))
