@@ -37,12 +37,10 @@ def scores_near_windows(
     """Yield each anchor's number, the candidates that had to be scored, and their exact scores.
 
     ``windows`` holds rows of lowest and highest score per anchor. Every candidate whose score lies
-    in one of them is among those yielded.
+    in one of them is among those yielded. An anchor's intervals are held until its last child is
+    reached. That is the one with the largest subtree, so only log2(anchors) are held at a time.
     """
-    norms = np.linalg.norm(candidates, axis=1)
-    children = [[] for _ in anchors]
-    for child in np.flatnonzero(parents >= 0):
-        children[parents[child]].append(child)
+    norms, children = np.linalg.norm(candidates, axis=1), _children_by_weight(parents)
 
     # A root hangs from the origin, where every score is 0.
     origin, zeros = np.zeros(anchors.shape[1]), np.zeros(len(candidates))
@@ -61,3 +59,17 @@ def scores_near_windows(
         middle = middle.copy()
         middle[rescored], reach[rescored] = scores, 0
         pending += [(child, point, middle, reach) for child in children[anchor]]
+
+
+def _children_by_weight(parents: np.ndarray) -> list[list[int]]:
+    """Each node's children, from the one with the largest subtree down."""
+    children, weights = [[] for _ in parents], [1] * len(parents)
+    for child in np.flatnonzero(parents >= 0):
+        children[parents[child]].append(child)
+    top_down = list(np.flatnonzero(parents < 0))
+    for node in top_down:
+        top_down += children[node]
+    for node in reversed(top_down):
+        children[node].sort(key=weights.__getitem__, reverse=True)
+        weights[node] += sum(weights[child] for child in children[node])
+    return children

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -93,3 +94,15 @@ def test_bounds_spare_most_scores_among_clustered_anchors_and_lose_none():
         ((lowest, highest),) = windows[anchor]
         inside = np.flatnonzero((exact[anchor] >= lowest) & (exact[anchor] <= highest))
         assert np.isin(inside, scored).all() and np.array_equal(scores, exact[anchor, scored])
+
+
+def test_a_deep_tree_with_a_leaf_at_every_step_is_walked_in_little_memory():
+    parents = np.array([-1, *((node - 1) // 2 * 2 for node in range(1, 600))])
+    anchors, candidates = np.arange(600)[:, None], np.arange(10_000)[:, None]
+    tracemalloc.start()
+    walk = scores_near_windows(anchors, parents, [np.array([[5, 9]])] * 600, candidates)
+    visited = sum(1 for _ in walk)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert visited == 600 and peak < 30 * candidates.nbytes
