@@ -41,6 +41,8 @@ def scores_near_windows(
     reached. That is the one with the largest subtree, so only log2(anchors) are held at a time.
     """
     norms, children = np.linalg.norm(candidates, axis=1), _children_by_weight(parents)
+    number_type = _exact_type(np.linalg.norm(anchors, axis=1).max() * norms.max())
+    factors, candidates = anchors.astype(number_type), candidates.astype(number_type)
 
     # A root hangs from the origin, where every score is 0.
     origin, zeros = np.zeros(anchors.shape[1]), np.zeros(len(candidates))
@@ -53,7 +55,7 @@ def scores_near_windows(
         lowest, highest = windows[anchor].T[:, :, None]
         overlaps = (middle + reach >= lowest) & (middle - reach <= highest)
         rescored = np.flatnonzero(overlaps.any(axis=0))
-        scores = candidates.take(rescored, axis=0) @ anchors[anchor]
+        scores = (candidates.take(rescored, axis=0) @ factors[anchor]).astype(np.int64)
         yield anchor, rescored, scores
 
         middle = middle.copy()
@@ -61,6 +63,12 @@ def scores_near_windows(
         pending += [(child, point, middle, reach) for child in children[anchor]]
 
 
+def _exact_type(largest_sum: float) -> type:
+    """The fastest type that holds every whole number up to a bound on all partial sums."""
+    exact = (kind for kind in (np.float32, np.float64) if largest_sum < 2 ** np.finfo(kind).nmant)
+    return next(exact, np.int64)
+
+
 def _children_by_weight(parents: np.ndarray) -> list[list[int]]:
     """Each node's children, from the one with the largest subtree down."""
     children, weights = [[] for _ in parents], [1] * len(parents)

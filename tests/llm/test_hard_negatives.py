@@ -106,3 +106,13 @@ def test_a_deep_tree_with_a_leaf_at_every_step_is_walked_in_little_memory():
     tracemalloc.stop()
 
     assert visited == 600 and peak < 30 * candidates.nbytes
+
+
+@pytest.mark.parametrize("bits", [9, 10, 11, 12, 24, 25, 26, 29])
+def test_scores_are_exact_around_the_limits_of_floating_point(bits):
+    vectors = np.random.default_rng(bits).integers(-(1 << bits), 1 << bits, (30, 8))
+    exact = vectors.astype(object) @ vectors.astype(object).T
+    everything = [np.array([[exact.min(), exact.max()]])] * 30
+    walk = scores_near_windows(vectors, spanning_tree(vectors), everything, vectors)
+
+    assert {anchor: list(scores) for anchor, _, scores in walk} == dict(enumerate(exact.tolist()))
