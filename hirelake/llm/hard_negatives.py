@@ -39,14 +39,15 @@ class Mining:
 
     A negative scores from ``min_percent`` to ``max_percent`` of its positive: less is too easy, and
     more is likely a wrong label. A block holds ``block_anchors`` anchors and a shard about
-    ``shard_components`` numbers. Results do not depend on these two.
+    ``shard_components`` numbers. Results do not depend on these two. Every shard is shuffled once
+    per block and every block once per shard, so the two should hold about as many rows.
     """
 
     positives: int = 5
     negatives: int = 3
     min_percent: int = 50
     max_percent: int = 95
-    block_anchors: int = 512
+    block_anchors: int = 4096
     shard_components: int = 400_000
 
     def __post_init__(self):
