@@ -138,7 +138,7 @@ def company_signals(
 def updated_signals(
     earlier: DataFrame, added: DataFrame, companies: DataFrame, facts: DataFrame, as_of: date
 ) -> DataFrame:
-    """``company_signals`` of ``facts``, given an ``earlier`` snapshot of all but the ``added`` ones.
+    """``company_signals`` of ``facts``, from an ``earlier`` snapshot of all but those ``added``.
 
     The facts are scanned once, and only those of companies with an added one are aggregated.
     """
