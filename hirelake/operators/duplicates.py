@@ -14,7 +14,7 @@ from hirelake.functions.titles import clean_title
 from hirelake.operators.employers import match_companies, name_key
 from hirelake.scale import joins
 from hirelake.scale.claims import first_claims
-from hirelake.scale.joins import broadcast_if_small, join_groups, prune_to_keys
+from hirelake.scale.joins import broadcast_if_small, join_groups, seek_keys
 from hirelake.session import checkpoint, counted_checkpoint
 
 SOURCE_KEY = ("source_platform", "source_id")
@@ -92,12 +92,13 @@ def register_entries(postings: DataFrame) -> DataFrame:
 def matching_entries(batch: DataFrame, rows: int, register: DataFrame) -> DataFrame:
     """The ``lookup_key`` and ``job_id`` of the entries that a batch of so many ``rows`` may need.
 
-    An ordinary batch's keys are broadcast to the scan. A larger one's are counted down to one row
-    each and sent to the register's buckets. Either way, a bucketed register is not shuffled.
+    The keys of one poll are sought in just the buckets and row groups that may hold them. Those of
+    a backlog are broadcast to a scan, and still more are counted down to one row each and sent to
+    the register's buckets. The entries are the same, and a bucketed register is never shuffled.
     """
     wanted = batch.select(F.explode(F.array(*_lookup_keys().values())).alias(LOOKUP_KEY))
     if 2 * rows <= joins.MAX_BROADCAST_KEYS:
-        found = prune_to_keys(register, wanted, [LOOKUP_KEY], 2 * rows)
+        found = seek_keys(register, wanted, LOOKUP_KEY, 2 * rows)
     else:
         # Keys grouped by the key alone would bring a partitioning that the register had to follow.
         once = wanted.select(LOOKUP_KEY, F.length(LOOKUP_KEY)).distinct()
@@ -108,7 +109,7 @@ def matching_entries(batch: DataFrame, rows: int, register: DataFrame) -> DataFr
 def flag_known(fingerprinted: DataFrame, register: DataFrame) -> DataFrame:
     """Add ``job_with_id`` and ``job_with_content``: a stored posting that a record repeats, if any.
 
-    ``register`` holds ``register_entries``, and is scanned once. The matches are counted before the
+    ``register`` holds ``register_entries``, and is read once. The matches are counted before the
     batch meets them, so a much repeated id that matches nothing is not shuffled to one task.
     """
     return _flagged(*counted_checkpoint(fingerprinted), register)

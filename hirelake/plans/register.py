@@ -2,6 +2,7 @@
 
 Loads look their records up here, and never read the postings. The register is a narrow table
 bucketed by its lookup key, so a batch of any size is checked without shuffling what is stored.
+A small batch decodes only the row groups that hold one of its keys.
 """
 
 from __future__ import annotations

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # This many narrow rows, or eight-byte key hashes, make a broadcast of a few tens of megabytes.
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_KEYS = 1_000_000
+# This many keys, each of up to this many bytes, make a scan filter of at most a few megabytes.
+MAX_PUSHED_KEYS = 4_000
+MAX_PUSHED_KEY_BYTES = 1_000
 
 
 def broadcast_if_small(narrow: DataFrame, rows: int) -> DataFrame:
@@ -60,6 +63,22 @@ def prune_to_keys(
     return table.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
+def seek_keys(table: DataFrame, wanted: DataFrame, key: str, wanted_rows: int) -> DataFrame:
+    """``prune_to_keys`` for one text ``key``, such that a few keys need no scan of the table.
+
+    Up to ``MAX_PUSHED_KEYS`` short keys become a filter of the scan itself. Spark then opens only
+    their buckets, and decodes only the row groups whose Bloom filter knows one of them.
+    """
+    if wanted_rows <= MAX_PUSHED_KEYS:
+        # In hexadecimal, a key needs no escaping, and all of them are parsed in a single call.
+        digits = F.when(F.octet_length(key) <= MAX_PUSHED_KEY_BYTES, F.hex(key))
+        listed = {one for (one,) in wanted.dropna(subset=key).select(digits).collect()}
+        if None not in listed:
+            literals = ", ".join(f"CAST(X'{one}' AS STRING)" for one in sorted(listed))
+            return table.where(f"{key} IN ({literals or 'NULL'})")
+    return prune_to_keys(table, wanted, [key], wanted_rows)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that a part lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -11,9 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from hirelake.sources.folders import Folder
 from hirelake.sources.tables import Table
 
+# Each Bloom filter is asked for thousands of keys at once, so it must rarely err on any of them.
+# That takes about 40 bits a key, which a filter of 1 MB has for a row group of this size.
+_FALSE_POSITIVE_RATE = 1e-6
+_ROW_GROUP_BYTES = 16 << 20
+
 
 class BucketedTable(Table):
-    """A table that is bucketed and sorted by ``looked_up_by``.
+    """A table that is bucketed and sorted by ``looked_up_by``, with fine Bloom filters on it.
 
     It gets as many buckets as the session has shuffle partitions when it is written whole, and
     later additions keep that number. Compacting it from a larger session gives it more.
@@ -29,7 +34,7 @@ class BucketedTable(Table):
         # Partitions and buckets share their hash, so each task writes one file.
         writer = self.placed(rows).repartition(buckets, key).write.bucketBy(buckets, key)
         with _catalog_entry(spark) as name:
-            writer.sortBy(key).saveAsTable(name, "parquet", path=path)
+            writer.sortBy(key).saveAsTable(name, "parquet", path=path, **self._write_options())
         return [folder]
 
     def load(self, spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
@@ -46,6 +51,12 @@ class BucketedTable(Table):
             )
             return spark.table(name)
 
+    def _write_options(self) -> dict[str, object]:
+        return super()._write_options() | {
+            "parquet.block.size": _ROW_GROUP_BYTES,
+            f"parquet.bloom.filter.fpp#{self.looked_up_by}": _FALSE_POSITIVE_RATE,
+        }
+
 
 def _buckets(ending_in_number: str) -> int:
     return int(ending_in_number.rpartition("=")[2])

@@ -85,14 +85,13 @@ class Table:
 
         Rebalancing gives a small partition one file and splits a large one over many tasks.
         """
-        rows, path, options = self.placed(rows), f"{root}/{self.name}/{write}", {}
+        rows, path = self.placed(rows), f"{root}/{self.name}/{write}"
         layout = [self.partition] if self.partition else []
         if layout and rebalance:
             rows = rows.hint("rebalance", *layout)
         if self.looked_up_by:
             rows = rows.sortWithinPartitions(*layout, self.looked_up_by)
-            options = {**_LOOKUP_OPTIONS, f"parquet.bloom.filter.enabled#{self.looked_up_by}": True}
-        rows.write.options(**options).parquet(path, partitionBy=layout or None)
+        rows.write.options(**self._write_options()).parquet(path, partitionBy=layout or None)
         if not layout:
             return [write]
         written = Folder(rows.sparkSession, path).names()
@@ -130,6 +129,11 @@ class Table:
     def _stored_schema(self) -> StructType:
         return StructType.fromDDL(self._stored_ddl)
 
+    def _write_options(self) -> dict[str, object]:
+        if not self.looked_up_by:
+            return {}
+        return _LOOKUP_OPTIONS | {f"parquet.bloom.filter.enabled#{self.looked_up_by}": True}
+
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if not self.derive_partition or self.partition in rows.columns:
             return rows

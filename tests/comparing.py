@@ -58,6 +58,15 @@ def scans_of(table_name: str, plans: list[str]) -> int:
     return len(re.findall(rf"Location: .*/{table_name}\b", "".join(plans)))
 
 
+def rows_decoded(rows: DataFrame) -> int:
+    """How many rows a plan's only scan handed on, before Spark's own filter dropped any."""
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan()
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        plan = plan.executedPlan().plan()
+    return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def _hashable(value):
     if isinstance(value, dict):
         return tuple((name, _hashable(field)) for name, field in value.items())

@@ -15,7 +15,7 @@ from hirelake.sources.table_sets import Exports
 from hirelake.sources.tables import COMPANIES, JOB_POSTINGS, JOB_SKILLS, RULE_TABLES, Table
 from hirelake.sources.warehouse import Warehouse
 from tests.builders import exports, tags, warehouse_with
-from tests.comparing import assert_same_rows, tuples
+from tests.comparing import assert_same_rows, rows_decoded, tuples
 
 
 def test_every_value_arrives_and_a_second_import_changes_nothing(spark, data_dir, imported):
@@ -63,13 +63,6 @@ def test_an_import_overwrites_no_other_warehouse_and_needs_tables(spark, data_di
         import_warehouse(spark, str(tmp_path / "mistyped"), str(tmp_path / "new"))
 
 
-def rows_decoded(rows):
-    """How many rows the scan handed on, before Spark's own filter dropped any."""
-    rows.collect()
-    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
-
-
 def test_a_lookup_by_id_skips_nearly_all_row_groups_of_all_loads(spark, tmp_path):
     warehouse = warehouse_with(tmp_path)
     for load in range(2):

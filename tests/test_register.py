@@ -9,15 +9,18 @@ from hirelake.plans.maintenance import compact_table
 from hirelake.plans.mergers import merge_duplicate_companies
 from hirelake.plans.register import POSTING_REGISTER, all_postings, open_register
 from hirelake.plans.writes import added_postings
-from hirelake.scale.joins import MAX_BROADCAST_KEYS
+from hirelake.scale.joins import MAX_BROADCAST_KEYS, MAX_PUSHED_KEY_BYTES, MAX_PUSHED_KEYS
 from hirelake.sources import tables
 from hirelake.sources.tables import ARCHIVED_POSTINGS, ARCHIVED_SKILLS, JOB_POSTINGS, JOB_SKILLS
+from hirelake.sources.warehouse import Append
 from tests.builders import NOW, TODAY, ago, frame, tags, unreadable, warehouse_with
-from tests.comparing import assert_same_rows, mapping, tuples, values
+from tests.comparing import assert_same_rows, mapping, plan_of, rows_decoded, tuples, values
 
 pytestmark = pytest.mark.filterwarnings("ignore::hirelake.plans.ingest.EmptyRulesWarning")
 
 CLOSED = {"is_active": False, "posted_at": ago(365.5, microseconds=1)}
+# Batches of these many rows have their keys pushed into the scan, broadcast and shuffled.
+BATCH_ROWS = (9, MAX_PUSHED_KEYS, MAX_BROADCAST_KEYS)
 
 
 def moved_between_tasks(rows):
@@ -47,7 +50,7 @@ def twice_written(tmp_path_factory):
 
 
 @pytest.mark.parametrize("shuffle_partitions", ["3", "8", "64"])
-@pytest.mark.parametrize("batch_rows", [9, MAX_BROADCAST_KEYS])
+@pytest.mark.parametrize("batch_rows", BATCH_ROWS)
 def test_the_register_is_never_shuffled(
     spark, twice_written, session_settings, batch_rows, shuffle_partitions
 ):
@@ -63,10 +66,49 @@ def test_the_register_is_never_shuffled(
     matches = matching_entries(batch, batch_rows, open_register(twice_written))
     moved = moved_between_tasks(matches)
 
-    assert "Range" in moved and "FileScan" not in moved
+    assert ("Range" in moved) == (batch_rows > 9) and "FileScan" not in moved
     assert values(matches, "job_id") == ["j25", "j50", "later"]
 
 
+def test_a_poll_decodes_only_the_row_groups_that_hold_its_keys(spark, tmp_path):
+    def postings(first, count):
+        return spark.range(first, first + count).selectExpr(
+            "'j' || id AS job_id",
+            "'indeed' AS source_platform",
+            "md5(string(id)) AS source_id",
+            "sha2(string(id), 256) AS content_hash",
+        )
+
+    def poll(first, count):
+        return matching_entries(postings(first, count), count, open_register(warehouse))
+
+    warehouse, stored = warehouse_with(tmp_path), 80_000
+    for first in range(0, stored // 2, 10_000):
+        warehouse.publish(Append(POSTING_REGISTER, register_entries(postings(first, 10_000))))
+
+    # Each of four loads has written a row group into each of eight buckets.
+    assert rows_decoded(poll(40_000, 2000)) <= stored * 2 / 32
+    assert stored / 4 <= rows_decoded(poll(39_000, 2000)) <= stored * 10 / 32
+    assert poll(39_000, 2000).count() == 2000
+    assert rows_decoded(poll(7, 1)) < stored * 3 / 32
+    assert "SelectedBucketsCount: 2 out of 8" in plan_of(poll(7, 1))
+
+
+@pytest.mark.parametrize("batch_rows", BATCH_ROWS)
+@pytest.mark.parametrize("longest", [5, MAX_PUSHED_KEY_BYTES])
+def test_odd_keys_are_found_alike_by_every_plan(batch_rows, longest):
+    ids = ["it's", "back\\", "${spark.master}", "') OR ('a' = 'a", "求人 🙂", "", "x" * longest]
+    stored = [{"source_id": one} for one in [*ids, "unasked"]]
+    register = register_entries(frame(JOB_POSTINGS, stored))
+
+    def found(*offered):
+        batch = frame(JOB_POSTINGS, [{"source_id": one} for one in offered])
+        return values(matching_entries(batch, batch_rows, register), "job_id")
+
+    assert found(*ids, None, "IT'S") == [f"j{number}" for number in range(1, 8)]
+    assert found(None) == found() == []
+
+
 def test_additions_keep_the_buckets_and_compacting_renews_them(imported, session_settings):
     def buckets():
         return [folder.rpartition("=")[2] for folder in imported.folders(POSTING_REGISTER)]
