@@ -41,8 +41,7 @@ def scores_near_windows(
     reached. That is the one with the largest subtree, so only log2(anchors) are held at a time.
     """
     norms, children = np.linalg.norm(candidates, axis=1), _children_by_weight(parents)
-    number_type = _exact_type(np.linalg.norm(anchors, axis=1).max() * norms.max())
-    factors, candidates = anchors.astype(number_type), candidates.astype(number_type)
+    factors, candidates = exact_factors(anchors, candidates)
 
     # A root hangs from the origin, where every score is 0.
     origin, zeros = np.zeros(anchors.shape[1]), np.zeros(len(candidates))
@@ -52,10 +51,11 @@ def scores_near_windows(
         point = anchors[anchor].astype(np.float64)
         edge = np.linalg.norm(point - parent)
         reach = reach + (edge + _SLACK * (edge + np.linalg.norm(point))) * norms
-        lowest, highest = windows[anchor].T[:, :, None]
+        lowest, highest = _joined(windows[anchor]).T[:, :, None]
         overlaps = (middle + reach >= lowest) & (middle - reach <= highest)
         rescored = np.flatnonzero(overlaps.any(axis=0))
-        scores = (candidates.take(rescored, axis=0) @ factors[anchor]).astype(np.int64)
+        chosen = candidates if len(rescored) == len(norms) else candidates.take(rescored, axis=0)
+        scores = (chosen @ factors[anchor]).astype(np.int64)
         yield anchor, rescored, scores
 
         middle = middle.copy()
@@ -63,10 +63,23 @@ def scores_near_windows(
         pending += [(child, point, middle, reach) for child in children[anchor]]
 
 
-def _exact_type(largest_sum: float) -> type:
-    """The fastest type that holds every whole number up to a bound on all partial sums."""
+def exact_factors(anchors: np.ndarray, candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both matrices in the fastest type that holds every partial sum of their rows' products."""
+    largest_sum = np.linalg.norm(anchors, axis=1).max() * np.linalg.norm(candidates, axis=1).max()
     exact = (kind for kind in (np.float32, np.float64) if largest_sum < 2 ** np.finfo(kind).nmant)
-    return next(exact, np.int64)
+    number_type = next(exact, np.int64)
+    return anchors.astype(number_type), candidates.astype(number_type)
+
+
+def _joined(windows: np.ndarray) -> np.ndarray:
+    """The fewest windows that hold the same scores. An anchor's windows mostly join into one."""
+    joined = []
+    for lowest, highest in sorted(windows.tolist()):
+        if joined and lowest <= joined[-1][1]:
+            joined[-1][1] = max(joined[-1][1], highest)
+        elif lowest <= highest:
+            joined.append([lowest, highest])
+    return np.array(joined, np.float64).reshape(-1, 2)
 
 
 def _children_by_weight(parents: np.ndarray) -> list[list[int]]:

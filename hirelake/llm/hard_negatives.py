@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hirelake.llm.anchor_tree import scores_near_windows, spanning_tree
+from hirelake.llm.anchor_tree import exact_factors, scores_near_windows, spanning_tree
 from hirelake.scale.joins import join_groups
 from hirelake.scale.ranking import top_per_group, with_position
 from hirelake.session import checkpoint, counted_checkpoint, measured_checkpoint
@@ -116,14 +116,15 @@ def mine_hard_negatives(
         walk = scores_near_windows(points, block["parent"].to_numpy(), windows, candidates)
         found = []
         for number, scored, scores in walk:
-            anchor = own[number]
-            differs = codes[scored] != code_of.get(anchor["label"], -1)
-            for positive, (lowest, highest) in zip(anchor["positives"], windows[number]):
-                inside = np.flatnonzero(differs & (scores >= lowest) & (scores <= highest))
-                found += [
-                    (anchor["id"], positive["id"], ids[scored[at]], positive["score"], scores[at])
-                    for at in _best(inside, scores, mining.negatives)
-                ]
+            anchor, (lowest, highest) = own[number], windows[number].T
+            near = np.flatnonzero((scores >= lowest.min()) & (scores <= highest.max()))
+            near = near[codes[scored[near]] != code_of.get(anchor["label"], -1)]
+            hardest = _best_per_window(near, scores, windows[number], mining.negatives)
+            found += [
+                (anchor["id"], positive["id"], ids[scored[at]], positive["score"], scores[at])
+                for positive, places in zip(anchor["positives"], hardest)
+                for at in places
+            ]
         return found
 
     triplets = _meet(
@@ -148,10 +149,10 @@ def _positives(rows: DataFrame, shard_rows: int, shards: int, mining: Mining) ->
     dealt = join_groups(rows, parts.where("blocks > 0"), ["label"])
 
     def search(block: pa.Table, shard: pa.Table) -> list[tuple]:
-        points, candidates = _matrices(block, shard)
+        points, candidates = exact_factors(*_matrices(block, shard))
         ids, found = shard["id"].to_numpy(), []
         for anchor, point in zip(block["id"].to_pylist(), points):
-            scores = candidates @ point
+            scores = (candidates @ point).astype(np.int64)
             best = _best(np.flatnonzero(ids != anchor), scores, mining.positives)
             found += [(anchor, ids[at], scores[at]) for at in best]
         return found
@@ -238,3 +239,18 @@ def _best(places: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
     if len(places) > count:
         places = places[scores[places] >= np.partition(scores[places], -count)[-count]]
     return places[np.argsort(~scores[places], kind="stable")[:count]]
+
+
+def _best_per_window(
+    places: np.ndarray, scores: np.ndarray, windows: np.ndarray, count: int
+) -> list[list[int]]:
+    """``_best`` within each window of lowest and highest score, from one ranking for them all."""
+    lowest, highest = windows.T
+    # Of the places under the top of every window, no window can want more than the best few.
+    is_under = scores[places] <= highest.min()
+    over, under = places[~is_under], places[is_under]
+    ranked = np.concatenate([_best(over, scores, len(over)), _best(under, scores, count)])
+    ascending = ~scores[ranked]
+    starts = ascending.searchsorted(~highest)
+    ends = np.minimum(ascending.searchsorted(~lowest, "right"), starts + count)
+    return [ranked[start:end].tolist() for start, end in zip(starts, ends)]
