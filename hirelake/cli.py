@@ -172,7 +172,7 @@ def _record_revisions(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Merge a table's many small writes, and list the folders that it no longer uses."""
     warehouse, table = _open(spark, args), _TABLES[args.table]
-    maintenance.compact_table(warehouse, table)
+    maintenance.compact_table(warehouse, table, args.min_writes)
     print(*maintenance.unused_folders(warehouse, table), sep="\n")
 
 
@@ -267,7 +267,9 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, "folder")
     options = command("audit", _audit, "warehouse")
     options.add_argument("--repair", action="store_true", help="rebuild the tables that differ")
-    command("compact", _compact, "warehouse").add_argument("table", choices=_TABLES)
+    compact = command("compact", _compact, "warehouse")
+    compact.add_argument("table", choices=_TABLES)
+    compact.add_argument("--min-writes", type=int, default=1, help="skip less scattered partitions")
 
     queries = list(all_queries())
     options = command("report", _report, "folder")

@@ -21,10 +21,20 @@ from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, SKILL_ALIASES, TIT
 from hirelake.sources.warehouse import Append, Replace, Warehouse
 
 
-def compact_table(warehouse: Warehouse, table: Table) -> None:
-    """Rewrite a table that many small writes have scattered."""
-    if warehouse.holds(table):
-        warehouse.publish(Replace(table, warehouse.scan(table)))
+def compact_table(warehouse: Warehouse, table: Table, min_writes: int = 1) -> None:
+    """Rewrite the partitions that lie in ``min_writes`` writes or more, and leave all others alone.
+
+    Loads scatter mostly the latest months, so from 2 up the cost does not grow with the history. A
+    table without partitions counts as one.
+    """
+    if not table.partition:
+        if warehouse.holds(table) and len(warehouse.folders(table)) >= min_writes:
+            warehouse.publish(Replace(table, warehouse.scan(table)))
+        return
+    writes = warehouse.scan(table).select(table.partition, "write").distinct()
+    scattered = writes.groupBy(table.partition).count().where(F.col("count") >= min_writes)
+    if partitions := table.partitions_of(scattered):
+        warehouse.publish(Replace(table, warehouse.read_partitions(table, partitions), partitions))
 
 
 def unused_folders(warehouse: Warehouse, table: Table) -> list[str]:

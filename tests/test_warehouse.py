@@ -133,6 +133,24 @@ def test_an_upsert_rewrites_only_the_partitions_that_gain_or_lose_a_row(tmp_path
     assert days == {"stays": MONDAY, "moves": TUESDAY, "beside": None}
 
 
+def test_compacting_can_leave_less_scattered_partitions_alone(tmp_path):
+    warehouse = warehouse_with(tmp_path)
+    for days in ({"old": MONDAY, "a": TUESDAY, "b": None}, {"c": TUESDAY, "d": None}):
+        rows = frame(DATED_COUNTS, [{"name": name, "day": day} for name, day in days.items()])
+        warehouse.publish(Append(DATED_COUNTS, rows), Append(COMPANIES, frame(COMPANIES, [{}])))
+    before, stored = warehouse.version, warehouse.read(DATED_COUNTS)
+
+    for table in (COMPANIES, DATED_COUNTS):
+        compact_table(warehouse, table, min_writes=3)
+    assert warehouse.version == before
+
+    for table in (COMPANIES, DATED_COUNTS):
+        compact_table(warehouse, table, min_writes=2)
+    assert values(warehouse.read_written_after(DATED_COUNTS, before), "name") == list("abcd")
+    assert [len(warehouse.folders(table)) for table in (COMPANIES, DATED_COUNTS)] == [1, 3]
+    assert_same_rows(warehouse.read(DATED_COUNTS), stored)
+
+
 @pytest.mark.parametrize("rows", [0, 70])
 def test_a_checkpoint_is_counted_by_the_job_that_writes_it(spark, rows):
     group = f"counting {rows} rows"
