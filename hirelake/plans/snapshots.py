@@ -41,8 +41,13 @@ def replaced_periods(
 
     ``rows`` is read several times, so pass a checkpoint. The history is read only if a group loses
     its latest rows, and then only for such groups, which fall back to an earlier period or vanish.
+    A history that came without latest rows gets them from ``add_derived_tables``, not from here.
     """
+    written = Replace(rollup, rows, periods, rebalance=len(periods) > 1)
     latest, is_replaced = LATEST_ROWS[rollup], F.col("period").isin(*periods)
+    if warehouse.holds(rollup) and not warehouse.holds(latest):
+        return [written]
+
     contenders = [rows.select(rollup.columns)]
     if warehouse.holds(latest):
         held = [*latest.key, "period"]
@@ -57,7 +62,4 @@ def replaced_periods(
     def with_contenders(known: DataFrame) -> DataFrame:
         return union_all([known.where(~is_replaced), *contenders])
 
-    return [
-        Replace(rollup, rows, periods, rebalance=len(periods) > 1),
-        renewed_latest(warehouse, rollup, with_contenders),
-    ]
+    return [written, renewed_latest(warehouse, rollup, with_contenders)]

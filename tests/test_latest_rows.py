@@ -6,9 +6,10 @@ import pytest
 
 from hirelake.operators.rankings import latest_snapshot
 from hirelake.plans import rollups
+from hirelake.plans.derived import add_derived_tables
 from hirelake.plans.importing import import_warehouse
 from hirelake.plans.mergers import merge_duplicate_companies
-from hirelake.plans.snapshots import replaced_periods
+from hirelake.plans.snapshots import read_latest, replaced_periods
 from hirelake.queries.catalog import all_queries
 from hirelake.queries.definitions import sql_of
 from hirelake.sources.tables import COMPANY_SIGNALS, LATEST_ROWS, SKILL_TRENDS
@@ -73,6 +74,19 @@ def test_groups_advance_without_the_history_and_fall_back_with_it(tmp_path, stop
     assert write([3, 7], ("HR", 7)) == [(None, 5), (None, 5), ("HR", 5)]
 
 
+def test_a_history_without_latest_rows_is_not_read_to_add_a_period(tmp_path):
+    history = [{"title_family": family, "period": day(5)} for family in ("HR", "Sales")]
+    warehouse = warehouse_with(tmp_path, skill_trends=history)
+    today = frame(SKILL_TRENDS, [{"title_family": "HR"}])
+    with unreadable(warehouse, SKILL_TRENDS):
+        warehouse.publish(*replaced_periods(warehouse, SKILL_TRENDS, today, [TODAY]))
+    assert read_latest(warehouse, SKILL_TRENDS).count() == 3
+
+    add_derived_tables(warehouse)
+    latest = mapping(read_latest(warehouse, SKILL_TRENDS), "title_family", "period")
+    assert latest == {"HR": TODAY, "Sales": day(5)}
+
+
 def test_every_job_that_writes_a_rollup_keeps_its_latest_rows(imported):
     merge_duplicate_companies(imported, NOW)
     rollups.backfill_skill_trends(imported, day(12), day(10), NOW)
