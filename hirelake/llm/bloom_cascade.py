@@ -24,6 +24,8 @@ from hirelake.session import checkpoint
 _PROBES = 7
 # Enough for 200 million listed keys.
 MAX_CASCADE_BYTES = 256 << 20
+# The size of what ``bitmap_construct_agg`` builds.
+_BITMAP_BITS = 32_768
 
 
 class BloomCascade:
@@ -46,11 +48,11 @@ class BloomCascade:
         opposed = _hashed(universe)
         levels, size = [], 0
         while count := encoded.count():
-            words = math.ceil(count * _PROBES / math.log(2) / 64)
-            size += 8 * words
+            level_bytes = 8 * math.ceil(count * _PROBES / math.log(2) / 64)
+            size += level_bytes
             if size > max_bytes:
                 raise ValueError(f"the cascade needs over {max_bytes} bytes; split the list")
-            bits = _level_bits(encoded, len(levels), words)
+            bits = _level_bits(encoded, len(levels), level_bytes)
             levels.append(listed.sparkSession.sparkContext.broadcast(bits))
             mistaken = opposed.where(_passes(levels[-1], len(levels) - 1))
             if len(levels) == 1:
@@ -87,15 +89,15 @@ def _halves(hashes: pa.StructArray) -> np.ndarray:
     return np.stack([half.to_numpy().view(np.uint64) for half in hashes.flatten()])
 
 
-def _probes(hashes: np.ndarray, depth: int, words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each probe of a level, the word and the bit at which every key looks."""
+def _probes(hashes: np.ndarray, depth: int, size: int) -> Iterator[np.ndarray]:
+    """For each probe of a level of ``size`` bytes, the bit at which every key looks."""
     for probe in range(depth * _PROBES, (depth + 1) * _PROBES):
-        place = scramble(hashes[0] ^ scramble(hashes[1] + np.uint64(probe))) % np.uint64(64 * words)
-        yield place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63))
+        place = scramble(hashes[0] ^ scramble(hashes[1] + np.uint64(probe))) % np.uint64(8 * size)
+        yield place.view(np.int64)
 
 
 def _contains(bits: np.ndarray, hashes: np.ndarray, depth: int) -> np.ndarray:
-    probed = [bits[word] & bit != 0 for word, bit in _probes(hashes, depth, len(bits))]
+    probed = [bits[place >> 3] >> (place & 7) & 1 for place in _probes(hashes, depth, len(bits))]
     return np.all(probed, axis=0)
 
 
@@ -107,20 +109,20 @@ def _passes(level: Broadcast, depth: int) -> Column:
     return passes("hash")
 
 
-def _level_bits(encoded: DataFrame, depth: int, words: int) -> np.ndarray:
-    """Set the bits of all keys on the executors, and gather the ``words`` finished words."""
+def _level_bits(encoded: DataFrame, depth: int, size: int) -> np.ndarray:
+    """The ``size`` bytes of a level. Executors finish them, and they arrive part by part."""
 
-    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for word, bit in _probes(_halves(batch["hash"]), depth, words):
-                yield pa.record_batch({"word": word.view(np.int64), "bits": bit.view(np.int64)})
-
-    filled = (
-        encoded.mapInArrow(set_bits, "word long, bits long")
-        .groupBy("word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .toArrow()
+            for place in _probes(_halves(batch["hash"]), depth, size):
+                yield pa.record_batch(list(np.divmod(place, _BITMAP_BITS)), ["bitmap", "bit"])
+
+    bitmaps = (
+        encoded.mapInArrow(places, "bitmap long, bit long")
+        .groupBy("bitmap")
+        .agg(F.bitmap_construct_agg("bit"))
     )
-    bits = np.zeros(words, np.uint64)
-    bits[filled["word"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    return bits
+    bits = np.zeros((math.ceil(8 * size / _BITMAP_BITS), _BITMAP_BITS // 8), np.uint8)
+    for number, bitmap in bitmaps.toLocalIterator():
+        bits[number] = np.frombuffer(bitmap, np.uint8)
+    return bits.ravel()[:size]
