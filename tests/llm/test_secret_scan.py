@@ -27,7 +27,7 @@ BASE = {
 
 def base_spans(text):
     spans = [
-        (kind, *found.span(group))
+        (kind, *found.span())
         for kind, (pattern, group, shortest) in BASE.items()
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= shortest
@@ -52,6 +52,20 @@ def test_base_spans_equal_plain_matching(spark, tmp_path):
         assert all(row[f"n_{kind}"] == "".join(expected).count(kind) for kind in BASE)
 
 
+def test_an_assignment_is_reported_from_its_name_and_masked_from_its_value(spark, tmp_path):
+    texts = ["😀 my_Token = 'changeme'", f"secret={'a' * 24}", "passwd: k8Vq2zLw9XpT"]
+    texts += ["token=abcde"]
+    found = queries.document_secrets(spark, exported(tmp_path, DOCUMENTS, documents(texts)))
+    base = ["assign:5:22", "assign:0:31,hex:7:31", "assign:0:20", ""]
+
+    assert tuples(found, "doc_id", "base_sha256") == [
+        (place, hashlib.sha256(spans.encode()).hexdigest()) for place, spans in enumerate(base)
+    ]
+    assert mapping(found, "doc_id", "spans")[2] == "assign:0:20,credential:8:20"
+    masked = mapping(redact_documents(frame(DOCUMENTS, documents(texts))), "doc_id", "text")
+    assert (masked[0], masked[2]) == ("😀 my_Token = '[SECRET]'", "passwd: [SECRET]")
+
+
 @pytest.mark.parametrize(
     ("value", "expected"),
     [
