@@ -92,6 +92,39 @@ def executed_plans(spark, monkeypatch) -> list[str]:
     return plans
 
 
+@pytest.fixture
+def rows_shuffled(spark, monkeypatch):
+    """Tell how many rows with a given column the test's checkpoints and writes have shuffled."""
+    frames, frame_type = [], type(spark.range(0))
+    checkpoint, write = frame_type.checkpoint, DataFrameWriter.parquet
+
+    def recorded_checkpoint(rows):
+        frames.append(rows)
+        return checkpoint(rows)
+
+    def recorded_write(writer, *arguments, **options):
+        # A write keeps its metrics to itself, so its rows are computed once more.
+        recorded_checkpoint(writer._df)
+        return write(writer, *arguments, **options)
+
+    def count(plan, column: str) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return count(plan.executedPlan(), column)
+        if plan.nodeName().endswith("QueryStage"):
+            return count(plan.plan(), column)
+        children = plan.children()
+        rows = sum(count(children.apply(place), column) for place in range(children.size()))
+        if plan.nodeName() == "Exchange" and column in plan.schema().fieldNames():
+            rows += plan.metrics().apply("shuffleRecordsWritten").value()
+        return rows
+
+    monkeypatch.setattr(frame_type, "checkpoint", recorded_checkpoint)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded_write)
+    return lambda column: sum(
+        count(rows._jdf.queryExecution().executedPlan(), column) for rows in frames
+    )
+
+
 @pytest.fixture
 def stopped_after_writing(monkeypatch):
     """Within this context, a job dies right after it has written the files of the given table."""
