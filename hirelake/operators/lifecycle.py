@@ -20,16 +20,21 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 
 def freshness_changes(
-    postings: DataFrame, raw: DataFrame, now: datetime, stale_after_days: int = 30
+    postings: DataFrame,
+    raw: DataFrame,
+    now: datetime,
+    stale_after_days: int = 30,
+    keep: Sequence[Column | str] = (),
 ) -> DataFrame:
     """List the postings whose ``last_seen_at`` or ``is_active`` the fetched records change.
 
     Any fetched record with a posting's source id is a sighting, valid or not. A posting is active
-    if it was seen within ``stale_after_days``; one that was never seen stays as it is.
+    if it was seen within ``stale_after_days``; one that was never seen stays as it is. The ``keep``
+    columns are taken from the posting as it is stored.
     """
     sightings = raw.groupBy(*SOURCE_KEY).agg(F.max("fetched_at").alias("fetched_at"))
     seen = F.greatest("last_seen_at", "fetched_at")
-    is_fresh = seen >= F.lit(days_before(now, stale_after_days))
+    is_fresh = _is_fresh(seen, now, stale_after_days)
     unchanged = seen.eqNullSafe(F.col("last_seen_at")) & is_fresh.eqNullSafe(F.col("is_active"))
     return (
         postings.join(sightings, list(SOURCE_KEY), "left")
@@ -39,10 +44,21 @@ def freshness_changes(
             F.col("is_active").alias("was_active"),
             is_fresh.alias("is_active"),
             seen.alias("last_seen_at"),
+            *keep,
         )
     )
 
 
+def with_activity(postings: DataFrame, now: datetime, stale_after_days: int = 30) -> DataFrame:
+    """Set ``is_active`` by each posting's own ``last_seen_at``, if it has one."""
+    is_fresh = _is_fresh(F.col("last_seen_at"), now, stale_after_days)
+    return postings.withColumn("is_active", F.coalesce(is_fresh, "is_active"))
+
+
+def _is_fresh(seen: Column, now: datetime, stale_after_days: int) -> Column:
+    return seen >= F.lit(days_before(now, stale_after_days))
+
+
 def repost_chains(postings: DataFrame, max_gap_hours: int = 720) -> DataFrame:
     """Find runs of two or more postings for one role, each soon after the one before.
 

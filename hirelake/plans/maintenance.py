@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.operators.lifecycle import freshness_changes
+from hirelake.operators.lifecycle import freshness_changes, with_activity
 from hirelake.operators.near_duplicates import near_duplicates
 from hirelake.operators.skills import tag_changes
 from hirelake.operators.titles import family_rules, with_rule_families
 from hirelake.plans.daily_counts import noted_days
-from hirelake.plans.writes import rewrite_postings, update_postings
+from hirelake.plans.writes import rewrite_postings, update_postings, with_new_values
+from hirelake.scale.joins import split_by_keys
 from hirelake.scale.partitions import spread
 from hirelake.session import checkpoint, measured_checkpoint
 from hirelake.sources.folders import Folder
@@ -69,8 +70,12 @@ def retag_postings(warehouse: Warehouse) -> DataFrame:
     if removals:
         months = JOB_SKILLS.partitions_of(changes)
         stored = warehouse.read_partitions(JOB_SKILLS, months)
-        kept = stored.join(changes.where(~is_added), ["job_id", "skill_name"], "left_anti")
-        merged = Replace(JOB_SKILLS, kept.unionByName(added), months)
+        removed, key = changes.where(~is_added), ["job_id", "skill_name"]
+        # The other tags are grouped by month already, and are written as they are read.
+        at_stake, others = split_by_keys(stored, removed, key)
+        moved = at_stake.join(removed, key, "left_anti").unionByName(added)
+        tags = others.unionByName(moved.hint("rebalance", JOB_SKILLS.partition))
+        merged = Replace(JOB_SKILLS, tags, months, rebalance=False)
         warehouse.publish(merged, *noted_days(warehouse, changes))
     elif additions:
         warehouse.publish(Append(JOB_SKILLS, added), *noted_days(warehouse, changes))
@@ -92,9 +97,25 @@ def reapply_title_rules(warehouse: Warehouse) -> DataFrame:
 def expire_stale_postings(
     warehouse: Warehouse, fetched: DataFrame, now: datetime, stale_after_days: int = 30
 ) -> DataFrame:
-    """Record when postings were last among the ``fetched`` records, and switch off stale ones."""
-    changes = freshness_changes(warehouse.read(JOB_POSTINGS), fetched, now, stale_after_days)
-    return update_postings(warehouse, changes, ["is_active", "last_seen_at"])
+    """Record when postings were last among the ``fetched`` records, and switch off stale ones.
+
+    Only new sightings are joined to the stored rows. Going stale follows from a row alone, so no
+    description is shuffled for it, however many postings expire.
+    """
+    stored = ["posted_at", F.col("last_seen_at").alias("was_seen_at")]
+    is_sighted = ~F.equal_null("was_seen_at", "last_seen_at")
+    changes, sightings = measured_checkpoint(
+        freshness_changes(warehouse.read(JOB_POSTINGS), fetched, now, stale_after_days, stored),
+        F.count_if(is_sighted),
+    )
+
+    def refresh(postings: DataFrame) -> DataFrame:
+        seen = with_new_values(postings, changes.where(is_sighted), sightings, ["last_seen_at"])
+        return with_activity(seen, now, stale_after_days)
+
+    switched = changes.where(~F.equal_null("was_active", "is_active"))
+    rewrite_postings(warehouse, changes, switched, refresh)
+    return changes.drop("posted_at", "was_seen_at")
 
 
 def flag_near_duplicates(warehouse: Warehouse, threshold: float = 0.8) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from hirelake.operators.duplicates import SOURCE_KEY, register_entries
 from hirelake.plans.daily_counts import DAILY_COUNTS, ROLLUP_COLUMNS, added_counts, noted_days
 from hirelake.plans.register import POSTING_REGISTER
-from hirelake.scale.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_groups
+from hirelake.scale import joins
+from hirelake.scale.joins import broadcast_if_small, join_groups, split_by_keys
 from hirelake.session import checkpoint, counted_checkpoint
 from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, Table
 from hirelake.sources.warehouse import Append, Change, Replace, Warehouse
@@ -62,21 +64,45 @@ def rewrite_postings(
     touched: DataFrame,
     recounted: DataFrame,
     edit: Callable[[DataFrame], DataFrame],
-    rebalance: bool = False,
 ) -> None:
     """Pass the months that hold a ``touched`` posting through ``edit``, leaving all others alone.
 
-    ``recounted`` are those of them whose edit bears on the daily tables. An edit that shuffles the
-    rows should ask to ``rebalance`` them.
+    ``recounted`` are those of them whose edit bears on the daily tables. An edit that shuffles
+    rows should group them by month again.
     """
     if months := JOB_POSTINGS.partitions_of(touched):
         edited = edit(warehouse.read_partitions(JOB_POSTINGS, months))
         warehouse.publish(
-            Replace(JOB_POSTINGS, edited, months, rebalance=rebalance),
+            Replace(JOB_POSTINGS, edited, months, rebalance=False),
             *noted_days(warehouse, recounted),
         )
 
 
+def _new_values(updates: DataFrame, count: int, columns: Sequence[str]) -> DataFrame:
+    return broadcast_if_small(updates.select("job_id", F.struct(*columns).alias("_new")), count)
+
+
+def with_new_values(
+    postings: DataFrame, updates: DataFrame, count: int, columns: Sequence[str]
+) -> DataFrame:
+    """Set ``columns`` from ``count`` updates, leaving the postings grouped by month.
+
+    If the updates are too many to broadcast, only the postings that may have one are shuffled.
+    """
+    new = F.col("_new")
+
+    def merged(rows: DataFrame) -> DataFrame:
+        joined = rows.join(_new_values(updates, count, columns), "job_id", "left")
+        return joined.withColumns(
+            {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in columns}
+        ).drop("_new")
+
+    if count <= joins.MAX_BROADCAST_ROWS:
+        return merged(postings)
+    at_stake, others = split_by_keys(postings, updates, ["job_id"])
+    return others.unionByName(merged(at_stake).hint("rebalance", JOB_POSTINGS.partition))
+
+
 def update_postings(warehouse: Warehouse, updates: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Set ``columns`` of stored postings from ``updates``, which has one row per ``job_id``.
 
@@ -85,20 +111,10 @@ def update_postings(warehouse: Warehouse, updates: DataFrame, columns: Sequence[
     if fixed := _FIXED_COLUMNS.intersection(columns):
         raise ValueError(f"{', '.join(sorted(fixed))} cannot be updated")
     updates, count = counted_checkpoint(updates)
-    new_values = broadcast_if_small(
-        updates.select("job_id", F.struct(*columns).alias("_new")), count
-    )
-    new = F.col("_new")
-
-    def merge(postings: DataFrame) -> DataFrame:
-        return postings.join(new_values, "job_id", "left").withColumns(
-            {name: F.when(new.isNotNull(), new[name]).otherwise(F.col(name)) for name in columns}
-        )
-
     counts_alike = F.lit(True)
     for name in set(columns).intersection(ROLLUP_COLUMNS):
-        counts_alike &= new[name].eqNullSafe(F.col(name))
-    touched = warehouse.read(JOB_POSTINGS).join(new_values, "job_id")
-    recounted = touched.where(~counts_alike)
-    rewrite_postings(warehouse, touched, recounted, merge, rebalance=count > MAX_BROADCAST_ROWS)
+        counts_alike &= F.col("_new")[name].eqNullSafe(F.col(name))
+    touched = warehouse.read(JOB_POSTINGS).join(_new_values(updates, count, columns), "job_id")
+    merge = partial(with_new_values, updates=updates, count=count, columns=columns)
+    rewrite_postings(warehouse, touched, touched.where(~counts_alike), merge)
     return updates
