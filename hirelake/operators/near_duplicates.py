@@ -11,6 +11,9 @@ earlier match, so a bucket is never expanded into all of its pairs:
    Similarity Joins for Near Duplicate Detection" (2008), which loses no pair above the threshold.
    A bitmap of each text's triples rules out most of those that fall short, also without loss.
    Where there are many such members, they are tried in growing waves until one of them matches.
+
+Most texts resemble no other. They are filtered out ahead of each join, so their triples are not
+shuffled.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.basics import evaluated_once, let
 from hirelake.functions.postings import is_real
 from hirelake.functions.text import collapse_space
-from hirelake.scale.joins import join_groups, union_all
+from hirelake.scale.joins import join_groups, likely_matches, union_all
 from hirelake.scale.partitions import spread
 from hirelake.session import checkpoint, ship_with_tasks
 from hirelake.vocabulary import require_between
@@ -123,9 +126,10 @@ def _shared_buckets(texts: DataFrame, threshold: float) -> DataFrame:
         .select("number", F.xxhash64("company_id", "signature").alias("bucket"))
     )
     # Most texts are alone in all their buckets, and only the others need their long key.
-    sizes = members.groupBy("bucket").count().toDF("bucket", "bucket_size").where("bucket_size > 1")
+    sizes = members.groupBy("bucket").count().toDF("bucket", "bucket_size")
+    sizes = checkpoint(sizes.where("bucket_size > 1"))
     sharing = checkpoint(
-        join_groups(members, _never_broadcast(sizes), ["bucket"])
+        join_groups(likely_matches(members, sizes, ["bucket"]), _never_broadcast(sizes), ["bucket"])
         .join(texts.select("number", "text"), "number")
         .drop("number")
     )
@@ -140,15 +144,16 @@ def _never_broadcast(side: DataFrame) -> DataFrame:
 
 def _best_matches(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Measure the ``(text, earlier)`` pairs and keep each text's closest above the threshold."""
+    pairs = checkpoint(pairs.distinct())
     earlier_texts = texts.withColumnsRenamed(
         {"text": "earlier", "job_id": "duplicate_of", "shingles": "earlier_shingles"}
     )
+    earlier_texts = likely_matches(earlier_texts, pairs, ["earlier"])
     in_common = F.size(F.array_intersect("shingles", "earlier_shingles"))
     in_either = F.size("shingles") + F.size("earlier_shingles") - F.col("in_common")
     closest = F.min_by("duplicate_of", F.struct(-F.col("similarity"), "earlier"))
     return (
-        pairs.distinct()
-        .join(_never_broadcast(texts), "text")
+        pairs.join(_never_broadcast(likely_matches(texts, pairs, ["text"])), "text")
         .join(_never_broadcast(earlier_texts), ["earlier", "company_id"])
         .withColumn("in_common", evaluated_once(in_common))
         .withColumn("similarity", F.col("in_common") / in_either)
@@ -207,12 +212,13 @@ def _rare_shingle_index(
     ``wave`` says when it is offered to the seekers.
     """
     # An exact repeat offers nothing that its original does not.
-    contenders = (
+    contenders = checkpoint(
         followers.where("bucket_size > 2")
         .join(matched.select("text", "similarity"), "text", "left")
         .where("similarity IS NULL OR similarity < 1")
         .select("text", "bucket", F.isnull("similarity").alias("is_seeking"))
     )
+    texts = likely_matches(texts, contenders, ["text"])
     compared = checkpoint(texts.join(contenders, "text", "left_semi"))
     bitmaps = compared.select("number", "text", _bitmap().alias("bits"))
     entries = checkpoint(
