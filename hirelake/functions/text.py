@@ -11,8 +11,10 @@ from hirelake.functions.basics import let
 
 # Unicode white space, with the four ASCII separator controls.
 _SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
-# The look-aheads pass quickly over printable ASCII and over a lone space, which is most of a text.
-_SPACE_RUN = r"(?=[^!-~])(?! [!-~])[\p{IsWhite_Space}\x1c-\x1f]+"
+_SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
+# A stretch that can stay as it is, and the white space after it. Printable ASCII and lone spaces,
+# which are most of a text, are passed over a word at a time.
+_THROUGH_SPACE_RUN = rf"((?: ?[!-~]+|[^{_SPACE_CLASS}])*+)[{_SPACE_CLASS}]*"
 
 # Entities in decoding order. The ampersand comes first, so "&amp;lt;" ends up as "<".
 BASIC_ENTITIES = (("&amp;", "&"), ("&lt;", "<"), ("&gt;", ">"), ("&nbsp;", " "))
@@ -32,7 +34,7 @@ def trim_space(text: Column | str) -> Column:
 
 def collapse_space(text: Column | str) -> Column:
     """Reduce each run of Unicode white space to one space, and trim."""
-    return F.trim(F.regexp_replace(text, _SPACE_RUN, " "))
+    return F.trim(F.regexp_replace(text, _THROUGH_SPACE_RUN, "$1 "))
 
 
 def first_filled(*choices: Column | str | None) -> Column:

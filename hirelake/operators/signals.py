@@ -16,6 +16,7 @@ from hirelake.operators.trends import MONTH_AGO
 from hirelake.scale.joins import broadcast_if_small, join_groups
 from hirelake.scale.percentiles import exact_percentiles
 from hirelake.scale.ranking import top_per_group
+from hirelake.scale.top_lists import commonest_names
 from hirelake.session import checkpoint, counted_checkpoint
 from hirelake.vocabulary import COMPANY_WINDOWS
 
@@ -41,14 +42,15 @@ HIRING_COLUMNS = (
 )
 
 
-def hiring_facts(postings: DataFrame, skills: DataFrame) -> DataFrame:
+def hiring_facts(postings: DataFrame, skills: DataFrame | None = None) -> DataFrame:
     """One narrow row per real, dated posting of a company, with its day and its sorted ``skills``.
 
     Medians and top lists cannot be added up from those of single days, so these rows are the least
-    that ``company_signals`` needs.
+    that ``company_signals`` needs. Postings that already list their skills need no table of them.
     """
     counted = postings.where(is_real()).dropna(subset=["company_id", "posted_at"])
-    return tagged_facts(counted, skills, HIRING_COLUMNS).select(
+    tagged = counted if skills is None else tagged_facts(counted, skills, HIRING_COLUMNS)
+    return tagged.select(
         utc_date("posted_at").alias("posted_day"),
         *HIRING_COLUMNS,
         F.sort_array("skills").alias("skills"),
@@ -72,34 +74,11 @@ def company_top_lists(
 ) -> DataFrame:
     """Each company's commonest skills and role families per window, ties going by name.
 
-    What is gathered per company is one count for each skill and family, however much it posts.
+    What is gathered per company is bounded, however much it posts.
     """
-    windows = sorted(set(windows))
     recent = _recent_company_postings(tagged, as_of, windows)
-    role_and_skills = F.posexplode(F.array_prepend("skills", F.col("title_family")))
-
-    def tally(top_list: str) -> Column:
-        belongs = F.col("is_role") == (top_list == "top_roles")
-        return F.collect_list(F.when(belongs, F.struct("name", "counts")))
-
-    def commonest(top_list: str) -> Column:
-        def sortable(entry: Column) -> Column:
-            count = entry["counts"][F.col("place")]
-            return F.when(count > 0, F.struct(-count, entry["name"].alias("name")))
-
-        in_order = F.sort_array(F.array_compact(F.transform(top_list, sortable)))
-        return F.slice(in_order["name"], 1, TOP_LISTS[top_list])
-
-    return (
-        recent.select("company_id", "age", role_and_skills.alias("index", "name"))
-        .where(F.isnotnull("name"))
-        .groupBy("company_id", (F.col("index") == 0).alias("is_role"), "name")
-        .agg(F.array(*(F.count_if(F.col("age") <= days) for days in windows)).alias("counts"))
-        .groupBy("company_id")
-        .agg(*(tally(top_list).alias(top_list) for top_list in TOP_LISTS))
-        .select("*", F.posexplode(F.lit(windows)).alias("place", "window_days"))
-        .select(*COMPANY_WINDOW, *(commonest(top_list).alias(top_list) for top_list in TOP_LISTS))
-    )
+    names = {"top_skills": F.col("skills"), "top_roles": F.array("title_family")}
+    return commonest_names(recent.withColumns(names), "company_id", TOP_LISTS, windows)
 
 
 def company_signals(

@@ -91,13 +91,15 @@ def _single_counts(tagged: DataFrame) -> DataFrame:
     )
 
 
-def daily_counts(postings: DataFrame, skills: DataFrame) -> DataFrame:
+def daily_counts(postings: DataFrame, skills: DataFrame | None = None) -> DataFrame:
     """Count open ``postings`` per UTC day, family, country and skill.
 
     The row with a null ``skill_name`` counts all of its day's postings, with or without skills. A
     posting has one day, so the counts of any days, or of any two sets of postings, add up exactly.
+    Postings that already list their ``skills`` need no table of them.
     """
-    tagged = tagged_facts(postings.where(is_open()), skills, COUNTED_COLUMNS)
+    counted = postings.where(is_open())
+    tagged = counted if skills is None else tagged_facts(counted, skills, COUNTED_COLUMNS)
     return _single_counts(tagged).groupBy(*DAILY_GROUP).agg(F.count("*").alias("postings"))
 
 

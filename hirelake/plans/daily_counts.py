@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.dates import utc_date
+from hirelake.functions.postings import is_real
 from hirelake.operators.signals import HIRING_COLUMNS, hiring_facts
+from hirelake.operators.skills import tagged_facts
 from hirelake.operators.trends import COUNTED_COLUMNS, DAILY_GROUP, daily_counts
-from hirelake.session import measured_checkpoint
+from hirelake.scale.joins import likely_matches
+from hirelake.session import checkpoint, measured_checkpoint
 from hirelake.sources.tables import JOB_POSTINGS, JOB_SKILLS, Table
 from hirelake.sources.warehouse import Append, Change, Replace, Warehouse
 
@@ -48,14 +51,29 @@ DAILY_TABLES = {DAILY_COUNTS: daily_counts, HIRING_FACTS: hiring_facts}
 CHANGED_DAYS = Table("changed_days", "posted_day date")
 
 
+def counted_afresh(postings: DataFrame, skills: DataFrame) -> tuple[Replace, Replace]:
+    """The changes that make the daily counts and the hiring facts those of these postings.
+
+    Both come from one join. Its rows are grouped by month, so the facts are written as they lie,
+    and a task adds up most of its counts before it passes them on.
+    """
+    dated, month = postings.where(is_real() & F.isnotnull("posted_at")), JOB_POSTINGS.partition
+    tagged = tagged_facts(dated, skills, ROLLUP_COLUMNS)
+    tagged = tagged.withColumn(month, JOB_POSTINGS.partition_value())
+    tagged = checkpoint(tagged.hint("rebalance", month))
+    return (
+        Replace(DAILY_COUNTS, daily_counts(tagged)),
+        Replace(HIRING_FACTS, hiring_facts(tagged), rebalance=False),
+    )
+
+
 def added_counts(warehouse: Warehouse, postings: DataFrame, skills: DataFrame) -> list[Change]:
     """The changes that add new postings to the daily tables. Publish them with the postings."""
-    months = F.collect_set(DAILY_COUNTS.partition_value())
-    gains, months = measured_checkpoint(daily_counts(postings, skills), months)
+    counts, facts = counted_afresh(postings, skills)
+    gains, months = measured_checkpoint(counts.rows, F.collect_set(DAILY_COUNTS.partition_value()))
     stored = warehouse.read_partitions(DAILY_COUNTS, months).select(gains.columns)
     sums = stored.union(gains).groupBy(*DAILY_GROUP).agg(F.sum("postings").alias("postings"))
-    facts = hiring_facts(postings, skills)
-    return [Replace(DAILY_COUNTS, sums, months), Append(HIRING_FACTS, facts)]
+    return [Replace(DAILY_COUNTS, sums, months), Append(HIRING_FACTS, facts.rows, rebalance=False)]
 
 
 def noted_days(warehouse: Warehouse, edited: DataFrame) -> list[Change]:
@@ -79,9 +97,7 @@ def update_daily_counts(warehouse: Warehouse) -> list[date] | None:
     sources = (JOB_POSTINGS, JOB_SKILLS)
     changes = [Replace(CHANGED_DAYS, CHANGED_DAYS.empty(warehouse.spark))]
     if not all(map(warehouse.holds, DAILY_TABLES)):
-        whole = list(map(warehouse.read, sources))
-        changes += (Replace(table, derive(*whole)) for table, derive in DAILY_TABLES.items())
-        warehouse.publish(*changes)
+        warehouse.publish(*changes, *counted_afresh(*map(warehouse.read, sources)))
         return None
     if days := days_to_recount(warehouse):
         months = {day.replace(day=1) for day in days}
@@ -91,6 +107,7 @@ def update_daily_counts(warehouse: Warehouse) -> list[date] | None:
 
         postings, skills = map(in_those_months, sources)
         edited = postings.where(utc_date("posted_at").isin(days))
+        skills = likely_matches(skills, edited, ["job_id"])
         for table, derive in DAILY_TABLES.items():
             unchanged = in_those_months(table).where(~F.col("posted_day").isin(days))
             changes.append(Replace(table, unchanged.unionByName(derive(edited, skills)), months))

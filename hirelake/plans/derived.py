@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hirelake.operators.duplicates import register_entries
 from hirelake.operators.integrity import count_differences
 from hirelake.operators.rankings import latest_snapshot
-from hirelake.plans.daily_counts import DAILY_TABLES, days_to_recount
+from hirelake.plans.daily_counts import DAILY_TABLES, counted_afresh, days_to_recount
 from hirelake.plans.register import POSTING_REGISTER, all_postings
 from hirelake.scale.joins import union_all
 from hirelake.session import fetched
@@ -64,5 +64,10 @@ def _derived_afresh(warehouse: Warehouse, table: Table) -> DataFrame:
 
 
 def _rebuild(warehouse: Warehouse, tables: Sequence[Table]) -> None:
-    if tables:
-        warehouse.publish(*(Replace(table, _derived_afresh(warehouse, table)) for table in tables))
+    others = (table for table in tables if table not in DAILY_TABLES)
+    changes = [Replace(table, _derived_afresh(warehouse, table)) for table in others]
+    if len(changes) < len(tables):
+        daily = counted_afresh(warehouse.read(JOB_POSTINGS), warehouse.read(JOB_SKILLS))
+        changes += (change for change in daily if change.table in tables)
+    if changes:
+        warehouse.publish(*changes)

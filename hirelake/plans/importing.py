@@ -43,17 +43,22 @@ def inventory(source: TableSet) -> DataFrame:
     def entries(table: tables.Table) -> DataFrame:
         month = F.trunc(table.partition, "month") if table.partition else F.lit(None).cast("date")
         digest = F.sha2(F.concat_ws("|", *INVENTORY_KEYS[table]), 256)
+        # Bytes are cut without first counting the characters.
+        digits = F.substring(digest.cast("binary"), 1, 8).cast("string")
         return source.scan(table).select(
             F.lit(table.name).alias("table_name"),
             month.alias("month_start"),
-            # A few billion rows in one month would overflow a 64-bit sum.
-            F.conv(F.substring(digest, 1, 8), 16, 10).cast("decimal(15,0)").alias("term"),
+            F.conv(digits, 16, 10).cast("bigint").alias("term"),
         )
 
+    # A few billion terms would overflow 64 bits, and decimals add slowly, so halves are summed.
+    halves = (F.shiftright("term", 16), F.col("term") % 2**16)
+    high, low = (F.sum(half).cast("decimal(19,0)") for half in halves)
+    checksum = (high * 2**16 + low).cast("decimal(25,0)")
     return (
         union_all(map(entries, filter(source.holds, INVENTORY_KEYS)))
         .groupBy("table_name", "month_start")
-        .agg(F.count("*").alias("row_count"), F.sum("term").alias("key_checksum"))
+        .agg(F.count("*").alias("row_count"), checksum.alias("key_checksum"))
     )
 
 

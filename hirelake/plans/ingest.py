@@ -29,7 +29,7 @@ from hirelake.scale.joins import union_all
 from hirelake.session import checkpoint, fetched, side_by_side
 from hirelake.sources import tables
 from hirelake.sources.boards import BOARDS, BOARDS_BY_NAME
-from hirelake.sources.feeds import feed_records
+from hirelake.sources.feeds import doubtful_responses, feed_records
 from hirelake.sources.landing import read_responses
 from hirelake.sources.tables import COMPANIES, JOB_SKILLS
 from hirelake.sources.warehouse import Append, Change, Warehouse
@@ -127,9 +127,10 @@ def load_responses(
         require_one_of("board", board, BOARDS_BY_NAME)
         boards, responses = (BOARDS_BY_NAME[board],), responses.where(F.col("board") == board)
 
-    records = feed_records(responses, *_rules(warehouse, tables.COUNTRY_HINTS), boards, min_tags)
-    unreadable = quarantine_responses(warehouse, responses, boards)
-    return ingest_records(warehouse, checkpoint(records), now, "board", along_with=[unreadable])
+    (hints,) = _rules(warehouse, tables.COUNTRY_HINTS)
+    records = checkpoint(feed_records(responses, hints, boards, min_tags))
+    unreadable = quarantine_responses(warehouse, doubtful_responses(responses, records), boards)
+    return ingest_records(warehouse, records, now, "board", along_with=[unreadable])
 
 
 def ingest_responses(

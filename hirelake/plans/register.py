@@ -20,6 +20,7 @@ POSTING_REGISTER = BucketedTable(
     f"""{LOOKUP_KEY} string, job_id string, source_platform string, source_id string,
     content_hash string""",
     looked_up_by=LOOKUP_KEY,
+    varied=(LOOKUP_KEY, "job_id", "source_id", "content_hash"),
 )
 
 

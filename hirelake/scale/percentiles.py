@@ -38,18 +38,26 @@ def exact_percentiles(
     If equal rows were counted beforehand, ``copies`` names the column with their number.
     """
     weight = F.col(copies) if copies else F.lit(1)
-    sizes = df.groupBy(*keys).agg(F.sum(weight).alias("_rows"))
-    large, count = counted_checkpoint(sizes.where(F.col("_rows") > gathered_rows).drop("_rows"))
-    if not count:
+    small_rows, large_rows = split_by_group_size(df, keys, gathered_rows, weight)
+    if large_rows is None:
         return _by_gathering(df, keys, wanted, also, copies)
-    large = broadcast_if_small(large, count)
-    large_rows = join_groups(df, large, keys, "left_semi")
     large_groups = large_rows.groupBy(*keys).agg(*also)
     results = join_groups(large_groups, _by_bands(large_rows, keys, wanted, weight), keys, "left")
-    small_rows = join_groups(df, large, keys, "left_anti")
     return _by_gathering(small_rows, keys, wanted, also, copies).unionByName(results)
 
 
+def split_by_group_size(
+    df: DataFrame, keys: Sequence[str], most: int, weight: Column | int = 1
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that weigh up to ``most``, and those of heavier ones if there are any."""
+    sizes = df.groupBy(*keys).agg(F.sum(F.lit(weight)).alias("_rows"))
+    large, count = counted_checkpoint(sizes.where(F.col("_rows") > most).drop("_rows"))
+    if not count:
+        return df, None
+    large = broadcast_if_small(large, count)
+    return join_groups(df, large, keys, "left_anti"), join_groups(df, large, keys, "left_semi")
+
+
 def _neighbours(count: Column, percent: int) -> tuple[Column, Column, Column]:
     """The zero-based ranks around a percentile, and its hundredths of the way between them.
 

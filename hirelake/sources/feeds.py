@@ -10,12 +10,12 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from hirelake.functions.basics import let, look_up
+from hirelake.functions.basics import evaluated_once, let, look_up
 from hirelake.functions.dates import parse_iso_8601
 from hirelake.functions.rules import collect_rules, first_rule_inside, rule_list
 from hirelake.functions.text import json_items, or_empty
 from hirelake.functions.work import modality_in
-from hirelake.scale.joins import union_all
+from hirelake.scale.joins import likely_matches, union_all
 from hirelake.scale.partitions import spread
 from hirelake.scale.ranking import top_per_group, with_running_total
 from hirelake.session import checkpoint
@@ -127,7 +127,20 @@ def unreadable_responses(responses: DataFrame, boards: Sequence[Board] = BOARDS)
         .when(or_empty("body") == "", "empty body")
         .otherwise("malformed body")
     )
-    return responses.where(response_items(boards).isNull()).withColumn("reason", reason)
+    # As a plain filter, the parsing would move ahead of any join that thins out the responses.
+    judged = responses.withColumn("_unreadable", evaluated_once(response_items(boards).isNull()))
+    return judged.where("_unreadable").drop("_unreadable").withColumn("reason", reason)
+
+
+def doubtful_responses(responses: DataFrame, records: DataFrame) -> DataFrame:
+    """Leave out responses that their ``records`` prove readable. No body is parsed or shuffled.
+
+    A record proves nothing about responses that share their id, so all of those stay.
+    """
+    key = ["run_id", "board", "response_id"]
+    read = records.select(*key, F.lit(1).alias("count")).distinct()
+    unproven = responses.groupBy(key).count().join(read, [*key, "count"], "left_anti")
+    return likely_matches(responses, unproven, key)
 
 
 def feed_items(responses: DataFrame, boards: Sequence[Board] = BOARDS) -> DataFrame:
